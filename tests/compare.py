@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from waitwatch.queries import equivalent_sql
 from waitwatch.sources.datasets import DATASETS, dataset_location
 
 TOLERANCE = 1e-9
@@ -24,6 +26,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def points_by_series(data_dir: str) -> dict[tuple, dict[datetime.date, float]]:
+    """Each series' daily points, in date order."""
+    lines = {}
+    for *series, day, value in sorted(connect(data_dir).sql(equivalent_sql("parts/points")).fetchall()):
+        lines.setdefault(tuple(series), {})[day] = value
+    return lines
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)
@@ -54,9 +64,10 @@ def assert_same_rows(actual: list, expected: list) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, column types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The same column names, column types and rows. Returns the number of rows."""
     expected = connect(data_dir).sql(sql).to_arrow_table()
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert result.schema.simpleString() == expected_schema, f"found {result.schema.simpleString()}, expected {expected_schema}"
     assert_same_rows([row.asDict(recursive=True) for row in result.collect()], expected.to_pylist())
+    return expected.num_rows

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waitwatch import schemas
 from waitwatch.operators.keyed import without_keys
@@ -93,50 +95,31 @@ def daily_run(
     return record(spark, plans.parse_responses(labelled), history_location, rejects_location)
 
 
-def collect_from_api(
+def collect_landed(
     spark: SparkSession,
     catalog_location: str,
-    payloads_location: str,
     history_location: str,
+    payloads_location: str | None = None,
+    pages_location: str | None = None,
     rejects_location: str | None = None,
     run_date: datetime.date | None = None,
 ) -> list[RunCount]:
-    """Record the landed JSON responses: all of them, or replay those of one ``run_date``.
+    """Record landed JSON responses, result pages or both. Where both cover an option and day, the later fetch wins.
 
-    A replay overwrites the rows of the options that it has a response for and leaves all others alone.
+    With a ``run_date``, only that day is replayed: the options that have something landed for it are
+    overwritten, and all other rows stay as they are.
     """
-    payloads = read_parquet(spark, payloads_location, schemas.PAYLOADS)
-    if run_date is not None:
-        payloads = payloads.where(F.col("rundate") == run_date)
-    observations = plans.observations_from_payloads(payloads, read_options(spark, catalog_location))
-    return record(spark, observations, history_location, rejects_location)
-
-
-def collect_from_pages(
-    spark: SparkSession,
-    catalog_location: str,
-    pages_location: str,
-    history_location: str,
-    rejects_location: str | None = None,
-) -> list[RunCount]:
-    """Record the landed result pages."""
-    pages = read_parquet(spark, pages_location, schemas.RESULT_PAGES)
-    observations = plans.observations_from_pages(pages, read_options(spark, catalog_location))
-    return record(spark, observations, history_location, rejects_location)
-
-
-def collect_both_sources(
-    spark: SparkSession,
-    catalog_location: str,
-    payloads_location: str,
-    pages_location: str,
-    history_location: str,
-    rejects_location: str | None = None,
-) -> list[RunCount]:
-    """Record responses and pages in one history. Where both cover an option and day, the later fetch wins."""
     options = read_options(spark, catalog_location)
-    observations = plans.last_written(
-        plans.observations_from_payloads(read_parquet(spark, payloads_location, schemas.PAYLOADS), options),
-        plans.observations_from_pages(read_parquet(spark, pages_location, schemas.RESULT_PAGES), options),
-    )
-    return record(spark, observations, history_location, rejects_location)
+
+    def landed(location: str, schema: T.StructType) -> DataFrame:
+        rows = read_parquet(spark, location, schema)
+        return rows if run_date is None else rows.where(F.col("rundate") == run_date)
+
+    sources = []
+    if payloads_location is not None:
+        sources.append(plans.observations_from_payloads(landed(payloads_location, schemas.PAYLOADS), options))
+    if pages_location is not None:
+        sources.append(plans.observations_from_pages(landed(pages_location, schemas.RESULT_PAGES), options))
+    if not sources:
+        raise ValueError("give a location of payloads, of pages or of both")
+    return record(spark, reduce(plans.last_written, sources), history_location, rejects_location)

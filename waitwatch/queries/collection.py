@@ -76,7 +76,7 @@ def collect_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that all landed JSON responses give."""
     history = _new_history(spark)
     catalog, payloads = (dataset_location(data_dir, name) for name in ("form_options", "api_payloads"))
-    jobs.collect_from_api(spark, catalog, payloads, history.location, new_workspace(spark, "rejects"))
+    jobs.collect_landed(spark, catalog, history.location, payloads, rejects_location=new_workspace(spark, "rejects"))
     return history.read().drop(*_BOOKKEEPING)
 
 
@@ -84,15 +84,15 @@ def collect_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that all landed result pages give."""
     history = _new_history(spark)
     catalog, pages = (dataset_location(data_dir, name) for name in ("form_options", "result_pages"))
-    jobs.collect_from_pages(spark, catalog, pages, history.location, new_workspace(spark, "rejects"))
+    jobs.collect_landed(spark, catalog, history.location, pages_location=pages, rejects_location=new_workspace(spark, "rejects"))
     return history.read().drop(*_BOOKKEEPING, *plans.SOURCE_DATES)
 
 
 def collect_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that both collectors give together, with the source of each row."""
     history = _new_history(spark)
-    inputs = (dataset_location(data_dir, name) for name in ("form_options", "api_payloads", "result_pages"))
-    jobs.collect_both_sources(spark, *inputs, history.location)
+    catalog, payloads, pages = (dataset_location(data_dir, name) for name in ("form_options", "api_payloads", "result_pages"))
+    jobs.collect_landed(spark, catalog, history.location, payloads, pages)
     return history.read().drop("written_at", "seq")
 
 
@@ -109,7 +109,7 @@ def idempotent_replay(spark: SparkSession, data_dir: str, run_date: datetime.dat
     history = _history_copy(spark, data_dir)
     catalog, payloads = (dataset_location(data_dir, name) for name in ("form_options", "api_payloads"))
     for _ in range(2):
-        jobs.collect_from_api(spark, catalog, payloads, history.location, run_date=run_date)
+        jobs.collect_landed(spark, catalog, history.location, payloads, run_date=run_date)
     return history.read().drop(*_BOOKKEEPING)
 
 
