@@ -29,12 +29,18 @@ _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]
 _TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+>"
 _ANY_TAG = rf"</?{_NAME}{_TAG_END}"
 _LINE_BREAKING_TAG = rf"</?(?i:br|div|p){_NAME_END}{_TAG_END}"
-_ENTITY = r"&(#[0-9]++|#[xX][0-9A-Fa-f]++|[A-Za-z][A-Za-z0-9]*+);"
+_OWN_NAME = rf"(?i:\1){_NAME_END}"
+_UNNESTED_ELEMENT = (
+    rf"\A<(?!(?i:{'|'.join(VOID_ELEMENTS)}){_NAME_END})({_NAME}){_TAG_END}"
+    rf"(?:[^<]++|(?!</?{_OWN_NAME}){_ANY_TAG})*+(?=</{_OWN_NAME})"
+)
+_ENTITY = r"&(?:#[0-9]++|#[xX][0-9A-Fa-f]++|[A-Za-z][A-Za-z0-9]*+);"
 
 # Every named entity of HTML. Spark searches a map from its start, so low code points come first.
 _NAMED_ENTITIES = json.dumps(
-    {name[:-1]: text for name, text in sorted(html5.items(), key=lambda item: item[1]) if name.endswith(";")}
+    {f"&{name}": text for name, text in sorted(html5.items(), key=lambda item: item[1]) if name.endswith(";")}
 )
+_BYTE_ORDER_MARK = 0xFEFF << 32
 # Browsers read the numeric entities 128 to 159 as Windows-1252 rather than as control characters.
 _CONTROL_CHARACTERS = "".join(map(chr, range(128, 160)))
 _WINDOWS_CHARACTERS = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
@@ -61,30 +67,31 @@ def rendered_markup(html: Column | str) -> Column:
 def _character(code_point: Column) -> Column:
     """The character with a code point, or the replacement character if there is none."""
     exists = code_point.between(1, 0x10FFFF) & ~code_point.between(0xD800, 0xDFFF)
-    big_endian = F.format_string("0000FEFF%08X", F.when(exists, code_point).otherwise(0xFFFD))
-    return F.translate(F.decode(F.unhex(big_endian), "UTF-32"), _CONTROL_CHARACTERS, _WINDOWS_CHARACTERS)
-
-
-def _entity_text(name: Column) -> Column:
-    """What the entity between ``&`` and ``;`` stands for; null for an unknown name."""
-    hexadecimal = F.conv(F.regexp_extract(name, r"\A#[xX]0*([0-9A-Fa-f]{1,8})\z", 1), 16, 10)
-    code_point = F.coalesce(hexadecimal, F.substr(name, F.lit(2))).try_cast("long")
-    named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), name)
-    return F.when(name.startswith("#"), let(code_point, _character)).when(name != "", named)
+    big_endian = F.lpad(F.hex(F.when(exists, code_point).otherwise(0xFFFD) + _BYTE_ORDER_MARK), 16, "0")
+    decoded = F.translate(F.decode(F.unhex(big_endian), "UTF-32"), _CONTROL_CHARACTERS, _WINDOWS_CHARACTERS)
+    return F.when(code_point.between(1, 127), F.char(code_point)).otherwise(decoded)
+
+
+def _decoded_piece(piece: Column) -> Column:
+    """What a piece of text stands for if it is an entity, else the piece itself."""
+    digits = F.ltrim(F.btrim(piece, F.lit("&#xX;")), F.lit("0"))
+    radix_ten = F.when(F.length(digits) > 8, None).when(piece.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
+    named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), piece)
+    return (
+        F.when(~piece.startswith("&") | (piece == "&"), piece)
+        .when(piece.startswith("&#"), let(radix_ten.try_cast("long"), _character))
+        .otherwise(F.coalesce(named, piece))
+    )
 
 
 def decode_entities(text: Column) -> Column:
     """Decode named and numeric entities once, so ``&amp;lt;`` becomes ``&lt;``. Unknown ones stay."""
 
-    def decode_leading(piece: Column) -> Column:
-        decoded = let(F.regexp_extract(piece, rf"\A{_ENTITY}", 1), _entity_text)
-        return F.coalesce(F.concat(decoded, F.substr(piece, F.instr(piece, ";") + 1)), piece)
+    def decode(whole: Column) -> Column:
+        pieces = F.regexp_extract_all(whole, F.lit(f"[^&]++|{_ENTITY}|&"), 0)
+        return F.when(whole.contains("&"), F.array_join(F.transform(pieces, _decoded_piece), "")).otherwise(whole)
 
-    def decode_all(whole: Column) -> Column:
-        pieces = F.transform(F.split(whole, "(?=&)"), decode_leading)
-        return F.when(whole.contains("&"), F.array_join(pieces, "")).otherwise(whole)
-
-    return let(text, decode_all)
+    return let(text, decode)
 
 
 def _visible_text(markup: Column, spaces: str) -> Column:
@@ -139,7 +146,12 @@ def element_text(markup: Column, class_name: str) -> Column:
     exact = re.escape(class_name)
     quoted = "|".join(rf"{quote}(?:[^{quote}]*\s)?{exact}(?:\s[^{quote}]*+)?{quote}" for quote in "\"'")
     has_class = _attributes_with("class", rf"{quoted}|{exact}(?=[\s>])")
-    from_element = F.regexp_extract(markup, rf"<{_NAME}{has_class}(?s:.*+)", 0)
-    pieces = F.regexp_extract_all(from_element, F.lit(rf"(?s:.*?){_ANY_TAG}|(?s:.++)"), 0)
-    element = let(pieces, lambda found: F.when(F.size(found) > 0, F.array_join(_own_pieces(found), "")))
+
+    def whole_element(rest: Column) -> Column:
+        pieces = F.regexp_extract_all(rest, F.lit(rf"(?s:.*?){_ANY_TAG}|(?s:.++)"), 0)
+        balanced = F.array_join(let(pieces, _own_pieces), "")
+        # Most elements do not nest their own kind, and then one pattern finds the end.
+        return F.when(rest != "", F.coalesce(F.get(F.regexp_extract_all(rest, F.lit(_UNNESTED_ELEMENT), 0), 0), balanced))
+
+    element = let(F.regexp_extract(markup, f"<{_NAME}{has_class}(?s:.*+)", 0), whole_element)
     return _visible_text(F.regexp_replace(element, _LINE_BREAKING_TAG, " "), ASCII_SPACE + NO_BREAK_SPACE)

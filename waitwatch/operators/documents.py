@@ -11,11 +11,11 @@ from pyspark.sql import types as T
 from waitwatch.functions.binding import let
 from waitwatch.functions.json_values import member
 
-_END_MARK = "\N{SYMBOL FOR END OF TEXT} end of document"
+_END_MARK = "~end of document~"
 
 
-def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
-    """Add the column ``name`` with ``text`` parsed, or null unless all of it is one JSON value.
+def with_json(rows: DataFrame, text: Column | str, **paths: str) -> DataFrame:
+    """Parse ``text`` once and add the value at each named JSON path; all are null unless it is well-formed.
 
     Spark's parser departs from JSON in two ways, and both are corrected here. It ignores whatever
     follows the first value, so the text is parsed as the head of a list that must go on with a known
@@ -23,16 +23,14 @@ def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def head_if_marked(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, member(parsed, "$[0]"))
-
-    return rows.withColumn(name, let(marked, head_if_marked))
+    checked = let(marked, lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, parsed))
+    values = {name: member("_marked", path.replace("$", "$[0]", 1)) for name, path in paths.items()}
+    return rows.withColumn("_marked", checked).withColumns(values).drop("_marked")
 
 
 def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Like ``with_json``, but lists and scalars give null as well."""
-    return with_json(rows, F.when(text.rlike(r"\A[ \t\n\r]*+\{"), text), name)
+    """Add the column ``name`` with ``text`` parsed if it is a well-formed JSON object, else null."""
+    return with_json(rows, F.when(text.rlike(r"\A[ \t\n\r]*+\{"), text), **{name: "$"})
 
 
 def _leaves(schema: T.StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:

@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from waitwatch.functions.json_values import elements, json_type, members
 from waitwatch.operators.documents import with_json
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING = f'"{_STRING_BODY}"'
-_KEY_OR_STRING_VALUE = rf'({_STRING}\s*+:)|("){_STRING_BODY}(")'
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)[0-9-][0-9.eE+-]*+'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?![0-9.eE+-])"
+_UP_TO_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|{_NUMBER})'
 
 
-def with_skeleton(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add a document's skeleton: the same JSON with every string emptied and every number 0.
+def skeleton(text: Column | str) -> Column:
+    """JSON text with ``0`` for every number and ``"0"`` for every string, so that documents of one shape are equal.
 
-    Documents of one shape share a skeleton. A malformed document has none.
+    Only well-formed values are replaced, so the skeleton is well-formed exactly if the text is.
     """
-    without_strings = F.regexp_replace(text, _KEY_OR_STRING_VALUE, "$1$2$3")
-    skeleton = F.regexp_replace(without_strings, _UP_TO_NEXT_NUMBER, r"$1\0")
-    return with_json(rows, text, name).withColumn(name, F.when(F.col(name).isNotNull(), skeleton))
+    return F.regexp_replace(text, _UP_TO_NEXT_SCALAR, r"$1$2\0$2")
 
 
 def _node(path: Column, value: Column) -> Column:
@@ -65,4 +62,4 @@ def json_paths(rows: DataFrame, text: str) -> DataFrame:
         F.array(_node(F.lit("$"), F.col("_document"))).alias("level"),
     )
     found = F.array_distinct(F.aggregate(levels, start, _descend)["found"])
-    return with_json(rows, text, "_document").select("*", F.inline(found)).drop(text, "_document")
+    return with_json(rows, text, _document="$").select("*", F.inline(found)).drop(text, "_document")

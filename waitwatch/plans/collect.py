@@ -7,6 +7,9 @@ neither stops the run nor disappears.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,8 @@ API, PAGE = "api", "page"
 
 # Where the service puts things. Of the first subtype's range, the second entry is the published time.
 SUBTYPES_PATH = "$.data.processing_time.subtypes"
-PUBLISHED_ENTRY_PATH = "$.range[1]"
+FIRST_SUBTYPE_PATH = f"{SUBTYPES_PATH}[0]"
+PUBLISHED_ENTRY_PATH = f"{FIRST_SUBTYPE_PATH}.range[1]"
 SOURCE_DATES = ("publication_date", "service_request_date")
 RESULT_CLASS = "range"
 API_REJECT_MESSAGE = "Something happened"
@@ -46,18 +50,11 @@ def with_labels(landed: DataFrame, options: DataFrame) -> DataFrame:
     return landed.join(options.select("option_id", *SERIES), "option_id")
 
 
-def with_first_subtype(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``subtype``, its first subtype as parsed JSON; null if there is none."""
-    parsed = with_json(responses, "body", "subtype").drop("body")
-    return parsed.withColumn("subtype", member("subtype", f"{SUBTYPES_PATH}[0]"))
-
-
 def with_published_fields(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by the JSON values ``value``, ``unit`` and the ``SOURCE_DATES``; null where absent."""
+    """Replace ``body`` by parsed JSON: its first ``subtype``, and that one's ``value``, ``unit`` and dates."""
     paths = {name: f"{PUBLISHED_ENTRY_PATH}.{name}" for name in ("value", "unit")}
-    paths |= {name: f"$.{name}" for name in SOURCE_DATES}
-    fields = {name: member("subtype", path) for name, path in paths.items()}
-    return with_first_subtype(responses).withColumns(fields).drop("subtype")
+    paths |= {name: f"{FIRST_SUBTYPE_PATH}.{name}" for name in SOURCE_DATES}
+    return with_json(responses, "body", subtype=FIRST_SUBTYPE_PATH, **paths).drop("body")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -67,7 +64,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     decimal in quotes or a JSON null. Everything else is a reject, which keeps the dates that it has.
     """
     value, unit = F.col("value"), F.col("unit")
-    complete = F.array_size(F.array_compact(F.array(value, unit, *SOURCE_DATES))) == 4
+    complete = reduce(and_, map(F.isnotnull, (value, unit, *SOURCE_DATES)))
     fields = with_published_fields(responses).withColumns(
         {"complete": complete, "quoted": as_text(value)}
         | {name: F.col(name).cast("string") for name in ("unit", *SOURCE_DATES)}

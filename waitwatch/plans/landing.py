@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waitwatch.functions.json_values import as_number, as_text, elements, member
 from waitwatch.functions.numbers import decimal_from_text
 from waitwatch.operators.documents import with_json
-from waitwatch.operators.json_paths import json_paths, with_skeleton
+from waitwatch.operators.json_paths import json_paths, skeleton
 from waitwatch.plans.collect import SOURCE_DATES, SUBTYPES_PATH, is_reject, latest_landed
 from waitwatch.schemas import SERIES
 
@@ -97,8 +97,8 @@ def amount_of(value: Column) -> Column:
 
 def all_ranges(payloads: DataFrame) -> DataFrame:
     """Every range entry of every subtype in the last response per option and run date, unconverted."""
-    subtypes = with_json(latest_landed(payloads.drop("fetched_at")), "body", "document").select(
-        "option_id", "rundate", F.posexplode(elements("document", SUBTYPES_PATH)).alias("subtype_index", "subtype")
+    subtypes = with_json(latest_landed(payloads.drop("fetched_at")), "body", subtypes=SUBTYPES_PATH).select(
+        "option_id", "rundate", F.posexplode(elements("subtypes")).alias("subtype_index", "subtype")
     )
     entries = subtypes.select("*", F.posexplode(elements("subtype", "$.range")).alias("range_index", "entry"))
     return entries.withColumns({name: member("entry", f"$.{name}") for name in ("value", "unit")}).select(
@@ -116,8 +116,8 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
 
     Responses are counted by skeleton first, so each distinct shape is walked once, not once per response.
     """
-    responses = with_skeleton(payloads, F.col("body"), "skeleton").select("seq", "rundate", "skeleton").distinct()
-    shapes = responses.groupBy("skeleton").agg(
+    responses = payloads.select("seq", "rundate", "body").distinct()
+    shapes = responses.groupBy(skeleton("body").alias("skeleton")).agg(
         F.count("*").alias("responses"), F.min("rundate").alias("first_rundate"), F.max("rundate").alias("last_rundate")
     )
     return json_paths(shapes, "skeleton").groupBy("path", "json_type").agg(

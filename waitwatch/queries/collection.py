@@ -159,7 +159,7 @@ def observation_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_subtype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed response has a first subtype, and the two dates that it gives."""
-    subtypes = plans.with_first_subtype(dataset(spark, data_dir, "api_payloads").select("seq", "body").distinct())
+    subtypes = plans.with_published_fields(dataset(spark, data_dir, "api_payloads").select("seq", "body").distinct())
     dates = (member("subtype", f"$.{name}").cast("string").alias(name) for name in plans.SOURCE_DATES)
     return subtypes.select("seq", F.col("subtype").isNotNull().alias("has_subtype"), *dates)
 

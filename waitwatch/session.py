@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Spark settings that suit these jobs. They affect only speed; any session gives the same results."""
 
 from __future__ import annotations
 
@@ -17,20 +17,31 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, files are small and cheap to open, and listing folders is faster than a Spark job.
+# Spark's defaults assume remote storage and large inputs. On one machine, opening files and listing folders
+# is cheap, and a megabyte of compressed pages is enough parsing to be worth sharing among the cores.
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """On a single machine, apply those of the ``SINGLE_MACHINE_SETTINGS`` that the session leaves unset."""
+    if is_single_machine(spark):
+        for name, value in SINGLE_MACHINE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+    return spark
+
+
 def get_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on ``local_cores`` of this machine, else where spark-submit points."""
     builder = SparkSession.builder.appName("waitwatch").config(map=SETTINGS)
     if local_cores is not None:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config(map=SINGLE_MACHINE_SETTINGS)
-            .config("spark.sql.shuffle.partitions", local_cores)
-        )
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+    return tune(builder.config(map=dict(settings or {})).getOrCreate())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from waitwatch import schemas
+from waitwatch.session import tune
 from waitwatch.storage import Folder
 
 # The datasets of a data folder, each stored as `<name>.parquet`.
@@ -28,14 +29,14 @@ DATASETS = {
 
 def read_parquet(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read with a declared schema. A column that older files lack comes back null."""
-    return spark.read.schema(schema).parquet(location)
+    return tune(spark).read.schema(schema).parquet(location)
 
 
 def stream_parquet(
     spark: SparkSession, location: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the files that land in a folder as a stream. ``location`` may also be a single file."""
-    reader = spark.readStream.schema(schema)
+    reader = tune(spark).readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, location).is_file():

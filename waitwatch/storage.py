@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waitwatch.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -54,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     checkpoints = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or checkpoints
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="waitwatch-")
     if not checkpoints:
