@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import odd_data
 from tests.compare import assert_same_rows, connect, points_by_series
 from tests.rows import MAY_1, frame, labels, observation, option
-from waitwatch.models import causes, estimates, forecast, risk, shapes
+from waitwatch.models import causes, estimates, forecast, risk, shapes, slowdown
 from waitwatch.queries import models
 from waitwatch.queries.models import CUTOFF, PROFILE_MONTHS
 from waitwatch.schemas import OBSERVATIONS, OPTIONS
@@ -38,15 +38,23 @@ def latest_values(data_dir):
     return {series: line[max(line)] for series, line in points_by_series(data_dir).items()}
 
 
-def test_slowdown_factors_solve_the_least_squares_problem(spark, data_dir):
+def least_squares_factors(data_dir):
     logs = {series: math.log(value) for series, value in latest_values(data_dir).items() if value > 0}
     offices, categories = sorted({series[2] for series in logs}), sorted({series[:2] for series in logs})
     at_office = np.array([[series[2] == office for office in offices] for series in logs], float)
     in_category = np.array([[series[:2] == category for category in categories] for series in logs], float)
     design = np.block([[at_office, in_category], [math.sqrt(0.1) * at_office, 0 * in_category]])
     solution = np.linalg.lstsq(design, [*logs.values(), *[0] * len(logs)])[0]
-    expected = zip(offices, at_office.sum(axis=0).astype(int).tolist(), np.exp(solution).tolist())
-    assert_same_rows(models.office_slowdown_factors(spark, data_dir).collect(), list(expected))
+    return list(zip(offices, at_office.sum(axis=0).astype(int).tolist(), np.exp(solution).tolist()))
+
+
+def test_slowdown_factors_solve_the_least_squares_problem(spark, data_dir):
+    assert_same_rows(models.office_slowdown_factors(spark, data_dir).collect(), least_squares_factors(data_dir))
+
+
+def test_slowdown_factors_do_not_depend_on_how_series_fall_into_blocks(spark, medium_dir):
+    factors = slowdown.slowdown_factors(dataset(spark, medium_dir, "observations"), block_size=40)
+    assert_same_rows(factors.collect(), least_squares_factors(medium_dir))
 
 
 def test_forecasts_cover_the_current_series_and_are_usable(spark, data_dir):
@@ -169,7 +177,14 @@ def test_causes_account_for_every_reject(spark, small_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [models.duration_forecast, models.reject_risk_scores, models.series_shape_clusters, models.reject_message_causes],
+    [
+        models.duration_forecast,
+        models.reject_risk_scores,
+        models.series_shape_clusters,
+        models.missing_time_estimates,
+        models.office_slowdown_factors,
+        models.reject_message_causes,
+    ],
 )
 def test_an_empty_history_gives_no_rows(spark, tmp_path, query):
     assert query(spark, odd_data.write_folder(tmp_path, {})).isEmpty()

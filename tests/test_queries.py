@@ -17,7 +17,6 @@ STATED = [name for name in QUERIES if equivalent_sql(name)]
 TESTED_ELSEWHERE = {
     "series_json_export": "test_exports",
     "series_thinning": "test_approximations",
-    "duration_quantiles": "test_approximations",
     "series_coverage_counts": "test_approximations",
     "duration_forecast": "test_models",
     "reject_risk_scores": "test_models",
@@ -56,7 +55,10 @@ def test_matches_sql_on_ordinary_data(spark, small_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_matches_sql_on_odd_data_with_a_plan_that_scales(spark, odd_dir, as_if_large, capsys, name):
     result = QUERIES[name](spark, odd_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|BroadcastExchange", plan_of(result, capsys))
+    plan = plan_of(result, capsys)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    # The only forced broadcast is that of a running aggregate's carry, which has one row per partition.
+    assert all("_carried" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
     assert assert_matches_sql(result, equivalent_sql(name), odd_dir) > 0
 
 

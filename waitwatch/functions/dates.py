@@ -72,3 +72,9 @@ def hour_start(moment: Column) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The exact distance between two timestamps, as a decimal number of seconds."""
     return (later - earlier).cast("decimal(20,6)")
+
+
+def time_slot(moment: Column, length: datetime.timedelta) -> Column:
+    """The number of the slot in which a moment lies, when time is cut into slots of ``length``."""
+    seconds = (moment - zoneless(datetime.datetime.min)).cast("long")
+    return F.floor(seconds / length.total_seconds())

@@ -35,9 +35,7 @@ CUES = {
 WEAKEST_CAUSE = "no estimate"
 NO_TEXT = "no text"
 
-LEAST_SIMILARITY = 0.5
-BANDS = 16
-HASHES_PER_BAND = 2
+LEAST_SHARED_WORDS = 3
 
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1]
 
@@ -63,45 +61,38 @@ def cued_cause(words: Column) -> Column:
     return F.when(words == "", NO_TEXT).otherwise(earliest["cause"])
 
 
-def _trigrams(words: Column | str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit("  "), words, F.lit(" ")), F.lit("(?=(...))")))
-
-
 def resemblances(wordings: DataFrame) -> DataFrame:
-    """Links from each ``wording`` to itself and to ``similar`` ones, found by MinHash over letter triples.
+    """Links that connect each ``wording`` with all that have the same words, or the same but for one each.
 
-    Within a band's bucket every wording is compared with just one other, the smallest, so the work stays
-    linear even if most wordings are alike.
+    Order, repeats and plural endings are ignored. A wording's keys are the digests of its set of words with
+    and without each one. Linking it to the smallest wording under each key connects the same wordings as
+    linking all pairs would.
     """
-    hashes = F.sequence(F.lit(1), F.lit(HASHES_PER_BAND))
-
-    def bucket(band: Column) -> Column:
-        minima = F.transform(hashes, lambda seed: F.array_min(F.transform("trigrams", lambda gram: F.xxhash64(gram, band, seed))))
-        return F.xxhash64(band, minima)
-
-    buckets = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), bucket)
-    banded = pin(wordings.withColumn("trigrams", _trigrams("wording")).select("wording", F.explode(buckets).alias("bucket")))
-    hubs = banded.groupBy("bucket").agg(F.min("wording").alias("similar"))
-    own, other = _trigrams("wording"), _trigrams("similar")
-    similarity = F.size(F.array_intersect(own, other)) / F.size(F.array_union(own, other))
-    candidates = lookup_join(banded, hubs, ["bucket"]).select("wording", "similar").where("wording != similar").distinct()
-    return candidates.where(similarity >= LEAST_SIMILARITY).union(wordings.select("wording", "wording"))
+    words = F.array_distinct(F.split(F.regexp_replace("wording", "s(?![^ ])", ""), " "))
+    hashed = wordings.select("wording", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
+    digested = hashed.withColumn("digest", F.aggregate("hashes", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
+    omissible = F.when(F.size("hashes") > LEAST_SHARED_WORDS, F.col("hashes")).otherwise(F.array())
+    keyed = digested.select("wording", "digest", F.explode(F.concat(omissible, F.array(F.lit(0)))).alias("omitted"))
+    keys = keyed.select("wording", F.col("digest").bitwiseXOR(F.col("omitted")).alias("key"))
+    return lookup_join(keys, keys.groupBy("key").agg(F.min("wording").alias("similar")), ["key"]).drop("key")
+
+
+def _causes(wordings: DataFrame) -> DataFrame:
+    """Add to each wording its own cued ``cause``, or else that of the commonest cued wording in its group."""
+    groups = components(resemblances(wordings), "wording", "similar").toDF("wording", "group")
+    grouped = wordings.withColumn("cued", cued_cause(F.col("wording"))).join(groups, "wording")
+    leader = F.min(F.struct(F.col("cued").isNull(), -F.col("weight"), "wording", "cued"))
+    inherited = F.coalesce(leader["cued"], F.concat(F.lit("other: "), leader["wording"]))
+    led = lookup_join(grouped, grouped.groupBy("group").agg(inherited.alias("inherited")), ["group"])
+    return led.select(*wordings.columns, F.coalesce("cued", "inherited").alias("cause"))
 
 
 def message_causes(observations: DataFrame) -> DataFrame:
     """Every distinct reject message with its ``cause``, its own count and dates, and its cause's count."""
-    per_message = rejects(observations).groupBy("form_result_msg").agg(
-        F.count("*").alias("rejects"), F.min("rundate").alias("first_date"), F.max("rundate").alias("last_date")
-    )
+    seen = (F.count("*").alias("rejects"), F.min("rundate").alias("first_date"), F.max("rundate").alias("last_date"))
+    per_message = rejects(observations).groupBy("form_result_msg").agg(*seen)
     messages = pin(per_message.withColumn("wording", wording("form_result_msg")))
-    wordings = pin(messages.groupBy("wording").agg(F.sum("rejects").alias("weight"), cued_cause(F.col("wording")).alias("cued")))
-
-    grouped = wordings.join(components(resemblances(wordings), "wording", "similar").toDF("wording", "group"), "wording")
-    leader = F.min(F.struct(F.col("cued").isNull(), -F.col("weight"), "wording", "cued"))
-    group_causes = grouped.groupBy("group").agg(
-        F.coalesce(leader["cued"], F.concat(F.lit("other: "), leader["wording"])).alias("inherited")
-    )
-    causes = pin(lookup_join(grouped, group_causes, ["group"]).select("wording", "weight", F.coalesce("cued", "inherited").alias("cause")))
+    causes = pin(_causes(messages.groupBy("wording").agg(F.sum("rejects").alias("weight"))))
     sized = lookup_join(causes, causes.groupBy("cause").agg(F.sum("weight").alias("cause_rejects")), ["cause"])
     return lookup_join(messages, sized, ["wording"]).select(
         "form_result_msg", "cause", "rejects", "cause_rejects", "first_date", "last_date"

@@ -16,6 +16,7 @@ from waitwatch.operators.joins import lookup_join
 from waitwatch.plans.collect import is_reject
 from waitwatch.plans.points import along_series
 from waitwatch.schemas import SERIES
+from waitwatch.storage import pin
 
 RECENT_DAYS = 3
 FAILURE_BANDS = [0.1, 0.4, 0.95]
@@ -37,7 +38,7 @@ def situations(observations: DataFrame) -> DataFrame:
 def risk_scores(observations: DataFrame, first_day: datetime.date) -> DataFrame:
     """The ``risk`` of every row from ``first_day`` on, learned from the rows before it, next to what happened."""
     training = F.col("rundate") < first_day
-    days = situations(observations)
+    days = pin(situations(observations))
     evidence = days.where(training).groupBy("situation").agg(F.sum("rows").alias("seen"), F.sum("rejects").alias("failed"))
     overall = observations.where(training).select((F.count_if(is_reject()) + 1) / (F.count("*") + 2)).scalar()
     risk = (F.zeroifnull("failed") + PRIOR_ROWS * overall) / (F.zeroifnull("seen") + PRIOR_ROWS)

@@ -4,67 +4,109 @@ The logarithm ``y`` of each series' latest time is fitted as ``a`` (its category
 by minimising the sum over series of ``(y - a - b)^2 + penalty * b^2``. At the minimum ``a`` is the
 category's mean of ``y - b``, which leaves one equation per office::
 
-    (1 + penalty) * b - peers(b) = excess
+    (1 + penalty) * b = the mean, over its series, of (excess + the category's mean of b)
 
-``excess`` is the office's mean of ``y`` minus the category mean of ``y``, and ``peers(b)`` is its mean of
-the category means of ``b``. Averaging has eigenvalues between 0 and 1, so those of the system lie between
-``penalty`` and ``1 + penalty`` for any data. Chebyshev iteration needs no more than that: its weights and its
-number of steps are known beforehand, and no vector ever leaves the cluster.
+where a series' ``excess`` is its ``y`` minus the category's mean of ``y``. Averaging has eigenvalues between
+0 and 1, so those of the system lie between ``penalty`` and ``1 + penalty`` for any data. That is all that
+Chebyshev iteration needs to know: each step is two joins and two aggregations, and about halves the error.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import union_shapes
 from waitwatch.plans.points import latest_points
-from waitwatch.schemas import CATEGORY
+from waitwatch.schemas import CATEGORY, SERIES
 from waitwatch.storage import pin, stage
 
-STEPS_PER_CHECKPOINT = 3
+SERIES_PER_BLOCK = 250_000
+STEPS_PER_BLOCK = 60
+STEPS_PER_CHECK = 3
+_STATE = ("b", "move")
 
 
-def chebyshev_weights(lowest: float, highest: float, tolerance: float) -> Iterator[tuple[float, float]]:
-    """Per step, the weights of the last move and of the residual, until the error has shrunk to ``tolerance``."""
-    centre, radius = (highest + lowest) / 2, (highest - lowest) / 2
+def chebyshev_weights(penalty: float) -> Iterator[tuple[float, float]]:
+    """For each step, the weights of the last move and of the residual in the next move."""
+    centre, radius = penalty + 0.5, 0.5
     ratio = radius / centre
     yield 0.0, 1 / centre
-    for _ in range(math.ceil(math.acosh(1 / tolerance) / math.acosh(centre / radius)) - 1):
-        following = 1 / (2 * centre / radius - ratio)
-        yield following * ratio, 2 * following / radius
-        ratio = following
+    while True:
+        previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
+        yield ratio * previous, 2 * ratio / radius
 
 
-def _step(links: DataFrame, offices: DataFrame, penalty: float, momentum: float, gain: float) -> DataFrame:
+def _first_guess(links: DataFrame, penalty: float, blocks: int) -> DataFrame:
+    """Fit each block of neighbouring categories as if it stood alone, and average the fits of each office.
+
+    Offices whose peers all lie in one block are settled by this, without any further shuffle.
+    """
+    weights = list(islice(chebyshev_weights(penalty), STEPS_PER_BLOCK))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := list(batches)):
+            return
+        block = pa.Table.from_batches(parts)
+        _, category, category_sizes = np.unique(block["category"], return_inverse=True, return_counts=True)
+        offices, office, office_sizes = np.unique(block["office"], return_inverse=True, return_counts=True)
+        excess, b, move = block["excess"].to_numpy(), np.zeros(len(offices)), 0.0
+        for momentum, gain in weights:
+            means = np.bincount(category, b[office]) / category_sizes
+            residual = np.bincount(office, excess + means[category]) / office_sizes - (1 + penalty) * b
+            move = momentum * move + gain * residual
+            b += move
+        yield pa.record_batch({"office": offices, "b": b, "size": office_sizes})
+
+    fits = links.repartitionByRange(blocks, "category", "office").mapInArrow(fit, "office long, b double, size long")
+    mean = F.sum(F.col("b") * F.col("size")) / F.sum("size")
+    return fits.groupBy("office").agg(mean.alias("b"), F.lit(0.0).alias("move"))
+
+
+def _step(links: DataFrame, state: DataFrame, penalty: float, momentum: float, gain: float) -> DataFrame:
     """Average ``b`` over each category and back over each office, and move ``b`` along its residual."""
-    means = lookup_join(links, offices, ["office_key"]).groupBy("category").agg(F.avg("b").alias("b"), F.avg("move").alias("move"))
-    private = F.col("excess").isNotNull()
-    b, move = (F.max(F.when(private, F.col(name))) for name in ("b", "move"))
-    residual = F.max("excess") - (1 + penalty) * b + F.avg(F.when(~private, F.col("b")))
-    move = momentum * move + gain * residual
-    return lookup_join(links, means, ["category"]).groupBy("office_key").agg((b + move).alias("b"), move.alias("move"))
+    averages = (F.avg(name).alias(name) for name in _STATE)
+    means = lookup_join(links, state, ["office"]).groupBy("category").agg(*averages)
+    b, last_move = (F.max(F.when(F.col("excess").isNull(), F.col(name))) for name in _STATE)
+    residual = F.avg(F.col("excess") + F.col("b")) - (1 + penalty) * b
+    move = momentum * last_move + gain * residual
+    moved = ((b + move).alias("b"), move.alias("move"), residual.alias("residual"))
+    return lookup_join(links, means, ["category"]).groupBy("office").agg(*moved)
+
 
+def slowdown_factors(
+    observations: DataFrame, penalty: float = 0.1, tolerance: float = 1e-9, block_size: int = SERIES_PER_BLOCK
+) -> DataFrame:
+    """Per office, its number of series with a positive latest time and its ``factor``; above 1 is slow.
 
-def slowdown_factors(observations: DataFrame, penalty: float = 0.1, tolerance: float = 1e-9) -> DataFrame:
-    """Per office, its number of series with a positive latest time and its ``factor``; above 1 is slow."""
+    No factor is off by more than ``tolerance`` of itself.
+    """
     positive = latest_points(observations).where(F.col("time_val") > 0)
-    series = pin(positive.select(F.to_json(F.array(*CATEGORY)).alias("category"), "office_key", F.log("time_val").alias("y")))
-    centred = lookup_join(series, series.groupBy("category").agg(F.avg("y").alias("mean")), ["category"])
-    excesses = centred.groupBy("office_key").agg(F.avg(F.col("y") - F.col("mean")).alias("excess"))
+    series = pin(positive.select(*SERIES, F.log("time_val").alias("y"), F.monotonically_increasing_id().alias("id")))
 
-    # Each office also gets a category to itself, through which its own state passes unchanged.
+    # Categories and offices go by the smallest id of their series, so that the steps shuffle no labels.
+    categories = series.groupBy(*CATEGORY).agg(F.min("id").alias("category"), F.avg("y").alias("mean"))
+    offices = series.groupBy("office_key").agg(F.min("id").alias("office"), F.count("*").alias("series_count"))
+    numbered = lookup_join(lookup_join(series, categories, CATEGORY), offices, ["office_key"])
+    shared = numbered.select("category", "office", (F.col("y") - F.col("mean")).alias("excess"))
+
+    # Each office also gets a category to itself, without an excess, through which its state passes unchanged.
     # A step then reads the step before only once, and several steps fit in one plan.
-    private = excesses.withColumn("category", F.to_json(F.array("office_key")))
-    links = stage(union_shapes(series.drop("y"), private))
-    offices = links.where(F.col("excess").isNotNull()).select("office_key", F.lit(0.0).alias("b"), F.lit(0.0).alias("move"))
-    for done, weights in enumerate(chebyshev_weights(penalty, 1 + penalty, tolerance), start=1):
-        offices = _step(links, offices, penalty, *weights)
-        if done % STEPS_PER_CHECKPOINT == 0:
-            offices = pin(offices)
-    counts = series.groupBy("office_key").agg(F.count("*").alias("series_count"))
-    return counts.join(offices, "office_key").select("office_key", "series_count", F.exp("b").alias("factor"))
+    links = stage(union_shapes(shared, offices.select((-1 - F.col("office")).alias("category"), "office")))
+
+    blocks = max(1, math.ceil(series.count() / block_size))
+    state = _first_guess(links.where(F.col("excess").isNotNull()), penalty, blocks)
+    for done, weights in enumerate(chebyshev_weights(penalty)):
+        state = _step(links, state, penalty, *weights)
+        if done % STEPS_PER_CHECK == 0:
+            state = pin(state)
+            # Averaging never enlarges an error, so none exceeds the largest residual divided by the penalty.
+            if state.where(F.abs("residual") > penalty * tolerance).isEmpty():
+                return offices.join(state, "office").select("office_key", "series_count", F.exp("b").alias("factor"))

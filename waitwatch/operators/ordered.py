@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waitwatch.storage import pin
@@ -39,30 +39,28 @@ def running_before(
 ) -> DataFrame:
     """Add to each row sums and maxima over the rows of its key that come strictly before it.
 
-    Keys must not be null. Nulls among the values are skipped; over no values a sum is 0 and a maximum null.
+    Null is a key like any other. Null values are skipped; over no values a sum is 0 and a maximum null.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
-    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    sliced = pin(rows.withColumns(sums | maxima).repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
+    aggregates = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+    ranged = rows.withColumns(sums | maxima).repartitionByRange(*key, *order)
+    sliced = pin(ranged.withColumn("_slice", F.spark_partition_id()))
+    part = F.struct(*key, "_slice").alias("_part")
 
-    earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
+
+    by_slice = Window.partitionBy(*key).orderBy("_slice")
     carried = (
         sliced.groupBy(*key, "_slice")
-        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .select(
-            *key,
-            "_slice",
-            F.count("*").over(earlier_slices).alias("_earlier"),
-            *(aggregate(name).over(earlier_slices).alias(f"_carried_{name}") for name, aggregate in aggregates.items()),
-        )
-        .where(F.col("_earlier") > 0)
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .withColumns(over_earlier(by_slice) | {"_continues": F.lag("_slice").over(by_slice).isNotNull()})
+        .where("_continues")
+        .select(part, F.struct(*aggregates).alias("_carried"))
     )
-
-    earlier_rows = Window.partitionBy(*key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns({name: aggregate(name).over(earlier_rows) for name, aggregate in aggregates.items()})
+    local = sliced.withColumns(over_earlier(Window.partitionBy(*key, "_slice").orderBy(*order))).select("*", part)
+    totals = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
+    totals |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
     # Only the first key of a slice can have begun in an earlier one, so `carried` has at most one row per slice.
-    return local.join(F.broadcast(carried), [*key, "_slice"], "left").select(
-        *(name for name in rows.columns if name not in aggregates),
-        *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums),
-        *(F.greatest(name, f"_carried_{name}").alias(name) for name in maxima),
-    )
+    return local.join(F.broadcast(carried), "_part", "left").withColumns(totals).drop("_part", "_slice", "_carried")

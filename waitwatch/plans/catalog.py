@@ -88,7 +88,8 @@ def first_appearances(crawled: DataFrame) -> DataFrame:
 def additions(options: DataFrame, listed: DataFrame) -> DataFrame:
     """Catalog rows for the ``first_appearances`` that ``options`` lacks, numbered after its greatest id."""
     (greatest_id,) = options.agg(F.max("option_id")).first()
-    return numbered_options(without_keys(listed, options, SERIES), first_id=(greatest_id or 0) + 1)
+    new = without_keys(listed, options.select(*SERIES).distinct(), SERIES)
+    return numbered_options(new, first_id=(greatest_id or 0) + 1)
 
 
 def mark_listed(options: DataFrame, listed: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.functions import durations, html
-from waitwatch.functions.json_values import as_number, as_text, member
+from waitwatch.functions.json_values import as_number, as_text
 from waitwatch.functions.labels import observation_id
 from waitwatch.functions.numbers import decimal_from_text, integer_from_text
 from waitwatch.operators.documents import with_json
+from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import latest_per_key, union_shapes, without_keys
 from waitwatch.schemas import SERIES
 
@@ -143,7 +144,8 @@ def form_after_collection(observations: DataFrame, payloads: DataFrame, options:
     of_form = F.col("form_key") == form
     landed = with_labels(payloads.select("option_id", "rundate").distinct(), options)
     kept = without_keys(observations.where(of_form), landed.select(observation_id().alias("id")), ["id"])
-    return union_shapes(kept, observations_from_payloads(payloads, options.where(of_form)))
+    own_payloads = lookup_join(payloads, options.where(of_form).select("option_id"), ["option_id"])
+    return union_shapes(kept, observations_from_payloads(own_payloads, options.where(of_form)))
 
 
 def run_counts(collected: DataFrame) -> DataFrame:

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.functions.dates import month_start
 from waitwatch.operators.joins import lookup_join
-from waitwatch.operators.keyed import top_per_key, union_shapes
+from waitwatch.operators.keyed import top_per_key
 from waitwatch.operators.ordered import running_before
 from waitwatch.plans.points import daily_points, last_run_date, latest_point, latest_points, readings
 from waitwatch.schemas import CATEGORY, SERIES
 from waitwatch.storage import pin
 
 FRESH_DAYS = 7
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def monthly_rollup(observations: DataFrame) -> DataFrame:
@@ -85,18 +85,23 @@ def top_movers(
     return movers.select("direction", "mover_rank", *SERIES, "start_val", "end_val", "change_val")
 
 
-def duration_quantiles(observations: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The ``QUANTILES`` of every form's readings and, under a null form, of all of them.
+def duration_quantiles(observations: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of every form's readings and, under a null form, of all of them.
 
-    They come from mergeable sketches: each is a real reading whose rank is off by at most one
-    ``accuracy``-th of the group.
+    Each is the smallest reading that at least that share of the readings do not exceed. Published times
+    repeat so much that counting them by value is cheaper than a sketch, and it is exact.
     """
-    usable = readings(observations)
-    measures = (
-        F.count("*").alias("readings"),
-        F.percentile_approx("time_val", list(QUANTILES.values()), accuracy).alias("quantiles"),
-    )
-    groups = union_shapes(usable.groupBy("form_key").agg(*measures), usable.agg(*measures))
-    return groups.select(
-        "form_key", "readings", *(F.get("quantiles", index).alias(name) for index, name in enumerate(QUANTILES))
-    )
+    counts = readings(observations).groupBy("form_key", "time_val").count()
+    with_overall = counts.withColumn("form_key", F.explode(F.array("form_key", F.lit(None))))
+    histogram = with_overall.groupBy("form_key", "time_val").agg(F.sum("count").alias("count"))
+    ladder = running_before(histogram, ["form_key"], ["time_val"], sums={"below": F.col("count")})
+
+    # In a struct, the null form matches itself.
+    steps = ladder.withColumn("scope", F.struct("form_key"))
+    sized = lookup_join(steps, steps.groupBy("scope").agg(F.sum("count").alias("readings")), ["scope"])
+
+    def percentile(percent: int) -> Column:
+        reached = 100 * (F.col("below") + F.col("count")) >= percent * F.col("readings")
+        return F.min(F.when(reached, F.col("time_val"))).alias(f"p{percent}")
+
+    return sized.groupBy("form_key", "readings").agg(*map(percentile, percents))

@@ -30,9 +30,14 @@ def history_columns() -> list[Column | str]:
     return ["rundate", series_label().alias("catg_office_key"), "time_val", "time_units"]
 
 
+def in_date_order(observations: DataFrame) -> DataFrame:
+    """Sorted by run date. Sorting by id as well lets the rows of one day spread over many tasks."""
+    return observations.orderBy("rundate", "id")
+
+
 def form_history(observations: DataFrame, form: str) -> DataFrame:
     """One form's times by run date, per category and office. Rejects stay, as rows without a value."""
-    return form_observations(observations, form).select(*history_columns()).orderBy("rundate")
+    return in_date_order(form_observations(observations, form)).select(*history_columns())
 
 
 def daily_table(observations: DataFrame) -> DataFrame:

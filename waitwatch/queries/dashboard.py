@@ -41,7 +41,7 @@ def form_history(spark: SparkSession, data_dir: str, form: str = FORM) -> DataFr
 def collected_form_history(spark: SparkSession, data_dir: str, form: str = FORM) -> DataFrame:
     """One form's history over both the stored observations and the responses that have only landed."""
     inputs = (dataset(spark, data_dir, name) for name in ("observations", "api_payloads", "form_options"))
-    return form_after_collection(*inputs, form).select("id", *plans.history_columns()).orderBy("rundate")
+    return plans.in_date_order(form_after_collection(*inputs, form)).select("id", *plans.history_columns())
 
 
 def daily_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,8 @@ def form_filter(spark: SparkSession, data_dir: str, form: str = FORM) -> DataFra
 
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history in the order in which it was collected."""
-    rows = dataset(spark, data_dir, "observations").select("id", "form_key", *plans.history_columns())
-    return rows.orderBy("rundate", "id")
+    ordered = plans.in_date_order(dataset(spark, data_dir, "observations"))
+    return ordered.select("id", "form_key", *plans.history_columns())
 
 
 def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:

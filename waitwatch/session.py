@@ -17,12 +17,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Spark's defaults assume remote storage and large inputs. On one machine, opening files and listing folders
-# is cheap, and a megabyte of compressed pages is enough parsing to be worth sharing among the cores.
+# Spark's defaults assume remote storage, large inputs and hundreds of partitions. On one machine, opening files
+# and listing folders is cheap, and a few megabytes are enough work to be worth sharing among the cores.
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 

@@ -39,7 +39,7 @@ def run_sql(
 ) -> QueryResult:
     """Run ``statement`` once, with ``collections`` as temporary views, and count its rows.
 
-    ``parameters`` fill the markers ``:name`` after parsing, so no value can alter the statement.
+    ``parameters`` are bound to the markers ``:name`` as literals, so no value can alter the statement.
     With ``number_by`` the rows are sorted by these columns and get a ``row_position``; unlike a
     ``row_number`` in the statement, that does not send them all through one task.
     """

@@ -83,10 +83,13 @@ class Table:
         reader = self.spark.read.schema(self.stored_schema).option("basePath", self.location)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at keys. Columns that they lack are null."""
+    def append(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Add rows without looking at keys. Columns that they lack are null.
+
+        Rows that already lie roughly by partition, as those of a log do, need no ``regroup`` and so no shuffle.
+        """
         self.partitions()
-        self._writer(rows).mode("append").parquet(self.location)
+        self._writer(rows, regroup).mode("append").parquet(self.location)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, one per key, or let them replace stored rows whole.
@@ -100,11 +103,9 @@ class Table:
         if not self.partitions():
             self.append(rows)
             return
-        touched = self.partitions_of(displaced)
+        touched = self.partitions_of(displaced) if self.partitioning.follows_key else self._partitions_for(displaced)
         if not touched:
             return
-        if not self.partitioning.follows_key:
-            touched |= self._other_partitions_holding(displaced, touched)
         kept = keyed.without_keys(self.read(touched), displaced, self.key)
         self.replace_partitions(touched, kept.unionByName(self._conform(rows)))
 
@@ -145,30 +146,31 @@ class Table:
     def _files_of(self, partition: str) -> list[str]:
         return Folder(self.spark, self._folder_of(partition)).names()
 
-    def _other_partitions_holding(self, rows: DataFrame, known: set[str]) -> set[str]:
-        """Search the other partitions for the keys of ``rows``.
+    def _partitions_for(self, rows: DataFrame) -> set[str]:
+        """The partitions of ``rows``, and any others that hold one of their keys.
 
-        The range of the keys is pushed to Parquet, so of most files only the footer is read.
+        The search pushes the range of the keys to Parquet, so of most files only the footer is read.
         """
-        others = self.partitions() - known
-        if not others:
-            return set()
         leading = F.col(self.key[0])
-        lowest, highest = rows.agg(F.min(leading), F.max(leading)).first()
+        own, lowest, highest = rows.agg(F.collect_set(self._partition_text), F.min(leading), F.max(leading)).first()
+        others = self.partitions().difference(own)
+        if not own or not others:
+            return set(own)
         candidates = self.read(others).where(leading.between(lowest, highest))
-        return self.partitions_of(candidates.join(rows, list(self.key), "left_semi"))
+        return self.partitions_of(candidates.join(rows, list(self.key), "left_semi")).union(own)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns and types."""
         present = set(rows.columns)
-        return rows.select(
-            [
-                field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name)
-                for field in self.schema
-            ]
-        ).to(self.schema)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
+        sources = {name: name if name in present else "NULL" for name in self.schema.names}
+        return rows.selectExpr(
+            [f"CAST({sources[field.name]} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        )
+
+    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
         column = self.partitioning.name
         placed = self._conform(rows).withColumn(column, F.expr(self.partitioning.rule))
-        return placed.hint("rebalance", column).sortWithinPartitions(column, *self.sort_by).write.partitionBy(column)
+        if regroup:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            placed = placed.hint("rebalance", column)
+        return placed.sortWithinPartitions(column, *self.sort_by).write.partitionBy(column)

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from waitwatch.sources.table import Table
-from waitwatch.storage import pin
 
 
 def drain(stream: DataFrame, state_location: str, handle: Callable[[DataFrame], None]) -> None:
@@ -29,9 +28,8 @@ def enter(batch: DataFrame, ledger: Table) -> set[str]:
 
     A repeated batch is appended again, so whatever reads the ledger must count copies once.
     """
-    rows = pin(batch)
-    ledger.append(rows)
-    return ledger.partitions_of(rows)
+    ledger.append(batch, regroup=False)
+    return ledger.partitions_of(batch)
 
 
 def maintain(

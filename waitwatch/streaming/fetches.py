@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waitwatch.functions.dates import hour_start, seconds_between, zoneless
+from waitwatch.functions.dates import hour_start, time_slot
 from waitwatch.operators.joins import fan_out_join
 from waitwatch.schemas import DATE, FLAG, LANDED, MOMENT, PAYLOADS, RESULT_PAGES, WHOLE, record
 from waitwatch.sources.datasets import stream_parquet
@@ -29,12 +29,6 @@ def _by_day_of(moment: str) -> Partitioning:
     return Partitioning.by_date("fetch_day", f"cast({moment} as date)")
 
 
-def _slot(moment: Column, length: datetime.timedelta) -> Column:
-    """The number of the slot of this length in which a moment lies."""
-    elapsed = seconds_between(zoneless(datetime.datetime(1970, 1, 1)), moment)
-    return F.floor(elapsed / int(length.total_seconds())).cast("long")
-
-
 def _fetches(spark: SparkSession, payloads_location: str, files_per_batch: int | None) -> DataFrame:
     payloads = stream_parquet(spark, payloads_location, PAYLOADS, files_per_batch)
     return payloads.select(*LANDED.names, F.col("body").isNull().alias("failed"))
@@ -87,7 +81,7 @@ def daily_runs(fetches: DataFrame) -> DataFrame:
     singles = fetches.distinct().withColumns(
         {"first_at": fetched_at, "last_at": fetched_at, "fetches": F.lit(1), "failed": F.col("failed").cast("int")}
     )
-    slots = _combine_runs(singles, fetched_at.cast("date"), _slot(fetched_at, BURST_GAP))
+    slots = _combine_runs(singles, fetched_at.cast("date"), time_slot(fetched_at, BURST_GAP))
     return _join_close_runs(slots.withColumn("day", F.col("first_at").cast("date")), "day")
 
 
@@ -117,9 +111,9 @@ def fallback_matches(candidates: DataFrame) -> DataFrame:
     distinct, fetched_at, reach = candidates.distinct(), F.col("fetched_at"), F.lit(FALLBACK_REACH)
     key = ["option_id", "rundate"]
     failures = distinct.where(~F.col("is_page")).select(
-        *key, F.col("seq").alias("api_seq"), fetched_at.alias("failed_at"), _slot(fetched_at, FALLBACK_REACH).alias("slot")
+        *key, F.col("seq").alias("api_seq"), fetched_at.alias("failed_at"), time_slot(fetched_at, FALLBACK_REACH).alias("slot")
     )
-    own_slot = _slot(fetched_at, FALLBACK_REACH)
+    own_slot = time_slot(fetched_at, FALLBACK_REACH)
     pages = distinct.where("is_page").select(
         *key, F.col("seq").alias("page_seq"), fetched_at, F.explode(F.sequence(own_slot - 1, own_slot + 1)).alias("slot")
     )
