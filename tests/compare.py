@@ -68,6 +68,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """The same column names, column types and rows. Returns the number of rows."""
     expected = connect(data_dir).sql(sql).to_arrow_table()
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
-    assert result.schema.simpleString() == expected_schema, f"found {result.schema.simpleString()}, expected {expected_schema}"
+    found_schema = result.schema.simpleString()
+    assert found_schema == expected_schema, f"found {found_schema}, expected {expected_schema}"
     assert_same_rows([row.asDict(recursive=True) for row in result.collect()], expected.to_pylist())
     return expected.num_rows

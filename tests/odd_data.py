@@ -34,7 +34,11 @@ SERIES = [
 ]
 
 BODIES = [
-    *(body(value, unit) for unit in ("Months", "Weeks", "Days", "weeks", None) for value in (6, 2.9, -2.9, 0.5, "6", "-6", "2.5", ".5", "1e3", " 6", "6\n", "", "n/a", None, True, [6], 1e30)),
+    *(
+        body(value, unit)
+        for unit in ("Months", "Weeks", "Days", "weeks", None)
+        for value in (6, 2.9, -2.9, 0.5, "6", "-6", "2.5", ".5", "1e3", " 6", "6\n", "", "n/a", None, True, [6], 1e30)
+    ),
     body_with(subtype(3), subtype(4, "Days")),
     body_with(subtype(3, publication_date=None)),
     body_with(subtype(3, range=[{"value": 1, "unit": "Days"}])),
@@ -56,7 +60,28 @@ BODIES = [
 ]
 
 PAGES = [
-    *map(result_page, ("13.5<br>Months", "6 Weeks", "15&nbsp;Days", ".5 Months", "5. Years", "2.5 Weeks", "5", "", " ", "-1 Days", "1.2.3 Months", "٣ Months", "5 Months or so", "<div>4</div><div><div>Months</div></div>", "<b>7</b><i>Days</i>", "a &amp;lt; b &#x1F600;&#233;", "9 <!-- </div> -->Months")),
+    *map(
+        result_page,
+        (
+            "13.5<br>Months",
+            "6 Weeks",
+            "15&nbsp;Days",
+            ".5 Months",
+            "5. Years",
+            "2.5 Weeks",
+            "5",
+            "",
+            " ",
+            "-1 Days",
+            "1.2.3 Months",
+            "٣ Months",
+            "5 Months or so",
+            "<div>4</div><div><div>Months</div></div>",
+            "<b>7</b><i>Days</i>",
+            "a &amp;lt; b &#x1F600;&#233;",
+            "9 <!-- </div> -->Months",
+        ),
+    ),
     "<P ID='x' CLASS='wide range'>3<BR/>Weeks</P><p class='range'>9 Days</p>",
     '<script>"<div class="range">1 Days</div>"</script><span class="range"><span>2</span> Days</span> more',
     '<div data-class="range">1 Days</div><div class="Range date-range">2 Days</div>',
@@ -64,7 +89,14 @@ PAGES = [
 ]
 
 DOCS = [
-    {"id": "other", "partitionKey": "other", "purchase_order_number": "PN-é\"\\", "subtotal": 5, "items": [], "ttl": 60},
+    {
+        "id": "other",
+        "partitionKey": "other",
+        "purchase_order_number": "PN-é\"\\",
+        "subtotal": 5,
+        "items": [],
+        "ttl": 60,
+    },
     {"purchase_order_number": 7, "subtotal": "12.5", "items": {"order_qty": 1}, "ttl": "60", "Freight": 1.5},
     {"subtotal": 1.25, "items": [{"order_qty": "2", "product_id": 3}, None, 5, {"product_code": 4, "line_price": 2}]},
     {"subtotal": None, "items": None, "ttl": 1.5, "delivery": {"town": "Ély", "slot": {"from": 8, "to": "noon"}}},
@@ -92,12 +124,17 @@ def _with_copies(chance: random.Random, log: list[dict]) -> list[dict]:
 
 
 def _options() -> list[dict]:
-    options = [rows.option(number, f"{URL}{number % 9}" if number % 5 else None, **series) for number, series in enumerate(SERIES, 1)]
+    options = [
+        rows.option(number, f"{URL}{number % 9}" if number % 5 else None, **series)
+        for number, series in enumerate(SERIES, 1)
+    ]
     options += [rows.option(number, f"{URL}1", **SERIES[0]) for number in (0, 12345)]
     options += [rows.option(number, f"{URL}twins", **labels("Twins")) for number in (-5, 30)]
     chain = [f"Link {number * 7 % 13}" for number in range(13)]
     pairs = [labels("Chain", str(index), office) for index in range(12) for office in chain[index : index + 2]]
-    return options + [rows.option(number, gather_date=SPRING_FORWARD, **series) for number, series in enumerate(pairs, 40)]
+    return options + [
+        rows.option(number, gather_date=SPRING_FORWARD, **series) for number, series in enumerate(pairs, 40)
+    ]
 
 
 def _option_pages() -> list[dict]:
@@ -122,47 +159,102 @@ def _option_pages() -> list[dict]:
 
 
 def _observations(chance: random.Random) -> list[dict]:
-    days = [FIRST_DAY + DAY * offset for offset in range(152) if offset % 31 < 2 or offset in range(117, 122) or 137 < offset != 145]
+    days = [
+        FIRST_DAY + DAY * offset
+        for offset in range(152)
+        if offset % 31 < 2 or offset in range(117, 122) or 137 < offset != 145
+    ]
     values = [4.0] * 12 + [5.0, 3.0, 5.0, 40.0, 0.4, 0.0, -0.0, -2.0, math.nan, math.inf, None, None]
     observations = []
     for index, series in enumerate(SERIES):
         for day in chance.sample(days, len(days) - index):
             number = index + 1 if day < datetime.date(2024, 2, 1) or index > 5 else (index + 1) % 6 + 1
             for offset in (0, 9990, 10000)[: chance.choice([1, 1, 1, 2, 3])]:
-                row = rows.observation(day, number + offset * (index + 1), None if index % 4 == 3 and chance.random() < 0.8 else chance.choice(values), **series)
+                row = rows.observation(
+                    day,
+                    number + offset * (index + 1),
+                    None if index % 4 == 3 and chance.random() < 0.8 else chance.choice(values),
+                    **series,
+                )
                 row["publication_date"] = chance.choice(PUBLICATION_DATES)
                 row["written_at"] += datetime.timedelta(minutes=chance.choice([0, 0, 10, 30, 59, 60, 5000]))
-                oddity = [{"time_units": "Years"}, {"time_val": None}, {"form_result_msg": ""}, {"form_result_msg": f"Back in {day.day} days"}]
+                oddity = [
+                    {"time_units": "Years"},
+                    {"time_val": None},
+                    {"form_result_msg": ""},
+                    {"form_result_msg": f"Back in {day.day} days"},
+                ]
                 observations.append(row | chance.choice(oddity + [{}] * 25))
     stretches = [("First", 138), ("Second", 139), ("Third", 140), ("Fourth", 141), ("Fifth", 148), ("Too early", 121)]
-    observations += [rows.observation(FIRST_DAY + DAY * offset, 700, 2.0, **labels("Renamed", "a", office)) for office, offset in stretches]
+    observations += [
+        rows.observation(FIRST_DAY + DAY * offset, 700, 2.0, **labels("Renamed", "a", office))
+        for office, offset in stretches
+    ]
     # Ids that do not start with their run date.
-    strays = [(f"{REPLAY_DATE:%Y%m%d}0030", "Misfiled"), ("short", "Short"), ("", "Short"), ("000000000700", "A twin of second")]
-    return observations + [rows.observation(FIRST_DAY + DAY * 139, 0, 2.0, id=stray, **labels("Renamed", "a", office)) for stray, office in strays]
+    strays = [
+        (f"{REPLAY_DATE:%Y%m%d}0030", "Misfiled"),
+        ("short", "Short"),
+        ("", "Short"),
+        ("000000000700", "A twin of second"),
+    ]
+    return observations + [
+        rows.observation(FIRST_DAY + DAY * 139, 0, 2.0, id=stray, **labels("Renamed", "a", office))
+        for stray, office in strays
+    ]
 
 
 def _landed(chance: random.Random, column: str, contents: list[str | None]) -> list[dict]:
     seq = count(10, 3)
-    slots = [(number, day) for number in (*range(14), -5, 30, 12345, *range(40, 55)) for day in (REPLAY_DATE, MAY_1, MAY_1 + DAY, MAY_1 + 20 * DAY)]
+    slots = [
+        (number, day)
+        for number in (*range(14), -5, 30, 12345, *range(40, 55))
+        for day in (REPLAY_DATE, MAY_1, MAY_1 + DAY, MAY_1 + 20 * DAY)
+    ]
     hours = (0, 0, 6, -6, 6.0001, 30)
     log = [
         rows.landed(next(seq), *slot, NOON + datetime.timedelta(hours=chance.choice(hours)), **{column: content})
-        for slot, content in [*((chance.choice(slots[:6]), chance.choice([None, contents[0]])) for _ in range(40)), *zip(slots, contents)]
+        for slot, content in [
+            *((chance.choice(slots[:6]), chance.choice([None, contents[0]])) for _ in range(40)),
+            *zip(slots, contents),
+        ]
     ]
     log += [rows.landed(next(seq), 30, REPLAY_DATE, **{column: contents[0]})]
     for start in (datetime.datetime(2024, 5, 1, 23, 50), SPRING_FORWARD):
         for seconds in (0, 300, 599, 899, 899, 1199.000001, 1200, 1201, 5000, 5001):
-            log.append(rows.landed(next(seq), 777, MAY_1, start + datetime.timedelta(seconds=seconds), **{column: chance.choice([None, ""])}))
+            log.append(
+                rows.landed(
+                    next(seq),
+                    777,
+                    MAY_1,
+                    start + datetime.timedelta(seconds=seconds),
+                    **{column: chance.choice([None, ""])},
+                )
+            )
     return log
 
 
 def _request_log(chance: random.Random) -> list[dict]:
-    answers = [body(6, "Weeks").encode(), body("é").encode(), b"", b"\xff\xfe", b"\xed\xa0\x80", b"\xef\xbb\xbf{}", None, body(2).encode()]
+    answers = [
+        body(6, "Weeks").encode(),
+        body("é").encode(),
+        b"",
+        b"\xff\xfe",
+        b"\xed\xa0\x80",
+        b"\xef\xbb\xbf{}",
+        None,
+        body(2).encode(),
+    ]
     urls = [f"{URL}{number}" for number in range(8)]
     others = [URL.upper(), "https://times.example/api/processingtimes", f"https://ads.example/?from={URL}1"]
     visits = [(chance.choice(urls + others), chance.choice(answers)) for _ in range(50)] + list(zip(urls, answers))
     return [
-        {"seq": seq, "option_id": chance.choice([None, 777, *range(10)]), "requested_at": NOON - DAY * (seq % 3), "url": url, "response_body": answer}
+        {
+            "seq": seq,
+            "option_id": chance.choice([None, 777, *range(10)]),
+            "requested_at": NOON - DAY * (seq % 3),
+            "url": url,
+            "response_body": answer,
+        }
         for seq, (url, answer) in enumerate(visits)
     ]
 
@@ -172,7 +264,9 @@ def _central_results(chance: random.Random) -> list[dict]:
         {
             "action_state": chance.choice(["ÉLAN", "ÉLAN", "STRASSE", "élan", "ÉLAN ", None]),
             "actor_type": chance.choice(["COP", "COP", "GOV", "cop", None]),
-            "event_year": chance.choice(["2009", "2010", "2012", *["2013", "2014"] * 4, "2013\n", "02013", "２０１３", "", None]),
+            "event_year": chance.choice(
+                ["2009", "2010", "2012", *["2013", "2014"] * 4, "2013\n", "02013", "２０１３", "", None]
+            ),
             "month_year": chance.choice([*["201301", "201302", "201412"] * 3, "000012", "2013-01", "20131", "", None]),
             "events_count": chance.choice([1, 2, 4, 4, 0, -2, None]),
             "norm_scale": chance.choice([1.0, 2.0, 2.0, -3.5, 0.0, 1e308, math.nan, -math.inf, None]),
@@ -186,7 +280,8 @@ def _dashboard_requests(chance: random.Random, observations: list[dict]) -> list
     return [
         {
             "request_id": number,
-            "requested_at": chance.choice(observations)["written_at"] + datetime.timedelta(microseconds=chance.choice([0, -1, 1, 4e9])),
+            "requested_at": chance.choice(observations)["written_at"]
+            + datetime.timedelta(microseconds=chance.choice([0, -1, 1, 4e9])),
             "route": chance.choice(["/results", "/results", "/homeresults", "/homeresults", "/output", "/Results"]),
             "form_names": chance.choice([FORM, FORM, FORM, "Q-100", "No bar", f" {FORM}", "x' OR '1'='1", "", None]),
             "state_name": chance.choice(["élan", "Élan", "élan ", "Straße", "nowhere", None]),
@@ -207,8 +302,13 @@ def _order_store(chance: random.Random) -> list[dict]:
             chance.choice([1.5, 2.25, None, math.nan]),
             order_items=chance.choice([None, [], [item, item], [{}, None, {"product_id": 3}]]),
             ttl=ttls[number % len(ttls)],
-            written_at=chance.choice([datetime.datetime(2024, 4, 15), datetime.datetime(2024, 4, 15, 0, 0, 0, 1), SPRING_FORWARD]),
-            **{name: chance.choice(ORDER_DATES[:5] + ORDER_DATES) for name in ("order_date", "due_date", "shipped_date")},
+            written_at=chance.choice(
+                [datetime.datetime(2024, 4, 15), datetime.datetime(2024, 4, 15, 0, 0, 0, 1), SPRING_FORWARD]
+            ),
+            **{
+                name: chance.choice(ORDER_DATES[:5] + ORDER_DATES)
+                for name in ("order_date", "due_date", "shipped_date")
+            },
         )
         for account in ("acct-1", "acct-10", "ACCT-1", "a/b=c %", "")
         for number in range(4, 12)

@@ -46,14 +46,24 @@ def labels(form: str = "F-1 | Form", category: str = "Category", office: str = "
 
 
 def option(option_id: int, api_url: str | None = None, **fields) -> dict:
-    return {"option_id": option_id, **labels(office=f"Office {option_id}"), "gather_date": NOON, "api_url": api_url} | fields
+    return {
+        "option_id": option_id,
+        **labels(office=f"Office {option_id}"),
+        "gather_date": NOON,
+        "api_url": api_url,
+    } | fields
 
 
 def observation(day: datetime.date, number: int, value: float | None, **fields) -> dict:
     """A time in months, or a reject if ``value`` is None."""
-    outcome = {"form_result_msg": "Something happened"} if value is None else {"time_val": value, "time_units": "Months"}
+    outcome = {"form_result_msg": "Something happened"} if value is None else {
+        "time_val": value,
+        "time_units": "Months",
+    }
     written_at = datetime.datetime.combine(day, datetime.time(5))
-    return {"id": f"{day:%Y%m%d}{number:04d}", "rundate": day, "written_at": written_at} | labels(office=f"Office {number}") | outcome | fields
+    return {"id": f"{day:%Y%m%d}{number:04d}", "rundate": day, "written_at": written_at} | labels(
+        office=f"Office {number}"
+    ) | outcome | fields
 
 
 def body_with(*subtypes: object) -> str:
@@ -69,7 +79,9 @@ def body(value: object, unit: object = "Months") -> str:
     return body_with(subtype(value, unit))
 
 
-def landed(seq: int, option_id: int, rundate: datetime.date = MAY_1, fetched_at: datetime.datetime = NOON, **content) -> dict:
+def landed(
+    seq: int, option_id: int, rundate: datetime.date = MAY_1, fetched_at: datetime.datetime = NOON, **content
+) -> dict:
     return {"seq": seq, "option_id": option_id, "rundate": rundate, "fetched_at": fetched_at} | content
 
 
@@ -82,14 +94,23 @@ def dropdown_page(seq: int, selected: Sequence[str | None], entries: Sequence[st
     element_id = ("selectForm", "selectFormCategory", "selectOfficeOrCenter")[len(selected)]
     options = "".join(f"<option>{escape(entry)}</option>" for entry in ("Choose", *entries))
     page = {"seq": seq, "crawl_id": crawl_id, "fetched_at": NOON + datetime.timedelta(seconds=seq)}
-    return page | dict(zip(("form_key", "category_key"), selected)) | {"html": f'<select id="{element_id}">{options}</select>'}
+    return page | dict(zip(("form_key", "category_key"), selected)) | {
+        "html": f'<select id="{element_id}">{options}</select>'
+    }
 
 
 def order(account: str, order_id: str, subtotal: float | None = 10.0, **fields) -> dict:
-    return {"partition_key": account, "id": order_id, "subtotal": subtotal, "written_at": datetime.datetime(2024, 4, 15)} | fields
+    return {
+        "partition_key": account,
+        "id": order_id,
+        "subtotal": subtotal,
+        "written_at": datetime.datetime(2024, 4, 15),
+    } | fields
 
 
-def request(seq: int, kind: str | None, account: str | None, order_id: str | None, doc: dict | str | None = None) -> dict:
+def request(
+    seq: int, kind: str | None, account: str | None, order_id: str | None, doc: dict | str | None = None
+) -> dict:
     return {
         "seq": seq,
         "request_kind": kind,

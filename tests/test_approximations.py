@@ -27,7 +27,9 @@ def data_dir(request):
 def assert_thinned(days, values, kept):
     def error(start, end):
         slope = (values[end] - values[start]) / (days[end] - days[start])
-        return max(abs(values[start] + slope * (days[index] - days[start]) - values[index]) for index in range(start, end))
+        return max(
+            abs(values[start] + slope * (days[index] - days[start]) - values[index]) for index in range(start, end)
+        )
 
     assert kept == sorted(set(kept))
     assert (kept[0], kept[-1]) == (0, len(days) - 1)

@@ -24,7 +24,9 @@ def catalog(spark, tmp_path):
     """A catalog built from ``PAGES``, in which the first option has a URL."""
     table = catalog_table(spark, str(tmp_path / "catalog"))
     assert jobs.build_catalog(spark, write(tmp_path / "pages", schemas.OPTION_PAGES, PAGES), table.location) == 3
-    capture = [{"seq": seq, "option_id": option_id, "requested_at": NOON, "url": URL} for seq, option_id in enumerate((1, 99))]
+    capture = [
+        {"seq": seq, "option_id": option_id, "requested_at": NOON, "url": URL} for seq, option_id in enumerate((1, 99))
+    ]
     assert jobs.enrich_urls(spark, write(tmp_path / "capture", schemas.CAPTURED_REQUESTS, capture), table.location) == 1
     return table
 

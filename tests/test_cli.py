@@ -27,7 +27,10 @@ def test_from_stored_pages_to_a_chart(waitwatch, tmp_path):
         "daily-run --date 2024-05-22 --referer https://times.example/ --capture {data}/request_log.parquet "
         "--catalog {tmp}/catalog --responses {tmp}/responses --history {tmp}/history"
     )
-    waitwatch("collect --date 2024-05-02 --payloads {data}/api_payloads.parquet --catalog {tmp}/catalog --history {tmp}/history")
+    waitwatch(
+        "collect --date 2024-05-02 --payloads {data}/api_payloads.parquet "
+        "--catalog {tmp}/catalog --history {tmp}/history"
+    )
     waitwatch("export-charts --history {tmp}/history --charts {tmp}/charts")
 
     assert FORM in waitwatch("history --history {tmp}/history")
@@ -38,7 +41,10 @@ def test_from_stored_pages_to_a_chart(waitwatch, tmp_path):
 
 def test_loading_changing_and_querying_orders(waitwatch):
     waitwatch("load orders --source {data}/order_store.parquet --table {tmp}/orders --buckets 2")
-    waitwatch("apply-orders --orders {tmp}/orders --buckets 2 --requests {data}/order_requests.parquet --journal {tmp}/journal")
+    waitwatch(
+        "apply-orders --orders {tmp}/orders --buckets 2 "
+        "--requests {data}/order_requests.parquet --journal {tmp}/journal"
+    )
     waitwatch("expire-orders --orders {tmp}/orders --buckets 2 --clock 2100-01-01T00:00")
     statement = "SELECT count(ttl) = 0 AND count(*) > 0 AS expired FROM o WHERE partition_key != :account"
     assert "true" in waitwatch("sql --collection o={tmp}/orders --parameter account=acct-1", statement)

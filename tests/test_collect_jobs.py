@@ -36,7 +36,9 @@ def times(table):
 
 def test_a_restart_fetches_only_what_is_missing_and_lands_no_option_twice(spark, catalog, tmp_path):
     def ingest(answers, **options):
-        responses = jobs.ingest_payloads(spark, MAY_1, answering(answers), catalog, str(tmp_path / "responses"), **options)
+        responses = jobs.ingest_payloads(
+            spark, MAY_1, answering(answers), catalog, str(tmp_path / "responses"), **options
+        )
         return [(row["status"], row["body"]) for row in dicts(responses.orderBy("option_id"))]
 
     failed, no_url = ("failed", None), ("no_url", None)
@@ -66,7 +68,9 @@ def test_a_replay_overwrites_only_its_own_options_on_its_own_day(spark, catalog,
     assert counts == [RunCount(MAY_1, "api", 2, 1), RunCount(MAY_2, "api", 1, 0)]
 
     other_day = files(f"{history.location}/rundate={MAY_2}")
-    replayed = write(tmp_path / "replay", schemas.PAYLOADS, [landed(4, 1, body=body(1)), landed(5, 1, MAY_2, body=body(9))])
+    replayed = write(
+        tmp_path / "replay", schemas.PAYLOADS, [landed(4, 1, body=body(1)), landed(5, 1, MAY_2, body=body(9))]
+    )
     jobs.collect_landed(spark, catalog, history.location, replayed, rejects_location=rejects.location, run_date=MAY_1)
     assert times(history) == [1.0, 2.0, 3.0]
     assert files(f"{history.location}/rundate={MAY_2}") == other_day
@@ -75,10 +79,14 @@ def test_a_replay_overwrites_only_its_own_options_on_its_own_day(spark, catalog,
 
 def test_the_later_collector_wins_and_json_wins_a_tie(spark, catalog, tmp_path):
     history = history_table(spark, str(tmp_path / "history"))
-    payloads = write(tmp_path / "payloads", schemas.PAYLOADS, [landed(number, number, body=body(1)) for number in (1, 2)])
+    payloads = write(
+        tmp_path / "payloads", schemas.PAYLOADS, [landed(number, number, body=body(1)) for number in (1, 2)]
+    )
     later = NOON + datetime.timedelta(microseconds=1)
     pages = [landed(1, 1, html=result_page("2 Months")), landed(2, 2, MAY_1, later, html=result_page("Paused"))]
-    counts = jobs.collect_landed(spark, catalog, history.location, payloads, write(tmp_path / "pages", schemas.RESULT_PAGES, pages))
+    counts = jobs.collect_landed(
+        spark, catalog, history.location, payloads, write(tmp_path / "pages", schemas.RESULT_PAGES, pages)
+    )
     assert counts == [RunCount(MAY_1, "api", 1, 0), RunCount(MAY_1, "page", 1, 1)]
     assert times(history) == [1.0, None]
 

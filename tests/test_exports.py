@@ -27,7 +27,12 @@ def test_every_trace_holds_its_line(spark, odd_dir):
     lines = series_json_export(spark, odd_dir)
     assert_matches_sql(lines.drop("trace_json"), equivalent_sql("series_by_key"), odd_dir)
     for line in lines.collect():
-        assert json.loads(line.trace_json) == {"x": list(map(str, line.x)), "y": line.y, "name": line.name, "type": "line"}
+        assert json.loads(line.trace_json) == {
+            "x": list(map(str, line.x)),
+            "y": line.y,
+            "name": line.name,
+            "type": "line",
+        }
 
 
 def test_a_chart_is_found_by_its_form_and_a_rerun_replaces_the_export(spark, tmp_path):
@@ -36,16 +41,18 @@ def test_a_chart_is_found_by_its_form_and_a_rerun_replaces_the_export(spark, tmp
     exports.export_history_charts(frame(spark, OBSERVATIONS, first), str(tmp_path))
     assert [line["form_key"] for line in chart(spark, tmp_path, "form_key", "F-7")] == ["F-7"]
 
-    exports.export_history_charts(frame(spark, OBSERVATIONS, [observation(MAY_1, 1, None, **labels(form))]), str(tmp_path))
+    exports.export_history_charts(
+        frame(spark, OBSERVATIONS, [observation(MAY_1, 1, None, **labels(form))]), str(tmp_path)
+    )
     trace = {"x": ["2024-05-01"], "y": [None], "name": "Category - Office", "type": "line"}
     expected = {"form_key": form, "data": [trace], "layout": layout("Dates", "Times (in months)")}
     assert chart(spark, tmp_path, "form_key", form) == [expected]
-    assert len(files(tmp_path)) == 1
+    assert sum(len(file.read_bytes().splitlines()) for file in files(tmp_path)) == 1
 
 
 def test_an_export_never_overwrites_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(ValueError, match="not a chart export"):
+    with pytest.raises(ValueError, match="it holds notes.txt"):
         exports.export_history_charts(frame(spark, OBSERVATIONS, []), str(tmp_path))
 
 

@@ -58,7 +58,9 @@ RESULTS = {
 }
 
 
-@pytest.mark.parametrize(("expression", "cases"), [(entries, DROPDOWNS), (result, RESULTS)], ids=["dropdowns", "results"])
+@pytest.mark.parametrize(
+    ("expression", "cases"), [(entries, DROPDOWNS), (result, RESULTS)], ids=["dropdowns", "results"]
+)
 def test_extraction(spark, expression, cases):
     assert dict(zip(cases, evaluate(spark, expression, cases))) == cases
 
@@ -77,8 +79,11 @@ def test_every_named_entity_is_decoded(spark):
     assert evaluate(spark, html.decode_entities, entities) == [standard_html.unescape(entity) for entity in entities]
 
 
-FRAGMENTS = ["&amp;", "&lt;", "lt;", "& ", "&;", "&zzz;", "&#;", "&#x;", "&#0;", "&#65;", "&#0000000065;", "&#X41;",
-             "&#150;", "&#129;", "&#xD800;", "&#xFEFF;", "&#x1F600;", "&#1114112;", f"&#{'9' * 30};", f"&#x{'F' * 30};", "é", "$1\\"]
+FRAGMENTS = [
+    *"&amp; &lt; lt; &; &zzz; &#; &#x; &#0; &#65; &#0000000065; &#X41; &#150; &#129; &#xD800; &#xFEFF;".split(),
+    *f"&#x1F600; &#1114112; &#{'9' * 30}; &#x{'F' * 30}; é $1\\".split(),
+    "& ",
+]
 
 
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)

@@ -69,7 +69,9 @@ def test_forecasts_cover_the_current_series_and_are_usable(spark, data_dir):
 def test_forecasts_beat_the_last_value_without_seeing_the_future(spark, medium_dir):
     observations = dataset(spark, medium_dir, "observations")
     forecasts = forecast.forecast(observations, CUTOFF)
-    model, naive = forecasts.selectExpr("avg(abs(forecast_val - actual_val))", "avg(abs(last_val - actual_val))").first()
+    model, naive = forecasts.selectExpr(
+        "avg(abs(forecast_val - actual_val))", "avg(abs(last_val - actual_val))"
+    ).first()
     assert model < 0.7 * naive
     blind = forecast.forecast(observations.where(F.col("rundate") <= CUTOFF), CUTOFF)
     assert_same_rows(blind.drop("actual_val").collect(), forecasts.drop("actual_val").collect())
@@ -77,7 +79,9 @@ def test_forecasts_beat_the_last_value_without_seeing_the_future(spark, medium_d
 
 def test_every_later_row_gets_a_risk(spark, data_dir):
     scores = models.reject_risk_scores(spark, data_dir).collect()
-    expected = connect(data_dir).sql(f"SELECT id, rundate, form_result_msg IS NOT NULL FROM observations WHERE rundate > '{CUTOFF}'")
+    expected = connect(data_dir).sql(
+        f"SELECT id, rundate, form_result_msg IS NOT NULL FROM observations WHERE rundate > '{CUTOFF}'"
+    )
     assert_same_rows([row[:3] for row in scores], expected.fetchall())
     assert all(0 < row.risk < 1 for row in scores)
 
@@ -86,11 +90,15 @@ def test_risks_beat_the_overall_share_and_ignore_their_own_day(spark, medium_dir
     observations, first_day, changed_day = dataset(spark, medium_dir, "observations"), CUTOFF + DAY, CUTOFF + 10 * DAY
     (share,) = observations.where(F.col("rundate") < first_day).selectExpr("count(form_result_msg) / count(*)").first()
     scores = risk.risk_scores(observations, first_day).collect()
-    assert sum((row.risk - row.rejected) ** 2 for row in scores) < 0.6 * sum((share - row.rejected) ** 2 for row in scores)
+    assert sum((row.risk - row.rejected) ** 2 for row in scores) < 0.6 * sum(
+        (share - row.rejected) ** 2 for row in scores
+    )
 
     outage = F.when(F.col("rundate") >= changed_day, "outage").otherwise(F.col("form_result_msg"))
     altered = risk.risk_scores(observations.withColumn("form_result_msg", outage), first_day).collect()
-    assert_same_rows(*([(row.id, row.risk) for row in rows if row.rundate <= changed_day] for rows in (altered, scores)))
+    assert_same_rows(
+        *([(row.id, row.risk) for row in rows if row.rundate <= changed_day] for rows in (altered, scores))
+    )
 
 
 def test_profiles_are_monthly_medians_over_their_mean(spark, data_dir):
@@ -127,15 +135,21 @@ def test_all_clusters_are_used_even_if_most_profiles_are_the_same(spark):
 
 def test_every_option_gets_a_positive_estimate(spark, data_dir):
     found, known = by_series(models.missing_time_estimates(spark, data_dir)), latest_values(data_dir)
-    catalogued = connect(data_dir).sql("SELECT DISTINCT form_key, category_key, office_key FROM form_options").fetchall()
-    assert {series: row.known_val for series, row in found.items()} == {series: known.get(series) for series in catalogued}
+    catalogued = connect(data_dir).sql(
+        "SELECT DISTINCT form_key, category_key, office_key FROM form_options"
+    ).fetchall()
+    assert {series: row.known_val for series, row in found.items()} == {
+        series: known.get(series) for series in catalogued
+    }
     assert all(0 < row.estimate_val < math.inf for row in found.values())
 
 
 def test_estimates_beat_the_median(spark, medium_dir):
     rows = models.missing_time_estimates(spark, medium_dir).where("known_val > 0").collect()
     median = statistics.median(row.known_val for row in rows)
-    model, naive = (sum(abs(math.log((guess or row.estimate_val) / row.known_val)) for row in rows) for guess in (None, median))
+    model, naive = (
+        sum(abs(math.log((guess or row.estimate_val) / row.known_val)) for row in rows) for guess in (None, median)
+    )
     assert model < 0.5 * naive
 
 
@@ -152,7 +166,12 @@ def test_an_estimate_ignores_its_own_series(spark):
 
 # Made-up messages, some misspelt on purpose.
 MESSAGES = {
-    "no estimate": ["No estimate for this office", "NO ESTIMATE FOR THIS OFFICE!", "Pas d’estimation", "No etsimate for this office"],
+    "no estimate": [
+        "No estimate for this office",
+        "NO ESTIMATE FOR THIS OFFICE!",
+        "Pas d’estimation",
+        "No etsimate for this office",
+    ],
     "under review": ["Under review", "Révision en cours", "En revisión", "In Prüfung"],
     "service paused": ["Estimate paused, back in 3 days", "Estimate paused, back in 14 days"],
     "general notice": ["Notice: transfers may delay the review"],
@@ -164,15 +183,22 @@ MESSAGES = {
 
 def test_causes_span_case_wording_and_language(spark):
     expected = {message: cause for cause, messages in MESSAGES.items() for message in messages}
-    rejects = [observation(MAY_1, number, None, form_result_msg=message) for number, message in enumerate([*expected] * 2, 1)]
+    rejects = [
+        observation(MAY_1, number, None, form_result_msg=message) for number, message in enumerate([*expected] * 2, 1)
+    ]
     found = causes.message_causes(frame(spark, OBSERVATIONS, [observation(MAY_1, 0, 1.0), *rejects])).collect()
     assert sorted((row.form_result_msg, row.cause) for row in found) == sorted(expected.items())
     assert all((row.rejects, row.cause_rejects) == (2, 2 * len(MESSAGES[row.cause])) for row in found)
 
 
 def test_causes_account_for_every_reject(spark, small_dir):
-    expected = connect(small_dir).sql("SELECT form_result_msg, count(*) FROM observations WHERE form_result_msg IS NOT NULL GROUP BY 1")
-    assert_same_rows(models.reject_message_causes(spark, small_dir).select("form_result_msg", "rejects").collect(), expected.fetchall())
+    expected = connect(small_dir).sql(
+        "SELECT form_result_msg, count(*) FROM observations WHERE form_result_msg IS NOT NULL GROUP BY 1"
+    )
+    assert_same_rows(
+        models.reject_message_causes(spark, small_dir).select("form_result_msg", "rejects").collect(),
+        expected.fetchall(),
+    )
 
 
 @pytest.mark.parametrize(

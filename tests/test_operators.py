@@ -23,7 +23,9 @@ def largest_share(rows):
 
 
 def test_latest_per_key_keeps_the_whole_row_with_its_nulls(spark):
-    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), ("a", 2, None), (None, 3, "y")], "key string, seq long, value string")
+    rows = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 2, None), ("a", 2, None), (None, 3, "y")], "key string, seq long, value string"
+    )
     assert {tuple(row) for row in keyed.latest_per_key(rows, ["key"]).collect()} == {("a", 2, None), (None, 3, "y")}
 
 
@@ -33,7 +35,9 @@ def test_top_per_key_limits_before_the_shuffle(spark, capsys):
 
 
 def test_upsert_replaces_rows_whole_across_shapes(spark):
-    stored = spark.createDataFrame([(1, [(5,)], "old"), (2, [(6,)], "old")], "id long, items array<struct<a:long>>, note string")
+    stored = spark.createDataFrame(
+        [(1, [(5,)], "old"), (2, [(6,)], "old")], "id long, items array<struct<a:long>>, note string"
+    )
     incoming = spark.createDataFrame([(2, [("x",)])], "id long, items array<struct<b:string>>")
     once = keyed.upsert(stored, incoming, ["id"])
     assert sorted(once.collect()) == [(1, [(5, None)], "old"), (2, [(None, "x")], None)]
@@ -54,7 +58,9 @@ def test_running_before_carries_over_the_slices_of_a_hot_key(spark):
     result = ordered.running_before(rows, ["key"], ["id"], {"total": value}, {"peak": value}).collect()
     assert len(result) == 1000
     for row in result:
-        before = [other.value for other in result if other.key == row.key and other.id < row.id and other.value is not None]
+        before = [
+            other.value for other in result if other.key == row.key and other.id < row.id and other.value is not None
+        ]
         assert (row.total, row.peak) == (sum(before), max(before, default=None))
 
 
@@ -105,7 +111,9 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(spark, configure, capa
 
 def test_chain_ends_follow_long_and_merging_chains_within_their_scope(spark):
     links = [("long", node, node + 1) for node in range(20)] + [("long", -1, 10), ("short", 0, 1)]
-    ends = graph.chain_ends(spark.createDataFrame(links, "scope string, node long, next long"), ["scope"], "node", "next")
+    ends = graph.chain_ends(
+        spark.createDataFrame(links, "scope string, node long, next long"), ["scope"], "node", "next"
+    )
     expected = [("long", node, 20, 20 - node) for node in range(20)] + [("long", -1, 20, 11), ("short", 0, 1, 1)]
     assert sorted(ends.collect()) == sorted(expected)
 

@@ -45,7 +45,9 @@ def random_log(length):
     kinds = ["create", "create", "put", "read", "delete", "delete", *["replace", "upsert"] * 3]
     ids = ["ord-1"] * 6 + [f"ord-{number}" for number in range(2, 12)]
     return [
-        request(seq, chance.choice(kinds), chance.choice(["acct-1", "acct-2"]), chance.choice(ids), {"subtotal": seq * 100})
+        request(
+            seq, chance.choice(kinds), chance.choice(["acct-1", "acct-2"]), chance.choice(ids), {"subtotal": seq * 100}
+        )
         for seq in range(length)
     ]
 
@@ -90,7 +92,10 @@ def test_a_run_that_stopped_before_its_journal_applies_nothing_twice(spark, orde
 def test_creates_append_whole_documents_and_leave_stored_ones(spark, orders):
     before, stored_files = documents(orders), files(orders.location)
     doc = {"items": [{"product_code": "A-1"}], "delivery": {"slot": {"to": 12}}, "gift": {"wrap": True}}
-    log = [request(seq, "create", "acct-1", order_id, doc) for seq, order_id in enumerate(("ord-1", "ord-3", "ord-3", None))]
+    log = [
+        request(seq, "create", "acct-1", order_id, doc)
+        for seq, order_id in enumerate(("ord-1", "ord-3", "ord-3", None))
+    ]
     outcomes = jobs.create_orders(orders, frame(spark, ORDER_REQUESTS, log * 2))
     assert [row.outcome for row in outcomes.orderBy("seq").collect()] == ["conflict", "created", "conflict", "invalid"]
 
@@ -104,7 +109,9 @@ def test_creates_append_whole_documents_and_leave_stored_ones(spark, orders):
 
 
 def test_a_put_replaces_a_document_whole_and_invalid_puts_are_set_aside_once(spark, orders, tmp_path):
-    log = [request(seq, "put", "acct-1", "ord-1", doc) for seq, doc in enumerate(({"ttl": 1}, {"subtotal": 2}, '{"cut'))]
+    log = [
+        request(seq, "put", "acct-1", "ord-1", doc) for seq, doc in enumerate(({"ttl": 1}, {"subtotal": 2}, '{"cut'))
+    ]
     quarantine = quarantine_table(spark, str(tmp_path / "quarantine"))
     for _ in range(2):
         jobs.put_orders(orders, frame(spark, ORDER_REQUESTS, log * 2), quarantine.location)
@@ -115,7 +122,11 @@ def test_a_put_replaces_a_document_whole_and_invalid_puts_are_set_aside_once(spa
 
 def test_modifying_keeps_the_other_fields_and_a_rerun_adds_nothing(spark, orders):
     before = documents(orders)["acct-1", "ord-1"]
-    log = [request(1, "replace", "acct-1", "ord-1"), request(2, "upsert", "acct-1", "ord-1"), request(3, "upsert", "acct-1", "ord-9")]
+    log = [
+        request(1, "replace", "acct-1", "ord-1"),
+        request(2, "upsert", "acct-1", "ord-1"),
+        request(3, "upsert", "acct-1", "ord-9"),
+    ]
     for _ in range(2):
         modification = jobs.modify_orders(orders, frame(spark, ORDER_REQUESTS, log))
         assert [row.seq for row in modification.missing.collect()] == [3]
@@ -128,7 +139,9 @@ def test_an_account_that_loses_all_documents_leaves_no_data(spark, orders):
     log = [request(seq, "delete", "acct-1", order_id) for seq, order_id in enumerate(("ord-1", "ord-2", "ord-9", None))]
     missing = jobs.delete_orders(orders, frame(spark, ORDER_REQUESTS, log))
     assert sorted(row.seq for row in missing.collect()) == [2, 3]
-    on_disk = [account for file in files(orders.location) for account in pq.read_table(file)["partition_key"].to_pylist()]
+    on_disk = [
+        account for file in files(orders.location) for account in pq.read_table(file)["partition_key"].to_pylist()
+    ]
     assert on_disk == ["acct-2"]
 
 

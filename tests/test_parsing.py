@@ -54,7 +54,9 @@ TEXTS = {
     None: (None, None, ""),
 } | {
     text: (None, None, text)
-    for text in ("2.5 Weeks", "5  Months", "5 Months ", "5", "-1 Days", "1.2.3 Months", "1e3 Days", ". Months", "٣ Days", "")
+    for text in (
+        "2.5 Weeks", "5  Months", "5 Months ", "5", "-1 Days", "1.2.3 Months", "1e3 Days", ". Months", "٣ Days", ""
+    )
 }
 
 
@@ -64,7 +66,9 @@ def responses(spark, bodies, **fields):
 
 
 def outcomes(observations):
-    return [tuple(row) for row in observations.orderBy("seq").select("time_val", "time_units", "form_result_msg").collect()]
+    return [
+        tuple(row) for row in observations.orderBy("seq").select("time_val", "time_units", "form_result_msg").collect()
+    ]
 
 
 def test_responses(spark):
@@ -84,7 +88,9 @@ def test_weeks_are_multiplied_before_they_are_divided(spark):
 
 def test_a_reject_keeps_the_dates_that_it_has(spark):
     (row,) = dicts(responses(spark, [body_with({"publication_date": "pending", "range": subtype(1)["range"]})]))
-    assert (row["publication_date"], row["service_request_date"], row["form_result_msg"]) == ("pending", None, REJECT[2])
+    assert (row["publication_date"], row["service_request_date"], row["form_result_msg"]) == (
+        "pending", None, REJECT[2]
+    )
 
 
 def test_the_option_id_is_padded_but_never_cut(spark):
@@ -97,4 +103,7 @@ def test_json_paths_reach_any_depth(spark):
     deep = spark.range(1).select(F.lit('{"a":' * 200 + "[1, 2]" + "}" * 200).alias("text"))
     found = {tuple(row) for row in json_paths(deep, "text").collect()}
     innermost = "$" + ".a" * 200
-    assert found == {("$" + ".a" * depth, "object") for depth in range(200)} | {(innermost, "array"), (innermost + "[]", "number")}
+    assert found == {("$" + ".a" * depth, "object") for depth in range(200)} | {
+        (innermost, "array"),
+        (innermost + "[]", "number"),
+    }

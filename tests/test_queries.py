@@ -58,7 +58,7 @@ def test_matches_sql_on_odd_data_with_a_plan_that_scales(spark, odd_dir, as_if_l
     plan = plan_of(result, capsys)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     # The only forced broadcast is that of a running aggregate's carry, which has one row per partition.
-    assert all("_carried" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
+    assert all("[_part#" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
     assert assert_matches_sql(result, equivalent_sql(name), odd_dir) > 0
 
 

@@ -35,12 +35,14 @@ def deliveries(name: str) -> list[list[dict]]:
 
 @pytest.fixture
 def rough_ride(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Callable[..., DataFrame]:
-    """Run a job after each delivery. The second run dies just after its first rewrite and is started again."""
-    replace_partitions = Table.replace_partitions
+    """Run a job after each delivery. The second run dies just after it first changes a result, and is run again."""
 
-    def replace_then_die(*arguments):
-        replace_partitions(*arguments)
-        raise RuntimeError("power cut")
+    def then_die(write_to_table: Callable[..., None]) -> Callable[..., None]:
+        def doomed(*arguments, **options):
+            write_to_table(*arguments, **options)
+            raise RuntimeError("power cut")
+
+        return doomed
 
     def ride(job: Callable[..., DataFrame], *names: str) -> DataFrame:
         locations = [*(str(tmp_path / name) for name in names), str(tmp_path / "state")]
@@ -49,7 +51,8 @@ def rough_ride(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Callable[...,
                 write(tmp_path / name / f"{part}.parquet", DATASETS[name], deliveries(name)[part])
             if part == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-                    patch.setattr(Table, "replace_partitions", replace_then_die)
+                    for method in ("replace_partitions", "merge"):
+                        patch.setattr(Table, method, then_die(getattr(Table, method)))
                     job(*locations)
             result = job(*locations)
         return result
@@ -80,14 +83,22 @@ def test_order_outcomes(spark, odd_dir, rough_ride):
 def test_collection(spark, odd_dir, rough_ride, tmp_path):
     history, catalog = history_table(spark, str(tmp_path / "history")), dataset_location(odd_dir, "form_options")
     history.append(dataset(spark, odd_dir, "observations"))
-    rough_ride(lambda payloads, state: collect_incrementally(spark, catalog, payloads, history.location, state), "api_payloads")
-    assert_matches_sql(history.read().drop("written_at", "source", "seq"), equivalent_sql("incremental_collect"), odd_dir)
+    rough_ride(
+        lambda payloads, state: collect_incrementally(spark, catalog, payloads, history.location, state), "api_payloads"
+    )
+    assert_matches_sql(
+        history.read().drop("written_at", "source", "seq"), equivalent_sql("incremental_collect"), odd_dir
+    )
 
 
 def test_alerts_reach_back_into_months_that_are_not_redone(spark, odd_dir, tmp_path):
     observations = odd_data.datasets()["observations"]
     for part, months in enumerate(((12, 1), (2,), (3, 4))):
-        write(tmp_path / "landed" / f"{part}.parquet", schemas.OBSERVATIONS, [row for row in observations if row["rundate"].month in months])
+        write(
+            tmp_path / "landed" / f"{part}.parquet",
+            schemas.OBSERVATIONS,
+            [row for row in observations if row["rundate"].month in months],
+        )
         result = alerts.watch_changes(spark, str(tmp_path / "landed"), str(tmp_path / "state"))
     assert_matches_sql(result, equivalent_sql("stream_change_alerts"), odd_dir)
 
@@ -97,11 +108,15 @@ def test_an_older_response_never_overwrites_a_newer_and_every_batch_is_reported(
     history = history_table(spark, str(tmp_path / "history"))
 
     def collect():
-        return collect_incrementally(spark, catalog, str(tmp_path / "landed"), history.location, str(tmp_path / "state"))
+        return collect_incrementally(
+            spark, catalog, str(tmp_path / "landed"), history.location, str(tmp_path / "state")
+        )
 
     write(tmp_path / "landed" / "first.parquet", schemas.PAYLOADS, [landed(5, 1, body=body(5))])
     assert collect() == [[RunCount(MAY_1, "api", 1, 0)]]
-    write(tmp_path / "landed" / "second.parquet", schemas.PAYLOADS, [landed(4, 1, body=body(4)), landed(3, 2, body=None)])
+    write(
+        tmp_path / "landed" / "second.parquet", schemas.PAYLOADS, [landed(4, 1, body=body(4)), landed(3, 2, body=None)]
+    )
     assert collect() == [[RunCount(MAY_1, "api", 1, 1)]]
     assert collect() == []
     assert history.read().orderBy("id").select("seq", "time_val").collect() == [(5, 5.0), (3, None)]

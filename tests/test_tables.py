@@ -23,7 +23,9 @@ MAY_2, MAY_3 = datetime.date(2024, 5, 2), datetime.date(2024, 5, 3)
 @pytest.fixture
 def history(spark, tmp_path):
     table = history_table(spark, str(tmp_path / "the history"))
-    table.append(frame(spark, OBSERVATIONS, [observation(day, number, 1.0) for day in (MAY_1, MAY_2) for number in (1, 2)]))
+    table.append(
+        frame(spark, OBSERVATIONS, [observation(day, number, 1.0) for day in (MAY_1, MAY_2) for number in (1, 2)])
+    )
     return table
 
 
@@ -42,20 +44,38 @@ def test_an_upsert_keeps_the_other_rows_and_leaves_other_days_unwritten(spark, h
     other_day = files(f"{history.location}/rundate={MAY_2}")
     history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 1, None), observation(MAY_3, 1, 3.0)]))
     assert values(history) == [
-        ("202405010001", None), ("202405010002", 1.0), ("202405020001", 1.0), ("202405020002", 1.0), ("202405030001", 3.0),
+        ("202405010001", None),
+        ("202405010002", 1.0),
+        ("202405020001", 1.0),
+        ("202405020002", 1.0),
+        ("202405030001", 3.0),
     ]
     assert files(f"{history.location}/rundate={MAY_2}") == other_day
 
 
+def test_a_day_that_only_gains_rows_is_appended_to(spark, history):
+    growing_day = files(f"{history.location}/rundate={MAY_2}")
+    history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 1, 5.0), observation(MAY_2, 3, 6.0)]))
+    assert [value for _, value in values(history)] == [5.0, 1.0, 1.0, 1.0, 6.0]
+    assert growing_day < files(f"{history.location}/rundate={MAY_2}")
+
+
 def test_an_upsert_finds_ids_that_are_filed_under_another_day(spark, history):
     history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, number, 9.0, rundate=MAY_3) for number in (1, 2)]))
-    assert values(history) == [("202405010001", 9.0), ("202405010002", 9.0), ("202405020001", 1.0), ("202405020002", 1.0)]
+    assert values(history) == [
+        ("202405010001", 9.0),
+        ("202405010002", 9.0),
+        ("202405020001", 1.0),
+        ("202405020002", 1.0),
+    ]
     assert history.read([str(MAY_1)]).isEmpty()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, history):
     before = values(history)
-    doomed = history.read().withColumn("time_val", F.when(F.col("rundate") == MAY_2, F.raise_error("lost")).otherwise(5.0))
+    doomed = history.read().withColumn(
+        "time_val", F.when(F.col("rundate") == MAY_2, F.raise_error("lost")).otherwise(5.0)
+    )
     with pytest.raises(PySparkException, match="lost"):
         history.upsert(doomed)
     assert values(history) == before
@@ -73,12 +93,16 @@ def test_setting_up_twice_creates_then_finds(spark, history, tmp_path):
     history.append(frame(spark, OBSERVATIONS, [observation(MAY_3, 1, 1.0)]))
     assert ensure_registered(*arguments) == SetUp(database_created=False, table_created=False)
     assert spark.table("set_up_twice.history").count() == 5
-    assert [column.name for column in spark.catalog.listColumns("set_up_twice.history") if column.isPartition] == ["rundate"]
+    assert [
+        column.name for column in spark.catalog.listColumns("set_up_twice.history") if column.isPartition
+    ] == ["rundate"]
 
 
 @pytest.mark.parametrize("value", ["it's", "'' OR true --", "back\\slash\\", ":other", "${spark.app.name}", "'"])
 def test_a_parameter_arrives_as_it_was_given(spark, value):
-    result = run_sql(spark, "SELECT :value FROM numbers WHERE id < :limit", {"value": value, "limit": 2}, {"numbers": spark.range(5)})
+    result = run_sql(
+        spark, "SELECT :value FROM numbers WHERE id < :limit", {"value": value, "limit": 2}, {"numbers": spark.range(5)}
+    )
     assert (result.found, result.rows.collect()) == (2, [(value,), (value,)])
 
 
@@ -88,7 +112,9 @@ def test_a_database_query_is_read_in_parts_without_losing_nulls(spark, tmp_path)
     rows = [(number, "é ") for number in (None, -5, 0, 0, 7, 100)]
     spark.createDataFrame(rows, "N int, NOTE string").coalesce(1).write.jdbc(url, "numbers")
     loaded = read_query(spark, url, "SELECT * FROM numbers", split_by="N", connections=3)
-    assert sorted(loaded.collect(), key=repr) == sorted(read_query(spark, url, "SELECT * FROM numbers").collect(), key=repr)
+    assert sorted(loaded.collect(), key=repr) == sorted(
+        read_query(spark, url, "SELECT * FROM numbers").collect(), key=repr
+    )
     assert loaded.count() == len(rows)
     assert loaded.select(F.spark_partition_id()).distinct().count() > 1
     assert read_query(spark, url, "SELECT * FROM numbers WHERE N > 100", split_by="N").isEmpty()

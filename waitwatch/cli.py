@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from waitwatch.jobs import catalog, collect, exports, orders
 from waitwatch.plans import capture, dashboard, impact
 from waitwatch.queries import all_queries
 from waitwatch.session import get_session
-from waitwatch.sources import stores
+from waitwatch.sources import charts, stores
 from waitwatch.sources.datasets import read_parquet
 from waitwatch.sources.service import Service, replay
 from waitwatch.sources.sql import run_sql
@@ -22,27 +23,8 @@ from waitwatch.streaming import alerts, fetches
 from waitwatch.streaming.collect import collect_incrementally
 from waitwatch.streaming.orders import watch_order_requests
 
-Handler = Callable[[SparkSession, argparse.Namespace], object]
-
-LOCATIONS = {
-    "capture": "log of requests captured from a browser",
-    "catalog": "catalog table",
-    "charts": "folder of chart JSON",
-    "data": "folder that holds the datasets as <name>.parquet",
-    "events": "monthly event totals",
-    "history": "history table",
-    "journal": "table of request outcomes",
-    "observations": "folder in which observations land",
-    "orders": "order documents",
-    "pages": "log of stored pages",
-    "payloads": "log of landed JSON responses",
-    "rejects": "table that lists the rejects",
-    "requests": "log of order requests",
-    "responses": "table of raw responses",
-    "source": "Parquet to load",
-    "state": "folder for the stream's checkpoint and tables",
-    "table": "table to load into",
-}
+Handler = Callable[[SparkSession, Namespace], DataFrame | None]
+
 TABLES = {"catalog": stores.catalog_table, "history": stores.history_table, "orders": stores.order_table}
 
 
@@ -53,161 +35,223 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _location(content: str) -> dict:
+    return {"metavar": "LOCATION", "help": content}
+
+
+def _repeated(metavar: str, meaning: str, parse: Callable = str) -> dict:
+    return {"action": "append", "default": [], "type": parse, "metavar": metavar, "help": f"{meaning}; may be repeated"}
+
+
+ARGUMENTS = {
+    "--capture": _location("log of requests captured from a browser"),
+    "--catalog": _location("catalog table"),
+    "--charts": _location("folder of chart JSON"),
+    "--data": _location("folder that holds the datasets as <name>.parquet"),
+    "--events": _location("monthly event totals"),
+    "--history": _location("history table"),
+    "--journal": _location("table of request outcomes"),
+    "--observations": _location("folder in which observations land"),
+    "--orders": _location("order documents"),
+    "--output": _location("write all rows as Parquet to this new folder instead of printing the first"),
+    "--pages": _location("log of stored pages"),
+    "--payloads": _location("log of landed JSON responses"),
+    "--rejects": _location("table that lists the rejects"),
+    "--requests": _location("log of order requests"),
+    "--responses": _location("table of raw responses"),
+    "--source": _location("Parquet to load"),
+    "--state": _location("folder for the stream's checkpoint and tables"),
+    "--table": _location("table to load into"),
+    "--actor": _repeated("TYPE", "an actor type"),
+    "--collection": _repeated("NAME=LOCATION", "Parquet that the statement may name", _pair),
+    "--parameter": _repeated("NAME=VALUE", "the value of a :name marker", _pair),
+    "--buckets": {"type": int, "default": stores.ORDER_BUCKETS, "help": "partitions of the order table"},
+    "--clock": {"type": datetime.datetime.fromisoformat, "help": "the time that counts as now"},
+    "--connections": {"type": int, "help": "requests in flight at once; default: one per core"},
+    "--date": {"type": datetime.date.fromisoformat, "help": "run date, as YYYY-MM-DD"},
+    "--form": {"help": "a whole form label"},
+    "--keep-ids": {"action": "store_true", "help": "only add new options instead of renumbering all"},
+    "--referer": {"help": "the page that the service expects requests to come from"},
+    "--refetch": {"action": "store_true", "help": "ask again for options that were answered already"},
+    "--shards": {"type": int, "default": charts.SHARDS, "help": "folders over which the forms are spread"},
+    "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how many rows to print"},
+    "kind": {"choices": TABLES},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of the queries below"},
+    "state_name": {"help": "a state, in any case"},
+    "statement": {"help": "Spark SQL"},
+}
+OUTPUT = "[--output] [--show]"
+
+COMMANDS: dict[str, tuple[Handler, list[str]]] = {}
+
+
+def command(usage: str) -> Callable[[Handler], Handler]:
+    """Register a handler under a usage line: its name, then its ``ARGUMENTS``, optional ones in brackets."""
+    name, *arguments = usage.split()
+
+    def register(handler: Handler) -> Handler:
+        COMMANDS[name] = handler, arguments
+        return handler
+
+    return register
+
+
+@command("load kind --source --table [--buckets]")
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Upsert existing rows, one per key, into a table."""
     sizing = {"buckets": args.buckets} if args.kind == "orders" else {}
     table = TABLES[args.kind](spark, args.table, **sizing)
     table.upsert(read_parquet(spark, args.source, table.schema))
 
 
-def _build_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("build-catalog --pages --catalog [--keep-ids]")
+def _build_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Build the catalog from stored dropdown pages."""
     job = catalog.refresh_catalog if args.keep_ids else catalog.build_catalog
     job(spark, args.pages, args.catalog)
 
 
-def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("enrich-urls --capture --catalog")
+def _enrich_urls(spark: SparkSession, args: Namespace) -> None:
+    """Give options the URL of their last captured request."""
+    catalog.enrich_urls(spark, args.capture, args.catalog)
+
+
+@command(
+    "daily-run --referer --catalog --responses --history [--rejects] [--date] [--capture] [--connections] [--refetch]"
+)
+def _daily_run(spark: SparkSession, args: Namespace) -> None:
+    """Fetch and record every option's time for a date, by default today. A capture replaces the network."""
     if args.capture:
         answers = capture.recorded_answers(read_parquet(spark, args.capture, schemas.CAPTURED_REQUESTS))
         service = Service(args.referer, replay, args.connections, answers)
     else:
         service = Service(args.referer, connections=args.connections)
-    collect.daily_run(spark, args.date, service, args.catalog, args.responses, args.history, args.rejects, args.refetch)
+    run_date = args.date or datetime.date.today()
+    collect.daily_run(spark, run_date, service, args.catalog, args.responses, args.history, args.rejects, args.refetch)
 
 
-def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
+@command("collect --catalog --history [--payloads] [--pages] [--rejects] [--date]")
+def _collect(spark: SparkSession, args: Namespace) -> None:
+    """Record landed responses, result pages or both; with a date, replay only that day."""
     collect.collect_landed(spark, args.catalog, args.history, args.payloads, args.pages, args.rejects, args.date)
 
 
-def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@command("collect-stream --catalog --payloads --history --state [--rejects]")
+def _collect_stream(spark: SparkSession, args: Namespace) -> None:
+    """Record the responses that have landed since the last call."""
+    collect_incrementally(spark, args.catalog, args.payloads, args.history, args.state, args.rejects)
+
+
+@command("export-charts --history --charts [--shards]")
+def _export_charts(spark: SparkSession, args: Namespace) -> None:
+    """Export every form's chart as JSON."""
+    exports.export_history_charts(read_parquet(spark, args.history, schemas.OBSERVATIONS), args.charts, args.shards)
+
+
+@command("apply-orders --orders --requests --journal [--buckets]")
+def _apply_orders(spark: SparkSession, args: Namespace) -> None:
+    """Apply a log of requests to the order table."""
+    requests = read_parquet(spark, args.requests, schemas.ORDER_REQUESTS)
+    orders.apply_requests(stores.order_table(spark, args.orders, args.buckets), requests, args.journal)
+
+
+@command("expire-orders --orders --clock [--buckets]")
+def _expire_orders(spark: SparkSession, args: Namespace) -> None:
+    """Remove the orders whose time to live has run out."""
+    orders.expire_orders(stores.order_table(spark, args.orders, args.buckets), args.clock)
+
+
+@command(f"history --history [--form] {OUTPUT}")
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the forms, or show one form's history."""
     observations = read_parquet(spark, args.history, schemas.OBSERVATIONS)
-    return dashboard.distinct_forms(observations) if args.form is None else dashboard.form_history(observations, args.form)
+    if args.form is None:
+        return dashboard.distinct_forms(observations)
+    return dashboard.form_history(observations, args.form)
 
 
-def _impact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@command(f"impact state_name --events [--actor] {OUTPUT}")
+def _impact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the scores and verdicts of a state's actors or, without any, all its recent rows."""
     answer = impact.report if args.actor else impact.whole_state_rows
     monthly = read_parquet(spark, args.events, schemas.MONTHLY_EVENTS)
     return answer(impact.single_request(spark, args.state_name, args.actor), monthly).drop("request_id")
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+@command(f"sql statement [--collection] [--parameter] {OUTPUT}")
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run Spark SQL with named parameters."""
     collections = {name: spark.read.parquet(location) for name, location in args.collection}
     return run_sql(spark, args.statement, dict(args.parameter), collections).rows
 
 
+@command(f"watch-health --payloads --state {OUTPUT}")
+def _watch_health(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update and show the responses, failures and replays per hour."""
+    return fetches.watch_fetch_health(spark, args.payloads, args.state)
+
+
+@command(f"watch-bursts --payloads --state {OUTPUT}")
+def _watch_bursts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update and show the options that were fetched again and again."""
+    return fetches.watch_retry_bursts(spark, args.payloads, args.state)
+
+
+@command(f"watch-fallbacks --payloads --pages --state {OUTPUT}")
+def _watch_fallbacks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update and show the failed fetches with the pages that can cover them."""
+    return fetches.watch_fallbacks(spark, args.payloads, args.pages, args.state)
+
+
+@command(f"watch-changes --observations --state {OUTPUT}")
+def _watch_changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update and show the published times that jumped."""
+    return alerts.watch_changes(spark, args.observations, args.state)
+
+
+@command(f"watch-orders --orders --requests --state {OUTPUT}")
+def _watch_orders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update and show the outcome of every order request."""
+    return watch_order_requests(spark, args.orders, args.requests, args.state)
+
+
+@command(f"query name --data {OUTPUT}")
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a data folder."""
+    return all_queries()[args.name](spark, args.data)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waitwatch", description="Track published processing times with Spark.")
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, with settings tuned for it")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def job(name: str, purpose: str, handler: Handler, required: str = "", optional: str = "") -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        command.set_defaults(handler=handler)
-        for location in (*required.split(), *optional.split()):
-            needed = location in required.split()
-            command.add_argument(f"--{location}", required=needed, metavar="LOCATION", help=LOCATIONS[location])
-        return command
-
-    def report(name: str, purpose: str, handler: Handler, required: str = "") -> argparse.ArgumentParser:
-        command = job(name, purpose, handler, required)
-        command.add_argument("--output", metavar="LOCATION", help="write all rows as Parquet to this new folder")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise, print this many")
-        return command
-
-    load = job("load", "upsert existing rows, one per key, into a table", _load, "source table")
-    load.add_argument("kind", choices=TABLES)
-
-    build = job("build-catalog", "build the catalog from stored dropdown pages", _build_catalog, "pages catalog")
-    build.add_argument("--keep-ids", action="store_true", help="only add new options instead of renumbering all")
-    job(
-        "enrich-urls",
-        "give options the URL of their last captured request",
-        lambda spark, args: catalog.enrich_urls(spark, args.capture, args.catalog),
-        "capture catalog",
-    )
-
-    daily = job("daily-run", "fetch and record every option's time", _daily_run, "catalog responses history", "rejects capture")
-    daily.add_argument("--date", type=datetime.date.fromisoformat, default=datetime.date.today(), help="default: today")
-    daily.add_argument("--referer", required=True, help="the page that the service expects requests to come from")
-    daily.add_argument("--connections", type=int, help="requests in flight at once; default: one per core")
-    daily.add_argument("--refetch", action="store_true", help="ask again for options that were answered already")
-
-    landed = job("collect", "record landed responses, result pages or both", _collect, "catalog history", "payloads pages rejects")
-    landed.add_argument("--date", type=datetime.date.fromisoformat, help="replay only this run date")
-    job(
-        "collect-stream",
-        "record the responses that have landed since the last call",
-        lambda spark, args: collect_incrementally(spark, args.catalog, args.payloads, args.history, args.state, args.rejects),
-        "catalog payloads history state",
-        "rejects",
-    )
-    job(
-        "export-charts",
-        "export every form's chart as JSON",
-        lambda spark, args: exports.export_history_charts(read_parquet(spark, args.history, schemas.OBSERVATIONS), args.charts),
-        "history charts",
-    )
-
-    apply = job(
-        "apply-orders",
-        "apply a log of requests to the order table",
-        lambda spark, args: orders.apply_requests(
-            stores.order_table(spark, args.orders, args.buckets),
-            read_parquet(spark, args.requests, schemas.ORDER_REQUESTS),
-            args.journal,
-        ),
-        "orders requests journal",
-    )
-    expire = job(
-        "expire-orders",
-        "remove the orders whose time to live has run out",
-        lambda spark, args: orders.expire_orders(stores.order_table(spark, args.orders, args.buckets), args.clock),
-        "orders",
-    )
-    expire.add_argument("--clock", type=datetime.datetime.fromisoformat, required=True, help="the time that counts as now")
-    for command in (load, apply, expire):
-        command.add_argument("--buckets", type=int, default=stores.ORDER_BUCKETS, help="partitions of the order table")
-
-    history = report("history", "list the forms, or show one form's history", _history, "history")
-    history.add_argument("--form", help="a whole form label")
-
-    scores = report("impact", "scores and verdicts of a state's actors, or all its rows", _impact, "events")
-    scores.add_argument("state_name", metavar="STATE")
-    scores.add_argument("--actor", action="append", default=[], help="an actor type; may be repeated")
-
-    sql = report("sql", "run Spark SQL with :named parameters", _sql)
-    sql.add_argument("statement")
-    sql.add_argument("--collection", type=_pair, action="append", default=[], metavar="NAME=LOCATION")
-    sql.add_argument("--parameter", type=_pair, action="append", default=[], metavar="NAME=VALUE")
-
-    for name, purpose, watch, inputs in (
-        ("watch-health", "responses, failures and replays per hour", fetches.watch_fetch_health, "payloads state"),
-        ("watch-bursts", "options fetched again and again", fetches.watch_retry_bursts, "payloads state"),
-        ("watch-fallbacks", "failed fetches that a page can cover", fetches.watch_fallbacks, "payloads pages state"),
-        ("watch-changes", "published times that jumped", alerts.watch_changes, "observations state"),
-        ("watch-orders", "the outcome of every order request", watch_order_requests, "orders requests state"),
-    ):
-        report(name, f"update and show {purpose}", _with_locations(watch, inputs.split()), inputs)
-
-    queries = all_queries()
-    query = report("query", "run a ready-made query", lambda spark, args: queries[args.name](spark, args.data), "data")
-    query.add_argument("name", choices=queries, metavar="NAME")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "queries:\n" + "\n".join(f"  {name}: {function.__doc__}" for name, function in queries.items())
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this many cores of this machine")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, arguments) in COMMANDS.items():
+        subparser = subparsers.add_parser(
+            name,
+            help=handler.__doc__,
+            description=handler.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        subparser.set_defaults(handler=handler)
+        for argument in arguments:
+            flag = argument.strip("[]")
+            necessity = {"required": True} if argument.startswith("--") else {}
+            subparser.add_argument(flag, **ARGUMENTS[flag], **necessity)
+    listing = (f"  {name}: {query.__doc__}" for name, query in all_queries().items())
+    subparsers.choices["query"].epilog = "\n".join(["queries:", *listing])
     return parser
 
 
-def _with_locations(function: Callable[..., DataFrame], names: Sequence[str]) -> Handler:
-    return lambda spark, args: function(spark, *(getattr(args, name) for name in names))
-
-
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
+def run(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command. Jobs log what they did; the rows of a report are printed or written."""
-    result = args.handler(spark, args)
-    if "output" not in args:
+    rows = args.handler(spark, args)
+    if rows is None:
         return
     if args.output:
-        result.write.parquet(args.output)
+        rows.write.parquet(args.output)
     else:
-        result.show(args.show, truncate=False)
+        rows.show(args.show, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -75,11 +75,12 @@ def _character(code_point: Column) -> Column:
 def _decoded_piece(piece: Column) -> Column:
     """What a piece of text stands for if it is an entity, else the piece itself."""
     digits = F.ltrim(F.btrim(piece, F.lit("&#xX;")), F.lit("0"))
-    radix_ten = F.when(F.length(digits) > 8, None).when(piece.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
+    decimal = F.when(piece.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
+    code_point = F.when(F.length(digits) <= 8, decimal.try_cast("long"))
     named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), piece)
     return (
         F.when(~piece.startswith("&") | (piece == "&"), piece)
-        .when(piece.startswith("&#"), let(radix_ten.try_cast("long"), _character))
+        .when(piece.startswith("&#"), let(code_point, _character))
         .otherwise(F.coalesce(named, piece))
     )
 
@@ -151,7 +152,8 @@ def element_text(markup: Column, class_name: str) -> Column:
         pieces = F.regexp_extract_all(rest, F.lit(rf"(?s:.*?){_ANY_TAG}|(?s:.++)"), 0)
         balanced = F.array_join(let(pieces, _own_pieces), "")
         # Most elements do not nest their own kind, and then one pattern finds the end.
-        return F.when(rest != "", F.coalesce(F.get(F.regexp_extract_all(rest, F.lit(_UNNESTED_ELEMENT), 0), 0), balanced))
+        unnested = F.get(F.regexp_extract_all(rest, F.lit(_UNNESTED_ELEMENT), 0), 0)
+        return F.when(rest != "", F.coalesce(unnested, balanced))
 
     element = let(F.regexp_extract(markup, f"<{_NAME}{has_class}(?s:.*+)", 0), whole_element)
     return _visible_text(F.regexp_replace(element, _LINE_BREAKING_TAG, " "), ASCII_SPACE + NO_BREAK_SPACE)

@@ -24,6 +24,10 @@ class Refresh:
     options: DataFrame
 
 
+def _crawled(spark: SparkSession, pages_location: str) -> DataFrame:
+    return plans.crawled_options(read_parquet(spark, pages_location, schemas.OPTION_PAGES))
+
+
 def build_catalog(spark: SparkSession, pages_location: str, catalog_location: str) -> int:
     """Number the options on the stored pages from 1, upsert them by that number, and return how many there are.
 
@@ -32,7 +36,7 @@ def build_catalog(spark: SparkSession, pages_location: str, catalog_location: st
     """
     catalog = catalog_table(spark, catalog_location)
     catalog.ensure()
-    options = plans.numbered_options(plans.crawled_options(read_parquet(spark, pages_location, schemas.OPTION_PAGES)))
+    options = plans.numbered_options(_crawled(spark, pages_location))
     catalog.upsert(options)
     found = options.count()
     log.info("found %d options", found)
@@ -43,7 +47,7 @@ def refresh_catalog(spark: SparkSession, pages_location: str, catalog_location:
     """Add the options that only the pages have. Stored options keep their ids and URLs, listed or not."""
     catalog = catalog_table(spark, catalog_location)
     catalog.ensure()
-    listed = pin(plans.first_appearances(plans.crawled_options(read_parquet(spark, pages_location, schemas.OPTION_PAGES))))
+    listed = pin(plans.first_appearances(_crawled(spark, pages_location)))
     additions = plans.additions(catalog.read(), listed)
     catalog.append(additions)
     refresh = Refresh(additions.count(), plans.mark_listed(catalog.read(), listed))

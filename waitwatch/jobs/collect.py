@@ -91,8 +91,9 @@ def daily_run(
 ) -> list[RunCount]:
     """Fetch every option's time for ``run_date`` and record it. An option without an answer gets a reject."""
     landed = ingest_payloads(spark, run_date, service, catalog_location, responses_location, refetch)
-    labelled = plans.with_labels(landed.withColumn("seq", F.lit(None).cast("long")), read_options(spark, catalog_location))
-    return record(spark, plans.parse_responses(labelled), history_location, rejects_location)
+    labelled = plans.with_labels(landed, read_options(spark, catalog_location))
+    observations = plans.parse_responses(labelled.withColumn("seq", F.lit(None).cast("long")))
+    return record(spark, observations, history_location, rejects_location)
 
 
 def collect_landed(

@@ -18,23 +18,25 @@ from waitwatch.storage import pin
 log = logging.getLogger(__name__)
 
 
-def export_history_charts(observations: DataFrame, location: str) -> DataFrame:
+def export_history_charts(observations: DataFrame, location: str, shards: int = charts.SHARDS) -> DataFrame:
     """Export every form's chart, and return its lines with their JSON as ``trace_json``.
 
     Each trace is a JSON line of its own, so a form with a great many series is never gathered in one place.
     """
     lines = pin(dashboard.history_lines(observations))
     trace = charts.trace("name")
-    charts.write_charts(lines.withColumn("data", F.array(trace)), "form_key", charts.HISTORY_LAYOUT, location)
+    charts.write_charts(lines.withColumn("data", F.array(trace)), "form_key", charts.HISTORY_LAYOUT, location, shards)
     return lines.withColumn("trace_json", F.to_json(trace))
 
 
-def export_impact_charts(requests: DataFrame, monthly: DataFrame, location: str) -> DataFrame:
+def export_impact_charts(
+    requests: DataFrame, monthly: DataFrame, location: str, shards: int = charts.SHARDS
+) -> DataFrame:
     """Export one chart per impact request, its traces in the order of the request's list, and return the report."""
     report = pin(impact.report(requests, monthly))
     ordered = F.sort_array(F.collect_list(F.struct("actor_position", charts.trace("actor_type").alias("trace"))))
     per_request = report.groupBy("request_id").agg(ordered["trace"].alias("data"))
-    charts.write_charts(per_request, "request_id", charts.IMPACT_LAYOUT, location)
+    charts.write_charts(per_request, "request_id", charts.IMPACT_LAYOUT, location, shards)
     return report
 
 

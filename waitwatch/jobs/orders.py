@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Modification:
-    """The documents that were ``changed``, each with its number of ``changes``, and the requests that were ``missing`` theirs."""
+    """The ``changed`` documents with their number of ``changes``, and the requests whose document is ``missing``."""
 
     changed: DataFrame
     missing: DataFrame
@@ -56,7 +56,8 @@ def apply_requests(orders: Table, requests: DataFrame, journal_location: str) ->
     journal = outcomes_table(orders.spark, journal_location)
     orders.ensure()
     stored = orders.read()
-    answered = pin(plans.outcomes(without_keys(plans.headers(requests), journal.read(), ["seq"]), stored))
+    pending = without_keys(plans.headers(requests), journal.read_alongside(requests), ["seq"])
+    answered = pin(plans.outcomes(pending, stored))
     effects = pin(plans.net_effects(answered))
     orders.merge(plans.resulting_orders(effects, requests, stored), displaced=effects)
     journal.append(answered)

@@ -55,7 +55,8 @@ def time_estimates(options: DataFrame, observations: DataFrame) -> DataFrame:
         .drop("peers", "office")
     )
 
-    grouped = _with_totals(_with_totals(adjusted, adjusted, CATEGORY, "level", "category"), series, ["form_key"], "log_val", "form")
+    grouped = _with_totals(adjusted, adjusted, CATEGORY, "level", "category")
+    grouped = _with_totals(grouped, series, ["form_key"], "log_val", "form")
     overall_level = _mean_of_others(F.col("overall"), "log_val", prior=OVERALL_PRIOR)
     form_level = _mean_of_others(F.col("form"), "log_val", overall_level, FORM_PRIOR)
     level = _mean_of_others(F.col("category"), "level", form_level, CATEGORY_PRIOR)

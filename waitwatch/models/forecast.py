@@ -47,7 +47,7 @@ def _level(week: Column) -> Column:
 
 
 def _projection(origin: Column, horizon: int, damping: Column) -> Column:
-    """The forecast made in week ``origin``. A change that more than doubles or halves a time is not continued in full."""
+    """The forecast made in week ``origin``. A change beyond doubling or halving is not continued in full."""
     level, earlier = _level(origin), _level(origin + horizon)
     limit = F.least(F.abs(level), F.abs(earlier))
     change = F.greatest(-limit, F.least(limit, F.zeroifnull(level - earlier)))

@@ -26,7 +26,9 @@ PRIOR_ROWS = 2
 
 def situations(observations: DataFrame) -> DataFrame:
     """Per series and day: its ``rows`` and ``rejects``, and a ``situation`` that depends only on earlier days."""
-    days = observations.groupBy("rundate", *SERIES).agg(F.count("*").alias("rows"), F.count_if(is_reject()).alias("rejects"))
+    days = observations.groupBy("rundate", *SERIES).agg(
+        F.count("*").alias("rows"), F.count_if(is_reject()).alias("rejects")
+    )
     failed = (2 * F.col("rejects") >= F.col("rows")).cast("int")
     share = F.avg(failed).over(along_series().rowsBetween(Window.unboundedPreceding, -1))
     recent = (F.lag(failed, back).over(along_series()) for back in range(1, RECENT_DAYS + 1))
@@ -39,7 +41,8 @@ def risk_scores(observations: DataFrame, first_day: datetime.date) -> DataFrame:
     """The ``risk`` of every row from ``first_day`` on, learned from the rows before it, next to what happened."""
     training = F.col("rundate") < first_day
     days = pin(situations(observations))
-    evidence = days.where(training).groupBy("situation").agg(F.sum("rows").alias("seen"), F.sum("rejects").alias("failed"))
+    tallies = (F.sum("rows").alias("seen"), F.sum("rejects").alias("failed"))
+    evidence = days.where(training).groupBy("situation").agg(*tallies)
     overall = observations.where(training).select((F.count_if(is_reject()) + 1) / (F.count("*") + 2)).scalar()
     risk = (F.zeroifnull("failed") + PRIOR_ROWS * overall) / (F.zeroifnull("seen") + PRIOR_ROWS)
     # Each recent day is good, failed or absent and there are five bands, so `evidence` has under 150 rows.

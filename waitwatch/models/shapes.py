@@ -24,9 +24,11 @@ def profiles(observations: DataFrame, months: Sequence[datetime.date]) -> DataFr
     """Per series with a positive median in each of the ``months``: these medians divided by their mean."""
     month = month_start("rundate")
     points = daily_points(observations.where((F.col("rundate") >= min(months)) & month.isin(*months)))
-    medians = points.repartition(*SERIES).groupBy(*SERIES, month.alias("month")).agg(F.median("time_val").alias("median"))
     complete = (
-        medians.where(F.col("median") > 0)
+        points.repartition(*SERIES)
+        .groupBy(*SERIES, month.alias("month"))
+        .agg(F.median("time_val").alias("median"))
+        .where(F.col("median") > 0)
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("month", "median")))["median"].alias("medians"))
         .where(F.size("medians") == len(months))

@@ -43,9 +43,8 @@ def _leaves(schema: T.StructType, parents: tuple[str, ...] = ()) -> Iterator[tup
 
 def flatten(documents: DataFrame, separator: str = "_") -> DataFrame:
     """One column per leaf field, named by its path. Lists stay whole."""
-    return documents.select(
-        [F.col(".".join(f"`{name}`" for name in path)).alias(separator.join(path)) for path in _leaves(documents.schema)]
-    )
+    quoted = {separator.join(path): ".".join(f"`{name}`" for name in path) for path in _leaves(documents.schema)}
+    return documents.select([F.col(field).alias(name) for name, field in quoted.items()])
 
 
 def nest(parents: DataFrame, children: DataFrame, key: Sequence[str], name: str) -> DataFrame:
@@ -53,6 +52,6 @@ def nest(parents: DataFrame, children: DataFrame, key: Sequence[str], name: str)
 
     A childless parent gets an empty list, and children without a parent are dropped.
     """
-    entry = T.StructType([T.StructField(field.name, field.dataType) for field in children.schema if field.name not in key])
-    lists = children.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*entry.names))).alias(name))
-    return parents.join(lists, list(key), "left").withColumn(name, F.coalesce(name, F.array().cast(T.ArrayType(entry))))
+    entry = F.struct(*children.drop(*key).columns)
+    lists = children.groupBy(*key).agg(F.sort_array(F.collect_list(entry)).alias(name))
+    return parents.join(lists, list(key), "left").withColumn(name, F.coalesce(name, F.array()))

@@ -39,6 +39,9 @@ def union_shapes(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``incoming`` rows, one per key, or let them replace stored rows whole."""
-    return union_shapes(without_keys(stored, incoming, key), incoming)
+def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], displaced: DataFrame | None = None) -> DataFrame:
+    """Add ``incoming`` rows, one per key, or let them replace stored rows whole.
+
+    ``displaced`` may name the incoming keys and more; the stored rows of all of them go.
+    """
+    return union_shapes(without_keys(stored, incoming if displaced is None else displaced, key), incoming)

@@ -197,7 +197,7 @@ def audit(options: DataFrame, observations: DataFrame) -> DataFrame:
         *(F.col("api_url").isNull(), F.lit("no_url"), F.lit(None)),
         *(F.col("first_id") < F.col("option_id"), F.lit("repeated_labels"), F.col("first_id")),
         *(F.col("timed").isNull(), F.lit("never_timed"), F.lit(None)),
-    )
-    problems = lookup_join(options, per_labels, SERIES).select("option_id", checks.alias("found", "problem", "other_id"))
+    ).alias("found", "problem", "other_id")
+    problems = lookup_join(options, per_labels, SERIES).select("option_id", checks)
     shared = _shared_urls(options).withColumn("problem", F.lit("shared_url"))
     return problems.where("found").drop("found").unionByName(shared)

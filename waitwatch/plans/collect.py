@@ -19,7 +19,7 @@ from waitwatch.functions.labels import observation_id
 from waitwatch.functions.numbers import decimal_from_text, integer_from_text
 from waitwatch.operators.documents import with_json
 from waitwatch.operators.joins import lookup_join
-from waitwatch.operators.keyed import latest_per_key, union_shapes, without_keys
+from waitwatch.operators.keyed import latest_per_key, union_shapes, upsert
 from waitwatch.schemas import SERIES
 
 API, PAGE = "api", "page"
@@ -142,10 +142,10 @@ def form_after_collection(observations: DataFrame, payloads: DataFrame, options:
     Ids of other forms' options still matter: after a renumbering they displace this form's old rows.
     """
     of_form = F.col("form_key") == form
-    landed = with_labels(payloads.select("option_id", "rundate").distinct(), options)
-    kept = without_keys(observations.where(of_form), landed.select(observation_id().alias("id")), ["id"])
     own_payloads = lookup_join(payloads, options.where(of_form).select("option_id"), ["option_id"])
-    return union_shapes(kept, observations_from_payloads(own_payloads, options.where(of_form)))
+    collected = observations_from_payloads(own_payloads, options.where(of_form))
+    landed = with_labels(payloads.select("option_id", "rundate").distinct(), options)
+    return upsert(observations.where(of_form), collected, ["id"], displaced=landed.select(observation_id().alias("id")))
 
 
 def run_counts(collected: DataFrame) -> DataFrame:

@@ -69,12 +69,12 @@ def visible_history(requests: DataFrame, observations: DataFrame) -> DataFrame:
         .distinct()
     )
     named = asked.where(F.col("form_key").isNotNull())
-    busy_hours = named.select("form_key", hour_start(F.col("moment")).alias("hour"), F.lit(True).alias("busy")).distinct()
+    busy_hours = named.select("form_key", hour_start(F.col("moment")).alias("hour"), F.lit(True).alias("busy"))
 
     written_at = F.col("written_at")
     writes = observations.select("form_key", "rundate", written_at, hour_start(written_at).alias("hour"))
     new_rows = (
-        lookup_join(writes, busy_hours, ["form_key", "hour"], "left")
+        lookup_join(writes, busy_hours.distinct(), ["form_key", "hour"], "left")
         .groupBy("form_key", F.when(F.col("busy"), written_at).otherwise(F.col("hour")).alias("moment"))
         .agg(F.count("*").alias("visible_rows"), F.max("rundate").alias("latest_rundate"))
     )

@@ -88,9 +88,12 @@ def with_changes(requests: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _modified(orders: DataFrame, changes: DataFrame) -> DataFrame:
     changed = orders.join(changes.select(*ORDER_KEY, "changes", "last_seq", "last_at"), ORDER_KEY)
-    return changed.withColumns(
-        {"subtotal": F.col("subtotal") + F.col("changes"), "written_at": F.col("last_at"), "applied_seq": F.col("last_seq")}
-    ).drop("last_seq", "last_at")
+    updates = {
+        "subtotal": F.col("subtotal") + F.col("changes"),
+        "written_at": F.col("last_at"),
+        "applied_seq": F.col("last_seq"),
+    }
+    return changed.withColumns(updates).drop("last_seq", "last_at")
 
 
 def missing_targets(requests: DataFrame, orders: DataFrame) -> DataFrame:
@@ -124,7 +127,9 @@ def outcomes(request_headers: DataFrame, orders: DataFrame) -> DataFrame:
     )
     exists = F.coalesce("state.exists", "found")
     outcome = (
-        F.when(kind == CREATE, F.when(exists, CONFLICT).otherwise(OK)).when((kind == PUT) | exists, OK).otherwise(NOT_FOUND)
+        F.when(kind == CREATE, F.when(exists, CONFLICT).otherwise(OK))
+        .when((kind == PUT) | exists, OK)
+        .otherwise(NOT_FOUND)
     )
     return timeline.select(*REQUEST_HEADER.names, F.coalesce("refused", outcome).alias("outcome"), "earlier_changes")
 

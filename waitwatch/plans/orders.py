@@ -61,7 +61,8 @@ def all_items(orders: DataFrame, requests: DataFrame) -> DataFrame:
         .select(*ORDER_KEY, "seq", F.posexplode(elements("parsed", "$.items")).alias("index", "item"))
         .withColumn("item", as_type(F.col("item"), ORDER_ITEM))
     )
-    return union_shapes(stored, incoming).select(*ORDER_KEY, "seq", (F.col("index") + 1).alias("item_position"), "item.*")
+    position = (F.col("index") + 1).alias("item_position")
+    return union_shapes(stored, incoming).select(*ORDER_KEY, "seq", position, "item.*")
 
 
 def nested_orders(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

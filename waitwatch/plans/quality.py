@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwatch.functions.dates import month_start, published_date
@@ -41,13 +41,12 @@ def collection_gaps(observations: DataFrame) -> DataFrame:
 
     Both lists used here, a series' days and the days with a run, are bounded by the calendar.
     """
+
+    def days_between(day: Column, following: Column) -> Column:
+        return F.struct(F.date_add(day, 1).alias("gap_start"), F.date_sub(following, 1).alias("gap_end"))
+
     recorded = observations.groupBy(*SERIES).agg(F.sort_array(F.collect_set("rundate")).alias("days"))
-    days = F.col("days")
-    between = F.zip_with(
-        days,
-        F.slice(days, 2, F.size(days)),
-        lambda day, following: F.struct(F.date_add(day, 1).alias("gap_start"), F.date_sub(following, 1).alias("gap_end")),
-    )
+    between = F.zip_with("days", F.slice("days", 2, F.size("days")), days_between)
     gaps = recorded.select(*SERIES, F.inline(F.filter(between, lambda gap: gap["gap_start"] <= gap["gap_end"])))
 
     run_days = F.collect_set("rundate")

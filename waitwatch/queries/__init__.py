@@ -39,4 +39,5 @@ def equivalent_sql(name: str) -> str | None:
     if not file.is_file():
         return None
     template = Template(file.read_text(encoding="utf-8"))
-    return template.safe_substitute({part: f"(\n{equivalent_sql(f'parts/{part}')})" for part in template.get_identifiers()})
+    parts = {part: "(\n" + equivalent_sql(f"parts/{part}") + ")" for part in template.get_identifiers()}
+    return template.safe_substitute(parts)

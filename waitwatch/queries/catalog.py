@@ -10,7 +10,7 @@ from waitwatch.jobs import catalog as jobs
 from waitwatch.plans import capture
 from waitwatch.plans import catalog as plans
 from waitwatch.schemas import SERIES
-from waitwatch.sources.datasets import dataset, dataset_location
+from waitwatch.sources.datasets import dataset, dataset_location, datasets
 from waitwatch.sources.stores import catalog_table
 from waitwatch.sources.table import Table
 from waitwatch.storage import new_workspace
@@ -50,7 +50,7 @@ def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Options that have no URL, share one, repeat another's labels or never gave a time."""
-    return plans.audit(dataset(spark, data_dir, "form_options"), dataset(spark, data_dir, "observations"))
+    return plans.audit(*datasets(spark, data_dir, "form_options", "observations"))
 
 
 def hierarchy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +65,15 @@ def prefix_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's whole form label for the code in each dashboard request."""
-    return plans.resolve_form_codes(dataset(spark, data_dir, "dashboard_requests"), dataset(spark, data_dir, "form_options"))
+    return plans.resolve_form_codes(*datasets(spark, data_dir, "dashboard_requests", "form_options"))
 
 
 def label_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each option's short names: its form code and the first word of its office."""
     return dataset(spark, data_dir, "form_options").select(
-        "option_id", labels.form_code("form_key").alias("form_code"), labels.first_word("office_key").alias("office_prefix")
+        "option_id",
+        labels.form_code("form_key").alias("form_code"),
+        labels.first_word("office_key").alias("office_prefix"),
     )
 
 
@@ -84,7 +86,9 @@ def date_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each option was gathered, as the ISO texts that a JSON document would hold."""
     gathered = F.col("gather_date")
     return dataset(spark, data_dir, "form_options").select(
-        "option_id", dates.date_stamp(gathered.cast("date")).alias("gather_day"), dates.time_stamp(gathered).alias("gather_time")
+        "option_id",
+        dates.date_stamp(gathered.cast("date")).alias("gather_day"),
+        dates.time_stamp(gathered).alias("gather_time"),
     )
 
 
@@ -97,7 +101,9 @@ def drop_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page and dropdown, the first option, which is skipped unread, next to the entries that are kept."""
     lists = plans.dropdown_lists(dataset(spark, data_dir, "option_pages"))
     options = F.col("options")
-    return lists.select("seq", "dropdown", F.get(options, 0).alias("placeholder"), html.drop_placeholder(options).alias("entries"))
+    return lists.select(
+        "seq", "dropdown", F.get(options, 0).alias("placeholder"), html.drop_placeholder(options).alias("entries")
+    )
 
 
 def hierarchy_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

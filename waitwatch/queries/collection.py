@@ -13,7 +13,7 @@ from waitwatch.jobs import collect as jobs
 from waitwatch.plans import capture, landing
 from waitwatch.plans import collect as plans
 from waitwatch.schemas import SERIES
-from waitwatch.sources.datasets import dataset, dataset_location
+from waitwatch.sources.datasets import dataset, dataset_location, dataset_locations, datasets
 from waitwatch.sources.service import Service, replay
 from waitwatch.sources.stores import history_table
 from waitwatch.sources.table import Table
@@ -43,17 +43,17 @@ def _captured_service(spark: SparkSession, data_dir: str) -> Service:
 
 
 def _from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.observations_from_payloads(dataset(spark, data_dir, "api_payloads"), dataset(spark, data_dir, "form_options"))
+    return plans.observations_from_payloads(*datasets(spark, data_dir, "api_payloads", "form_options"))
 
 
 def _from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plans.observations_from_pages(dataset(spark, data_dir, "result_pages"), dataset(spark, data_dir, "form_options"))
+    return plans.observations_from_pages(*datasets(spark, data_dir, "result_pages", "form_options"))
 
 
 def payload_ingest(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """The raw response landed for every option, with captured traffic standing in for the service."""
-    catalog = dataset_location(data_dir, "form_options")
-    landed = jobs.ingest_payloads(spark, run_date, _captured_service(spark, data_dir), catalog, new_workspace(spark, "responses"))
+    service, catalog = _captured_service(spark, data_dir), dataset_location(data_dir, "form_options")
+    landed = jobs.ingest_payloads(spark, run_date, service, catalog, new_workspace(spark, "responses"))
     return landed.select("option_id", "rundate", "status", "body")
 
 
@@ -75,7 +75,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_
 def collect_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that all landed JSON responses give."""
     history = _new_history(spark)
-    catalog, payloads = (dataset_location(data_dir, name) for name in ("form_options", "api_payloads"))
+    catalog, payloads = dataset_locations(data_dir, "form_options", "api_payloads")
     jobs.collect_landed(spark, catalog, history.location, payloads, rejects_location=new_workspace(spark, "rejects"))
     return history.read().drop(*_BOOKKEEPING)
 
@@ -83,15 +83,17 @@ def collect_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that all landed result pages give."""
     history = _new_history(spark)
-    catalog, pages = (dataset_location(data_dir, name) for name in ("form_options", "result_pages"))
-    jobs.collect_landed(spark, catalog, history.location, pages_location=pages, rejects_location=new_workspace(spark, "rejects"))
+    catalog, pages = dataset_locations(data_dir, "form_options", "result_pages")
+    jobs.collect_landed(
+        spark, catalog, history.location, pages_location=pages, rejects_location=new_workspace(spark, "rejects")
+    )
     return history.read().drop(*_BOOKKEEPING, *plans.SOURCE_DATES)
 
 
 def collect_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that both collectors give together, with the source of each row."""
     history = _new_history(spark)
-    catalog, payloads, pages = (dataset_location(data_dir, name) for name in ("form_options", "api_payloads", "result_pages"))
+    catalog, payloads, pages = dataset_locations(data_dir, "form_options", "api_payloads", "result_pages")
     jobs.collect_landed(spark, catalog, history.location, payloads, pages)
     return history.read().drop("written_at", "seq")
 
@@ -99,7 +101,7 @@ def collect_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after reading the landed responses as a stream."""
     history = _history_copy(spark, data_dir)
-    catalog, payloads = (dataset_location(data_dir, name) for name in ("form_options", "api_payloads"))
+    catalog, payloads = dataset_locations(data_dir, "form_options", "api_payloads")
     collect_incrementally(spark, catalog, payloads, history.location, new_workspace(spark, "stream"))
     return history.read().drop(*_BOOKKEEPING)
 
@@ -107,7 +109,7 @@ def incremental_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 def idempotent_replay(spark: SparkSession, data_dir: str, run_date: datetime.date = REPLAY_DATE) -> DataFrame:
     """The stored history after replaying one run date twice, which is the same as replaying it once."""
     history = _history_copy(spark, data_dir)
-    catalog, payloads = (dataset_location(data_dir, name) for name in ("form_options", "api_payloads"))
+    catalog, payloads = dataset_locations(data_dir, "form_options", "api_payloads")
     for _ in range(2):
         jobs.collect_landed(spark, catalog, history.location, payloads, run_date=run_date)
     return history.read().drop(*_BOOKKEEPING)
@@ -125,9 +127,11 @@ def collector_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.reconcile(_from_payloads(spark, data_dir), _from_pages(spark, data_dir))
 
 
-def missing_payloads(spark: SparkSession, data_dir: str, period: tuple[datetime.date, datetime.date] = PERIOD) -> DataFrame:
+def missing_payloads(
+    spark: SparkSession, data_dir: str, period: tuple[datetime.date, datetime.date] = PERIOD
+) -> DataFrame:
     """Options that got no response on a day of the period, and responses that belong to no option."""
-    return landing.missing_payloads(dataset(spark, data_dir, "form_options"), dataset(spark, data_dir, "api_payloads"), *period)
+    return landing.missing_payloads(*datasets(spark, data_dir, "form_options", "api_payloads"), *period)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +152,8 @@ def html_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def option_payload_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response that counts for each catalogued option and run date, with the option's labels."""
     latest = plans.latest_landed(dataset(spark, data_dir, "api_payloads").drop("fetched_at"))
-    return plans.with_labels(latest, dataset(spark, data_dir, "form_options")).select("option_id", "rundate", "seq", *SERIES, "body")
+    labelled = plans.with_labels(latest, dataset(spark, data_dir, "form_options"))
+    return labelled.select("option_id", "rundate", "seq", *SERIES, "body")
 
 
 def observation_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +174,10 @@ def range_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = plans.with_published_fields(dataset(spark, data_dir, "api_payloads").select("seq", "body").distinct())
     value = F.col("value")
     return fields.select(
-        "seq", json_type(value).alias("value_type"), landing.amount_of(value).alias("amount"), F.col("unit").cast("string")
+        "seq",
+        json_type(value).alias("value_type"),
+        landing.amount_of(value).alias("amount"),
+        F.col("unit").cast("string"),
     )
 
 

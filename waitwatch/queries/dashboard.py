@@ -12,7 +12,7 @@ from waitwatch.jobs.exports import export_history_charts
 from waitwatch.plans import dashboard as plans
 from waitwatch.plans.collect import form_after_collection
 from waitwatch.schemas import SERIES
-from waitwatch.sources.datasets import dataset
+from waitwatch.sources.datasets import dataset, datasets
 from waitwatch.sources.sql import ensure_registered, run_sql
 from waitwatch.sources.stores import history_table
 from waitwatch.storage import new_workspace
@@ -40,7 +40,7 @@ def form_history(spark: SparkSession, data_dir: str, form: str = FORM) -> DataFr
 
 def collected_form_history(spark: SparkSession, data_dir: str, form: str = FORM) -> DataFrame:
     """One form's history over both the stored observations and the responses that have only landed."""
-    inputs = (dataset(spark, data_dir, name) for name in ("observations", "api_payloads", "form_options"))
+    inputs = datasets(spark, data_dir, "observations", "api_payloads", "form_options")
     return plans.in_date_order(form_after_collection(*inputs, form)).select("id", *plans.history_columns())
 
 
@@ -91,7 +91,7 @@ def sql_query(spark: SparkSession, data_dir: str, form: str = FORM) -> DataFrame
 
 def history_as_of_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every history request, how much of its form was stored at that moment, and how fresh it was."""
-    return plans.visible_history(dataset(spark, data_dir, "dashboard_requests"), dataset(spark, data_dir, "observations"))
+    return plans.visible_history(*datasets(spark, data_dir, "dashboard_requests", "observations"))
 
 
 def table_ensure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def actor_filter_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 def actor_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind every line of every impact chart."""
     rows = plans.chosen_actor_rows(_requests(spark, data_dir), _monthly(spark, data_dir))
-    return rows.select("request_id", "actor_position", "event_year", "month_year", "actor_type", "events_count", "norm_scale")
+    return rows.select(
+        "request_id", "actor_position", "event_year", "month_year", "actor_type", "events_count", "norm_scale"
+    )
 
 
 def sort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch.models import causes, estimates, forecast, risk, shapes, slowdown
-from waitwatch.sources.datasets import dataset
+from waitwatch.sources.datasets import dataset, datasets
 
 CUTOFF = datetime.date(2024, 3, 31)
 PROFILE_MONTHS = (datetime.date(2023, 12, 1), *(datetime.date(2024, month, 1) for month in range(1, 5)))
@@ -24,14 +24,16 @@ def reject_risk_scores(spark: SparkSession, data_dir: str, cutoff: datetime.date
     return risk.risk_scores(dataset(spark, data_dir, "observations"), cutoff + datetime.timedelta(days=1))
 
 
-def series_shape_clusters(spark: SparkSession, data_dir: str, months: Sequence[datetime.date] = PROFILE_MONTHS) -> DataFrame:
+def series_shape_clusters(
+    spark: SparkSession, data_dir: str, months: Sequence[datetime.date] = PROFILE_MONTHS
+) -> DataFrame:
     """The series in four groups by the shape of their history, such as falling, flat, peaked or rising."""
     return shapes.shape_clusters(dataset(spark, data_dir, "observations"), months)
 
 
 def missing_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A time for every catalog option, estimated from other series, next to its own if it has one."""
-    return estimates.time_estimates(dataset(spark, data_dir, "form_options"), dataset(spark, data_dir, "observations"))
+    return estimates.time_estimates(*datasets(spark, data_dir, "form_options", "observations"))
 
 
 def office_slowdown_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from waitwatch.jobs.exports import export_documents, export_nested_orders
 from waitwatch.plans import order_requests
 from waitwatch.plans import orders as plans
 from waitwatch.schemas import ORDER_KEY
-from waitwatch.sources.datasets import dataset
+from waitwatch.sources.datasets import dataset, datasets
 from waitwatch.sources.stores import order_table
 from waitwatch.sources.table import Table
 from waitwatch.storage import new_workspace
@@ -107,7 +107,9 @@ def order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as it reads back from an export to JSON documents."""
     documents = export_documents(_store(spark, data_dir), f"{new_workspace(spark, 'export')}/orders").rows
-    return documents.select(*ORDER_KEY, "order_date", "due_date", "subtotal", "discount_amt", "order_items", "ttl", "written_at")
+    return documents.select(
+        *ORDER_KEY, "order_date", "due_date", "subtotal", "discount_amt", "order_items", "ttl", "written_at"
+    )
 
 
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order documents with embedded items, built from flat header, line and product tables."""
-    tables = (dataset(spark, data_dir, name) for name in ("orders", "lineitem", "part"))
+    tables = datasets(spark, data_dir, "orders", "lineitem", "part")
     return export_nested_orders(*tables, f"{new_workspace(spark, 'export')}/orders")
 
 

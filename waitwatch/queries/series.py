@@ -62,7 +62,9 @@ def office_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.office_ranking(dataset(spark, data_dir, "observations"))
 
 
-def top_movers(spark: SparkSession, data_dir: str, period: tuple[datetime.date, datetime.date] = MOVERS_PERIOD) -> DataFrame:
+def top_movers(
+    spark: SparkSession, data_dir: str, period: tuple[datetime.date, datetime.date] = MOVERS_PERIOD
+) -> DataFrame:
     """The twenty series whose time rose most over the period, and the twenty where it fell most."""
     return comparisons.top_movers(dataset(spark, data_dir, "observations"), *period)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitwatch.sources.datasets import dataset_location
+from waitwatch.sources.datasets import dataset_location, dataset_locations
 from waitwatch.storage import new_workspace
 from waitwatch.streaming.alerts import watch_changes
 from waitwatch.streaming.fetches import watch_fallbacks, watch_fetch_health, watch_retry_bursts
@@ -23,7 +23,7 @@ def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fallback_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed JSON fetches with the result pages that could stand in for them."""
-    payloads, pages = (dataset_location(data_dir, name) for name in ("api_payloads", "result_pages"))
+    payloads, pages = dataset_locations(data_dir, "api_payloads", "result_pages")
     return watch_fallbacks(spark, payloads, pages, new_workspace(spark, "stream"))
 
 
@@ -34,5 +34,5 @@ def stream_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every order request: ok, conflict, not found or invalid."""
-    orders, requests = (dataset_location(data_dir, name) for name in ("order_store", "order_requests"))
+    orders, requests = dataset_locations(data_dir, "order_store", "order_requests")
     return watch_order_requests(spark, orders, requests, new_workspace(spark, "stream")).drop("requested_at")

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwatch.storage import Folder
+from waitwatch.schemas import TEXT, WHOLE, record
+from waitwatch.sources.table import Partitioning, Table
 
 SHARDS = 16
 
@@ -36,25 +37,25 @@ def trace(name: str) -> Column:
     return F.struct("x", "y", F.col(name).alias("name"), F.lit("line").alias("type"))
 
 
+def _export(spark: SparkSession, location: str) -> Table:
+    return Table(spark, location, record(line=TEXT, shard=WHOLE), Partitioning("shard", WHOLE, "shard"), format="text")
+
+
 def write_charts(charts: DataFrame, key: str, layout: Layout, location: str, shards: int = SHARDS) -> None:
     """Replace the export at ``location`` with one JSON line per row of ``key`` and ``data``, a list of traces.
 
     A key can be too long for a folder name and there can be millions, so its lines go to the folder
     ``shard=<CRC-32 of the key, modulo shards>``, which any client can work out.
     """
-    foreign = [name for name in Folder(charts.sparkSession, location).names() if not name.startswith("shard=")]
-    if foreign:
-        raise ValueError(f"{location} is not a chart export: it holds {foreign[0]}")
     lines = charts.select(
         F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), shards).alias("shard"),
         F.to_json(F.struct(key, "data", layout.column().alias("layout"))).alias("line"),
     )
-    writer = lines.hint("rebalance", "shard").write.partitionBy("shard")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(location)
+    export = _export(charts.sparkSession, location)
+    export.replace_partitions(export.partitions(), lines)
 
 
 def read_chart(spark: SparkSession, location: str, key: str, value: str | int, shards: int = SHARDS) -> DataFrame:
     """The JSON lines of one key, in the column ``line``. Only its shard is read."""
-    lines = spark.read.schema("line string, shard long").text(location)
-    in_shard = lines.where(F.col("shard") == zlib.crc32(str(value).encode()) % shards)
-    return in_shard.where(F.get_json_object("line", f"$.{key}") == str(value)).select("line")
+    lines = _export(spark, location).read([str(zlib.crc32(str(value).encode()) % shards)])
+    return lines.where(F.get_json_object("line", f"$.{key}") == str(value)).select("line")

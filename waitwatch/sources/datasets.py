@@ -53,3 +53,11 @@ def dataset_location(data_dir: str, name: str) -> str:
 def dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``DATASETS`` in a data folder."""
     return read_parquet(spark, dataset_location(data_dir, name), DATASETS[name])
+
+
+def datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [dataset(spark, data_dir, name) for name in names]
+
+
+def dataset_locations(data_dir: str, *names: str) -> list[str]:
+    return [dataset_location(data_dir, name) for name in names]

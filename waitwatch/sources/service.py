@@ -33,7 +33,8 @@ def http_get(url: str, headers: Mapping[str, str]) -> bytes:
     """Fetch over HTTP, verifying certificates. URLs come from captured traffic, so other schemes are refused."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError("not an HTTP address")
-    with urllib.request.urlopen(urllib.request.Request(url, headers=dict(headers)), timeout=TIMEOUT_SECONDS) as response:
+    request = urllib.request.Request(url, headers=dict(headers))
+    with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as response:
         return response.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from waitwatch import schemas
 from waitwatch.schemas import ORDER_KEY
-from waitwatch.sources.table import Partitioning, Table
+from waitwatch.sources.table import Partitioning, Search, Table
 
 CATALOG_BUCKETS = 4
 ORDER_BUCKETS = 8
@@ -26,7 +26,7 @@ def history_table(spark: SparkSession, location: str) -> Table:
 
     An id normally starts with its run date, but imported rows are not trusted to follow that rule.
     """
-    partitioning = Partitioning.by_date("rundate", follows_key=False)
+    partitioning = Partitioning.by_date("rundate", search=Search.EVERYWHERE)
     return Table(spark, location, schemas.HISTORY, partitioning, key=["id"], sort_by=["form_key"])
 
 

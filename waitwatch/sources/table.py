@@ -1,6 +1,6 @@
-"""A partitioned Parquet table that can be changed by key.
+"""A partitioned table of plain files that can be changed by key.
 
-Plain Parquet has no ``MERGE``, so a change rewrites the partitions it touches, and only those, with
+Parquet has no ``MERGE``, so a change rewrites the partitions that lose rows, and only those, with
 Spark's dynamic partition overwrite. The new files are swapped in after every task has finished, so a
 failed task or a lost executor leaves the table as it was. The swap itself is not atomic: use one
 writer at a time.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,27 +20,33 @@ from waitwatch.operators import keyed
 from waitwatch.storage import Folder
 
 
+class Search(Enum):
+    """Where a change looks for the keys that it replaces, so as to leave all other partitions unwritten."""
+
+    # Keys are scattered by a hash, so a bulk change is bound to hit each partition that it could.
+    NOWHERE = auto()
+    # All versions of a key lie in the same partition.
+    OWN_PARTITION = auto()
+    EVERYWHERE = auto()
+
+
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is split into folders.
-
-    ``rule`` is a SQL expression over the table's columns that is never null. ``follows_key`` says that
-    all versions of a key get the same value, so that an upsert need not search for the rows it replaces.
-    """
+    """How a table is split into folders: by the value of ``rule``, a SQL expression that is never null."""
 
     name: str
     kind: T.DataType
     rule: str
-    follows_key: bool = True
+    search: Search = Search.OWN_PARTITION
 
     @classmethod
-    def by_date(cls, name: str, rule: str | None = None, follows_key: bool = True) -> Partitioning:
-        return cls(name, T.DateType(), rule or name, follows_key)
+    def by_date(cls, name: str, rule: str | None = None, search: Search = Search.OWN_PARTITION) -> Partitioning:
+        return cls(name, T.DateType(), rule or name, search)
 
     @classmethod
     def by_hash(cls, column: str, buckets: int) -> Partitioning:
         """The count is part of the folder names, so opening a table with another count fails."""
-        return cls(f"bucket_of_{buckets}", T.IntegerType(), f"pmod(hash({column}), {buckets})")
+        return cls(f"bucket_of_{buckets}", T.IntegerType(), f"pmod(hash({column}), {buckets})", Search.NOWHERE)
 
 
 @dataclass(frozen=True)
@@ -52,6 +59,13 @@ class Table:
     partitioning: Partitioning
     key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    format: str = "parquet"
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The schema as Spark finds it on disk, with the partition column last."""
+        data = [field for field in self.schema if field.name != self.partitioning.name]
+        return T.StructType([*data, T.StructField(self.partitioning.name, self.partitioning.kind)])
 
     def ensure(self) -> bool:
         """Create the table if it is absent, and tell whether it was. Existing rows are not touched."""
@@ -64,24 +78,27 @@ class Table:
         """The stored partitions. Fails if the folder holds anything else, so that it is not overwritten."""
         prefix = f"{self.partitioning.name}="
         names = Folder(self.spark, self.location).names()
-        foreign = [name for name in names if not name.startswith(prefix)]
-        if foreign:
+        if foreign := [name for name in names if not name.startswith(prefix)]:
             raise ValueError(f"{self.location} is not partitioned by {self.partitioning.name}: it holds {foreign[0]}")
         return {name.removeprefix(prefix) for name in names}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong."""
-        return {value for (value,) in rows.select(self._partition_text).distinct().dropna().collect()}
+        return {value for (value,) in rows.select(self._partition_text).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions; the files of other partitions are not even listed."""
         stored = self.partitions()
         wanted = stored if partitions is None else stored.intersection(partitions)
         if not wanted:
-            return self._conform(self.spark.range(0).select()).limit(0)
+            return self._no_rows()
         paths = [self.location] if wanted == stored else [self._folder_of(value) for value in sorted(wanted)]
-        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.location)
-        return reader.parquet(*paths).select(*self.schema.names)
+        rows = self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.location)
+        return rows.select(*self.schema.names)
+
+    def read_alongside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions to which ``rows`` belong."""
+        return self.read(self.partitions_of(rows)) if self.partitions() else self._no_rows()
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows without looking at keys. Columns that they lack are null.
@@ -89,35 +106,34 @@ class Table:
         Rows that already lie roughly by partition, as those of a log do, need no ``regroup`` and so no shuffle.
         """
         self.partitions()
-        self._writer(rows, regroup).mode("append").parquet(self.location)
+        self._writer(rows, regroup).save(self.location, self.format, "append")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, one per key, or let them replace stored rows whole.
 
-        ``rows`` is evaluated more than once, so pin it first if it is costly.
+        ``rows`` is evaluated more than once, so pin it first if it is costly or comes from this table.
         """
         self.merge(rows, displaced=rows)
 
-    def merge(self, rows: DataFrame, displaced: DataFrame) -> None:
-        """In one write, remove the keys of ``displaced`` and add ``rows``, whose keys must be among them."""
-        if not self.partitions():
-            self.append(rows)
-            return
-        touched = self.partitions_of(displaced) if self.partitioning.follows_key else self._partitions_for(displaced)
-        if not touched:
-            return
-        kept = keyed.without_keys(self.read(touched), displaced, self.key)
-        self.replace_partitions(touched, kept.unionByName(self._conform(rows)))
-
     def delete(self, keys: DataFrame) -> None:
-        """Remove the rows with these keys. Repeated, absent and null keys do no harm."""
-        self.merge(self.read(()), displaced=keys.select(*self.key).dropna().distinct())
+        """Remove the rows with these keys, which must determine their partition. Absent keys do no harm."""
+        self.merge(self._no_rows(), displaced=keys.select(*self.key).dropna().distinct())
 
     def delete_where(self, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true."""
-        touched = self.partitions_of(self.read().where(condition))
-        if touched:
-            self.replace_partitions(touched, self.read(touched).where(~condition.eqNullSafe(True)))
+        if losing := self.partitions_of(self.read().where(condition)):
+            self.replace_partitions(losing, self.read(losing).where(~condition.eqNullSafe(True)))
+
+    def merge(self, rows: DataFrame, displaced: DataFrame) -> None:
+        """Remove the keys of ``displaced`` and add ``rows``, whose keys must be among them."""
+        losing, only_growing = self._locate(displaced)
+        if not losing:
+            self.append(rows)
+            return
+        rows, appended = self._conform(rows), self._partition_text.isin(only_growing)
+        self.replace_partitions(losing, keyed.upsert(self.read(losing), rows.where(~appended), self.key, displaced))
+        if only_growing:
+            self.append(rows.where(appended))
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their own partitions and of ``partitions``.
@@ -125,20 +141,30 @@ class Table:
         They may be computed from the table itself.
         """
         old_files = {value: self._files_of(value) for value in self.partitions().intersection(partitions)}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
+        self._writer(rows).save(self.location, self.format, "overwrite", partitionOverwriteMode="dynamic")
         # Dynamic overwrite skips a partition that gets no rows, so its old files are still there.
-        for value in [value for value, files in old_files.items() if files == self._files_of(value)]:
-            self.read(()).drop(self.partitioning.name).write.mode("overwrite").parquet(self._folder_of(value))
-
-    @property
-    def stored_schema(self) -> T.StructType:
-        """The schema as Spark finds it on disk, with the partition column last."""
-        data = [field for field in self.schema if field.name != self.partitioning.name]
-        return T.StructType([*data, T.StructField(self.partitioning.name, self.partitioning.kind)])
+        for value, files in old_files.items():
+            if files == self._files_of(value):
+                nothing = self._no_rows().drop(self.partitioning.name)
+                nothing.write.save(self._folder_of(value), self.format, "overwrite")
+
+    def _locate(self, keys: DataFrame) -> tuple[set[str], set[str]]:
+        """The stored partitions that may hold one of ``keys``, and the other stored ones to which some belong."""
+        stored, search = self.partitions(), self.partitioning.search
+        if not stored:
+            return set(), set()
+        if search is Search.NOWHERE:
+            return stored & self.partitions_of(keys), set()
+        leading = F.col(self.key[0])
+        own, lowest, highest = keys.agg(F.collect_set(self._partition_text), F.min(leading), F.max(leading)).first()
+        # The range of the keys is pushed to Parquet, so of most files only the footer is read.
+        candidates = self.read(stored if search is Search.EVERYWHERE else own).where(leading.between(lowest, highest))
+        holding = self.partitions_of(candidates.join(keys, list(self.key), "left_semi"))
+        return holding, stored.intersection(own) - holding
 
     @property
     def _partition_text(self) -> Column:
-        return F.expr(self.partitioning.rule).cast("string").alias("partition")
+        return F.expr(self.partitioning.rule).cast("string")
 
     def _folder_of(self, partition: str) -> str:
         return f"{self.location}/{self.partitioning.name}={partition}"
@@ -146,18 +172,8 @@ class Table:
     def _files_of(self, partition: str) -> list[str]:
         return Folder(self.spark, self._folder_of(partition)).names()
 
-    def _partitions_for(self, rows: DataFrame) -> set[str]:
-        """The partitions of ``rows``, and any others that hold one of their keys.
-
-        The search pushes the range of the keys to Parquet, so of most files only the footer is read.
-        """
-        leading = F.col(self.key[0])
-        own, lowest, highest = rows.agg(F.collect_set(self._partition_text), F.min(leading), F.max(leading)).first()
-        others = self.partitions().difference(own)
-        if not own or not others:
-            return set(own)
-        candidates = self.read(others).where(leading.between(lowest, highest))
-        return self.partitions_of(candidates.join(rows, list(self.key), "left_semi")).union(own)
+    def _no_rows(self) -> DataFrame:
+        return self._conform(self.spark.range(0).select()).limit(0)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns and types."""

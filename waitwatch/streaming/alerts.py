@@ -60,5 +60,6 @@ def watch_changes(
         closings.replace_partitions(months, notable.where("closes"))
         alerts.replace_partitions(months, notable.where(is_alert))
 
-    drain(readings(stream_parquet(spark, observations_location, OBSERVATIONS, files_per_batch)), state_location, refresh)
+    observations = stream_parquet(spark, observations_location, OBSERVATIONS, files_per_batch)
+    drain(readings(observations), state_location, refresh)
     return alerts.read()

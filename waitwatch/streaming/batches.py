@@ -35,7 +35,10 @@ def enter(batch: DataFrame, ledger: Table) -> set[str]:
 def maintain(
     stream: DataFrame, state_location: str, ledger: Table, view: Table, compute: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Keep ``view`` equal to ``compute`` of all rows so far, where each of its partitions depends on one of the ledger's."""
+    """Keep ``view`` equal to ``compute`` of all rows so far.
+
+    Each partition of the view must depend only on the ledger's partition of the same name.
+    """
 
     def refresh(batch: DataFrame) -> None:
         touched = enter(batch, ledger)

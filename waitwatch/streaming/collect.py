@@ -31,7 +31,7 @@ def collect_incrementally(
 
     def collect(payloads: DataFrame) -> None:
         observations = observations_from_payloads(payloads, read_options(spark, catalog_location))
-        stored = history.read(history.partitions_of(payloads))
+        stored = history.read_alongside(payloads)
         written.append(record(spark, not_superseded(observations, stored), history_location, rejects_location))
 
     drain(stream_parquet(spark, payloads_location, schemas.PAYLOADS, files_per_batch), state_location, collect)

@@ -108,14 +108,14 @@ def fallback_matches(candidates: DataFrame) -> DataFrame:
 
     A page is offered only to the time slots that it can reach, so few of the pairs examined are thrown away.
     """
-    distinct, fetched_at, reach = candidates.distinct(), F.col("fetched_at"), F.lit(FALLBACK_REACH)
+    fetched_at, slot, reach = F.col("fetched_at"), F.col("slot"), F.lit(FALLBACK_REACH)
     key = ["option_id", "rundate"]
-    failures = distinct.where(~F.col("is_page")).select(
-        *key, F.col("seq").alias("api_seq"), fetched_at.alias("failed_at"), time_slot(fetched_at, FALLBACK_REACH).alias("slot")
+    slotted = candidates.distinct().withColumn("slot", time_slot(fetched_at, FALLBACK_REACH))
+    failures = slotted.where(~F.col("is_page")).select(
+        *key, slot, F.col("seq").alias("api_seq"), fetched_at.alias("failed_at")
     )
-    own_slot = time_slot(fetched_at, FALLBACK_REACH)
-    pages = distinct.where("is_page").select(
-        *key, F.col("seq").alias("page_seq"), fetched_at, F.explode(F.sequence(own_slot - 1, own_slot + 1)).alias("slot")
+    pages = slotted.where("is_page").select(
+        *key, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"), F.col("seq").alias("page_seq"), fetched_at
     )
     in_reach = F.col("failed_at").between(fetched_at - reach, fetched_at + reach)
     return fan_out_join(failures, pages, [*key, "slot"], "api_seq", "left", in_reach).select(*_MATCHES.names)
