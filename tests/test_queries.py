@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql, connect
+from tests.settings import AS_IF_LARGE, changed_settings
 from waitwatch.queries import all_queries, equivalent_sql
 
 QUERIES = all_queries()
@@ -38,9 +41,33 @@ ORDERED_BY = {
 }
 
 
-def plan_of(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
-    result.explain("formatted")
-    return capsys.readouterr().out
+def plan_of(result: DataFrame) -> str:
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``check`` for the query of each selected test that uses the fixture. One small query keeps one core busy."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def ordinary_runs(spark, small_dir, request):
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, small_dir), equivalent_sql(name), small_dir)
+
+    return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(spark, odd_dir, request):
+    def check(name):
+        result = QUERIES[name](spark, odd_dir)
+        return plan_of(result), assert_matches_sql(result, equivalent_sql(name), odd_dir)
+
+    with changed_settings(spark, AS_IF_LARGE):
+        return side_by_side(request, check)
 
 
 def test_no_query_goes_untested():
@@ -48,18 +75,17 @@ def test_no_query_goes_untested():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_ordinary_data(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), equivalent_sql(name), small_dir)
+def test_matches_sql_on_ordinary_data(ordinary_runs, name):
+    ordinary_runs[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_data_with_a_plan_that_scales(spark, odd_dir, as_if_large, capsys, name):
-    result = QUERIES[name](spark, odd_dir)
-    plan = plan_of(result, capsys)
+def test_matches_sql_on_odd_data_with_a_plan_that_scales(odd_runs, name):
+    plan, row_count = odd_runs[name].result()
+    assert row_count > 0
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     # The only forced broadcast is that of a running aggregate's carry, which has one row per partition.
     assert all("[_part#" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
-    assert assert_matches_sql(result, equivalent_sql(name), odd_dir) > 0
 
 
 @pytest.mark.parametrize("name", ORDERED_BY)
@@ -79,8 +105,8 @@ def test_rows_come_in_order(spark, odd_dir, as_if_large, name):
         ("point_lookup", "EqualTo(request_kind,read)", "order_items"),
     ],
 )
-def test_filters_and_projections_reach_the_scan(spark, small_dir, capsys, name, pushed, unread):
-    plan = plan_of(QUERIES[name](spark, small_dir), capsys)
+def test_filters_and_projections_reach_the_scan(spark, small_dir, name, pushed, unread):
+    plan = plan_of(QUERIES[name](spark, small_dir))
     assert pushed in plan
     assert not any(unread in schema for schema in re.findall("ReadSchema: .*", plan))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from waitwatch.operators.keyed import without_keys
 from waitwatch.plans import order_requests as plans
-from waitwatch.plans.orders import flat_documents, is_expired, malformed_documents
+from waitwatch.plans.orders import flat_documents, is_expired, parsed_documents
 from waitwatch.sources.stores import outcomes_table, quarantine_table
 from waitwatch.sources.table import Table
 from waitwatch.storage import pin
@@ -109,5 +109,6 @@ def expire_orders(orders: Table, clock: datetime.datetime) -> Retention:
 
 def flatten_documents(requests: DataFrame, quarantine_location: str) -> DataFrame:
     """The requests' JSON orders as typed columns. Documents that are not JSON objects are set aside."""
-    _quarantine(malformed_documents(requests), quarantine_location)
-    return flat_documents(requests)
+    parsed = pin(parsed_documents(requests))
+    _quarantine(parsed.where(F.col("parsed").isNull()), quarantine_location)
+    return flat_documents(parsed)

@@ -134,8 +134,8 @@ def hierarchy_counts(options: DataFrame) -> DataFrame:
     def counts(level: str, scope: list[str]) -> DataFrame:
         return triples.groupBy(*scope).agg(
             F.lit(level).alias("level"),
-            (F.lit(1).cast("long") if scope else F.count_distinct("form_key")).alias("forms"),
-            (F.lit(1).cast("long") if scope == CATEGORY else F.count_distinct(*CATEGORY)).alias("categories"),
+            F.count_distinct("form_key").alias("forms"),
+            F.count_distinct(*CATEGORY).alias("categories"),
             F.count_distinct("office_key").alias("offices"),
             F.zeroifnull(F.sum("count")).alias("option_count"),
         )

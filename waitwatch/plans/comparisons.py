@@ -12,19 +12,19 @@ from waitwatch.functions.dates import month_start
 from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import top_per_key
 from waitwatch.operators.ordered import running_before
-from waitwatch.plans.points import daily_points, last_run_date, latest_point, latest_points, readings
+from waitwatch.plans.points import last_run_date, latest_point, latest_points, readings
 from waitwatch.schemas import CATEGORY, SERIES
 from waitwatch.storage import pin
 
 FRESH_DAYS = 7
 
 
-def monthly_rollup(observations: DataFrame) -> DataFrame:
+def monthly_rollup(points: DataFrame) -> DataFrame:
     """Count, mean and range of each month's points per series, per category, per form and overall.
 
     The levels are built from one row per series and month, so the points are not copied once per level.
     """
-    per_series = daily_points(observations).groupBy(month_start("rundate").alias("month_start"), *SERIES).agg(
+    per_series = points.groupBy(month_start("rundate").alias("month_start"), *SERIES).agg(
         F.count("*").alias("points"),
         F.sum("time_val").alias("total"),
         F.min("time_val").alias("min_val"),

@@ -23,23 +23,19 @@ def with_parsed_doc(requests: DataFrame) -> DataFrame:
     return with_json_object(requests, F.col("doc"), "parsed")
 
 
-def _distinct_documents(requests: DataFrame, *columns: str) -> DataFrame:
-    return with_parsed_doc(requests.where(F.col("doc").isNotNull()).select("seq", *columns, "doc").distinct())
+def parsed_documents(requests: DataFrame) -> DataFrame:
+    """Each request that carries a ``doc`` once, ``with_parsed_doc``. The text is kept only if it is malformed."""
+    parsed = with_parsed_doc(requests.where(F.col("doc").isNotNull()).distinct())
+    return parsed.withColumn("doc", F.when(F.col("parsed").isNull(), F.col("doc")))
 
 
-def flat_documents(requests: DataFrame) -> DataFrame:
-    """Each request's JSON order as typed columns, with nested objects flattened and the items kept whole."""
-    wellformed = _distinct_documents(requests).where(F.col("parsed").isNotNull())
+def flat_documents(parsed: DataFrame) -> DataFrame:
+    """The well-formed ``parsed_documents`` as typed columns, with nested objects flattened and items kept whole."""
+    wellformed = parsed.where(F.col("parsed").isNotNull())
     typed = wellformed.select("seq", as_type(F.col("parsed"), ORDER_JSON).alias("order")).select("seq", "order.*")
     return flatten(typed.withColumnsRenamed(COLUMN_OF_KEY))
 
 
-def malformed_documents(requests: DataFrame) -> DataFrame:
-    """The requests that carry a ``doc`` which is not a JSON object."""
-    documents = _distinct_documents(requests, "request_kind", *ORDER_KEY, "requested_at")
-    return documents.where(F.col("parsed").isNull()).drop("parsed")
-
-
 def requested_orders(requests: DataFrame) -> DataFrame:
     """The document that each request carries, as a row of the order table under the request's own key."""
     undeclared = F.map_filter(members("parsed"), lambda name, _: ~name.isin(ORDER_JSON.names))
@@ -57,7 +53,7 @@ def all_items(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """The items of stored and of incoming orders under one schema. ``seq`` is null for stored ones."""
     stored = orders.select(*ORDER_KEY, F.posexplode("order_items").alias("index", "item"))
     incoming = (
-        _distinct_documents(requests, *ORDER_KEY)
+        parsed_documents(requests)
         .select(*ORDER_KEY, "seq", F.posexplode(elements("parsed", "$.items")).alias("index", "item"))
         .withColumn("item", as_type(F.col("item"), ORDER_ITEM))
     )

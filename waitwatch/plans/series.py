@@ -1,4 +1,7 @@
-"""How each series develops over time."""
+"""How each series develops over time.
+
+Most functions take ``points.daily_points``, so that a job which needs several of them reduces the history once.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +11,14 @@ from pyspark.sql import functions as F
 from waitwatch.functions.dates import month_start
 from waitwatch.functions.numbers import median_of_sorted
 from waitwatch.functions.scores import POINTS_FOR_VERDICT, verdict
-from waitwatch.plans.points import along_series, daily_points, last_run_date, latest_point, readings
+from waitwatch.plans.points import along_series, latest_point, readings
 from waitwatch.schemas import SERIES
 
 
-def _period_ends(observations: DataFrame) -> DataFrame:
+def _period_ends(points: DataFrame) -> DataFrame:
     """The last point of each run of equal values, with its ``position`` and the date that ``follows``."""
     days = along_series()
-    points = daily_points(observations).withColumns(
+    linked = points.withColumns(
         {
             "position": F.row_number().over(days),
             "first_date": F.first("rundate").over(days.rowsBetween(Window.unboundedPreceding, 0)),
@@ -23,13 +26,13 @@ def _period_ends(observations: DataFrame) -> DataFrame:
             "next_val": F.lead("time_val").over(days),
         }
     )
-    return points.where(~F.col("time_val").eqNullSafe(F.col("next_val")))
+    return linked.where(~F.col("time_val").eqNullSafe(F.col("next_val")))
 
 
-def value_periods(observations: DataFrame) -> DataFrame:
+def value_periods(points: DataFrame) -> DataFrame:
     """One row per run of successive points with the same value. Days without a point do not end a run."""
     days = along_series()
-    return _period_ends(observations).select(
+    return _period_ends(points).select(
         *SERIES,
         F.coalesce(F.lag("follows").over(days), "first_date").alias("valid_from"),
         F.col("rundate").alias("last_seen"),
@@ -39,35 +42,36 @@ def value_periods(observations: DataFrame) -> DataFrame:
     )
 
 
-def current_board(observations: DataFrame) -> DataFrame:
-    """Each series' latest time, its age, and the last point that had another value."""
+def current_board(points: DataFrame, today: Column) -> DataFrame:
+    """Each series' latest time, its age ``today``, and the last point that had another value."""
     days = along_series()
-    ends = _period_ends(observations).withColumns(
+    ends = _period_ends(points).withColumns(
         {"previous_val": F.lag("time_val").over(days), "previous_date": F.lag("rundate").over(days)}
     )
     return ends.where(F.col("follows").isNull()).select(
         *SERIES,
         "rundate",
         "time_val",
-        F.datediff(last_run_date(observations), "rundate").alias("age_days"),
+        F.datediff(today, "rundate").alias("age_days"),
         "previous_val",
         "previous_date",
     )
 
 
-def filled_days(observations: DataFrame, carry_days: int = 7) -> DataFrame:
-    """A value for every day that is at most ``carry_days`` after a point, up to the last run date."""
+def filled_days(points: DataFrame, today: Column, carry_days: int = 7) -> DataFrame:
+    """A value for every day that is at most ``carry_days`` after a point, up to ``today``."""
     until_next = F.datediff(F.lead("rundate").over(along_series()), "rundate") - 1
-    points = daily_points(observations).withColumn("until_next", until_next)
-    reach = F.least(F.lit(carry_days), F.col("until_next"), F.datediff(last_run_date(observations), "rundate"))
-    days = points.withColumn("reach", reach).withColumn("stale_days", F.explode(F.sequence(F.lit(0), "reach")))
+    spaced = points.withColumn("until_next", until_next)
+    reach = F.least(F.lit(carry_days), F.col("until_next"), F.datediff(today, "rundate"))
+    reaching = spaced.withColumn("reach", reach).where(F.col("reach") >= 0)
+    days = reaching.withColumn("stale_days", F.explode(F.sequence(F.lit(0), "reach")))
     return days.select(*SERIES, F.date_add("rundate", "stale_days").alias("rundate"), "time_val", "stale_days")
 
 
-def rolling_summary(observations: DataFrame, days: int = 30) -> DataFrame:
+def rolling_summary(points: DataFrame, days: int = 30) -> DataFrame:
     """For every point, the count, mean and range of its series over the trailing ``days`` calendar days."""
     trailing = along_series().rangeBetween(1 - days, 0)
-    return daily_points(observations).withColumns(
+    return points.withColumns(
         {
             "points": F.count("*").over(trailing),
             "mean_val": F.avg("time_val").over(trailing),
@@ -95,12 +99,12 @@ def monthly_verdicts(observations: DataFrame) -> DataFrame:
     return latest.drop("next_month").withColumn("verdict", verdict(F.col("previous_val"), F.col("last_val")))
 
 
-def linear_trends(observations: DataFrame, least_points: int = 3) -> DataFrame:
+def linear_trends(points: DataFrame, least_points: int = 3) -> DataFrame:
     """The least-squares line of each series against calendar days, and its height on the last day."""
     day, value = F.unix_date("rundate"), F.col("time_val")
     # Merging partial means leaves a trace of floating-point noise, which must not tilt a flat line.
     slope = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.regr_slope(value, day))
-    trends = daily_points(observations).groupBy(*SERIES).agg(
+    trends = points.groupBy(*SERIES).agg(
         F.count("*").alias("points"),
         F.min("rundate").alias("first_date"),
         F.max("rundate").alias("last_date"),
@@ -110,12 +114,12 @@ def linear_trends(observations: DataFrame, least_points: int = 3) -> DataFrame:
     return trends.where(F.col("points") >= least_points)
 
 
-def spikes(observations: DataFrame, days: int = 7, factor: float = 3.0, least_neighbours: int = 5) -> DataFrame:
+def spikes(points: DataFrame, days: int = 7, factor: float = 3.0, least_neighbours: int = 5) -> DataFrame:
     """Points over ``factor`` times, or under one ``factor``-th of, the median of their neighbours in time."""
     value, median = F.col("time_val"), F.col("median_val")
     before = F.collect_list(value).over(along_series().rangeBetween(-days, -1))
     after = F.collect_list(value).over(along_series().rangeBetween(1, days))
-    surrounded = daily_points(observations).withColumn("around", F.sort_array(F.concat(before, after)))
+    surrounded = points.withColumn("around", F.sort_array(F.concat(before, after)))
     compared = surrounded.withColumns(
         {"median_val": median_of_sorted(F.col("around")), "neighbours": F.size("around").cast("long")}
     ).drop("around")

@@ -11,7 +11,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.plans.points import daily_points
 from waitwatch.schemas import SERIES
 
 # The code below travels with each task, so executors do not need the package installed.
@@ -45,8 +44,8 @@ def kept_positions(days: Sequence[int], values: Sequence[float], tolerance: floa
     return kept
 
 
-def thinned(observations: DataFrame, tolerance: float = 0.25) -> DataFrame:
-    """The points of each series whose connecting lines pass all its other points within ``tolerance`` months."""
+def thinned(points: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Those daily points of each series whose connecting lines pass all the others within ``tolerance`` months."""
 
     @F.arrow_udf("array<int>")
     def choose(days: pa.Array, values: pa.Array) -> pa.Array:
@@ -54,7 +53,7 @@ def thinned(observations: DataFrame, tolerance: float = 0.25) -> DataFrame:
         return pa.array([kept_positions(x.tolist(), y.tolist(), tolerance) for x, y in lines], pa.list_(pa.int32()))
 
     point = F.struct(F.unix_date("rundate").alias("day"), "time_val")
-    lines = daily_points(observations).groupBy(*SERIES).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    lines = points.groupBy(*SERIES).agg(F.sort_array(F.collect_list(point)).alias("points"))
     chosen = lines.withColumn("kept", choose("points.day", "points.time_val"))
     kept = chosen.select(*SERIES, F.inline(F.transform("kept", lambda position: F.get("points", position))))
     return kept.select(*SERIES, F.date_from_unix_date("day").alias("rundate"), "time_val")

@@ -7,29 +7,36 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch.plans import comparisons, lineage, series, thinning
+from waitwatch.plans.points import daily_points, last_run_date
 from waitwatch.sources.datasets import dataset
 
 MOVERS_PERIOD = (datetime.date(2024, 3, 31), datetime.date(2024, 4, 30))
 
 
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_points(dataset(spark, data_dir, "observations"))
+
+
 def latest_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known time of every series, and what it was before its last change."""
-    return series.current_board(dataset(spark, data_dir, "observations"))
+    observations = dataset(spark, data_dir, "observations")
+    return series.current_board(daily_points(observations), today=last_run_date(observations))
 
 
 def value_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which a published time stayed the same."""
-    return series.value_periods(dataset(spark, data_dir, "observations"))
+    return series.value_periods(_points(spark, data_dir))
 
 
 def filled_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A value for every day, carrying the last known time over gaps of up to a week."""
-    return series.filled_days(dataset(spark, data_dir, "observations"))
+    observations = dataset(spark, data_dir, "observations")
+    return series.filled_days(daily_points(observations), today=last_run_date(observations))
 
 
 def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with the mean and range of its series over the trailing 30 days."""
-    return series.rolling_summary(dataset(spark, data_dir, "observations"))
+    return series.rolling_summary(_points(spark, data_dir))
 
 
 def duration_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,22 +46,22 @@ def duration_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each series' wait grows or shrinks."""
-    return series.linear_trends(dataset(spark, data_dir, "observations"))
+    return series.linear_trends(_points(spark, data_dir))
 
 
 def duration_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolated implausible times, such as a misplaced decimal point."""
-    return series.spikes(dataset(spark, data_dir, "observations"))
+    return series.spikes(_points(spark, data_dir))
 
 
 def series_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few points of each series that draw it to within a quarter of a month."""
-    return thinning.thinned(dataset(spark, data_dir, "observations"))
+    return thinning.thinned(_points(spark, data_dir))
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly summaries for every series, category and form, and overall."""
-    return comparisons.monthly_rollup(dataset(spark, data_dir, "observations"))
+    return comparisons.monthly_rollup(_points(spark, data_dir))
 
 
 def office_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

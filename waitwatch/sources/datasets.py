@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from waitwatch import schemas
 from waitwatch.session import tune
-from waitwatch.storage import Folder
+from waitwatch.storage import Location
 
 # The datasets of a data folder, each stored as `<name>.parquet`.
 DATASETS = {
@@ -39,7 +39,7 @@ def stream_parquet(
     reader = tune(spark).readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Folder(spark, location).is_file():
+    if Location(spark, location).is_file():
         # The file source wants a folder or a glob, so the name becomes a glob that matches only itself.
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"

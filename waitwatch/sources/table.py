@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waitwatch.operators import keyed
-from waitwatch.storage import Folder
+from waitwatch.storage import Location
 
 
 class Search(Enum):
@@ -69,15 +69,15 @@ class Table:
 
     def ensure(self) -> bool:
         """Create the table if it is absent, and tell whether it was. Existing rows are not touched."""
-        folder = Folder(self.spark, self.location)
+        folder = Location(self.spark, self.location)
         created = not folder.exists()
-        folder.create()
+        folder.create_folder()
         return created
 
     def partitions(self) -> set[str]:
         """The stored partitions. Fails if the folder holds anything else, so that it is not overwritten."""
         prefix = f"{self.partitioning.name}="
-        names = Folder(self.spark, self.location).names()
+        names = list(Location(self.spark, self.location).names())
         if foreign := [name for name in names if not name.startswith(prefix)]:
             raise ValueError(f"{self.location} is not partitioned by {self.partitioning.name}: it holds {foreign[0]}")
         return {name.removeprefix(prefix) for name in names}
@@ -140,11 +140,11 @@ class Table:
 
         They may be computed from the table itself.
         """
-        old_files = {value: self._files_of(value) for value in self.partitions().intersection(partitions)}
+        old_files = {value: self._some_file_of(value) for value in self.partitions().intersection(partitions)}
         self._writer(rows).save(self.location, self.format, "overwrite", partitionOverwriteMode="dynamic")
         # Dynamic overwrite skips a partition that gets no rows, so its old files are still there.
-        for value, files in old_files.items():
-            if files == self._files_of(value):
+        for value, old_file in old_files.items():
+            if old_file is not None and old_file.exists():
                 nothing = self._no_rows().drop(self.partitioning.name)
                 nothing.write.save(self._folder_of(value), self.format, "overwrite")
 
@@ -169,8 +169,10 @@ class Table:
     def _folder_of(self, partition: str) -> str:
         return f"{self.location}/{self.partitioning.name}={partition}"
 
-    def _files_of(self, partition: str) -> list[str]:
-        return Folder(self.spark, self._folder_of(partition)).names()
+    def _some_file_of(self, partition: str) -> Location | None:
+        folder = self._folder_of(partition)
+        name = next(Location(self.spark, folder).names(), None)
+        return None if name is None else Location(self.spark, f"{folder}/{name}")
 
     def _no_rows(self) -> DataFrame:
         return self._conform(self.spark.range(0).select()).limit(0)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,11 @@ from waitwatch.session import is_single_machine
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-class Folder:
-    """A location on any file system that Spark can reach."""
+class Location:
+    """A file or folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_type(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -29,19 +29,18 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path)
+    def names(self) -> Iterator[str]:
+        """The entries of a folder that Spark would read, so not those that start with a dot or an underscore."""
+        entries = self._fs.listStatus(self._path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith((".", "_")))
 
-    def names(self) -> list[str]:
-        """The entries that Spark would read, so not those that start with a dot or an underscore."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
 
     def create_scratch(self, prefix: str) -> str:
         """Create a subfolder with a unique name, which is removed when the application ends."""
-        scratch = self._path_type(self._path, f"{prefix}-{uuid.uuid4().hex}")
+        scratch = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(scratch)
         self._fs.deleteOnExit(scratch)
         return scratch.toString()
@@ -66,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_scratch(f"waitwatch-{purpose}")
+    return Location(spark, shared_folder(spark)).create_scratch(f"waitwatch-{purpose}")
 
 
 def pin(rows: DataFrame) -> DataFrame:
