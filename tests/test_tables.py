@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.rows import MAY_1, files, frame, observation, order
+from tests.rows import MAY_1, files, frame, observation, order, write
 from waitwatch import storage
 from waitwatch.schemas import OBSERVATIONS, ORDERS
 from waitwatch.sources.relational import read_query
@@ -81,6 +81,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, history):
     assert values(history) == before
 
 
+def test_what_a_killed_write_left_behind_is_never_published(spark, history):
+    new = [observation(MAY_3, 1, 3.0)]
+    finished_task = Path(history.location) / "_temporary" / "0" / "task_202405030500_0001_m_000000"
+    write(finished_task / f"rundate={MAY_3}" / "part-00000.parquet", OBSERVATIONS, new)
+    history.upsert(frame(spark, OBSERVATIONS, new))
+    assert history.read([str(MAY_3)]).count() == 1
+
+
 def test_a_folder_with_other_content_is_never_written(spark, tmp_path):
     order_table(spark, str(tmp_path), buckets=2).append(frame(spark, ORDERS, [order("acct-1", "ord-1")]))
     with pytest.raises(ValueError, match="not partitioned by bucket_of_3"):

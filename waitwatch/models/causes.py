@@ -37,13 +37,14 @@ NO_TEXT = "no text"
 
 LEAST_SHARED_WORDS = 3
 
+_LOOSE_ACCENT = r"\p{InCombiningDiacriticalMarks}"
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1]
 
 
 def wording(message: Column | str) -> Column:
     """A message's words in lower case and without accents, separated by single spaces."""
     plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-    folded = F.regexp_replace(F.translate(F.lower(message), "".join(_ACCENTED), plain), r"[̀-ͯ]", "")
+    folded = F.regexp_replace(F.translate(F.lower(message), "".join(_ACCENTED), plain), _LOOSE_ACCENT, "")
     return F.trim(F.regexp_replace(folded, r"[^\p{L}\p{M}]+", " "))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.operators.joins import lookup_join
-from waitwatch.storage import stage
+from waitwatch.storage import pin, stage
 
 # A task that merges links hands on what it has once it knows this many nodes, which bounds its memory.
 NODES_PER_MERGE = 1_000_000
@@ -59,7 +59,7 @@ def components(links: DataFrame, one: str, other: str, capacity: int = NODES_PER
         current = stage(_merge_within_partitions(current.distinct(), capacity))
         lowest = current.groupBy(node).agg(F.min(root).alias("lowest"))
         own = lookup_join(current, lowest, ["node"])
-        both = lookup_join(own, lowest.toDF("root", "lowest_of_root"), ["root"])
+        both = pin(lookup_join(own, lowest.toDF("root", "lowest_of_root"), ["root"]))
         if both.where((root != F.col("lowest")) | (root != F.col("lowest_of_root"))).isEmpty():
             return lowest.toDF("node", "root")
         # Large star: move each link to the smallest neighbour of its target.

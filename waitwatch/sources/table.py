@@ -8,6 +8,7 @@ writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -191,4 +192,7 @@ class Table:
         if regroup:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             placed = placed.hint("rebalance", column)
-        return placed.sortWithinPartitions(column, *self.sort_by).write.partitionBy(column)
+        writer = placed.sortWithinPartitions(column, *self.sort_by).write.partitionBy(column)
+        # Hadoop publishes all finished tasks that it finds under an attempt id, which is normally always 0.
+        # With an id of its own, a write cannot pick up what a killed one left behind and so double its rows.
+        return writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
