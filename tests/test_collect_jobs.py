@@ -46,7 +46,7 @@ def test_a_restart_fetches_only_what_is_missing_and_lands_no_option_twice(spark,
     assert first == [("fetched", " é "), failed, failed, ("fetched", ""), no_url]
     assert ingest({"good": "changed", "flaky": "now"}) == [first[0], ("fetched", "now"), *first[2:]]
     assert ingest({"good": "changed"}, refetch=True) == [("fetched", "changed"), failed, failed, failed, no_url]
-    assert [folder.name for folder in (tmp_path / "responses").glob("rundate=*")] == [f"rundate={MAY_1}"]
+    assert [folder.name for folder in (tmp_path / "responses").glob("*=*")] == [f"response_rundate={MAY_1}"]
 
 
 def test_a_daily_run_records_every_option_and_a_rerun_repairs_rejects(spark, catalog, tmp_path):

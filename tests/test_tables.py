@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.rows import MAY_1, files, frame, observation, order, write
 from waitwatch import storage
+from waitwatch.jobs.exports import export_rejects
+from waitwatch.jobs.orders import expire_orders
 from waitwatch.schemas import OBSERVATIONS, ORDERS
 from waitwatch.sources.relational import read_query
 from waitwatch.sources.sql import SetUp, ensure_registered, run_sql
@@ -91,10 +93,22 @@ def test_what_a_killed_write_left_behind_is_never_published(spark, history):
 
 def test_a_folder_with_other_content_is_never_written(spark, tmp_path):
     order_table(spark, str(tmp_path), buckets=2).append(frame(spark, ORDERS, [order("acct-1", "ord-1")]))
-    with pytest.raises(ValueError, match="not partitioned by bucket_of_3"):
+    with pytest.raises(ValueError, match="not partitioned by partition_key_bucket_of_3"):
         order_table(spark, str(tmp_path), buckets=3).upsert(frame(spark, ORDERS, [order("acct-1", "ord-1")]))
 
 
+def test_the_history_is_not_mistaken_for_the_list_of_rejects(history):
+    before = values(history)
+    with pytest.raises(ValueError, match="it holds rundate="):
+        export_rejects(history.read(), history.location)
+    assert values(history) == before
+
+
+def test_a_job_that_needs_a_table_fails_on_a_mistyped_location(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="typo"):
+        expire_orders(order_table(spark, str(tmp_path / "typo")), datetime.datetime(2024, 5, 15))
+
+
 def test_setting_up_twice_creates_then_finds(spark, history, tmp_path):
     arguments = (history, "set_up_twice", "history", str(tmp_path / "it's here"))
     assert ensure_registered(*arguments) == SetUp(database_created=True, table_created=True)

@@ -66,7 +66,7 @@ ARGUMENTS = {
     "--collection": _repeated("NAME=LOCATION", "Parquet that the statement may name", _pair),
     "--parameter": _repeated("NAME=VALUE", "the value of a :name marker", _pair),
     "--buckets": {"type": int, "default": stores.ORDER_BUCKETS, "help": "partitions of the order table"},
-    "--clock": {"type": datetime.datetime.fromisoformat, "help": "the time that counts as now"},
+    "--clock": {"type": datetime.datetime.fromisoformat, "help": "the time, without a zone, that counts as now"},
     "--connections": {"type": int, "help": "requests in flight at once; default: one per core"},
     "--date": {"type": datetime.date.fromisoformat, "help": "run date, as YYYY-MM-DD"},
     "--form": {"help": "a whole form label"},

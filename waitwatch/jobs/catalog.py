@@ -58,6 +58,7 @@ def refresh_catalog(spark: SparkSession, pages_location: str, catalog_location:
 def enrich_urls(spark: SparkSession, capture_location: str, catalog_location: str) -> int:
     """Give each option the URL of its last captured request, and return how many options had one."""
     catalog = catalog_table(spark, catalog_location)
+    catalog.require()
     captured = read_parquet(spark, capture_location, schemas.CAPTURED_REQUESTS)
     enriched = pin(plans.options_with_captured_urls(catalog.read(), captured))
     catalog.upsert(enriched)

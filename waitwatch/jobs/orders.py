@@ -84,6 +84,7 @@ def put_orders(orders: Table, requests: DataFrame, quarantine_location: str) ->
 
 def modify_orders(orders: Table, requests: DataFrame) -> Modification:
     """Apply the ``replace`` and ``upsert`` requests. A rerun changes nothing."""
+    orders.require()
     missing = _report_missing(plans.of_kind(requests, *plans.MODIFYING), orders)
     changed = pin(plans.with_changes(requests, orders.read()))
     orders.upsert(changed)
@@ -92,6 +93,7 @@ def modify_orders(orders: Table, requests: DataFrame) -> Modification:
 
 def delete_orders(orders: Table, requests: DataFrame) -> DataFrame:
     """Apply the ``delete`` requests, and return those whose document was missing."""
+    orders.require()
     deletes = plans.of_kind(requests, plans.DELETE)
     missing = _report_missing(deletes, orders)
     orders.delete(deletes)
@@ -100,6 +102,7 @@ def delete_orders(orders: Table, requests: DataFrame) -> DataFrame:
 
 def expire_orders(orders: Table, clock: datetime.datetime) -> Retention:
     """Remove the documents whose time to live has run out at ``clock``. Buckets without any are not rewritten."""
+    orders.require()
     expired = is_expired(clock)
     retention = Retention(*orders.read().agg(F.count_if(~expired), F.count_if(expired)).first())
     orders.delete_where(expired)

@@ -12,6 +12,7 @@ from waitwatch.functions.dates import month_start
 from waitwatch.operators.ordered import number_rows
 from waitwatch.plans.points import daily_points
 from waitwatch.schemas import SERIES
+from waitwatch.storage import pin
 
 Centres = list[list[float]]
 
@@ -55,6 +56,36 @@ def _mean_profile(length: int) -> Column:
     return F.array(*(F.avg(F.get("profile", index)) for index in range(length))).alias("mean")
 
 
+def _measure(rows: DataFrame, centres: Centres, previous: Centres) -> tuple[dict[int, list[float]], int]:
+    """The mean of each cluster in use, and how many rows have left the cluster that ``previous`` gave them."""
+    measured = rows.withColumns({"now": _distances(centres), "before": _distances(previous)})
+    now = F.col("now")
+    moved = F.get(now, _nearest(F.col("before"))) - F.array_min(now) > _NOISE
+    clusters = measured.groupBy(_nearest(now)).agg(_mean_profile(len(centres[0])), F.count_if(moved)).collect()
+    return {index: mean for index, mean, _ in clusters}, sum(movers for _, _, movers in clusters)
+
+
+def _worst_served(rows: DataFrame, centres: Centres) -> list[float] | None:
+    """The profile farthest from its nearest centre, or None if every profile lies on one."""
+    distance = F.array_min(_distances(centres))
+    (farthest,) = rows.where(distance > _NOISE).agg(F.max(F.struct(distance, "profile"))["profile"]).first()
+    return farthest
+
+
+def _settle(rows: DataFrame, centres: Centres, movers_allowed: float) -> Centres:
+    """Lloyd's iteration. A centre that attracts no row is moved to the profile that is served worst."""
+    previous = None
+    while True:
+        means, movers = _measure(rows, centres, previous or centres)
+        unused = next((index for index in range(len(centres)) if index not in means), None)
+        if unused is not None and (seed := _worst_served(rows, centres)):
+            previous, centres = None, [*centres[:unused], seed, *centres[unused + 1 :]]
+        elif previous and movers <= movers_allowed:
+            return previous
+        else:
+            previous, centres = centres, [means.get(index, centre) for index, centre in enumerate(centres)]
+
+
 def cluster(shapes: DataFrame, length: int, clusters: int = 4) -> DataFrame:
     """Add a ``cluster_id`` to rows with a ``profile`` of this ``length``, by k-means.
 
@@ -63,28 +94,13 @@ def cluster(shapes: DataFrame, length: int, clusters: int = 4) -> DataFrame:
     """
     rise = F.get("profile", length - 1) - F.get("profile", 0)
     ranked = number_rows(shapes.withColumn("rise", rise), ["rise", *shapes.columns], "rank", first=0)
-    count = ranked.count()
-    groups = ranked.groupBy(F.floor(F.col("rank") * clusters / max(count, 1))).agg(_mean_profile(length))
-    centres = [mean for _, mean in sorted(groups.collect())]
-
-    previous = None
-    while count:
-        measured = ranked.withColumns({"now": _distances(centres), "before": _distances(previous or centres)})
-        now = F.col("now")
-        gain = F.get(now, _nearest(F.col("before"))) - F.array_min(now)
-        summary = measured.groupBy(_nearest(now)).agg(_mean_profile(length), F.count_if(gain > _NOISE)).collect()
-        means = {index: mean for index, mean, _ in summary}
-        unused = [index for index in range(len(centres)) if index not in means]
-        outlier = unused and measured.where(F.array_min(now) > _NOISE).orderBy(F.array_min(now).desc(), "rank").first()
-        if outlier:
-            centres[unused[0]], previous = outlier.profile, None
-        elif previous and sum(moved for _, _, moved in summary) <= UNSETTLED_SHARE * count:
-            break
-        else:
-            previous, centres = centres, [means.get(index, centre) for index, centre in enumerate(centres)]
-    return ranked.select(*shapes.columns, _nearest(_distances(previous or centres)).alias("cluster_id"))
+    centres = []
+    if count := ranked.count():
+        groups = ranked.groupBy(F.floor(F.col("rank") * clusters / count)).agg(_mean_profile(length))
+        centres = _settle(ranked, [mean for _, mean in sorted(groups.collect())], UNSETTLED_SHARE * count)
+    return ranked.select(*shapes.columns, _nearest(_distances(centres)).alias("cluster_id"))
 
 
 def shape_clusters(observations: DataFrame, months: Sequence[datetime.date], clusters: int = 4) -> DataFrame:
     """The ``profiles`` of the series, each with its ``cluster_id``."""
-    return cluster(profiles(observations, months), len(months), clusters)
+    return cluster(pin(profiles(observations, months)), len(months), clusters)

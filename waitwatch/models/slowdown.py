@@ -31,6 +31,7 @@ from waitwatch.storage import pin, stage
 SERIES_PER_BLOCK = 250_000
 STEPS_PER_BLOCK = 60
 STEPS_PER_CHECK = 3
+MOST_STEPS = 1000
 _STATE = ("b", "move")
 
 
@@ -103,10 +104,11 @@ def slowdown_factors(
 
     blocks = max(1, math.ceil(series.count() / block_size))
     state = _first_guess(links.where(F.col("excess").isNotNull()), penalty, blocks)
-    for done, weights in enumerate(chebyshev_weights(penalty)):
+    for done, weights in enumerate(islice(chebyshev_weights(penalty), MOST_STEPS)):
         state = _step(links, state, penalty, *weights)
         if done % STEPS_PER_CHECK == 0:
             state = pin(state)
             # Averaging never enlarges an error, so none exceeds the largest residual divided by the penalty.
             if state.where(F.abs("residual") > penalty * tolerance).isEmpty():
                 return offices.join(state, "office").select("office_key", "series_count", F.exp("b").alias("factor"))
+    raise ArithmeticError(f"the fit did not reach a tolerance of {tolerance} in {MOST_STEPS} steps")

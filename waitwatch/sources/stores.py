@@ -1,4 +1,8 @@
-"""The tables that the jobs keep, and how each is laid out."""
+"""The tables that the jobs keep, and how each is laid out.
+
+No two kinds of table name their partitions alike, so a job that is given the wrong location fails
+before it writes.
+"""
 
 from __future__ import annotations
 
@@ -32,12 +36,13 @@ def history_table(spark: SparkSession, location: str) -> Table:
 
 def rejects_table(spark: SparkSession, location: str) -> Table:
     """A copy of the history's rejects, small enough to browse."""
-    return Table(spark, location, schemas.HISTORY, Partitioning.by_date("rundate"))
+    return Table(spark, location, schemas.HISTORY, Partitioning.by_date("reject_rundate", "rundate"))
 
 
 def responses_table(spark: SparkSession, location: str) -> Table:
     """The service's raw answer per option and run date."""
-    return Table(spark, location, schemas.RESPONSES, Partitioning.by_date("rundate"), key=["option_id", "rundate"])
+    partitioning = Partitioning.by_date("response_rundate", "rundate")
+    return Table(spark, location, schemas.RESPONSES, partitioning, key=["option_id", "rundate"])
 
 
 def order_table(spark: SparkSession, location: str, buckets: int = ORDER_BUCKETS) -> Table:

@@ -47,7 +47,7 @@ class Partitioning:
     @classmethod
     def by_hash(cls, column: str, buckets: int) -> Partitioning:
         """The count is part of the folder names, so opening a table with another count fails."""
-        return cls(f"bucket_of_{buckets}", T.IntegerType(), f"pmod(hash({column}), {buckets})", Search.NOWHERE)
+        return cls(f"{column}_bucket_of_{buckets}", T.IntegerType(), f"pmod(hash({column}), {buckets})", Search.NOWHERE)
 
 
 @dataclass(frozen=True)
@@ -75,13 +75,14 @@ class Table:
         folder.create_folder()
         return created
 
+    def require(self) -> None:
+        """Fail unless the table exists, for jobs to which a mistyped location would look like an empty table."""
+        if not Location(self.spark, self.location).exists():
+            raise FileNotFoundError(f"there is no table at {self.location}")
+
     def partitions(self) -> set[str]:
-        """The stored partitions. Fails if the folder holds anything else, so that it is not overwritten."""
-        prefix = f"{self.partitioning.name}="
-        names = list(Location(self.spark, self.location).names())
-        if foreign := [name for name in names if not name.startswith(prefix)]:
-            raise ValueError(f"{self.location} is not partitioned by {self.partitioning.name}: it holds {foreign[0]}")
-        return {name.removeprefix(prefix) for name in names}
+        """The stored partitions."""
+        return {name.partition("=")[2] for name in self._checked_folders()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong."""
@@ -106,7 +107,7 @@ class Table:
 
         Rows that already lie roughly by partition, as those of a log do, need no ``regroup`` and so no shuffle.
         """
-        self.partitions()
+        self._checked_folders()
         self._writer(rows, regroup).save(self.location, self.format, "append")
 
     def upsert(self, rows: DataFrame) -> None:
@@ -149,6 +150,13 @@ class Table:
                 nothing = self._no_rows().drop(self.partitioning.name)
                 nothing.write.save(self._folder_of(value), self.format, "overwrite")
 
+    def _checked_folders(self) -> list[str]:
+        """The table's folders. Fails if the location holds anything else, so that it is not written to."""
+        names = list(Location(self.spark, self.location).names())
+        if foreign := [name for name in names if not name.startswith(f"{self.partitioning.name}=")]:
+            raise ValueError(f"{self.location} is not partitioned by {self.partitioning.name}: it holds {foreign[0]}")
+        return names
+
     def _locate(self, keys: DataFrame) -> tuple[set[str], set[str]]:
         """The stored partitions that may hold one of ``keys``, and the other stored ones to which some belong."""
         stored, search = self.partitions(), self.partitioning.search
