@@ -51,7 +51,7 @@ def rough_ride(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Callable[...,
                 write(tmp_path / name / f"{part}.parquet", DATASETS[name], deliveries(name)[part])
             if part == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-                    for method in ("replace_partitions", "merge"):
+                    for method in ("replace_partitions", "upsert"):
                         patch.setattr(Table, method, then_die(getattr(Table, method)))
                     job(*locations)
             result = job(*locations)

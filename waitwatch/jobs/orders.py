@@ -25,9 +25,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Modification:
-    """The ``changed`` documents with their number of ``changes``, and the requests whose document is ``missing``."""
+    """The number of ``changes`` per changed key, and the requests whose document is ``missing``."""
 
-    changed: DataFrame
+    changes: DataFrame
     missing: DataFrame
 
 
@@ -41,10 +41,13 @@ def _quarantine(requests: DataFrame, location: str) -> None:
     quarantine_table(requests.sparkSession, location).upsert(requests)
 
 
-def _report_missing(requests: DataFrame, orders: Table) -> DataFrame:
-    missing = pin(plans.missing_targets(requests, orders.read()))
+def _split_by_presence(requests: DataFrame, orders: Table) -> tuple[DataFrame, DataFrame]:
+    """The distinct requests whose document is stored, and those whose document is missing."""
+    orders.require()
+    located = pin(plans.located(requests.drop("doc").distinct(), orders.read()))
+    missing = located.where(~F.col("found")).drop("found", "stale")
     log.info("%d requests name a missing document", missing.count())
-    return missing
+    return located.where("found"), missing
 
 
 def apply_requests(orders: Table, requests: DataFrame, journal_location: str) -> dict[str, int]:
@@ -55,11 +58,10 @@ def apply_requests(orders: Table, requests: DataFrame, journal_location: str) ->
     """
     journal = outcomes_table(orders.spark, journal_location)
     orders.ensure()
-    stored = orders.read()
     pending = without_keys(plans.headers(requests), journal.read_alongside(requests), ["seq"])
-    answered = pin(plans.outcomes(pending, stored))
+    answered = pin(plans.outcomes(pending, orders.read()))
     effects = pin(plans.net_effects(answered))
-    orders.merge(plans.resulting_orders(effects, requests, stored), displaced=effects)
+    orders.update(effects, lambda stored: plans.resulting_orders(stored, effects, requests))
     journal.append(answered)
     counts = dict(answered.groupBy("outcome").count().collect())
     log.info("requests by outcome: %s", counts)
@@ -84,19 +86,16 @@ def put_orders(orders: Table, requests: DataFrame, quarantine_location: str) ->
 
 def modify_orders(orders: Table, requests: DataFrame) -> Modification:
     """Apply the ``replace`` and ``upsert`` requests. A rerun changes nothing."""
-    orders.require()
-    missing = _report_missing(plans.of_kind(requests, *plans.MODIFYING), orders)
-    changed = pin(plans.with_changes(requests, orders.read()))
-    orders.upsert(changed)
-    return Modification(changed, missing)
+    present, missing = _split_by_presence(plans.of_kind(requests, *plans.MODIFYING), orders)
+    changes = plans.change_counts(present)
+    orders.update(changes, lambda stored: plans.modified(stored, changes))
+    return Modification(changes, missing)
 
 
 def delete_orders(orders: Table, requests: DataFrame) -> DataFrame:
     """Apply the ``delete`` requests, and return those whose document was missing."""
-    orders.require()
-    deletes = plans.of_kind(requests, plans.DELETE)
-    missing = _report_missing(deletes, orders)
-    orders.delete(deletes)
+    present, missing = _split_by_presence(plans.of_kind(requests, plans.DELETE), orders)
+    orders.delete(present)
     return missing
 
 

@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.operators.joins import lookup_join
@@ -71,35 +71,35 @@ def last_puts(puts: DataFrame) -> DataFrame:
     return requested_orders(latest_per_key(puts, ORDER_KEY))
 
 
-def with_changes(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """The documents that modifying requests name, modified, with their number of ``changes``.
+def located(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add whether each request's document was ``found``, and whether the request is ``stale``.
 
-    Requests at or below a document's ``applied_seq`` are part of it already and do not count again.
+    A request at or below its document's ``applied_seq`` is stale: it was applied already, or comes too late.
     """
-    modifying = of_kind(requests, *MODIFYING).select("seq", *ORDER_KEY, "requested_at").distinct()
-    pending = lookup_join(modifying, orders.select(*ORDER_KEY, "applied_seq"), ORDER_KEY).where(
-        F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))
-    )
-    changes = pending.groupBy(*ORDER_KEY).agg(
-        F.count("*").alias("changes"), F.max("seq").alias("last_seq"), F.max_by("requested_at", "seq").alias("last_at")
-    )
-    return _modified(orders, changes)
+    if "applied_seq" not in orders.columns:
+        orders = orders.withColumn("applied_seq", F.lit(None).cast("long"))
+    stale = F.coalesce(F.col("seq") <= F.col("applied_seq"), F.lit(False))
+    return look_up(requests, orders.select(*ORDER_KEY, "applied_seq")).withColumn("stale", stale).drop("applied_seq")
 
 
-def _modified(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    changed = orders.join(changes.select(*ORDER_KEY, "changes", "last_seq", "last_at"), ORDER_KEY)
-    updates = {
-        "subtotal": F.col("subtotal") + F.col("changes"),
-        "written_at": F.col("last_at"),
-        "applied_seq": F.col("last_seq"),
-    }
-    return changed.withColumns(updates).drop("last_seq", "last_at")
+def _last_write() -> list[Column]:
+    return [F.max("seq").alias("last_seq"), F.max_by("requested_at", "seq").alias("last_at")]
 
 
-def missing_targets(requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """The distinct requests that name no stored document."""
-    answered = look_up(requests.select(*REQUEST_HEADER.names).distinct(), orders.select(*ORDER_KEY))
-    return answered.where(~F.col("found")).select(*REQUEST_HEADER.names)
+def change_counts(modifying: DataFrame) -> DataFrame:
+    """Per document, how many of the ``located`` modifying requests take effect, and the last that does."""
+    effective = modifying.where(F.col("found") & ~F.col("stale"))
+    return effective.groupBy(*ORDER_KEY).agg(F.count("*").alias("changes"), *_last_write())
+
+
+def modified(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """All ``orders``, with ``change_counts`` or ``net_effects`` applied to those that have any."""
+    updates = {
+        "subtotal": F.coalesce(F.col("subtotal") + F.col("changes"), "subtotal"),
+        "written_at": F.coalesce("last_at", "written_at"),
+        "applied_seq": F.coalesce("last_seq", "applied_seq"),
+    }
+    return orders.join(changes, ORDER_KEY, "left").withColumns(updates)
 
 
 def outcomes(request_headers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -107,17 +107,13 @@ def outcomes(request_headers: DataFrame, orders: DataFrame) -> DataFrame:
 
     A key exists after a valid create or put, conflict or not, and is absent after a delete. So a request
     only needs the last such request before it, or else the store, and that is a running maximum.
-    A request at or below its document's ``applied_seq`` comes too late to take effect and is ``stale``.
     ``earlier_changes`` counts the modifying requests for the key that came before.
     """
     kind, seq = F.col("request_kind"), F.col("seq")
-    if "applied_seq" not in orders.columns:
-        orders = orders.withColumn("applied_seq", F.lit(None).cast("long"))
-    located = look_up(request_headers, orders.select(*ORDER_KEY, "applied_seq"))
-    refused = F.when(~F.col("valid"), INVALID).when(seq <= F.col("applied_seq"), STALE)
+    refused = F.when(~F.col("valid"), INVALID).when(F.col("stale"), STALE)
     effective = F.col("refused").isNull()
     timeline = running_before(
-        located.withColumn("refused", refused).drop("valid", "applied_seq"),
+        located(request_headers, orders).withColumn("refused", refused).drop("valid", "stale"),
         ORDER_KEY,
         ["seq"],
         sums={"earlier_changes": (effective & kind.isin(*MODIFYING)).cast("long")},
@@ -144,12 +140,11 @@ def net_effects(answered: DataFrame) -> DataFrame:
         reset["seq"].alias("seq"),
         reset["request_kind"].alias("request_kind"),
         (changes_so_far - F.zeroifnull(reset["earlier_changes"])).alias("changes"),
-        F.max("seq").alias("last_seq"),
-        F.max_by("requested_at", "seq").alias("last_at"),
+        *_last_write(),
     )
 
 
-def resulting_orders(effects: DataFrame, requests: DataFrame, orders: DataFrame) -> DataFrame:
-    """The documents that the keys in ``net_effects`` end up with. A deleted key has none."""
-    only_modified = orders.join(effects.where(F.col("request_kind").isNull()), ORDER_KEY, "left_semi")
-    return _modified(union_shapes(only_modified, documents_of(of_kind(effects, *STORING), requests)), effects)
+def resulting_orders(orders: DataFrame, effects: DataFrame, requests: DataFrame) -> DataFrame:
+    """``orders`` after the ``net_effects`` of ``requests``. A create, put or delete ends the stored version."""
+    written = documents_of(of_kind(effects, *STORING), requests).withColumn("is_new", F.lit(True))
+    return modified(union_shapes(orders, written), effects).where(F.col("is_new") | F.col("request_kind").isNull())

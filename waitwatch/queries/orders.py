@@ -56,7 +56,7 @@ def insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the replace and upsert requests, with the number of changes to each document."""
     orders = _store_copy(spark, data_dir)
-    changes = jobs.modify_orders(orders, _requests(spark, data_dir)).changed.select(*ORDER_KEY, "changes")
+    changes = jobs.modify_orders(orders, _requests(spark, data_dir)).changes.select(*ORDER_KEY, "changes")
     counted = orders.read().join(changes, ORDER_KEY, "left").fillna(0, "changes")
     return counted.select(*ORDER_KEY, "changes", "subtotal", "total_due", "written_at")
 

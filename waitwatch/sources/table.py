@@ -9,7 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -22,7 +22,7 @@ from waitwatch.storage import Location
 
 
 class Search(Enum):
-    """Where a change looks for the keys that it replaces, so as to leave all other partitions unwritten."""
+    """Where an upsert looks for the keys that it replaces, so as to leave all other partitions unwritten."""
 
     # Keys are scattered by a hash, so a bulk change is bound to hit each partition that it could.
     NOWHERE = auto()
@@ -115,28 +115,33 @@ class Table:
 
         ``rows`` is evaluated more than once, so pin it first if it is costly or comes from this table.
         """
-        self.merge(rows, displaced=rows)
+        losing, only_growing = self._locate(rows)
+        if not losing:
+            self.append(rows)
+            return
+        rows, appended = self._conform(rows), self._partition_text.isin(only_growing)
+        self.replace_partitions(losing, keyed.upsert(self.read(losing), rows.where(~appended), self.key, rows))
+        if only_growing:
+            self.append(rows.where(appended))
+
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of the partitions to which ``keys`` belong by ``change`` of these rows.
+
+        Every row that ``change`` returns must belong to one of those partitions.
+        """
+        if touched := self.partitions_of(keys):
+            self.replace_partitions(touched, change(self.read(touched)))
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys, which must determine their partition. Absent keys do no harm."""
-        self.merge(self._no_rows(), displaced=keys.select(*self.key).dropna().distinct())
+        distinct = keys.select(*self.key).distinct()
+        self.update(keys, lambda rows: keyed.without_keys(rows, distinct, self.key))
 
     def delete_where(self, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true."""
         if losing := self.partitions_of(self.read().where(condition)):
             self.replace_partitions(losing, self.read(losing).where(~condition.eqNullSafe(True)))
 
-    def merge(self, rows: DataFrame, displaced: DataFrame) -> None:
-        """Remove the keys of ``displaced`` and add ``rows``, whose keys must be among them."""
-        losing, only_growing = self._locate(displaced)
-        if not losing:
-            self.append(rows)
-            return
-        rows, appended = self._conform(rows), self._partition_text.isin(only_growing)
-        self.replace_partitions(losing, keyed.upsert(self.read(losing), rows.where(~appended), self.key, displaced))
-        if only_growing:
-            self.append(rows.where(appended))
-
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their own partitions and of ``partitions``.
 
