@@ -89,6 +89,18 @@ def test_a_run_that_stopped_before_its_journal_applies_nothing_twice(spark, orde
         assert state(orders) == one_at_a_time(log)[0]
 
 
+def test_a_half_written_journal_does_not_bring_a_deleted_document_back(spark, orders, tmp_path):
+    log = frame(
+        spark, ORDER_REQUESTS, [request(1, "create", "acct-9", "ord-9", {}), request(2, "delete", "acct-9", "ord-9")]
+    )
+    whole, half = (outcomes_table(spark, str(tmp_path / name)) for name in ("whole", "half"))
+    jobs.apply_requests(orders, log, whole.location)
+    half.append(whole.read().where("seq = 2"))
+    assert jobs.apply_requests(orders, log, half.location) == {"ok": 1}
+    assert ("acct-9", "ord-9") not in documents(orders)
+    assert sorted(half.read().collect()) == sorted(whole.read().collect())
+
+
 def test_creates_append_whole_documents_and_leave_stored_ones(spark, orders):
     before, stored_files = documents(orders), files(orders.location)
     doc = {"items": [{"product_code": "A-1"}], "delivery": {"slot": {"to": 12}}, "gift": {"wrap": True}}

@@ -225,6 +225,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waitwatch", description="Track published processing times with Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this many cores of this machine")
+    parser.add_argument("--input-gb", type=float, metavar="GB", help="size of the largest input, to size shuffles by")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, arguments) in COMMANDS.items():
         subparser = subparsers.add_parser(
@@ -258,4 +259,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("waitwatch").setLevel(logging.INFO)
-    run(get_session(args.local), args)
+    run(get_session(args.local, input_gb=args.input_gb), args)

@@ -53,17 +53,24 @@ def _split_by_presence(requests: DataFrame, orders: Table) -> tuple[DataFrame, D
 def apply_requests(orders: Table, requests: DataFrame, journal_location: str) -> dict[str, int]:
     """Apply the requests that the journal has not seen, in ``seq`` order, and count them by outcome.
 
-    The journal gets each request's outcome after the store is written. If a run stops between the two
-    writes, the next one still applies nothing twice: every document records the last request that wrote it.
+    The journal gets the outcomes after the store is written. A run that stops before or during that
+    write leaves applied requests that look new, yet the next run applies nothing twice: a document records
+    the last request that wrote it, and a deleted one is deleted again, because the log is always replayed
+    from its earliest new request to its end.
     """
     journal = outcomes_table(orders.spark, journal_location)
     orders.ensure()
-    pending = without_keys(plans.headers(requests), journal.read_alongside(requests), ["seq"])
-    answered = pin(plans.outcomes(pending, orders.read()))
+    journaled = journal.read_alongside(requests)
+    (earliest,) = without_keys(requests, journaled, ["seq"]).agg(F.min("seq")).first()
+    due = requests.where(F.col("seq") >= F.lit(earliest))
+
+    answered = pin(plans.outcomes(plans.headers(due), orders.read()))
     effects = pin(plans.net_effects(answered))
-    orders.update(effects, lambda stored: plans.resulting_orders(stored, effects, requests))
-    journal.append(answered)
-    counts = dict(answered.groupBy("outcome").count().collect())
+    orders.update(effects, lambda stored: plans.resulting_orders(stored, effects, due))
+
+    new = without_keys(answered, journaled, ["seq"])
+    counts = dict(new.groupBy("outcome").count().collect())
+    journal.append(new)
     log.info("requests by outcome: %s", counts)
     return counts
 

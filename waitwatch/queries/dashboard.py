@@ -96,6 +96,7 @@ def history_as_of_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and id range per day of a history table that was set up, loaded, and set up again."""
+    # The database gets a new name each time, and stays in the session's catalog for inspection.
     location, database = new_workspace(spark, "database"), f"waitwatch_{uuid.uuid4().hex}"
     history = history_table(spark, f"{location}/history")
     ensure_registered(history, database, "history", location)

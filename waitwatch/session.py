@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,13 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+# Labels that Parquet keeps in a dictionary are spelled out in a shuffle, which makes it about four times
+# as large as its input. This many partitions then hold some 250 MB each.
+PARTITIONS_PER_INPUT_GB = 16
+LEAST_CLUSTER_PARTITIONS = 200
+# Beyond this, keeping track of the shuffle's blocks costs more than letting sorts spill.
+MOST_PARTITIONS = 200_000
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -44,9 +52,23 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def get_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session: on ``local_cores`` of this machine, else where spark-submit points."""
+def shuffle_partitions(input_gb: float) -> int:
+    """How many shuffle partitions keep each within memory when a job reads this much Parquet."""
+    return min(math.ceil(input_gb * PARTITIONS_PER_INPUT_GB), MOST_PARTITIONS)
+
+
+def get_session(
+    local_cores: int | None = None, settings: Mapping[str, str] | None = None, input_gb: float | None = None
+) -> SparkSession:
+    """Start or reuse a session: on ``local_cores`` of this machine, else where spark-submit points.
+
+    ``input_gb``, the size of the largest input, sizes the shuffles. Erring high is cheap, since adaptive
+    execution merges partitions that turn out small.
+    """
     builder = SparkSession.builder.appName("waitwatch").config(map=SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]")
+    if local_cores is not None or input_gb is not None:
+        partitions = max(shuffle_partitions(input_gb or 0), local_cores or LEAST_CLUSTER_PARTITIONS)
+        builder = builder.config("spark.sql.shuffle.partitions", partitions)
     return tune(builder.config(map=dict(settings or {})).getOrCreate())
