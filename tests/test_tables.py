@@ -18,6 +18,7 @@ from waitwatch.schemas import OBSERVATIONS, ORDERS
 from waitwatch.sources.relational import read_query
 from waitwatch.sources.sql import SetUp, ensure_registered, run_sql
 from waitwatch.sources.stores import history_table, order_table
+from waitwatch.sources.table import BROADCAST_KEY_BYTES
 
 MAY_2, MAY_3 = datetime.date(2024, 5, 2), datetime.date(2024, 5, 3)
 
@@ -55,7 +56,9 @@ def test_an_upsert_keeps_the_other_rows_and_leaves_other_days_unwritten(spark, h
     assert files(f"{history.location}/rundate={MAY_2}") == other_day
 
 
-def test_a_day_that_only_gains_rows_is_appended_to(spark, history):
+@pytest.mark.parametrize("broadcast_limit", [0, BROADCAST_KEY_BYTES])
+def test_a_day_that_only_gains_rows_is_appended_to(spark, history, as_if_large, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("waitwatch.sources.table.BROADCAST_KEY_BYTES", broadcast_limit)
     growing_day = files(f"{history.location}/rundate={MAY_2}")
     history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 1, 5.0), observation(MAY_2, 3, 6.0)]))
     assert [value for _, value in values(history)] == [5.0, 1.0, 1.0, 1.0, 6.0]

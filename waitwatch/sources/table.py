@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 from waitwatch.operators import keyed
 from waitwatch.storage import Location
 
+BROADCAST_KEY_BYTES = 8 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 48
+
 
 class Search(Enum):
     """Where an upsert looks for the keys that it replaces, so as to leave all other partitions unwritten."""
@@ -50,6 +53,13 @@ class Partitioning:
         return cls(f"{column}_bucket_of_{buckets}", T.IntegerType(), f"pmod(hash({column}), {buckets})", Search.NOWHERE)
 
 
+@dataclass(frozen=True)
+class _Batch:
+    keys: DataFrame
+    key_range: Column
+    partitions: set[str]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``location``. Partitions are named by the text of their value, such as ``2024-05-01``."""
@@ -115,12 +125,15 @@ class Table:
 
         ``rows`` is evaluated more than once, so pin it first if it is costly or comes from this table.
         """
-        losing, only_growing = self._locate(rows)
+        stored = self.partitions()
+        batch = self._measure(rows) if stored else None
+        losing = stored & self._partitions_holding(batch) if batch else set()
         if not losing:
             self.append(rows)
             return
+        only_growing = (stored & batch.partitions) - losing
         rows, appended = self._conform(rows), self._partition_text.isin(only_growing)
-        self.replace_partitions(losing, keyed.upsert(self.read(losing), rows.where(~appended), self.key, rows))
+        self.replace_partitions(losing, keyed.upsert(self.read(losing), rows.where(~appended), self.key, batch.keys))
         if only_growing:
             self.append(rows.where(appended))
 
@@ -162,19 +175,28 @@ class Table:
             raise ValueError(f"{self.location} is not partitioned by {self.partitioning.name}: it holds {foreign[0]}")
         return names
 
-    def _locate(self, keys: DataFrame) -> tuple[set[str], set[str]]:
-        """The stored partitions that may hold one of ``keys``, and the other stored ones to which some belong."""
-        stored, search = self.partitions(), self.partitioning.search
-        if not stored:
-            return set(), set()
+    def _measure(self, rows: DataFrame) -> _Batch:
+        """Describe rows that are to be upserted, in one pass.
+
+        Spark would learn that their keys are few only after it had begun to shuffle the stored rows as
+        well, so keys that measure under ``BROADCAST_KEY_BYTES`` are marked for broadcast here.
+        """
+        leading, keys = F.col(self.key[0]), rows.select(*self.key)
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + _ROW_OVERHEAD_BYTES)
+        summary = rows.agg(F.collect_set(self._partition_text), F.min(leading), F.max(leading), key_bytes)
+        partitions, lowest, highest, size = summary.first()
+        if (size or 0) <= BROADCAST_KEY_BYTES:
+            keys = F.broadcast(keys)
+        return _Batch(keys, leading.between(lowest, highest), set(partitions))
+
+    def _partitions_holding(self, batch: _Batch) -> set[str]:
+        """The partitions that may hold one of a batch's keys."""
+        search = self.partitioning.search
         if search is Search.NOWHERE:
-            return stored & self.partitions_of(keys), set()
-        leading = F.col(self.key[0])
-        own, lowest, highest = keys.agg(F.collect_set(self._partition_text), F.min(leading), F.max(leading)).first()
+            return batch.partitions
         # The range of the keys is pushed to Parquet, so of most files only the footer is read.
-        candidates = self.read(stored if search is Search.EVERYWHERE else own).where(leading.between(lowest, highest))
-        holding = self.partitions_of(candidates.join(keys, list(self.key), "left_semi"))
-        return holding, stored.intersection(own) - holding
+        candidates = self.read(None if search is Search.EVERYWHERE else batch.partitions).where(batch.key_range)
+        return self.partitions_of(candidates.join(batch.keys, list(self.key), "left_semi"))
 
     @property
     def _partition_text(self) -> Column:
