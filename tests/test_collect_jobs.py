@@ -14,6 +14,7 @@ from waitwatch.jobs import collect as jobs
 from waitwatch.jobs.collect import RunCount
 from waitwatch.sources import service
 from waitwatch.sources.stores import history_table, rejects_table
+from waitwatch.sources.table import Table
 
 MAY_2 = datetime.date(2024, 5, 2)
 REFERER = "https://times.example/"
@@ -49,6 +50,22 @@ def test_a_restart_fetches_only_what_is_missing_and_lands_no_option_twice(spark,
     assert [folder.name for folder in (tmp_path / "responses").glob("*=*")] == [f"response_rundate={MAY_1}"]
 
 
+def test_a_stop_keeps_the_waves_that_have_landed(spark, catalog, tmp_path, monkeypatch):
+    def ingest(answer):
+        in_waves = service.Service(REFERER, lambda url, headers: answer, options_per_wave=2)
+        return jobs.ingest_payloads(spark, MAY_1, in_waves, catalog, str(tmp_path / "responses"))
+
+    def land_then_stop(table, rows):
+        table.append(rows)
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Table, "upsert", land_then_stop)
+        ingest("before")
+    bodies = [row.body for row in ingest("after").orderBy("option_id").collect()]
+    assert bodies == ["before", "before", "after", "after", None]
+
+
 def test_a_daily_run_records_every_option_and_a_rerun_repairs_rejects(spark, catalog, tmp_path):
     history, rejects = history_table(spark, str(tmp_path / "history")), rejects_table(spark, str(tmp_path / "rejects"))
     locations = (catalog, str(tmp_path / "responses"), history.location, rejects.location)

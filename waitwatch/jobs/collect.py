@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from waitwatch import schemas
 from waitwatch.operators.keyed import without_keys
+from waitwatch.operators.ordered import number_rows
 from waitwatch.plans import collect as plans
 from waitwatch.plans.catalog import collectable_options
 from waitwatch.plans.quality import rejects
@@ -56,6 +57,15 @@ def record(
     return counts
 
 
+def _waves(options: DataFrame, size: int) -> list[DataFrame]:
+    """All ``options``, in parts of at most ``size``."""
+    count = options.count()
+    if count <= size:
+        return [options] if count else []
+    numbered, position = number_rows(options, ["option_id"], "position", first=0), F.col("position")
+    return [numbered.where(position.between(start, start + size - 1)) for start in range(0, count, size)]
+
+
 def ingest_payloads(
     spark: SparkSession,
     run_date: datetime.date,
@@ -66,8 +76,8 @@ def ingest_payloads(
 ) -> DataFrame:
     """Land the service's raw answer for every option, and return all that has landed for ``run_date``.
 
-    A rerun asks only for the options that have no answer yet, unless ``refetch`` is set. Either way an
-    option keeps one row per run date.
+    Answers are landed wave by wave, so a stop loses only the wave under way. A rerun asks only for the
+    options that have no answer yet, unless ``refetch`` is set. Either way an option keeps one row per run date.
     """
     responses = responses_table(spark, responses_location)
     responses.ensure()
@@ -75,7 +85,8 @@ def ingest_payloads(
     pending = read_options(spark, catalog_location)
     if not refetch:
         pending = without_keys(pending, responses.read(day).where(F.col("status") == FETCHED), ["option_id"])
-    responses.upsert(pin(fetch_responses(pending, run_date, service)))
+    for wave in _waves(pending, service.options_per_wave):
+        responses.upsert(pin(fetch_responses(wave, run_date, service)))
     return responses.read(day)
 
 

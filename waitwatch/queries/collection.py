@@ -117,6 +117,7 @@ def idempotent_replay(spark: SparkSession, data_dir: str, run_date: datetime.dat
 
 def replay_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored rows the landed responses would insert, repair, break or update."""
+    # No response can have an id below this one, so Parquet may skip the older history.
     first_id = dataset(spark, data_dir, "api_payloads").select(labels.id_prefix(F.min("rundate"))).scalar()
     stored = dataset(spark, data_dir, "observations").where(F.col("id") >= first_id)
     return landing.change_feed(_from_payloads(spark, data_dir), stored)

@@ -9,7 +9,8 @@ WITH picked AS (
                lambda value: try_cast(value::VARCHAR || '' AS DOUBLE)) AS numbers,
            list_transform(
                json_extract(document, ['$.ttl', '$.delivery.slot.from', '$.delivery.slot.to']),
-               lambda value: CASE WHEN json_type(value) LIKE '%INT' THEN try_cast(value ->> '$' AS BIGINT) END) AS wholes
+               lambda value: CASE WHEN json_type(value) LIKE '%INT'
+                   THEN try_cast(value ->> '$' AS BIGINT) END) AS wholes
     FROM $requests WHERE document IS NOT NULL)
 SELECT seq, texts[1] AS partition_key, texts[2] AS id, texts[3] AS purchase_order_number, texts[4] AS order_date,
        texts[5] AS due_date, texts[6] AS shipped_date, numbers[1] AS subtotal, numbers[2] AS tax_amount,

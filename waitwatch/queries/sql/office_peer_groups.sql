@@ -1,5 +1,6 @@
 WITH RECURSIVE link AS (
-    SELECT DISTINCT a.office_key, b.office_key AS peer FROM form_options a JOIN form_options b USING (form_key, category_key)),
+    SELECT DISTINCT a.office_key, b.office_key AS peer
+    FROM form_options a JOIN form_options b USING (form_key, category_key)),
 reached AS (
     SELECT office_key, office_key AS origin FROM form_options
     UNION

@@ -7,7 +7,8 @@ WITH worded AS (
     QUALIFY row_number() OVER (PARTITION BY option_id, rundate ORDER BY seq DESC) = 1)
 SELECT $id AS id, rundate, form_key, category_key, office_key,
        NULL::VARCHAR AS publication_date, NULL::VARCHAR AS service_request_date,
-       CASE WHEN NOT accepted THEN NULL WHEN unit = 'Weeks' THEN n * 7 / 30 WHEN unit = 'Days' THEN n / 30 ELSE n END AS time_val,
+       CASE WHEN NOT accepted THEN NULL WHEN unit = 'Weeks' THEN n * 7 / 30 WHEN unit = 'Days'
+           THEN n / 30 ELSE n END AS time_val,
        CASE WHEN NOT accepted THEN NULL WHEN unit IN ('Weeks', 'Days') THEN 'Months' ELSE unit END AS time_units,
        CASE WHEN NOT accepted THEN text END AS form_result_msg,
        fetched_at AS written_at, 'page' AS source, seq

@@ -16,7 +16,8 @@ judged AS (
         false) AS accepted
     FROM picked)
 SELECT $id AS id, rundate, form_key, category_key, office_key,
-       subtype ->> '$.publication_date' AS publication_date, subtype ->> '$.service_request_date' AS service_request_date,
+       subtype ->> '$.publication_date' AS publication_date,
+       subtype ->> '$.service_request_date' AS service_request_date,
        CASE WHEN NOT accepted THEN NULL WHEN unit = 'Weeks' THEN trunc(n) * 7 / 30
             WHEN unit = 'Days' THEN trunc(n) / 30 ELSE n END AS time_val,
        CASE WHEN NOT accepted THEN NULL WHEN converted THEN 'Months' ELSE unit END AS time_units,

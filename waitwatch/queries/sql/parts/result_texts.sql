@@ -10,10 +10,12 @@ token AS (
                  regexp_extract_all(rest, '</?[A-Za-z][^>]*>|[^<]+|<') AS tokens FROM page)),
 nested AS (
     SELECT *, lower(regexp_extract(token, '^<(/?\w+)', 1)) AS tag,
-           sum(CASE tag WHEN name THEN 1 WHEN '/' || name THEN -1 END) OVER (PARTITION BY seq ORDER BY position) AS depth
+           sum(CASE tag WHEN name THEN 1 WHEN '/' || name THEN -1 END)
+               OVER (PARTITION BY seq ORDER BY position) AS depth
     FROM token),
 element AS (
-    SELECT seq, string_agg(CASE WHEN tag = '' THEN token WHEN ltrim(tag, '/') IN ('br', 'div', 'p') THEN ' ' ELSE '' END,
+    SELECT seq, string_agg(CASE WHEN tag = '' THEN token WHEN ltrim(tag, '/') IN ('br', 'div', 'p')
+           THEN ' ' ELSE '' END,
                            '' ORDER BY position) AS text
     FROM (SELECT * FROM nested QUALIFY min(depth) OVER (PARTITION BY seq ORDER BY position) > 0)
     GROUP BY seq)

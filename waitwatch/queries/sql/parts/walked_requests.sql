@@ -3,7 +3,8 @@ WITH RECURSIVE numbered AS (
     SELECT *, row_number() OVER (PARTITION BY partition_key, id ORDER BY seq) AS step FROM $requested_summaries),
 walk AS (
     SELECT partition_key, id, 0::BIGINT AS step, NULL::BIGINT AS seq, NULL::VARCHAR AS outcome,
-           CASE WHEN written_at IS NOT NULL THEN struct_pack(purchase_order_number, subtotal, item_count, written_at) END AS doc
+           CASE WHEN written_at IS NOT NULL
+               THEN struct_pack(purchase_order_number, subtotal, item_count, written_at) END AS doc
     FROM $stored_summaries FULL JOIN (SELECT DISTINCT partition_key, id FROM numbered) USING (partition_key, id)
     UNION ALL
     SELECT r.partition_key, r.id, r.step, r.seq,

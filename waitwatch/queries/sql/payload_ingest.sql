@@ -1,2 +1,3 @@
-SELECT option_id, rundate, CASE WHEN no_url THEN 'no_url' WHEN body IS NULL THEN 'failed' ELSE 'fetched' END AS status, body
+SELECT option_id, rundate, CASE WHEN no_url THEN 'no_url' WHEN body IS NULL THEN 'failed' ELSE 'fetched' END AS status,
+       body
 FROM $captured_answers

@@ -1,3 +1,4 @@
-SELECT *, CASE unit WHEN 'Weeks' THEN trunc(amount) * 7 / 30 WHEN 'Days' THEN trunc(amount) / 30 ELSE amount END AS time_val,
+SELECT *, CASE unit WHEN 'Weeks' THEN trunc(amount) * 7 / 30 WHEN 'Days'
+       THEN trunc(amount) / 30 ELSE amount END AS time_val,
        CASE WHEN unit IN ('Weeks', 'Days') THEN 'Months' ELSE unit END AS time_units
 FROM $ranges

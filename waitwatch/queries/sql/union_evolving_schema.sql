@@ -5,4 +5,5 @@ WITH entry AS (
     FROM $requests)
 SELECT partition_key, id, seq, item_position, item.order_qty, item.product_id, item.product_code, item.product_name,
        item.currency_code, item.line_price
-FROM (SELECT partition_key, id, seq, generate_subscripts(items, 1)::INT AS item_position, unnest(items) AS item FROM entry)
+FROM (SELECT partition_key, id, seq, generate_subscripts(items, 1)::INT AS item_position, unnest(items) AS item
+FROM entry)

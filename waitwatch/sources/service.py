@@ -50,13 +50,14 @@ class Service:
     ``referer`` is sent with every request, as the service answers only calls that come from its own page.
     ``connections`` is the number of fetching tasks, and so of requests in flight; the default is one per core.
     ``context`` has at most one row per ``api_url``. Its other columns reach the fetcher as keyword
-    arguments, by a join, so it may be of any size.
+    arguments, by a join, so it may be of any size. ``options_per_wave`` are fetched before any are landed.
     """
 
     referer: str
     fetcher: Fetcher = http_get
     connections: int | None = None
     context: DataFrame | None = None
+    options_per_wave: int = 1_000_000
 
 
 def _fetch_one(fetcher: Fetcher, url: str | None, headers: Mapping[str, str], context: Mapping) -> dict:
