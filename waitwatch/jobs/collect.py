@@ -40,7 +40,7 @@ def read_options(spark: SparkSession, catalog_location: str) -> DataFrame:
     return collectable_options(read_parquet(spark, catalog_location, schemas.OPTIONS))
 
 
-def record(
+def record_observations(
     spark: SparkSession, observations: DataFrame, history_location: str, rejects_location: str | None = None
 ) -> list[RunCount]:
     """Upsert ``observations`` into the history, and bring the list of rejects up to date for their days."""
@@ -104,7 +104,7 @@ def daily_run(
     landed = ingest_payloads(spark, run_date, service, catalog_location, responses_location, refetch)
     labelled = plans.with_labels(landed, read_options(spark, catalog_location))
     observations = plans.parse_responses(labelled.withColumn("seq", F.lit(None).cast("long")))
-    return record(spark, observations, history_location, rejects_location)
+    return record_observations(spark, observations, history_location, rejects_location)
 
 
 def collect_landed(
@@ -134,4 +134,4 @@ def collect_landed(
         sources.append(plans.observations_from_pages(landed(pages_location, schemas.RESULT_PAGES), options))
     if not sources:
         raise ValueError("give a location of payloads, of pages or of both")
-    return record(spark, reduce(plans.last_written, sources), history_location, rejects_location)
+    return record_observations(spark, reduce(plans.last_written, sources), history_location, rejects_location)

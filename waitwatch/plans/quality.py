@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.functions.dates import month_start, published_date
 from waitwatch.functions.durations import MONTHS
 from waitwatch.functions.numbers import is_finite
 from waitwatch.functions.text import message_pattern
-from waitwatch.operators.keyed import union_shapes
+from waitwatch.operators.keyed import latest_per_key, union_shapes
 from waitwatch.plans.collect import is_reject
-from waitwatch.plans.points import along_series
 from waitwatch.schemas import SERIES
 
 # 2^15 registers put the standard error of a distinct count near 0.6%, at 16 KiB per sketch.
@@ -63,25 +62,26 @@ def collection_gaps(observations: DataFrame) -> DataFrame:
 
 
 def reject_streaks(observations: DataFrame, least_days: int = 3) -> DataFrame:
-    """Runs of recorded days on which a series gave only rejects. Unrecorded days neither count nor break one."""
-    days = observations.groupBy("rundate", *SERIES).agg(
-        F.every(is_reject()).alias("failed"), F.max_by("form_result_msg", "id").alias("message")
-    )
-    # The failed days of one streak have all seen the same number of good days.
-    marked = days.withColumns(
-        {
-            "streak": F.count_if(~F.col("failed")).over(along_series().rowsBetween(Window.unboundedPreceding, 0)),
-            "is_last": F.lead("rundate").over(along_series()).isNull(),
-        }
+    """Runs of recorded days on which a series gave only rejects. Unrecorded days neither count nor break one.
+
+    The failed days of one streak are those with the same number of good days after them. So only the
+    rejects are handled row by row, and all other rows shrink to one set of dates per series.
+    """
+    good = observations.where(~is_reject()).groupBy(*SERIES).agg(F.collect_set("rundate").alias("good_days"))
+    rejected = latest_per_key(
+        rejects(observations).select(*SERIES, "rundate", "id", "form_result_msg"), ["rundate", *SERIES], "id"
     )
-    streaks = marked.where("failed").groupBy(*SERIES, "streak").agg(
-        F.min("rundate").alias("first_date"),
-        F.max("rundate").alias("last_date"),
+    day, good_days = F.col("rundate"), F.coalesce("good_days", F.array())
+    failed = rejected.join(good, SERIES, "left").where(~F.array_contains(good_days, day))
+    good_after = F.size(F.filter(good_days, lambda good_day: good_day > day))
+    streaks = failed.withColumn("good_after", good_after).groupBy(*SERIES, "good_after").agg(
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
         F.count("*").alias("failed_days"),
-        F.some("is_last").alias("ongoing"),
-        F.max_by("message", "rundate").alias("last_message"),
+        (F.col("good_after") == 0).alias("ongoing"),
+        F.max_by("form_result_msg", day).alias("last_message"),
     )
-    return streaks.where(F.col("failed_days") >= least_days).drop("streak")
+    return streaks.where(F.col("failed_days") >= least_days).drop("good_after")
 
 
 def publication_lag(observations: DataFrame) -> DataFrame:

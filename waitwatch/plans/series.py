@@ -15,28 +15,23 @@ from waitwatch.plans.points import along_series, latest_point, readings
 from waitwatch.schemas import SERIES
 
 
-def _period_ends(points: DataFrame) -> DataFrame:
-    """The last point of each run of equal values, with its ``position`` and the date that ``follows``."""
+def value_periods(points: DataFrame) -> DataFrame:
+    """One row per run of successive points with the same value. Days without a point do not end a run."""
     days = along_series()
     linked = points.withColumns(
         {
             "position": F.row_number().over(days),
             "first_date": F.first("rundate").over(days.rowsBetween(Window.unboundedPreceding, 0)),
-            "follows": F.lead("rundate").over(days),
+            "next_date": F.lead("rundate").over(days),
             "next_val": F.lead("time_val").over(days),
         }
     )
-    return linked.where(~F.col("time_val").eqNullSafe(F.col("next_val")))
-
-
-def value_periods(points: DataFrame) -> DataFrame:
-    """One row per run of successive points with the same value. Days without a point do not end a run."""
-    days = along_series()
-    return _period_ends(points).select(
+    run_ends = linked.where(~F.col("time_val").eqNullSafe(F.col("next_val")))
+    return run_ends.select(
         *SERIES,
-        F.coalesce(F.lag("follows").over(days), "first_date").alias("valid_from"),
+        F.coalesce(F.lag("next_date").over(days), "first_date").alias("valid_from"),
         F.col("rundate").alias("last_seen"),
-        F.col("follows").alias("valid_to"),
+        F.col("next_date").alias("valid_to"),
         "time_val",
         (F.col("position") - F.lag("position", default=0).over(days)).cast("long").alias("points"),
     )
@@ -45,17 +40,17 @@ def value_periods(points: DataFrame) -> DataFrame:
 def current_board(points: DataFrame, today: Column) -> DataFrame:
     """Each series' latest time, its age ``today``, and the last point that had another value."""
     days = along_series()
-    ends = _period_ends(points).withColumns(
-        {"previous_val": F.lag("time_val").over(days), "previous_date": F.lag("rundate").over(days)}
-    )
-    return ends.where(F.col("follows").isNull()).select(
+    last_seen = points.groupBy(*SERIES, "time_val").agg(F.max("rundate").alias("rundate"))
+    values = last_seen.select(
         *SERIES,
         "rundate",
         "time_val",
         F.datediff(today, "rundate").alias("age_days"),
-        "previous_val",
-        "previous_date",
+        F.lag("time_val").over(days).alias("previous_val"),
+        F.lag("rundate").over(days).alias("previous_date"),
+        F.lead("rundate").over(days).isNull().alias("is_latest"),
     )
+    return values.where("is_latest").drop("is_latest")
 
 
 def filled_days(points: DataFrame, today: Column, carry_days: int = 7) -> DataFrame:

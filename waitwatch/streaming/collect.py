@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch import schemas
-from waitwatch.jobs.collect import RunCount, read_options, record
+from waitwatch.jobs.collect import RunCount, read_options, record_observations
 from waitwatch.plans.collect import not_superseded, observations_from_payloads
 from waitwatch.sources.datasets import stream_parquet
 from waitwatch.sources.stores import history_table
@@ -31,8 +31,8 @@ def collect_incrementally(
 
     def collect(payloads: DataFrame) -> None:
         observations = observations_from_payloads(payloads, read_options(spark, catalog_location))
-        stored = history.read_alongside(payloads)
-        written.append(record(spark, not_superseded(observations, stored), history_location, rejects_location))
+        newer = not_superseded(observations, history.read_alongside(payloads))
+        written.append(record_observations(spark, newer, history_location, rejects_location))
 
     drain(stream_parquet(spark, payloads_location, schemas.PAYLOADS, files_per_batch), state_location, collect)
     return written
