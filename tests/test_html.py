@@ -67,6 +67,7 @@ def test_extraction(spark, expression, cases):
 
 def test_long_pages_are_read_whole(spark):
     noise = "<!--" + "- " * 50_000 + "--><script>" + "a<b;" * 50_000 + "</script><p " + "a=b " * 20_000 + ">"
+    noise += "a<b " * 50_000
     options = "".join(f"<option>{number}</option>" for number in range(20_000))
     nested = "<div>" * 3_000 + "deep" + "</div>" * 3_000
     page = f'{noise}<select id="pick">{options}</select><div class="range">{nested}end</div>outside'

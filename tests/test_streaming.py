@@ -91,6 +91,14 @@ def test_collection(spark, odd_dir, rough_ride, tmp_path):
     )
 
 
+def test_a_backlog_can_be_taken_in_several_batches(spark, odd_dir, tmp_path):
+    for part, rows in enumerate(deliveries("api_payloads")):
+        write(tmp_path / "landed" / f"{part}.parquet", schemas.PAYLOADS, rows)
+    result = fetches.watch_fetch_health(spark, str(tmp_path / "landed"), str(tmp_path / "state"), files_per_batch=1)
+    assert_matches_sql(result, equivalent_sql("stream_fetch_health"), odd_dir)
+    assert len(list(tmp_path.glob("state/checkpoint/commits/[0-9]"))) == 3
+
+
 def test_alerts_reach_back_into_months_that_are_not_redone(spark, odd_dir, tmp_path):
     observations = odd_data.datasets()["observations"]
     for part, months in enumerate(((12, 1), (2,), (3, 4))):

@@ -22,9 +22,10 @@ VOID_ELEMENTS = (
 ASCII_SPACE = r" \t\n\f\r"
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
-_NAME = r"[A-Za-z][^\s/>]*+"
+# No name may hold a "<". Otherwise each stray one would start a scan to the same distant ">".
+_NAME = r"[A-Za-z][^\s/<>]*+"
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_ATTRIBUTE = r"""[\s/]*+[^\s/<>][^\s/<>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+>"
 _ANY_TAG = rf"</?{_NAME}{_TAG_END}"
 _LINE_BREAKING_TAG = rf"</?(?i:br|div|p){_NAME_END}{_TAG_END}"

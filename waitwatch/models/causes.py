@@ -63,25 +63,26 @@ def cued_cause(words: Column) -> Column:
 
 
 def resemblances(wordings: DataFrame) -> DataFrame:
-    """Links that connect each ``wording`` with all that have the same words, or the same but for one each.
+    """Links by ``id`` that connect each wording with all that have the same words, or the same but for one each.
 
     Order, repeats and plural endings are ignored. A wording's keys are the digests of its set of words with
-    and without each one. Linking it to the smallest wording under each key connects the same wordings as
+    and without each one. Linking it to the smallest id under each key connects the same wordings as
     linking all pairs would.
     """
     words = F.array_distinct(F.split(F.regexp_replace("wording", "s(?![^ ])", ""), " "))
-    hashed = wordings.select("wording", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
+    hashed = wordings.select("id", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
     digested = hashed.withColumn("digest", F.aggregate("hashes", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
     omissible = F.when(F.size("hashes") > LEAST_SHARED_WORDS, F.col("hashes")).otherwise(F.array())
-    keyed = digested.select("wording", "digest", F.explode(F.concat(omissible, F.array(F.lit(0)))).alias("omitted"))
-    keys = keyed.select("wording", F.col("digest").bitwiseXOR(F.col("omitted")).alias("key"))
-    return lookup_join(keys, keys.groupBy("key").agg(F.min("wording").alias("similar")), ["key"]).drop("key")
+    keyed = digested.select("id", "digest", F.explode(F.concat(omissible, F.array(F.lit(0)))).alias("omitted"))
+    keys = keyed.select("id", F.col("digest").bitwiseXOR(F.col("omitted")).alias("key"))
+    return lookup_join(keys, keys.groupBy("key").agg(F.min("id").alias("similar")), ["key"]).drop("key")
 
 
 def _causes(wordings: DataFrame) -> DataFrame:
     """Add to each wording its own cued ``cause``, or else that of the commonest cued wording in its group."""
-    groups = components(resemblances(wordings), "wording", "similar").toDF("wording", "group")
-    grouped = wordings.withColumn("cued", cued_cause(F.col("wording"))).join(groups, "wording")
+    identified = wordings.withColumn("id", F.md5("wording"))
+    groups = components(resemblances(identified), "id", "similar").toDF("id", "group")
+    grouped = identified.withColumn("cued", cued_cause(F.col("wording"))).join(groups, "id")
     leader = F.min(F.struct(F.col("cued").isNull(), -F.col("weight"), "wording", "cued"))
     inherited = F.coalesce(leader["cued"], F.concat(F.lit("other: "), leader["wording"]))
     led = lookup_join(grouped, grouped.groupBy("group").agg(inherited.alias("inherited")), ["group"])

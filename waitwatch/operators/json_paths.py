@@ -35,12 +35,13 @@ def _children(node: Column) -> Column:
 
 
 def _descend(walk: Column, _: Column) -> Column:
-    """Record the nodes of the current level and move on to their children."""
+    """Record the nodes of the current level and move on to their children.
+
+    A node is recorded as the text ``type:path``, since Spark finds repeated texts by hashing but repeated
+    structs by comparing all pairs.
+    """
     found = F.transform(
-        walk["level"],
-        lambda node: F.struct(
-            node["path"].alias("path"), F.ifnull(json_type(node["value"]), F.lit("invalid")).alias("json_type")
-        ),
+        walk["level"], lambda node: F.concat_ws(":", F.ifnull(json_type(node["value"]), F.lit("invalid")), node["path"])
     )
     deeper = F.struct(
         F.concat(walk["found"], F.array_distinct(found)).alias("found"),
@@ -58,8 +59,10 @@ def json_paths(rows: DataFrame, text: str) -> DataFrame:
     """
     levels = F.sequence(F.lit(0), F.zeroifnull(F.regexp_count(text, F.lit(r"[\[{]"))))
     start = F.struct(
-        F.array().cast("array<struct<path:string,json_type:string>>").alias("found"),
+        F.array().cast("array<string>").alias("found"),
         F.array(_node(F.lit("$"), F.col("_document"))).alias("level"),
     )
     found = F.array_distinct(F.aggregate(levels, start, _descend)["found"])
-    return with_json(rows, text, _document="$").select("*", F.inline(found)).drop(text, "_document")
+    nodes = with_json(rows, text, _document="$").withColumn("_node", F.explode(found))
+    parts = F.split("_node", ":", 2)
+    return nodes.withColumns({"path": parts[1], "json_type": parts[0]}).drop(text, "_document", "_node")

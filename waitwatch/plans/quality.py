@@ -48,16 +48,11 @@ def collection_gaps(observations: DataFrame) -> DataFrame:
     between = F.zip_with("days", F.slice("days", 2, F.size("days")), days_between)
     gaps = recorded.select(*SERIES, F.inline(F.filter(between, lambda gap: gap["gap_start"] <= gap["gap_end"])))
 
-    run_days = F.collect_set("rundate")
-    idle_days = observations.select("rundate").distinct().select(
-        F.array_except(F.sequence(F.array_min(run_days), F.array_max(run_days)), run_days)
-    )
-    missed = F.sequence("gap_start", "gap_end")
-    return gaps.withColumns(
-        {
-            "missed_days": F.datediff("gap_end", "gap_start") + 1,
-            "days_without_run": F.size(F.array_intersect(missed, idle_days.scalar())),
-        }
+    run_days = observations.select("rundate").distinct().select(F.collect_list("rundate")).scalar()
+    missed = F.datediff("gap_end", "gap_start") + 1
+    runs = F.size(F.filter("run_days", lambda day: day.between(F.col("gap_start"), F.col("gap_end"))))
+    return gaps.withColumn("run_days", run_days).select(
+        *gaps.columns, missed.alias("missed_days"), (missed - runs).alias("days_without_run")
     )
 
 

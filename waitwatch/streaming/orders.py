@@ -11,7 +11,7 @@ from waitwatch.plans import order_requests as plans
 from waitwatch.schemas import ORDER_KEY, ORDER_REQUESTS, ORDERS, REQUEST_HEADER
 from waitwatch.sources.datasets import read_parquet, stream_parquet
 from waitwatch.sources.stores import outcomes_table
-from waitwatch.storage import pin
+from waitwatch.storage import stage
 from waitwatch.streaming.batches import drain
 
 
@@ -24,10 +24,11 @@ def revised_outcomes(arrived: DataFrame, answered: DataFrame, orders: DataFrame)
     (earliest,) = arrived.agg(F.min("seq")).first()
     is_later = F.col("seq") >= F.lit(earliest)
     valid = answered.where(F.col("outcome") != plans.INVALID).select(*REQUEST_HEADER.names, F.lit(True).alias("valid"))
-    related = lookup_join(valid, arrived.where("valid").select(*ORDER_KEY).distinct(), ORDER_KEY)
+    keys = arrived.where("valid").select(*ORDER_KEY).distinct()
+    related = lookup_join(valid, keys, ORDER_KEY)
     settled = latest_per_key(plans.of_kind(related.where(~is_later), *plans.STORING, plans.DELETE), ORDER_KEY)
     timeline = settled.unionByName(related.where(is_later)).unionByName(arrived).distinct()
-    return plans.outcomes(timeline, orders).where(is_later)
+    return plans.outcomes(timeline, orders.join(keys, ORDER_KEY, "left_semi")).where(is_later)
 
 
 def watch_order_requests(
@@ -46,7 +47,8 @@ def watch_order_requests(
     orders = read_parquet(spark, orders_location, ORDERS)
 
     def answer(batch: DataFrame) -> None:
-        outcomes.upsert(revised_outcomes(pin(plans.headers(batch)), outcomes.read(), orders))
+        # Staging tells Spark the batch's size, so a small one filters both large tables without a shuffle.
+        outcomes.upsert(revised_outcomes(stage(plans.headers(batch)), outcomes.read(), orders))
 
     drain(stream_parquet(spark, requests_location, ORDER_REQUESTS, files_per_batch), state_location, answer)
     return outcomes.read()
