@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.keyed import union_shapes
 from waitwatch.storage import pin, stage
 
 # A task that merges links hands on what it has once it knows this many nodes, which bounds its memory.
@@ -46,27 +47,48 @@ def _merge_within_partitions(links: DataFrame, capacity: int) -> DataFrame:
     return links.mapInArrow(merge, links.schema)
 
 
+def _small_star(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tie each node and its targets to the smallest of them. Returns the links of inner nodes, and of leaves.
+
+    A leaf is nobody's target, so it connects nothing and can wait until its own target's root is known.
+    """
+    targets = links.select(F.col("root").alias("node"), F.lit(True).alias("is_inner"))
+    stars = union_shapes(links, targets).groupBy("node").agg(
+        F.min("root").alias("smallest"), F.max("is_inner").isNotNull().alias("is_inner")
+    )
+    stars = stage(stars)
+    tied = lookup_join(links, stars, ["node"]).select("root", "smallest")
+    inner, leaves = (stars.where(F.col("is_inner") == wanted).drop("is_inner") for wanted in (True, False))
+    return tied.union(inner).toDF("node", "root"), leaves.toDF("node", "target")
+
+
 def components(links: DataFrame, one: str, other: str, capacity: int = NODES_PER_MERGE) -> DataFrame:
     """Every ``node`` of an undirected graph with the ``root`` of its component, its smallest node.
 
-    This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    Links point from the larger node to the smaller, and a root points to itself. Each step is an aggregation
-    and a lookup, so a node with most of the links is spread over many tasks.
+    This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+    and sets leaves aside so that the graph shrinks with every pass. Links point from the larger node to the
+    smaller, and a root points to itself. Each step is an aggregation and a lookup, so a node with most of
+    the links is spread over many tasks.
     """
     node, root = F.col("node"), F.col("root")
     current = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    waiting = []
     while True:
         current = stage(_merge_within_partitions(current.distinct(), capacity))
         lowest = current.groupBy(node).agg(F.min(root).alias("lowest"))
         own = lookup_join(current, lowest, ["node"])
         both = pin(lookup_join(own, lowest.toDF("root", "lowest_of_root"), ["root"]))
         if both.where((root != F.col("lowest")) | (root != F.col("lowest_of_root"))).isEmpty():
-            return lowest.toDF("node", "root")
-        # Large star: move each link to the smallest neighbour of its target.
-        moved = both.select(node, F.col("lowest_of_root").alias("root")).distinct()
-        # Small star: tie each node's targets, and the node, to the smallest of them.
-        smallest = moved.groupBy(node).agg(F.min(root).alias("smallest"))
-        current = lookup_join(moved, smallest, ["node"]).select(root, "smallest").union(smallest).toDF("node", "root")
+            break
+        # The large star moves each link to the smallest neighbour of its target.
+        current, leaves = _small_star(both.select(node, F.col("lowest_of_root").alias("root")))
+        waiting.append(leaves)
+
+    rooted = lowest.toDF("node", "root")
+    for leaves in reversed(waiting):
+        attached = lookup_join(leaves, rooted.toDF("target", "root"), ["target"])
+        rooted = stage(rooted.union(attached.select(node, root)))
+    return rooted
 
 
 def chain_ends(links: DataFrame, scope: Sequence[str], node: str, successor: str) -> DataFrame:
