@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,22 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold ``settings`` for the length of a block, and then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """On a single machine, apply those of the ``SINGLE_MACHINE_SETTINGS`` that the session leaves unset."""
     if is_single_machine(spark):

@@ -7,13 +7,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitwatch.session import is_single_machine
+from waitwatch.session import changed_settings, is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Otherwise a finished query's shuffle files stay on the executors' disks until a garbage collection finds them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Stager = Callable[[DataFrame], DataFrame]
 
 
 class Location:
@@ -45,6 +50,15 @@ class Location:
         self._fs.deleteOnExit(scratch)
         return scratch.toString()
 
+    @contextmanager
+    def borrow_scratch(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a unique name, which is removed when the block ends."""
+        scratch = self.create_scratch(prefix)
+        try:
+            yield scratch
+        finally:
+            self._fs.delete(self._path.suffix("/" + scratch.rpartition("/")[2]), True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -74,13 +88,30 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.mode("append").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet.
 
     Unlike a checkpoint, a staged table tells the optimizer its true size and lets it skip columns.
     Loops need that: size estimates carried through repeated self-joins grow without limit.
     """
-    spark = rows.sparkSession
-    location = new_workspace(spark, "stage")
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _written(rows, new_workspace(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Stager]:
+    """A function like ``stage`` for the large steps inside a job, whose tables are removed when the block ends.
+
+    Each step also gives up its shuffle files once it is written, so the job needs only its largest step's disk.
+    """
+    with Location(spark, shared_folder(spark)).borrow_scratch("waitwatch-interim") as folder:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with changed_settings(spark, _RELEASE_SHUFFLES):
+                return _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+        yield keep
