@@ -171,7 +171,7 @@ class _Pass:
                 yield postings, (postings["list"] >> 1).astype(np.int64) % self.buckets * _CLASSES + size_class
 
     def propose(self, bucket_number: int, raw: np.ndarray) -> pa.Table:
-        """Rows ``(place, earlier)`` for the pairs to verify, and ``(place, has_more)`` for what a next pass needs."""
+        """Rows ``(place, earlier)`` for the pairs to verify, and ``(place, has_more)`` for each line still needed."""
         bucket = _Bucket(raw.view(_posting_type(bucket_number % _CLASSES)), self.threshold)
         postings, enough = bucket.postings, _CHOICE * self.allowance
         needed = (postings["list"] & 1 == 1) & (not self.visits_all_parts)
@@ -183,7 +183,7 @@ class _Pass:
             found = found[:2, np.lexsort((found[2], found[0]))]
             proposed = ranges(0, runs(run_heads(found[0]))[1]) < self.allowance
             pairs.append(found[:, proposed])
-            has_more[found[0, ~proposed]] = needed[found[1, ~proposed]] = True
+            has_more[found[0, ~proposed]] = needed[found[1]] = True
 
         stopped = bucket.probes[bucket.cursors[bucket.probes] < bucket.ends[bucket.probes]]
         has_more[stopped] = True
