@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_data
-from tests.settings import AS_IF_LARGE, changed_settings
-from waitwatch.session import get_session
+from tests.settings import AS_IF_LARGE
+from waitwatch.session import changed_settings, get_session
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries never repay the optimizing compiler, and their plans need not be kept.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "5",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import io
+import itertools
 import urllib.request
 
 import pytest
@@ -13,8 +14,9 @@ from waitwatch import schemas
 from waitwatch.jobs import collect as jobs
 from waitwatch.jobs.collect import RunCount
 from waitwatch.sources import service
-from waitwatch.sources.stores import history_table, rejects_table
+from waitwatch.sources.stores import history_table, rejects_table, responses_table
 from waitwatch.sources.table import Table
+from waitwatch.streaming.collect import collect_incrementally
 
 MAY_2 = datetime.date(2024, 5, 2)
 REFERER = "https://times.example/"
@@ -47,20 +49,23 @@ def test_a_restart_fetches_only_what_is_missing_and_lands_no_option_twice(spark,
     assert first == [("fetched", " é "), failed, failed, ("fetched", ""), no_url]
     assert ingest({"good": "changed", "flaky": "now"}) == [first[0], ("fetched", "now"), *first[2:]]
     assert ingest({"good": "changed"}, refetch=True) == [("fetched", "changed"), failed, failed, failed, no_url]
+    log = responses_table(spark, str(tmp_path / "responses")).read().orderBy("seq").collect()
+    assert [row.run for row in log] == [1] * 5 + [2] * 5
+    assert len({row.seq for row in log}) == 10
     assert [folder.name for folder in (tmp_path / "responses").glob("*=*")] == [f"response_rundate={MAY_1}"]
 
 
 def test_a_stop_keeps_the_waves_that_have_landed(spark, catalog, tmp_path, monkeypatch):
     def ingest(answer):
-        in_waves = service.Service(REFERER, lambda url, headers: answer, options_per_wave=2)
+        in_waves = service.Service(REFERER, lambda url, headers: answer)
         return jobs.ingest_payloads(spark, MAY_1, in_waves, catalog, str(tmp_path / "responses"))
 
-    def land_then_stop(table, rows):
-        table.append(rows)
+    def land_then_stop(table, rows, append=Table.append, **options):
+        append(table, rows, **options)
         raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
-        patch.setattr(Table, "upsert", land_then_stop)
+        patch.setattr(Table, "append", land_then_stop)
         ingest("before")
     bodies = [row.body for row in ingest("after").orderBy("option_id").collect()]
     assert bodies == ["before", "before", "after", "after", None]
@@ -108,6 +113,46 @@ def test_the_later_collector_wins_and_json_wins_a_tie(spark, catalog, tmp_path):
     assert times(history) == [1.0, None]
 
 
+def test_replaying_what_a_daily_run_landed_changes_nothing(spark, catalog, tmp_path):
+    history, responses = history_table(spark, str(tmp_path / "history")), str(tmp_path / "responses")
+    jobs.daily_run(spark, MAY_1, answering({"good": body(3)}), catalog, responses, history.location)
+    before = dicts(history.read().orderBy("id"))
+    assert jobs.collect_landed(spark, catalog, history.location, responses) == [RunCount(MAY_1, "api", 5, 4)]
+    collect_incrementally(spark, catalog, responses, history.location, str(tmp_path / "state"))
+    assert dicts(history.read().orderBy("id")) == before
+
+
+def test_a_log_without_a_seq_fails_before_any_write(spark, catalog, tmp_path):
+    payloads = write(tmp_path / "payloads", schemas.PAYLOADS, [landed(None, 1, body=body(1))])
+    with pytest.raises(Exception, match="a landed row has no seq"):
+        jobs.collect_landed(spark, catalog, str(tmp_path / "history"), payloads)
+    assert not files(tmp_path / "history")
+
+
+def test_every_order_of_arrival_gives_the_row_that_one_call_gives(spark, tmp_path):
+    """The page lies between the two responses in time, once with the higher seq after it and once before."""
+    hour = datetime.timedelta(hours=1)
+    cases = list(enumerate(itertools.product((hour, -hour), itertools.permutations((2, 5, "page"))), 1))
+    catalog = write(tmp_path / "catalog", schemas.OPTIONS, [option(number) for number, _ in cases])
+    history = history_table(spark, str(tmp_path / "history"))
+    for turn in range(3):
+        arriving = [(number, shift, order[turn]) for number, (shift, order) in cases]
+        pages = [landed(number, number, html=result_page("9 Months")) for number, _, one in arriving if one == "page"]
+        payloads = [
+            landed(100 * one + number, number, MAY_1, NOON + (shift if one == 5 else -shift), body=body(one))
+            for number, shift, one in arriving
+            if one != "page"
+        ]
+        landing = write(tmp_path / "landed" / f"{turn}.parquet", schemas.PAYLOADS, payloads)
+        if turn == 1:
+            jobs.collect_landed(spark, catalog, history.location, landing)
+        else:
+            collect_incrementally(spark, catalog, landing, history.location, str(tmp_path / f"state-{turn}"))
+        pages_location = write(tmp_path / f"pages-{turn}", schemas.RESULT_PAGES, pages)
+        jobs.collect_landed(spark, catalog, history.location, pages_location=pages_location)
+    assert times(history) == [5.0] * 6 + [9.0] * 6
+
+
 def test_the_http_fetcher_sends_the_headers_and_refuses_local_files(monkeypatch):
     def urlopen(request, timeout):
         return io.BytesIO(f"{request.full_url} {request.get_header('Referer')} {timeout}".encode())

@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime
 import json
 import random
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import dicts, files, frame, order, request
+from tests.settings import plan_of
 from waitwatch.jobs import orders as jobs
 from waitwatch.schemas import ORDER_REQUESTS, ORDERS
 from waitwatch.sources.stores import order_table, outcomes_table, quarantine_table
+from waitwatch.sources.table import Table
 
 STORED = [
     order("acct-1", "ord-1", 10.0, order_items=[{"product_id": 7}], ttl=60),
@@ -72,17 +75,49 @@ def one_at_a_time(log):
     return store, outcomes
 
 
-def test_a_growing_log_gives_what_one_request_at_a_time_gives(spark, orders, tmp_path, as_if_large):
-    log, journal = random_log(300), outcomes_table(spark, str(tmp_path / "journal"))
+def answers(spark, journal):
+    return [row.outcome for row in outcomes_table(spark, str(journal)).read().orderBy("seq").collect()]
+
+
+def test_shuffled_deliveries_give_what_one_request_at_a_time_gives(spark, orders, tmp_path, as_if_large):
+    log = random_log(300)
     store, outcomes = one_at_a_time(log)
-    for done, arrived in ((0, 250), (250, 300), (300, 300), (300, 100)):
-        counts = jobs.apply_requests(orders, frame(spark, ORDER_REQUESTS, log[:arrived] * 2), journal.location)
-        assert counts == Counter(outcomes[done:arrived])
+    delivered = random.Random(1).sample(log, len(log))
+    for done, arrived in ((0, 120), (120, 250), (250, 300), (300, 100)):
+        counts = jobs.apply_requests(orders, frame(spark, ORDER_REQUESTS, delivered[:arrived] * 2), str(tmp_path / "j"))
+        so_far = sorted(delivered[:arrived], key=lambda entry: entry["seq"])
+        expected = zip(so_far, one_at_a_time(so_far)[1])
+        assert counts == Counter(outcome for entry, outcome in expected if entry in delivered[done:arrived])
     assert state(orders) == store
-    assert [row.outcome for row in journal.read().orderBy("seq").collect()] == outcomes
+    assert answers(spark, tmp_path / "j") == outcomes
+
+
+def test_a_stop_between_the_store_and_the_outcomes_changes_no_answer(spark, orders, tmp_path, monkeypatch):
+    log, upsert = random_log(40), Table.upsert
+
+    def then_stop(table, rows, displaced=None):
+        upsert(table, rows, displaced)
+        raise RuntimeError("power cut")
+
+    jobs.apply_requests(orders, frame(spark, ORDER_REQUESTS, log[::2]), str(tmp_path / "j"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Table, "upsert", then_stop)
+        jobs.apply_requests(orders, frame(spark, ORDER_REQUESTS, log), str(tmp_path / "j"))
+    jobs.apply_requests(orders, frame(spark, ORDER_REQUESTS, log), str(tmp_path / "j"))
+    assert (state(orders), answers(spark, tmp_path / "j")) == one_at_a_time(log)
+
 
+def test_an_expired_document_stays_gone_whatever_arrives_late(spark, orders, tmp_path):
+    log = [request(4, "put", "acct-1", "ord-1", {"ttl": 1})]
+    jobs.apply_requests(orders, frame(spark, ORDER_REQUESTS, log), str(tmp_path / "j"))
+    jobs.expire_orders(orders, datetime.datetime(2025, 1, 1))
+    log += [request(seq, "replace", "acct-1", "ord-1") for seq in (3, 5)]
+    jobs.apply_requests(orders, frame(spark, ORDER_REQUESTS, log), str(tmp_path / "j"))
+    assert list(documents(orders)) == [("acct-1", "ord-2")]
+    assert answers(spark, tmp_path / "j") == ["ok", "ok", "not_found"]
 
-def test_a_run_that_stopped_before_its_journal_applies_nothing_twice(spark, orders, tmp_path):
+
+def test_even_a_lost_journal_applies_nothing_twice(spark, orders, tmp_path):
     log = random_log(40)
     for journal in ("lost", "kept"):
         jobs.apply_requests(orders, frame(spark, ORDER_REQUESTS, log), str(tmp_path / journal))
@@ -94,9 +129,10 @@ def test_a_half_written_journal_does_not_bring_a_deleted_document_back(spark, or
         spark, ORDER_REQUESTS, [request(1, "create", "acct-9", "ord-9", {}), request(2, "delete", "acct-9", "ord-9")]
     )
     whole, half = (outcomes_table(spark, str(tmp_path / name)) for name in ("whole", "half"))
-    jobs.apply_requests(orders, log, whole.location)
+    jobs.apply_requests(orders, log, str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole" / "snapshots", tmp_path / "half" / "snapshots")
     half.append(whole.read().where("seq = 2"))
-    assert jobs.apply_requests(orders, log, half.location) == {"ok": 1}
+    assert jobs.apply_requests(orders, log, str(tmp_path / "half")) == {"ok": 1}
     assert ("acct-9", "ord-9") not in documents(orders)
     assert sorted(half.read().collect()) == sorted(whole.read().collect())
 
@@ -132,6 +168,23 @@ def test_a_put_replaces_a_document_whole_and_invalid_puts_are_set_aside_once(spa
         assert dicts(quarantine.read()) == log[2:]
 
 
+def test_an_earlier_put_or_delete_never_undoes_a_later_put_and_an_insert_rewrites_nothing(spark, orders, tmp_path):
+    stored_files = files(orders.location)
+    for seq in (9, 2):
+        put = frame(spark, ORDER_REQUESTS, [request(seq, "put", "acct-1", "ord-5", {"subtotal": seq})])
+        jobs.put_orders(orders, put, str(tmp_path / "quarantine"))
+    jobs.delete_orders(orders, frame(spark, ORDER_REQUESTS, [request(3, "delete", "acct-1", "ord-5")]))
+    assert jobs.read_orders(orders, "acct-1", "ord-5").select("subtotal", "applied_seq").collect() == [(9.0, 9)]
+    assert stored_files < files(orders.location)
+
+
+def test_reading_an_account_opens_only_its_bucket(orders):
+    found = jobs.read_orders(orders, "acct-1")
+    assert sorted(row.id for row in found.collect()) == ["ord-1", "ord-2"]
+    assert len(found.inputFiles()) < len(files(orders.location))
+    assert "PartitionFilters: [" in plan_of(found)
+
+
 def test_modifying_keeps_the_other_fields_and_a_rerun_adds_nothing(spark, orders):
     before = documents(orders)["acct-1", "ord-1"]
     log = [

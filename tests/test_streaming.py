@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests import odd_data
 from tests.compare import assert_matches_sql
-from tests.rows import MAY_1, body, landed, option, write
+from tests.rows import MAY_1, body, files, landed, observation, option, order, request, write
 from waitwatch import schemas
 from waitwatch.jobs.collect import RunCount
 from waitwatch.queries import equivalent_sql
@@ -87,7 +89,7 @@ def test_collection(spark, odd_dir, rough_ride, tmp_path):
         lambda payloads, state: collect_incrementally(spark, catalog, payloads, history.location, state), "api_payloads"
     )
     assert_matches_sql(
-        history.read().drop("written_at", "source", "seq"), equivalent_sql("incremental_collect"), odd_dir
+        history.read().drop("written_at", "source", "seq", "runner_up"), equivalent_sql("incremental_collect"), odd_dir
     )
 
 
@@ -99,7 +101,7 @@ def test_a_backlog_can_be_taken_in_several_batches(spark, odd_dir, tmp_path):
     assert len(list(tmp_path.glob("state/checkpoint/commits/[0-9]"))) == 3
 
 
-def test_alerts_reach_back_into_months_that_are_not_redone(spark, odd_dir, tmp_path):
+def test_alerts_reach_back_to_the_points_of_earlier_batches(spark, odd_dir, tmp_path):
     observations = odd_data.datasets()["observations"]
     for part, months in enumerate(((12, 1), (2,), (3, 4))):
         write(
@@ -128,3 +130,41 @@ def test_an_older_response_never_overwrites_a_newer_and_every_batch_is_reported(
     assert collect() == [[RunCount(MAY_1, "api", 1, 1)]]
     assert collect() == []
     assert history.read().orderBy("id").select("seq", "time_val").collect() == [(5, 5.0), (3, None)]
+
+
+def spoil_other_buckets(state: Path, needed: Callable[[dict], bool]) -> None:
+    """Overwrite the files of every bucket that has no ``needed`` row with made-up bytes, so that reading one fails."""
+    bucket_of = {file: file.parent.name.partition("=")[2] for file in files(state)}
+    wanted = {bucket for file, bucket in bucket_of.items() if any(map(needed, pq.ParquetFile(file).read().to_pylist()))}
+    spoiled = [file for file, bucket in bucket_of.items() if bucket not in wanted]
+    assert spoiled and len(wanted) == 1
+    for file in spoiled:
+        file.write_bytes(b"not Parquet")
+
+
+def test_a_one_row_batch_of_requests_opens_only_its_own_bucket(spark, tmp_path):
+    store = write(tmp_path / "store", schemas.ORDERS, [order("acct-1", f"ord-{number}") for number in range(20)])
+    arguments = (spark, store, str(tmp_path / "landed"), str(tmp_path / "state"))
+    reads = [request(100 + number, "read", "acct-1", f"ord-{number}") for number in range(20)]
+    write(tmp_path / "landed" / "1.parquet", schemas.ORDER_REQUESTS, reads)
+    watch_order_requests(*arguments)
+    spoil_other_buckets(tmp_path / "state", lambda row: row["id"] == "ord-7")
+
+    before = files(tmp_path / "state")
+    write(tmp_path / "landed" / "2.parquet", schemas.ORDER_REQUESTS, [request(1, "delete", "acct-1", "ord-7")])
+    watch_order_requests(*arguments)
+    (rewritten,) = files(tmp_path / "state") - before
+    answers = [(row["seq"], row["outcome"]) for row in pq.read_table(rewritten).to_pylist() if row["id"] == "ord-7"]
+    assert answers == [(1, "ok"), (107, "not_found")]
+
+
+def test_a_new_point_opens_only_its_own_bucket_and_rewrites_nothing(spark, tmp_path):
+    arguments = (spark, str(tmp_path / "landed"), str(tmp_path / "state"))
+    write(tmp_path / "landed" / "1.parquet", schemas.OBSERVATIONS, [observation(MAY_1, n, 4.0) for n in range(20)])
+    alerts.watch_changes(*arguments)
+    spoil_other_buckets(tmp_path / "state", lambda row: row["office_key"] == "Office 7")
+
+    before, may_2 = files(tmp_path / "state"), datetime.date(2024, 5, 2)
+    write(tmp_path / "landed" / "2.parquet", schemas.OBSERVATIONS, [observation(may_2, 7, 5.5)])
+    assert alerts.watch_changes(*arguments).select("rundate", "direction").collect() == [(may_2, "up")]
+    assert before < files(tmp_path / "state")

@@ -74,6 +74,24 @@ def test_an_upsert_finds_ids_that_are_filed_under_another_day(spark, history):
         ("202405020002", 1.0),
     ]
     assert history.read([str(MAY_1)]).isEmpty()
+    history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 1, 7.0)]))
+    assert [value for _, value in values(history)] == [7.0, 9.0, 1.0, 1.0]
+
+
+def test_an_upsert_opens_no_other_day(spark, history):
+    for file in files(f"{history.location}/rundate={MAY_2}"):
+        file.write_bytes(b"made-up bytes that no reader accepts")
+    history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 1, 5.0)]))
+    assert sorted(row.time_val for row in history.read([str(MAY_1)]).collect()) == [1.0, 5.0]
+
+
+def test_a_rerun_puts_back_the_partition_that_a_kill_in_mid_swap_removed(spark, history):
+    staging, day = Path(history.location) / ".spark-staging-killed", f"rundate={MAY_1}"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    (Path(history.location) / day).rename(staging / day)
+    history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 1, 5.0)]))
+    assert [value for _, value in values(history)] == [5.0, 1.0, 1.0, 1.0]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, history):
@@ -96,6 +114,7 @@ def test_what_a_killed_write_left_behind_is_never_published(spark, history):
 
 def test_a_folder_with_other_content_is_never_written(spark, tmp_path):
     order_table(spark, str(tmp_path), buckets=2).append(frame(spark, ORDERS, [order("acct-1", "ord-1")]))
+    assert order_table(spark, str(tmp_path)).partitioning.buckets == 2
     with pytest.raises(ValueError, match="not partitioned by partition_key_bucket_of_3"):
         order_table(spark, str(tmp_path), buckets=3).upsert(frame(spark, ORDERS, [order("acct-1", "ord-1")]))
 
@@ -151,6 +170,13 @@ def test_workspaces_lie_in_the_shared_folder(spark):
     assert first.parent == Path(storage.shared_folder(spark))
 
 
+def test_interim_tables_go_when_their_block_ends(spark):
+    with storage.interim_tables(spark) as keep:
+        (file,) = (Path(name.removeprefix("file://")) for name in keep(spark.range(3, numPartitions=1)).inputFiles())
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -28,13 +28,13 @@ def _crawled(spark: SparkSession, pages_location: str) -> DataFrame:
     return plans.crawled_options(read_parquet(spark, pages_location, schemas.OPTION_PAGES))
 
 
-def build_catalog(spark: SparkSession, pages_location: str, catalog_location: str) -> int:
+def build_catalog(spark: SparkSession, pages_location: str, catalog_location: str, buckets: int | None = None) -> int:
     """Number the options on the stored pages from 1, upsert them by that number, and return how many there are.
 
     Numbers are positions, so a changed page renumbers what follows it, and a replaced row loses its URL:
     run ``enrich_urls`` afterwards. ``refresh_catalog`` avoids both.
     """
-    catalog = catalog_table(spark, catalog_location)
+    catalog = catalog_table(spark, catalog_location, buckets)
     catalog.ensure()
     options = plans.numbered_options(_crawled(spark, pages_location))
     catalog.upsert(options)
@@ -43,9 +43,11 @@ def build_catalog(spark: SparkSession, pages_location: str, catalog_location: st
     return found
 
 
-def refresh_catalog(spark: SparkSession, pages_location: str, catalog_location: str) -> Refresh:
+def refresh_catalog(
+    spark: SparkSession, pages_location: str, catalog_location: str, buckets: int | None = None
+) -> Refresh:
     """Add the options that only the pages have. Stored options keep their ids and URLs, listed or not."""
-    catalog = catalog_table(spark, catalog_location)
+    catalog = catalog_table(spark, catalog_location, buckets)
     catalog.ensure()
     listed = pin(plans.first_appearances(_crawled(spark, pages_location)))
     additions = plans.additions(catalog.read(), listed)
@@ -59,6 +61,7 @@ def enrich_urls(spark: SparkSession, capture_location: str, catalog_location: st
     """Give each option the URL of its last captured request, and return how many options had one."""
     catalog = catalog_table(spark, catalog_location)
     catalog.require()
+    catalog.recover()
     captured = read_parquet(spark, capture_location, schemas.CAPTURED_REQUESTS)
     enriched = pin(plans.options_with_captured_urls(catalog.read(), captured))
     catalog.upsert(enriched)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import datetime
 import logging
+import time
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waitwatch import schemas
-from waitwatch.operators.keyed import without_keys
+from waitwatch.operators.keyed import union_shapes, without_keys
 from waitwatch.operators.ordered import number_rows
 from waitwatch.plans import collect as plans
 from waitwatch.plans.catalog import collectable_options
@@ -20,7 +20,7 @@ from waitwatch.plans.quality import rejects
 from waitwatch.sources.datasets import read_parquet
 from waitwatch.sources.service import FETCHED, Service, fetch_responses
 from waitwatch.sources.stores import history_table, rejects_table, responses_table
-from waitwatch.storage import pin
+from waitwatch.storage import pin, stage
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +43,14 @@ def read_options(spark: SparkSession, catalog_location: str) -> DataFrame:
 def record_observations(
     spark: SparkSession, observations: DataFrame, history_location: str, rejects_location: str | None = None
 ) -> list[RunCount]:
-    """Upsert ``observations`` into the history, and bring the list of rejects up to date for their days."""
+    """Upsert ``observations`` into the history, and bring the list of rejects up to date for their days.
+
+    Every write goes through the precedence of ``plans.settled``. Only the observations that win are counted.
+    """
     history = history_table(spark, history_location)
     history.ensure()
-    collected = pin(observations)
-    counts = sorted(RunCount(*row) for row in plans.run_counts(collected).collect())
+    collected = pin(plans.settled(observations, history.read_alongside(observations)))
+    counts = sorted(RunCount(*row) for row in plans.run_counts(collected.where("is_fresh")).collect())
     history.upsert(collected)
     if rejects_location is not None:
         days = {count.rundate.isoformat() for count in counts}
@@ -57,15 +60,6 @@ def record_observations(
     return counts
 
 
-def _waves(options: DataFrame, size: int) -> list[DataFrame]:
-    """All ``options``, in parts of at most ``size``."""
-    count = options.count()
-    if count <= size:
-        return [options] if count else []
-    numbered, position = number_rows(options, ["option_id"], "position", first=0), F.col("position")
-    return [numbered.where(position.between(start, start + size - 1)) for start in range(0, count, size)]
-
-
 def ingest_payloads(
     spark: SparkSession,
     run_date: datetime.date,
@@ -74,20 +68,33 @@ def ingest_payloads(
     responses_location: str,
     refetch: bool = False,
 ) -> DataFrame:
-    """Land the service's raw answer for every option, and return all that has landed for ``run_date``.
+    """Land the service's raw answer for every option, and return each one's latest for ``run_date``.
 
-    Answers are landed wave by wave, so a stop loses only the wave under way. A rerun asks only for the
-    options that have no answer yet, unless ``refetch`` is set. Either way an option keeps one row per run date.
+    Answers are landed wave by wave, so a stop loses only the wave under way. Calling this again resumes the day's
+    run: it asks only for the options that have no answer yet, and an option keeps one row. With ``refetch`` it
+    starts a new run instead, and the earlier runs' rows stay. Each row gets a ``seq`` above all before it.
     """
     responses = responses_table(spark, responses_location)
     responses.ensure()
     day = [run_date.isoformat()]
-    pending = read_options(spark, catalog_location)
-    if not refetch:
-        pending = without_keys(pending, responses.read(day).where(F.col("status") == FETCHED), ["option_id"])
-    for wave in _waves(pending, service.options_per_wave):
-        responses.upsert(pin(fetch_responses(wave, run_date, service)))
-    return responses.read(day)
+    last_run, last_seq = responses.read(day).agg(F.max("run"), F.max("seq")).first()
+    run = (last_run or 0) + 1 if refetch or last_run is None else last_run
+    answered = responses.read(day).where((F.col("run") == run) & (F.col("status") == FETCHED))
+    pending = without_keys(read_options(spark, catalog_location), answered, ["option_id"])
+
+    # Counting on from the clock's microseconds keeps the numbers rising across days without reading those.
+    first = max((last_seq or 0) + 1, time.time_ns() // 1000)
+    requests = stage(number_rows(service.requests(pending), ["option_id"], "seq", first))
+    count = requests.count()
+    size = service.wave_size(count)
+    for start in range(first, first + count, size):
+        wave = requests.where(F.col("seq").between(start, start + size - 1))
+        fetched = fetch_responses(wave, run_date, service).withColumn("run", F.lit(run))
+        if run == last_run:
+            responses.upsert(pin(fetched))
+        else:
+            responses.append(fetched, regroup=False)
+    return plans.latest_landed(responses.read(day))
 
 
 def daily_run(
@@ -101,10 +108,10 @@ def daily_run(
     refetch: bool = False,
 ) -> list[RunCount]:
     """Fetch every option's time for ``run_date`` and record it. An option without an answer gets a reject."""
-    landed = ingest_payloads(spark, run_date, service, catalog_location, responses_location, refetch)
-    labelled = plans.with_labels(landed, read_options(spark, catalog_location))
-    observations = plans.parse_responses(labelled.withColumn("seq", F.lit(None).cast("long")))
-    return record_observations(spark, observations, history_location, rejects_location)
+    ingest_payloads(spark, run_date, service, catalog_location, responses_location, refetch)
+    return collect_landed(
+        spark, catalog_location, history_location, responses_location, None, rejects_location, run_date
+    )
 
 
 def collect_landed(
@@ -118,14 +125,18 @@ def collect_landed(
 ) -> list[RunCount]:
     """Record landed JSON responses, result pages or both. Where both cover an option and day, the later fetch wins.
 
-    With a ``run_date``, only that day is replayed: the options that have something landed for it are
-    overwritten, and all other rows stay as they are.
+    The responses may be those that ``daily_run`` landed. With a ``run_date``, only that day is replayed: the
+    options that have something landed for it are overwritten, and all other rows stay as they are.
     """
     options = read_options(spark, catalog_location)
 
     def landed(location: str, schema: T.StructType) -> DataFrame:
         rows = read_parquet(spark, location, schema)
-        return rows if run_date is None else rows.where(F.col("rundate") == run_date)
+        if run_date is not None:
+            # A table's folders show up as a column such as `response_rundate`, through which other days are skipped.
+            for name in (name for name in rows.columns if name.endswith("rundate")):
+                rows = rows.where(F.col(name) == run_date)
+        return rows.select(*schema.names)
 
     sources = []
     if payloads_location is not None:
@@ -134,4 +145,4 @@ def collect_landed(
         sources.append(plans.observations_from_pages(landed(pages_location, schemas.RESULT_PAGES), options))
     if not sources:
         raise ValueError("give a location of payloads, of pages or of both")
-    return record_observations(spark, reduce(plans.last_written, sources), history_location, rejects_location)
+    return record_observations(spark, union_shapes(*sources), history_location, rejects_location)

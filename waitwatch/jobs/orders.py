@@ -1,4 +1,4 @@
-"""Bulk changes to an order table (see ``sources.stores.order_table``).
+"""Reads of and bulk changes to an order table (see ``sources.stores.order_table``).
 
 ``apply_requests`` takes a log with every kind of request. The other jobs each take the requests of one
 kind from a log and ignore the rest, which is cheaper where that is all there is.
@@ -13,22 +13,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.operators.keyed import without_keys
+from waitwatch.operators.keyed import latest_per_key, without_keys
 from waitwatch.plans import order_requests as plans
-from waitwatch.plans.orders import flat_documents, is_expired, parsed_documents
-from waitwatch.sources.stores import outcomes_table, quarantine_table
+from waitwatch.plans.orders import account_orders, flat_documents, is_expired, parsed_documents
+from waitwatch.schemas import ORDER_KEY, ORDER_REQUESTS
+from waitwatch.sources.stores import outcomes_table, quarantine_table, snapshots_table
 from waitwatch.sources.table import Table
-from waitwatch.storage import pin
+from waitwatch.storage import pin, stage
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Modification:
-    """The number of ``changes`` per changed key, and the requests whose document is ``missing``."""
+    """The number of ``changes`` per key, the requests whose document is ``missing``, and the ``stale`` ones."""
 
     changes: DataFrame
     missing: DataFrame
+    stale: DataFrame
 
 
 @dataclass(frozen=True)
@@ -44,33 +46,50 @@ def _quarantine(requests: DataFrame, location: str) -> None:
 def _split_by_presence(requests: DataFrame, orders: Table) -> tuple[DataFrame, DataFrame]:
     """The distinct requests whose document is stored, and those whose document is missing."""
     orders.require()
-    located = pin(plans.located(requests.drop("doc").distinct(), orders.read()))
+    orders.recover()
+    located = pin(plans.located(requests.drop("doc").distinct(), orders.read_alongside(requests)))
     missing = located.where(~F.col("found")).drop("found", "stale")
     log.info("%d requests name a missing document", missing.count())
     return located.where("found"), missing
 
 
+def read_orders(orders: Table, account: str, order_id: str | None = None) -> DataFrame:
+    """All documents of an account, or just the one with this id. Only the account's bucket is opened."""
+    orders.require()
+    key = orders.spark.range(1, numPartitions=1).select(F.lit(account).alias("partition_key"))
+    found = account_orders(orders.read_alongside(key), account)
+    return found if order_id is None else found.where(F.col("id") == order_id)
+
+
 def apply_requests(orders: Table, requests: DataFrame, journal_location: str) -> dict[str, int]:
-    """Apply the requests that the journal has not seen, in ``seq`` order, and count them by outcome.
+    """Apply the requests that the journal has not seen, and count them by outcome.
+
+    The store and the journal's outcomes end up as if all requests so far had come in ``seq`` order, however they
+    were delivered. To that end each key with a new request is replayed from a snapshot of its document. If a
+    document has expired or another job has changed it, that counts as coming after the requests answered so far.
 
-    The journal gets the outcomes after the store is written. A run that stops before or during that
-    write leaves applied requests that look new, yet the next run applies nothing twice: a document records
-    the last request that wrote it, and a deleted one is deleted again, because the log is always replayed
-    from its earliest new request to its end.
+    Snapshots are written first, then the store, then the outcomes. A replay never starts from what a stopped
+    run may have left in the store, so running again is safe at any point.
     """
-    journal = outcomes_table(orders.spark, journal_location)
+    journal = outcomes_table(orders.spark, journal_location, orders.partitioning.buckets)
+    snapshots = snapshots_table(orders.spark, journal_location, orders.partitioning.buckets)
     orders.ensure()
+    journal.ensure()
     journaled = journal.read_alongside(requests)
-    (earliest,) = without_keys(requests, journaled, ["seq"]).agg(F.min("seq")).first()
-    due = requests.where(F.col("seq") >= F.lit(earliest))
-
-    answered = pin(plans.outcomes(plans.headers(due), orders.read()))
-    effects = pin(plans.net_effects(answered))
-    orders.update(effects, lambda stored: plans.resulting_orders(stored, effects, due))
-
-    new = without_keys(answered, journaled, ["seq"])
-    counts = dict(new.groupBy("outcome").count().collect())
-    journal.append(new)
+    new = plans.with_validity(without_keys(requests.select(*ORDER_REQUESTS.names), journaled, ["seq"]).distinct())
+    timeline = stage(plans.with_history(new, journaled))
+    stored = orders.read_alongside(timeline)
+    snapshots.append(plans.new_snapshots(timeline, snapshots.read_alongside(timeline), stored))
+
+    overriding = snapshots.read_alongside(timeline).where("overrides")
+    overriding = overriding.join(timeline.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
+    answered = stage(plans.outcomes(timeline, overriding))
+    bases = latest_per_key(overriding, ORDER_KEY, "answered")
+    effects = pin(plans.net_effects(answered, bases))
+    orders.upsert(pin(plans.resulting_orders(bases.where("found"), effects, answered)), displaced=effects)
+
+    counts = dict(answered.where(F.col("earlier_outcome").isNull()).groupBy("outcome").count().collect())
+    journal.upsert(answered.where("NOT outcome <=> earlier_outcome"))
     log.info("requests by outcome: %s", counts)
     return counts
 
@@ -78,37 +97,42 @@ def apply_requests(orders: Table, requests: DataFrame, journal_location: str) ->
 def create_orders(orders: Table, requests: DataFrame) -> DataFrame:
     """Append the documents of ``create`` requests whose key is free, and return every create's outcome."""
     orders.ensure()
-    outcomes = pin(plans.create_outcomes(requests, orders.read()))
+    outcomes = pin(plans.create_outcomes(requests, orders.read_alongside(plans.of_kind(requests, plans.CREATE))))
     orders.append(plans.documents_of(outcomes.where(F.col("outcome") == plans.CREATED), requests))
     return outcomes
 
 
 def put_orders(orders: Table, requests: DataFrame, quarantine_location: str) -> None:
-    """Store the last valid ``put`` of each key, replacing any document whole, and set invalid puts aside."""
+    """Store the last valid ``put`` of each key, replacing any older document whole, and set invalid puts aside."""
     orders.ensure()
     puts = pin(plans.with_validity(plans.of_kind(requests, plans.PUT)))
-    orders.upsert(plans.last_puts(puts.where("valid")))
+    orders.upsert(pin(plans.last_puts(puts.where("valid"), orders.read_alongside(puts))))
     _quarantine(puts.where(~F.col("valid")).distinct(), quarantine_location)
 
 
 def modify_orders(orders: Table, requests: DataFrame) -> Modification:
-    """Apply the ``replace`` and ``upsert`` requests. A rerun changes nothing."""
+    """Apply the ``replace`` and ``upsert`` requests. A rerun changes nothing.
+
+    Without a journal, a request from before its document's last write cannot be told from a repeat. It is
+    handed back as stale; where requests can be late, use ``apply_requests``.
+    """
     present, missing = _split_by_presence(plans.of_kind(requests, *plans.MODIFYING), orders)
     changes = plans.change_counts(present)
     orders.update(changes, lambda stored: plans.modified(stored, changes))
-    return Modification(changes, missing)
+    return Modification(changes, missing, present.where("stale").drop("found", "stale"))
 
 
 def delete_orders(orders: Table, requests: DataFrame) -> DataFrame:
-    """Apply the ``delete`` requests, and return those whose document was missing."""
+    """Apply the ``delete`` requests, and return those whose document was missing. One written later stays."""
     present, missing = _split_by_presence(plans.of_kind(requests, plans.DELETE), orders)
-    orders.delete(present)
+    orders.delete(present.where(~F.col("stale")))
     return missing
 
 
 def expire_orders(orders: Table, clock: datetime.datetime) -> Retention:
     """Remove the documents whose time to live has run out at ``clock``. Buckets without any are not rewritten."""
     orders.require()
+    orders.recover()
     expired = is_expired(clock)
     retention = Retention(*orders.read().agg(F.count_if(~expired), F.count_if(expired)).first())
     orders.delete_where(expired)

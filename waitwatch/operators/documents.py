@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,15 @@ from pyspark.sql import types as T
 from waitwatch.functions.binding import let
 from waitwatch.functions.json_values import member
 
-_END_MARK = "~end of document~"
+# Drawn afresh by every process, so that no input can hold it.
+_END_MARK = secrets.token_hex(12)
 
 
 def with_json(rows: DataFrame, text: Column | str, **paths: str) -> DataFrame:
     """Parse ``text`` once and add the value at each named JSON path; all are null unless it is well-formed.
 
     Spark's parser departs from JSON in two ways, and both are corrected here. It ignores whatever
-    follows the first value, so the text is parsed as the head of a list that must go on with a known
+    follows the first value, so the text is parsed as the head of a list that must go on with a secret
     mark. And it refuses a repeated key, unless the session is told to let the last one win.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

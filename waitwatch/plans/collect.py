@@ -20,7 +20,7 @@ from waitwatch.functions.numbers import decimal_from_text, integer_from_text
 from waitwatch.operators.documents import with_json
 from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import latest_per_key, union_shapes, upsert
-from waitwatch.schemas import SERIES
+from waitwatch.schemas import COLLECTED, SERIES
 
 API, PAGE = "api", "page"
 
@@ -39,8 +39,12 @@ def is_reject() -> Column:
 
 
 def latest_landed(landed: DataFrame) -> DataFrame:
-    """The last row landed for each option and run date, even if an earlier try was better."""
-    return latest_per_key(landed, ["option_id", "rundate"])
+    """The last row landed for each option and run date, even if an earlier try was better.
+
+    A row without a ``seq`` has no place in that order, so it fails the job.
+    """
+    order = F.coalesce("seq", F.raise_error("a landed row has no seq"))
+    return latest_per_key(landed, ["option_id", "rundate"], order)
 
 
 def with_labels(landed: DataFrame, options: DataFrame) -> DataFrame:
@@ -58,6 +62,18 @@ def with_published_fields(responses: DataFrame) -> DataFrame:
     return with_json(responses, "body", subtype=FIRST_SUBTYPE_PATH, **paths).drop("body")
 
 
+def accepted_amount(value: Column, unit: Column) -> Column:
+    """The number in a JSON ``value``. In quotes it must be an integer for weeks and days, else a decimal."""
+    quoted = as_text(value)
+    unquoted = F.when(durations.is_converted(unit), integer_from_text(quoted)).otherwise(decimal_from_text(quoted))
+    return F.coalesce(as_number(value), unquoted)
+
+
+def is_accepted(amount: Column, value: Column, unit: Column) -> Column:
+    """Whether a ``value`` with this ``accepted_amount`` is a time. A unit that is kept may have a JSON null."""
+    return amount.isNotNull() | (~durations.is_converted(unit) & F.is_variant_null(value))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One observation per labelled JSON response.
 
@@ -67,13 +83,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     value, unit = F.col("value"), F.col("unit")
     complete = reduce(and_, map(F.isnotnull, (value, unit, *SOURCE_DATES)))
     fields = with_published_fields(responses).withColumns(
-        {"complete": complete, "quoted": as_text(value)}
-        | {name: F.col(name).cast("string") for name in ("unit", *SOURCE_DATES)}
+        {"complete": complete} | {name: F.col(name).cast("string") for name in ("unit", *SOURCE_DATES)}
     )
-    converted, quoted = durations.is_converted(unit), F.col("quoted")
-    unquoted = F.when(converted, integer_from_text(quoted)).otherwise(decimal_from_text(quoted))
-    readings = fields.withColumn("amount", F.coalesce(as_number(value), unquoted))
-    accepted = F.col("complete") & (F.col("amount").isNotNull() | (~converted & F.is_variant_null(value)))
+    readings = fields.withColumn("amount", accepted_amount(value, unit))
+    accepted = F.col("complete") & is_accepted(F.col("amount"), value, unit)
     return _observations(readings, API, accepted, F.lit(API_REJECT_MESSAGE))
 
 
@@ -125,15 +138,25 @@ def observations_from_pages(pages: DataFrame, options: DataFrame) -> DataFrame:
     return parse_result_texts(with_result_text(with_labels(latest_landed(pages), options)))
 
 
-def last_written(from_api: DataFrame, from_pages: DataFrame) -> DataFrame:
-    """Per id, the whole row of the collector that fetched later; the JSON collector wins a tie."""
-    return latest_per_key(union_shapes(from_api, from_pages), ["id"], F.struct("written_at", F.col("source") == API))
+def settled(collected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The history rows that ``collected`` observations change, and whether each ``is_fresh`` or was stored.
 
-
-def not_superseded(collected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Leave out rows for whose id a later row of the same collector is stored already."""
-    new, old = collected.alias("new"), stored.alias("old")
-    return new.join(old, F.expr("new.id = old.id AND new.source = old.source AND new.seq < old.seq"), "left_anti")
+    Each collector offers its row with the highest ``seq``. The one fetched later wins, and the JSON collector
+    wins a tie. The loser is kept as ``runner_up``, so the order in which rows arrive makes no difference.
+    An imported row, which has no collector, gives way to any other.
+    """
+    row = F.struct(*COLLECTED.names)
+    earlier = stored.where(F.col("source").isNotNull()).select("id", F.explode(F.array(row, "runner_up")).alias("row"))
+    contenders = union_shapes(collected.select("id", row.alias("row"), F.lit(True).alias("is_fresh")), earlier)
+
+    def offer(source: str) -> Column:
+        return F.max(F.when(F.col("row.source") == source, F.struct("row.seq", "is_fresh", "row"))).alias(source)
+
+    offers = contenders.groupBy("id").agg(offer(API), offer(PAGE)).where(f"{API}.is_fresh OR {PAGE}.is_fresh")
+    page_wins = F.expr(f"{API} IS NULL OR {PAGE}.row.written_at > {API}.row.written_at")
+    winner, loser = (F.when(page_wins, F.col(one)).otherwise(F.col(other)) for one, other in ((PAGE, API), (API, PAGE)))
+    decided = offers.select(winner.alias("winner"), loser["row"].alias("runner_up"))
+    return decided.select("winner.row.*", "runner_up", "winner.is_fresh")
 
 
 def form_after_collection(observations: DataFrame, payloads: DataFrame, options: DataFrame, form: str) -> DataFrame:

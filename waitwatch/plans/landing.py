@@ -7,11 +7,12 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waitwatch.functions import durations
 from waitwatch.functions.json_values import as_number, as_text, elements, member
 from waitwatch.functions.numbers import decimal_from_text
 from waitwatch.operators.documents import with_json
 from waitwatch.operators.json_paths import json_paths, skeleton
-from waitwatch.plans.collect import SOURCE_DATES, SUBTYPES_PATH, is_reject, latest_landed
+from waitwatch.plans.collect import SOURCE_DATES, SUBTYPES_PATH, accepted_amount, is_accepted, is_reject, latest_landed
 from waitwatch.schemas import SERIES
 
 SAME_TIME_TOLERANCE = 1e-9
@@ -95,8 +96,7 @@ def amount_of(value: Column) -> Column:
     return F.coalesce(as_number(value), decimal_from_text(as_text(value)))
 
 
-def all_ranges(payloads: DataFrame) -> DataFrame:
-    """Every range entry of every subtype in the last response per option and run date, unconverted."""
+def _range_entries(payloads: DataFrame) -> DataFrame:
     subtypes = with_json(latest_landed(payloads.drop("fetched_at")), "body", subtypes=SUBTYPES_PATH).select(
         "option_id", "rundate", F.posexplode(elements("subtypes")).alias("subtype_index", "subtype")
     )
@@ -108,9 +108,26 @@ def all_ranges(payloads: DataFrame) -> DataFrame:
         (F.col("range_index") + 1).alias("range_position"),
         amount_of(F.col("value")).alias("amount"),
         as_text(F.col("unit")).alias("unit"),
+        "entry",
     )
 
 
+def all_ranges(payloads: DataFrame) -> DataFrame:
+    """Every range entry of every subtype in the last response per option and run date, unconverted."""
+    return _range_entries(payloads).drop("entry")
+
+
+def converted_ranges(payloads: DataFrame) -> DataFrame:
+    """``all_ranges`` with the time and unit that the collector would store; both null where it would reject."""
+    value, given_unit = member("entry", "$.value"), member("entry", "$.unit")
+    unit, amount = given_unit.cast("string"), F.col("accepted_amount")
+    accepted = given_unit.isNotNull() & is_accepted(amount, value, unit)
+    stored = {"time_val": durations.to_months(amount, unit), "time_units": durations.converted_unit(unit)}
+    entries = _range_entries(payloads).withColumn("accepted_amount", accepted_amount(value, unit))
+    converted = entries.withColumns({name: F.when(accepted, column) for name, column in stored.items()})
+    return converted.drop("entry", "accepted_amount")
+
+
 def schema_drift(payloads: DataFrame) -> DataFrame:
     """Per JSON path and type: how many responses hold it, and the first and last run date that does.
 

@@ -14,13 +14,13 @@ from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import latest_per_key, union_shapes
 from waitwatch.operators.ordered import running_before
 from waitwatch.plans.orders import look_up, requested_orders, with_parsed_doc
-from waitwatch.schemas import ORDER_KEY, REQUEST_HEADER
+from waitwatch.schemas import ORDER_KEY, ORDER_REQUESTS, REQUEST_HEADER
 
 CREATE, PUT, READ, REPLACE, UPSERT, DELETE = "create", "put", "read", "replace", "upsert", "delete"
 STORING = (CREATE, PUT)
 MODIFYING = (REPLACE, UPSERT)
 
-OK, CREATED, CONFLICT, NOT_FOUND, INVALID, STALE = "ok", "created", "conflict", "not_found", "invalid", "stale"
+OK, CREATED, CONFLICT, NOT_FOUND, INVALID = "ok", "created", "conflict", "not_found", "invalid"
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -66,9 +66,9 @@ def create_outcomes(requests: DataFrame, orders: DataFrame) -> DataFrame:
     return creates.join(winners, "seq", "left").select("seq", *ORDER_KEY, outcome.alias("outcome"))
 
 
-def last_puts(puts: DataFrame) -> DataFrame:
-    """Per key, the order row of the last of the valid ``puts``."""
-    return requested_orders(latest_per_key(puts, ORDER_KEY))
+def last_puts(puts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per key, the order row of the last of the valid ``puts``, unless a later request wrote the stored one."""
+    return requested_orders(located(latest_per_key(puts, ORDER_KEY), orders).where(~F.col("stale")))
 
 
 def located(requests: DataFrame, orders: DataFrame) -> DataFrame:
@@ -76,8 +76,6 @@ def located(requests: DataFrame, orders: DataFrame) -> DataFrame:
 
     A request at or below its document's ``applied_seq`` is stale: it was applied already, or comes too late.
     """
-    if "applied_seq" not in orders.columns:
-        orders = orders.withColumn("applied_seq", F.lit(None).cast("long"))
     stale = F.coalesce(F.col("seq") <= F.col("applied_seq"), F.lit(False))
     return look_up(requests, orders.select(*ORDER_KEY, "applied_seq")).withColumn("stale", stale).drop("applied_seq")
 
@@ -102,49 +100,104 @@ def modified(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return orders.join(changes, ORDER_KEY, "left").withColumns(updates)
 
 
-def outcomes(request_headers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Answer ``headers`` as if they were applied one by one, without walking any key's requests in order.
+def _is_write() -> Column:
+    return (F.col("outcome") == OK) & (F.col("request_kind") != READ)
+
+
+def with_history(new: DataFrame, answered: DataFrame) -> DataFrame:
+    """The ``new`` requests, and the valid ``answered`` ones for the same keys with their ``earlier_outcome``."""
+    keys = new.where("valid").select(*ORDER_KEY).distinct()
+    related = lookup_join(answered.where(F.col("outcome") != INVALID), keys, ORDER_KEY)
+    earlier = related.select(*ORDER_REQUESTS.names, F.lit(True).alias("valid"), F.col("outcome").alias("earlier_outcome"))
+    return union_shapes(new, earlier)
+
+
+def new_snapshots(timeline: DataFrame, snapshots: DataFrame, orders: DataFrame) -> DataFrame:
+    """How the keys of ``with_history`` stand in the store, unless a run that stopped has noted that already.
+
+    A snapshot overrides if the key is new to the journal, or if the store does not hold the version that the
+    journal left there, because the document has expired or another job has changed it.
+    """
+
+    def event(seq: str, rank: Column, exists: Column, *version: str) -> Column:
+        return F.struct(F.col(seq).alias("seq"), rank.alias("rank"), F.when(exists, stamp(*version)).alias("version"))
+
+    def stamp(seq: str = "applied_seq", moment: str = "written_at") -> Column:
+        return F.struct(F.col(seq).alias("seq"), F.col(moment).alias("moment"))
+
+    requests = timeline.where("valid").withColumnRenamed("earlier_outcome", "outcome")
+    written = event("seq", F.lit(-1).cast("long"), F.col("request_kind") != DELETE, "seq", "requested_at")
+    so_far = requests.groupBy(*ORDER_KEY).agg(
+        F.count("outcome").alias("answered"),
+        F.max(F.when(F.col("outcome").isNotNull(), F.col("seq"))).alias("last_seq"),
+        F.max(F.when(_is_write(), written)).alias("written"),
+    )
+    noted = snapshots.groupBy(*ORDER_KEY).agg(
+        F.max("answered").alias("noted_at"),
+        F.max(F.when(F.col("overrides"), event("after_seq", F.col("answered"), F.col("found")))).alias("noted"),
+    )
+    due = so_far.join(noted, ORDER_KEY, "left").where(~F.col("noted_at").eqNullSafe(F.col("answered")))
+    as_left = F.greatest("written", "noted")["version"].eqNullSafe(F.when(F.col("found"), stamp()))
+    current = look_up(due, orders).withColumns(
+        {"overrides": F.col("noted").isNull() | ~as_left, "after_seq": F.greatest("last_seq", "applied_seq", "noted.seq")}
+    )
+    content = orders.drop(*ORDER_KEY).columns
+    return current.withColumns({name: F.when(F.col("overrides"), F.col(name)) for name in content})
+
+
+def outcomes(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Answer distinct requests ``with_validity`` as if applied one by one, without walking any key's in order.
 
     A key exists after a valid create or put, conflict or not, and is absent after a delete. So a request
-    only needs the last such request before it, or else the store, and that is a running maximum.
+    only needs the last such request or overriding snapshot before it, and that is a running maximum.
     ``earlier_changes`` counts the modifying requests for the key that came before.
     """
-    kind, seq = F.col("request_kind"), F.col("seq")
-    refused = F.when(~F.col("valid"), INVALID).when(F.col("stale"), STALE)
-    effective = F.col("refused").isNull()
+    kind, valid = F.col("request_kind"), F.col("valid")
+    # A key's first snapshot also stands for all time before it.
+    places = F.array_distinct(F.array("after_seq", F.when(F.col("answered") > 0, F.col("after_seq"))))
+    marks = snapshots.select(*ORDER_KEY, F.explode(places).alias("seq"), "answered", "found")
+    leaves = F.coalesce("found", F.when(valid & kind.isin(*STORING, DELETE), kind != DELETE))
     timeline = running_before(
-        located(request_headers, orders).withColumn("refused", refused).drop("valid", "stale"),
+        union_shapes(requests, marks),
         ORDER_KEY,
-        ["seq"],
-        sums={"earlier_changes": (effective & kind.isin(*MODIFYING)).cast("long")},
-        maxima={
-            "state": F.when(effective & kind.isin(*STORING, DELETE), F.struct(seq, (kind != DELETE).alias("exists")))
-        },
+        ["seq", "answered"],
+        sums={"earlier_changes": (valid & kind.isin(*MODIFYING)).cast("long")},
+        maxima={"state": F.when(leaves.isNotNull(), F.struct("seq", "answered", leaves.alias("exists")))},
     )
-    exists = F.coalesce("state.exists", "found")
+    exists = F.col("state.exists")
     outcome = (
-        F.when(kind == CREATE, F.when(exists, CONFLICT).otherwise(OK))
+        F.when(~valid, INVALID)
+        .when(kind == CREATE, F.when(exists, CONFLICT).otherwise(OK))
         .when((kind == PUT) | exists, OK)
         .otherwise(NOT_FOUND)
     )
-    return timeline.select(*REQUEST_HEADER.names, F.coalesce("refused", outcome).alias("outcome"), "earlier_changes")
+    return timeline.where(valid.isNotNull()).select(*requests.columns, outcome.alias("outcome"), "earlier_changes")
 
 
-def net_effects(answered: DataFrame) -> DataFrame:
-    """Per key that ``outcomes`` wrote: its last successful create, put or delete, and the changes since."""
-    kind = F.col("request_kind")
-    modifying = kind.isin(*MODIFYING)
+def net_effects(answered: DataFrame, bases: DataFrame) -> DataFrame:
+    """Per key that a new request wrote: its last successful create, put or delete, and the changes since.
+
+    Only the ``outcomes`` after a key's snapshot in ``bases`` count.
+    """
+    modifying = F.col("request_kind").isin(*MODIFYING)
     reset = F.max(F.when(~modifying, F.struct("seq", "request_kind", "earlier_changes")))
     changes_so_far = F.max(F.col("earlier_changes") + modifying.cast("long"))
-    return answered.where((F.col("outcome") == OK) & (kind != READ)).groupBy(*ORDER_KEY).agg(
+    writes = lookup_join(answered.where(_is_write()), bases.select(*ORDER_KEY, "after_seq"), ORDER_KEY)
+    effects = writes.where("after_seq IS NULL OR seq > after_seq").groupBy(*ORDER_KEY).agg(
         reset["seq"].alias("seq"),
         reset["request_kind"].alias("request_kind"),
-        (changes_so_far - F.zeroifnull(reset["earlier_changes"])).alias("changes"),
+        (changes_so_far - F.coalesce(reset["earlier_changes"], F.min("earlier_changes"))).alias("changes"),
         *_last_write(),
+        F.bool_or(F.col("earlier_outcome").isNull()).alias("is_due"),
     )
+    return effects.where("is_due").drop("is_due")
 
 
 def resulting_orders(orders: DataFrame, effects: DataFrame, requests: DataFrame) -> DataFrame:
-    """``orders`` after the ``net_effects`` of ``requests``. A create, put or delete ends the stored version."""
+    """The documents that the ``net_effects`` of ``requests`` leave of those ``orders`` that have any, or add.
+
+    A create, put or delete ends the earlier version.
+    """
     written = documents_of(of_kind(effects, *STORING), requests).withColumn("is_new", F.lit(True))
-    return modified(union_shapes(orders, written), effects).where(F.col("is_new") | F.col("request_kind").isNull())
+    only_modified = F.col("changes").isNotNull() & F.col("request_kind").isNull()
+    return modified(union_shapes(orders, written), effects).where(F.col("is_new") | only_modified)

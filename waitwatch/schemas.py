@@ -36,7 +36,9 @@ OBSERVATIONS = record(
     written_at=MOMENT,
 )
 # `source` and `seq` tell which landed row an observation came from; imported rows have neither.
-HISTORY = record(OBSERVATIONS, source=TEXT, seq=WHOLE)
+COLLECTED = record(OBSERVATIONS, source=TEXT, seq=WHOLE)
+# Where both collectors have a row for an id, `runner_up` is the one that lost. It can still win later.
+HISTORY = record(COLLECTED, runner_up=COLLECTED)
 
 # Logs. A row can arrive late or twice; rows with the same first column are copies of each other.
 OPTION_PAGES = record(seq=WHOLE, crawl_id=WHOLE, form_key=TEXT, category_key=TEXT, fetched_at=MOMENT, html=TEXT)
@@ -49,9 +51,11 @@ DASHBOARD_REQUESTS = record(
 )
 REQUEST_HEADER = record(seq=WHOLE, request_kind=TEXT, partition_key=TEXT, id=TEXT, requested_at=MOMENT)
 ORDER_REQUESTS = record(REQUEST_HEADER, doc=TEXT)
-REQUEST_OUTCOMES = record(REQUEST_HEADER, outcome=TEXT)
+REQUEST_OUTCOMES = record(ORDER_REQUESTS, outcome=TEXT)
 
-RESPONSES = record(option_id=WHOLE, rundate=DATE, status=TEXT, body=TEXT, error=TEXT, fetched_at=MOMENT)
+# A log of payloads that also tells how each fetch went, and in which of its day's runs.
+FETCHES = record(PAYLOADS, status=TEXT, error=TEXT)
+RESPONSES = record(FETCHES, run=WHOLE)
 
 MONTHLY_EVENTS = record(
     action_state=TEXT, actor_type=TEXT, event_year=TEXT, month_year=TEXT, events_count=WHOLE, norm_scale=NUMBER
@@ -88,6 +92,9 @@ ORDERS = record(
 )
 # `other_fields` keeps undeclared top-level keys as JSON; `applied_seq` is the last request that wrote.
 STORED_ORDERS = record(ORDERS, delivery=DELIVERY, other_fields=TEXT, applied_seq=WHOLE)
+# A key as it was `found`, or not, once `answered` of its requests had been, the last of them `after_seq`.
+# The document is kept only if it `overrides` what those requests had left.
+SNAPSHOTS = record(STORED_ORDERS, found=FLAG, answered=WHOLE, after_seq=WHOLE, overrides=FLAG)
 
 FLAT_ORDERS = record(o_orderkey=WHOLE, o_custkey=WHOLE, o_totalprice=NUMBER)
 FLAT_LINES = record(

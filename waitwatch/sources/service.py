@@ -1,15 +1,17 @@
 """Fetching from the web service, on the executors.
 
 A *fetcher* is any picklable ``fetch(url, headers) -> bytes | str``. It signals failure by raising or
-by returning ``None``.
+by returning ``None``. It is called from several threads at once.
 """
 
 from __future__ import annotations
 
 import datetime
+import math
 import sys
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from waitwatch.operators.joins import lookup_join
-from waitwatch.schemas import RESPONSES
+from waitwatch.schemas import FETCHES
 
 # The code below travels with each task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FETCHED, FAILED, NO_URL = "fetched", "failed", "no_url"
 TIMEOUT_SECONDS = 30
+THREADS_PER_TASK = 4
+# A task holds the bodies of this many responses before it hands them on.
+RESPONSES_PER_BATCH = 256
 
 Fetcher = Callable[..., bytes | str | None]
 
@@ -48,9 +53,12 @@ class Service:
     """How to reach the service.
 
     ``referer`` is sent with every request, as the service answers only calls that come from its own page.
-    ``connections`` is the number of fetching tasks, and so of requests in flight; the default is one per core.
+    ``connections`` is the most requests that are in flight at once; the default is one per core.
     ``context`` has at most one row per ``api_url``. Its other columns reach the fetcher as keyword
-    arguments, by a join, so it may be of any size. ``options_per_wave`` are fetched before any are landed.
+    arguments, by a join, so it may be of any size.
+
+    Options are fetched and landed in ``least_waves`` equal waves, or in more if these would exceed
+    ``options_per_wave``.
     """
 
     referer: str
@@ -58,6 +66,15 @@ class Service:
     connections: int | None = None
     context: DataFrame | None = None
     options_per_wave: int = 1_000_000
+    least_waves: int = 3
+
+    def requests(self, options: DataFrame) -> DataFrame:
+        """Each option's id and URL, with the context of that URL."""
+        requests = options.select("option_id", "api_url")
+        return requests if self.context is None else lookup_join(requests, self.context, ["api_url"], "left")
+
+    def wave_size(self, requests: int) -> int:
+        return max(1, min(self.options_per_wave, math.ceil(requests / self.least_waves)))
 
 
 def _fetch_one(fetcher: Fetcher, url: str | None, headers: Mapping[str, str], context: Mapping) -> dict:
@@ -73,24 +90,26 @@ def _fetch_one(fetcher: Fetcher, url: str | None, headers: Mapping[str, str], co
         return {"status": FAILED, "error": f"{type(error).__name__}: {error}"}
 
 
-def fetch_responses(options: DataFrame, run_date: datetime.date, service: Service) -> DataFrame:
-    """One row of ``RESPONSES`` per option. A body that is not valid UTF-8 counts as a failed fetch.
+def fetch_responses(requests: DataFrame, run_date: datetime.date, service: Service) -> DataFrame:
+    """One row of ``FETCHES`` for each of ``Service.requests``, which must have been given a ``seq``.
 
-    Every evaluation of the result fetches again, and so does a retried task: land it before using it.
+    A body that is not valid UTF-8 counts as a failed fetch. Every evaluation of the result fetches again, and so
+    does a retried task: land it before using it.
     """
-    requests = options.select("option_id", "api_url")
-    if service.context is not None:
-        requests = lookup_join(requests, service.context, ["api_url"], "left")
-    fetcher, headers, schema = service.fetcher, {"Referer": service.referer}, to_arrow_schema(RESPONSES)
+    fetcher, headers, schema = service.fetcher, {"Referer": service.referer}, to_arrow_schema(FETCHES)
+    connections = service.connections or requests.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(connections / THREADS_PER_TASK)
 
-    def respond(option_id: int, api_url: str | None, **context) -> dict:
+    def respond(seq: int, option_id: int, api_url: str | None, **context) -> dict:
         outcome = _fetch_one(fetcher, api_url, headers, context)
         now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-        return {"option_id": option_id, "rundate": run_date, "fetched_at": now, **outcome}
+        return {"seq": seq, "option_id": option_id, "rundate": run_date, "fetched_at": now, **outcome}
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([respond(**request) for request in batch.to_pylist()], schema)
+        with ThreadPoolExecutor(connections // tasks) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), RESPONSES_PER_BATCH):
+                    some = batch.slice(start, RESPONSES_PER_BATCH).to_pylist()
+                    yield pa.RecordBatch.from_pylist(list(pool.map(lambda request: respond(**request), some)), schema)
 
-    connections = service.connections or options.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(connections, "option_id").mapInArrow(fetch_batches, RESPONSES)
+    return requests.repartition(tasks, "option_id").mapInArrow(fetch_batches, FETCHES)

@@ -6,22 +6,32 @@ before it writes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from waitwatch import schemas
 from waitwatch.schemas import ORDER_KEY
-from waitwatch.sources.table import Partitioning, Search, Table
+from waitwatch.sources.table import Partitioning, Table, stored_buckets
 
+# For a new table whose caller names no count. Choose one that gives buckets of a gigabyte or so.
+BUCKETS = 8
 CATALOG_BUCKETS = 4
-ORDER_BUCKETS = 8
 
-_BY_REQUEST_DAY = Partitioning.by_date("request_day", "cast(requested_at as date)")
 _BY_REQUEST_MONTH = Partitioning.by_date("request_month", "trunc(cast(requested_at as date), 'month')")
+_DATE_IN_ID = "concat_ws('-', substr(id, 1, 4), substr(id, 5, 2), substr(id, 7, 2))"
+
+
+def hashed(
+    spark: SparkSession, location: str, label: str, columns: Sequence[str], buckets: int | None, default: int = BUCKETS
+) -> Partitioning:
+    """Buckets by a hash of ``columns``. A stored table keeps its count, which need not be named again."""
+    return Partitioning.by_hash(label, columns, buckets or stored_buckets(spark, location) or default)
 
 
-def catalog_table(spark: SparkSession, location: str) -> Table:
+def catalog_table(spark: SparkSession, location: str, buckets: int | None = None) -> Table:
     """One row per option."""
-    partitioning = Partitioning.by_hash("option_id", CATALOG_BUCKETS)
+    partitioning = hashed(spark, location, "option_id", ["option_id"], buckets, CATALOG_BUCKETS)
     return Table(spark, location, schemas.OPTIONS, partitioning, key=["option_id"], sort_by=["option_id"])
 
 
@@ -30,30 +40,49 @@ def history_table(spark: SparkSession, location: str) -> Table:
 
     An id normally starts with its run date, but imported rows are not trusted to follow that rule.
     """
-    partitioning = Partitioning.by_date("rundate", search=Search.EVERYWHERE)
+    partitioning = Partitioning.by_date("rundate", home=_DATE_IN_ID)
     return Table(spark, location, schemas.HISTORY, partitioning, key=["id"], sort_by=["form_key"])
 
 
 def rejects_table(spark: SparkSession, location: str) -> Table:
     """A copy of the history's rejects, small enough to browse."""
-    return Table(spark, location, schemas.HISTORY, Partitioning.by_date("reject_rundate", "rundate"))
+    return Table(spark, location, schemas.COLLECTED, Partitioning.by_date("reject_rundate", "rundate"))
 
 
 def responses_table(spark: SparkSession, location: str) -> Table:
-    """The service's raw answer per option and run date."""
+    """The service's raw answer per option, run date and run. The collectors and monitors read it as a log."""
     partitioning = Partitioning.by_date("response_rundate", "rundate")
-    return Table(spark, location, schemas.RESPONSES, partitioning, key=["option_id", "rundate"])
+    return Table(spark, location, schemas.RESPONSES, partitioning, key=["option_id", "rundate", "run"])
+
+
+def payloads_table(spark: SparkSession, location: str) -> Table:
+    """A log of responses that were loaded from saved files."""
+    return Table(spark, location, schemas.PAYLOADS, Partitioning.by_date("payload_rundate", "rundate"), key=["seq"])
 
 
-def order_table(spark: SparkSession, location: str, buckets: int = ORDER_BUCKETS) -> Table:
+def unreadable_table(spark: SparkSession, location: str) -> Table:
+    """The distinct lines of a dump that could not be imported."""
+    partitioning = hashed(spark, location, "line", ["line"], None)
+    return Table(spark, location, schemas.record(line=schemas.TEXT), partitioning, key=["line"])
+
+
+def order_table(spark: SparkSession, location: str, buckets: int | None = None) -> Table:
     """Order documents. An account lies in one bucket; give a large store many, so that changes stay local."""
-    partitioning = Partitioning.by_hash("partition_key", buckets)
+    partitioning = hashed(spark, location, "partition_key", ["partition_key"], buckets)
     return Table(spark, location, schemas.STORED_ORDERS, partitioning, key=ORDER_KEY, sort_by=ORDER_KEY)
 
 
-def outcomes_table(spark: SparkSession, location: str) -> Table:
-    """The answer given to each order request."""
-    return Table(spark, location, schemas.REQUEST_OUTCOMES, _BY_REQUEST_DAY, key=["seq"], sort_by=["seq"])
+def outcomes_table(spark: SparkSession, journal_location: str, buckets: int | None = None) -> Table:
+    """Of a journal, every order request with the answer given to it. A document's requests lie in one bucket."""
+    location = f"{journal_location}/outcomes"
+    partitioning = hashed(spark, location, "request", ORDER_KEY, buckets)
+    return Table(spark, location, schemas.REQUEST_OUTCOMES, partitioning, key=["seq"], sort_by=["seq"])
+
+
+def snapshots_table(spark: SparkSession, journal_location: str, buckets: int | None = None) -> Table:
+    """Of a journal, the documents as they were found in the store before requests were applied to them."""
+    location = f"{journal_location}/snapshots"
+    return Table(spark, location, schemas.SNAPSHOTS, hashed(spark, location, "snapshot", ORDER_KEY, buckets))
 
 
 def quarantine_table(spark: SparkSession, location: str) -> Table:

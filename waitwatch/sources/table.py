@@ -3,15 +3,15 @@
 Parquet has no ``MERGE``, so a change rewrites the partitions that lose rows, and only those, with
 Spark's dynamic partition overwrite. The new files are swapped in after every task has finished, so a
 failed task or a lost executor leaves the table as it was. The swap itself is not atomic: use one
-writer at a time.
+writer at a time. If that writer is killed in mid-swap, the next one puts the missing partition back.
 """
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,33 +24,35 @@ BROADCAST_KEY_BYTES = 8 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
 
-class Search(Enum):
-    """Where an upsert looks for the keys that it replaces, so as to leave all other partitions unwritten."""
-
-    # Keys are scattered by a hash, so a bulk change is bound to hit each partition that it could.
-    NOWHERE = auto()
-    # All versions of a key lie in the same partition.
-    OWN_PARTITION = auto()
-    EVERYWHERE = auto()
-
-
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is split into folders: by the value of ``rule``, a SQL expression that is never null."""
+    """How a table is split into folders: by the value of ``rule``, a SQL expression that is never null.
+
+    All versions of a key must lie in one partition, unless ``home`` is given: an expression of the key alone for
+    the partition in which it normally lies. The table then keeps a note of the partitions that hold strays.
+    """
 
     name: str
     kind: T.DataType
     rule: str
-    search: Search = Search.OWN_PARTITION
+    home: str | None = None
+    buckets: int | None = None
 
     @classmethod
-    def by_date(cls, name: str, rule: str | None = None, search: Search = Search.OWN_PARTITION) -> Partitioning:
-        return cls(name, T.DateType(), rule or name, search)
+    def by_date(cls, name: str, rule: str | None = None, home: str | None = None) -> Partitioning:
+        return cls(name, T.DateType(), rule or name, home)
 
     @classmethod
-    def by_hash(cls, column: str, buckets: int) -> Partitioning:
+    def by_hash(cls, label: str, columns: Sequence[str], buckets: int) -> Partitioning:
         """The count is part of the folder names, so opening a table with another count fails."""
-        return cls(f"{column}_bucket_of_{buckets}", T.IntegerType(), f"pmod(hash({column}), {buckets})", Search.NOWHERE)
+        rule = f"pmod(hash({', '.join(columns)}), {buckets})"
+        return cls(f"{label}_bucket_of_{buckets}", T.IntegerType(), rule, buckets=buckets)
+
+
+def stored_buckets(spark: SparkSession, location: str) -> int | None:
+    """The number of buckets of the table at ``location``, if it is partitioned by hash and has had any rows."""
+    count = re.search(r"_bucket_of_(\d+)=", next(Location(spark, location).names(), ""))
+    return int(count[1]) if count else None
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,7 @@ class _Batch:
     keys: DataFrame
     key_range: Column
     partitions: set[str]
+    homes: set[str]
 
 
 @dataclass(frozen=True)
@@ -83,8 +86,20 @@ class Table:
         folder = Location(self.spark, self.location)
         created = not folder.exists()
         folder.create_folder()
+        self.recover()
         return created
 
+    def recover(self) -> None:
+        """Put back any partition that a killed writer had removed and not yet replaced. Only for writers to call.
+
+        Spark marks its staging folder as complete before it begins to swap, and the new files are still there.
+        """
+        folder = Location(self.spark, self.location)
+        for staging in (f"{self.location}/{name}" for name in folder.newest_first(".spark-staging-*")):
+            if Location(self.spark, f"{staging}/_SUCCESS").exists():
+                for name in set(Location(self.spark, staging).names()) - set(folder.names()):
+                    Location(self.spark, f"{staging}/{name}").move_to(f"{self.location}/{name}")
+
     def require(self) -> None:
         """Fail unless the table exists, for jobs to which a mistyped location would look like an empty table."""
         if not Location(self.spark, self.location).exists():
@@ -106,6 +121,8 @@ class Table:
             return self._no_rows()
         paths = [self.location] if wanted == stored else [self._folder_of(value) for value in sorted(wanted)]
         rows = self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.location)
+        if wanted != stored:
+            rows = rows.where(F.col(self.partitioning.name).cast("string").isin(wanted))
         return rows.select(*self.schema.names)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
@@ -117,20 +134,25 @@ class Table:
 
         Rows that already lie roughly by partition, as those of a log do, need no ``regroup`` and so no shuffle.
         """
+        self.recover()
         self._checked_folders()
+        self._note_strays(rows)
         self._writer(rows, regroup).save(self.location, self.format, "append")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows``, one per key, or let them replace stored rows whole.
+    def upsert(self, rows: DataFrame, displaced: DataFrame | None = None) -> None:
+        """Add ``rows``, one per key, or let them replace stored rows whole. A partition that loses none only grows.
 
-        ``rows`` is evaluated more than once, so pin it first if it is costly or comes from this table.
+        ``displaced`` may name the keys of ``rows`` and more; the stored rows of all of them go. Both are
+        evaluated more than once, so pin them first if they are costly or come from this table.
         """
+        self.recover()
         stored = self.partitions()
-        batch = self._measure(rows) if stored else None
-        losing = stored & self._partitions_holding(batch) if batch else set()
+        batch = self._measure(rows if displaced is None else displaced) if stored else None
+        losing = self._partitions_holding(batch, stored) if batch else set()
         if not losing:
             self.append(rows)
             return
+        self._note_strays(rows)
         only_growing = (stored & batch.partitions) - losing
         rows, appended = self._conform(rows), self._partition_text.isin(only_growing)
         self.replace_partitions(losing, keyed.upsert(self.read(losing), rows.where(~appended), self.key, batch.keys))
@@ -142,6 +164,7 @@ class Table:
 
         Every row that ``change`` returns must belong to one of those partitions.
         """
+        self.recover()
         if touched := self.partitions_of(keys):
             self.replace_partitions(touched, change(self.read(touched)))
 
@@ -152,6 +175,7 @@ class Table:
 
     def delete_where(self, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true."""
+        self.recover()
         if losing := self.partitions_of(self.read().where(condition)):
             self.replace_partitions(losing, self.read(losing).where(~condition.eqNullSafe(True)))
 
@@ -160,6 +184,7 @@ class Table:
 
         They may be computed from the table itself.
         """
+        self.recover()
         old_files = {value: self._some_file_of(value) for value in self.partitions().intersection(partitions)}
         self._writer(rows).save(self.location, self.format, "overwrite", partitionOverwriteMode="dynamic")
         # Dynamic overwrite skips a partition that gets no rows, so its old files are still there.
@@ -183,21 +208,34 @@ class Table:
         """
         leading, keys = F.col(self.key[0]), rows.select(*self.key)
         key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + _ROW_OVERHEAD_BYTES)
-        summary = rows.agg(F.collect_set(self._partition_text), F.min(leading), F.max(leading), key_bytes)
-        partitions, lowest, highest, size = summary.first()
+        places = (F.collect_set(text) for text in (self._partition_text, self._home_text))
+        partitions, homes, lowest, highest, size = rows.agg(*places, F.min(leading), F.max(leading), key_bytes).first()
         if (size or 0) <= BROADCAST_KEY_BYTES:
             keys = F.broadcast(keys)
-        return _Batch(keys, leading.between(lowest, highest), set(partitions))
+        return _Batch(keys, leading.between(lowest, highest), set(partitions), set(homes))
 
-    def _partitions_holding(self, batch: _Batch) -> set[str]:
-        """The partitions that may hold one of a batch's keys."""
-        search = self.partitioning.search
-        if search is Search.NOWHERE:
-            return batch.partitions
+    def _partitions_holding(self, batch: _Batch, stored: set[str]) -> set[str]:
+        """The partitions that hold one of a batch's keys. Only its homes and those with strays are opened."""
+        if not (possible := stored & (batch.homes | set(Location(self.spark, self._stray_notes).names()))):
+            return set()
         # The range of the keys is pushed to Parquet, so of most files only the footer is read.
-        candidates = self.read(None if search is Search.EVERYWHERE else batch.partitions).where(batch.key_range)
+        candidates = self.read(possible).where(batch.key_range)
         return self.partitions_of(candidates.join(batch.keys, list(self.key), "left_semi"))
 
+    def _note_strays(self, rows: DataFrame) -> None:
+        """Before ``rows`` are written, note the partitions in which any will lie away from home."""
+        if self.partitioning.home is not None:
+            for partition in self.partitions_of(rows.where(~self._home_text.eqNullSafe(self._partition_text))):
+                Location(self.spark, f"{self._stray_notes}/{partition}").create_folder()
+
+    @property
+    def _stray_notes(self) -> str:
+        return f"{self.location}/_strays"
+
+    @property
+    def _home_text(self) -> Column:
+        return F.expr(self.partitioning.home or self.partitioning.rule).cast("string")
+
     @property
     def _partition_text(self) -> Column:
         return F.expr(self.partitioning.rule).cast("string")

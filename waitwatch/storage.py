@@ -27,6 +27,7 @@ class Location:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -40,6 +41,16 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return (name for name in names if not name.startswith((".", "_")))
 
+    def newest_first(self, pattern: str) -> list[str]:
+        """The entries of a folder whose names match a glob ``pattern``, hidden ones included."""
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._fs.listStatus(self._path, matching) if self.exists() else ()
+        return [entry.getPath().getName() for entry in sorted(entries, key=lambda entry: -entry.getModificationTime())]
+
+    def move_to(self, location: str) -> None:
+        if not self._fs.rename(self._path, getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)):
+            raise OSError(f"could not move {self._path.toString()} to {location}")
+
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -5,60 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwatch.functions.dates import month_start
-from waitwatch.operators.keyed import latest_per_key
-from waitwatch.plans.points import along_series, daily_points, readings
+from waitwatch.operators.keyed import latest_per_key, union_shapes
+from waitwatch.plans.points import along_series, readings
 from waitwatch.schemas import DATE, LABELS, NUMBER, OBSERVATIONS, SERIES, TEXT, record
 from waitwatch.sources.datasets import stream_parquet
-from waitwatch.sources.table import Partitioning, Table
-from waitwatch.storage import pin
-from waitwatch.streaming.batches import drain, enter
+from waitwatch.sources.stores import hashed
+from waitwatch.sources.table import Table
+from waitwatch.storage import interim_tables
+from waitwatch.streaming.batches import drain
 
 ALERT_SHARE = 0.25
 
-_POINTS = record(LABELS, rundate=DATE, time_val=NUMBER)
-_READINGS = record(_POINTS, id=TEXT, time_units=TEXT)
-_ALERTS = record(_POINTS, previous_date=DATE, previous_val=NUMBER, direction=TEXT)
-_BY_MONTH = Partitioning.by_date("run_month", "trunc(rundate, 'month')")
+_DAY = [*SERIES, "rundate"]
+_POINTS = record(LABELS, rundate=DATE, time_val=NUMBER, id=TEXT)
+_ALERTS = record(LABELS, rundate=DATE, time_val=NUMBER, previous_date=DATE, previous_val=NUMBER, direction=TEXT)
 
 
-def steps(points: DataFrame) -> DataFrame:
-    """Each point with the one before it, its ``direction`` if it is an alert, and whether it ``closes`` a month."""
+def steps(arrived: DataFrame, points: DataFrame) -> DataFrame:
+    """The points that ``arrived`` readings add or replace, marked ``is_new``, and those that follow one of them.
+
+    Each has the point before it and, if it is an alert, its ``direction``. No other alert can have changed.
+    """
+    known = points.join(arrived.select(*SERIES).distinct(), SERIES, "left_semi")
+    contenders = union_shapes(arrived.select(*_POINTS.names, F.lit(True).alias("is_new")), known)
     value, previous, days = F.col("time_val"), F.col("previous_val"), along_series()
-    compared = points.withColumns(
-        {
-            "previous_date": F.lag("rundate").over(days),
-            "previous_val": F.lag(value).over(days),
-            "closes": ~month_start("rundate").eqNullSafe(month_start(F.lead("rundate").over(days))),
-        }
+    earlier = {"previous_date": "rundate", "previous_val": "time_val", "follows_new": "is_new"}
+    compared = latest_per_key(contenders, _DAY, F.struct("id", F.col("is_new").isNull())).withColumns(
+        {name: F.lag(column).over(days) for name, column in earlier.items()}
     )
     direction = F.when(value > (1 + ALERT_SHARE) * previous, "up").when(value < (1 - ALERT_SHARE) * previous, "down")
-    return compared.withColumn("direction", direction)
+    return compared.where("is_new OR follows_new").withColumn("direction", direction)
 
 
 def watch_changes(
-    spark: SparkSession, observations_location: str, state_location: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    observations_location: str,
+    state_location: str,
+    files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep the table ``<state_location>/alerts`` current, and return it.
 
-    A late row can add or withdraw the alert of any later point, so a batch redoes the months from its
-    earliest on. Of the months before, it needs only each series' last point, which is kept in a small table.
+    The state is one point per series and day, in ``buckets`` by series. A batch opens only the buckets of its own
+    series, and appends to them unless a late row replaces a point or withdraws an alert.
     """
-    ledger = Table(spark, f"{state_location}/readings", _READINGS, _BY_MONTH)
-    closings = Table(spark, f"{state_location}/closings", _POINTS, _BY_MONTH)
-    alerts = Table(spark, f"{state_location}/alerts", _ALERTS, _BY_MONTH)
+    partitioning = hashed(spark, f"{state_location}/points", "series", SERIES, buckets)
+    points = Table(spark, f"{state_location}/points", _POINTS, partitioning, key=_DAY[::-1], sort_by=_DAY)
+    alerts = Table(spark, f"{state_location}/alerts", _ALERTS, partitioning, key=_DAY[::-1], sort_by=_DAY)
+    points.ensure()
 
     def refresh(batch: DataFrame) -> None:
-        touched = enter(batch, ledger)
-        if not touched:
-            return
-        months = {month for month in ledger.partitions() if month >= min(touched)}
-        before = latest_per_key(closings.read(closings.partitions() - months), SERIES, "rundate")
-        redone = steps(daily_points(ledger.read(months)).unionByName(before)).where(F.col("rundate") >= min(touched))
-        is_alert = F.col("direction").isNotNull()
-        notable = pin(redone.where(is_alert | F.col("closes")))
-        closings.replace_partitions(months, notable.where("closes"))
-        alerts.replace_partitions(months, notable.where(is_alert))
+        with interim_tables(spark) as keep:
+            redone = keep(steps(batch, points.read_alongside(batch)))
+            # A stored point is no longer new, so its alerts must be safe before it is written.
+            alerts.upsert(redone.where(F.col("direction").isNotNull()), displaced=redone)
+            points.upsert(redone.where("is_new"))
 
     observations = stream_parquet(spark, observations_location, OBSERVATIONS, files_per_batch)
     drain(readings(observations), state_location, refresh)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch import schemas
 from waitwatch.jobs.collect import RunCount, read_options, record_observations
-from waitwatch.plans.collect import not_superseded, observations_from_payloads
+from waitwatch.plans.collect import observations_from_payloads
 from waitwatch.sources.datasets import stream_parquet
-from waitwatch.sources.stores import history_table
 from waitwatch.streaming.batches import drain
 
 
@@ -26,13 +25,11 @@ def collect_incrementally(
     The history keeps the ``seq`` of every row, so an old response that arrives late never replaces a
     newer one, and the result does not depend on how files fall into batches.
     """
-    history = history_table(spark, history_location)
     written = []
 
     def collect(payloads: DataFrame) -> None:
         observations = observations_from_payloads(payloads, read_options(spark, catalog_location))
-        newer = not_superseded(observations, history.read_alongside(payloads))
-        written.append(record_observations(spark, newer, history_location, rejects_location))
+        written.append(record_observations(spark, observations, history_location, rejects_location))
 
     drain(stream_parquet(spark, payloads_location, schemas.PAYLOADS, files_per_batch), state_location, collect)
     return written

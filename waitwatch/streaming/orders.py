@@ -5,30 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwatch.operators.joins import lookup_join
-from waitwatch.operators.keyed import latest_per_key
+from waitwatch.operators.keyed import latest_per_key, without_keys
 from waitwatch.plans import order_requests as plans
-from waitwatch.schemas import ORDER_KEY, ORDER_REQUESTS, ORDERS, REQUEST_HEADER
+from waitwatch.schemas import ORDER_KEY, ORDER_REQUESTS, ORDERS
 from waitwatch.sources.datasets import read_parquet, stream_parquet
-from waitwatch.sources.stores import outcomes_table
-from waitwatch.storage import stage
+from waitwatch.sources.stores import outcomes_table, snapshots_table
+from waitwatch.storage import Location, interim_tables
 from waitwatch.streaming.batches import drain
 
 
-def revised_outcomes(arrived: DataFrame, answered: DataFrame, orders: DataFrame) -> DataFrame:
-    """The outcomes of the ``arrived`` headers and of the ``answered`` requests that they may overturn.
+def revised_outcomes(new: DataFrame, answered: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The outcomes of the ``new`` headers, and those of the ``answered`` requests that they overturn.
 
-    Those are the later requests for the same keys. Of the earlier ones, only each key's last create, put
+    Those can only be later requests for the same keys. Of the earlier ones, only each key's last create, put
     or delete matters.
     """
-    (earliest,) = arrived.agg(F.min("seq")).first()
+    (earliest,) = new.agg(F.min("seq")).first()
     is_later = F.col("seq") >= F.lit(earliest)
-    valid = answered.where(F.col("outcome") != plans.INVALID).select(*REQUEST_HEADER.names, F.lit(True).alias("valid"))
-    keys = arrived.where("valid").select(*ORDER_KEY).distinct()
-    related = lookup_join(valid, keys, ORDER_KEY)
+    related = plans.with_history(new, answered)
     settled = latest_per_key(plans.of_kind(related.where(~is_later), *plans.STORING, plans.DELETE), ORDER_KEY)
-    timeline = settled.unionByName(related.where(is_later)).unionByName(arrived).distinct()
-    return plans.outcomes(timeline, orders.join(keys, ORDER_KEY, "left_semi")).where(is_later)
+    starts = snapshots.join(new.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
+    revised = plans.outcomes(settled.unionByName(related.where(is_later)), starts)
+    return revised.where(is_later).where("NOT outcome <=> earlier_outcome")
 
 
 def watch_order_requests(
@@ -37,18 +35,30 @@ def watch_order_requests(
     requests_location: str,
     state_location: str,
     files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep every request's outcome current in the table ``<state_location>/outcomes``, and return it.
 
-    ``orders_location`` holds the store as it was before the first request; it is only read. Requests
-    count in ``seq`` order, so one that arrives late can change answers that were given already.
+    ``orders_location`` holds the store as it was before the first request; its keys are read once. Requests
+    count in ``seq`` order, so one that arrives late can change answers that were given already. The state lies in
+    ``buckets`` by key, and a batch opens only those of its own keys.
     """
-    outcomes = outcomes_table(spark, f"{state_location}/outcomes")
-    orders = read_parquet(spark, orders_location, ORDERS)
+    outcomes = outcomes_table(spark, state_location, buckets)
+    snapshots = snapshots_table(spark, state_location, buckets)
+    outcomes.ensure()
+    seeded = Location(spark, f"{state_location}/seeded")
+    if not seeded.exists():
+        keys = read_parquet(spark, orders_location, ORDERS).select(*ORDER_KEY)
+        snapshots.replace_partitions((), keys.selectExpr("*", "true AS found", "0 AS answered", "true AS overrides"))
+        seeded.create_folder()
 
     def answer(batch: DataFrame) -> None:
-        # Staging tells Spark the batch's size, so a small one filters both large tables without a shuffle.
-        outcomes.upsert(revised_outcomes(stage(plans.headers(batch)), outcomes.read(), orders))
+        touched = outcomes.partitions_of(batch)
+        answered = outcomes.read(touched)
+        with interim_tables(spark) as keep:
+            # Staging tells Spark the batch's size, so a small one filters the buckets without a shuffle.
+            new = keep(without_keys(plans.headers(batch), answered, ["seq"]))
+            outcomes.upsert(keep(revised_outcomes(new, answered, snapshots.read(touched))))
 
     drain(stream_parquet(spark, requests_location, ORDER_REQUESTS, files_per_batch), state_location, answer)
-    return outcomes.read()
+    return outcomes.read().drop("doc")
