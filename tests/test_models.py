@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests import odd_data
 from tests.compare import assert_same_rows, connect, points_by_series
 from tests.rows import MAY_1, frame, labels, observation, option
-from waitwatch.models import causes, estimates, forecast, risk, shapes, slowdown
+from waitwatch.models import causes, estimates, forecast, risk, shapes
 from waitwatch.queries import models
 from waitwatch.queries.models import CUTOFF, PROFILE_MONTHS
 from waitwatch.schemas import OBSERVATIONS, OPTIONS
@@ -52,9 +52,11 @@ def test_slowdown_factors_solve_the_least_squares_problem(spark, data_dir):
     assert_same_rows(models.office_slowdown_factors(spark, data_dir).collect(), least_squares_factors(data_dir))
 
 
-def test_slowdown_factors_do_not_depend_on_how_series_fall_into_blocks(spark, medium_dir):
-    factors = slowdown.slowdown_factors(dataset(spark, medium_dir, "observations"), block_size=40)
-    assert_same_rows(factors.collect(), least_squares_factors(medium_dir))
+def test_the_oldest_rows_reach_the_fit_of_the_damping(spark):
+    """Only December to January shows a trend, and it continues in full."""
+    days = [datetime.date(2023, 12, 3) + 28 * step * DAY for step in range(3)]
+    history = frame(spark, OBSERVATIONS, [observation(day, 1, 4.0 + step) for step, day in enumerate(days)])
+    assert forecast.fit_damping(forecast.weekly_levels(history, CUTOFF), horizon=4) == 1
 
 
 def test_forecasts_cover_the_current_series_and_are_usable(spark, data_dir):
@@ -164,31 +166,34 @@ def test_an_estimate_ignores_its_own_series(spark):
     assert estimate(900.0) == pytest.approx(estimate(None), rel=1e-12)
 
 
-# Made-up messages, some misspelt on purpose.
+# Made-up messages, some misspelt on purpose. The first of each group is its commonest.
 MESSAGES = {
-    "no estimate": [
-        "No estimate for this office",
-        "NO ESTIMATE FOR THIS OFFICE!",
-        "Pas d’estimation",
-        "No etsimate for this office",
-    ],
-    "under review": ["Under review", "Révision en cours", "En revisión", "In Prüfung"],
-    "service paused": ["Estimate paused, back in 3 days", "Estimate paused, back in 14 days"],
-    "general notice": ["Notice: transfers may delay the review"],
+    "scanner out of order day": ["Scanner out of order, day 3", "SCANNER OUT OF ORDER!", "Scanner out of ordr"],
+    "archive is being audited": ["Archive is being audited", "The archives are being audited now"],
+    "verification des dossiers": ["Vérification des dossiers", "verification du dossier 12"],
+    "please try again in a few minutes": ["Please try again in a few minutes"],
+    "too few cases": ["Too few cases"],
+    "case volume is below the reporting threshold": ["Case volume is below the reporting threshold"],
+    "see remarks below": ["See remarks below"],
+    "contactless filing has been suspended": ["Contactless filing has been suspended"],
     "no text": ["", " … 12 "],
-    "other: flooded basement": ["Flooded basement 1", "Flooded basement 2", "flooded basements"],
-    "other: 休業中": ["休業中"],
+    "休業中": ["休業中"],
 }
 
 
-def test_causes_span_case_wording_and_language(spark):
+@pytest.mark.parametrize("cued", [False, True])
+def test_causes_come_from_the_messages_and_cues_join_languages(spark, cued):
     expected = {message: cause for cause, messages in MESSAGES.items() for message in messages}
-    rejects = [
-        observation(MAY_1, number, None, form_result_msg=message) for number, message in enumerate([*expected] * 2, 1)
-    ]
-    found = causes.message_causes(frame(spark, OBSERVATIONS, [observation(MAY_1, 0, 1.0), *rejects])).collect()
+    said = [*expected, *(messages[0] for messages in MESSAGES.values())]
+    rejects = [observation(MAY_1, number, None, form_result_msg=message) for number, message in enumerate(said, 1)]
+    cues = spark.createDataFrame([("Audit", "audit"), ("vérif", "audit")], "cue string, cause string") if cued else None
+    found = causes.message_causes(frame(spark, OBSERVATIONS, [observation(MAY_1, 0, 1.0), *rejects]), cues).collect()
+    if cued:
+        expected |= dict.fromkeys(MESSAGES["archive is being audited"] + MESSAGES["verification des dossiers"], "audit")
     assert sorted((row.form_result_msg, row.cause) for row in found) == sorted(expected.items())
-    assert all((row.rejects, row.cause_rejects) == (2, 2 * len(MESSAGES[row.cause])) for row in found)
+    for row in found:
+        assert row.rejects == said.count(row.form_result_msg)
+        assert row.cause_rejects == sum(expected[message] == row.cause for message in said)
 
 
 def test_causes_account_for_every_reject(spark, small_dir):

@@ -1,9 +1,9 @@
 """Grouping the free-text messages of rejects into causes.
 
-Messages are first folded to *wordings*, without case, accents, numbers or punctuation. A wording with a
-known cue word gets that cue's cause, in any of the languages below. One without, such as a misspelt or a
-new message, is grouped with the wordings that resemble it and takes their cause; a group that has no
-cue at all becomes a cause of its own, named after its commonest wording.
+Messages are first folded to *wordings*, without case, accents, numbers or punctuation. Wordings that are alike,
+by the cosine of their TF-IDF vectors of character trigrams, form a cause, named after its commonest wording.
+No cause is built in. Spelling cannot tell that two languages say the same, so the caller may give *cues* that
+name causes and join groups.
 """
 
 from __future__ import annotations
@@ -15,27 +15,17 @@ from pyspark.sql import functions as F
 
 from waitwatch.operators.graph import components
 from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.keyed import top_per_key
 from waitwatch.plans.quality import rejects
-from waitwatch.storage import pin
-
-# Beginnings of words that point to each cause, folded, in English, French, Spanish and German.
-CUES = {
-    "unreadable response": "happened error fail unexpected erreur echec inattendu fallo inesperad fehler unerwartet",
-    "page not loaded": "loading chargement cargando laden geladen",
-    "service paused": "paus suspend unavailable maintenance indisponible mantenimiento wartung ausgesetzt",
-    "too few cases": "few insufficient enough insuffisant pocos insuficiente wenige",
-    "cases moved": "moved transfer relocat deplac traslad verlegt verschoben",
-    "under review": "review revis examen prufung uberpruf",
-    "see remarks": "remark notes below remarque dessous observacion notas anmerkung hinweis",
-    "ask the office": "ask contact clerk inquir enquir demandez pregunte fragen kontakt",
-    "general notice": "notice announc avis annonce anuncio mitteilung",
-    "no estimate": "estima schatzung",
-}
-# Messages of any cause may mention the estimate, so this cause applies only where no other does.
-WEAKEST_CAUSE = "no estimate"
-NO_TEXT = "no text"
+from waitwatch.storage import stage
 
-LEAST_SHARED_WORDS = 3
+NO_TEXT = "no text"
+LEAST_COSINE = 0.5
+# A wording is compared with the commonest few wordings under each of its most telling trigrams.
+BLOCKS_PER_WORDING = 12
+LEADERS_PER_BLOCK = 3
+# Cues meet words by this many first letters, so a shorter cue matches only a whole word.
+_CUE_KEY_LETTERS = 3
 
 _LOOSE_ACCENT = r"\p{InCombiningDiacriticalMarks}"
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1]
@@ -48,53 +38,69 @@ def wording(message: Column | str) -> Column:
     return F.trim(F.regexp_replace(folded, r"[^\p{L}\p{M}]+", " "))
 
 
-def cued_cause(words: Column) -> Column:
-    """The cause of a wording's earliest cue, since messages lead with their point; null without a cue."""
-    candidates = [
-        F.struct(
-            F.lit(cause == WEAKEST_CAUSE).alias("weak"),
-            F.regexp_instr(words, F.lit(rf"(?<![^ ])(?:{cues.replace(' ', '|')})")).alias("position"),
-            F.lit(cause).alias("cause"),
-        )
-        for cause, cues in CUES.items()
-    ]
-    earliest = F.array_min(F.filter(F.array(*candidates), lambda candidate: candidate["position"] > 0))
-    return F.when(words == "", NO_TEXT).otherwise(earliest["cause"])
+def _vectors(wordings: DataFrame) -> DataFrame:
+    """Each wording's trigrams as a map to their TF-IDF weights, its ``length``, and the ``blocks`` that it enters."""
+    trigrams = F.regexp_extract_all(F.format_string(" %s ", "wording"), F.lit("(?=(...))"), 1)
+    counts = wordings.withColumn("trigram", F.explode(trigrams)).groupBy("id", "weight", "trigram").count()
+    spread = counts.groupBy("trigram").agg(F.count("*").alias("wordings"))
+    score = (1 + F.log("count")) * (1 + F.log((1 + wordings.count()) / (1 + F.col("wordings"))))
+    scored = lookup_join(counts, spread, ["trigram"]).withColumn("score", score)
+    shared = F.collect_list(F.when(F.col("wordings") > 1, F.struct("score", "trigram")))
+    return scored.groupBy("id", "weight").agg(
+        F.map_from_entries(F.collect_list(F.struct("trigram", "score"))).alias("scores"),
+        F.sqrt(F.sum(F.col("score") ** 2)).alias("length"),
+        F.slice(F.sort_array(shared, asc=False), 1, BLOCKS_PER_WORDING)["trigram"].alias("blocks"),
+    )
 
 
 def resemblances(wordings: DataFrame) -> DataFrame:
-    """Links by ``id`` that connect each wording with all that have the same words, or the same but for one each.
-
-    Order, repeats and plural endings are ignored. A wording's keys are the digests of its set of words with
-    and without each one. Linking it to the smallest id under each key connects the same wordings as
-    linking all pairs would.
-    """
-    words = F.array_distinct(F.split(F.regexp_replace("wording", "s(?![^ ])", ""), " "))
-    hashed = wordings.select("id", F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
-    digested = hashed.withColumn("digest", F.aggregate("hashes", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
-    omissible = F.when(F.size("hashes") > LEAST_SHARED_WORDS, F.col("hashes")).otherwise(F.array())
-    keyed = digested.select("id", "digest", F.explode(F.concat(omissible, F.array(F.lit(0)))).alias("omitted"))
-    keys = keyed.select("id", F.col("digest").bitwiseXOR(F.col("omitted")).alias("key"))
-    return lookup_join(keys, keys.groupBy("key").agg(F.min("id").alias("similar")), ["key"]).drop("key")
-
-
-def _causes(wordings: DataFrame) -> DataFrame:
-    """Add to each wording its own cued ``cause``, or else that of the commonest cued wording in its group."""
-    identified = wordings.withColumn("id", F.md5("wording"))
-    groups = components(resemblances(identified), "id", "similar").toDF("id", "group")
-    grouped = identified.withColumn("cued", cued_cause(F.col("wording"))).join(groups, "id")
+    """Links from each wording's ``id`` to the ``similar`` ones among the leaders of its blocks."""
+    vectors = stage(_vectors(wordings))
+    members = vectors.select("id", "weight", F.explode("blocks").alias("block"))
+    leaders = top_per_key(members, ["block"], [F.desc("weight"), "id"], LEADERS_PER_BLOCK, "rank")
+    pairs = lookup_join(members, leaders.selectExpr("block", "id AS similar"), ["block"]).select("id", "similar")
+    others = vectors.selectExpr("id AS similar", "scores AS other_scores", "length AS other_length")
+    compared = lookup_join(lookup_join(pairs.where("id != similar").distinct(), vectors, ["id"]), others, ["similar"])
+    products = F.map_values(F.map_zip_with("scores", "other_scores", lambda _, one, other: F.zeroifnull(one * other)))
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, term: total + term) / F.expr("length * other_length")
+    return compared.where(F.round(cosine, 9) >= LEAST_COSINE).select("id", "similar")
+
+
+def _cued(wordings: DataFrame, cues: DataFrame) -> DataFrame:
+    """Per ``id`` that has a cue, the cause of its earliest, since messages lead with their point."""
+    words = wordings.select("id", F.posexplode(F.split("wording", " ")).alias("position", "word"))
+    folded = cues.select(wording("cue").alias("cue"), "cause")
+    by_start = folded.groupBy(F.substring("cue", 1, _CUE_KEY_LETTERS).alias("start"))
+    listed = by_start.agg(F.collect_set(F.struct("cue", "cause")).alias("cues"))
+    met = lookup_join(words.withColumn("start", F.substring("word", 1, _CUE_KEY_LETTERS)), listed, ["start"])
+    found = met.select("id", "position", "word", F.inline("cues")).where(F.startswith("word", "cue"))
+    return found.groupBy("id").agg(F.min(F.struct("position", "cause"))["cause"].alias("cued"))
+
+
+def _causes(wordings: DataFrame, cues: DataFrame | None) -> DataFrame:
+    """Add to each wording its own cued ``cause``, or else that of its group's leading wording."""
+    groups = components(resemblances(wordings), "id", "similar").toDF("id", "group")
+    grouped = wordings.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    if cues is None:
+        grouped = grouped.withColumn("cued", F.lit(None).cast("string"))
+    else:
+        grouped = grouped.join(_cued(wordings, cues), "id", "left")
     leader = F.min(F.struct(F.col("cued").isNull(), -F.col("weight"), "wording", "cued"))
-    inherited = F.coalesce(leader["cued"], F.concat(F.lit("other: "), leader["wording"]))
+    inherited = F.coalesce(leader["cued"], F.nullif(leader["wording"], F.lit("")), F.lit(NO_TEXT))
     led = lookup_join(grouped, grouped.groupBy("group").agg(inherited.alias("inherited")), ["group"])
-    return led.select(*wordings.columns, F.coalesce("cued", "inherited").alias("cause"))
+    return led.select("wording", "weight", F.coalesce("cued", "inherited").alias("cause"))
+
 
+def message_causes(observations: DataFrame, cues: DataFrame | None = None) -> DataFrame:
+    """Every distinct reject message with its ``cause``, its own count and dates, and its cause's count.
 
-def message_causes(observations: DataFrame) -> DataFrame:
-    """Every distinct reject message with its ``cause``, its own count and dates, and its cause's count."""
+    ``cues`` has a ``cue``, the beginning of a word in any language, and the ``cause`` to which it points.
+    """
     seen = (F.count("*").alias("rejects"), F.min("rundate").alias("first_date"), F.max("rundate").alias("last_date"))
     per_message = rejects(observations).groupBy("form_result_msg").agg(*seen)
-    messages = pin(per_message.withColumn("wording", wording("form_result_msg")))
-    causes = pin(_causes(messages.groupBy("wording").agg(F.sum("rejects").alias("weight"))))
+    messages = stage(per_message.withColumn("wording", wording("form_result_msg")))
+    wordings = messages.groupBy("wording").agg(F.sum("rejects").alias("weight")).withColumn("id", F.md5("wording"))
+    causes = stage(_causes(stage(wordings), cues))
     sized = lookup_join(causes, causes.groupBy("cause").agg(F.sum("weight").alias("cause_rejects")), ["cause"])
     return lookup_join(messages, sized, ["wording"]).select(
         "form_result_msg", "cause", "rejects", "cause_rejects", "first_date", "last_date"

@@ -1,7 +1,7 @@
 """Forecasting a series' time some weeks ahead with a damped trend.
 
 The forecast is the current level plus a share of the change over the last horizon. That share, the
-damping, is the one that would have given the smallest absolute error from recent earlier dates.
+damping, is the one that would have given the smallest absolute error over all earlier weeks of the history.
 """
 
 from __future__ import annotations
@@ -21,17 +21,15 @@ log = logging.getLogger(__name__)
 
 DAMPINGS = [step / 8 for step in range(9)]
 DAMPING_WITHOUT_EVIDENCE = 0.5
-BACKTEST_WEEKS = 4
 SPIKE_FACTOR = 3
 
 
-def weekly_levels(observations: DataFrame, cutoff: datetime.date, weeks: int) -> DataFrame:
+def weekly_levels(observations: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Per series, a map ``levels`` from weeks before ``cutoff`` to its time then, and its ``last_val`` in week 0.
 
     A week's level is its last point, unless that is a spike against the week's median.
     """
-    first_day = cutoff - datetime.timedelta(weeks=weeks, days=-1)
-    points = daily_points(observations.where(F.col("rundate").between(first_day, cutoff)))
+    points = daily_points(observations.where(F.col("rundate") <= cutoff))
     last, median = F.max_by("time_val", "rundate"), F.median("time_val")
     level = F.when(last.between(median / SPIKE_FACTOR, median * SPIKE_FACTOR), last).otherwise(median)
     week = F.floor(F.datediff(F.lit(cutoff), "rundate") / 7).cast("int").alias("week")
@@ -55,11 +53,11 @@ def _projection(origin: Column, horizon: int, damping: Column) -> Column:
 
 
 def fit_damping(levels: DataFrame, horizon: int) -> float:
-    """The best of the ``DAMPINGS`` for forecasts whose outcome is known by the cutoff."""
+    """The best of the ``DAMPINGS`` for all forecasts whose outcome is known by the cutoff."""
     origin, damping = F.col("origin"), F.col("damping")
     trials = (
-        levels.withColumn("origin", F.explode(F.sequence(F.lit(horizon), F.lit(horizon + BACKTEST_WEEKS - 1))))
-        .where(_level(origin).isNotNull() & _level(origin - horizon).isNotNull())
+        levels.withColumn("origin", F.explode(F.map_keys("levels")))
+        .where(_level(origin - horizon).isNotNull())
         .withColumn("damping", F.explode(F.lit(DAMPINGS)))
     )
     error = F.sum(F.abs(_projection(origin, horizon, damping) - _level(origin - horizon)))
@@ -73,7 +71,7 @@ def forecast(observations: DataFrame, cutoff: datetime.date, horizon_weeks: int
 
     No row after the cutoff affects a forecast. ``actual_val`` is the point on the target day, if there is one.
     """
-    levels = pin(weekly_levels(observations, cutoff, 2 * horizon_weeks + BACKTEST_WEEKS))
+    levels = pin(weekly_levels(observations, cutoff))
     projected = _projection(F.lit(0), horizon_weeks, F.lit(fit_damping(levels, horizon_weeks)))
     actual = daily_points(observations.where(F.col("rundate") == cutoff + datetime.timedelta(weeks=horizon_weeks)))
     return (

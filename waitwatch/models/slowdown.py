@@ -13,12 +13,9 @@ Chebyshev iteration needs to know: each step is two joins and two aggregations,
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +25,6 @@ from waitwatch.plans.points import latest_points
 from waitwatch.schemas import CATEGORY, SERIES
 from waitwatch.storage import pin, stage
 
-SERIES_PER_BLOCK = 250_000
-STEPS_PER_BLOCK = 60
 STEPS_PER_CHECK = 3
 MOST_STEPS = 1000
 _STATE = ("b", "move")
@@ -45,32 +40,6 @@ def chebyshev_weights(penalty: float) -> Iterator[tuple[float, float]]:
         yield ratio * previous, 2 * ratio / radius
 
 
-def _first_guess(links: DataFrame, penalty: float, blocks: int) -> DataFrame:
-    """Fit each block of neighbouring categories as if it stood alone, and average the fits of each office.
-
-    Offices whose peers all lie in one block are settled by this, without any further shuffle.
-    """
-    weights = list(islice(chebyshev_weights(penalty), STEPS_PER_BLOCK))
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(batches)):
-            return
-        block = pa.Table.from_batches(parts)
-        _, category, category_sizes = np.unique(block["category"], return_inverse=True, return_counts=True)
-        offices, office, office_sizes = np.unique(block["office"], return_inverse=True, return_counts=True)
-        excess, b, move = block["excess"].to_numpy(), np.zeros(len(offices)), 0.0
-        for momentum, gain in weights:
-            means = np.bincount(category, b[office]) / category_sizes
-            residual = np.bincount(office, excess + means[category]) / office_sizes - (1 + penalty) * b
-            move = momentum * move + gain * residual
-            b += move
-        yield pa.record_batch({"office": offices, "b": b, "size": office_sizes})
-
-    fits = links.repartitionByRange(blocks, "category", "office").mapInArrow(fit, "office long, b double, size long")
-    mean = F.sum(F.col("b") * F.col("size")) / F.sum("size")
-    return fits.groupBy("office").agg(mean.alias("b"), F.lit(0.0).alias("move"))
-
-
 def _step(links: DataFrame, state: DataFrame, penalty: float, momentum: float, gain: float) -> DataFrame:
     """Average ``b`` over each category and back over each office, and move ``b`` along its residual."""
     averages = (F.avg(name).alias(name) for name in _STATE)
@@ -82,9 +51,7 @@ def _step(links: DataFrame, state: DataFrame, penalty: float, momentum: float, g
     return lookup_join(links, means, ["category"]).groupBy("office").agg(*moved)
 
 
-def slowdown_factors(
-    observations: DataFrame, penalty: float = 0.1, tolerance: float = 1e-9, block_size: int = SERIES_PER_BLOCK
-) -> DataFrame:
+def slowdown_factors(observations: DataFrame, penalty: float = 0.1, tolerance: float = 1e-9) -> DataFrame:
     """Per office, its number of series with a positive latest time and its ``factor``; above 1 is slow.
 
     No factor is off by more than ``tolerance`` of itself.
@@ -102,9 +69,8 @@ def slowdown_factors(
     # A step then reads the step before only once, and several steps fit in one plan.
     links = stage(union_shapes(shared, offices.select((-1 - F.col("office")).alias("category"), "office")))
 
-    blocks = max(1, math.ceil(series.count() / block_size))
-    state = _first_guess(links.where(F.col("excess").isNotNull()), penalty, blocks)
-    for done, weights in enumerate(islice(chebyshev_weights(penalty), MOST_STEPS)):
+    state = links.select("office").distinct().withColumns(dict.fromkeys(_STATE, F.lit(0.0)))
+    for done, weights in enumerate(islice(chebyshev_weights(penalty), MOST_STEPS), 1):
         state = _step(links, state, penalty, *weights)
         if done % STEPS_PER_CHECK == 0:
             state = pin(state)
