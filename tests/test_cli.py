@@ -37,6 +37,7 @@ def test_from_stored_pages_to_a_chart(waitwatch, tmp_path):
     shown = waitwatch("history --history {tmp}/history --form", FORM)
     assert shown.index("2024-05-02") < shown.index("2024-05-22")
     assert any(FORM in file.read_text() for file in tmp_path.glob("charts/shard=*/part-*"))
+    assert "Times (in months)" in waitwatch("chart --history {tmp}/history --charts {tmp}/charts --form", FORM)
 
 
 def test_loading_changing_and_querying_orders(waitwatch):
@@ -45,7 +46,8 @@ def test_loading_changing_and_querying_orders(waitwatch):
         "apply-orders --orders {tmp}/orders --buckets 2 "
         "--requests {data}/order_requests.parquet --journal {tmp}/journal"
     )
-    waitwatch("expire-orders --orders {tmp}/orders --buckets 2 --clock 2100-01-01T00:00")
+    assert "acct-1" in waitwatch("orders acct-1 --orders {tmp}/orders")
+    waitwatch("expire-orders --orders {tmp}/orders --clock 2100-01-01T00:00")
     statement = "SELECT count(ttl) = 0 AND count(*) > 0 AS expired FROM o WHERE partition_key != :account"
     assert "true" in waitwatch("sql --collection o={tmp}/orders --parameter account=acct-1", statement)
 

@@ -50,6 +50,19 @@ def test_a_chart_is_found_by_its_form_and_a_rerun_replaces_the_export(spark, tmp
     assert sum(len(file.read_bytes().splitlines()) for file in files(tmp_path)) == 1
 
 
+def test_rebuilding_one_chart_leaves_the_others_of_its_shard(spark, tmp_path):
+    quoted = "it's \"B\""
+
+    def history(value):
+        return frame(spark, OBSERVATIONS, [observation(MAY_1, 1, value, **labels(form)) for form in ("A", quoted)])
+
+    exports.export_history_charts(history(1.0), str(tmp_path), shards=1)
+    lines = exports.export_form_chart(history(2.0), quoted, str(tmp_path), shards=1)
+    assert lines.select("line_no", "y").collect() == [(1, [2.0])]
+    written = [json.loads(line) for file in files(tmp_path) for line in file.read_text().splitlines()]
+    assert sorted((line["form_key"], line["data"][0]["y"]) for line in written) == [("A", [1.0]), (quoted, [2.0])]
+
+
 def test_an_export_never_overwrites_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(ValueError, match="it holds notes.txt"):

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql, connect
-from tests.settings import AS_IF_LARGE, changed_settings
+from tests.settings import AS_IF_LARGE, plan_of
 from waitwatch.queries import all_queries, equivalent_sql
+from waitwatch.session import changed_settings
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if equivalent_sql(name)]
@@ -19,6 +20,7 @@ STATED = [name for name in QUERIES if equivalent_sql(name)]
 # SQL cannot state these, so the named module tests them against a brute-force version or held-out data.
 TESTED_ELSEWHERE = {
     "series_json_export": "test_exports",
+    "tracker_full_cycle": "test_cycle",
     "series_thinning": "test_approximations",
     "series_coverage_counts": "test_approximations",
     "duration_forecast": "test_models",
@@ -35,16 +37,12 @@ ORDERED_BY = {
     "daily_grouped": ["form_key", "rundate", "category_key", "office_key"],
     "sort_by_date": ["id"],
     "sort_multi_key": ["id"],
-    "sort_by_month": ["action_state", "actor_type", "month_year"],
+    "sort_by_month": ["request_id", "month_rank"],
     "sql_query": ["row_position"],
     "actor_filter_all": ["request_id", "month_rank"],
 }
 
 
-def plan_of(result: DataFrame) -> str:
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
-
-
 def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
     """Run ``check`` for the query of each selected test that uses the fixture. One small query keeps one core busy."""
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
@@ -62,11 +60,24 @@ def ordinary_runs(spark, small_dir, request):
 
 @pytest.fixture(scope="module")
 def odd_runs(spark, odd_dir, request):
+    """Per query its final plan, the plans of all that it pins or writes on the way, and its number of rows."""
+    frames, steps = type(spark.range(0)), threading.local()
+
+    def noting(action):
+        def noted(rows, *arguments):
+            getattr(steps, "plans", []).append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows, *arguments)
+
+        return noted
+
     def check(name):
+        steps.plans = []
         result = QUERIES[name](spark, odd_dir)
-        return plan_of(result), assert_matches_sql(result, equivalent_sql(name), odd_dir)
+        return plan_of(result), "".join(steps.plans), assert_matches_sql(result, equivalent_sql(name), odd_dir)
 
-    with changed_settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", noting(frames.checkpoint))
+        patch.setattr(frames, "write", property(noting(frames.write.fget)))
         return side_by_side(request, check)
 
 
@@ -81,9 +92,9 @@ def test_matches_sql_on_ordinary_data(ordinary_runs, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_matches_sql_on_odd_data_with_a_plan_that_scales(odd_runs, name):
-    plan, row_count = odd_runs[name].result()
+    plan, inner_plans, row_count = odd_runs[name].result()
     assert row_count > 0
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan + inner_plans)
     # The only forced broadcast is that of a running aggregate's carry, which has one row per partition.
     assert all("[_part#" in columns for columns in re.findall(r"\) BroadcastExchange\nInput (.*)", plan))
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch import schemas
-from waitwatch.jobs import catalog, collect, exports, orders
+from waitwatch.jobs import catalog, collect, cycle, exports, imports, orders
 from waitwatch.plans import capture, dashboard, impact
 from waitwatch.queries import all_queries
 from waitwatch.session import get_session
@@ -48,10 +48,12 @@ ARGUMENTS = {
     "--catalog": _location("catalog table"),
     "--charts": _location("folder of chart JSON"),
     "--data": _location("folder that holds the datasets as <name>.parquet"),
+    "--dump": _location("JSON documents of a history, one per line"),
     "--events": _location("monthly event totals"),
     "--history": _location("history table"),
-    "--journal": _location("table of request outcomes"),
+    "--journal": _location("folder for the requests' outcomes and the snapshots that they are replayed from"),
     "--observations": _location("folder in which observations land"),
+    "--option-pages": _location("log of stored dropdown pages"),
     "--orders": _location("order documents"),
     "--output": _location("write all rows as Parquet to this new folder instead of printing the first"),
     "--pages": _location("log of stored pages"),
@@ -59,22 +61,27 @@ ARGUMENTS = {
     "--rejects": _location("table that lists the rejects"),
     "--requests": _location("log of order requests"),
     "--responses": _location("table of raw responses"),
+    "--saved": _location("folder of responses saved as <run date>_<option id>_<seq>.json"),
     "--source": _location("Parquet to load"),
     "--state": _location("folder for the stream's checkpoint and tables"),
     "--table": _location("table to load into"),
+    "--unreadable": _location("table for the lines that cannot be imported"),
     "--actor": _repeated("TYPE", "an actor type"),
     "--collection": _repeated("NAME=LOCATION", "Parquet that the statement may name", _pair),
     "--parameter": _repeated("NAME=VALUE", "the value of a :name marker", _pair),
-    "--buckets": {"type": int, "default": stores.ORDER_BUCKETS, "help": "partitions of the order table"},
+    "--buckets": {"type": int, "help": "partitions of a new table; a stored one keeps its own"},
     "--clock": {"type": datetime.datetime.fromisoformat, "help": "the time, without a zone, that counts as now"},
     "--connections": {"type": int, "help": "requests in flight at once; default: one per core"},
     "--date": {"type": datetime.date.fromisoformat, "help": "run date, as YYYY-MM-DD"},
     "--form": {"help": "a whole form label"},
+    "--id": {"help": "an order's id"},
     "--keep-ids": {"action": "store_true", "help": "only add new options instead of renumbering all"},
+    "--offline": {"action": "store_true", "help": "answer from the capture instead of the network"},
     "--referer": {"help": "the page that the service expects requests to come from"},
-    "--refetch": {"action": "store_true", "help": "ask again for options that were answered already"},
+    "--refetch": {"action": "store_true", "help": "start a new run of the day instead of resuming its last"},
     "--shards": {"type": int, "default": charts.SHARDS, "help": "folders over which the forms are spread"},
     "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "how many rows to print"},
+    "account": {"help": "the account whose orders are read"},
     "kind": {"choices": TABLES},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of the queries below"},
     "state_name": {"help": "a state, in any case"},
@@ -96,19 +103,26 @@ def command(usage: str) -> Callable[[Handler], Handler]:
     return register
 
 
+def _service(spark: SparkSession, args: Namespace, offline: bool) -> Service:
+    if not offline:
+        return Service(args.referer, connections=args.connections)
+    answers = capture.recorded_answers(read_parquet(spark, args.capture, schemas.CAPTURED_REQUESTS))
+    return Service(args.referer, replay, args.connections, answers)
+
+
 @command("load kind --source --table [--buckets]")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Upsert existing rows, one per key, into a table."""
-    sizing = {"buckets": args.buckets} if args.kind == "orders" else {}
+    sizing = {"buckets": args.buckets} if args.kind != "history" else {}
     table = TABLES[args.kind](spark, args.table, **sizing)
     table.upsert(read_parquet(spark, args.source, table.schema))
 
 
-@command("build-catalog --pages --catalog [--keep-ids]")
+@command("build-catalog --pages --catalog [--keep-ids] [--buckets]")
 def _build_catalog(spark: SparkSession, args: Namespace) -> None:
     """Build the catalog from stored dropdown pages."""
     job = catalog.refresh_catalog if args.keep_ids else catalog.build_catalog
-    job(spark, args.pages, args.catalog)
+    job(spark, args.pages, args.catalog, args.buckets)
 
 
 @command("enrich-urls --capture --catalog")
@@ -122,12 +136,7 @@ def _enrich_urls(spark: SparkSession, args: Namespace) -> None:
 )
 def _daily_run(spark: SparkSession, args: Namespace) -> None:
     """Fetch and record every option's time for a date, by default today. A capture replaces the network."""
-    if args.capture:
-        answers = capture.recorded_answers(read_parquet(spark, args.capture, schemas.CAPTURED_REQUESTS))
-        service = Service(args.referer, replay, args.connections, answers)
-    else:
-        service = Service(args.referer, connections=args.connections)
-    run_date = args.date or datetime.date.today()
+    service, run_date = _service(spark, args, offline=bool(args.capture)), args.date or datetime.date.today()
     collect.daily_run(spark, run_date, service, args.catalog, args.responses, args.history, args.rejects, args.refetch)
 
 
@@ -143,6 +152,38 @@ def _collect_stream(spark: SparkSession, args: Namespace) -> None:
     collect_incrementally(spark, args.catalog, args.payloads, args.history, args.state, args.rejects)
 
 
+@command(f"collect-saved --saved --catalog --payloads --history {OUTPUT}")
+def _collect_saved(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land and record a folder of saved responses, and show what became of each file."""
+    return imports.collect_saved(spark, args.saved, args.catalog, args.payloads, args.history).drop("body")
+
+
+@command("import-dump --dump --history --unreadable")
+def _import_dump(spark: SparkSession, args: Namespace) -> None:
+    """Take over a history from a dump of JSON documents."""
+    imports.import_history_dump(spark, args.dump, args.history, args.unreadable)
+
+
+@command(
+    "cycle --referer --option-pages --capture --payloads --pages --catalog --responses --history --charts "
+    "[--rejects] [--date] [--connections] [--offline]"
+)
+def _cycle(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the catalog, catch up on the logs, collect a date, by default today, and export the charts."""
+    landing = cycle.Landing(args.option_pages, args.capture, args.payloads, args.pages)
+    tracker = cycle.Tracker(args.catalog, args.responses, args.history, args.charts, args.rejects)
+    cycle.run_cycle(spark, args.date or datetime.date.today(), _service(spark, args, args.offline), landing, tracker)
+
+
+@command(f"chart --form --charts [--history] [--shards] {OUTPUT}")
+def _chart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show one form's exported chart. With a history, rebuild that chart first."""
+    if args.history:
+        observations = read_parquet(spark, args.history, schemas.OBSERVATIONS)
+        exports.export_form_chart(observations, args.form, args.charts, args.shards)
+    return charts.read_chart(spark, args.charts, "form_key", args.form, args.shards)
+
+
 @command("export-charts --history --charts [--shards]")
 def _export_charts(spark: SparkSession, args: Namespace) -> None:
     """Export every form's chart as JSON."""
@@ -156,6 +197,12 @@ def _apply_orders(spark: SparkSession, args: Namespace) -> None:
     orders.apply_requests(stores.order_table(spark, args.orders, args.buckets), requests, args.journal)
 
 
+@command(f"orders account --orders [--id] {OUTPUT}")
+def _orders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show an account's orders, or one of them."""
+    return orders.read_orders(stores.order_table(spark, args.orders), args.account, args.id)
+
+
 @command("expire-orders --orders --clock [--buckets]")
 def _expire_orders(spark: SparkSession, args: Namespace) -> None:
     """Remove the orders whose time to live has run out."""
@@ -204,16 +251,16 @@ def _watch_fallbacks(spark: SparkSession, args: Namespace) -> DataFrame:
     return fetches.watch_fallbacks(spark, args.payloads, args.pages, args.state)
 
 
-@command(f"watch-changes --observations --state {OUTPUT}")
+@command(f"watch-changes --observations --state [--buckets] {OUTPUT}")
 def _watch_changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update and show the published times that jumped."""
-    return alerts.watch_changes(spark, args.observations, args.state)
+    return alerts.watch_changes(spark, args.observations, args.state, buckets=args.buckets)
 
 
-@command(f"watch-orders --orders --requests --state {OUTPUT}")
+@command(f"watch-orders --orders --requests --state [--buckets] {OUTPUT}")
 def _watch_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update and show the outcome of every order request."""
-    return watch_order_requests(spark, args.orders, args.requests, args.state)
+    return watch_order_requests(spark, args.orders, args.requests, args.state, buckets=args.buckets)
 
 
 @command(f"query name --data {OUTPUT}")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitwatch.functions.dates import zoneless
+from waitwatch.operators.keyed import latest_per_key
 from waitwatch.plans import dashboard, impact, orders, quality
 from waitwatch.sources import charts
 from waitwatch.sources.datasets import read_parquet
 from waitwatch.sources.json_documents import read_documents, write_documents
 from waitwatch.sources.sql import QueryResult
 from waitwatch.sources.stores import rejects_table
-from waitwatch.storage import pin
+from waitwatch.storage import pin, stage
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,28 @@ def export_history_charts(observations: DataFrame, location: str, shards: int =
     return lines.withColumn("trace_json", F.to_json(trace))
 
 
+def _answer(asked: DataFrame, observations: DataFrame, location: str, shards: int) -> DataFrame:
+    lines = pin(dashboard.requested_lines(asked, observations))
+    traces = lines.withColumn("data", F.array(charts.trace("name")))
+    charts.replace_charts(asked, traces, "form_key", charts.HISTORY_LAYOUT, location, shards)
+    return lines
+
+
+def export_form_chart(observations: DataFrame, form: str, location: str, shards: int = charts.SHARDS) -> DataFrame:
+    """Rebuild one form's chart in an export, and return its lines. Other forms' charts stay as they are."""
+    request = observations.sparkSession.range(1, numPartitions=1).toDF("request_id")
+    asked = request.withColumns({"form_key": F.lit(form), "moment": zoneless(datetime.datetime.max)})
+    return _answer(asked, dashboard.form_observations(observations, form), location, shards).drop("request_id")
+
+
+def export_requested_charts(
+    requests: DataFrame, observations: DataFrame, location: str, shards: int = charts.SHARDS
+) -> DataFrame:
+    """Rebuild the chart of each form in a dashboard log as its last request saw it, and return their lines."""
+    asked = latest_per_key(dashboard.history_requests(requests).dropna(subset="form_key"), ["form_key"], "request_id")
+    return _answer(stage(asked), observations, location, shards)
+
+
 def export_impact_charts(
     requests: DataFrame, monthly: DataFrame, location: str, shards: int = charts.SHARDS
 ) -> DataFrame:

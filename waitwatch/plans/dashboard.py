@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.functions.dates import hour_start
-from waitwatch.functions.labels import series_label
-from waitwatch.functions.numbers import finite_or_null
+from waitwatch.functions.dates import hour_start, month_start
+from waitwatch.functions.durations import MONTHS
+from waitwatch.functions.labels import CODE_SEPARATOR, form_code, series_label
+from waitwatch.functions.numbers import finite_or_null, is_finite
 from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import latest_per_key, union_shapes
 from waitwatch.operators.ordered import running_before
 from waitwatch.schemas import SERIES
 
 HISTORY_ROUTE = "/results"
+NEAR_MISSES = ["no_rows_yet", "padding", "wrong_case", "code_only"]
 
 
 def distinct_forms(observations: DataFrame) -> DataFrame:
@@ -48,12 +50,76 @@ def daily_table(observations: DataFrame) -> DataFrame:
 
 
 def history_lines(observations: DataFrame) -> DataFrame:
-    """One chart line per form and ``name``: dates in ``x``, and values or nulls at the same places in ``y``."""
+    """One chart line per form and ``name``: dates in ``x``, and values or nulls at the same places in ``y``.
+
+    Each month of a line is sorted on its own and sheds its ids, so a line's last task only joins sorted pieces.
+    """
     point = F.struct("rundate", "id", finite_or_null(F.col("time_val")).alias("value"))
-    lines = observations.groupBy("form_key", series_label().alias("name")).agg(
-        F.sort_array(F.collect_list(point)).alias("points")
+    months = observations.groupBy("form_key", series_label().alias("name"), month_start("rundate").alias("month"))
+    points = F.sort_array(F.collect_list(point))
+    pieces = months.agg(points["rundate"].alias("x"), points["value"].alias("y"))
+    in_order = F.sort_array(F.collect_list(F.struct("month", "x", "y")))
+    return pieces.groupBy("form_key", "name").agg(*(F.flatten(in_order[axis]).alias(axis) for axis in "xy"))
+
+
+def history_requests(requests: DataFrame) -> DataFrame:
+    """Each request for a form's history once: its ``request_id``, the ``form_key`` asked for and the ``moment``."""
+    asked = requests.where(F.col("route") == HISTORY_ROUTE)
+    return asked.selectExpr("request_id", "form_names AS form_key", "requested_at AS moment").distinct()
+
+
+def requested_lines(asked: DataFrame, observations: DataFrame) -> DataFrame:
+    """The ``history_lines`` that ``history_requests``, one per form, saw, numbered within each by their first date."""
+    # Rows from a dump have no write time, and were there before any request.
+    seen = lookup_join(observations, asked, ["form_key"]).where("written_at IS NULL OR written_at <= moment")
+    lines = lookup_join(history_lines(seen), asked, ["form_key"]).withColumn("first_date", F.get("x", 0))
+    numbered = running_before(lines, ["form_key"], ["first_date", "name"], sums={"earlier": F.lit(1)})
+    return numbered.selectExpr("form_key", "name", "request_id", "int(earlier + 1) AS line_no", "x", "y")
+
+
+def unconverted_series(observations: DataFrame) -> DataFrame:
+    """Per series and unit other than months, the rows that its chart line draws on the months axis all the same."""
+    drawn = observations.where(is_finite("time_val")).groupBy(*SERIES, "time_units").agg(
+        F.count("*").alias("row_count"),
+        F.min("rundate").alias("first_date"),
+        F.max("rundate").alias("last_date"),
+        F.max(F.struct("rundate", "id", "time_val"))["time_val"].alias("latest_val"),
+    )
+    in_months = F.col("time_units").eqNullSafe(MONTHS)
+    months = drawn.where(in_months).select(*SERIES, F.col("row_count").alias("months_rows"))
+    return lookup_join(drawn.where(~in_months), months, SERIES, "left").fillna(0, "months_rows")
+
+
+def empty_answers(requests: DataFrame, observations: DataFrame, options: DataFrame) -> DataFrame:
+    """The history requests that showed nothing, with the ``reason`` and the ``matching_forms`` that were meant.
+
+    Labels and requested texts are spelled in each of the ways in which they can nearly match, and meet by a join.
+    """
+    label, first_written = F.col("form_key"), F.min("written_at").alias("first_written")
+    labels = union_shapes(observations.select(label, "written_at"), options.select(label))
+    labels = labels.groupBy(label).agg(first_written)
+    asked = lookup_join(history_requests(requests), labels, ["form_key"], "left")
+    empty = asked.where("first_written IS NULL OR first_written > moment")
+
+    def trimmed(text: Column) -> Column:
+        return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+
+    def spelled(rows: DataFrame, code: Column) -> DataFrame:
+        spellings = F.array(label, trimmed(label), F.upper(trimmed(label)), F.upper(trimmed(code)))
+        return rows.select(label, F.posexplode(spellings).alias("test", "spelling"))
+
+    known = spelled(labels, F.when(label.contains(CODE_SEPARATOR), form_code(label))).groupBy("test", "spelling")
+    known = known.agg(F.sort_array(F.collect_list(label)).alias("forms"))
+    passed = lookup_join(spelled(empty.select(label).distinct(), label), known, ["test", "spelling"])
+    best = passed.groupBy(label).agg(F.min("test").alias("test"), F.min_by("forms", "test").alias("forms"))
+    named = trimmed(label) != ""
+    reason = F.coalesce(F.get(F.lit(NEAR_MISSES), "test"), F.lit("unknown_form"))
+    return lookup_join(empty, best, ["form_key"], "left").select(
+        "request_id",
+        label.alias("form_names"),
+        F.when(named, reason).otherwise("no_form").alias("reason"),
+        F.coalesce(F.when(named, F.col("forms")), F.array()).alias("matching_forms"),
     )
-    return lines.select("form_key", "name", F.col("points.rundate").alias("x"), F.col("points.value").alias("y"))
 
 
 def visible_history(requests: DataFrame, observations: DataFrame) -> DataFrame:
@@ -63,11 +129,7 @@ def visible_history(requests: DataFrame, observations: DataFrame) -> DataFrame:
     A write's exact time matters only in an hour in which its form was requested. All other writes move
     to the start of their hour, where they collapse into one row before the timeline is sorted.
     """
-    asked = (
-        requests.where(F.col("route") == HISTORY_ROUTE)
-        .select("request_id", F.col("form_names").alias("form_key"), F.col("requested_at").alias("moment"))
-        .distinct()
-    )
+    asked = history_requests(requests)
     named = asked.where(F.col("form_key").isNotNull())
     busy_hours = named.select("form_key", hour_start(F.col("moment")).alias("hour"), F.lit(True).alias("busy"))
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.functions.labels import option_number
 from waitwatch.operators.graph import chain_ends, components
 from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.keyed import union_shapes
+from waitwatch.operators.ordered import running_before
 from waitwatch.schemas import CATEGORY, SERIES
 from waitwatch.storage import stage
 
@@ -15,15 +17,30 @@ from waitwatch.storage import stage
 def option_id_history(observations: DataFrame) -> DataFrame:
     """For each option number, the successive runs of rows in which it stood for the same labels.
 
-    Ids are unique and consist of a date and the number, so a number has at most one row per date.
+    Both passes work on slices of the sorted rows, so a number with most of the rows is shared among the tasks.
     """
-    in_order = Window.partitionBy("option_number").orderBy("rundate", "id")
-    labels = F.struct(*SERIES)
-    rows = observations.select(option_number("id").alias("option_number"), "rundate", "id", *SERIES)
-    marked = rows.withColumn("relabelled", ~labels.eqNullSafe(F.lag(labels).over(in_order)))
-    version = F.count_if("relabelled").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return marked.withColumn("version_no", version.cast("int")).groupBy("option_number", "version_no", *SERIES).agg(
-        F.min("rundate").alias("first_date"), F.max("rundate").alias("last_date"), F.count("*").alias("row_count")
+    number, labels = ["option_number"], F.struct(*SERIES)
+    rows = observations.select(option_number("id").alias("option_number"), "rundate", "id", labels.alias("labels"))
+    # A row without labels after each number's last ends its last run.
+    closed = union_shapes(rows, rows.select(*number).distinct().withColumn("is_end", F.lit(True)))
+    stepped = running_before(
+        closed,
+        number,
+        ["is_end", "rundate", "id"],
+        sums={"position": F.lit(1)},
+        maxima={"previous": F.struct("rundate", "id", "labels")},
+    )
+    changes = stepped.where("NOT labels <=> previous.labels").select(*number, "position", "rundate", "previous")
+    ends = running_before(
+        changes, number, ["position"], sums={"version_no": F.lit(1)}, maxima={"start": F.struct("position", "rundate")}
+    )
+    return ends.where("version_no > 0").select(
+        *number,
+        F.col("version_no").cast("int"),
+        "previous.labels.*",
+        F.col("start.rundate").alias("first_date"),
+        F.col("previous.rundate").alias("last_date"),
+        (F.col("position") - F.col("start.position")).alias("row_count"),
     )
 
 

@@ -117,3 +117,17 @@ def frequent_patterns(observations: DataFrame, least_share: float = 0.004) -> Da
     )
     counted = patterns.withColumn("total_rejects", rejects(observations).select(F.count("*")).scalar())
     return counted.where(F.col("estimated_rows") >= least_share * F.col("total_rejects"))
+
+
+def service_request_backlog(observations: DataFrame) -> DataFrame:
+    """Per form and month, how many days the published service request date lay behind the run date."""
+    given, days = F.col("service_request_date"), F.col("days")
+    backlogs = observations.withColumn("days", F.datediff("rundate", published_date(given)))
+    return backlogs.groupBy("form_key", month_start("rundate").alias("month_start")).agg(
+        F.count(days).alias("dated"),
+        F.count_if(given.isNull()).alias("undated"),
+        (F.count(given) - F.count(days)).alias("unreadable"),
+        F.min(days).alias("min_backlog_days"),
+        F.avg(days).alias("mean_backlog_days"),
+        F.max(days).alias("max_backlog_days"),
+    )

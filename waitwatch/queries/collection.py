@@ -7,25 +7,27 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwatch.functions import durations, labels
+from waitwatch.functions import dates, durations, labels
 from waitwatch.functions.json_values import json_type, member
 from waitwatch.jobs import collect as jobs
+from waitwatch.jobs.cycle import Landing, Tracker, run_cycle
 from waitwatch.plans import capture, landing
 from waitwatch.plans import collect as plans
 from waitwatch.schemas import SERIES
 from waitwatch.sources.datasets import dataset, dataset_location, dataset_locations, datasets
 from waitwatch.sources.service import Service, replay
-from waitwatch.sources.stores import history_table
+from waitwatch.sources.stores import catalog_table, history_table
 from waitwatch.sources.table import Table
 from waitwatch.storage import new_workspace
 from waitwatch.streaming.collect import collect_incrementally
 
 RUN_DATE = datetime.date(2024, 5, 22)
 REPLAY_DATE = datetime.date(2024, 4, 29)
+FIRST_RUN_AT = datetime.datetime(2024, 5, 11)
 PERIOD = (datetime.date(2024, 5, 1), datetime.date(2024, 5, 21))
 REFERER = "https://times.agency.example/"
 
-_BOOKKEEPING = ("written_at", "source", "seq")
+_BOOKKEEPING = ("written_at", "source", "seq", "runner_up")
 
 
 def _new_history(spark: SparkSession) -> Table:
@@ -95,7 +97,7 @@ def collect_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _new_history(spark)
     catalog, payloads, pages = dataset_locations(data_dir, "form_options", "api_payloads", "result_pages")
     jobs.collect_landed(spark, catalog, history.location, payloads, pages)
-    return history.read().drop("written_at", "seq")
+    return history.read().drop("written_at", "seq", "runner_up")
 
 
 def incremental_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +117,28 @@ def idempotent_replay(spark: SparkSession, data_dir: str, run_date: datetime.dat
     return history.read().drop(*_BOOKKEEPING)
 
 
+def fetched_day_replay(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
+    """The stored history with a day restored, without fetching, from the responses that two daily runs landed."""
+    catalog, responses = dataset_location(data_dir, "form_options"), new_workspace(spark, "responses")
+    traffic, lost = dataset(spark, data_dir, "request_log"), _new_history(spark)
+    for known in (traffic.where(F.col("requested_at") < dates.zoneless(FIRST_RUN_AT)), traffic):
+        service = Service(REFERER, replay, context=capture.recorded_answers(known))
+        jobs.daily_run(spark, run_date, service, catalog, responses, lost.location, refetch=True)
+    history = _history_copy(spark, data_dir)
+    jobs.collect_landed(spark, catalog, history.location, responses, run_date=run_date)
+    return history.read().drop(*_BOOKKEEPING)
+
+
+def tracker_full_cycle(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
+    """The chart lines after a whole cycle: refresh the catalog, catch up on the logs, collect the day and export."""
+    catalog = catalog_table(spark, new_workspace(spark, "catalog"))
+    catalog.append(dataset(spark, data_dir, "form_options"))
+    responses, charts = new_workspace(spark, "responses"), new_workspace(spark, "charts")
+    tracker = Tracker(catalog.location, responses, _history_copy(spark, data_dir).location, charts)
+    logs = Landing(*dataset_locations(data_dir, "option_pages", "request_log", "api_payloads", "result_pages"))
+    return run_cycle(spark, run_date, _captured_service(spark, data_dir), logs, tracker).lines.drop("trace_json")
+
+
 def replay_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored rows the landed responses would insert, repair, break or update."""
     # No response can have an id below this one, so Parquet may skip the older history.
@@ -184,10 +208,7 @@ def range_pick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every range entry in the landed responses, converted by the rule that the collectors use."""
-    unit = F.col("unit")
-    return payload_all_ranges(spark, data_dir).withColumns(
-        {"time_val": durations.to_months(F.col("amount"), unit), "time_units": durations.converted_unit(unit)}
-    )
+    return landing.converted_ranges(dataset(spark, data_dir, "api_payloads"))
 
 
 def duration_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwatch.functions import labels
-from waitwatch.jobs.exports import export_history_charts
+from waitwatch.jobs.exports import export_history_charts, export_requested_charts
 from waitwatch.plans import dashboard as plans
 from waitwatch.plans.collect import form_after_collection
 from waitwatch.schemas import SERIES
@@ -54,6 +54,22 @@ def series_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_history_charts(dataset(spark, data_dir, "observations"), new_workspace(spark, "charts"))
 
 
+def form_chart_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart of every form that was asked for, as its last request saw it."""
+    inputs = datasets(spark, data_dir, "dashboard_requests", "observations")
+    return export_requested_charts(*inputs, new_workspace(spark, "charts"))
+
+
+def unconverted_unit_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that are stored in another unit, such as years, and drawn as if it were months."""
+    return plans.unconverted_series(dataset(spark, data_dir, "observations"))
+
+
+def empty_dashboard_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each history request that showed nothing did so, and which forms it may have meant."""
+    return plans.empty_answers(*datasets(spark, data_dir, "dashboard_requests", "observations", "form_options"))
+
+
 def series_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form's chart lines as arrays, for callers that draw them themselves."""
     return plans.history_lines(dataset(spark, data_dir, "observations"))

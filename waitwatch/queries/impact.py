@@ -51,15 +51,15 @@ def actor_filter_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind every line of every impact chart."""
-    rows = plans.chosen_actor_rows(_requests(spark, data_dir), _monthly(spark, data_dir))
+    rows = plans.charted_rows(_requests(spark, data_dir), _monthly(spark, data_dir))
     return rows.select(
         "request_id", "actor_position", "event_year", "month_year", "actor_type", "events_count", "norm_scale"
     )
 
 
 def sort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly totals in chart order: by state and actor, then from the oldest month to the newest."""
-    return _monthly(spark, data_dir).orderBy(*plans.ACTOR, "month_year")
+    """Every impact request's rows: from the oldest month if it chose actors, else from the newest."""
+    return plans.rows_in_month_order(_requests(spark, data_dir), _monthly(spark, data_dir))
 
 
 def impact_score(spark: SparkSession, data_dir: str) -> DataFrame:

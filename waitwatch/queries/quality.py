@@ -37,6 +37,11 @@ def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.publication_lag(dataset(spark, data_dir, "observations"))
 
 
+def service_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the published service request date lay behind the run date, per form and month."""
+    return plans.service_request_backlog(dataset(spark, data_dir, "observations"))
+
+
 def series_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many series were tracked and how many had a reject, per week and overall."""
     return plans.series_coverage(dataset(spark, data_dir, "observations"))

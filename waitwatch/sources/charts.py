@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitwatch.operators.joins import lookup_join
 from waitwatch.schemas import TEXT, WHOLE, record
 from waitwatch.sources.table import Partitioning, Table
 
@@ -41,18 +42,36 @@ def _export(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, record(line=TEXT, shard=WHOLE), Partitioning("shard", WHOLE, "shard"), format="text")
 
 
+def _shard(key: str, shards: int) -> Column:
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), shards).alias("shard")
+
+
+def _lines(charts: DataFrame, key: str, layout: Layout, shards: int) -> DataFrame:
+    line = F.to_json(F.struct(key, "data", layout.column().alias("layout")))
+    return charts.select(line.alias("line"), _shard(key, shards))
+
+
 def write_charts(charts: DataFrame, key: str, layout: Layout, location: str, shards: int = SHARDS) -> None:
     """Replace the export at ``location`` with one JSON line per row of ``key`` and ``data``, a list of traces.
 
     A key can be too long for a folder name and there can be millions, so its lines go to the folder
     ``shard=<CRC-32 of the key, modulo shards>``, which any client can work out.
     """
-    lines = charts.select(
-        F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), shards).alias("shard"),
-        F.to_json(F.struct(key, "data", layout.column().alias("layout"))).alias("line"),
-    )
     export = _export(charts.sparkSession, location)
-    export.replace_partitions(export.partitions(), lines)
+    export.replace_partitions(export.partitions(), _lines(charts, key, layout, shards))
+
+
+def replace_charts(
+    keys: DataFrame, charts: DataFrame, key: str, layout: Layout, location: str, shards: int = SHARDS
+) -> None:
+    """Replace the lines of the distinct ``keys`` by ``charts``. Other lines of their shards are copied as they are."""
+    texts = keys.select(F.col(key).cast("string"))
+
+    def exchanged(stored: DataFrame) -> DataFrame:
+        others = lookup_join(stored.withColumn(key, F.get_json_object("line", f"$.{key}")), texts, [key], "left_anti")
+        return others.drop(key).unionByName(_lines(charts, key, layout, shards))
+
+    _export(charts.sparkSession, location).update(keys.select(_shard(key, shards)), exchanged)
 
 
 def read_chart(spark: SparkSession, location: str, key: str, value: str | int, shards: int = SHARDS) -> DataFrame:
