@@ -26,7 +26,7 @@ def test_a_dump_of_mixed_shapes_is_imported_once_and_bad_lines_are_set_aside(spa
 def test_every_saved_file_has_an_outcome_and_lands_once(spark, tmp_path):
     saved = {
         "2024-05-01_1_1.json": (body(1).encode(), "superseded"),
-        "2024-05-01_1_2.json": (body(60, "Days").replace(",", ",\n").encode(), "recorded"),
+        "2024-05-01_1_2.json": (body(60, "Days").replace("{", "{\n").encode(), "recorded"),
         "2024-05-01_2_3.json": (b"", "rejected"),
         "2024-05-02_2_4.json": (b"\xff", "rejected"),
         "2024-05-01_9_5.json": (body(1).encode(), "unknown_option"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import MAY_1, NOON, body_with, frame, labels, landed, observation, option, request
 from waitwatch import schemas
