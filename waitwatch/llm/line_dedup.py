@@ -28,8 +28,9 @@ def _with_kept_lines(docs: DataFrame, threshold: float, layout: Layout) -> DataF
     with interim_tables(docs.sparkSession) as keep:
         firsts = keep(_first_occurrences(docs))
         matched = later_matches(firsts, Fraction(threshold).limit_denominator(10_000), keep, layout)
-        staying = firsts.select("place").join(matched.hint("shuffle_hash"), "place", "left_anti").select("place.*")
-        per_document = staying.groupBy("doc_id", "tag").agg(F.collect_list("line_no").alias("staying"))
+        places = firsts.selectExpr("place.*", "false AS goes").union(matched.selectExpr("place.*", "true AS goes"))
+        staying = F.array_except(F.collect_list("line_no"), F.collect_list(F.when(F.col("goes"), F.col("line_no"))))
+        per_document = places.groupBy("doc_id", "tag").agg(staying.alias("staying"))
         per_document = stage(per_document.select(F.struct("doc_id", "tag").alias("doc_key"), "staying"))
 
     lines = F.col("lines")

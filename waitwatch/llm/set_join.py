@@ -52,7 +52,7 @@ _PROBES, _INDEXED = 1, 2
 _CHOICE = 16
 _FIRST_STRIDE, _LONGEST_STRIDE = 32, 256
 _PAIRS_AT_ONCE = 1 << 17
-_ALLOWANCE_GROWTH = 16
+_ALLOWANCE_GROWTH = 64
 
 
 @dataclass(frozen=True)
@@ -171,11 +171,14 @@ class _Pass:
                 yield postings, (postings["list"] >> 1).astype(np.int64) % self.buckets * _CLASSES + size_class
 
     def propose(self, bucket_number: int, raw: np.ndarray) -> pa.Table:
-        """Rows ``(place, earlier)`` for the pairs to verify, and ``(place, has_more)`` for each line still needed."""
+        """The pairs ``(place, earlier)`` to verify, and a row for every line that they or a next pass need.
+
+        A line ``has_more`` if it may have other candidates, and is ``in_reserve`` if it may be one of those.
+        """
         bucket = _Bucket(raw.view(_posting_type(bucket_number % _CLASSES)), self.threshold)
         postings, enough = bucket.postings, _CHOICE * self.allowance
-        needed = (postings["list"] & 1 == 1) & (not self.visits_all_parts)
-        has_more = needed & (postings["role"] & _PROBES > 0)
+        in_reserve = (postings["list"] & 1 == 1) & (not self.visits_all_parts)
+        has_more = in_reserve & (postings["role"] & _PROBES > 0)
         pairs = [np.zeros((2, 0), np.int64)]
         most_found = np.minimum((bucket.ends - bucket.cursors)[bucket.probes], enough + _LONGEST_STRIDE)
         for part in portions(most_found, 4 * _PAIRS_AT_ONCE):
@@ -183,18 +186,20 @@ class _Pass:
             found = found[:2, np.lexsort((found[2], found[0]))]
             proposed = ranges(0, runs(run_heads(found[0]))[1]) < self.allowance
             pairs.append(found[:, proposed])
-            has_more[found[0, ~proposed]] = needed[found[1]] = True
+            has_more[found[0, ~proposed]] = in_reserve[found[1, ~proposed]] = True
 
         stopped = bucket.probes[bucket.cursors[bucket.probes] < bucket.ends[bucket.probes]]
         has_more[stopped] = True
-        needed[bucket.index[covered(bucket.cursors[stopped], bucket.ends[stopped], len(bucket.index))]] = True
-        (later, earlier), noted = np.concatenate(pairs, axis=1), np.flatnonzero(needed | has_more)
+        in_reserve[bucket.index[covered(bucket.cursors[stopped], bucket.ends[stopped], len(bucket.index))]] = True
+        later, earlier = np.concatenate(pairs, axis=1)
+        rows = np.concatenate([later, np.union1d(earlier, np.flatnonzero(in_reserve | has_more))])
         partners = _places(postings.take(earlier))
         return pa.table(
             {
-                "place": _places(postings.take(np.concatenate([later, noted]))),
-                "earlier": pa.concat_arrays([partners, pa.nulls(len(noted), partners.type)]),
-                "has_more": np.concatenate([has_more[later], has_more[noted]]),
+                "place": _places(postings.take(rows)),
+                "earlier": pa.concat_arrays([partners, pa.nulls(len(rows) - len(later), partners.type)]),
+                "has_more": has_more[rows],
+                "in_reserve": in_reserve[rows],
             }
         )
 
@@ -278,18 +283,19 @@ def later_matches(lines: DataFrame, threshold: Fraction, keep: Stager, layout: L
 
     lines, matched = lines.withColumn("searching", F.lit(True)), []
     while True:
-        schema = f"place {PLACE}, earlier {PLACE}, has_more boolean"
+        schema = f"place {PLACE}, earlier {PLACE}, has_more boolean, in_reserve boolean"
         proposals = exchange(lines, search.post, search.propose, schema).groupBy("place")
-        involved = proposals.agg(F.collect_set("earlier").alias("candidates"), F.max("has_more").alias("has_more"))
-        lines = keep(lines.select("place", "line").join(keep(involved).hint("shuffle_hash"), "place"))
+        flags = (F.max(name).alias(name) for name in ("has_more", "in_reserve"))
+        involved = keep(proposals.agg(F.collect_set("earlier").alias("candidates"), *flags))
+        lines = keep(lines.select("place", "line").join(involved.hint("shuffle_hash"), "place"))
 
         pairs = lines.select(F.col("place").alias("later"), F.explode("candidates").alias("place"))
         pairs = lookup_join(pairs, lines, ["place"]).selectExpr("later AS place", "line AS earlier_line")
-        verified = lookup_join(pairs, lines, ["place"]).where(_is_similar("line", "earlier_line", threshold))
-        matched.append(keep(verified.select("place").distinct()))
+        pairs = lookup_join(pairs, lines.where(F.size("candidates") > 0), ["place"])
+        matched.append(keep(pairs.where(_is_similar("line", "earlier_line", threshold)).select("place").distinct()))
 
-        settled = lines.join(matched[-1].withColumn("matched", F.lit(True)), "place", "left")
-        lines = settled.select("place", "line", (F.col("has_more") & F.col("matched").isNull()).alias("searching"))
+        settled = lines.where("has_more OR in_reserve").join(matched[-1].withColumn("done", F.lit(1)), "place", "left")
+        lines = settled.selectExpr("place", "line", "has_more AND done IS NULL AS searching")
         if lines.where("searching").isEmpty():
             return reduce(lambda one, other: one.union(other), matched)
         search = replace(search, allowance=search.allowance * _ALLOWANCE_GROWTH, visits_all_parts=True)

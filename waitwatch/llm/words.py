@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waitwatch.llm.arrays import combine, from_binary, offsets_of, portions, ranges, scramble
+from waitwatch.llm.arrays import combine, from_binary, offsets_of, portions, ranges
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Working arrays are some twenty times as large as the text, so a task takes this much of it at a time.
@@ -19,6 +19,8 @@ PORTION_BYTES = 1 << 20
 # What a row counts for besides its bytes, so that a portion of tiny texts is bounded as well.
 ROW_BYTES = 128
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def split_words(text: Column) -> Column:
     """The words of a text as an array. Splitting at one character is several times faster than matching words."""
@@ -27,7 +29,8 @@ def split_words(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE)) != ""
+    """Trimming copies the whole text, so it is tried only where the first character does not settle the matter."""
+    return (F.substring(text, 1, 1) > " ") | (F.btrim(text, F.lit(WHITE_SPACE)) != "")
 
 
 def _text_portions(texts: pa.Array, limit: int) -> Iterator[slice]:
@@ -78,13 +81,13 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word, taken eight at a time."""
         lengths = self.ends - self.starts
-        hashes = combine(lengths, scramble(self._eight_bytes(self.starts, lengths)))
+        hashes = self._eight_bytes(self.starts, lengths)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) >> 3
         word, skipped = np.repeat(long, further), 8 * ranges(1, further)
         tails = combine(skipped, self._eight_bytes(self.starts[word] + skipped, lengths[word] - skipped))
         np.add.at(hashes, word, tails)
-        return hashes
+        return combine(lengths.view(np.uint64), hashes)
 
     def single_spaced(self) -> tuple[bytes, np.ndarray]:
         """All words, each followed by one space, and the offsets at which they start and the last one ends."""
@@ -93,6 +96,6 @@ class Words:
         return data[wanted].tobytes(), offsets_of(self.ends - self.starts + 1)
 
     def _eight_bytes(self, starts: np.ndarray, available: np.ndarray) -> np.ndarray:
-        """The bytes at ``starts`` as integers, with those beyond the ``available`` ones shifted out."""
-        at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        return at_every_byte[starts] << (64 - 8 * np.minimum(available, 8)).view(np.uint64)
+        """The bytes at ``starts`` as integers, with those beyond the ``available`` ones set to zero."""
+        at_every_byte = np.ndarray(len(self.data) - 7, "V8", self.data, strides=1)
+        return at_every_byte[starts].view("<u8") & _LOW_BYTES.take(available, mode="clip")
