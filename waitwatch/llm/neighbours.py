@@ -10,7 +10,6 @@ from __future__ import annotations
 import heapq
 import math
 import sys
-from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from waitwatch.llm.arrays import ranges
+from waitwatch.llm.arrays import ranges, run_heads, runs
 from waitwatch.operators.keyed import top_per_key
 from waitwatch.storage import stage
 
@@ -75,7 +74,10 @@ class _ProbeSequence:
         self._key_changes = np.take_along_axis(np.hstack([-multipliers, multipliers]), nearest_first, 1)
         self._home_keys = (slots.astype(np.int64) * multipliers).sum(axis=1) + np.arange(len(slots))
         self._perturbations = perturbations
-        self._tables, self._sets = np.divmod(np.argsort(self._gaps**2 @ perturbations.T, axis=None), len(perturbations))
+        scores = self._gaps**2 @ perturbations.T
+        self._by_table = np.argsort(scores, axis=1) + len(perturbations) * np.arange(len(slots))[:, None]
+        self._merged = np.argsort(scores.take(self._by_table), axis=None, kind="stable")
+        self._tables, self._sets = np.divmod(self._by_table.take(self._merged), len(perturbations))
 
     def __len__(self) -> int:
         return len(self._tables)
@@ -94,12 +96,10 @@ class _ProbeSequence:
         stays = np.log(np.maximum(1 - leaves - leaves[:, ::-1], 1e-300))
         crosses = np.log(np.maximum(leaves - beyond(self._gaps + 1), 1e-300))
         chances = np.exp(stays.sum(axis=1, keepdims=True) / 2 + (crosses - stays) @ self._perturbations.T)
-        chances = chances[self._tables, self._sets]
-
-        def finds(probes: int) -> bool:
-            return np.prod(1 - np.minimum(np.bincount(self._tables[:probes], chances[:probes]), 1)) <= 1 - recall
-
-        return bisect_left(range(len(self) + 1), True, lo=1, key=finds)
+        # Within a table the chances of its buckets add up, and the tables miss independently.
+        misses = np.log(np.maximum(1 - chances.take(self._by_table).cumsum(axis=1), 1e-300))
+        gains = -np.diff(misses, axis=1, prepend=0).take(self._merged)
+        return int(np.searchsorted(gains.cumsum(), -math.log(max(1 - recall, 1e-300)))) + 1
 
 
 class ShardIndex:
@@ -121,7 +121,9 @@ class ShardIndex:
             positions = vectors @ self._directions[table].T / self._scale + height * upward + self._shifts[table]
             keys[table] = np.floor(positions).astype(np.int64) @ self._multipliers[table] + table
         order = np.argsort(keys, axis=None)
-        self._keys, self._members = keys.ravel()[order], order % len(ids)
+        keys, self._members = keys.ravel()[order], order % len(ids)
+        self._starts, self._sizes = runs(run_heads(keys))
+        self._keys, self._rough = keys[self._starts], (vectors / self._scale).astype(np.float32)
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and exact scores of the ``k`` best candidates, and how many candidates there were."""
@@ -135,7 +137,7 @@ class ShardIndex:
             found = self._in_buckets(sequence.keys(done, goal)) if goal <= len(sequence) else unseen
             fresh = np.flatnonzero(found & unseen)
             unseen[fresh] = False
-            best, scores = self._rerank(best, scores, fresh, query, k)
+            best, scores = self._rerank(np.concatenate([best, self._contenders(fresh, query / norm, k)]), query, k)
             checked, done, needed = checked + len(fresh), goal, len(sequence) + 1
             if len(best) == k:
                 distance = math.sqrt(max(2 - 2 * scores[-1] / norm / self._scale, 0))
@@ -145,20 +147,22 @@ class ShardIndex:
         return self._ids[best], scores, checked
 
     def _in_buckets(self, keys: np.ndarray) -> np.ndarray:
-        starts, found = np.searchsorted(self._keys, keys), np.zeros(len(self._ids), bool)
-        found[self._members[ranges(starts, np.searchsorted(self._keys, keys, "right") - starts)]] = True
+        buckets = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        buckets, found = buckets[self._keys[buckets] == keys], np.zeros(len(self._ids), bool)
+        found[self._members[ranges(self._starts[buckets], self._sizes[buckets])]] = True
         return found
 
-    def _rerank(
-        self, best: np.ndarray, scores: np.ndarray, fresh: np.ndarray, query: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _contenders(self, rows: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
+        """The ``rows`` that may be among their ``k`` best, by single precision with room for its rounding errors."""
+        if len(rows) <= k:
+            return rows
+        direction, blocks = direction.astype(np.float32), np.array_split(rows, len(rows) // _RERANK_ROWS + 1)
+        rough = np.concatenate([self._rough.take(block, axis=0) @ direction for block in blocks])
+        return rows[rough >= np.partition(rough, -k)[-k] - 2 * (len(direction) + 2) * np.finfo(np.float32).eps]
+
+    def _rerank(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-        blocks = (fresh[start : start + _RERANK_ROWS] for start in range(0, len(fresh), _RERANK_ROWS))
-        exact = [np.einsum("ij,j->i", self._vectors.take(block, axis=0), query) for block in blocks]
-        rows, scores = np.concatenate([best, fresh]), np.concatenate([scores, *exact])
-        if len(rows) > k:
-            contending = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contending], scores[contending]
+        scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
         order = np.lexsort((self._ids[rows], -scores))[:k]
         return rows[order], scores[order]
 
