@@ -22,14 +22,15 @@ def borderline_documents() -> list[dict]:
             lines.append(" ".join(kept + chance.sample(words[size:], chance.randint(0, size // 5 + 1))))
     lines += (" ".join(chance.sample("klmnopqrstuvwx", chance.randint(3, 9))) for _ in range(500))
     chance.shuffle(lines)
-    return [document(start, "\n".join([*lines[start : start + 7], "", "Read more"])) for start in range(0, len(lines), 7)]
+    return [document(at, "\n".join([*lines[at : at + 7], "", "Read more"])) for at in range(0, len(lines), 7)]
 
 
 @pytest.mark.parametrize(
     ("percent", "layout"), [(80, Layout()), (70, Layout(count_bits=12, bucket_postings=4000, list_postings=60))]
 )
 def test_just_the_lines_that_match_an_earlier_one_go(spark, percent, layout):
-    rows = sorted([*borderline_documents(), *odd_documents()], key=lambda row: (row["doc_id"] is None, row["doc_id"] or 0))
+    rows = [*borderline_documents(), *odd_documents()]
+    rows.sort(key=lambda row: (row["doc_id"] is None, row["doc_id"] or 0))
     distinct = list(dict.fromkeys((row["doc_id"], row["text"]) for row in rows if row["doc_id"] is not None))
     left = dict(zip(distinct, brute.without_matching_lines([text for _, text in distinct], percent)))
     found = in_order(dedup_lines(corpus(spark, rows), percent / 100, layout))

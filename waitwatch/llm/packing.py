@@ -161,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
             count += len(sequences)
             yield sequences
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("partition"))
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text", "spark_partition_id() AS partition")
     return rows.mapInArrow(pack, SEQUENCES)
 
 

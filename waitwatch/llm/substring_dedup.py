@@ -123,7 +123,7 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW_WORDS, group_suffixes
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
-    known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    known = docs.select("doc_id", F.col("text").cast("string")).where(F.col("doc_id").isNotNull())
     with interim_tables(docs.sparkSession) as keep:
         windows = keep(repeated_windows(_suspect_passages(known, window, keep), window, group_suffixes))
         per_document = windows.groupBy("doc_id", "tag").agg(F.collect_list("start").alias("windows"))
