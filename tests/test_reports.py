@@ -48,7 +48,7 @@ def test_a_rolling_window_reaches_back_29_days(history):
 
 def test_offices_rank_with_ties_while_their_point_is_at_most_a_week_old(history):
     ranking = comparisons.office_ranking(history((9, 1, 2.0), (2, 2, 2.0), (9, 3, 5.0), (9, 4, 7.0), (1, 5, 1.0)))
-    assert picked(ranking, "speed_rank", "offices", "median_val") == [(1, 4, 3.5), (1, 4, 3.5), (3, 4, 3.5), (4, 4, 3.5)]
+    assert picked(ranking, "speed_rank", "offices", "median_val") == [(rank, 4, 3.5) for rank in (1, 1, 3, 4)]
 
 
 def test_every_point_weighs_the_same_in_a_rollup(history):

@@ -108,7 +108,7 @@ def with_history(new: DataFrame, answered: DataFrame) -> DataFrame:
     """The ``new`` requests, and the valid ``answered`` ones for the same keys with their ``earlier_outcome``."""
     keys = new.where("valid").select(*ORDER_KEY).distinct()
     related = lookup_join(answered.where(F.col("outcome") != INVALID), keys, ORDER_KEY)
-    earlier = related.select(*ORDER_REQUESTS.names, F.lit(True).alias("valid"), F.col("outcome").alias("earlier_outcome"))
+    earlier = related.selectExpr(*ORDER_REQUESTS.names, "true AS valid", "outcome AS earlier_outcome")
     return union_shapes(new, earlier)
 
 
@@ -138,8 +138,9 @@ def new_snapshots(timeline: DataFrame, snapshots: DataFrame, orders: DataFrame)
     )
     due = so_far.join(noted, ORDER_KEY, "left").where(~F.col("noted_at").eqNullSafe(F.col("answered")))
     as_left = F.greatest("written", "noted")["version"].eqNullSafe(F.when(F.col("found"), stamp()))
+    after_seq = F.greatest("last_seq", "applied_seq", "noted.seq")
     current = look_up(due, orders).withColumns(
-        {"overrides": F.col("noted").isNull() | ~as_left, "after_seq": F.greatest("last_seq", "applied_seq", "noted.seq")}
+        {"overrides": F.col("noted").isNull() | ~as_left, "after_seq": after_seq}
     )
     content = orders.drop(*ORDER_KEY).columns
     return current.withColumns({name: F.when(F.col("overrides"), F.col(name)) for name in content})

@@ -5,6 +5,8 @@ Nothing here relies on an executor's own disk or memory, so losing one costs onl
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -74,7 +76,7 @@ class Location:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     checkpoints = context.getCheckpointDir()
@@ -83,6 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="waitwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not checkpoints:
         context.setCheckpointDir(folder)
     return folder
