@@ -21,6 +21,7 @@ STATED = [name for name in QUERIES if equivalent_sql(name)]
 TESTED_ELSEWHERE = {
     "series_json_export": "test_exports",
     "tracker_full_cycle": "test_cycle",
+    "live_order_reads": "test_live_orders",
     "series_thinning": "test_approximations",
     "series_coverage_counts": "test_approximations",
     "duration_forecast": "test_models",

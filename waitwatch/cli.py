@@ -73,6 +73,7 @@ ARGUMENTS = {
     "--clock": {"type": datetime.datetime.fromisoformat, "help": "the time, without a zone, that counts as now"},
     "--connections": {"type": int, "help": "requests in flight at once; default: one per core"},
     "--date": {"type": datetime.date.fromisoformat, "help": "run date, as YYYY-MM-DD"},
+    "--expiring": {"action": "store_true", "help": "remove an order whose time has run out before each request"},
     "--form": {"help": "a whole form label"},
     "--id": {"help": "an order's id"},
     "--keep-ids": {"action": "store_true", "help": "only add new options instead of renumbering all"},
@@ -190,11 +191,11 @@ def _export_charts(spark: SparkSession, args: Namespace) -> None:
     exports.export_history_charts(read_parquet(spark, args.history, schemas.OBSERVATIONS), args.charts, args.shards)
 
 
-@command("apply-orders --orders --requests --journal [--buckets]")
+@command("apply-orders --orders --requests --journal [--buckets] [--expiring]")
 def _apply_orders(spark: SparkSession, args: Namespace) -> None:
     """Apply a log of requests to the order table."""
     requests = read_parquet(spark, args.requests, schemas.ORDER_REQUESTS)
-    orders.apply_requests(stores.order_table(spark, args.orders, args.buckets), requests, args.journal)
+    orders.apply_requests(stores.order_table(spark, args.orders, args.buckets), requests, args.journal, args.expiring)
 
 
 @command(f"orders account --orders [--id] {OUTPUT}")

@@ -10,10 +10,11 @@ import datetime
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwatch.operators.keyed import latest_per_key, without_keys
+from waitwatch.plans import live_orders
 from waitwatch.plans import order_requests as plans
 from waitwatch.plans.orders import account_orders, flat_documents, is_expired, parsed_documents
 from waitwatch.schemas import ORDER_KEY, ORDER_REQUESTS
@@ -61,12 +62,13 @@ def read_orders(orders: Table, account: str, order_id: str | None = None) -> Dat
     return found if order_id is None else found.where(F.col("id") == order_id)
 
 
-def apply_requests(orders: Table, requests: DataFrame, journal_location: str) -> dict[str, int]:
+def apply_requests(orders: Table, requests: DataFrame, journal_location: str, expiring: bool = False) -> dict[str, int]:
     """Apply the requests that the journal has not seen, and count them by outcome.
 
     The store and the journal's outcomes end up as if all requests so far had come in ``seq`` order, however they
     were delivered. To that end each key with a new request is replayed from a snapshot of its document. If a
     document has expired or another job has changed it, that counts as coming after the requests answered so far.
+    With ``expiring``, a document whose time to live has run out by a request's time is removed just before it.
 
     Snapshots are written first, then the store, then the outcomes. A replay never starts from what a stopped
     run may have left in the store, so running again is safe at any point.
@@ -83,7 +85,10 @@ def apply_requests(orders: Table, requests: DataFrame, journal_location: str) ->
 
     overriding = snapshots.read_alongside(timeline).where("overrides")
     overriding = overriding.join(timeline.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
-    answered = stage(plans.outcomes(timeline, overriding))
+    if expiring:
+        answered = live_orders.outcomes_with_expiry(timeline, overriding)
+    else:
+        answered = stage(plans.outcomes(timeline, overriding))
     bases = latest_per_key(overriding, ORDER_KEY, "answered")
     effects = pin(plans.net_effects(answered, bases))
     orders.upsert(pin(plans.resulting_orders(bases.where("found"), effects, answered)), displaced=effects)
@@ -94,6 +99,12 @@ def apply_requests(orders: Table, requests: DataFrame, journal_location: str) ->
     return counts
 
 
+def journaled_reads(spark: SparkSession, journal_location: str) -> DataFrame:
+    """What each read in a journal saw, given all the requests that have arrived so far."""
+    snapshots = snapshots_table(spark, journal_location).read().where("overrides")
+    return live_orders.read_answers(outcomes_table(spark, journal_location).read(), snapshots)
+
+
 def create_orders(orders: Table, requests: DataFrame) -> DataFrame:
     """Append the documents of ``create`` requests whose key is free, and return every create's outcome."""
     orders.ensure()

@@ -14,13 +14,15 @@ from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import latest_per_key, union_shapes
 from waitwatch.operators.ordered import running_before
 from waitwatch.plans.orders import look_up, requested_orders, with_parsed_doc
-from waitwatch.schemas import ORDER_KEY, ORDER_REQUESTS, REQUEST_HEADER
+from waitwatch.schemas import ORDER_KEY, REQUEST_HEADER
 
 CREATE, PUT, READ, REPLACE, UPSERT, DELETE = "create", "put", "read", "replace", "upsert", "delete"
 STORING = (CREATE, PUT)
 MODIFYING = (REPLACE, UPSERT)
 
 OK, CREATED, CONFLICT, NOT_FOUND, INVALID = "ok", "created", "conflict", "not_found", "invalid"
+# The request found nothing because its document's time to live had just run out.
+EXPIRED = "expired"
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -100,16 +102,20 @@ def modified(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return orders.join(changes, ORDER_KEY, "left").withColumns(updates)
 
 
-def _is_write() -> Column:
-    return (F.col("outcome") == OK) & (F.col("request_kind") != READ)
+def is_write() -> Column:
+    """Whether an answered request stored, changed or removed its document."""
+    return (F.col("outcome") == EXPIRED) | ((F.col("outcome") == OK) & (F.col("request_kind") != READ))
+
+
+def effect() -> Column:
+    """The kind of write that an answered request amounts to. An expiry is a delete."""
+    return F.when(F.col("outcome") == EXPIRED, DELETE).otherwise(F.col("request_kind"))
 
 
 def with_history(new: DataFrame, answered: DataFrame) -> DataFrame:
-    """The ``new`` requests, and the valid ``answered`` ones for the same keys with their ``earlier_outcome``."""
-    keys = new.where("valid").select(*ORDER_KEY).distinct()
-    related = lookup_join(answered.where(F.col("outcome") != INVALID), keys, ORDER_KEY)
-    earlier = related.selectExpr(*ORDER_REQUESTS.names, "true AS valid", "outcome AS earlier_outcome")
-    return union_shapes(new, earlier)
+    """The ``new`` requests, and the ``answered`` ones for the same keys with their ``earlier_outcome``."""
+    related = lookup_join(answered, new.select(*ORDER_KEY).distinct(), ORDER_KEY)
+    return union_shapes(new, related.withColumnRenamed("outcome", "earlier_outcome"))
 
 
 def new_snapshots(timeline: DataFrame, snapshots: DataFrame, orders: DataFrame) -> DataFrame:
@@ -125,12 +131,12 @@ def new_snapshots(timeline: DataFrame, snapshots: DataFrame, orders: DataFrame)
     def stamp(seq: str = "applied_seq", moment: str = "written_at") -> Column:
         return F.struct(F.col(seq).alias("seq"), F.col(moment).alias("moment"))
 
-    requests = timeline.where("valid").withColumnRenamed("earlier_outcome", "outcome")
-    written = event("seq", F.lit(-1).cast("long"), F.col("request_kind") != DELETE, "seq", "requested_at")
+    requests = timeline.dropna(subset=ORDER_KEY).withColumnRenamed("earlier_outcome", "outcome")
+    written = event("seq", F.lit(-1).cast("long"), effect() != DELETE, "seq", "requested_at")
     so_far = requests.groupBy(*ORDER_KEY).agg(
         F.count("outcome").alias("answered"),
         F.max(F.when(F.col("outcome").isNotNull(), F.col("seq"))).alias("last_seq"),
-        F.max(F.when(_is_write(), written)).alias("written"),
+        F.max(F.when(is_write(), written)).alias("written"),
     )
     noted = snapshots.groupBy(*ORDER_KEY).agg(
         F.max("answered").alias("noted_at"),
@@ -146,18 +152,20 @@ def new_snapshots(timeline: DataFrame, snapshots: DataFrame, orders: DataFrame)
     return current.withColumns({name: F.when(F.col("overrides"), F.col(name)) for name in content})
 
 
-def outcomes(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+def outcomes(requests: DataFrame, snapshots: DataFrame, expires: Column | None = None) -> DataFrame:
     """Answer distinct requests ``with_validity`` as if applied one by one, without walking any key's in order.
 
     A key exists after a valid create or put, conflict or not, and is absent after a delete. So a request
     only needs the last such request or overriding snapshot before it, and that is a running maximum.
-    ``earlier_changes`` counts the modifying requests for the key that came before.
+    ``earlier_changes`` counts the modifying requests for the key that came before. Where ``expires`` is true, any
+    document is removed just before the request, and ``expired`` tells whether there was one.
     """
     kind, valid = F.col("request_kind"), F.col("valid")
+    expires = F.lit(False) if expires is None else expires
     # A key's first snapshot also stands for all time before it.
     places = F.array_distinct(F.array("after_seq", F.when(F.col("answered") > 0, F.col("after_seq"))))
     marks = snapshots.select(*ORDER_KEY, F.explode(places).alias("seq"), "answered", "found")
-    leaves = F.coalesce("found", F.when(valid & kind.isin(*STORING, DELETE), kind != DELETE))
+    leaves = F.coalesce("found", F.when(valid & kind.isin(*STORING, DELETE), kind != DELETE).when(expires, False))
     timeline = running_before(
         union_shapes(requests, marks),
         ORDER_KEY,
@@ -165,14 +173,17 @@ def outcomes(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         sums={"earlier_changes": (valid & kind.isin(*MODIFYING)).cast("long")},
         maxima={"state": F.when(leaves.isNotNull(), F.struct("seq", "answered", leaves.alias("exists")))},
     )
-    exists = F.col("state.exists")
+    expired = F.coalesce(F.col("state.exists") & expires, F.lit(False))
+    exists = F.col("state.exists") & ~expired
     outcome = (
-        F.when(~valid, INVALID)
+        F.when(expired & ~(valid & kind.isin(*STORING)), EXPIRED)
+        .when(~valid, INVALID)
         .when(kind == CREATE, F.when(exists, CONFLICT).otherwise(OK))
         .when((kind == PUT) | exists, OK)
         .otherwise(NOT_FOUND)
     )
-    return timeline.where(valid.isNotNull()).select(*requests.columns, outcome.alias("outcome"), "earlier_changes")
+    answers = outcome.alias("outcome"), expired.alias("expired"), "earlier_changes"
+    return timeline.where(valid.isNotNull()).select(*requests.columns, *answers)
 
 
 def net_effects(answered: DataFrame, bases: DataFrame) -> DataFrame:
@@ -183,7 +194,8 @@ def net_effects(answered: DataFrame, bases: DataFrame) -> DataFrame:
     modifying = F.col("request_kind").isin(*MODIFYING)
     reset = F.max(F.when(~modifying, F.struct("seq", "request_kind", "earlier_changes")))
     changes_so_far = F.max(F.col("earlier_changes") + modifying.cast("long"))
-    writes = lookup_join(answered.where(_is_write()), bases.select(*ORDER_KEY, "after_seq"), ORDER_KEY)
+    writes = answered.where(is_write()).withColumn("request_kind", effect())
+    writes = lookup_join(writes, bases.select(*ORDER_KEY, "after_seq"), ORDER_KEY)
     effects = writes.where("after_seq IS NULL OR seq > after_seq").groupBy(*ORDER_KEY).agg(
         reset["seq"].alias("seq"),
         reset["request_kind"].alias("request_kind"),

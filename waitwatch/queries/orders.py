@@ -41,6 +41,13 @@ def order_requests_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.summaries(orders.read())
 
 
+def live_order_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every read saw of its document, while the other requests and expiry changed the store."""
+    journal = new_workspace(spark, "journal")
+    jobs.apply_requests(_store_copy(spark, data_dir), _requests(spark, data_dir), journal, expiring=True)
+    return jobs.journaled_reads(spark, journal)
+
+
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the put requests, of which the last per key wins."""
     orders = _store_copy(spark, data_dir)

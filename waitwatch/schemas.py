@@ -51,7 +51,7 @@ DASHBOARD_REQUESTS = record(
 )
 REQUEST_HEADER = record(seq=WHOLE, request_kind=TEXT, partition_key=TEXT, id=TEXT, requested_at=MOMENT)
 ORDER_REQUESTS = record(REQUEST_HEADER, doc=TEXT)
-REQUEST_OUTCOMES = record(ORDER_REQUESTS, outcome=TEXT)
+REQUEST_OUTCOMES = record(ORDER_REQUESTS, valid=FLAG, outcome=TEXT)
 
 # A log of payloads that also tells how each fetch went, and in which of its day's runs.
 FETCHES = record(PAYLOADS, status=TEXT, error=TEXT)

@@ -23,7 +23,8 @@ def revised_outcomes(new: DataFrame, answered: DataFrame, snapshots: DataFrame)
     (earliest,) = new.agg(F.min("seq")).first()
     is_later = F.col("seq") >= F.lit(earliest)
     related = plans.with_history(new, answered)
-    settled = latest_per_key(plans.of_kind(related.where(~is_later), *plans.STORING, plans.DELETE), ORDER_KEY)
+    earlier = related.where(~is_later & F.col("valid"))
+    settled = latest_per_key(plans.of_kind(earlier, *plans.STORING, plans.DELETE), ORDER_KEY)
     starts = snapshots.join(new.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
     revised = plans.outcomes(settled.unionByName(related.where(is_later)), starts)
     return revised.where(is_later).where("NOT outcome <=> earlier_outcome")
@@ -61,4 +62,4 @@ def watch_order_requests(
             outcomes.upsert(keep(revised_outcomes(new, answered, snapshots.read(touched))))
 
     drain(stream_parquet(spark, requests_location, ORDER_REQUESTS, files_per_batch), state_location, answer)
-    return outcomes.read().drop("doc")
+    return outcomes.read().drop("doc", "valid")
