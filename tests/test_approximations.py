@@ -5,18 +5,20 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import connect, points_by_series
-from waitwatch.plans.thinning import kept_positions
+from waitwatch.plans.thinning import kept_points
 from waitwatch.queries.quality import series_coverage_counts
 from waitwatch.queries.series import duration_quantiles, series_thinning
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 TOLERANCE = 0.25
 SLACK = 1e-9
+LINES = st.dictionaries(st.integers(0, 60), st.integers(-8, 8).map(lambda step: step / 8), min_size=1)
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -38,10 +40,13 @@ def assert_thinned(days, values, kept):
 
 
 @settings(max_examples=500, derandomize=True, database=None)
-@given(st.dictionaries(st.integers(0, 60), st.integers(-8, 8).map(lambda step: step / 8), min_size=1))
-def test_kept_points_are_enough_and_none_is_needless(points):
-    days, values = zip(*sorted(points.items()))
-    assert_thinned(days, values, kept_positions(days, values, TOLERANCE))
+@given(st.lists(LINES, min_size=1, max_size=3))
+def test_kept_points_are_enough_and_none_is_needless(lines):
+    days, values = np.array([point for line in lines for point in sorted(line.items())]).T
+    lengths = np.array([len(line) for line in lines])
+    kept = kept_points(days, values, lengths, TOLERANCE)
+    for start, end in pairwise([0, *lengths.cumsum()]):
+        assert_thinned(days[start:end], values[start:end], np.flatnonzero(kept[start:end]).tolist())
 
 
 def test_every_series_is_thinned(spark, data_dir):

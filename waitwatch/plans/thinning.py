@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import sys
-from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,40 +19,43 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SLACK = 5e-10
 
 
-def _farthest_reach(days: Sequence[int], values: Sequence[float], anchor: int, tolerance: float) -> int:
-    """The last point to which a line from ``anchor`` passes all points in between within ``tolerance``.
+def kept_points(days: np.ndarray, values: np.ndarray, lengths: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which points to keep of lines that lie end to end. All lines advance together, one point per step.
 
-    Each point passed narrows the range of slopes that are still allowed; once it is empty, no line is.
+    Each kept point is the farthest that the one before can reach, so none can be spared. Every point passed narrows
+    the range of slopes that are still allowed from that anchor; once it is empty, no further point can be reached.
     """
-    lowest, highest, reach = -math.inf, math.inf, anchor + 1
-    for index in range(anchor + 1, len(days)):
+    tolerance, ends = tolerance + _SLACK, np.cumsum(lengths)
+    kept = np.zeros(len(days), bool)
+    kept[ends - lengths] = True
+    anchor, last = (ends - lengths)[lengths > 1], ends[lengths > 1] - 1
+    index, reach, lowest, highest = anchor, anchor, np.full(len(anchor), -np.inf), np.full(len(anchor), np.inf)
+    while len(anchor):
+        index = index + 1
         run, rise = days[index] - days[anchor], values[index] - values[anchor]
-        if lowest <= rise / run <= highest:
-            reach = index
-        lowest, highest = max(lowest, (rise - tolerance) / run), min(highest, (rise + tolerance) / run)
-        if lowest > highest:
-            break
-    return reach
-
-
-def kept_positions(days: Sequence[int], values: Sequence[float], tolerance: float) -> list[int]:
-    """The positions to keep. Each is the farthest that the one before can reach, so none can be spared."""
-    kept = [0]
-    while kept[-1] < len(days) - 1:
-        kept.append(_farthest_reach(days, values, kept[-1], tolerance + _SLACK))
+        reach = np.where((lowest <= rise / run) & (rise / run <= highest), index, reach)
+        lowest, highest = np.maximum(lowest, (rise - tolerance) / run), np.minimum(highest, (rise + tolerance) / run)
+
+        stuck = (lowest > highest) | (index == last)
+        kept[reach[stuck]] = True
+        anchor[stuck] = index[stuck] = reach[stuck]
+        lowest[stuck], highest[stuck] = -np.inf, np.inf
+        going, state = anchor < last, (anchor, last, index, reach, lowest, highest)
+        anchor, last, index, reach, lowest, highest = (column[going] for column in state)
     return kept
 
 
 def thinned(points: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """Those daily points of each series whose connecting lines pass all the others within ``tolerance`` months."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<boolean>")
     def choose(days: pa.Array, values: pa.Array) -> pa.Array:
-        lines = zip(days.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False))
-        return pa.array([kept_positions(x.tolist(), y.tolist(), tolerance) for x, y in lines], pa.list_(pa.int32()))
+        lengths = days.value_lengths().to_numpy()
+        kept = kept_points(days.flatten().to_numpy(), values.flatten().to_numpy(), lengths, tolerance)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), kept)
 
     point = F.struct(F.unix_date("rundate").alias("day"), "time_val")
     lines = points.groupBy(*SERIES).agg(F.sort_array(F.collect_list(point)).alias("points"))
     chosen = lines.withColumn("kept", choose("points.day", "points.time_val"))
-    kept = chosen.select(*SERIES, F.inline(F.transform("kept", lambda position: F.get("points", position))))
-    return kept.select(*SERIES, F.date_from_unix_date("day").alias("rundate"), "time_val")
+    kept = chosen.select(*SERIES, F.inline(F.arrays_zip("points", "kept"))).where("kept")
+    return kept.select(*SERIES, F.date_from_unix_date("points.day").alias("rundate"), "points.time_val")
