@@ -94,6 +94,15 @@ def test_a_rerun_puts_back_the_partition_that_a_kill_in_mid_swap_removed(spark,
     assert [value for _, value in values(history)] == [5.0, 1.0, 1.0, 1.0]
 
 
+def test_compaction_merges_just_the_scattered_days_and_changes_no_row(spark, history):
+    history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 3, 3.0)]))
+    before, other_day = values(history), files(f"{history.location}/rundate={MAY_2}")
+    assert history.compact(small_file_bytes=100) == set()
+    assert (history.compact(), history.compact()) == ({str(MAY_1)}, set())
+    assert values(history) == before
+    assert len(files(history.location) - other_day) == 1 and other_day < files(history.location)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, history):
     before = values(history)
     doomed = history.read().withColumn(

@@ -119,6 +119,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     table.upsert(read_parquet(spark, args.source, table.schema))
 
 
+@command("compact kind --table")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that inserts have left in a table."""
+    rewritten = TABLES[args.kind](spark, args.table).compact()
+    logging.getLogger(__name__).info("Compacted %d partitions", len(rewritten))
+
+
 @command("build-catalog --pages --catalog [--keep-ids] [--buckets]")
 def _build_catalog(spark: SparkSession, args: Namespace) -> None:
     """Build the catalog from stored dropdown pages."""

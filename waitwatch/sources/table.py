@@ -21,6 +21,7 @@ from waitwatch.operators import keyed
 from waitwatch.storage import Location
 
 BROADCAST_KEY_BYTES = 8 * 1024 * 1024
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -179,6 +180,19 @@ class Table:
         if losing := self.partitions_of(self.read().where(condition)):
             self.replace_partitions(losing, self.read(losing).where(~condition.eqNullSafe(True)))
 
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[str]:
+        """Merge the files that appends leave behind, and return the partitions that were rewritten.
+
+        Those are the ones with more files than their bytes would fill at ``small_file_bytes`` each. No row changes.
+        """
+        self.require()
+        self.recover()
+        files = ((value, Location(self.spark, self._folder_of(value)).file_sizes()) for value in self.partitions())
+        scattered = {value for value, sizes in files if len(sizes) > sum(sizes) // small_file_bytes + 1}
+        if scattered:
+            self.replace_partitions(scattered, self.read(scattered))
+        return scattered
+
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their own partitions and of ``partitions``.
 

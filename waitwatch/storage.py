@@ -49,6 +49,11 @@ class Location:
         entries = self._fs.listStatus(self._path, matching) if self.exists() else ()
         return [entry.getPath().getName() for entry in sorted(entries, key=lambda entry: -entry.getModificationTime())]
 
+    def file_sizes(self) -> list[int]:
+        """The bytes of each data file that Spark wrote to a folder."""
+        parts = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("part-*")
+        return [entry.getLen() for entry in self._fs.listStatus(self._path, parts)]
+
     def move_to(self, location: str) -> None:
         if not self._fs.rename(self._path, getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)):
             raise OSError(f"could not move {self._path.toString()} to {location}")
