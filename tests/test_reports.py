@@ -8,7 +8,7 @@ import pytest
 
 from tests.rows import MAY_1, NOON, body_with, frame, labels, landed, observation, option, request
 from waitwatch import schemas
-from waitwatch.plans import comparisons, dashboard, impact, landing, lineage, quality, series
+from waitwatch.plans import catalog, comparisons, dashboard, impact, landing, lineage, quality, series
 from waitwatch.plans.order_requests import with_validity
 from waitwatch.plans.points import daily_points
 
@@ -142,3 +142,86 @@ def test_a_document_cannot_pass_off_trailing_text_as_its_end(spark):
     docs = ['{"subtotal":1}', '{"subtotal":1},"~end of document~"', '{"subtotal":1}]']
     puts = frame(spark, schemas.ORDER_REQUESTS, [request(seq, "put", "a", "b", doc) for seq, doc in enumerate(docs)])
     assert picked(with_validity(puts), "seq", "valid") == [(0, True), (1, False), (2, False)]
+
+
+def test_movers_need_a_point_in_the_week_up_to_each_date(history):
+    just_inside = [(1, 1, 2.0), (23, 1, 5.0)]
+    too_early, too_late = [(0, 2, 1.0), (30, 2, 9.0)], [(8, 3, 1.0), (31, 3, 9.0)]
+    tied, falling = [(7, 4, 9.0), (8, 4, 1.0), (9, 4, 7.0), (30, 4, 4.0)], [(8, 5, 4.0), (30, 5, 3.5)]
+    flat, third = [(8, 6, 4.0), (30, 6, 4.0)], [(8, 7, 4.0), (30, 7, 6.0)]
+    rows = history(*just_inside, *too_early, *too_late, *tied, *falling, *flat, *third)
+    movers = comparisons.top_movers(rows, day(8), day(30), count=2)
+    assert picked(movers, "direction", "mover_rank", "office_key", "change_val") == [
+        ("down", 1, "Office 5", -0.5),
+        ("up", 1, "Office 1", 3.0),
+        ("up", 2, "Office 4", 3.0),
+    ]
+
+
+def test_a_request_sees_what_was_written_up_to_its_very_moment(spark, history):
+    instant, written = datetime.timedelta(microseconds=1), NOON + datetime.timedelta(days=4)
+    late_reject = observation(day(1), 2, None, written_at=written + instant)
+    stored = history(*(observation(day(number), 1, 2.0, written_at=written) for number in (2, 3)), late_reject)
+    form = labels()["form_key"]
+    asked = [(form, written - instant), (form, written), (form, written), (form, written + instant), (None, written)]
+    requests = [
+        {"request_id": asked.index((name, moment)), "requested_at": moment, "route": "/results", "form_names": name}
+        for name, moment in asked
+    ]
+    requests.append(requests[1] | {"request_id": 9, "route": "/output"})
+    seen = dashboard.visible_history(frame(spark, schemas.DASHBOARD_REQUESTS, requests), stored)
+    assert picked(seen, "request_id", "visible_rows", "visible_series", "latest_rundate", "age_days") == [
+        (0, 0, 0, None, None),
+        (1, 2, 1, day(3), 2),
+        (3, 3, 2, day(3), 2),
+        (4, 0, 0, None, None),
+    ]
+
+
+def test_a_url_is_shared_only_with_an_option_of_other_labels(spark, history):
+    twins = [option(1, "/a"), option(2, "/a", office_key="Office 1")]
+    lone_twins = [option(5, "/b"), option(6, "/b", office_key="Office 5")]
+    options = frame(spark, schemas.OPTIONS, [*twins, option(3, "/a"), option(4), *lone_twins])
+    problems = catalog.audit(options, history((1, 1, 2.0), (1, 3, 0.0), (1, 4, None), (1, 5, 2.0)))
+    assert picked(problems, "option_id", "problem", "other_id") == [
+        (1, "shared_url", 3),
+        (2, "repeated_labels", 1),
+        (2, "shared_url", 3),
+        (3, "shared_url", 1),
+        (4, "never_timed", None),
+        (4, "no_url", None),
+        (6, "repeated_labels", 5),
+    ]
+
+
+def test_a_rebuild_is_judged_by_the_smallest_id_of_exact_labels(spark):
+    def numbered(*offices):
+        return frame(spark, schemas.OPTIONS, [option(at, office_key=office) for at, office in enumerate(offices, 1)])
+
+    changes = catalog.rebuild_changes(numbered("A", "B", "C", "A"), numbered("A", "A", "c", "B"))
+    assert picked(changes, "office_key", "old_id", "new_id", "change") == [
+        ("A", 1, 1, "unchanged"),
+        ("B", 2, 4, "renumbered"),
+        ("C", 3, None, "removed"),
+        ("c", None, 3, "added"),
+    ]
+
+
+def test_collectors_agree_within_a_billionth_and_in_the_same_unit(history):
+    pairs = [(2.0, 2 + 5e-10), (2.0, 2 + 2e-9), (None, None), (None, 2.0), (2.0, None)]
+    from_api, from_pages = ([(1, number, pair[side]) for number, pair in enumerate(pairs)] for side in (0, 1))
+    from_api += [(1, 5, 2.0), (1, 6, None)]
+    from_pages += [observation(day(1), 5, 2.0, time_units="months"), (1, 7, 2.0)]
+    statuses = picked(landing.reconcile(history(*from_api), history(*from_pages)), "id", "status")
+    expected = "agree differ both_rejected api_rejected page_rejected differ api_only page_only"
+    assert [status for _, status in statuses] == expected.split()
+
+
+def test_the_change_feed_leaves_out_what_stays_the_same(history):
+    pairs = [(2.0, 2 + 5e-10), (None, None), (2.0, 2 + 2e-9), (None, 2.0), (2.0, None)]
+    stored, collected = ([(1, number, pair[side]) for number, pair in enumerate(pairs)] for side in (0, 1))
+    stored += [(1, 5, 2.0), (1, 6, 2.0)]
+    collected += [observation(day(1), 5, 2.0, publication_date=""), (1, 7, None)]
+    changes = picked(landing.change_feed(history(*collected), history(*stored)), "id", "change")
+    expected = {2: "updated", 3: "repaired", 4: "broken", 5: "updated", 7: "inserted"}
+    assert {int(row_id[8:]): change for row_id, change in changes} == expected
