@@ -1,12 +1,13 @@
 """Shuffling many small fixed-width records between tasks that work on NumPy arrays.
 
-A Spark row for every posting or suffix would cost more than the work on it. So a task sends each bucket
-one row that holds all of that bucket's records.
+A Spark row for every posting or suffix would cost more than the work on it. So a task gathers some megabytes of
+records, and sends each bucket one row that holds all of them that are its own.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import Generic, TypeVar
 
@@ -20,6 +21,9 @@ from waitwatch.llm.arrays import from_binary, run_heads, runs, to_binary
 Batches = Iterable[pa.RecordBatch]
 Value = TypeVar("Value")
 
+# The more buckets there are, the more records must be gathered for a row to hold several.
+GATHERED_BYTES = 16 << 20
+
 _POSITION_BITS = 30
 _COUNT = np.dtype([("cell", "<u4"), ("count", "<i8")])
 _CELLS_PER_BUCKET = 1 << 16
@@ -47,11 +51,30 @@ def _packed(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[starts], "records": to_binary(records, lengths)})
 
 
+def _gathered(sent: Iterable[tuple[np.ndarray, np.ndarray]], limit: int) -> Iterator[pa.RecordBatch]:
+    """Pack records of equal width together, whenever ``limit`` bytes of them are waiting."""
+    waiting, sizes = defaultdict(list), defaultdict(int)
+
+    def flushed(width: int) -> pa.RecordBatch:
+        del sizes[width]
+        return _packed(*map(np.concatenate, zip(*waiting.pop(width))))
+
+    for records, buckets in sent:
+        if len(records):
+            width = records.itemsize
+            waiting[width].append((records.view(f"V{width}"), buckets.astype(np.int64, copy=False)))
+            sizes[width] += records.nbytes
+            if sizes[width] >= limit:
+                yield flushed(width)
+    yield from map(flushed, list(waiting))
+
+
 def exchange(
     rows: DataFrame,
     send: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]],
     receive: Callable[[int, np.ndarray], pa.Table],
     schema: str,
+    gathered_bytes: int = GATHERED_BYTES,
 ) -> DataFrame:
     """The rows that ``receive(bucket, raw bytes)`` gives for each bucket of the records made from ``rows``.
 
@@ -60,7 +83,7 @@ def exchange(
     """
 
     def pack(batches):
-        return (_packed(records, buckets) for records, buckets in send(batches) if len(records))
+        return _gathered(send(batches), gathered_bytes)
 
     def unpack(key, table):
         return receive(key[0].as_py(), np.concatenate([from_binary(part)[0] for part in table["records"].chunks]))
