@@ -38,3 +38,19 @@ def test_just_the_lines_that_match_an_earlier_one_go(spark, percent, layout):
     for before, after in zip(rows, found):
         assert after["n_lines"] == (0 if before["text"] is None else before["text"].count("\n") + 1)
         assert not after["text"] or after["n_lines"] - after["n_removed_lines"] == after["text"].count("\n") + 1
+
+
+def test_only_the_first_of_many_copies_stays_though_their_lists_are_split(spark):
+    rows = [document(number, f"own{number}\nall rights reserved\nreserved rights all all") for number in range(300)]
+    many_lines = document(300, "\n".join(f"entry{number % 20_000}" for number in range(40_000)))
+    docs = corpus(spark, [many_lines, *rows[::-1], *[rows[0]] * 50])
+    found = in_order(dedup_lines(docs, layout=Layout(count_bits=18, bucket_postings=9000, list_postings=50)))
+    assert found[0]["text"] == "\n".join(f"entry{number}" for number in range(20_000))
+    assert [row["text"] for row in found[1:300]] == [f"own{number}" for number in range(299, 0, -1)]
+    assert [row["text"] for row in found[300:]] == ["own0\nall rights reserved"] * 51
+
+
+def test_texts_without_any_word_stay_as_they_are(spark):
+    texts = [None, "", "\n \n \n"]
+    found = in_order(dedup_lines(corpus(spark, [document(*numbered) for numbered in enumerate(texts)])))
+    assert [(row["text"], row["n_lines"], row["n_removed_lines"]) for row in found] == [*zip(texts, (0, 1, 4), [0] * 3)]

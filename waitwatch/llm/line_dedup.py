@@ -4,62 +4,60 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waitwatch.functions.binding import let
 from waitwatch.llm.corpus import attach, detach, document_key
 from waitwatch.llm.set_join import Layout, later_matches
-from waitwatch.llm.words import has_word
+from waitwatch.llm.words import SMALL_BATCHES
+from waitwatch.session import changed_settings
 from waitwatch.storage import interim_tables, stage
 
 
-def _first_occurrences(docs: DataFrame) -> DataFrame:
-    """Each distinct ``line`` that has a word, at its earliest ``place``. Tasks drop copies before the shuffle."""
-    lines = docs.where(F.col("doc_id").isNotNull()).select(document_key("text"), F.split("text", "\n").alias("lines"))
-    numbered = lines.select("doc_key", F.posexplode_outer("lines").alias("line_no", "line"))
-    earliest = F.min(F.struct("doc_key.doc_id", "doc_key.tag", "line_no")).alias("place")
-    return numbered.where(has_word(F.col("line"))).groupBy("line").agg(earliest)
-
-
-def _with_kept_lines(docs: DataFrame, threshold: float, layout: Layout) -> DataFrame:
-    """Each document as ``doc``, with all its ``lines`` and those that are ``kept``."""
+def _with_removed_lines(docs: DataFrame, threshold: float, layout: Layout) -> DataFrame:
+    """Each document as ``doc``, with the numbers of the lines that are ``removed``; null if there are none."""
     if not 0.001 <= threshold <= 1:
         raise ValueError("the threshold must lie between 0.001 and 1")
-    with interim_tables(docs.sparkSession) as keep:
-        firsts = keep(_first_occurrences(docs))
-        matched = later_matches(firsts, Fraction(threshold).limit_denominator(10_000), keep, layout)
-        places = firsts.selectExpr("place.*", "false AS goes").union(matched.selectExpr("place.*", "true AS goes"))
-        staying = F.array_except(F.collect_list("line_no"), F.collect_list(F.when(F.col("goes"), F.col("line_no"))))
-        per_document = places.groupBy("doc_id", "tag").agg(staying.alias("staying"))
-        per_document = stage(per_document.select(F.struct("doc_id", "tag").alias("doc_key"), "staying"))
+    known = docs.select("doc_id", F.col("text").cast("string")).where(F.col("doc_id").isNotNull())
+    texts = known.select(document_key("text"), "text").select("doc_key.*", "text")
+    with interim_tables(docs.sparkSession) as keep, changed_settings(docs.sparkSession, SMALL_BATCHES):
+        matched = later_matches(texts, Fraction(threshold).limit_denominator(10_000), keep, layout)
+        per_document = matched.select("place.*").groupBy("doc_id", "tag").agg(F.collect_set("line_no").alias("removed"))
+        marks = stage(per_document.select(F.struct("doc_id", "tag").alias("doc_key"), "removed"))
+    return attach(docs, document_key("text"), marks)
+
+
+def _remaining_text() -> Column:
+    def joined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.concat_ws("\n", F.transform(staying, lambda number: F.get(lines, number)))
 
-    lines = F.col("lines")
-    exempt = F.transform(lines, lambda line, number: F.when(F.col("doc_key.doc_id").isNull() | ~has_word(line), number))
-    numbers = F.sort_array(F.concat(F.array_compact(exempt), F.coalesce("staying", F.array())))
-    rows = attach(docs, document_key("text"), per_document).withColumn("lines", F.split("doc.text", "\n"))
-    return rows.withColumn("kept", F.transform(numbers, lambda number: F.get(lines, number)))
+    text = F.col("doc.text").cast("string")
+    return F.when(F.col("removed").isNull(), text).otherwise(let(F.split(text, "\n"), joined))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, layout: Layout = Layout()) -> DataFrame:
     """Remove from each ``text`` the lines that match an earlier one, and add ``n_lines`` and ``n_removed_lines``.
 
-    Lines are split at line feeds. Two match if the Jaccard similarity of their sets of words, compared exactly,
-    is at least ``threshold``. Earlier means in a document with a smaller id or higher up in the same one,
-    whether or not that line is itself removed. No match is missed; see ``set_join``.
+    Lines are split at line feeds. Two match if the Jaccard similarity of their sets of words is at least
+    ``threshold``. Earlier means in a document with a smaller id or higher up in the same one, whether or not that
+    line is itself removed. No match is missed; ``set_join`` tells how matches are found and verified.
 
     Lines without a word stay. A null text stays null and has 0 lines, and a text that loses every line becomes
     empty. A row without an id has no place in the order, so it neither loses lines nor causes a loss. Rows that
     repeat an id and text are one document and all get its result; different texts under one id are ordered by
     their hash. Other columns are kept; any named like the two counts are replaced.
     """
+    line_feeds = F.octet_length("doc.text") - F.octet_length(F.replace("doc.text", F.lit("\n")))
     changes = {
-        "text": F.array_join("kept", "\n"),
-        "n_lines": F.zeroifnull(F.array_size("lines")).cast("long"),
-        "n_removed_lines": F.zeroifnull(F.array_size("lines") - F.array_size("kept")).cast("long"),
+        "text": _remaining_text(),
+        "n_lines": F.zeroifnull(line_feeds + 1).cast("long"),
+        "n_removed_lines": F.zeroifnull(F.array_size("removed")).cast("long"),
     }
-    return detach(_with_kept_lines(docs, threshold, layout), changes)
+    return detach(_with_removed_lines(docs, threshold, layout), changes)
 
 
 def strip_repeated_lines(docs: DataFrame, threshold: float = 0.8, layout: Layout = Layout()) -> DataFrame:
     """Like ``dedup_lines``, but only ``text`` changes and no column is added."""
-    return detach(_with_kept_lines(docs, threshold, layout), {"text": F.array_join("kept", "\n")})
+    return detach(_with_removed_lines(docs, threshold, layout), {"text": _remaining_text()})

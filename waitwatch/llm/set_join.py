@@ -7,7 +7,8 @@ The filters are those of PPJoin (Xiao et al., 2008). With the words of every lin
 - *position*: enough words must be left in both, from the one at which they meet, to reach the overlap needed.
 
 A posting also carries a parity bitmap of its line (Sandes et al., 2017), whose differing bits are a lower bound
-on the differing words. Pairs that pass all four are verified on their actual words.
+on the differing words. Pairs that pass all four are verified on their actual words. Only copies are settled where
+they meet: lines that agree in size, rarest word, bitmap and a 64-bit fingerprint of all their words.
 
 One verified match settles a line, so a group of near copies is never paired off in full. A line first tries only
 its most promising candidates. If these fail and it has others, it goes on to a further pass with a larger
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
@@ -28,9 +29,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.llm.arrays import combine, covered, offsets_of, owners, portions, ranges, run_heads, runs
+from waitwatch.functions.binding import let
+from waitwatch.llm.arrays import SPREAD, combine, covered, offsets_of, owners, portions, ranges, run_heads, runs
 from waitwatch.llm.exchange import Batches, exchange, histogram
-from waitwatch.llm.words import PORTION_BYTES, ROW_BYTES, Words, in_portions
+from waitwatch.llm.words import Words, in_portions
 from waitwatch.operators.joins import lookup_join
 from waitwatch.storage import Stager
 
@@ -39,7 +41,7 @@ PLACE = "struct<doc_id: bigint, tag: int, line_no: int>"
 _PLACE_FIELDS = [("doc_id", "<i8"), ("tag", "<i4"), ("line_no", "<i4")]
 
 # One number holds a word's line within its portion, its level of commonness and its hash, so one sort orders all.
-_LINE_BITS = (PORTION_BYTES // ROW_BYTES).bit_length()
+_LINE_BITS = 14
 _LEVEL_BITS = 6
 _TOKEN_BITS = 64 - _LINE_BITS - _LEVEL_BITS
 
@@ -53,6 +55,7 @@ _CHOICE = 16
 _FIRST_STRIDE, _LONGEST_STRIDE = 32, 256
 _PAIRS_AT_ONCE = 1 << 17
 _ALLOWANCE_GROWTH = 64
+_REMEMBERED_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -68,9 +71,11 @@ class Layout:
     list_postings: int = 100_000
 
 
-def _posting_type(size_class: int) -> np.dtype:
-    scalars = [("list", "<u4"), ("size", "<i4"), ("left", "<i4"), ("role", "u1"), *_PLACE_FIELDS]
-    return np.dtype([*scalars, ("bitmap", "<u8", (1 << size_class,))])
+def _posting_type(size_class: int, threshold: Fraction) -> np.dtype:
+    longest = int(_CLASS_LIMITS[size_class]) // threshold if size_class < _CLASSES - 1 else (1 << 31) - 1
+    count = np.min_scalar_type(longest)
+    scalars = [("list", "<u4"), ("size", count), ("left", count), ("role", "u1"), ("fingerprint", "<u8")]
+    return np.dtype([*scalars, ("bitmap", "<u8", (1 << size_class,)), *_PLACE_FIELDS])
 
 
 def _places(postings: np.ndarray) -> pa.Array:
@@ -91,6 +96,63 @@ def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
     return -(-sizes * share.numerator // share.denominator)
 
 
+def _unrepeated(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Drop rows whose place the task has lately seen, so that a much repeated row does not crowd one list."""
+    seen: set[tuple] = set()
+    for batch in batches:
+        fresh = []
+        for place in zip(*(field.to_numpy().tolist() for field in batch["place"].flatten())):
+            fresh.append(place not in seen)
+            seen.add(place)
+        yield batch if all(fresh) else batch.filter(fresh)
+        if len(seen) > _REMEMBERED_ROWS:
+            seen.clear()
+
+
+def _lines(batches: Batches) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+    """Portions of the lines that have a word: their fields, the hashes of their words, and how many each has."""
+    for rows in in_portions(_unrepeated(batches), "text"):
+        words = Words.of(rows["text"])
+        hashes, (per_text, counts) = words.hashes(), words.lines()
+        worded = np.flatnonzero(counts)
+        row, counts = owners(per_text)[worded], counts[worded]
+        fields = {name: rows["place"].field(name).to_numpy()[row] for name, _ in _PLACE_FIELDS}
+        fields["line_no"] += ranges(0, per_text)[worded]
+        fields["searching"] = rows["searching"].to_numpy(zero_copy_only=False)[row]
+        offsets = offsets_of(counts)
+        fields["fingerprint"] = np.add.reduceat(hashes, offsets[:-1])
+        for part in portions(np.ones_like(counts), 1 << _LINE_BITS):
+            own = hashes[offsets[part.start] : offsets[part.stop]]
+            yield {name: column[part] for name, column in fields.items()}, own, counts[part]
+
+
+def _settle_copies(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let the earliest of a list's copies stand for all. Returns the postings left, and one for each later copy."""
+    position_bits = len(postings).bit_length()
+    kinds = (postings["fingerprint"] + postings["list"] * SPREAD) >> position_bits << position_bits
+    ordered = np.sort(kinds | np.arange(len(postings), dtype=np.uint64))
+    starts, lengths = runs(run_heads(ordered >> position_bits))
+    starts, lengths = starts[lengths > 1], lengths[lengths > 1]
+    members = (ordered[ranges(starts, lengths)] & ((1 << position_bits) - 1)).view(np.int64)
+    alike, group, starts = postings.take(members), owners(lengths), offsets_of(lengths)[:-1]
+
+    earliest = np.ones(len(alike), bool)
+    for name, kind in _PLACE_FIELDS:
+        values = np.where(earliest, alike[name], np.iinfo(kind).max)
+        earliest &= values == np.minimum.reduceat(values, starts)[group]
+    positions = np.arange(len(alike))
+    leader = np.minimum.reduceat(np.where(earliest, positions, len(alike)), starts)[group]
+    leaders = alike.take(leader)
+    spare = (leader != positions) & (alike["bitmap"] == leaders["bitmap"]).all(axis=1)
+    spare &= ~earliest | (alike["role"] == leaders["role"])
+    for name in ("fingerprint", "list", "size", "left"):
+        spare &= alike[name] == leaders[name]
+
+    left = np.ones(len(postings), bool)
+    left[members[spare]] = False
+    return postings.compress(left), alike.compress(spare & ~earliest & (alike["left"] == alike["size"]))
+
+
 class _Bucket:
     """Posting lists, each sorted by size, so that the length filter is a range."""
 
@@ -155,27 +217,42 @@ class _Pass:
     count_bits: int
     word_table: Broadcast
     buckets: int
-    allowance: int = 1
-    visits_all_parts: bool = False
+    allowance: int
+
+    @classmethod
+    def over(cls, texts: DataFrame, threshold: Fraction, layout: Layout, allowance: int) -> _Pass:
+        """A pass whose order of words, lists and buckets suit the words of ``texts``."""
+        counts, lines = _word_counts(texts, layout.count_bits)
+        word_table = texts.sparkSession.sparkContext.broadcast(_word_table(counts, layout.list_postings))
+        buckets = math.ceil(((1 - threshold) * int(counts.sum()) + lines) / layout.bucket_postings)
+        return cls(threshold, layout.count_bits, word_table, max(1, buckets), allowance)
+
+    @property
+    def visits_all_parts(self) -> bool:
+        return self.allowance > 1
 
     def post(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Postings with their buckets. A pair meets in the size class of its shorter line."""
-        for lines in in_portions(batches, "line"):
-            tokens, sizes = self._ordered_tokens(lines["line"])
+        for fields, hashes, counts in _lines(batches):
+            tokens, sizes = self._ordered_tokens(hashes, counts)
+            starts = offsets_of(sizes)
             highest = np.searchsorted(_CLASS_LIMITS, sizes)
             lowest = np.searchsorted(_CLASS_LIMITS, _at_least(self.threshold, sizes))
             for size_class in range(lowest.min(), highest.max() + 1):
-                chosen = (lowest <= size_class) & (size_class <= highest)
-                members = lines.drop_columns("line").filter(chosen)
-                postings = self._postings(members, tokens[np.repeat(chosen, sizes)], sizes[chosen], size_class)
+                chosen = np.flatnonzero((lowest <= size_class) & (size_class <= highest))
+                members = {name: column[chosen] for name, column in fields.items()}
+                own = tokens.take(ranges(starts[chosen], sizes[chosen]))
+                postings = self._postings(members, own, sizes[chosen], size_class)
                 yield postings, (postings["list"] >> 1).astype(np.int64) % self.buckets * _CLASSES + size_class
 
     def propose(self, bucket_number: int, raw: np.ndarray) -> pa.Table:
         """The pairs ``(place, earlier)`` to verify, and a row for every line that they or a next pass need.
 
         A line ``has_more`` if it may have other candidates, and is ``in_reserve`` if it may be one of those.
+        One that ``is_copy`` of an earlier line needs neither.
         """
-        bucket = _Bucket(raw.view(_posting_type(bucket_number % _CLASSES)), self.threshold)
+        distinct, copies = _settle_copies(raw.view(_posting_type(bucket_number % _CLASSES, self.threshold)))
+        bucket = _Bucket(distinct, self.threshold)
         postings, enough = bucket.postings, _CHOICE * self.allowance
         in_reserve = (postings["list"] & 1 == 1) & (not self.visits_all_parts)
         has_more = in_reserve & (postings["role"] & _PROBES > 0)
@@ -193,39 +270,40 @@ class _Pass:
         in_reserve[bucket.index[covered(bucket.cursors[stopped], bucket.ends[stopped], len(bucket.index))]] = True
         later, earlier = np.concatenate(pairs, axis=1)
         rows = np.concatenate([later, np.union1d(earlier, np.flatnonzero(in_reserve | has_more))])
-        partners = _places(postings.take(earlier))
+        partners, unmarked = _places(postings.take(earlier)), np.zeros(len(copies), bool)
+        count = len(rows) + len(copies)
         return pa.table(
             {
-                "place": _places(postings.take(rows)),
-                "earlier": pa.concat_arrays([partners, pa.nulls(len(rows) - len(later), partners.type)]),
-                "has_more": has_more[rows],
-                "in_reserve": in_reserve[rows],
+                "place": pa.concat_arrays([_places(postings.take(rows)), _places(copies)]),
+                "earlier": pa.concat_arrays([partners, pa.nulls(count - len(later), partners.type)]),
+                "has_more": np.append(has_more[rows], unmarked),
+                "in_reserve": np.append(in_reserve[rows], unmarked),
+                "is_copy": np.arange(count) >= len(rows),
             }
         )
 
-    def _ordered_tokens(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _ordered_tokens(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct words of each line as hashes, rarest first, and how many each line has."""
-        words, (levels, _) = Words.of(lines), self.word_table.value
-        keys = words.hashes() >> (64 - _TOKEN_BITS)
-        keys |= levels[self._cells(keys)].astype(np.uint64) << _TOKEN_BITS
-        keys |= owners(words.counts).view(np.uint64) << (64 - _LINE_BITS)
+        levels, _ = self.word_table.value
+        keys = hashes >> (64 - _TOKEN_BITS)
+        keys |= levels.take(self._cells(keys)).astype(np.uint64) << _TOKEN_BITS
+        lines = np.arange(len(counts), dtype=np.uint64) << (64 - _LINE_BITS)
+        keys |= np.repeat(lines, counts)
         keys.sort()
-        keys = keys[run_heads(keys)]
-        starts = np.searchsorted(keys, np.arange(len(lines), dtype=np.uint64) << (64 - _LINE_BITS))
-        return keys & ((1 << _TOKEN_BITS) - 1), np.diff(starts, append=len(keys))
+        keys = keys.compress(run_heads(keys))
+        return keys & ((1 << _TOKEN_BITS) - 1), np.diff(np.searchsorted(keys, lines), append=len(keys))
 
     def _cells(self, tokens: np.ndarray) -> np.ndarray:
         return (tokens >> (_TOKEN_BITS - self.count_bits)).view(np.int64)
 
-    def _postings(self, lines: pa.RecordBatch, tokens: np.ndarray, sizes: np.ndarray, size_class: int) -> np.ndarray:
+    def _postings(self, lines: dict, tokens: np.ndarray, sizes: np.ndarray, size_class: int) -> np.ndarray:
         """The postings of the lines' prefixes. The lowest bit of ``list`` tells that it is part of a split one."""
-        per_line, bits = np.zeros(len(sizes), _posting_type(size_class)), 64 << size_class
-        for name, _ in _PLACE_FIELDS:
-            per_line[name] = lines["place"].field(name).to_numpy()
+        per_line, bits = np.zeros(len(sizes), _posting_type(size_class, self.threshold)), 64 << size_class
+        for name in ("fingerprint", *dict(_PLACE_FIELDS)):
+            per_line[name] = lines[name]
         hits = np.bincount(owners(sizes) * bits + (tokens.view(np.int64) & (bits - 1)), minlength=len(sizes) * bits)
         per_line["bitmap"] = np.packbits(hits.astype(np.uint8) & 1).view("<u8").reshape(-1, 1 << size_class)
-        per_line["size"] = sizes
-        searching = lines["searching"].to_numpy(zero_copy_only=False)
+        per_line["size"], searching = sizes, lines["searching"]
         spread = (combine(per_line["doc_id"], per_line["line_no"] ^ per_line["tag"]) >> 2).view(np.int64)
 
         prefixes = sizes - _at_least(self.threshold, sizes) + 1
@@ -245,11 +323,17 @@ class _Pass:
         return postings
 
 
-def _word_counts(lines: DataFrame, count_bits: int) -> np.ndarray:
+def _word_counts(texts: DataFrame, count_bits: int) -> tuple[np.ndarray, int]:
+    """The number of words in each cell, and the number of lines, which are counted in one further cell."""
+
     def cells(batches: Batches) -> Iterator[np.ndarray]:
-        return (Words.of(batch["line"]).hashes() >> (64 - count_bits) for batch in in_portions(batches, "line"))
+        for batch in in_portions(batches, "text"):
+            words = Words.of(batch["text"])
+            yield words.hashes() >> (64 - count_bits)
+            yield np.full(np.count_nonzero(words.lines()[1]), 1 << count_bits)
 
-    return histogram(lines.select("line"), cells, 1 << count_bits)
+    counts = histogram(texts.select("text"), cells, (1 << count_bits) + 1)
+    return counts[:-1], int(counts[-1])
 
 
 def _word_table(counts: np.ndarray, list_postings: int) -> tuple[np.ndarray, np.ndarray]:
@@ -274,28 +358,46 @@ def _is_similar(one: str, other: str, threshold: Fraction) -> Column:
     return F.arrow_udf(verify, "boolean")(one, other)
 
 
-def later_matches(lines: DataFrame, threshold: Fraction, keep: Stager, layout: Layout = Layout()) -> DataFrame:
-    """The ``place`` of each ``line`` that is similar to an earlier one. Lines have a word, and places are distinct."""
-    counts = _word_counts(lines, layout.count_bits)
-    word_table = lines.sparkSession.sparkContext.broadcast(_word_table(counts, layout.list_postings))
-    most_postings = (1 - threshold) * int(counts.sum()) + lines.count()
-    search = _Pass(threshold, layout.count_bits, word_table, max(1, math.ceil(most_postings / layout.bucket_postings)))
+def _cut_from(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give each of the ``lines`` its ``text``. Only documents that hold one are split."""
+    wanted = lines.groupBy("place.doc_id", "place.tag").agg(F.collect_list(F.struct(*lines.columns)).alias("wanted"))
 
-    lines, matched = lines.withColumn("searching", F.lit(True)), []
-    while True:
-        schema = f"place {PLACE}, earlier {PLACE}, has_more boolean, in_reserve boolean"
-        proposals = exchange(lines, search.post, search.propose, schema).groupBy("place")
-        flags = (F.max(name).alias(name) for name in ("has_more", "in_reserve"))
-        involved = keep(proposals.agg(F.collect_set("earlier").alias("candidates"), *flags))
-        lines = keep(lines.select("place", "line").join(involved.hint("shuffle_hash"), "place"))
+    def with_texts(texts: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("text", F.get(texts, line["place"]["line_no"])))
 
-        pairs = lines.select(F.col("place").alias("later"), F.explode("candidates").alias("place"))
-        pairs = lookup_join(pairs, lines, ["place"]).selectExpr("later AS place", "line AS earlier_line")
-        pairs = lookup_join(pairs, lines.where(F.size("candidates") > 0), ["place"])
-        matched.append(keep(pairs.where(_is_similar("line", "earlier_line", threshold)).select("place").distinct()))
+    holders = lookup_join(docs, wanted.hint("shuffle_hash"), ["doc_id", "tag"])
+    return holders.select(F.inline(let(F.split("text", "\n"), with_texts))).dropDuplicates(["place"])
 
-        settled = lines.where("has_more OR in_reserve").join(matched[-1].withColumn("done", F.lit(1)), "place", "left")
-        lines = settled.selectExpr("place", "line", "has_more AND done IS NULL AS searching")
-        if lines.where("searching").isEmpty():
+
+def _verified(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``place`` of each line that is similar to one of its ``candidates``, which are among the ``lines``."""
+    pairs = lines.select(F.col("place").alias("later"), F.explode("candidates").alias("place"))
+    pairs = lookup_join(pairs, lines, ["place"]).selectExpr("later AS place", "text AS earlier_text")
+    pairs = lookup_join(pairs, lines.where(F.size("candidates") > 0), ["place"])
+    return pairs.where(_is_similar("text", "earlier_text", threshold)).select("place").distinct()
+
+
+def later_matches(docs: DataFrame, threshold: Fraction, keep: Stager, layout: Layout = Layout()) -> DataFrame:
+    """The ``place``, at least once, of each line that is similar to an earlier one.
+
+    ``docs`` have a ``text``, which their ``doc_id`` and ``tag`` determine. The first pass reads them whole. Later
+    ones read only the lines that are still needed, each as a text of its own.
+    """
+    schema = f"place {PLACE}, earlier {PLACE}, has_more boolean, in_reserve boolean, is_copy boolean"
+    texts = docs.selectExpr("struct(doc_id, tag, 0 AS line_no) AS place", "text", "true AS searching")
+    matched, allowance = [], 1
+    while True:
+        search = _Pass.over(texts, threshold, layout, allowance)
+        proposals = keep(exchange(texts, search.post, search.propose, schema))
+        flags = (F.max(name).alias(name) for name in ("has_more", "in_reserve"))
+        open_lines = proposals.where("NOT is_copy").groupBy("place")
+        involved = open_lines.agg(F.collect_set("earlier").alias("candidates"), *flags)
+        lines = keep(texts.drop("searching").join(involved, "place") if matched else _cut_from(docs, involved))
+        verified = keep(_verified(lines, threshold))
+        matched += [proposals.where("is_copy").select("place"), verified]
+
+        settled = lines.where("has_more OR in_reserve").join(verified.withColumn("done", F.lit(1)), "place", "left")
+        texts = settled.selectExpr("place", "text", "has_more AND done IS NULL AS searching")
+        if texts.where("searching").isEmpty():
             return reduce(lambda one, other: one.union(other), matched)
-        search = replace(search, allowance=search.allowance * _ALLOWANCE_GROWTH, visits_all_parts=True)
+        allowance *= _ALLOWANCE_GROWTH

@@ -18,6 +18,11 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 PORTION_BYTES = 1 << 20
 # What a row counts for besides its bytes, so that a portion of tiny texts is bounded as well.
 ROW_BYTES = 128
+# Spark's batches suit short rows. With whole documents they grow to tens of megabytes, allocated afresh each time.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(PORTION_BYTES * 7 // 8),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -89,6 +94,13 @@ class Words:
         np.add.at(hashes, word, tails)
         return combine(lengths.view(np.uint64), hashes)
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many lines each text has when split at line feeds, and how many words each of these lines has."""
+        breaks = self.data == ord("\n")
+        breaks[self.text_bounds] = True
+        bounds = np.flatnonzero(breaks)
+        return np.diff(np.searchsorted(bounds, self.text_bounds)), np.diff(np.searchsorted(self.starts, bounds))
+
     def single_spaced(self) -> tuple[bytes, np.ndarray]:
         """All words, each followed by one space, and the offsets at which they start and the last one ends."""
         data, wanted = self.data.copy(), ~_is_blank(self.data)
