@@ -23,6 +23,7 @@ FEATURES = {
     "asin(sqrt(n_dup_lines / n_lines))": 0.3,
 }
 _STEPS_PER_SPREAD = 64
+_SYMBOLS = "#*$%&|<>"
 _CONTENT = ("text", "lang", "source")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -42,41 +43,71 @@ class QualityRules:
     least_cohort: int = 30
 
 
+def _window(words: Column, start: Column) -> list[Column]:
+    return [F.get(words, at) for at in (start, start + 1, start + 2)]
+
+
+def _suspect_starts(words: Column) -> Column:
+    """Where the three-word windows start whose hash the text has more than once. Every repeated one is among them."""
+
+    def key(start: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(words, start)).cast("long"), 32) + start
+
+    def in_pairs(keys: Column) -> Column:
+        def is_like_next(index: Column) -> Column:
+            return F.shiftright(F.get(keys, index), 32) == F.shiftright(F.get(keys, index + 1), 32)
+
+        def both_starts(index: Column) -> Column:
+            return F.array(*(F.get(keys, at).bitwiseAND(0x7FFFFFFF).cast("int") for at in (index, index + 1)))
+
+        return F.array_distinct(F.flatten(F.transform(F.filter(starts, is_like_next), both_starts)))
+
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    return let(F.sort_array(F.transform(starts, key)), in_pairs)
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that the text has more than once."""
-    count = F.size(words) - 2
-    parts = [F.slice(words, first + 1, count).alias(name) for first, name in enumerate("abc")]
-    numbers = F.sequence(F.lit(0), count - 1)
+    """How many words lie in a three-word window that the text has more than once.
+
+    Sorting puts equal windows side by side. Words sort far more slowly than numbers, so only suspects are spelled out.
+    """
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("words"), start.alias("at"))
 
     def covered_words(windows: Column) -> Column:
         def is_repeated(window: Column, index: Column) -> Column:
-            def equals(other: Column) -> Column:
-                return (window["c"] == other["c"]) & (window["b"] == other["b"]) & (window["a"] == other["a"])
-
-            return equals(F.get(windows, index - 1)) | equals(F.get(windows, index + 1))
+            before, after = (F.get(windows, at)["words"] for at in (index - 1, index + 1))
+            return (window["words"] == before) | (window["words"] == after)
 
         spans = F.transform(F.filter(windows, is_repeated)["at"], lambda at: F.array(at, at + 1, at + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    # Sorting puts equal windows side by side.
-    return F.when(count > 1, let(F.sort_array(F.arrays_zip(*parts, numbers.alias("at"))), covered_words)).otherwise(0)
+    suspects = F.sort_array(F.transform(_suspect_starts(words), spelled))
+    return F.when(F.size(words) > 3, let(suspects, covered_words)).otherwise(0)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Each row's key, language and source, and the counts over its whole text; all 0 for a null text."""
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, marks = map(F.col, ("text", "words", "lines", "marks"))
     known = docs.select(document_key(*_CONTENT), "lang", "source", F.coalesce(text, F.lit("")).alias("text"))
-    split = known.withColumns({"words": split_words(text), "lines": F.filter(F.split(text, "\n"), has_word)})
+    parts = {
+        "words": split_words(text),
+        "lines": F.filter(F.split(text, "\n"), has_word),
+        "marks": F.regexp_replace(text, rf"[^{_SYMBOLS}\p{{Lu}}]+", ""),
+    }
+    n_capitals = F.length(F.regexp_replace(marks, f"[{_SYMBOLS}]", ""))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]", "")),
-        "n_capitals": F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}", "")),
+        "n_symbols": F.length(marks) - n_capitals,
+        "n_capitals": n_capitals,
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeat_words(words),
     }
-    return split.select("doc_key", "lang", "source", *(counts[name].cast("long").alias(name) for name in _COUNTS))
+    columns = (counts[name].cast("long").alias(name) for name in _COUNTS)
+    return known.withColumns(parts).select("doc_key", "lang", "source", *columns)
 
 
 def _cohort(per_source: bool) -> Column:
