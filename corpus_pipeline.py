@@ -6,6 +6,8 @@ What a stage does with nulls, repeated rows and further columns is told by the o
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from waitwatch.llm.packing import pack_documents, pieces_of
 from waitwatch.llm.quality import drop_low_quality
 from waitwatch.llm.queries import PACKING_TOKENIZER
 from waitwatch.llm.simhash import drop_near_duplicates
+from waitwatch.session import get_session
 from waitwatch.sources.datasets import dataset_location
-from waitwatch.storage import interim_tables, stage
+from waitwatch.storage import Location, interim_tables, stage
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in inner:
             docs = keep(apply(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Like ``run``, but keep every stage's Parquet in ``output_dir``, and return where each one is by its name.
+
+    A stopped build goes on after its last complete stage, so give new documents a new ``output_dir``. Each attempt
+    at a stage writes a folder of its own, and what a failed one left behind is neither read nor removed.
+    """
+    source, results = dataset_location(sf_dir, "documents"), {}
+    for name, apply in STAGES:
+        attempts = max((int(entry) for entry in Location(spark, f"{output_dir}/{name}").names()), default=0)
+        target = f"{output_dir}/{name}/{attempts}"
+        if not Location(spark, f"{target}/_SUCCESS").exists():
+            target = f"{output_dir}/{name}/{attempts + 1}"
+            apply(spark, spark.read.parquet(source), sf_dir).write.parquet(target)
+        source = results[name] = target
+    return results
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where the stages' results are kept; name it again to resume")
+    parser.add_argument("--local-cores", type=int, help="run on this machine instead of where spark-submit points")
+    parser.add_argument("--input-gb", type=float, help="the size of the documents, by which shuffles are sized")
+    options = parser.parse_args()
+    spark = get_session(options.local_cores, input_gb=options.input_gb)
+    for name, location in build(spark, options.data_dir, options.output_dir).items():
+        print(f"{name}: {spark.read.parquet(location).count()} rows in {location}")
+
+
+if __name__ == "__main__":
+    main()

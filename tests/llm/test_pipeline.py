@@ -1,12 +1,13 @@
-"""The pipeline, stage by stage on planted and odd rows, and whole on an empty table."""
+"""The pipeline, stage by stage on planted and odd rows, whole on an empty table, and after a stop."""
 
 from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, build, run
 from tests.llm import brute
 from tests.llm.corpus import corpus, document, in_order, odd_documents, prose
 from waitwatch.storage import stage
@@ -41,3 +42,25 @@ def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark):
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert not run(spark, str(tmp_path)).collect()
+
+
+def test_a_stopped_build_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    spark.range(4).write.parquet(str(tmp_path / "documents.parquet"))
+    calls = []
+
+    def doubling(spark, docs, sf_dir):
+        calls.append("doubling")
+        return docs.withColumn("id", 2 * F.col("id"))
+
+    def failing_once(spark, docs, sf_dir):
+        calls.append("failing_once")
+        return docs.where(F.assert_true(F.col("id") < 3 * len(calls), "stopped on purpose").isNull())
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("first", doubling), ("second", failing_once)])
+    folders = str(tmp_path), str(tmp_path / "built")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        build(spark, *folders)
+    results = build(spark, *folders)
+    assert sorted(row.id for row in spark.read.parquet(results["second"]).collect()) == [0, 2, 4, 6]
+    assert build(spark, *folders) == results
+    assert calls == ["doubling", "failing_once", "failing_once"]
