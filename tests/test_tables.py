@@ -166,7 +166,7 @@ def test_a_database_query_is_read_in_parts_without_losing_nulls(spark, tmp_path)
     spark.createDataFrame(rows, "N int, NOTE string").coalesce(1).write.jdbc(url, "numbers")
     loaded = read_query(spark, url, "SELECT * FROM numbers", split_by="N", connections=3)
     assert sorted(loaded.collect(), key=repr) == sorted(
-        read_query(spark, url, "SELECT * FROM numbers").collect(), key=repr
+        read_query(spark, url, "SELECT * FROM numbers", connections=1).collect(), key=repr
     )
     assert loaded.count() == len(rows)
     assert loaded.select(F.spark_partition_id()).distinct().count() > 1
@@ -190,3 +190,16 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster)
+
+
+def test_a_query_is_read_by_one_connection_only_on_request(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = "jdbc:derby:memory:unsplit;create=true"
+    spark.range(30).selectExpr("double(id) AS amount", "nullif(id, 7) AS `row no`").write.jdbc(url, "amounts")
+
+    loaded = read_query(spark, url, "SELECT * FROM amounts")
+    assert loaded.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert sorted(row.amount for row in loaded.collect()) == list(range(30))
+    with pytest.raises(ValueError, match="no whole-number column"):
+        read_query(spark, url, 'SELECT "amount" FROM amounts')
+    assert read_query(spark, url, 'SELECT "amount" FROM amounts', connections=1).count() == 30
