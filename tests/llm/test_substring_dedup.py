@@ -1,13 +1,18 @@
-"""Substring dedup against a dictionary of all windows."""
+"""Substring dedup against a dictionary of all windows, and its query against SQL."""
 
 from __future__ import annotations
 
 import random
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.llm import brute
 from tests.llm.corpus import corpus, document, in_order, odd_documents, prose
+from waitwatch.llm.queries import DEDUPLICATED_SUBSTRINGS_SQL, deduplicated_substrings
 from waitwatch.llm.substring_dedup import dedup_substrings
 from waitwatch.llm.suffix_trees import GROUP_SUFFIXES
 
@@ -39,3 +44,13 @@ def test_just_the_words_in_windows_of_earlier_documents_go(spark, window, group_
 
 def test_an_empty_table_stays_empty(spark):
     assert not dedup_substrings(corpus(spark, [])).collect()
+
+
+def test_the_query_matches_its_sql(spark, small_dir, tmp_path):
+    given = pq.read_table(f"{small_dir}/documents.parquet", columns=["doc_id", "text"])
+    documents = pa.Table.from_pylist([*given.to_pylist(), *overlapping_documents(50), *odd_documents()], given.schema)
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    expected = duckdb.connect().register("documents", documents).sql(DEDUPLICATED_SUBSTRINGS_SQL).to_arrow_table()
+    found = deduplicated_substrings(spark, str(tmp_path)).toArrow()
+    assert found.schema.types == expected.schema.types and any(found["n_removed"].to_pylist())
+    assert_same_rows(found.to_pylist(), expected.to_pylist())

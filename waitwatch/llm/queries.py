@@ -38,6 +38,28 @@ LISTED_RULES = (
     ListedRule(BLOCK, "net", "/fr/"),
 )
 
+# What ``deduplicated_substrings`` returns, in DuckDB's dialect. It spells out every window, so it suits small tables.
+DEDUPLICATED_SUBSTRINGS_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT row_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 50 AS whole
+    FROM placed
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT row_no, place, word, coalesce(whole AND doc_id > min(doc_id) OVER (PARTITION BY passage), false) AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 49 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM docs LEFT JOIN covered USING (row_no)
+GROUP BY row_no, doc_id
+"""
+
 
 def _table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(dataset_location(data_dir, name))
