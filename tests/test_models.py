@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -196,6 +198,41 @@ def test_causes_come_from_the_messages_and_cues_join_languages(spark, cued):
         assert row.cause_rejects == sum(expected[message] == row.cause for message in said)
 
 
+def causes_by_brute_force(wordings):
+    """For wordings of equal weight, the first in the alphabet to which a chain of alike ones leads."""
+    wordings = sorted(wordings)
+    counts = [Counter(f" {wording} "[at : at + 3] for at in range(len(wording))) for wording in wordings]
+    spread = Counter(trigram for count in counts for trigram in count)
+    column = {trigram: index for index, trigram in enumerate(spread)}
+    vectors = np.zeros((len(wordings), len(spread)))
+    for vector, count in zip(vectors, counts):
+        for trigram, times in count.items():
+            rarity = 1 + math.log((1 + len(wordings)) / (1 + spread[trigram]))
+            vector[column[trigram]] = (1 + math.log(times)) * rarity
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    alike = np.round(vectors @ vectors.T, 9) >= causes.LEAST_COSINE
+    first = np.arange(len(wordings))
+    while ((lower := np.where(alike, first, len(wordings)).min(axis=1)) != first).any():
+        first = lower
+    return {wording: wordings[index] for wording, index in zip(wordings, first)}
+
+
+def test_causes_of_thousands_of_wordings_match_brute_force(spark):
+    # Made-up messages of eight nonsense words, in threes that differ in up to four, so that many lie near the limit.
+    chance, said = random.Random(0), set()
+    vocabulary = ["".join(chance.choices("abcdefghijklmnop", k=5)) for _ in range(400)]
+    for _ in range(700):
+        words = chance.sample(vocabulary, 8)
+        said |= {" ".join(chance.sample(vocabulary, changed) + words[changed:]) for changed in (0, 1, 4)}
+    rejects = [observation(MAY_1, number, None, form_result_msg=message) for number, message in enumerate(said)]
+    found = causes.message_causes(frame(spark, OBSERVATIONS, rejects)).collect()
+    expected = causes_by_brute_force(said)
+    sizes = Counter(expected.values())
+    assert len({row.cause for row in found}) == len(sizes)
+    assert sorted((row.form_result_msg, row.cause) for row in found) == sorted(expected.items())
+    assert all(row.cause_rejects == sizes[row.cause] for row in found)
+
+
 def test_causes_account_for_every_reject(spark, small_dir):
     expected = connect(small_dir).sql(
         "SELECT form_result_msg, count(*) FROM observations WHERE form_result_msg IS NOT NULL GROUP BY 1"

@@ -10,19 +10,20 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwatch.operators.graph import components
-from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.joins import fan_out_join, lookup_join
 from waitwatch.operators.keyed import top_per_key
 from waitwatch.plans.quality import rejects
 from waitwatch.storage import stage
 
 NO_TEXT = "no text"
 LEAST_COSINE = 0.5
-# A wording is compared with the commonest few wordings under each of its most telling trigrams.
-BLOCKS_PER_WORDING = 12
+# Upper bounds on a cosine are held to a slightly lower limit, so that rounding cannot rule out a pair.
+_LEAST_BOUND = LEAST_COSINE - 1e-6
+# A first pass compares each wording with the commonest few of each block. This affects the work, not the groups.
 LEADERS_PER_BLOCK = 3
 # Cues meet words by this many first letters, so a shorter cue matches only a whole word.
 _CUE_KEY_LETTERS = 3
@@ -39,31 +40,77 @@ def wording(message: Column | str) -> Column:
 
 
 def _vectors(wordings: DataFrame) -> DataFrame:
-    """Each wording's trigrams as a map to their TF-IDF weights, its ``length``, and the ``blocks`` that it enters."""
+    """Each wording's trigrams as a map to their TF-IDF weights, its ``length``, and the ``blocks`` that it enters.
+
+    With trigrams ordered from rare to common, a trigram's ``reach`` is the length of the unit vector from there on.
+    The cosine of two wordings is at most the product of their reaches at the first trigram that they share. So a
+    wording enters the ``block`` of every trigram whose reach attains the limit, and alike wordings always meet.
+    """
     trigrams = F.regexp_extract_all(F.format_string(" %s ", "wording"), F.lit("(?=(...))"), 1)
     counts = wordings.withColumn("trigram", F.explode(trigrams)).groupBy("id", "weight", "trigram").count()
     spread = counts.groupBy("trigram").agg(F.count("*").alias("wordings"))
     score = (1 + F.log("count")) * (1 + F.log((1 + wordings.count()) / (1 + F.col("wordings"))))
     scored = lookup_join(counts, spread, ["trigram"]).withColumn("score", score)
-    shared = F.collect_list(F.when(F.col("wordings") > 1, F.struct("score", "trigram")))
+    from_commonest = Window.partitionBy("id").orderBy(F.desc("wordings"), "trigram")
+    scored = scored.withColumn("rest", F.sqrt(F.sum(F.col("score") ** 2).over(from_commonest)))
+    scored = scored.withColumn("reach", F.col("rest") / F.max("rest").over(Window.partitionBy("id")))
+    enters = (F.col("wordings") > 1) & (F.col("reach") >= _LEAST_BOUND)
     return scored.groupBy("id", "weight").agg(
         F.map_from_entries(F.collect_list(F.struct("trigram", "score"))).alias("scores"),
-        F.sqrt(F.sum(F.col("score") ** 2)).alias("length"),
-        F.slice(F.sort_array(shared, asc=False), 1, BLOCKS_PER_WORDING)["trigram"].alias("blocks"),
+        F.max("rest").alias("length"),
+        F.collect_list(F.when(enters, F.struct(F.col("trigram").alias("block"), "reach"))).alias("blocks"),
     )
 
 
-def resemblances(wordings: DataFrame) -> DataFrame:
-    """Links from each wording's ``id`` to the ``similar`` ones among the leaders of its blocks."""
-    vectors = stage(_vectors(wordings))
-    members = vectors.select("id", "weight", F.explode("blocks").alias("block"))
-    leaders = top_per_key(members, ["block"], [F.desc("weight"), "id"], LEADERS_PER_BLOCK, "rank")
-    pairs = lookup_join(members, leaders.selectExpr("block", "id AS similar"), ["block"]).select("id", "similar")
+def _may_be_alike() -> Column:
+    return F.col("reach") * F.col("other_reach") >= _LEAST_BOUND
+
+
+def _alike(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` in which the wordings ``id`` and ``similar`` are alike."""
     others = vectors.selectExpr("id AS similar", "scores AS other_scores", "length AS other_length")
-    compared = lookup_join(lookup_join(pairs.where("id != similar").distinct(), vectors, ["id"]), others, ["similar"])
+    compared = lookup_join(lookup_join(pairs.distinct(), vectors, ["id"]), others, ["similar"])
     products = F.map_values(F.map_zip_with("scores", "other_scores", lambda _, one, other: F.zeroifnull(one * other)))
     cosine = F.aggregate(products, F.lit(0.0), lambda total, term: total + term) / F.expr("length * other_length")
-    return compared.where(F.round(cosine, 9) >= LEAST_COSINE).select("id", "similar")
+    return compared.where(F.round(cosine, 9) >= LEAST_COSINE).select(*pairs.columns)
+
+
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Each wording's ``id`` with the leaders of its blocks that may be ``similar``."""
+    ranked = top_per_key(members, ["block"], [F.desc("weight"), F.desc("reach"), "id"], LEADERS_PER_BLOCK, "rank")
+    leaders = ranked.selectExpr("block", "id AS similar", "reach AS other_reach")
+    pairs = lookup_join(members, leaders, ["block"]).where(_may_be_alike())
+    return pairs.where("id != similar").select("id", "similar")
+
+
+def _unconnected_pairs(members: DataFrame) -> DataFrame:
+    """All members of a block that may be alike although one is in a ``group`` and one in an ``other_group``.
+
+    Such a pair has a member outside the block's largest group, so that group is never joined to itself.
+    """
+    sizes = members.groupBy("block", "group").count()
+    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    placed = stage(lookup_join(members, largest, ["block"]))
+    outside = placed.where(F.col("group") != F.col("largest"))
+    others = outside.selectExpr("block", "id AS similar", "group AS other_group", "reach AS other_reach")
+    apart = (F.col("group") == F.col("largest")) | (F.col("group") < F.col("other_group"))
+    pairs = fan_out_join(placed, others, ["block"], "id", condition=apart & _may_be_alike())
+    return pairs.select("id", "similar", "group", "other_group")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``group``, once the two groups in each row of ``links`` have become one."""
+    roots = components(links, *links.columns).toDF("group", "root")
+    return stage(lookup_join(groups, roots, ["group"], "left").select("id", F.coalesce("root", "group").alias("group")))
+
+
+def _groups(wordings: DataFrame) -> DataFrame:
+    """Each wording's ``id`` with its ``group``: the smallest id to which a chain of alike wordings leads."""
+    vectors = stage(_vectors(wordings))
+    members = vectors.select("id", "weight", F.inline("blocks"))
+    groups = _merged(wordings.selectExpr("id", "id AS group"), _alike(_leader_pairs(members), vectors))
+    remaining = _alike(_unconnected_pairs(lookup_join(members, groups, ["id"])), vectors)
+    return _merged(groups, remaining.select("group", "other_group"))
 
 
 def _cued(wordings: DataFrame, cues: DataFrame) -> DataFrame:
@@ -79,8 +126,7 @@ def _cued(wordings: DataFrame, cues: DataFrame) -> DataFrame:
 
 def _causes(wordings: DataFrame, cues: DataFrame | None) -> DataFrame:
     """Add to each wording its own cued ``cause``, or else that of its group's leading wording."""
-    groups = components(resemblances(wordings), "id", "similar").toDF("id", "group")
-    grouped = wordings.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    grouped = wordings.join(_groups(wordings), "id")
     if cues is None:
         grouped = grouped.withColumn("cued", F.lit(None).cast("string"))
     else:
