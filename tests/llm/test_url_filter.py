@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import random
+import string
+from collections import Counter
 
 from tests.llm.corpus import corpus, document
 from waitwatch.llm.queries import LISTED_RULES
@@ -51,6 +54,38 @@ def test_mined_combinations_block_held_out_urls_where_no_single_token_would(spar
     assert {row.url: row.verdict == "block" for row in judged} == held_out
 
 
+def rules_of(spark, known):
+    mined = mine_rules(spark.createDataFrame(known, "url string, blocked boolean"))
+    return sorted((tuple(rule.antecedent), rule.support, rule.confidence) for rule in mined.collect())
+
+
+def test_a_rule_is_found_behind_fifty_tokens_that_each_look_more_telling(spark):
+    template = "/".join(first + second for first in "xy" for second in string.ascii_lowercase[:25])
+    known = [(f"x://free/chips/{template}", True)] * 12
+    for allowed in ("x://free/news", "x://daily/chips"):
+        known += [(f"{allowed}/{template}", False)] * 4 + [(allowed, False)] * 14
+    assert rules_of(spark, known) == [(("host:free", "path:chips"), 12, 1.0)]
+
+
+def test_rules_of_long_urls_match_brute_force(spark):
+    def subsets(tokens, most):
+        return [subset for size in range(1, most + 1) for subset in itertools.combinations(tokens, size)]
+
+    chance, known, matched, blocked = random.Random(0), [], Counter(), Counter()
+    for _ in range(150):
+        words = [word for word in "abcdefghijklm" if chance.random() < 0.8]
+        is_blocked = set("abc") <= set(words) or chance.random() < 0.4
+        known.append(("x://1/" + "/".join(words), is_blocked))
+        contained = subsets([f"path:{word}" for word in words], len(words))
+        matched.update(contained)
+        blocked.update(contained if is_blocked else [])
+    confident = {tokens for tokens, count in blocked.items() if count >= 10 and count / matched[tokens] >= 0.9}
+    widest = sorted(tokens for tokens in confident if confident.isdisjoint(subsets(tokens, len(tokens) - 1)))
+    found = rules_of(spark, known)
+    assert len(found) == len(widest)
+    assert found == [(tokens, blocked[tokens], blocked[tokens] / matched[tokens]) for tokens in widest]
+
+
 def test_no_labels_give_no_rules_and_no_pages_no_verdicts(spark):
     mined = mine_rules(spark.createDataFrame([], "url string, blocked boolean"))
     assert not mined.collect()

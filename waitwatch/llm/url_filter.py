@@ -1,6 +1,6 @@
 """Allowing or blocking URLs: by a list where it has an answer, else by association rules mined from labels.
 
-Everything runs in the JVM: Spark SQL expressions and Spark's FP-growth.
+Everything runs in the JVM, as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +38,12 @@ class Mining:
     """What a mined rule must achieve.
 
     It must match at least ``support`` of the blocked URLs and ``least_urls`` of them, and at least ``confidence``
-    of the labelled URLs that it matches must be blocked. A URL proposes combinations of its ``basket_size`` most
-    telling tokens, since n tokens have 2**n combinations; rules are measured and applied on all tokens.
+    of the labelled URLs that it matches must be blocked.
     """
 
     support: float = 0.005
     least_urls: int = 10
     confidence: float = 0.9
-    basket_size: int = 10
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:
@@ -79,56 +76,66 @@ def _matching(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("antecedent", "tokens")) == 0)
 
 
-def _baskets(token_sets: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """For each set of ``tokens`` of a blocked URL, the ``items``: those frequent tokens that best predict a block."""
-    members = token_sets.where("blocked > 0").select("tokens", F.explode("tokens").alias("token"))
-    innocence = frequent.select("token", (1 - F.col("blocked") / F.col("labelled")).alias("innocence"))
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("innocence", "token"))), 1, size)["token"]
-    return lookup_join(members, innocence, ["token"]).groupBy("tokens").agg(telling.alias("items"))
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("blocked", "labelled")]
 
 
-def _frequent_combinations(baskets: DataFrame, least: int) -> DataFrame:
-    """Every ``antecedent`` that is among the ``items`` of at least ``least`` baskets."""
-    count = baskets.count()
-    if count < least:
-        return baskets.select(F.col("items").alias("antecedent")).limit(0)
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=partitions).fit(baskets.select("items"))
-    return model.freqItemsets.select(F.sort_array("items").alias("antecedent"))
+def _baskets(token_sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The totals per set of ``tokens``, reduced to the ``wanted`` ones and ordered from rare to common."""
+    members = token_sets.withColumnRenamed("tokens", "whole").withColumn("token", F.explode("whole"))
+    ranked = lookup_join(members, wanted.selectExpr("token", "labelled AS urls"), ["token"])
+    ordered = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
+    reduced = ranked.groupBy("whole", "blocked", "labelled").agg(ordered.alias("tokens"))
+    return reduced.groupBy("tokens").agg(*_totals())
 
 
-def _indexed(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each ``antecedent`` with its rarest ``token``."""
-    members = lookup_join(combinations.withColumn("token", F.explode("antecedent")), frequent, ["token"])
-    return members.groupBy("antecedent").agg(F.min(F.struct("labelled", "token"))["token"].alias("token"))
+def _extended(baskets: DataFrame, unconfident: DataFrame, least: int, confidence: float) -> DataFrame:
+    """The totals of each ``antecedent``, one token longer than the ``unconfident`` ones, that is or may lead to a rule.
+
+    It needs ``least`` blocked URLs, and one basket that attains the ``confidence``, as no sum of baskets can do so
+    otherwise. Without any one of its tokens it must be among the ``unconfident``, and match more allowed URLs: a
+    token that keeps out none here keeps out none in a longer rule, which then only narrows the rule without it.
+    So tokens that always occur together are never combined further.
+    """
+    last = F.array_position("tokens", F.element_at("antecedent", -1))
+    grown = _matching(baskets, unconfident.select("antecedent", "token"))
+    grown = grown.withColumn("next", F.explode(F.slice("tokens", last + 1, F.size("tokens"))))
+    longer = grown.groupBy(F.array_append("antecedent", F.col("next")).alias("antecedent"), "token")
+    measured = longer.agg(*_totals(), F.max(F.expr("blocked / labelled")).alias("best"))
+    hopeful = measured.where((F.col("blocked") >= least) & (F.col("best") >= confidence)).drop("best")
+
+    parts = F.explode(F.transform("antecedent", lambda token: F.array_remove("antecedent", token)))
+    shorter = unconfident.selectExpr("antecedent AS part", "labelled - blocked AS allowed")
+    improved = lookup_join(hopeful.withColumn("part", parts), shorter, ["part"]).where("labelled - blocked < allowed")
+    return improved.groupBy(*hopeful.columns).count().where(F.col("count") == F.size("antecedent")).drop("count")
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rules that say "a URL with all these tokens is blocked", from rows with a ``url`` and a boolean ``blocked``.
 
     A rule has its ``antecedent``, the ``token`` under which it is indexed, its ``support`` as a number of blocked
-    URLs, and its ``confidence``. One that only narrows another rule is left out. Rows without a label are
-    ignored and repeated rows count each time. Without blocked URLs there are no rules.
+    URLs, and its ``confidence``. One that only narrows another rule is left out; all others are found, of any
+    length, by extending the unconfident combinations one token at a time. Rows without a label are ignored and
+    repeated rows count each time. Without blocked URLs there are no rules.
     """
-    totals = [F.sum(name).alias(name) for name in ("blocked", "labelled")]
+    confidence = F.col("blocked") / F.col("labelled")
+    is_rule = confidence >= mining.confidence
     with interim_tables(labelled.sparkSession) as keep:
         known = labelled.select("url", F.col("blocked").cast("int")).where("blocked IS NOT NULL")
-        urls = keep(_with_parts(known).select("tokens", "blocked", F.lit(1).alias("labelled")))
-        blocked = urls.where("blocked = 1")
-        least = max(mining.least_urls, math.ceil(mining.support * blocked.count()), 1)
-        token_sets = keep(urls.groupBy("tokens").agg(*totals))
-        tokens = token_sets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*totals)
-        frequent = keep(tokens.where(F.col("blocked") >= least))
-
-        baskets = keep(lookup_join(blocked, _baskets(token_sets, frequent, mining.basket_size), ["tokens"]))
-        proposed = _indexed(_frequent_combinations(baskets, least), frequent)
-        measured = _matching(token_sets, proposed).groupBy("antecedent", "token").agg(*totals)
-        scored = measured.selectExpr("antecedent", "token", "blocked AS support", "blocked / labelled AS confidence")
-        rules = keep(scored.where(F.col("confidence") >= mining.confidence))
-
-        contained = _matching(rules.select(F.col("antecedent").alias("tokens")), rules)
-        narrower = contained.where(F.size("tokens") > F.size("antecedent")).select(F.col("tokens").alias("antecedent"))
-        return stage(rules.join(narrower, "antecedent", "left_anti"))
+        token_sets = keep(_with_parts(known).withColumn("labelled", F.lit(1)).groupBy("tokens").agg(*_totals()))
+        blocked = token_sets.agg(F.sum("blocked")).first()[0] or 0
+        least = max(mining.least_urls, math.ceil(mining.support * blocked), 1)
+        tokens = token_sets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*_totals())
+        level = keep(tokens.where(F.col("blocked") >= least).withColumn("antecedent", F.array("token")))
+
+        baskets = keep(_baskets(token_sets, level.where(~is_rule)))
+        rules = level.where(is_rule)
+        while not (unconfident := level.where(~is_rule)).isEmpty():
+            level = keep(_extended(baskets, unconfident, least, mining.confidence))
+            rules = rules.unionByName(level.where(is_rule))
+
+        scores = F.col("blocked").alias("support"), confidence.alias("confidence")
+        return stage(rules.select(F.sort_array("antecedent").alias("antecedent"), "token", *scores))
 
 
 def _listed(rules: Sequence[ListedRule]) -> Column:
