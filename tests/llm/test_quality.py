@@ -65,3 +65,17 @@ def test_verdicts_agree_with_the_labels(judged, medium_dir):
 def test_a_flood_of_copies_does_not_become_the_norm(judged):
     kept = {verdict.doc_id for verdict in judged[1] if verdict.kept}
     assert kept & set(range(6000, 8000)) == set(range(6000, 6040))
+
+
+def test_duplicate_lines_and_repeated_words_each_reject_on_their_own(spark):
+    # Made-up texts of equally long words, so that they differ in nothing but their repeats.
+    words = [f"w{number:03}" for number in range(400)]
+    duplicate_lines = "\n".join([" ".join(words), *["read more"] * 12])
+    repeated_words = " ".join(words[:300] + words[:96])
+    few_repeats = "\n".join(" ".join(words[at : at + 10]) for at in (*range(0, 300, 10), 0, 50))
+    ordinary = [" ".join(words[: 100 + number]) for number in range(60)]
+    texts = [duplicate_lines, repeated_words, few_repeats, *ordinary]
+    rows = [document(number, text) for number, text in enumerate(texts)]
+    verdicts = judge_quality(corpus(spark, rows)).collect()
+    assert not any(verdict.base_failed for verdict in verdicts)
+    assert {verdict.doc_id for verdict in verdicts if not verdict.kept} == {0, 1}

@@ -15,12 +15,14 @@ from waitwatch.operators.joins import lookup_join
 from waitwatch.storage import stage
 
 # Each statistic, transformed to be roughly normal, with the least spread that any ordinary prose has in it.
+# The two shares of repeats are bounded, so their spreads must leave room for an outlier: where nobody else repeats,
+# about 32% of repeated words or 61% of duplicate lines reject a text on their own.
 FEATURES = {
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / n_words)": 0.06,
     "asin(sqrt(n_capitals / word_chars))": 0.06,
-    "asin(sqrt(n_repeat_words / n_words))": 0.18,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.3,
+    "asin(sqrt(n_repeat_words / n_words))": 0.1,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
 }
 _STEPS_PER_SPREAD = 64
 _SYMBOLS = "#*$%&|<>"
