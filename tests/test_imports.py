@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from tests.rows import body, option, write
 from waitwatch.jobs.imports import DumpCount, collect_saved, import_history_dump
 from waitwatch.schemas import OPTIONS
+from waitwatch.sources.saved_responses import read_saved_responses
 from waitwatch.sources.stores import history_table, payloads_table, unreadable_table
 
 
@@ -43,3 +46,20 @@ def test_every_saved_file_has_an_outcome_and_lands_once(spark, tmp_path):
     assert outcomes == {name: outcome for name, (_, outcome) in saved.items()}
     assert payloads_table(spark, payloads).read().count() == 5
     assert [row.time_val for row in history_table(spark, history).read().orderBy("id").collect()] == [2.0, None, None]
+
+
+def test_small_saved_files_are_each_read_once_and_by_several_tasks(spark, tmp_path):
+    saved = {f"2024-05-01_1_{seq}.json": "x" * (seq % 5) for seq in range(200)}
+    saved |= {"a b+c%20#.json": "x", "empty b+c%20#.json": ""}
+    folder = tmp_path / "saved 100%"
+    (folder / "year=2023").mkdir(parents=True)
+    for name, content in (saved | dict.fromkeys(["year=2023/old.json", ".hidden", "_metadata"], "x")).items():
+        (folder / name).write_text(content)
+    rows = read_saved_responses(spark, str(folder)).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(f"file:{folder}/{name}", len(content), content) for name, content in saved.items()]
+    assert sorted((row.file, row.size_bytes, row.body) for row in rows) == sorted(expected)
+    assert len({row.task for row in rows if row.body}) >= spark.sparkContext.defaultParallelism
+
+
+def test_an_empty_folder_has_no_saved_responses(spark, tmp_path):
+    assert read_saved_responses(spark, str(tmp_path)).isEmpty()

@@ -6,19 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwatch.functions.text import utf8_text
+from waitwatch.storage import Location
 
 _NAME = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_(-?[0-9]+)_(-?[0-9]+)\.json\z"
 _NAME_PARTS = {"rundate": (1, "date"), "option_id": (2, "long"), "seq": (3, "long")}
 
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """Every ``file`` that a scan has listed, empty or not, spelled like its ``path`` rather than as a URI."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    # The names stay in the JVM, since Python would fetch them one call at a time.
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(uris, spark).select(F.regexp_replace(decoded, "^([^/]+:)///", "$1/").alias("file"))
+
+
+def _contents(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``file`` of a folder with its ``content``, spread over tasks. Hidden files and subfolders are left out."""
+    # Without the recursive lookup, a subfolder named like a partition would hide the folder's own files.
+    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="[!._]*")
+    filled = scan.selectExpr("path AS file", "content")
+    # Spark's DataFrame readers pass over empty files, and an empty response is a response too.
+    empty = _listing(scan).join(filled, "file", "left_anti").withColumn("content", F.lit(b""))
+    depth = Location(spark, location).qualified().rstrip("/").count("/") + 1
+    return filled.union(empty).where(F.regexp_count("file", F.lit("/")) <= depth)
+
+
 def read_saved_responses(spark: SparkSession, location: str) -> DataFrame:
     """One row per ``file``, with what its name tells, its ``size_bytes`` and its whole content as ``body``.
 
     The body is null if it is not UTF-8, and the parts of a name that does not fit are null.
     """
-    # Spark's DataFrame readers pass over empty files, and an empty response is a response too.
-    contents = spark.sparkContext.binaryFiles(location).mapValues(bytearray)
-    files = spark.createDataFrame(contents, "file string, content binary")
+    files = _contents(spark, location)
     parts = [
         F.regexp_extract("file", _NAME, group).try_cast(kind).alias(name) for name, (group, kind) in _NAME_PARTS.items()
     ]

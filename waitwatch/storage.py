@@ -34,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
