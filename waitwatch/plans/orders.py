@@ -17,6 +17,12 @@ from waitwatch.schemas import ORDER_HEADER, ORDER_ITEM, ORDER_JSON, ORDER_KEY
 # Keys that are spelled differently in a JSON order and in the table.
 COLUMN_OF_KEY = {"partitionKey": "partition_key", "items": "order_items"}
 
+_EPOCH = datetime.datetime(1970, 1, 1)
+# The second since the epoch in which a document expires. Without a `ttl`, or beyond 64 bits, it is the end of time.
+EXPIRY_SECOND = f"""coalesce(
+    try_add(bigint(floor(cast(written_at - TIMESTAMP_NTZ '{_EPOCH}' AS decimal(20, 6)))), ttl),
+    if(ttl < 0, -1, 1) * {2**63 - 1})"""
+
 
 def with_parsed_doc(requests: DataFrame) -> DataFrame:
     """Add ``parsed``: the request's ``doc`` if that is a well-formed JSON object, else null."""
@@ -109,6 +115,12 @@ def is_expired(clock: datetime.datetime) -> Column:
     return F.col("ttl").isNotNull() & (F.col("ttl") <= age)
 
 
+def may_have_expired(clock: datetime.datetime) -> Column:
+    """A test of the stored ``expiry_second`` that every expired document passes, and that Parquet can make itself."""
+    second = (clock.replace(tzinfo=None) - _EPOCH) // datetime.timedelta(seconds=1)
+    return (F.col("expiry_second") <= second) | F.col("expiry_second").isNull()
+
+
 def shipping_dates(orders: DataFrame) -> DataFrame:
     """Each order's dates as real dates, the days it took to ship, and whether it shipped late."""
     parsed = orders.select(

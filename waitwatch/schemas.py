@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs and the stored tables. No job infers a schema from data."""
+"""Declared schemas of the inputs and the stored tables. Only the flattening of unknown documents infers one."""
 
 from __future__ import annotations
 
@@ -37,8 +37,13 @@ OBSERVATIONS = record(
 )
 # `source` and `seq` tell which landed row an observation came from; imported rows have neither.
 COLLECTED = record(OBSERVATIONS, source=TEXT, seq=WHOLE)
+# `log` names the log in which that `seq` counts.
+LOGGED = record(COLLECTED, log=TEXT)
 # Where both collectors have a row for an id, `runner_up` is the one that lost. It can still win later.
-HISTORY = record(COLLECTED, runner_up=COLLECTED)
+# `versions` has the highest `seq` that each log has offered for the id.
+HISTORY = record(LOGGED, runner_up=LOGGED, versions=T.MapType(TEXT, WHOLE))
+# The columns of the history that tell how a row got there, rather than what was published.
+BOOKKEEPING = ["written_at", "source", "seq", "log", "runner_up", "versions"]
 
 # Logs. A row can arrive late or twice; rows with the same first column are copies of each other.
 OPTION_PAGES = record(seq=WHOLE, crawl_id=WHOLE, form_key=TEXT, category_key=TEXT, fetched_at=MOMENT, html=TEXT)
@@ -54,7 +59,7 @@ ORDER_REQUESTS = record(REQUEST_HEADER, doc=TEXT)
 REQUEST_OUTCOMES = record(ORDER_REQUESTS, valid=FLAG, outcome=TEXT)
 
 # A log of payloads that also tells how each fetch went, and in which of its day's runs.
-FETCHES = record(PAYLOADS, status=TEXT, error=TEXT)
+FETCHES = record(PAYLOADS, status=TEXT, error=TEXT, attempts=WHOLE)
 RESPONSES = record(FETCHES, run=WHOLE)
 
 MONTHLY_EVENTS = record(
@@ -95,6 +100,8 @@ STORED_ORDERS = record(ORDERS, delivery=DELIVERY, other_fields=TEXT, applied_seq
 # A key as it was `found`, or not, once `answered` of its requests had been, the last of them `after_seq`.
 # The document is kept only if it `overrides` what those requests had left.
 SNAPSHOTS = record(STORED_ORDERS, found=FLAG, answered=WHOLE, after_seq=WHOLE, overrides=FLAG)
+# A key as it stood after the `request_count` requests up to `after_seq`, which this row replaces in the journal.
+FOLDS = record(STORED_ORDERS, found=FLAG, after_seq=WHOLE, request_count=WHOLE)
 
 FLAT_ORDERS = record(o_orderkey=WHOLE, o_custkey=WHOLE, o_totalprice=NUMBER)
 FLAT_LINES = record(

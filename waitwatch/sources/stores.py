@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from waitwatch import schemas
+from waitwatch.plans.orders import EXPIRY_SECOND
 from waitwatch.schemas import ORDER_KEY
-from waitwatch.sources.table import Partitioning, Table, stored_buckets
+from waitwatch.sources.segments import SegmentedTable, has_bare_files
+from waitwatch.sources.table import Partitioning, Skipping, Table, stored_buckets
 
 # For a new table whose caller names no count. Choose one that gives buckets of a gigabyte or so.
 BUCKETS = 8
@@ -57,7 +59,8 @@ def responses_table(spark: SparkSession, location: str) -> Table:
 
 def payloads_table(spark: SparkSession, location: str) -> Table:
     """A log of responses that were loaded from saved files."""
-    return Table(spark, location, schemas.PAYLOADS, Partitioning.by_date("payload_rundate", "rundate"), key=["seq"])
+    partitioning = Partitioning.by_date("payload_rundate", "rundate")
+    return Table(spark, location, schemas.PAYLOADS, partitioning, key=["option_id", "rundate", "seq"])
 
 
 def unreadable_table(spark: SparkSession, location: str) -> Table:
@@ -67,13 +70,18 @@ def unreadable_table(spark: SparkSession, location: str) -> Table:
 
 
 def order_table(spark: SparkSession, location: str, buckets: int | None = None) -> Table:
-    """Order documents. An account lies in one bucket; give a large store many, so that changes stay local."""
+    """Order documents. An account lies in one bucket, over as many files as it needs, and changes go file by file.
+
+    Each file can tell without being read whether it may hold an id, or a document that has expired by some time.
+    """
     partitioning = hashed(spark, location, "partition_key", ["partition_key"], buckets)
-    return Table(spark, location, schemas.STORED_ORDERS, partitioning, key=ORDER_KEY, sort_by=ORDER_KEY)
+    skipping = Skipping(bloom="id", derived={"expiry_second": EXPIRY_SECOND})
+    layout = Table if has_bare_files(spark, location) else SegmentedTable
+    return layout(spark, location, schemas.STORED_ORDERS, partitioning, ORDER_KEY, ORDER_KEY, skipping=skipping)
 
 
 def outcomes_table(spark: SparkSession, journal_location: str, buckets: int | None = None) -> Table:
-    """Of a journal, every order request with the answer given to it. A document's requests lie in one bucket."""
+    """Of a journal, the unfolded requests with the answers given to them. A document's requests lie in one bucket."""
     location = f"{journal_location}/outcomes"
     partitioning = hashed(spark, location, "request", ORDER_KEY, buckets)
     return Table(spark, location, schemas.REQUEST_OUTCOMES, partitioning, key=["seq"], sort_by=["seq"])
@@ -85,6 +93,20 @@ def snapshots_table(spark: SparkSession, journal_location: str, buckets: int | N
     return Table(spark, location, schemas.SNAPSHOTS, hashed(spark, location, "snapshot", ORDER_KEY, buckets))
 
 
+def folds_table(spark: SparkSession, journal_location: str, buckets: int | None = None) -> Table:
+    """Of a journal, each document as it stood after the requests that a compaction has folded."""
+    location = f"{journal_location}/folds"
+    partitioning = hashed(spark, location, "fold", ORDER_KEY, buckets)
+    return SegmentedTable(spark, location, schemas.FOLDS, partitioning, key=ORDER_KEY, sort_by=ORDER_KEY)
+
+
+def archive_table(spark: SparkSession, journal_location: str, buckets: int | None = None) -> Table:
+    """Of a journal, the folded requests with their answers."""
+    location = f"{journal_location}/archive"
+    partitioning = hashed(spark, location, "archived", ORDER_KEY, buckets)
+    return Table(spark, location, schemas.REQUEST_OUTCOMES, partitioning, key=["seq"], sort_by=["seq"])
+
+
 def quarantine_table(spark: SparkSession, location: str) -> Table:
     """Order requests that could not be used, as they arrived."""
     return Table(spark, location, schemas.ORDER_REQUESTS, _BY_REQUEST_MONTH, key=["seq"], sort_by=["seq"])

@@ -8,21 +8,29 @@ writer at a time. If that writer is killed in mid-swap, the next one puts the mi
 
 from __future__ import annotations
 
+import hashlib
 import re
 import secrets
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waitwatch.operators import keyed
-from waitwatch.storage import Location
+from waitwatch.operators.observed import observed
+from waitwatch.storage import Location, pin
 
 BROADCAST_KEY_BYTES = 8 * 1024 * 1024
 SMALL_FILE_BYTES = 8 * 1024 * 1024
+# Up to this many keys are named to Parquet one by one, which lets it consult its Bloom filters.
+FEW_KEYS = 200
 _ROW_OVERHEAD_BYTES = 48
+_JOBS_AT_ONCE = 8
+_SETTLED_MARK = "_SETTLED"
 
 
 @dataclass(frozen=True)
@@ -56,12 +64,45 @@ def stored_buckets(spark: SparkSession, location: str) -> int | None:
     return int(count[1]) if count else None
 
 
+def side_by_side(job: Callable[[str], None], folders: Iterable[str]) -> None:
+    """Run a small Spark job for each folder, several at a time."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        list(pool.map(job, folders))
+
+
 @dataclass(frozen=True)
-class _Batch:
+class Skipping:
+    """What a table stores beside its rows, so that Parquet can skip the row groups that a read has no use for.
+
+    Minima and maxima help only where values are sorted. The column ``bloom`` gets a Bloom filter as well, which rules
+    out single values. ``derived`` columns are whole numbers, worked out by SQL on every write, that stand in for
+    conditions which Parquet cannot evaluate. Conditions may name them, but reads do not return them.
+    """
+
+    bloom: str | None = None
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def options(self) -> dict[str, str]:
+        """Parquet tries filters of nine sizes up to a megabyte, and keeps the smallest that suits a row group."""
+        if self.bloom is None:
+            return {}
+        chosen = {f"enabled#{self.bloom}": "true", "adaptive.enabled": "true", f"candidates.number#{self.bloom}": "9"}
+        return {f"parquet.bloom.filter.{name}": value for name, value in chosen.items()}
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A pinned change to a table: its new ``rows``, all the ``keys`` that it concerns, and what is known of them."""
+
+    rows: DataFrame
     keys: DataFrame
+    count: int
+    is_small: bool
     key_range: Column
     partitions: set[str]
     homes: set[str]
+    strays: set[str]
 
 
 @dataclass(frozen=True)
@@ -75,12 +116,14 @@ class Table:
     key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     format: str = "parquet"
+    skipping: Skipping = Skipping()
 
     @property
     def stored_schema(self) -> T.StructType:
         """The schema as Spark finds it on disk, with the partition column last."""
-        data = [field for field in self.schema if field.name != self.partitioning.name]
-        return T.StructType([*data, T.StructField(self.partitioning.name, self.partitioning.kind)])
+        data = [column for column in self.schema if column.name != self.partitioning.name]
+        derived = [T.StructField(name, T.LongType()) for name in self.skipping.derived]
+        return T.StructType([*data, *derived, T.StructField(self.partitioning.name, self.partitioning.kind)])
 
     def ensure(self) -> bool:
         """Create the table if it is absent, and tell whether it was. Existing rows are not touched."""
@@ -91,15 +134,14 @@ class Table:
         return created
 
     def recover(self) -> None:
-        """Put back any partition that a killed writer had removed and not yet replaced. Only for writers to call.
+        """Put back any folder that a killed writer had removed and not yet replaced. Only for writers to call.
 
         Spark marks its staging folder as complete before it begins to swap, and the new files are still there.
         """
-        folder = Location(self.spark, self.location)
-        for staging in (f"{self.location}/{name}" for name in folder.newest_first(".spark-staging-*")):
-            if Location(self.spark, f"{staging}/_SUCCESS").exists():
-                for name in set(Location(self.spark, staging).names()) - set(folder.names()):
-                    Location(self.spark, f"{staging}/{name}").move_to(f"{self.location}/{name}")
+        for staging in self._abandoned(".spark-staging-*"):
+            for folder in list(self._units(staging)):
+                if not Location(self.spark, f"{self.location}/{folder}").exists():
+                    Location(self.spark, f"{staging}/{folder}").move_to(f"{self.location}/{folder}")
 
     def require(self) -> None:
         """Fail unless the table exists, for jobs to which a mistyped location would look like an empty table."""
@@ -112,24 +154,35 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which ``rows`` belong."""
-        return {value for (value,) in rows.select(self._partition_text).distinct().collect()}
+        return {value for (value,) in rows.select(self.partition_text).distinct().collect()}
+
+    @property
+    def partition_text(self) -> Column:
+        """The partition to which a row belongs."""
+        return F.expr(self.partitioning.rule).cast("string")
+
+    def stamps(self) -> dict[str, str]:
+        """For each partition, a digest of its files' names. No write reuses a name, so any change gives a new stamp."""
+        digests = defaultdict(hashlib.sha256)
+        for file in sorted(self.read().inputFiles()):
+            partition, _, name = file.rpartition(f"/{self.partitioning.name}=")[2].partition("/")
+            digests[partition].update(name.encode())
+        return {partition: digest.hexdigest() for partition, digest in digests.items()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions; the files of other partitions are not even listed."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        if not wanted:
-            return self._no_rows()
-        paths = [self.location] if wanted == stored else [self._folder_of(value) for value in sorted(wanted)]
-        rows = self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.location)
-        if wanted != stored:
-            rows = rows.where(F.col(self.partitioning.name).cast("string").isin(wanted))
-        return rows.select(*self.schema.names)
+        return self._scan(partitions).select(*self.schema.names)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions to which ``rows`` belong."""
         return self.read(self.partitions_of(rows)) if self.partitions() else self._no_rows()
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys, which must determine their partition. Row groups without any are mostly skipped."""
+        batch = self._described(self._no_rows(), keys)
+        rows = self.read(batch.partitions).where(self._narrowing(batch))
+        return rows.join(batch.keys, list(self.key), "left_semi").select(*self.schema.names)
+
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows without looking at keys. Columns that they lack are null.
 
@@ -137,28 +190,23 @@ class Table:
         """
         self.recover()
         self._checked_folders()
-        self._note_strays(rows)
-        self._writer(rows, regroup).save(self.location, self.format, "append")
+        if self.partitioning.home is not None:
+            self._note_strays(self.partitions_of(rows.where(self._is_stray)))
+        self._add(self._conform(rows), regroup)
 
     def upsert(self, rows: DataFrame, displaced: DataFrame | None = None) -> None:
         """Add ``rows``, one per key, or let them replace stored rows whole. A partition that loses none only grows.
 
-        ``displaced`` may name the keys of ``rows`` and more; the stored rows of all of them go. Both are
-        evaluated more than once, so pin them first if they are costly or come from this table.
+        The stored rows of any keys in ``displaced`` go as well. Both are evaluated just once, before anything is
+        written, so they may be costly, be observed, or come from this table.
         """
         self.recover()
-        stored = self.partitions()
-        batch = self._measure(rows if displaced is None else displaced) if stored else None
-        losing = self._partitions_holding(batch, stored) if batch else set()
-        if not losing:
-            self.append(rows)
-            return
-        self._note_strays(rows)
-        only_growing = (stored & batch.partitions) - losing
-        rows, appended = self._conform(rows), self._partition_text.isin(only_growing)
-        self.replace_partitions(losing, keyed.upsert(self.read(losing), rows.where(~appended), self.key, batch.keys))
-        if only_growing:
-            self.append(rows.where(appended))
+        self._checked_folders()
+        batch = self._described(rows, displaced)
+        Location(self.spark, self.location).create_folder()
+        if batch.count:
+            self._note_strays(batch.strays)
+            self._merge(batch)
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the partitions to which ``keys`` belong by ``change`` of these rows.
@@ -174,11 +222,13 @@ class Table:
         distinct = keys.select(*self.key).distinct()
         self.update(keys, lambda rows: keyed.without_keys(rows, distinct, self.key))
 
-    def delete_where(self, condition: Column) -> None:
-        """Remove the rows for which ``condition`` is true."""
+    def delete_where(self, condition: Column) -> int:
+        """Remove the rows for which ``condition`` is true, and return their number."""
         self.recover()
-        if losing := self.partitions_of(self.read().where(condition)):
-            self.replace_partitions(losing, self.read(losing).where(~condition.eqNullSafe(True)))
+        count, losing = self._scan().where(condition).agg(F.count("*"), F.collect_set(self.partition_text)).first()
+        if count:
+            self.replace_partitions(losing, self._scan(losing).where(~condition.eqNullSafe(True)))
+        return count
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> set[str]:
         """Merge the files that appends leave behind, and return the partitions that were rewritten.
@@ -187,8 +237,11 @@ class Table:
         """
         self.require()
         self.recover()
-        files = ((value, Location(self.spark, self._folder_of(value)).file_sizes()) for value in self.partitions())
-        scattered = {value for value, sizes in files if len(sizes) > sum(sizes) // small_file_bytes + 1}
+        self._checked_folders()
+        files = defaultdict(list)
+        for folder in self._units(self.location):
+            files[re.split("[=/]", folder)[1]] += Location(self.spark, f"{self.location}/{folder}").file_sizes()
+        scattered = {value for value, sizes in files.items() if len(sizes) > sum(sizes) // small_file_bytes + 1}
         if scattered:
             self.replace_partitions(scattered, self.read(scattered))
         return scattered
@@ -199,13 +252,7 @@ class Table:
         They may be computed from the table itself.
         """
         self.recover()
-        old_files = {value: self._some_file_of(value) for value in self.partitions().intersection(partitions)}
-        self._writer(rows).save(self.location, self.format, "overwrite", partitionOverwriteMode="dynamic")
-        # Dynamic overwrite skips a partition that gets no rows, so its old files are still there.
-        for value, old_file in old_files.items():
-            if old_file is not None and old_file.exists():
-                nothing = self._no_rows().drop(self.partitioning.name)
-                nothing.write.save(self._folder_of(value), self.format, "overwrite")
+        self._rewrite([self._folder_of(value) for value in self.partitions().intersection(partitions)], rows)
 
     def _checked_folders(self) -> list[str]:
         """The table's folders. Fails if the location holds anything else, so that it is not written to."""
@@ -214,33 +261,114 @@ class Table:
             raise ValueError(f"{self.location} is not partitioned by {self.partitioning.name}: it holds {foreign[0]}")
         return names
 
-    def _measure(self, rows: DataFrame) -> _Batch:
-        """Describe rows that are to be upserted, in one pass.
+    def _units(self, root: str) -> Iterator[str]:
+        """The folders below ``root`` that an overwrite swaps as a whole."""
+        return Location(self.spark, root).names()
+
+    def _abandoned(self, pattern: str) -> Iterator[str]:
+        """The complete working folders that stopped writers left. Each is marked as settled once it has been used."""
+        for name in Location(self.spark, self.location).newest_first(pattern):
+            folder = f"{self.location}/{name}"
+            marks = Location(self.spark, folder).newest_first("_S*")
+            if "_SUCCESS" in marks and _SETTLED_MARK not in marks:
+                yield folder
+                self._settle(folder)
 
-        Spark would learn that their keys are few only after it had begun to shuffle the stored rows as
+    def _settle(self, working_folder: str) -> None:
+        Location(self.spark, f"{working_folder}/{_SETTLED_MARK}").create_folder()
+
+    def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with all the stored columns."""
+        stored = self.partitions()
+        wanted = stored if partitions is None else stored.intersection(partitions)
+        if not wanted:
+            return self._with_derived(self._no_rows())
+        if wanted == stored:
+            return self.spark.read.load(self.location, self.format, self.stored_schema)
+        rows = self._read_folders(map(self._folder_of, wanted))
+        return rows.where(F.col(self.partitioning.name).cast("string").isin(wanted))
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.location}/{folder}" for folder in sorted(folders)]
+        return self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.location)
+
+    def _described(self, rows: DataFrame, displaced: DataFrame | None) -> Batch:
+        """Pin a change, and learn all that is needed about it from the same job.
+
+        Spark would learn that its keys are few only after it had begun to shuffle the stored rows as
         well, so keys that measure under ``BROADCAST_KEY_BYTES`` are marked for broadcast here.
         """
-        leading, keys = F.col(self.key[0]), rows.select(*self.key)
-        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + _ROW_OVERHEAD_BYTES)
-        places = (F.collect_set(text) for text in (self._partition_text, self._home_text))
-        partitions, homes, lowest, highest, size = rows.agg(*places, F.min(leading), F.max(leading), key_bytes).first()
-        if (size or 0) <= BROADCAST_KEY_BYTES:
-            keys = F.broadcast(keys)
-        return _Batch(keys, leading.between(lowest, highest), set(partitions), set(homes))
-
-    def _partitions_holding(self, batch: _Batch, stored: set[str]) -> set[str]:
+        changes = self._conform(rows).withColumn("_is_row", F.lit(True))
+        if displaced is not None:
+            changes = changes.union(self._conform(displaced).withColumn("_is_row", F.lit(False)))
+        changes, seen = observed(
+            pin,
+            changes,
+            count=F.count("*"),
+            key_bytes=F.sum(F.octet_length(F.concat_ws("", *self.key)) + _ROW_OVERHEAD_BYTES),
+            lowest=F.min(self.key[0]),
+            highest=F.max(self.key[0]),
+            partitions=F.collect_set(self.partition_text),
+            homes=F.collect_set(self._home_text),
+            strays=F.collect_set(F.when(self._is_stray, self.partition_text)),
+        )
+        keys, is_small = changes.select(*self.key), (seen["key_bytes"] or 0) <= BROADCAST_KEY_BYTES
+        return Batch(
+            changes.where("_is_row").drop("_is_row"),
+            F.broadcast(keys) if is_small else keys,
+            seen["count"],
+            is_small,
+            F.col(self.key[0]).between(seen["lowest"], seen["highest"]),
+            *(set(seen[name]) for name in ("partitions", "homes", "strays")),
+        )
+
+    def _narrowing(self, batch: Batch) -> Column:
+        """A condition that all of a batch's keys meet and that Parquet can test, so of most files it reads no rows."""
+        if self.skipping.bloom is None or batch.count > FEW_KEYS:
+            return batch.key_range
+        values = {row[self.skipping.bloom] for row in batch.keys.collect()} - {None}
+        return batch.key_range & F.col(self.skipping.bloom).isin(values)
+
+    def _merge(self, batch: Batch) -> None:
+        stored = self.partitions()
+        if not (losing := self._partitions_holding(batch, stored)):
+            self._add(batch.rows)
+            return
+        only_growing = (stored & batch.partitions) - losing
+        appended = self.partition_text.isin(only_growing)
+        merged = keyed.upsert(self.read(losing), batch.rows.where(~appended), self.key, batch.keys)
+        self.replace_partitions(losing, merged)
+        if only_growing:
+            self._add(batch.rows.where(appended))
+
+    def _partitions_holding(self, batch: Batch, stored: set[str]) -> set[str]:
         """The partitions that hold one of a batch's keys. Only its homes and those with strays are opened."""
         if not (possible := stored & (batch.homes | set(Location(self.spark, self._stray_notes).names()))):
             return set()
-        # The range of the keys is pushed to Parquet, so of most files only the footer is read.
-        candidates = self.read(possible).where(batch.key_range)
+        candidates = self.read(possible).where(self._narrowing(batch))
         return self.partitions_of(candidates.join(batch.keys, list(self.key), "left_semi"))
 
-    def _note_strays(self, rows: DataFrame) -> None:
-        """Before ``rows`` are written, note the partitions in which any will lie away from home."""
-        if self.partitioning.home is not None:
-            for partition in self.partitions_of(rows.where(~self._home_text.eqNullSafe(self._partition_text))):
-                Location(self.spark, f"{self._stray_notes}/{partition}").create_folder()
+    def _add(self, rows: DataFrame, regroup: bool = True) -> None:
+        self._writer(rows, regroup).save(self.location, self.format, "append")
+
+    def _rewrite(self, folders: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of their own folders and of ``folders``."""
+        old_files = {folder: self._some_file_of(folder) for folder in folders}
+        self._writer(rows).save(self.location, self.format, "overwrite", partitionOverwriteMode="dynamic")
+        # Dynamic overwrite skips a folder that gets no rows, so its old files are still there.
+        self._empty([folder for folder, old_file in old_files.items() if old_file is not None and old_file.exists()])
+
+    def _empty(self, folders: Iterable[str]) -> None:
+        def overwrite(folder: str) -> None:
+            nothing = self._with_derived(self._no_rows()).drop(self.partitioning.name)
+            nothing.write.save(f"{self.location}/{folder}", self.format, "overwrite")
+
+        side_by_side(overwrite, folders)
+
+    def _note_strays(self, partitions: Iterable[str]) -> None:
+        """Before rows are written, note the partitions in which any will lie away from home."""
+        for partition in partitions:
+            Location(self.spark, f"{self._stray_notes}/{partition}").create_folder()
 
     @property
     def _stray_notes(self) -> str:
@@ -251,35 +379,40 @@ class Table:
         return F.expr(self.partitioning.home or self.partitioning.rule).cast("string")
 
     @property
-    def _partition_text(self) -> Column:
-        return F.expr(self.partitioning.rule).cast("string")
+    def _is_stray(self) -> Column:
+        return ~self._home_text.eqNullSafe(self.partition_text)
 
     def _folder_of(self, partition: str) -> str:
-        return f"{self.location}/{self.partitioning.name}={partition}"
+        return f"{self.partitioning.name}={partition}"
 
-    def _some_file_of(self, partition: str) -> Location | None:
-        folder = self._folder_of(partition)
-        name = next(Location(self.spark, folder).names(), None)
-        return None if name is None else Location(self.spark, f"{folder}/{name}")
+    def _some_file_of(self, folder: str) -> Location | None:
+        name = next(Location(self.spark, f"{self.location}/{folder}").names(), None)
+        return None if name is None else Location(self.spark, f"{self.location}/{folder}/{name}")
 
     def _no_rows(self) -> DataFrame:
         return self._conform(self.spark.range(0).select()).limit(0)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the table's columns and types."""
+    def _conform(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """``rows`` with exactly the table's columns and types, and the ``kept`` columns."""
         present = set(rows.columns)
         sources = {name: name if name in present else "NULL" for name in self.schema.names}
-        return rows.selectExpr(
-            [f"CAST({sources[field.name]} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        )
+        casts = (f"CAST({sources[one.name]} AS {one.dataType.simpleString()}) AS {one.name}" for one in self.schema)
+        return rows.selectExpr(*casts, *kept)
 
-    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *(f"{rule} AS {name}" for name, rule in self.skipping.derived.items()))
+
+    def _placed(self, rows: DataFrame, regroup: bool) -> tuple[DataFrame, list[str]]:
+        """``rows`` as the tasks are to write them, and the columns that name their folders."""
         column = self.partitioning.name
         placed = self._conform(rows).withColumn(column, F.expr(self.partitioning.rule))
-        if regroup:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            placed = placed.hint("rebalance", column)
-        writer = placed.sortWithinPartitions(column, *self.sort_by).write.partitionBy(column)
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        return placed.hint("rebalance", column) if regroup else placed, [column]
+
+    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
+        placed, folders = self._placed(rows, regroup)
+        ordered = self._with_derived(placed).sortWithinPartitions(*folders, *self.sort_by)
+        writer = ordered.write.partitionBy(*folders).options(**self.skipping.options)
         # Hadoop publishes all finished tasks that it finds under an attempt id, which is normally always 0.
         # With an id of its own, a write cannot pick up what a killed one left behind and so double its rows.
         return writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))

@@ -59,7 +59,10 @@ class Location:
         return [entry.getLen() for entry in self._fs.listStatus(self._path, parts)]
 
     def move_to(self, location: str) -> None:
-        if not self._fs.rename(self._path, getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)):
+        """Move this to a ``location`` at which there is nothing yet."""
+        target = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
             raise OSError(f"could not move {self._path.toString()} to {location}")
 
     def create_folder(self) -> None:
@@ -67,19 +70,31 @@ class Location:
 
     def create_scratch(self, prefix: str) -> str:
         """Create a subfolder with a unique name, which is removed when the application ends."""
-        scratch = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(scratch)
+        scratch = self._new_subfolder(prefix)
         self._fs.deleteOnExit(scratch)
         return scratch.toString()
 
     @contextmanager
     def borrow_scratch(self, prefix: str) -> Iterator[str]:
         """Create a subfolder with a unique name, which is removed when the block ends."""
-        scratch = self.create_scratch(prefix)
+        scratch = self._new_subfolder(prefix)
+        self._fs.deleteOnExit(scratch)
         try:
-            yield scratch
+            yield scratch.toString()
         finally:
-            self._fs.delete(self._path.suffix("/" + scratch.rpartition("/")[2]), True)
+            self._fs.delete(scratch, True)
+
+    @contextmanager
+    def safeguard(self, prefix: str) -> Iterator[str]:
+        """Like ``borrow_scratch``, but if the block fails the subfolder stays, for a later run to recover from."""
+        scratch = self._new_subfolder(prefix)
+        yield scratch.toString()
+        self._fs.delete(scratch, True)
+
+    def _new_subfolder(self, prefix: str):
+        subfolder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(subfolder)
+        return subfolder
 
 
 def shared_folder(spark: SparkSession) -> str:
