@@ -1,13 +1,13 @@
 """Fetching from the web service, on the executors.
 
 A *fetcher* is any picklable ``fetch(url, headers) -> bytes | str``. It signals failure by raising or
-by returning ``None``. It is called from several threads at once.
+by returning ``None``. It is called from several threads at once, and again if it fails (see ``pacing``).
 """
 
 from __future__ import annotations
 
 import datetime
-import math
+import re
 import sys
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -15,21 +15,22 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from waitwatch.operators.joins import lookup_join
 from waitwatch.schemas import FETCHES
+from waitwatch.sources.pacing import Pacer, Retry
 
 # The code below travels with each task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FETCHED, FAILED, NO_URL = "fetched", "failed", "no_url"
 TIMEOUT_SECONDS = 30
-THREADS_PER_TASK = 4
 # A task holds the bodies of this many responses before it hands them on.
 RESPONSES_PER_BATCH = 256
+_HOST = re.compile(r"(?:[^:/?#]*://(?:[^/?#]*@)?(\[[^]]*]|[^:/?#]*))?")
 
 Fetcher = Callable[..., bytes | str | None]
 
@@ -57,59 +58,87 @@ class Service:
     ``context`` has at most one row per ``api_url``. Its other columns reach the fetcher as keyword
     arguments, by a join, so it may be of any size.
 
-    Options are fetched and landed in ``least_waves`` equal waves, or in more if these would exceed
-    ``options_per_wave``.
+    No host gets more than ``rate`` requests a second from all tasks together, retries included. Options are fetched
+    and landed in waves of ``options_per_connection`` for each connection, which is the most that a stop can lose.
     """
 
     referer: str
     fetcher: Fetcher = http_get
     connections: int | None = None
     context: DataFrame | None = None
-    options_per_wave: int = 1_000_000
-    least_waves: int = 3
+    retry: Retry = Retry()
+    rate: float | None = None
+    options_per_connection: int = 500
+
+    def __post_init__(self) -> None:
+        if self.rate is not None and self.rate <= 0:
+            raise ValueError("the rate must be positive")
+
+    @classmethod
+    def recorded(cls, referer: str, answers: DataFrame, connections: int | None = None) -> Service:
+        """A stand-in that answers from ``plans.capture.recorded_answers``. Asking it twice would change nothing."""
+        return cls(referer, replay, connections, answers, Retry(attempts=1), options_per_connection=100_000)
 
     def requests(self, options: DataFrame) -> DataFrame:
-        """Each option's id and URL, with the context of that URL."""
-        requests = options.select("option_id", "api_url")
-        return requests if self.context is None else lookup_join(requests, self.context, ["api_url"], "left")
+        """Rows with an ``api_url``, each with the context of that URL."""
+        return options if self.context is None else lookup_join(options, self.context, ["api_url"], "left")
+
+    def threads_per_task(self, spark: SparkSession) -> list[int]:
+        """The connections, dealt over as many tasks as can run at once."""
+        cores = spark.sparkContext.defaultParallelism
+        connections = self.connections or cores
+        return [len(range(task, connections, cores)) for task in range(min(connections, cores))]
+
+    def wave_size(self, spark: SparkSession) -> int:
+        return sum(self.threads_per_task(spark)) * self.options_per_connection
+
 
-    def wave_size(self, requests: int) -> int:
-        return max(1, min(self.options_per_wave, math.ceil(requests / self.least_waves)))
+def host_of(url: str) -> str:
+    """A URL's host in lower case, without user or port. It is empty for all that are malformed."""
+    return (_HOST.match(url)[1] or "").lower()
 
 
-def _fetch_one(fetcher: Fetcher, url: str | None, headers: Mapping[str, str], context: Mapping) -> dict:
+def _fetch_one(fetcher: Fetcher, pacer: Pacer, url: str | None, headers: Mapping[str, str], context: Mapping) -> dict:
+    """Whatever goes wrong with one option is recorded on its row; the others are still worth having."""
     if url is None:
-        return {"status": NO_URL}
-    try:
+        return {"status": NO_URL, "attempts": 0}
+
+    def request() -> str:
         answer = fetcher(url, dict(headers), **context)
         if answer is None:
-            return {"status": FAILED, "error": "no answer"}
-        return {"status": FETCHED, "body": (answer.encode() if isinstance(answer, str) else answer).decode()}
-    except Exception as error:
-        # Whatever goes wrong with one option is recorded on its row; the others are still worth having.
-        return {"status": FAILED, "error": f"{type(error).__name__}: {error}"}
+            raise ConnectionError("no answer")
+        return (answer.encode() if isinstance(answer, str) else answer).decode()
+
+    outcome = pacer.call(host_of(url), request)
+    if (error := outcome.error) is not None:
+        return {"status": FAILED, "error": f"{type(error).__name__}: {error}", "attempts": outcome.attempts}
+    return {"status": FETCHED, "body": outcome.answer, "attempts": outcome.attempts}
 
 
 def fetch_responses(requests: DataFrame, run_date: datetime.date, service: Service) -> DataFrame:
-    """One row of ``FETCHES`` for each of ``Service.requests``, which must have been given a ``seq``.
+    """One row of ``FETCHES`` for each of ``Service.requests``, which have a ``seq``, ``option_id`` and ``api_url``.
 
-    A body that is not valid UTF-8 counts as a failed fetch. Every evaluation of the result fetches again, and so
-    does a retried task: land it before using it.
+    A body that is not valid UTF-8 counts as a failed fetch. Options are dealt by their id, so a host that serves
+    most of them is shared by all tasks. Every evaluation of the result fetches again, and so does a retried task:
+    land it before using it.
     """
-    fetcher, headers, schema = service.fetcher, {"Referer": service.referer}, to_arrow_schema(FETCHES)
-    connections = service.connections or requests.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(connections / THREADS_PER_TASK)
-
-    def respond(seq: int, option_id: int, api_url: str | None, **context) -> dict:
-        outcome = _fetch_one(fetcher, api_url, headers, context)
-        now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-        return {"seq": seq, "option_id": option_id, "rundate": run_date, "fetched_at": now, **outcome}
+    fetcher, retry, rate = service.fetcher, service.retry, service.rate
+    headers, schema = {"Referer": service.referer}, to_arrow_schema(FETCHES)
+    threads = service.threads_per_task(requests.sparkSession)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(connections // tasks) as pool:
+        task = TaskContext.get().partitionId()
+        pacer = Pacer(retry, rate, task, len(threads))
+
+        def respond(seq: int, option_id: int, api_url: str | None, **context) -> dict:
+            outcome = _fetch_one(fetcher, pacer, api_url, headers, context)
+            now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+            return {"seq": seq, "option_id": option_id, "rundate": run_date, "fetched_at": now, **outcome}
+
+        with ThreadPoolExecutor(threads[task]) as pool:
             for batch in batches:
                 for start in range(0, len(batch), RESPONSES_PER_BATCH):
                     some = batch.slice(start, RESPONSES_PER_BATCH).to_pylist()
                     yield pa.RecordBatch.from_pylist(list(pool.map(lambda request: respond(**request), some)), schema)
 
-    return requests.repartition(tasks, "option_id").mapInArrow(fetch_batches, FETCHES)
+    return requests.repartition(len(threads), "option_id").mapInArrow(fetch_batches, FETCHES)
