@@ -14,6 +14,7 @@ from waitwatch import schemas
 from waitwatch.jobs import collect as jobs
 from waitwatch.jobs.collect import RunCount
 from waitwatch.sources import service
+from waitwatch.sources.pacing import Retry
 from waitwatch.sources.stores import history_table, rejects_table, responses_table
 from waitwatch.sources.table import Table
 from waitwatch.streaming.collect import collect_incrementally
@@ -24,7 +25,11 @@ REFERER = "https://times.example/"
 
 def answering(answers):
     """A service that gives ``answers`` by URL, fails on any other URL, and insists on the referer."""
-    return service.Service(REFERER, lambda url, headers: answers[url] if headers == {"Referer": REFERER} else None)
+
+    def fetch(url, headers):
+        return answers[url] if headers == {"Referer": REFERER} else None
+
+    return service.Service(REFERER, fetch, retry=Retry(first_wait=0))
 
 
 @pytest.fixture
@@ -57,7 +62,7 @@ def test_a_restart_fetches_only_what_is_missing_and_lands_no_option_twice(spark,
 
 def test_a_stop_keeps_the_waves_that_have_landed(spark, catalog, tmp_path, monkeypatch):
     def ingest(answer):
-        in_waves = service.Service(REFERER, lambda url, headers: answer)
+        in_waves = service.Service(REFERER, lambda url, headers: answer, connections=1, options_per_connection=2)
         return jobs.ingest_payloads(spark, MAY_1, in_waves, catalog, str(tmp_path / "responses"))
 
     def land_then_stop(table, rows, append=Table.append, **options):
@@ -122,6 +127,14 @@ def test_replaying_what_a_daily_run_landed_changes_nothing(spark, catalog, tmp_p
     assert dicts(history.read().orderBy("id")) == before
 
 
+def test_a_run_is_counted_without_a_job_of_its_own(spark, catalog, tmp_path, monkeypatch):
+    payloads = write(tmp_path / "payloads", schemas.PAYLOADS, [landed(1, 1), landed(2, 2, MAY_2, body=body(1))])
+    for action in ("collect", "count"):
+        monkeypatch.setattr(type(spark.range(0)), action, None)
+    counts = jobs.collect_landed(spark, catalog, str(tmp_path / "history"), payloads)
+    assert counts == [RunCount(MAY_1, "api", 1, 1), RunCount(MAY_2, "api", 1, 0)]
+
+
 def test_a_log_without_a_seq_fails_before_any_write(spark, catalog, tmp_path):
     payloads = write(tmp_path / "payloads", schemas.PAYLOADS, [landed(None, 1, body=body(1))])
     with pytest.raises(Exception, match="a landed row has no seq"):
@@ -145,9 +158,9 @@ def test_every_order_of_arrival_gives_the_row_that_one_call_gives(spark, tmp_pat
         ]
         landing = write(tmp_path / "landed" / f"{turn}.parquet", schemas.PAYLOADS, payloads)
         if turn == 1:
-            jobs.collect_landed(spark, catalog, history.location, landing)
+            jobs.collect_landed(spark, catalog, history.location, landing, log="landed")
         else:
-            collect_incrementally(spark, catalog, landing, history.location, str(tmp_path / f"state-{turn}"))
+            collect_incrementally(spark, catalog, landing, history.location, f"{tmp_path}/state-{turn}", log="landed")
         pages_location = write(tmp_path / f"pages-{turn}", schemas.RESULT_PAGES, pages)
         jobs.collect_landed(spark, catalog, history.location, pages_location=pages_location)
     assert times(history) == [5.0] * 6 + [9.0] * 6

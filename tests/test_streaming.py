@@ -88,9 +88,7 @@ def test_collection(spark, odd_dir, rough_ride, tmp_path):
     rough_ride(
         lambda payloads, state: collect_incrementally(spark, catalog, payloads, history.location, state), "api_payloads"
     )
-    assert_matches_sql(
-        history.read().drop("written_at", "source", "seq", "runner_up"), equivalent_sql("incremental_collect"), odd_dir
-    )
+    assert_matches_sql(history.read().drop(*schemas.BOOKKEEPING), equivalent_sql("incremental_collect"), odd_dir)
 
 
 def test_a_backlog_can_be_taken_in_several_batches(spark, odd_dir, tmp_path):

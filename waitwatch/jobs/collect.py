@@ -4,26 +4,36 @@ from __future__ import annotations
 
 import datetime
 import logging
+import re
 import time
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from waitwatch import schemas
 from waitwatch.operators.keyed import union_shapes, without_keys
+from waitwatch.operators.observed import Tally, observed
 from waitwatch.operators.ordered import number_rows
 from waitwatch.plans import collect as plans
 from waitwatch.plans.catalog import collectable_options
+from waitwatch.plans.precedence import Intent, settled
 from waitwatch.plans.quality import rejects
 from waitwatch.sources.datasets import read_parquet
 from waitwatch.sources.service import FETCHED, Service, fetch_responses
 from waitwatch.sources.stores import history_table, rejects_table, responses_table
-from waitwatch.storage import pin, stage
+from waitwatch.storage import Location, stage
 
 log = logging.getLogger(__name__)
 
+# For each collector, the schema of its logs and how it reads observations from them.
+COLLECTORS = {
+    plans.API: (schemas.PAYLOADS, plans.observations_from_payloads),
+    plans.PAGE: (schemas.RESULT_PAGES, plans.observations_from_pages),
+}
+
 
 @dataclass(frozen=True, order=True)
 class RunCount:
@@ -35,25 +45,77 @@ class RunCount:
     rejects: int
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Rows that were ``landed`` for the collector ``source``, and the name of the ``log`` in which their seq counts."""
+
+    source: str
+    log: str
+    landed: DataFrame
+
+
 def read_options(spark: SparkSession, catalog_location: str) -> DataFrame:
     """The options in a catalog table, or in any Parquet with its columns."""
     return collectable_options(read_parquet(spark, catalog_location, schemas.OPTIONS))
 
 
-def record_observations(
-    spark: SparkSession, observations: DataFrame, history_location: str, rejects_location: str | None = None
+def log_name(spark: SparkSession, location: str) -> str:
+    """The name of the log at ``location``: its full path, which the folder of a single day shares."""
+    return re.sub(r"/\w*rundate=.*", "", Location(spark, location).qualified())
+
+
+def read_delivery(
+    spark: SparkSession, source: str, location: str, run_date: datetime.date | None = None, name: str | None = None
+) -> Delivery:
+    """A collector's log, or its rows for one run date."""
+    schema, _ = COLLECTORS[source]
+    rows = read_parquet(spark, location, schema)
+    if run_date is not None:
+        # A table's folders show up as a column such as `response_rundate`, through which other days are skipped.
+        for column in (column for column in rows.columns if column.endswith("rundate")):
+            rows = rows.where(F.col(column) == run_date)
+    return Delivery(source, name or log_name(spark, location), rows.select(*schema.names))
+
+
+def _run_counts(tally: Tally) -> list[RunCount]:
+    options, rejected = Counter(), Counter()
+    for (is_fresh, day, source, is_reject), rows in tally.counts().items():
+        if is_fresh == "true":
+            run = datetime.date.fromisoformat(day), source
+            options[run] += rows
+            rejected[run] += rows * (is_reject == "true")
+    return sorted(RunCount(*run, options[run], rejected[run]) for run in options)
+
+
+def record(
+    spark: SparkSession,
+    deliveries: Sequence[Delivery],
+    catalog_location: str,
+    history_location: str,
+    rejects_location: str | None = None,
+    intent: Intent = Intent.REPLAY,
+    run_date: datetime.date | None = None,
 ) -> list[RunCount]:
-    """Upsert ``observations`` into the history, and bring the list of rejects up to date for their days.
+    """Upsert the observations of at most one delivery per collector, and bring their days' rejects up to date.
 
-    Every write goes through the precedence of ``plans.settled``. Only the observations that win are counted.
+    Every write goes through ``plans.precedence``. The rows that win are counted on their way into the table, and
+    those that are there already are not written again. Name the ``run_date`` if all rows have the same.
     """
-    history = history_table(spark, history_location)
+    history, options = history_table(spark, history_location), read_options(spark, catalog_location)
     history.ensure()
-    collected = pin(plans.settled(observations, history.read_alongside(observations)))
-    counts = sorted(RunCount(*row) for row in plans.run_counts(collected.where("is_fresh")).collect())
-    history.upsert(collected)
+    if run_date is None:
+        stored = history.read_alongside(union_shapes(*(delivery.landed for delivery in deliveries)))
+    else:
+        stored = history.read([run_date.isoformat()])
+    offers = {
+        delivery.source: COLLECTORS[delivery.source][1](delivery.landed, options).withColumn("log", F.lit(delivery.log))
+        for delivery in deliveries
+    }
+    tally = Tally(settled(offers, stored, intent), "is_fresh", "rundate", "source", plans.is_reject())
+    history.upsert(tally.rows.where("is_changed"))
+    counts = _run_counts(tally)
     if rejects_location is not None:
-        days = {count.rundate.isoformat() for count in counts}
+        days = {day for _, day, *_ in tally.counts()} - {None}
         rejects_table(spark, rejects_location).replace_partitions(days, rejects(history.read(days)))
     for count in counts:
         log.info("%s, %s: %d options, %d rejects", count.rundate, count.source, count.options, count.rejects)
@@ -77,21 +139,23 @@ def ingest_payloads(
     responses = responses_table(spark, responses_location)
     responses.ensure()
     day = [run_date.isoformat()]
-    last_run, last_seq = responses.read(day).agg(F.max("run"), F.max("seq")).first()
+    last_run = last_seq = None
+    if day[0] in responses.partitions():
+        last_run, last_seq = responses.read(day).agg(F.max("run"), F.max("seq")).first()
     run = (last_run or 0) + 1 if refetch or last_run is None else last_run
     answered = responses.read(day).where((F.col("run") == run) & (F.col("status") == FETCHED))
     pending = without_keys(read_options(spark, catalog_location), answered, ["option_id"])
 
     # Counting on from the clock's microseconds keeps the numbers rising across days without reading those.
     first = max((last_seq or 0) + 1, time.time_ns() // 1000)
-    requests = stage(number_rows(service.requests(pending), ["option_id"], "seq", first))
-    count = requests.count()
-    size = service.wave_size(count)
-    for start in range(first, first + count, size):
+    numbered = number_rows(pending.select("option_id", "api_url"), ["option_id"], "seq", first)
+    requests, seen = observed(stage, service.requests(numbered), count=F.count("*"))
+    size = service.wave_size(spark)
+    for start in range(first, first + seen["count"], size):
         wave = requests.where(F.col("seq").between(start, start + size - 1))
         fetched = fetch_responses(wave, run_date, service).withColumn("run", F.lit(run))
         if run == last_run:
-            responses.upsert(pin(fetched))
+            responses.upsert(fetched)
         else:
             responses.append(fetched, regroup=False)
     return plans.latest_landed(responses.read(day))
@@ -122,27 +186,19 @@ def collect_landed(
     pages_location: str | None = None,
     rejects_location: str | None = None,
     run_date: datetime.date | None = None,
+    log: str | None = None,
+    intent: Intent = Intent.REPLAY,
 ) -> list[RunCount]:
     """Record landed JSON responses, result pages or both. Where both cover an option and day, the later fetch wins.
 
     The responses may be those that ``daily_run`` landed. With a ``run_date``, only that day is replayed: the
     options that have something landed for it are overwritten, and all other rows stay as they are.
+
+    Each location is a log of its own, whose ``seq`` is not compared with any other's. Where one log arrives in several
+    places, or has been moved, give all its parts the same name as ``log``.
     """
-    options = read_options(spark, catalog_location)
-
-    def landed(location: str, schema: T.StructType) -> DataFrame:
-        rows = read_parquet(spark, location, schema)
-        if run_date is not None:
-            # A table's folders show up as a column such as `response_rundate`, through which other days are skipped.
-            for name in (name for name in rows.columns if name.endswith("rundate")):
-                rows = rows.where(F.col(name) == run_date)
-        return rows.select(*schema.names)
-
-    sources = []
-    if payloads_location is not None:
-        sources.append(plans.observations_from_payloads(landed(payloads_location, schemas.PAYLOADS), options))
-    if pages_location is not None:
-        sources.append(plans.observations_from_pages(landed(pages_location, schemas.RESULT_PAGES), options))
-    if not sources:
+    locations = {plans.API: payloads_location, plans.PAGE: pages_location}
+    deliveries = [read_delivery(spark, source, at, run_date, log) for source, at in locations.items() if at is not None]
+    if not deliveries:
         raise ValueError("give a location of payloads, of pages or of both")
-    return record_observations(spark, union_shapes(*sources), history_location, rejects_location)
+    return record(spark, deliveries, catalog_location, history_location, rejects_location, intent, run_date)

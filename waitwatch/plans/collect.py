@@ -19,8 +19,8 @@ from waitwatch.functions.labels import observation_id
 from waitwatch.functions.numbers import decimal_from_text, integer_from_text
 from waitwatch.operators.documents import with_json
 from waitwatch.operators.joins import lookup_join
-from waitwatch.operators.keyed import latest_per_key, union_shapes, upsert
-from waitwatch.schemas import COLLECTED, SERIES
+from waitwatch.operators.keyed import latest_per_key, upsert
+from waitwatch.schemas import SERIES
 
 API, PAGE = "api", "page"
 
@@ -138,27 +138,6 @@ def observations_from_pages(pages: DataFrame, options: DataFrame) -> DataFrame:
     return parse_result_texts(with_result_text(with_labels(latest_landed(pages), options)))
 
 
-def settled(collected: DataFrame, stored: DataFrame) -> DataFrame:
-    """The history rows that ``collected`` observations change, and whether each ``is_fresh`` or was stored.
-
-    Each collector offers its row with the highest ``seq``. The one fetched later wins, and the JSON collector
-    wins a tie. The loser is kept as ``runner_up``, so the order in which rows arrive makes no difference.
-    An imported row, which has no collector, gives way to any other.
-    """
-    row = F.struct(*COLLECTED.names)
-    earlier = stored.where(F.col("source").isNotNull()).select("id", F.explode(F.array(row, "runner_up")).alias("row"))
-    contenders = union_shapes(collected.select("id", row.alias("row"), F.lit(True).alias("is_fresh")), earlier)
-
-    def offer(source: str) -> Column:
-        return F.max(F.when(F.col("row.source") == source, F.struct("row.seq", "is_fresh", "row"))).alias(source)
-
-    offers = contenders.groupBy("id").agg(offer(API), offer(PAGE)).where(f"{API}.is_fresh OR {PAGE}.is_fresh")
-    page_wins = F.expr(f"{API} IS NULL OR {PAGE}.row.written_at > {API}.row.written_at")
-    winner, loser = (F.when(page_wins, F.col(one)).otherwise(F.col(other)) for one, other in ((PAGE, API), (API, PAGE)))
-    decided = offers.select(winner.alias("winner"), loser["row"].alias("runner_up"))
-    return decided.select("winner.row.*", "runner_up", "winner.is_fresh")
-
-
 def form_after_collection(observations: DataFrame, payloads: DataFrame, options: DataFrame, form: str) -> DataFrame:
     """One form's rows as they would be after upserting ``payloads``, parsing only that form's responses.
 
@@ -169,10 +148,3 @@ def form_after_collection(observations: DataFrame, payloads: DataFrame, options:
     collected = observations_from_payloads(own_payloads, options.where(of_form))
     landed = with_labels(payloads.select("option_id", "rundate").distinct(), options)
     return upsert(observations.where(of_form), collected, ["id"], displaced=landed.select(observation_id().alias("id")))
-
-
-def run_counts(collected: DataFrame) -> DataFrame:
-    """Options processed and rejects, per run date and collector."""
-    return collected.groupBy("rundate", "source").agg(
-        F.count("*").alias("options"), F.count_if(is_reject()).alias("rejects")
-    )

@@ -13,9 +13,9 @@ from waitwatch.jobs import collect as jobs
 from waitwatch.jobs.cycle import Landing, Tracker, run_cycle
 from waitwatch.plans import capture, landing
 from waitwatch.plans import collect as plans
-from waitwatch.schemas import SERIES
+from waitwatch.schemas import BOOKKEEPING, SERIES
 from waitwatch.sources.datasets import dataset, dataset_location, dataset_locations, datasets
-from waitwatch.sources.service import Service, replay
+from waitwatch.sources.service import Service
 from waitwatch.sources.stores import catalog_table, history_table
 from waitwatch.sources.table import Table
 from waitwatch.storage import new_workspace
@@ -27,8 +27,6 @@ FIRST_RUN_AT = datetime.datetime(2024, 5, 11)
 PERIOD = (datetime.date(2024, 5, 1), datetime.date(2024, 5, 21))
 REFERER = "https://times.agency.example/"
 
-_BOOKKEEPING = ("written_at", "source", "seq", "runner_up")
-
 
 def _new_history(spark: SparkSession) -> Table:
     return history_table(spark, new_workspace(spark, "history"))
@@ -41,7 +39,7 @@ def _history_copy(spark: SparkSession, data_dir: str) -> Table:
 
 
 def _captured_service(spark: SparkSession, data_dir: str) -> Service:
-    return Service(REFERER, replay, context=capture.recorded_answers(dataset(spark, data_dir, "request_log")))
+    return Service.recorded(REFERER, capture.recorded_answers(dataset(spark, data_dir, "request_log")))
 
 
 def _from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +69,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_
         history_location=history.location,
         rejects_location=new_workspace(spark, "rejects"),
     )
-    return history.read().drop(*_BOOKKEEPING)
+    return history.read().drop(*BOOKKEEPING)
 
 
 def collect_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +77,7 @@ def collect_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _new_history(spark)
     catalog, payloads = dataset_locations(data_dir, "form_options", "api_payloads")
     jobs.collect_landed(spark, catalog, history.location, payloads, rejects_location=new_workspace(spark, "rejects"))
-    return history.read().drop(*_BOOKKEEPING)
+    return history.read().drop(*BOOKKEEPING)
 
 
 def collect_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +87,7 @@ def collect_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.collect_landed(
         spark, catalog, history.location, pages_location=pages, rejects_location=new_workspace(spark, "rejects")
     )
-    return history.read().drop(*_BOOKKEEPING, *plans.SOURCE_DATES)
+    return history.read().drop(*BOOKKEEPING, *plans.SOURCE_DATES)
 
 
 def collect_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +95,7 @@ def collect_both_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _new_history(spark)
     catalog, payloads, pages = dataset_locations(data_dir, "form_options", "api_payloads", "result_pages")
     jobs.collect_landed(spark, catalog, history.location, payloads, pages)
-    return history.read().drop("written_at", "seq", "runner_up")
+    return history.read().drop(*(name for name in BOOKKEEPING if name != "source"))
 
 
 def incremental_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +103,7 @@ def incremental_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _history_copy(spark, data_dir)
     catalog, payloads = dataset_locations(data_dir, "form_options", "api_payloads")
     collect_incrementally(spark, catalog, payloads, history.location, new_workspace(spark, "stream"))
-    return history.read().drop(*_BOOKKEEPING)
+    return history.read().drop(*BOOKKEEPING)
 
 
 def idempotent_replay(spark: SparkSession, data_dir: str, run_date: datetime.date = REPLAY_DATE) -> DataFrame:
@@ -114,7 +112,7 @@ def idempotent_replay(spark: SparkSession, data_dir: str, run_date: datetime.dat
     catalog, payloads = dataset_locations(data_dir, "form_options", "api_payloads")
     for _ in range(2):
         jobs.collect_landed(spark, catalog, history.location, payloads, run_date=run_date)
-    return history.read().drop(*_BOOKKEEPING)
+    return history.read().drop(*BOOKKEEPING)
 
 
 def fetched_day_replay(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
@@ -122,11 +120,11 @@ def fetched_day_replay(spark: SparkSession, data_dir: str, run_date: datetime.da
     catalog, responses = dataset_location(data_dir, "form_options"), new_workspace(spark, "responses")
     traffic, lost = dataset(spark, data_dir, "request_log"), _new_history(spark)
     for known in (traffic.where(F.col("requested_at") < dates.zoneless(FIRST_RUN_AT)), traffic):
-        service = Service(REFERER, replay, context=capture.recorded_answers(known))
+        service = Service.recorded(REFERER, capture.recorded_answers(known))
         jobs.daily_run(spark, run_date, service, catalog, responses, lost.location, refetch=True)
     history = _history_copy(spark, data_dir)
     jobs.collect_landed(spark, catalog, history.location, responses, run_date=run_date)
-    return history.read().drop(*_BOOKKEEPING)
+    return history.read().drop(*BOOKKEEPING)
 
 
 def tracker_full_cycle(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
@@ -136,7 +134,7 @@ def tracker_full_cycle(spark: SparkSession, data_dir: str, run_date: datetime.da
     responses, charts = new_workspace(spark, "responses"), new_workspace(spark, "charts")
     tracker = Tracker(catalog.location, responses, _history_copy(spark, data_dir).location, charts)
     logs = Landing(*dataset_locations(data_dir, "option_pages", "request_log", "api_payloads", "result_pages"))
-    return run_cycle(spark, run_date, _captured_service(spark, data_dir), logs, tracker).lines.drop("trace_json")
+    return run_cycle(spark, run_date, _captured_service(spark, data_dir), logs, tracker).lines
 
 
 def replay_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

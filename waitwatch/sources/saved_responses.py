@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwatch.functions.text import utf8_text
-from waitwatch.storage import Location
+from waitwatch.operators.keyed import latest_per_key
+from waitwatch.schemas import PAYLOADS
 
 _NAME = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_(-?[0-9]+)_(-?[0-9]+)\.json\z"
 _NAME_PARTS = {"rundate": (1, "date"), "option_id": (2, "long"), "seq": (3, "long")}
@@ -22,25 +25,37 @@ def _listing(scan: DataFrame) -> DataFrame:
     return DataFrame(uris, spark).select(F.regexp_replace(decoded, "^([^/]+:)///", "$1/").alias("file"))
 
 
-def _contents(spark: SparkSession, location: str) -> DataFrame:
-    """Each ``file`` of a folder with its ``content``, spread over tasks. Hidden files and subfolders are left out."""
-    # Without the recursive lookup, a subfolder named like a partition would hide the folder's own files.
-    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter="[!._]*")
+def _contents(spark: SparkSession, location: str, pattern: str) -> DataFrame:
+    """Each ``file`` below a folder whose name fits a glob ``pattern``, with its ``content``, spread over tasks."""
+    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     filled = scan.selectExpr("path AS file", "content")
     # Spark's DataFrame readers pass over empty files, and an empty response is a response too.
-    empty = _listing(scan).join(filled, "file", "left_anti").withColumn("content", F.lit(b""))
-    depth = Location(spark, location).qualified().rstrip("/").count("/") + 1
-    return filled.union(empty).where(F.regexp_count("file", F.lit("/")) <= depth)
+    return filled.union(_listing(scan).join(filled, "file", "left_anti").withColumn("content", F.lit(b"")))
 
 
-def read_saved_responses(spark: SparkSession, location: str) -> DataFrame:
+def read_saved_responses(spark: SparkSession, location: str, run_date: datetime.date | None = None) -> DataFrame:
     """One row per ``file``, with what its name tells, its ``size_bytes`` and its whole content as ``body``.
 
-    The body is null if it is not UTF-8, and the parts of a name that does not fit are null.
+    The body is null if it is not UTF-8, and the parts of a name that does not fit are null. Subfolders are read too,
+    and hidden files are not. With a ``run_date``, only the files named for that day are.
     """
-    files = _contents(spark, location)
+    files = _contents(spark, location, "[!._]*" if run_date is None else f"{run_date}_*")
     parts = [
         F.regexp_extract("file", _NAME, group).try_cast(kind).alias(name) for name, (group, kind) in _NAME_PARTS.items()
     ]
     size = F.octet_length("content").cast("long")
     return files.select("file", *parts, size.alias("size_bytes"), utf8_text(F.col("content")).alias("body"))
+
+
+def is_named() -> Column:
+    """Whether a file's name tells all that it should."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _NAME_PARTS))
+
+
+def as_payloads(files: DataFrame) -> DataFrame:
+    """The well named ``files`` as a log. Files whose names tell the same are copies, of which the last is taken.
+
+    A file does not tell when it was fetched, so it counts as fetched at the start of its run date.
+    """
+    distinct = latest_per_key(files.where(is_named()), list(_NAME_PARTS), "file")
+    return distinct.withColumn("fetched_at", F.col("rundate").cast("timestamp_ntz")).select(*PAYLOADS.names)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch import schemas
-from waitwatch.jobs.collect import RunCount, read_options, record_observations
-from waitwatch.plans.collect import observations_from_payloads
+from waitwatch.jobs.collect import Delivery, RunCount, log_name, record
+from waitwatch.plans.collect import API
+from waitwatch.plans.precedence import Intent
 from waitwatch.sources.datasets import stream_parquet
 from waitwatch.streaming.batches import drain
 
@@ -19,17 +20,19 @@ def collect_incrementally(
     state_location: str,
     rejects_location: str | None = None,
     files_per_batch: int | None = None,
+    log: str | None = None,
 ) -> list[list[RunCount]]:
     """Record newly landed responses, and return what each batch wrote.
 
-    The history keeps the ``seq`` of every row, so an old response that arrives late never replaces a
-    newer one, and the result does not depend on how files fall into batches.
+    The history keeps the highest ``seq`` of this log for every row, so an old response that arrives late never
+    replaces a newer one, and the result does not depend on how files fall into batches. The log is known by its
+    location, unless ``log`` names it.
     """
-    written = []
+    written, name = [], log or log_name(spark, payloads_location)
+    locations = catalog_location, history_location, rejects_location
 
     def collect(payloads: DataFrame) -> None:
-        observations = observations_from_payloads(payloads, read_options(spark, catalog_location))
-        written.append(record_observations(spark, observations, history_location, rejects_location))
+        written.append(record(spark, [Delivery(API, name, payloads)], *locations, Intent.CATCH_UP))
 
     drain(stream_parquet(spark, payloads_location, schemas.PAYLOADS, files_per_batch), state_location, collect)
     return written
