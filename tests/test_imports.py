@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 
 from pyspark.sql import functions as F
 
-from tests.rows import body, option, write
-from waitwatch.jobs.imports import DumpCount, collect_saved, import_history_dump
-from waitwatch.schemas import OPTIONS
+from tests.rows import MAY_1, NOON, body, dicts, frame, labels, observation, option, write
+from waitwatch.jobs.collect import RunCount
+from waitwatch.jobs.imports import DumpCount, collect_saved, import_catalog_dump, import_history_dump
+from waitwatch.jobs.takeover import Dumps, take_over
+from waitwatch.plans import dashboard
+from waitwatch.schemas import DASHBOARD_REQUESTS, OBSERVATIONS, OPTIONS
 from waitwatch.sources.saved_responses import read_saved_responses
-from waitwatch.sources.stores import history_table, payloads_table, unreadable_table
+from waitwatch.sources.service import Service
+from waitwatch.sources.stores import catalog_table, history_table, payloads_table, unreadable_table
 
 
 def test_a_dump_of_mixed_shapes_is_imported_once_and_bad_lines_are_set_aside(spark, tmp_path):
@@ -26,6 +31,67 @@ def test_a_dump_of_mixed_shapes_is_imported_once_and_bad_lines_are_set_aside(spa
     assert sorted(line for (line,) in unreadable_table(spark, locations[2]).read().collect()) == sorted(bad)
 
 
+def dumped(office, **fields):
+    return json.dumps({"formKey": "F", "categoryKey": " C ", "officeKey": office} | fields)
+
+
+def test_a_catalog_keeps_its_ids_and_urls_and_documents_without_id_or_label_are_set_aside(spark, tmp_path):
+    good = [
+        dumped("é", id="7", gather_date="2024-02-02T09:30:00", api_url="https://a.example/7", _ts=1),
+        dumped("é", id="0012", gather_date="2024-13-13T09:30:00", api_url=""),
+        dumped("", id=40),
+    ]
+    bad = ["{", dumped("A"), dumped(None, id="3"), *(dumped("A", id=one) for one in ("1.5", 1.5, " 2", "9" * 20))]
+    (tmp_path / "dump").write_text("\n".join([*good, *bad, good[0]]))
+    locations = [str(tmp_path / name) for name in ("dump", "catalog", "unreadable")]
+    for _ in range(2):
+        assert import_catalog_dump(spark, *locations) == DumpCount(read=11, imported=3, set_aside=7)
+    assert sorted(catalog_table(spark, locations[1]).read().collect()) == [
+        (7, "F", " C ", "é", datetime.datetime(2024, 2, 2, 9, 30), "https://a.example/7"),
+        (12, "F", " C ", "é", None, ""),
+        (40, "F", " C ", "", None, None),
+    ]
+    assert sorted(line for (line,) in unreadable_table(spark, locations[2]).read().collect()) == sorted(bad)
+
+
+def test_a_tracker_that_was_taken_over_runs_its_next_day(spark, tmp_path):
+    urls = {1: ("goes on", "2"), 2: ("goes on", "3"), 3: ("new", "4"), 4: ("no url", None)}
+    stored = [("202404300001", "goes on"), ("202404290004", "no url"), ("202404300009", "closed")]
+    stored += [("202405010003", "overwritten")]
+    options = [dumped(office, id=str(number), api_url=url) for number, (office, url) in urls.items()]
+    rows = [dumped(office, id=key, rundate=f"2024-{key[4:6]}-{key[6:8]}", time_val=1) for key, office in stored]
+    (tmp_path / "options").write_text("\n".join([*options, "cut off"]))
+    (tmp_path / "rows").write_text("\n".join(rows))
+    dumps = Dumps(*(str(tmp_path / name) for name in ("options", "rows", "unreadable")))
+    service = Service("https://times.example/", lambda url, headers: body(int(url)))
+    tables = [str(tmp_path / name) for name in ("catalog", "responses", "history")]
+    for _ in range(2):
+        report = take_over(spark, MAY_1, service, dumps, *tables)
+        assert (report.catalog, report.history) == (DumpCount(5, 4, 1), DumpCount(4, 4, 0))
+        assert report.fetched == [RunCount(MAY_1, "api", options=4, rejects=1)]
+        assert sorted(row[2:] for row in report.series.collect()) == [
+            ("closed", 0, 1, datetime.date(2024, 4, 30), None, None, "ended"),
+            ("goes on", 2, 1, datetime.date(2024, 4, 30), 3.0, "Months", "continued"),
+            ("new", 1, 0, None, 4.0, "Months", "started"),
+            ("no url", 1, 1, datetime.date(2024, 4, 29), None, None, "rejected"),
+        ]
+
+
+def test_on_an_imported_history_a_request_is_empty_just_when_its_chart_is(spark):
+    later = NOON + datetime.timedelta(days=1)
+    writes = [("imported", None), ("both", None), ("both", later), ("too late", later)]
+    rows = [observation(MAY_1, number, 1.0, **labels(form), written_at=at) for number, (form, at) in enumerate(writes)]
+    asking = {"requested_at": NOON, "route": "/results"}
+    asked = [asking | {"request_id": number, "form_names": form} for number, form in enumerate(dict(writes))]
+    history, requests = frame(spark, OBSERVATIONS, rows), frame(spark, DASHBOARD_REQUESTS, asked)
+    empty = dashboard.empty_answers(requests, history, frame(spark, OPTIONS, []))
+    assert empty.select("request_id", "reason").collect() == [(2, "no_rows_yet")]
+    drawn = dashboard.requested_lines(dashboard.history_requests(requests), history)
+    assert sorted(row.request_id for row in drawn.collect()) == [0, 1]
+    seen = dicts(dashboard.visible_history(requests, history).orderBy("request_id"))
+    assert [(row["visible_rows"], row["visible_series"]) for row in seen] == [(1, 1), (1, 1), (0, 0)]
+
+
 def test_every_saved_file_has_an_outcome_and_lands_once(spark, tmp_path):
     saved = {
         "2024-05-01_1_1.json": (body(1).encode(), "superseded"),
@@ -50,10 +116,10 @@ def test_every_saved_file_has_an_outcome_and_lands_once(spark, tmp_path):
 
 def test_small_saved_files_are_each_read_once_and_by_several_tasks(spark, tmp_path):
     saved = {f"2024-05-01_1_{seq}.json": "x" * (seq % 5) for seq in range(200)}
-    saved |= {"a b+c%20#.json": "x", "empty b+c%20#.json": ""}
+    saved |= {"a b+c%20#.json": "x", "empty b+c%20#.json": "", "year=2023/old.json": "x"}
     folder = tmp_path / "saved 100%"
     (folder / "year=2023").mkdir(parents=True)
-    for name, content in (saved | dict.fromkeys(["year=2023/old.json", ".hidden", "_metadata"], "x")).items():
+    for name, content in (saved | dict.fromkeys([".hidden", "_metadata"], "x")).items():
         (folder / name).write_text(content)
     rows = read_saved_responses(spark, str(folder)).withColumn("task", F.spark_partition_id()).collect()
     expected = [(f"file:{folder}/{name}", len(content), content) for name, content in saved.items()]

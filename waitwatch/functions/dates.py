@@ -21,6 +21,7 @@ _YEAR = "((?!0000)[0-9]{4})"
 _DAY = "([0-9]{1,2})"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _ISO_DATE = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
+_TIME_STAMP = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}[T ]{_CLOCK}(?:\.[0-9]{{1,9}})?\z"
 _LONG_DATE = rf"\A([A-Za-z]+) {_DAY}, {_YEAR}\z"
 _ORDER_DATE = rf"\A(?:{'|'.join(WEEKDAYS)}) +([A-Za-z]+) +{_DAY} +{_CLOCK} +{_YEAR}\z"
 
@@ -54,6 +55,11 @@ def time_stamp(moment: Column) -> Column:
     return F.translate(F.substring_index(moment.cast("string"), ".", 1), " ", "T")
 
 
+def stamped_time(text: Column) -> Column:
+    """A real time written as ``2024-02-02T09:30:00``, perhaps with a space or with fractions; anything else is null."""
+    return F.when(text.rlike(_TIME_STAMP), text.try_cast("timestamp_ntz"))
+
+
 def zoneless(moment: datetime.datetime) -> Column:
     """A literal that keeps the wall-clock reading of ``moment``."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

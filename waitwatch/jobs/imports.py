@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwatch.jobs.collect import read_options, record_observations
+from waitwatch.functions.labels import observation_id
+from waitwatch.jobs.collect import Delivery, log_name, read_options, record
 from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import latest_per_key, without_keys
-from waitwatch.plans.collect import is_reject, observations_from_payloads
-from waitwatch.plans.dumps import DUMPED, dumped_observations
-from waitwatch.schemas import PAYLOADS
-from waitwatch.sources.saved_responses import read_saved_responses
-from waitwatch.sources.stores import history_table, payloads_table, unreadable_table
+from waitwatch.operators.observed import Tally, observed
+from waitwatch.plans.collect import API, is_reject
+from waitwatch.plans.dumps import dumped_observations, dumped_options
+from waitwatch.plans.precedence import Intent
+from waitwatch.sources.saved_responses import as_payloads, is_named, read_saved_responses
+from waitwatch.sources.stores import catalog_table, history_table, payloads_table, unreadable_table
+from waitwatch.sources.table import Table
 from waitwatch.storage import interim_tables, stage
 
 log = logging.getLogger(__name__)
@@ -28,57 +32,76 @@ class DumpCount:
     set_aside: int
 
 
-def import_history_dump(
-    spark: SparkSession, dump_location: str, history_location: str, unreadable_location: str
+def _import_dump(
+    dump_location: str, parse: Callable[[DataFrame], DataFrame], table: Table, unreadable_location: str
 ) -> DumpCount:
-    """Upsert a dump of JSON documents into the history, and set the unreadable lines aside.
-
-    A dump has no order, so of several documents with one id the greatest is taken.
-    """
-    history = history_table(spark, history_location)
-    history.ensure()
+    """A dump has no order, so of several documents with one key the greatest is taken."""
+    spark, readable = table.spark, F.col("readable")
+    table.ensure()
     lines = spark.read.text(dump_location).select(F.col("value").alias("line")).where(F.trim("line") != "")
-    readable = F.col("readable")
     with interim_tables(spark) as keep:
-        documents = keep(dumped_observations(lines).withColumn("line", F.when(~readable, F.col("line"))))
-        rows = keep(latest_per_key(documents.where(readable).select(*DUMPED), ["id"], F.struct(*DUMPED)))
-        read, set_aside = documents.agg(F.count("*"), F.count_if(~readable)).first()
-        if set_aside:
+        parsed = parse(lines).withColumn("line", F.when(~readable, F.col("line")))
+        documents, seen = observed(keep, parsed, read=F.count("*"), set_aside=F.count_if(~readable))
+        if seen["set_aside"]:
             unreadable_table(spark, unreadable_location).upsert(documents.where(~readable).select("line").distinct())
-        history.upsert(rows)
-        count = DumpCount(read, rows.count(), set_aside)
+        rows = documents.where(readable).drop("line", "readable")
+        tally = Tally(latest_per_key(rows, table.key, F.struct(*rows.columns)))
+        table.upsert(tally.rows)
+    count = DumpCount(imported=tally.counts().total(), **seen)
     log.info("read %d documents, imported %d and set %d aside", count.read, count.imported, count.set_aside)
     return count
 
 
+def import_history_dump(
+    spark: SparkSession, dump_location: str, history_location: str, unreadable_location: str
+) -> DumpCount:
+    """Upsert a dump of observations, one JSON document per line, into the history. Unreadable lines are set aside."""
+    return _import_dump(dump_location, dumped_observations, history_table(spark, history_location), unreadable_location)
+
+
+def import_catalog_dump(
+    spark: SparkSession, dump_location: str, catalog_location: str, unreadable_location: str, buckets: int | None = None
+) -> DumpCount:
+    """Like ``import_history_dump``, for options. They keep their ids, so that the history's ids go on to fit them."""
+    catalog = catalog_table(spark, catalog_location, buckets)
+    return _import_dump(dump_location, dumped_options, catalog, unreadable_location)
+
+
 def collect_saved(
-    spark: SparkSession, saved_location: str, catalog_location: str, payloads_location: str, history_location: str
+    spark: SparkSession,
+    saved_location: str,
+    catalog_location: str,
+    payloads_location: str,
+    history_location: str,
+    rejects_location: str | None = None,
 ) -> DataFrame:
     """Land a folder of saved responses as a log of payloads, record them, and return what became of each file.
 
     Its ``outcome`` is ``misnamed``, ``unknown_option``, ``superseded`` by a later response, ``rejected`` or
-    ``recorded``. A file does not tell when it was fetched, so it counts as fetched at the start of its run date.
+    ``recorded``; the last two are read back from the history. The files overwrite what any other log has written.
+    Folders that number their files independently need a ``payloads_location`` each.
     """
-    files = stage(read_saved_responses(spark, saved_location))
-    is_named = F.expr("seq IS NOT NULL AND option_id IS NOT NULL AND rundate IS NOT NULL")
-    saved = files.where(is_named).withColumn("fetched_at", F.col("rundate").cast("timestamp_ntz"))
-    payloads = payloads_table(spark, payloads_location)
-    payloads.append(without_keys(saved.select(*PAYLOADS.names), payloads.read_alongside(saved), ["seq"]))
-
-    options = read_options(spark, catalog_location)
-    observations = stage(observations_from_payloads(payloads.read_alongside(saved), options))
-    record_observations(spark, observations, history_location)
-
-    results = observations.select("seq", "time_val", "time_units", is_reject().alias("rejected"))
-    known = options.select("option_id", F.lit(True).alias("known"))
+    payloads, name = payloads_table(spark, payloads_location), log_name(spark, payloads_location)
+    files = read_saved_responses(spark, saved_location)
+    files, seen = observed(stage, files, days=F.collect_set(payloads.partition_text))
+    payloads.append(without_keys(as_payloads(files), payloads.read(seen["days"]), payloads.key))
+    concerned = files.select("option_id", "rundate").distinct()
+    delivery = Delivery(API, name, lookup_join(payloads.read(seen["days"]), concerned, concerned.columns))
+    record(spark, [delivery], catalog_location, history_location, rejects_location, Intent.REPAIR)
+
+    written = history_table(spark, history_location).read(seen["days"]).where(F.col("log") == name)
+    results = written.select("id", "seq", "time_val", "time_units", is_reject().alias("rejected"))
+    known = read_options(spark, catalog_location).select("option_id", F.lit(True).alias("known"))
     outcome = (
-        F.when(~is_named, "misnamed")
+        F.when(~is_named(), "misnamed")
         .when(F.col("known").isNull(), "unknown_option")
         .when(F.col("rejected").isNull(), "superseded")
         .when(F.col("rejected"), "rejected")
         .otherwise("recorded")
     )
-    judged = lookup_join(files, known, ["option_id"], "left").join(results, "seq", "left")
-    report = judged.select(*files.columns, outcome.alias("outcome"), "time_val", "time_units")
-    log.info("files by outcome: %s", dict(report.groupBy("outcome").count().collect()))
+    identified = lookup_join(files, known, ["option_id"], "left").withColumn("id", observation_id())
+    judged = identified.join(results, ["id", "seq"], "left")
+    tally = Tally(judged.select(*files.columns, outcome.alias("outcome"), "time_val", "time_units"), "outcome")
+    report = stage(tally.rows)
+    log.info("files by outcome: %s", {outcome: count for (outcome,), count in tally.counts().items()})
     return report

@@ -1,33 +1,84 @@
-"""Observations from a dump of another tracker's history: one JSON document per line, of mixed shapes."""
+"""Options and observations from the dumps of another tracker: one JSON document per line, of mixed shapes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.functions.dates import published_date
-from waitwatch.functions.json_values import as_number, as_text, member
+from waitwatch.functions.dates import published_date, stamped_time
+from waitwatch.functions.json_values import as_number, as_text, as_whole, member
 from waitwatch.functions.numbers import UNSIGNED_DECIMAL, finite_or_null
 from waitwatch.operators.documents import with_json_object
-from waitwatch.schemas import OBSERVATIONS, SERIES
+from waitwatch.operators.joins import lookup_join
+from waitwatch.plans.collect import is_reject
+from waitwatch.schemas import OBSERVATIONS, OPTIONS, SERIES
 
 # The columns that a dump holds, and the keys that it spells differently.
 DUMPED = [name for name in OBSERVATIONS.names if name != "written_at"]
-KEY_OF_COLUMN = {"form_key": "formKey", "category_key": "categoryKey", "office_key": "officeKey"}
+KEY_OF_COLUMN = {"form_key": "formKey", "category_key": "categoryKey", "office_key": "officeKey", "option_id": "id"}
 
 _QUOTED_NUMBER = rf"\A-?{UNSIGNED_DECIMAL}(?:[eE][-+]?[0-9]++)?\z"
 
 
+def _members(columns: Sequence[str]) -> dict[str, Column]:
+    return {name: member("document", f"$.{KEY_OF_COLUMN.get(name, name)}") for name in columns}
+
+
+def _readable(*required: str) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*required, *SERIES))).alias("readable")
+
+
 def dumped_observations(lines: DataFrame) -> DataFrame:
     """Each ``line`` with the ``DUMPED`` columns, and whether it is ``readable``: has an id, a date and all labels.
 
     A time may be a number or one in quotes. A value of another type is null, and unknown keys are ignored.
     """
-    values = {name: member("document", f"$.{KEY_OF_COLUMN.get(name, name)}") for name in DUMPED}
+    values = _members(DUMPED)
     columns = {name: as_text(value) for name, value in values.items()}
     quoted = F.when(columns["time_val"].rlike(_QUOTED_NUMBER), columns["time_val"].try_cast("double"))
     columns["time_val"] = finite_or_null(F.coalesce(as_number(values["time_val"]), quoted))
     typed = with_json_object(lines, F.col("line"), "document").withColumns(columns)
     dated = typed.withColumn("rundate", published_date(F.col("rundate")))
-    readable = " AND ".join(f"{name} IS NOT NULL" for name in ("id", "rundate", *SERIES))
-    return dated.select("line", *DUMPED, F.expr(readable).alias("readable"))
+    return dated.select("line", *DUMPED, _readable("id", "rundate"))
+
+
+def dumped_options(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with the catalog's columns, and whether it is ``readable``: has an integer id and all labels.
+
+    The id may be in quotes. The time of gathering is taken as written, and is null if it is no real time.
+    """
+    values = _members(OPTIONS.names)
+    columns = {name: as_text(value) for name, value in values.items()}
+    quoted = F.when(columns["option_id"].rlike(r"\A-?[0-9]++\z"), columns["option_id"].try_cast("long"))
+    columns["option_id"] = F.coalesce(as_whole(values["option_id"]), quoted)
+    typed = with_json_object(lines, F.col("line"), "document").withColumns(columns)
+    dated = typed.withColumn("gather_date", stamped_time(F.col("gather_date")))
+    return dated.select("line", *OPTIONS.names, _readable("option_id"))
+
+
+def series_carried_on(history: DataFrame, options: DataFrame, run_date: datetime.date) -> DataFrame:
+    """Per series of a history that was taken over: its options, the rows that it brought, and its time on ``run_date``.
+
+    Its ``status`` is ``ended`` if that run has no row for it, and ``rejected`` if that row is a reject. Otherwise the
+    series has ``started`` with the run, or has ``continued``. Of several rows of the run, the greatest id counts.
+    """
+    is_new = F.col("source").isNotNull() & (F.col("rundate") == run_date)
+    per_series = history.groupBy(*SERIES).agg(
+        F.count_if(~is_new).alias("kept_rows"),
+        F.max(F.when(~is_new, F.col("rundate"))).alias("last_kept_date"),
+        F.max(F.when(is_new, F.struct("id", "time_val", "time_units", is_reject().alias("is_reject")))).alias("new"),
+    )
+    status = (
+        F.when(F.col("new").isNull(), "ended")
+        .when(F.col("new.is_reject"), "rejected")
+        .when(F.col("kept_rows") == 0, "started")
+        .otherwise("continued")
+    )
+    counted = lookup_join(per_series, options.groupBy(*SERIES).count(), SERIES, "left")
+    option_count = F.zeroifnull("count").alias("option_count")
+    return counted.select(
+        *SERIES, option_count, "kept_rows", "last_kept_date", "new.time_val", "new.time_units", status.alias("status")
+    )
