@@ -1,10 +1,19 @@
-"""The whole cycle against the SQL of its jobs, each applied to what the one before gave."""
+"""The whole cycle against the SQL of its jobs, each applied to what the one before gave, and after stops."""
 
 from __future__ import annotations
 
+import pytest
+
 from tests.compare import assert_same_rows, connect
+from tests.rows import MAY_1
+from waitwatch.jobs import cycle
+from waitwatch.plans.capture import recorded_answers
 from waitwatch.queries import equivalent_sql
 from waitwatch.queries.collection import tracker_full_cycle
+from waitwatch.schemas import BOOKKEEPING
+from waitwatch.sources.datasets import dataset, dataset_locations
+from waitwatch.sources.service import Service
+from waitwatch.sources.stores import catalog_table, history_table
 
 ROW = "id, rundate, form_key, category_key, office_key, time_val"
 
@@ -25,3 +34,24 @@ def test_a_cycle_is_its_jobs_one_after_another(spark, small_dir):
         becomes("observations", step, f"SELECT {ROW} FROM written UNION ALL {kept}")
     expected = tables.sql(equivalent_sql("series_by_key")).fetchall()
     assert_same_rows(tracker_full_cycle(spark, small_dir).collect(), expected)
+
+
+def test_a_cycle_that_stopped_between_any_two_jobs_reruns_to_the_same_tables(spark, odd_dir, tmp_path, monkeypatch):
+    landing = cycle.Landing(*dataset_locations(odd_dir, "option_pages", "request_log", "api_payloads", "result_pages"))
+    service = Service.recorded("https://times.example/", recorded_answers(dataset(spark, odd_dir, "request_log")))
+
+    def run(folder):
+        tracker = cycle.Tracker(*(str(folder / name) for name in ("catalog", "responses", "history", "charts")))
+        lines = cycle.run_cycle(spark, MAY_1, service, landing, tracker).lines
+        history = history_table(spark, tracker.history).read().drop(*BOOKKEEPING)
+        return [rows.collect() for rows in (catalog_table(spark, tracker.catalog).read(), history, lines)]
+
+    def stop(*arguments, **options):
+        raise RuntimeError("power cut")
+
+    for job in ("enrich_urls", "collect_landed", "daily_run", "refresh_history_charts"):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+            patch.setattr(cycle, job, stop)
+            run(tmp_path / "stopped")
+    for found, expected in zip(run(tmp_path / "stopped"), run(tmp_path / "straight")):
+        assert_same_rows(found, expected)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime
 import json
 
 import pytest
@@ -11,8 +12,12 @@ from waitwatch.plans.impact import single_request
 from waitwatch.queries import equivalent_sql
 from waitwatch.queries.dashboard import series_json_export
 from waitwatch.schemas import MONTHLY_EVENTS, OBSERVATIONS
+from waitwatch.sources import charts
 from waitwatch.sources.charts import read_chart
 from waitwatch.sources.datasets import dataset
+from waitwatch.sources.stores import history_table
+
+APRIL_30, MAY_2 = datetime.date(2024, 4, 30), datetime.date(2024, 5, 2)
 
 
 def layout(x_title, y_title):
@@ -63,6 +68,50 @@ def test_rebuilding_one_chart_leaves_the_others_of_its_shard(spark, tmp_path):
     assert sorted((line["form_key"], line["data"][0]["y"]) for line in written) == [("A", [1.0]), (quoted, [2.0])]
 
 
+def exported(location):
+    return sorted(line for file in files(location) if file.suffix == ".txt" for line in file.read_text().splitlines())
+
+
+@pytest.fixture
+def history(spark, tmp_path):
+    """Forms A and B have two points a day on one line, and C has one point on the first of May."""
+    table, values = history_table(spark, str(tmp_path / "history")), [0.1 + 0.2, None, 1e-300, -7.0]
+    rows = [observation(day, n, values[n], **labels("AB"[n // 2])) for day in (APRIL_30, MAY_1) for n in range(4)]
+    table.append(frame(spark, OBSERVATIONS, [*rows, observation(MAY_1, 9, 1.0, **labels("C"))]))
+    return table
+
+
+def test_a_refresh_reads_only_the_changed_days_and_equals_a_full_export(spark, history, tmp_path):
+    location = str(tmp_path / "charts")
+    assert exports.refresh_history_charts(history, location) == {str(APRIL_30), str(MAY_1)}
+    (untouched,) = (file for file in files(location) if b'"form_key":"B"' in file.read_bytes())
+    news = [observation(MAY_2, 0, 2.0, **labels("A")), observation(MAY_1, 9, 3.0, **labels('it\'s "D"'))]
+    history.upsert(frame(spark, OBSERVATIONS, news))
+    exports.export_history_charts(history.read(), str(tmp_path / "full"))
+
+    for file in files(f"{history.location}/rundate={APRIL_30}"):
+        file.write_bytes(b"made-up bytes that no reader accepts")
+    assert exports.refresh_history_charts(history, location) == {str(MAY_1), str(MAY_2)}
+    assert exported(location) == exported(tmp_path / "full")
+    assert untouched.exists() and exports.refresh_history_charts(history, location) == set()
+
+
+def test_a_refresh_makes_up_for_one_that_stopped_and_for_other_writers(spark, history, tmp_path, monkeypatch):
+    location = str(tmp_path / "charts")
+    exports.refresh_history_charts(history, location)
+    history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_2, 0, 2.0, **labels("A"))]))
+    exports.export_history_charts(history.read(), str(tmp_path / "full"))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(charts, "note_sources", None)
+        exports.refresh_history_charts(history, location)
+    assert exports.refresh_history_charts(history, location) == {str(MAY_2)}
+    assert exported(location) == exported(tmp_path / "full")
+
+    exports.export_form_chart(history.read([str(MAY_2)]), "A", location)
+    assert len(exports.refresh_history_charts(history, location)) == 3
+    assert exported(location) == exported(tmp_path / "full")
+
+
 def test_an_export_never_overwrites_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(ValueError, match="it holds notes.txt"):

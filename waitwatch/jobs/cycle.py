@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch.jobs.catalog import enrich_urls, refresh_catalog
 from waitwatch.jobs.collect import RunCount, collect_landed, daily_run
-from waitwatch.jobs.exports import export_history_charts
+from waitwatch.jobs.exports import refresh_history_charts
+from waitwatch.plans.precedence import Intent
+from waitwatch.sources.charts import read_history_lines
 from waitwatch.sources.service import Service
 from waitwatch.sources.stores import history_table
 
@@ -37,11 +39,12 @@ class Tracker:
 
 @dataclass(frozen=True)
 class Cycle:
-    """The options ``added``, what was ``caught_up`` from the logs and ``fetched`` today, and the chart ``lines``."""
+    """The options ``added``, what was ``caught_up`` and ``fetched``, the days ``charted`` anew, and all ``lines``."""
 
     added: int
     caught_up: list[RunCount]
     fetched: list[RunCount]
+    charted: set[str]
     lines: DataFrame
 
 
@@ -50,12 +53,14 @@ def run_cycle(
 ) -> Cycle:
     """Refresh the catalog and its URLs, catch up on the logs, collect ``run_date`` and export the charts.
 
-    Each job can be repeated without effect, so after a stop the cycle is simply run again.
+    Each job can be repeated without effect, so after a stop the cycle is simply run again. What the logs have offered
+    before is not written again, so the charts are refreshed from just the days that have news.
     """
     catalog, history, rejects = tracker.catalog, tracker.history, tracker.rejects
     added = refresh_catalog(spark, landing.option_pages, catalog).added
     enrich_urls(spark, landing.capture, catalog)
-    caught_up = collect_landed(spark, catalog, history, landing.payloads, landing.result_pages, rejects)
+    logs = landing.payloads, landing.result_pages
+    caught_up = collect_landed(spark, catalog, history, *logs, rejects, intent=Intent.CATCH_UP)
     fetched = daily_run(spark, run_date, service, catalog, tracker.responses, history, rejects)
-    lines = export_history_charts(history_table(spark, history).read(), tracker.charts)
-    return Cycle(added, caught_up, fetched, lines)
+    charted = refresh_history_charts(history_table(spark, history), tracker.charts)
+    return Cycle(added, caught_up, fetched, charted, read_history_lines(spark, tracker.charts))

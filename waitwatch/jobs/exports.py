@@ -16,6 +16,7 @@ from waitwatch.sources.datasets import read_parquet
 from waitwatch.sources.json_documents import read_documents, write_documents
 from waitwatch.sources.sql import QueryResult
 from waitwatch.sources.stores import rejects_table
+from waitwatch.sources.table import Table
 from waitwatch.storage import pin, stage
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,32 @@ def export_history_charts(observations: DataFrame, location: str, shards: int =
     return lines.withColumn("trace_json", F.to_json(trace))
 
 
+def refresh_history_charts(history: Table, location: str, shards: int = charts.SHARDS) -> set[str]:
+    """Make an export what ``export_history_charts`` would give, reading only the days that have changed. Returns these.
+
+    The export notes which files of each day it shows, so it does not matter which jobs wrote the history, or whether
+    they stopped. The changed days' points are spliced into the exported lines, and only shards with a changed line are
+    rewritten. The note is written last and splicing twice does no harm, so a stopped refresh is simply run again.
+    """
+    spark, layout = history.spark, charts.HISTORY_LAYOUT
+    history.require()
+    stamps, shown = history.stamps(), charts.noted_sources(spark, location, shards)
+    if stamps and stamps == shown:
+        return set()
+    unchanged = {day for day, stamp in stamps.items() if shown.get(day) == stamp}
+    changed = (stamps.keys() | shown.keys()) - unchanged
+    if unchanged:
+        fresh = dashboard.history_lines(history.read(changed))
+        lines = dashboard.spliced_lines(charts.read_history_lines(spark, location), unchanged, fresh)
+        traces = lines.withColumn("data", F.when(F.size("x") > 0, F.array(charts.trace("name"))))
+        charts.rewrite_changed_shards(traces, "form_key", layout, location, shards)
+    else:
+        export_history_charts(history.read(), location, shards)
+    charts.note_sources(spark, location, stamps, shards)
+    log.info("refreshed the charts from %d of %d days", len(changed), len(changed | unchanged))
+    return changed
+
+
 def _answer(asked: DataFrame, observations: DataFrame, location: str, shards: int) -> DataFrame:
     lines = pin(dashboard.requested_lines(asked, observations))
     traces = lines.withColumn("data", F.array(charts.trace("name")))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.functions.dates import hour_start, month_start
+from waitwatch.functions.dates import hour_start, month_start, zoneless
 from waitwatch.functions.durations import MONTHS
 from waitwatch.functions.labels import CODE_SEPARATOR, form_code, series_label
 from waitwatch.functions.numbers import finite_or_null, is_finite
@@ -62,6 +65,31 @@ def history_lines(observations: DataFrame) -> DataFrame:
     return pieces.groupBy("form_key", "name").agg(*(F.flatten(in_order[axis]).alias(axis) for axis in "xy"))
 
 
+def spliced_lines(shown: DataFrame, unchanged_days: Collection[str], fresh: DataFrame) -> DataFrame:
+    """``history_lines`` from the points that the ``shown`` lines have on some days, and ``fresh`` lines for all others.
+
+    A line ``is_changed`` if that makes a difference to it. One that has lost all its points is still listed.
+    """
+
+    def points(line: str) -> Column:
+        def point(day: Column, place: Column) -> Column:
+            return F.struct(day.alias("x"), place.alias("place"), F.get(f"{line}.y", place).alias("y"))
+
+        return F.coalesce(F.transform(f"{line}.x", point), F.array())
+
+    key, sides = ["form_key", "name"], {"shown": shown, "fresh": fresh}
+    one, other = (lines.select(*key, F.struct("x", "y").alias(side)) for side, lines in sides.items())
+    days = [datetime.date.fromisoformat(day) for day in unchanged_days]
+    merged = F.sort_array(F.concat(F.filter(points("shown"), lambda point: point["x"].isin(days)), points("fresh")))
+    lines = one.join(other, key, "full").withColumn("points", merged).select(*key, "points.x", "points.y", "shown")
+    return lines.withColumn("is_changed", F.expr("NOT struct(x, y) <=> shown")).drop("shown")
+
+
+def first_shown() -> Column:
+    """When a row became visible. Rows from a dump have no write time, and were there before any request."""
+    return F.coalesce("written_at", zoneless(datetime.datetime.min))
+
+
 def history_requests(requests: DataFrame) -> DataFrame:
     """Each request for a form's history once: its ``request_id``, the ``form_key`` asked for and the ``moment``."""
     asked = requests.where(F.col("route") == HISTORY_ROUTE)
@@ -70,8 +98,7 @@ def history_requests(requests: DataFrame) -> DataFrame:
 
 def requested_lines(asked: DataFrame, observations: DataFrame) -> DataFrame:
     """The ``history_lines`` that ``history_requests``, one per form, saw, numbered within each by their first date."""
-    # Rows from a dump have no write time, and were there before any request.
-    seen = lookup_join(observations, asked, ["form_key"]).where("written_at IS NULL OR written_at <= moment")
+    seen = lookup_join(observations, asked, ["form_key"]).where(first_shown() <= F.col("moment"))
     lines = lookup_join(history_lines(seen), asked, ["form_key"]).withColumn("first_date", F.get("x", 0))
     numbered = running_before(lines, ["form_key"], ["first_date", "name"], sums={"earlier": F.lit(1)})
     return numbered.selectExpr("form_key", "name", "request_id", "int(earlier + 1) AS line_no", "x", "y")
@@ -96,7 +123,7 @@ def empty_answers(requests: DataFrame, observations: DataFrame, options: DataFra
     Labels and requested texts are spelled in each of the ways in which they can nearly match, and meet by a join.
     """
     label, first_written = F.col("form_key"), F.min("written_at").alias("first_written")
-    labels = union_shapes(observations.select(label, "written_at"), options.select(label))
+    labels = union_shapes(observations.select(label, first_shown().alias("written_at")), options.select(label))
     labels = labels.groupBy(label).agg(first_written)
     asked = lookup_join(history_requests(requests), labels, ["form_key"], "left")
     empty = asked.where("first_written IS NULL OR first_written > moment")
@@ -133,7 +160,7 @@ def visible_history(requests: DataFrame, observations: DataFrame) -> DataFrame:
     named = asked.where(F.col("form_key").isNotNull())
     busy_hours = named.select("form_key", hour_start(F.col("moment")).alias("hour"), F.lit(True).alias("busy"))
 
-    written_at = F.col("written_at")
+    observations, written_at = observations.withColumn("written_at", first_shown()), F.col("written_at")
     writes = observations.select("form_key", "rundate", written_at, hour_start(written_at).alias("hour"))
     new_rows = (
         lookup_join(writes, busy_hours.distinct(), ["form_key", "hour"], "left")

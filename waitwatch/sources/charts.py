@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.observed import observed
 from waitwatch.schemas import TEXT, WHOLE, record
 from waitwatch.sources.table import Partitioning, Table
+from waitwatch.storage import Location, pin
 
 SHARDS = 16
 
+_HISTORY_CHART = "form_key string, data array<struct<x: array<date>, y: array<double>, name: string>>"
+_SOURCES = record(partition=TEXT, stamp=TEXT, shards=WHOLE)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -58,7 +66,17 @@ def write_charts(charts: DataFrame, key: str, layout: Layout, location: str, sha
     ``shard=<CRC-32 of the key, modulo shards>``, which any client can work out.
     """
     export = _export(charts.sparkSession, location)
-    export.replace_partitions(export.partitions(), _lines(charts, key, layout, shards))
+    stored = export.partitions()
+    _forget_sources(charts.sparkSession, location)
+    export.replace_partitions(stored, _lines(charts, key, layout, shards))
+
+
+def rewrite_changed_shards(charts: DataFrame, key: str, layout: Layout, location: str, shards: int = SHARDS) -> None:
+    """Like ``write_charts``, but only for the shards that have a row which ``is_changed``."""
+    changed = F.collect_set(F.when(F.col("is_changed"), _shard(key, shards)))
+    charts, seen = observed(pin, charts, changed=changed)
+    lines = _lines(charts.where(F.size("data") > 0), key, layout, shards).where(F.col("shard").isin(seen["changed"]))
+    _export(charts.sparkSession, location).replace_partitions([str(shard) for shard in seen["changed"]], lines)
 
 
 def replace_charts(
@@ -71,6 +89,7 @@ def replace_charts(
         others = lookup_join(stored.withColumn(key, F.get_json_object("line", f"$.{key}")), texts, [key], "left_anti")
         return others.drop(key).unionByName(_lines(charts, key, layout, shards))
 
+    _forget_sources(charts.sparkSession, location)
     _export(charts.sparkSession, location).update(keys.select(_shard(key, shards)), exchanged)
 
 
@@ -78,3 +97,31 @@ def read_chart(spark: SparkSession, location: str, key: str, value: str | int, s
     """The JSON lines of one key, in the column ``line``. Only its shard is read."""
     lines = _export(spark, location).read([str(zlib.crc32(str(value).encode()) % shards)])
     return lines.where(F.get_json_object("line", f"$.{key}") == str(value)).select("line")
+
+
+def read_history_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The ``form_key``, ``name``, ``x`` and ``y`` of every line in an export of history charts."""
+    charts = _export(spark, location).read().select(F.inline(F.array(F.from_json("line", _HISTORY_CHART))))
+    return charts.select("form_key", F.inline("data")).select("form_key", "name", "x", "y")
+
+
+def note_sources(spark: SparkSession, location: str, stamps: Mapping[str, str], shards: int = SHARDS) -> None:
+    """Record beside an export the ``Table.stamps`` of the history that it now shows."""
+    rows = [{"partition": partition, "stamp": stamp, "shards": shards} for partition, stamp in stamps.items()]
+    sources = spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(_SOURCES)), _SOURCES)
+    sources.coalesce(1).write.parquet(f"{location}/_sources/stamps", "overwrite")
+
+
+def noted_sources(spark: SparkSession, location: str, shards: int = SHARDS) -> dict[str, str]:
+    """What ``note_sources`` has recorded for this number of shards. Only for writers to call."""
+    _export(spark, location).recover()
+    if not Location(spark, f"{location}/_sources/stamps").exists():
+        return {}
+    sources = spark.read.schema(_SOURCES).parquet(f"{location}/_sources/stamps").where(F.col("shards") == shards)
+    return dict(sources.drop("shards").collect())
+
+
+def _forget_sources(spark: SparkSession, location: str) -> None:
+    """Before an export is written from rows of unknown origin, make sure that the next refresh trusts none of it."""
+    if Location(spark, f"{location}/_sources").exists():
+        note_sources(spark, location, {})
