@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwatch.operators.keyed import latest_per_key, without_keys
+from waitwatch.jobs.journal import Journal
+from waitwatch.operators.keyed import latest_per_key
+from waitwatch.operators.observed import Tally, observed
 from waitwatch.plans import live_orders
 from waitwatch.plans import order_requests as plans
-from waitwatch.plans.orders import account_orders, flat_documents, is_expired, parsed_documents
+from waitwatch.plans import orders as documents
 from waitwatch.schemas import ORDER_KEY, ORDER_REQUESTS
-from waitwatch.sources.stores import outcomes_table, quarantine_table, snapshots_table
+from waitwatch.sources.stores import quarantine_table
 from waitwatch.sources.table import Table
 from waitwatch.storage import pin, stage
 
@@ -48,61 +50,77 @@ def _split_by_presence(requests: DataFrame, orders: Table) -> tuple[DataFrame, D
     """The distinct requests whose document is stored, and those whose document is missing."""
     orders.require()
     orders.recover()
-    located = pin(plans.located(requests.drop("doc").distinct(), orders.read_alongside(requests)))
-    missing = located.where(~F.col("found")).drop("found", "stale")
-    log.info("%d requests name a missing document", missing.count())
-    return located.where("found"), missing
+    located = plans.located(requests.drop("doc").distinct(), orders.read_alongside(requests))
+    located, seen = observed(pin, located, missing=F.count_if(~F.col("found")))
+    log.info("%d requests name a missing document", seen["missing"])
+    return located.where("found"), located.where("NOT found").drop("found", "stale")
 
 
 def read_orders(orders: Table, account: str, order_id: str | None = None) -> DataFrame:
-    """All documents of an account, or just the one with this id. Only the account's bucket is opened."""
+    """All documents of an account, or just the one with this id. Only the account's bucket is opened.
+
+    For one id, the Bloom filters of the bucket's files rule out nearly all row groups that do not hold it.
+    """
     orders.require()
     key = orders.spark.range(1, numPartitions=1).select(F.lit(account).alias("partition_key"))
-    found = account_orders(orders.read_alongside(key), account)
+    found = documents.account_orders(orders.read_alongside(key), account)
     return found if order_id is None else found.where(F.col("id") == order_id)
 
 
+def look_up_orders(orders: Table, keys: DataFrame) -> DataFrame:
+    """Each row of ``keys`` with its whole document, and whether that was ``found``. Few keys read few row groups."""
+    orders.require()
+    return documents.look_up(keys, orders.read_keys(keys.select(*ORDER_KEY).distinct()))
+
+
 def apply_requests(orders: Table, requests: DataFrame, journal_location: str, expiring: bool = False) -> dict[str, int]:
     """Apply the requests that the journal has not seen, and count them by outcome.
 
     The store and the journal's outcomes end up as if all requests so far had come in ``seq`` order, however they
-    were delivered. To that end each key with a new request is replayed from a snapshot of its document. If a
-    document has expired or another job has changed it, that counts as coming after the requests answered so far.
+    were delivered. To that end each key with a new request is replayed from a snapshot of its document, which
+    ``journal.compact_journal`` moves up from time to time. If a document has expired or another job has changed it,
+    that counts as coming after the requests answered so far.
     With ``expiring``, a document whose time to live has run out by a request's time is removed just before it.
 
     Snapshots are written first, then the store, then the outcomes. A replay never starts from what a stopped
     run may have left in the store, so running again is safe at any point.
     """
-    journal = outcomes_table(orders.spark, journal_location, orders.partitioning.buckets)
-    snapshots = snapshots_table(orders.spark, journal_location, orders.partitioning.buckets)
+    journal = Journal.at(orders.spark, journal_location, orders.partitioning.buckets)
     orders.ensure()
-    journal.ensure()
-    journaled = journal.read_alongside(requests)
-    new = plans.with_validity(without_keys(requests.select(*ORDER_REQUESTS.names), journaled, ["seq"]).distinct())
-    timeline = stage(plans.with_history(new, journaled))
-    stored = orders.read_alongside(timeline)
-    snapshots.append(plans.new_snapshots(timeline, snapshots.read_alongside(timeline), stored))
-
-    overriding = snapshots.read_alongside(timeline).where("overrides")
+    journal.outcomes.ensure()
+    journal.recover()
+    opened = journal.buckets_of(requests)
+    new = plans.with_validity(journal.admit(requests.select(*ORDER_REQUESTS.names), opened))
+    timeline, touched = observed(
+        stage,
+        plans.with_history(new, journal.unfolded(opened)),
+        in_store=F.collect_set(orders.partition_text),
+        in_journal=F.collect_set(journal.snapshots.partition_text),
+    )
+    if not touched["in_journal"]:
+        return {}
+    stored = orders.read(touched["in_store"])
+    journal.snapshots.append(plans.new_snapshots(timeline, journal.starting_points(touched["in_journal"]), stored))
+
+    overriding = journal.starting_points(touched["in_journal"]).where("overrides")
     overriding = overriding.join(timeline.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
-    if expiring:
-        answered = live_orders.outcomes_with_expiry(timeline, overriding)
-    else:
-        answered = stage(plans.outcomes(timeline, overriding))
+    answer = live_orders.outcomes_with_expiry if expiring else plans.outcomes
+    tally = Tally(answer(timeline, overriding), "outcome", "earlier_outcome")
+    answered = stage(tally.rows)
     bases = latest_per_key(overriding, ORDER_KEY, "answered")
     effects = pin(plans.net_effects(answered, bases))
-    orders.upsert(pin(plans.resulting_orders(bases.where("found"), effects, answered)), displaced=effects)
+    orders.upsert(plans.resulting_orders(bases.where("found"), effects, answered), displaced=effects)
 
-    counts = dict(answered.where(F.col("earlier_outcome").isNull()).groupBy("outcome").count().collect())
-    journal.upsert(answered.where("NOT outcome <=> earlier_outcome"))
+    journal.outcomes.upsert(answered.where("NOT outcome <=> earlier_outcome"))
+    counts = {outcome: count for (outcome, earlier), count in tally.counts().items() if earlier is None}
     log.info("requests by outcome: %s", counts)
     return counts
 
 
 def journaled_reads(spark: SparkSession, journal_location: str) -> DataFrame:
-    """What each read in a journal saw, given all the requests that have arrived so far."""
-    snapshots = snapshots_table(spark, journal_location).read().where("overrides")
-    return live_orders.read_answers(outcomes_table(spark, journal_location).read(), snapshots)
+    """What each read in a journal saw, folded or not, given all the requests that have arrived so far."""
+    journal = Journal.at(spark, journal_location)
+    return live_orders.read_answers(journal.all_answered(), journal.snapshots.read().where("overrides"))
 
 
 def create_orders(orders: Table, requests: DataFrame) -> DataFrame:
@@ -116,8 +134,9 @@ def create_orders(orders: Table, requests: DataFrame) -> DataFrame:
 def put_orders(orders: Table, requests: DataFrame, quarantine_location: str) -> None:
     """Store the last valid ``put`` of each key, replacing any older document whole, and set invalid puts aside."""
     orders.ensure()
-    puts = pin(plans.with_validity(plans.of_kind(requests, plans.PUT)))
-    orders.upsert(pin(plans.last_puts(puts.where("valid"), orders.read_alongside(puts))))
+    puts = plans.with_validity(plans.of_kind(requests, plans.PUT))
+    puts, seen = observed(pin, puts, buckets=F.collect_set(orders.partition_text))
+    orders.upsert(plans.last_puts(puts.where("valid"), orders.read(seen["buckets"])))
     _quarantine(puts.where(~F.col("valid")).distinct(), quarantine_location)
 
 
@@ -141,18 +160,20 @@ def delete_orders(orders: Table, requests: DataFrame) -> DataFrame:
 
 
 def expire_orders(orders: Table, clock: datetime.datetime) -> Retention:
-    """Remove the documents whose time to live has run out at ``clock``. Buckets without any are not rewritten."""
+    """Remove the documents whose time to live has run out at ``clock``.
+
+    Files know their earliest expiry, so only those with an expired document are read and rewritten. The documents
+    that stay are counted from the files' footers.
+    """
     orders.require()
-    orders.recover()
-    expired = is_expired(clock)
-    retention = Retention(*orders.read().agg(F.count_if(~expired), F.count_if(expired)).first())
-    orders.delete_where(expired)
+    removed = orders.delete_where(documents.may_have_expired(clock) & documents.is_expired(clock))
+    retention = Retention(orders.read().count(), removed)
     log.info("kept %d documents and removed %d", retention.kept, retention.removed)
     return retention
 
 
 def flatten_documents(requests: DataFrame, quarantine_location: str) -> DataFrame:
     """The requests' JSON orders as typed columns. Documents that are not JSON objects are set aside."""
-    parsed = pin(parsed_documents(requests))
+    parsed = pin(documents.parsed_documents(requests))
     _quarantine(parsed.where(F.col("parsed").isNull()), quarantine_location)
-    return flat_documents(parsed)
+    return documents.flat_documents(parsed)

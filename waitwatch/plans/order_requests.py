@@ -112,6 +112,11 @@ def effect() -> Column:
     return F.when(F.col("outcome") == EXPIRED, DELETE).otherwise(F.col("request_kind"))
 
 
+def change_count() -> dict[str, Column]:
+    """The running sum ``earlier_changes``: how many modifying requests came before, whatever their outcome."""
+    return {"earlier_changes": (F.col("valid") & F.col("request_kind").isin(*MODIFYING)).cast("long")}
+
+
 def with_history(new: DataFrame, answered: DataFrame) -> DataFrame:
     """The ``new`` requests, and the ``answered`` ones for the same keys with their ``earlier_outcome``."""
     related = lookup_join(answered, new.select(*ORDER_KEY).distinct(), ORDER_KEY)
@@ -121,8 +126,9 @@ def with_history(new: DataFrame, answered: DataFrame) -> DataFrame:
 def new_snapshots(timeline: DataFrame, snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     """How the keys of ``with_history`` stand in the store, unless a run that stopped has noted that already.
 
-    A snapshot overrides if the key is new to the journal, or if the store does not hold the version that the
-    journal left there, because the document has expired or another job has changed it.
+    ``snapshots`` are the journal's starting points. A new one overrides if the key is new to the journal, or if the
+    store does not hold the version that the journal left there, because the document has expired or another job has
+    changed it.
     """
 
     def event(seq: str, rank: Column, exists: Column, *version: str) -> Column:
@@ -140,9 +146,11 @@ def new_snapshots(timeline: DataFrame, snapshots: DataFrame, orders: DataFrame)
     )
     noted = snapshots.groupBy(*ORDER_KEY).agg(
         F.max("answered").alias("noted_at"),
+        F.max("request_count").alias("folded"),
         F.max(F.when(F.col("overrides"), event("after_seq", F.col("answered"), F.col("found")))).alias("noted"),
     )
-    due = so_far.join(noted, ORDER_KEY, "left").where(~F.col("noted_at").eqNullSafe(F.col("answered")))
+    counted = so_far.join(noted, ORDER_KEY, "left").withColumn("answered", F.col("answered") + F.zeroifnull("folded"))
+    due = counted.where(~F.col("noted_at").eqNullSafe(F.col("answered")))
     as_left = F.greatest("written", "noted")["version"].eqNullSafe(F.when(F.col("found"), stamp()))
     after_seq = F.greatest("last_seq", "applied_seq", "noted.seq")
     current = look_up(due, orders).withColumns(
@@ -170,7 +178,7 @@ def outcomes(requests: DataFrame, snapshots: DataFrame, expires: Column | None =
         union_shapes(requests, marks),
         ORDER_KEY,
         ["seq", "answered"],
-        sums={"earlier_changes": (valid & kind.isin(*MODIFYING)).cast("long")},
+        sums=change_count(),
         maxima={"state": F.when(leaves.isNotNull(), F.struct("seq", "answered", leaves.alias("exists")))},
     )
     expired = F.coalesce(F.col("state.exists") & expires, F.lit(False))
