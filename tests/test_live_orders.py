@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
 import json
+import math
 import random
 
 from tests.rows import NOON, frame, order, request
+from waitwatch.jobs.journal import compact_journal
 from waitwatch.jobs.orders import apply_requests, journaled_reads
+from waitwatch.operators import graph
 from waitwatch.schemas import ORDER_REQUESTS, ORDERS
 from waitwatch.sources.stores import order_table
+from waitwatch.storage import stage
 
 TTLS = [None, -1, 0, 37 * 60, 37 * 60 + 1, 20_000, 2**63 - 1]
 STORED = [order("acct", f"ord-{number}", ttl=ttl, written_at=NOON) for number, ttl in enumerate(TTLS)]
@@ -32,6 +37,12 @@ def walk(log):
     return seen, {key: version[:2] for key, version in store.items()}
 
 
+def served(orders, journal):
+    reads = journaled_reads(orders.spark, journal).collect()
+    documents = {row.id: (row.subtotal, row.written_at) for row in orders.read().collect()}
+    return {row.seq: (row.found, row.subtotal, row.written_at) for row in reads}, documents
+
+
 def test_late_deliveries_give_the_reads_and_the_store_of_a_walk_in_order(spark, tmp_path):
     chance, kinds = random.Random(0), ["put", "delete", "ping", *["create", "replace", "read", "read"] * 2]
     docs = [{"subtotal": 100 * seq, "ttl": chance.choice(TTLS)} for seq in range(160)]
@@ -41,6 +52,18 @@ def test_late_deliveries_give_the_reads_and_the_store_of_a_walk_in_order(spark,
     orders.append(frame(spark, ORDERS, STORED))
     for delivered in (log[::3], log):
         apply_requests(orders, frame(spark, ORDER_REQUESTS, delivered), journal, expiring=True)
+        compact_journal(spark, journal, NOON + datetime.timedelta(hours=20))
+    assert served(orders, journal) == walk(log)
+
 
-    reads = {row.seq: (row.found, row.subtotal, row.written_at) for row in journaled_reads(spark, journal).collect()}
-    assert (reads, {row.id: (row.subtotal, row.written_at) for row in orders.read().collect()}) == walk(log)
+def test_thousands_of_expiries_of_one_document_take_a_logarithmic_number_of_passes(spark, tmp_path, monkeypatch):
+    chance, steps = random.Random(0), []
+    kinds = chance.choices(["create", "read", "replace"], [6, 3, 1], k=10_000)
+    log = [request(seq, kind, "acct", "hot", {"subtotal": seq, "ttl": 10}) for seq, kind in enumerate(kinds)]
+    log = [entry | {"requested_at": NOON + datetime.timedelta(seconds=6 * entry["seq"])} for entry in log]
+    orders, journal = order_table(spark, str(tmp_path / "orders"), buckets=2), str(tmp_path / "journal")
+    orders.append(frame(spark, ORDERS, STORED))
+    monkeypatch.setattr(graph, "stage", lambda rows: steps.append(rows) or stage(rows))
+    counts = apply_requests(orders, frame(spark, ORDER_REQUESTS, log), journal, expiring=True)
+    assert served(orders, journal) == walk(log)
+    assert counts["expired"] > 1000 and len(steps) <= 2 * math.log2(len(log))

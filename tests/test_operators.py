@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from waitwatch.operators import documents, graph, joins, keyed, ordered
+from waitwatch.operators.observed import Tally
+from waitwatch.operators.search import first_reaching
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -121,3 +124,23 @@ def test_chain_ends_follow_long_and_merging_chains_within_their_scope(spark):
 def test_flatten_names_leaves_by_path_and_keeps_lists(spark):
     nested = spark.sql("SELECT named_struct('b.c', 1, 'd', named_struct('e', array(named_struct('f', 2)))) AS a")
     assert documents.flatten(nested, "/").first().asDict(recursive=True) == {"a/b.c": 1, "a/d/e": [{"f": 2}]}
+
+
+def test_a_tally_counts_thousands_of_groups_exactly_during_a_write(spark):
+    tally = Tally(spark.range(30_000, numPartitions=5), F.expr("id % 7000"), F.expr("nullif(id % 2, 0)"))
+    tally.rows.write.format("noop").mode("append").save()
+    assert tally.counts() == Counter((str(number % 7000), "1" if number % 2 else None) for number in range(30_000))
+
+
+def test_each_probe_finds_the_first_point_beyond_it_that_reaches_its_value(spark, as_if_large):
+    chance, columns = random.Random(0), "scope long, place long, value long, number long"
+    points, probes = (
+        [(chance.choice([0, 0, 0, 1, 2]), number // 3 - 9, chance.randrange(-50, top), number) for number in range(600)]
+        for top in (50, 55)
+    )
+    found = first_reaching(spark.createDataFrame(points, columns), spark.createDataFrame(probes, columns), ["scope"])
+    reached = {
+        number: [point[3] for point in points if point[0] == scope and point[1] > place and point[2] >= value]
+        for scope, place, value, number in probes
+    }
+    assert {row.number: row.found for row in found.collect()} == {one: min(own) for one, own in reached.items() if own}

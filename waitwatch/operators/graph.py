@@ -105,3 +105,18 @@ def chain_ends(links: DataFrame, scope: Sequence[str], node: str, successor: str
             return current
         advanced = {successor: F.coalesce("_beyond", successor), "hops": F.col("hops") + F.zeroifnull("_more")}
         current = stage(jumped.withColumns(advanced).select(*current.columns))
+
+
+def reachable(starts: DataFrame, links: DataFrame, scope: Sequence[str], node: str, successor: str) -> DataFrame:
+    """The nodes on the chains that begin at ``starts``, these included. A node on two chains may be listed twice.
+
+    Links are as for ``chain_ends``. Each pass doubles how far the chains have been followed.
+    """
+    reached, links = starts.select(*scope, node), links.select(*scope, node, successor)
+    while True:
+        further = stage(reached.join(links, [*scope, node]).select(*scope, F.col(successor).alias(node)).distinct())
+        if further.isEmpty():
+            return reached
+        reached, onward = reached.union(further), links.toDF(*scope, successor, "_beyond")
+        doubled = lookup_join(links, onward, [*scope, successor])
+        links = stage(doubled.select(*scope, node, F.col("_beyond").alias(successor)))

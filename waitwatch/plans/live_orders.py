@@ -1,19 +1,25 @@
 """Order requests against documents that expire as time passes, and what each read saw.
 
 Just before any request with its key, a document is removed if its ``ttl`` has run out by that request's time.
-All steps are running aggregates, so a document with most of the requests is shared among the tasks.
+All steps are running aggregates and joins, so a document with most of the requests is shared among the tasks.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.functions.dates import seconds_between
+from waitwatch.functions.dates import seconds_between, zoneless
+from waitwatch.functions.json_values import as_whole, member
+from waitwatch.operators.graph import reachable
+from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import union_shapes
 from waitwatch.operators.ordered import running_before
+from waitwatch.operators.search import first_reaching
 from waitwatch.plans import order_requests as plans
-from waitwatch.plans.orders import requested_orders
+from waitwatch.plans.orders import requested_orders, with_parsed_doc
 from waitwatch.schemas import ORDER_KEY
 from waitwatch.storage import stage
 
@@ -42,23 +48,74 @@ def _with_versions(answered: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _events(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Requests and snapshots on one narrow timeline, each with a ``number`` and with counts of what precedes it.
+
+    A put, a delete or a snapshot ``resets`` its key whatever came before, which begins a new ``epoch``. A create
+    ``opens`` a version too, but only if its key is free then.
+    """
+    kind = F.when(F.col("valid"), F.col("request_kind"))
+    asked = with_parsed_doc(requests.dropna(subset=ORDER_KEY)).withColumns(
+        {"ttl": as_whole(member("parsed", "$.ttl")), "found": kind != plans.DELETE, "kind": kind}
+    )
+    # As in ``outcomes``, a key's first snapshot also stands for all time before it, when nothing expires.
+    before = snapshots.where("answered = 0 AND after_seq IS NOT NULL").select(*ORDER_KEY, "answered", "found")
+    marks = snapshots.selectExpr(*ORDER_KEY, "after_seq AS seq", "answered", "found", "ttl", "written_at")
+    moment = seconds_between(zoneless(datetime.datetime.min), F.coalesce("written_at", "requested_at"))
+    resets = F.col("answered").isNotNull() | F.col("kind").isin(plans.PUT, plans.DELETE).eqNullSafe(True)
+    roles = {"moment": moment, "resets": resets, "opens": resets | F.col("kind").eqNullSafe(plans.CREATE)}
+    events = union_shapes(asked, marks, before).withColumns(roles)
+
+    modifies = F.col("kind").isin(*plans.MODIFYING)
+    counts = {"number": F.lit(True), "epoch": F.col("resets"), "opener": F.col("opens"), "changes": modifies}
+    return running_before(
+        events.select(*ORDER_KEY, *_PLACE, "kind", "found", "ttl", *roles),
+        ORDER_KEY,
+        _PLACE,
+        sums={name: counted.cast("long") for name, counted in counts.items()},
+        maxima={"last_change": F.when(modifies, F.struct("seq", "moment"))},
+    )
+
+
+def _expiries(events: DataFrame) -> DataFrame:
+    """For each version that an event may open, its ``expiry``: the first request of its epoch that outlives it.
+
+    Up to the next change, that is the first request whose time reaches the version's own plus its ``ttl``. After it,
+    it is the first that comes a ``ttl`` after the change before. Neither depends on which other versions exist.
+    """
+
+    def searched(rows: DataFrame, time: str, gap: str) -> DataFrame:
+        shared = (*ORDER_KEY, "epoch", "number")
+        until_change = rows.selectExpr(*shared, "changes AS stretch", "number AS place", f"{time} AS value")
+        after_change = rows.selectExpr(*shared, "-1L AS stretch", "changes AS place", f"{gap} AS value")
+        return until_change.union(after_change).dropna()
+
+    requests = events.where("answered IS NULL")
+    versions = events.where("opens AND found").withColumn("epoch", F.expr("epoch + int(resets)"))
+    points = searched(requests, "moment", "moment - last_change.moment")
+    found = first_reaching(points, searched(versions, "moment + ttl", "ttl"), [*ORDER_KEY, "epoch", "stretch"])
+    return found.groupBy(*ORDER_KEY, "number").agg(F.min("found").alias("expiry"))
+
+
 def outcomes_with_expiry(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """``order_requests.outcomes``, with the expiries that these same outcomes imply.
 
-    An expiry lets a later create succeed, whose document can expire in turn. So outcomes and expiries are worked
-    out from each other until they agree; every pass settles at least the earliest open one of each key.
+    An expiry lets a later create succeed, whose document can expire in turn. So every version that might exist is
+    linked to the create that follows its end. Those that do exist lie on the chains from the resets, which are
+    followed in a number of passes that grows with the logarithm of their length.
     """
-    assumed = requests.withColumn("due", F.lit(False))
-    while True:
-        answered = stage(plans.outcomes(assumed, snapshots, expires=F.col("due")))
-        latest = {name: F.col(name) for name in ("version", "wrote")}
-        seen = running_before(_with_versions(answered, snapshots), ORDER_KEY, _PLACE, maxima=latest)
-        due = F.col("version.gist.ttl") <= seconds_between(F.col("wrote.moment"), F.col("requested_at"))
-        implied = seen.where(F.col("outcome").isNotNull()).withColumn("due", due.eqNullSafe(True))
-        implied = stage(implied.select(*assumed.columns, "expired"))
-        if implied.where("due != expired").isEmpty():
-            return answered
-        assumed = implied.drop("expired")
+    events = stage(_events(requests, snapshots))
+    ends = events.selectExpr(*ORDER_KEY, "number AS expiry", "seq AS expired_at", "opener AS next")
+    expiries = lookup_join(_expiries(events), ends, [*ORDER_KEY, "expiry"])
+    openers = events.where("opens").join(expiries, [*ORDER_KEY, "number"], "left")
+    successor = F.expr("if(found, next, opener + 1)").alias("next")
+    openers = stage(openers.select(*ORDER_KEY, "opener", "resets", "expired_at", successor))
+
+    creates = openers.where("NOT resets").selectExpr(*ORDER_KEY, "opener AS next")
+    links = lookup_join(openers, creates, [*ORDER_KEY, "next"])
+    real = reachable(openers.where("resets"), links, ORDER_KEY, "opener", "next")
+    due = openers.join(real, [*ORDER_KEY, "opener"]).selectExpr("expired_at AS seq", "true AS due").dropna()
+    return plans.outcomes(requests.join(stage(due), "seq", "left"), snapshots, F.col("due").isNotNull()).drop("due")
 
 
 def read_answers(answered: DataFrame, snapshots: DataFrame) -> DataFrame:
