@@ -22,6 +22,7 @@ TESTED_ELSEWHERE = {
     "series_json_export": "test_exports",
     "tracker_full_cycle": "test_cycle",
     "live_order_reads": "test_live_orders",
+    "schemaless_flatten": "test_flatten",
     "series_thinning": "test_approximations",
     "series_coverage_counts": "test_approximations",
     "duration_forecast": "test_models",

@@ -5,9 +5,14 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waitwatch.jobs import orders as jobs
 from waitwatch.jobs.exports import export_documents, export_nested_orders
+from waitwatch.jobs.flatten import flatten_collection
+from waitwatch.jobs.journal import Journal, compact_journal
+from waitwatch.operators.keyed import union_shapes
+from waitwatch.operators.leaves import cells
 from waitwatch.plans import order_requests
 from waitwatch.plans import orders as plans
 from waitwatch.schemas import ORDER_KEY
@@ -48,6 +53,14 @@ def live_order_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.journaled_reads(spark, journal)
 
 
+def journal_compaction(spark: SparkSession, data_dir: str, horizon: datetime.datetime = CLOCK) -> DataFrame:
+    """The journal of all requests, once each order's requests from before the horizon are folded into a snapshot."""
+    journal = new_workspace(spark, "journal")
+    jobs.apply_requests(_store_copy(spark, data_dir), _requests(spark, data_dir), journal)
+    compact_journal(spark, journal, horizon)
+    return Journal.at(spark, journal).entries()
+
+
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the put requests, of which the last per key wins."""
     orders = _store_copy(spark, data_dir)
@@ -124,6 +137,18 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.flatten_documents(_requests(spark, data_dir), new_workspace(spark, "quarantine"))
 
 
+def schemaless_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the flat tables that the JSON orders and the landed responses give when no key is known."""
+    folder = new_workspace(spark, "flat")
+
+    def flattened(collection: str, name: str, text: str) -> DataFrame:
+        documents, location = dataset(spark, data_dir, name).select("seq", text).distinct(), f"{folder}/{collection}"
+        flat = flatten_collection(documents, text, location, f"{location}_quarantine").table
+        return cells(flat, "seq").select(F.lit(collection).alias("collection"), "*")
+
+    return union_shapes(flattened("orders", "order_requests", "doc"), flattened("responses", "api_payloads", "body"))
+
+
 def nest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order documents with embedded items, built from flat header, line and product tables."""
     tables = datasets(spark, data_dir, "orders", "lineitem", "part")
