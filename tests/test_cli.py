@@ -67,3 +67,20 @@ def test_impact_shows_verdicts_for_actors_and_rows_without(waitwatch):
 def test_a_report_can_be_written_whole(spark, waitwatch, small_dir, tmp_path, line, query):
     waitwatch(line + " --output {tmp}/result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), equivalent_sql(query), small_dir)
+
+
+def test_from_dumps_to_a_repaired_and_charted_day(waitwatch, tmp_path):
+    # A made-up tracker with one option and one stored time.
+    labels = '"formKey": "F", "categoryKey": "C", "officeKey": "O"'
+    (tmp_path / "options").write_text(f'{{"id": "1", {labels}, "source": {{"page": 3}}}}')
+    (tmp_path / "rows").write_text(f'{{"id": "202405010001", "rundate": "2024-05-01", {labels}, "time_val": 1}}')
+    tables = "--catalog {tmp}/catalog --history {tmp}/history --date 2024-05-02"
+    assert "rejected" in waitwatch(
+        "take-over --referer https://times.example/ --catalog-dump {tmp}/options --dump {tmp}/rows "
+        "--unreadable {tmp}/unreadable --responses {tmp}/responses --rate 5 --attempts 2 " + tables
+    )
+    waitwatch("repair-day --payloads {data}/api_payloads.parquet " + tables)
+    waitwatch("refresh-charts --history {tmp}/history --charts {tmp}/charts")
+    shown = waitwatch("chart --charts {tmp}/charts --form F")
+    assert '["2024-05-01","2024-05-02"]' in shown and "null" not in shown
+    assert "source.page" in waitwatch("flatten --documents {tmp}/options --flat {tmp}/flat --quarantine {tmp}/rest")

@@ -11,13 +11,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch import schemas
-from waitwatch.jobs import catalog, collect, cycle, exports, imports, orders
+from waitwatch.jobs import catalog, collect, cycle, exports, flatten, imports, journal, orders, repair, takeover
 from waitwatch.plans import capture, dashboard, impact
+from waitwatch.plans.order_requests import READ, of_kind
 from waitwatch.queries import all_queries
 from waitwatch.session import get_session
 from waitwatch.sources import charts, stores
 from waitwatch.sources.datasets import read_parquet
-from waitwatch.sources.service import Service, replay
+from waitwatch.sources.pacing import Retry
+from waitwatch.sources.service import Service
 from waitwatch.sources.sql import run_sql
 from waitwatch.streaming import alerts, fetches
 from waitwatch.streaming.collect import collect_incrementally
@@ -46,10 +48,13 @@ def _repeated(metavar: str, meaning: str, parse: Callable = str) -> dict:
 ARGUMENTS = {
     "--capture": _location("log of requests captured from a browser"),
     "--catalog": _location("catalog table"),
+    "--catalog-dump": _location("JSON documents of a catalog, one per line"),
     "--charts": _location("folder of chart JSON"),
     "--data": _location("folder that holds the datasets as <name>.parquet"),
+    "--documents": _location("JSON documents, one per line; with --column, Parquet that holds them"),
     "--dump": _location("JSON documents of a history, one per line"),
     "--events": _location("monthly event totals"),
+    "--flat": _location("new folder for the flat table"),
     "--history": _location("history table"),
     "--journal": _location("folder for the requests' outcomes and the snapshots that they are replayed from"),
     "--observations": _location("folder in which observations land"),
@@ -58,6 +63,7 @@ ARGUMENTS = {
     "--output": _location("write all rows as Parquet to this new folder instead of printing the first"),
     "--pages": _location("log of stored pages"),
     "--payloads": _location("log of landed JSON responses"),
+    "--quarantine": _location("new folder for the documents that are not JSON objects"),
     "--rejects": _location("table that lists the rejects"),
     "--requests": _location("log of order requests"),
     "--responses": _location("table of raw responses"),
@@ -69,15 +75,20 @@ ARGUMENTS = {
     "--actor": _repeated("TYPE", "an actor type"),
     "--collection": _repeated("NAME=LOCATION", "Parquet that the statement may name", _pair),
     "--parameter": _repeated("NAME=VALUE", "the value of a :name marker", _pair),
+    "--attempts": {"type": int, "default": Retry.attempts, "help": "tries for each request"},
     "--buckets": {"type": int, "help": "partitions of a new table; a stored one keeps its own"},
     "--clock": {"type": datetime.datetime.fromisoformat, "help": "the time, without a zone, that counts as now"},
+    "--column": {"help": "the column that holds the JSON; the others are kept"},
     "--connections": {"type": int, "help": "requests in flight at once; default: one per core"},
     "--date": {"type": datetime.date.fromisoformat, "help": "run date, as YYYY-MM-DD"},
     "--expiring": {"action": "store_true", "help": "remove an order whose time has run out before each request"},
     "--form": {"help": "a whole form label"},
+    "--horizon": {"type": datetime.datetime.fromisoformat, "help": "the time, without a zone, up to which to fold"},
     "--id": {"help": "an order's id"},
     "--keep-ids": {"action": "store_true", "help": "only add new options instead of renumbering all"},
+    "--log": {"metavar": "NAME", "help": "the log in which the rows' seq counts; default: their location"},
     "--offline": {"action": "store_true", "help": "answer from the capture instead of the network"},
+    "--rate": {"type": float, "help": "the most requests a second to any one host; default: no limit"},
     "--referer": {"help": "the page that the service expects requests to come from"},
     "--refetch": {"action": "store_true", "help": "start a new run of the day instead of resuming its last"},
     "--shards": {"type": int, "default": charts.SHARDS, "help": "folders over which the forms are spread"},
@@ -89,6 +100,7 @@ ARGUMENTS = {
     "statement": {"help": "Spark SQL"},
 }
 OUTPUT = "[--output] [--show]"
+SERVICE = "--referer [--connections] [--rate] [--attempts]"
 
 COMMANDS: dict[str, tuple[Handler, list[str]]] = {}
 
@@ -106,9 +118,9 @@ def command(usage: str) -> Callable[[Handler], Handler]:
 
 def _service(spark: SparkSession, args: Namespace, offline: bool) -> Service:
     if not offline:
-        return Service(args.referer, connections=args.connections)
+        return Service(args.referer, connections=args.connections, retry=Retry(args.attempts), rate=args.rate)
     answers = capture.recorded_answers(read_parquet(spark, args.capture, schemas.CAPTURED_REQUESTS))
-    return Service(args.referer, replay, args.connections, answers)
+    return Service.recorded(args.referer, answers, args.connections)
 
 
 @command("load kind --source --table [--buckets]")
@@ -139,31 +151,40 @@ def _enrich_urls(spark: SparkSession, args: Namespace) -> None:
     catalog.enrich_urls(spark, args.capture, args.catalog)
 
 
-@command(
-    "daily-run --referer --catalog --responses --history [--rejects] [--date] [--capture] [--connections] [--refetch]"
-)
+@command(f"daily-run {SERVICE} --catalog --responses --history [--rejects] [--date] [--capture] [--refetch]")
 def _daily_run(spark: SparkSession, args: Namespace) -> None:
     """Fetch and record every option's time for a date, by default today. A capture replaces the network."""
     service, run_date = _service(spark, args, offline=bool(args.capture)), args.date or datetime.date.today()
     collect.daily_run(spark, run_date, service, args.catalog, args.responses, args.history, args.rejects, args.refetch)
 
 
-@command("collect --catalog --history [--payloads] [--pages] [--rejects] [--date]")
+@command("collect --catalog --history [--payloads] [--pages] [--rejects] [--date] [--log]")
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Record landed responses, result pages or both; with a date, replay only that day."""
-    collect.collect_landed(spark, args.catalog, args.history, args.payloads, args.pages, args.rejects, args.date)
+    logs = args.payloads, args.pages
+    collect.collect_landed(spark, args.catalog, args.history, *logs, args.rejects, args.date, args.log)
+
 
+@command("repair-day --date --catalog --history [--payloads] [--saved] [--rejects]")
+def _repair_day(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite a day with another copy of its responses: a landed log, or saved files."""
+    if bool(args.payloads) == bool(args.saved):
+        raise SystemExit("repair-day needs either --payloads or --saved")
+    job = repair.repair_from_log if args.payloads else repair.repair_from_files
+    job(spark, args.date, args.payloads or args.saved, args.catalog, args.history, args.rejects)
 
-@command("collect-stream --catalog --payloads --history --state [--rejects]")
+
+@command("collect-stream --catalog --payloads --history --state [--rejects] [--log]")
 def _collect_stream(spark: SparkSession, args: Namespace) -> None:
     """Record the responses that have landed since the last call."""
-    collect_incrementally(spark, args.catalog, args.payloads, args.history, args.state, args.rejects)
+    collect_incrementally(spark, args.catalog, args.payloads, args.history, args.state, args.rejects, log=args.log)
 
 
-@command(f"collect-saved --saved --catalog --payloads --history {OUTPUT}")
+@command(f"collect-saved --saved --catalog --payloads --history [--rejects] {OUTPUT}")
 def _collect_saved(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land and record a folder of saved responses, and show what became of each file."""
-    return imports.collect_saved(spark, args.saved, args.catalog, args.payloads, args.history).drop("body")
+    report = imports.collect_saved(spark, args.saved, args.catalog, args.payloads, args.history, args.rejects)
+    return report.drop("body")
 
 
 @command("import-dump --dump --history --unreadable")
@@ -172,9 +193,26 @@ def _import_dump(spark: SparkSession, args: Namespace) -> None:
     imports.import_history_dump(spark, args.dump, args.history, args.unreadable)
 
 
+@command("import-catalog --catalog-dump --catalog --unreadable [--buckets]")
+def _import_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Take over a catalog, with its ids and URLs, from a dump of JSON documents."""
+    imports.import_catalog_dump(spark, args.catalog_dump, args.catalog, args.unreadable, args.buckets)
+
+
 @command(
-    "cycle --referer --option-pages --capture --payloads --pages --catalog --responses --history --charts "
-    "[--rejects] [--date] [--connections] [--offline]"
+    f"take-over {SERVICE} --catalog-dump --dump --unreadable --catalog --responses --history [--date] [--capture] "
+    f"{OUTPUT}"
+)
+def _take_over(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Import a tracker's two dumps, collect a date, by default today, and show which series carry on."""
+    service, run_date = _service(spark, args, offline=bool(args.capture)), args.date or datetime.date.today()
+    dumps = takeover.Dumps(args.catalog_dump, args.dump, args.unreadable)
+    return takeover.take_over(spark, run_date, service, dumps, args.catalog, args.responses, args.history).series
+
+
+@command(
+    f"cycle {SERVICE} --option-pages --capture --payloads --pages --catalog --responses --history --charts "
+    "[--rejects] [--date] [--offline]"
 )
 def _cycle(spark: SparkSession, args: Namespace) -> None:
     """Refresh the catalog, catch up on the logs, collect a date, by default today, and export the charts."""
@@ -198,6 +236,25 @@ def _export_charts(spark: SparkSession, args: Namespace) -> None:
     exports.export_history_charts(read_parquet(spark, args.history, schemas.OBSERVATIONS), args.charts, args.shards)
 
 
+@command("refresh-charts --history --charts [--shards]")
+def _refresh_charts(spark: SparkSession, args: Namespace) -> None:
+    """Bring the exported charts up to date from just the days that have changed."""
+    exports.refresh_history_charts(stores.history_table(spark, args.history), args.charts, args.shards)
+
+
+@command(f"flatten --documents --flat --quarantine [--column] {OUTPUT}")
+def _flatten(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write JSON documents of any shape as a table with one column per leaf, and show it."""
+    collection = spark.read.parquet(args.documents) if args.column else spark.read.text(args.documents)
+    return flatten.flatten_collection(collection, args.column or "value", args.flat, args.quarantine).table
+
+
+@command("compact-journal --journal --horizon")
+def _compact_journal(spark: SparkSession, args: Namespace) -> None:
+    """Fold each order's old requests into one snapshot."""
+    journal.compact_journal(spark, args.journal, args.horizon)
+
+
 @command("apply-orders --orders --requests --journal [--buckets] [--expiring]")
 def _apply_orders(spark: SparkSession, args: Namespace) -> None:
     """Apply a log of requests to the order table."""
@@ -211,6 +268,14 @@ def _orders(spark: SparkSession, args: Namespace) -> DataFrame:
     return orders.read_orders(stores.order_table(spark, args.orders), args.account, args.id)
 
 
+@command(f"look-up --orders --requests {OUTPUT}")
+def _look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the reads in a log of requests from the order table as it stands."""
+    reads = of_kind(read_parquet(spark, args.requests, schemas.ORDER_REQUESTS), READ)
+    keys = reads.select("seq", *schemas.ORDER_KEY).distinct()
+    return orders.look_up_orders(stores.order_table(spark, args.orders), keys)
+
+
 @command("expire-orders --orders --clock [--buckets]")
 def _expire_orders(spark: SparkSession, args: Namespace) -> None:
     """Remove the orders whose time to live has run out."""
