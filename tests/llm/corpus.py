@@ -5,10 +5,15 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitwatch.llm.arrays import scramble
+from waitwatch.llm.words import Words
+
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "row": pa.int64()}
 # Columns that the operators use for their own work, and one that needs quoting.
 CLASHING = "doc doc_key tag lines kept size host tokens found cut copies words partition _digest a.b".split()
@@ -56,3 +61,13 @@ def in_order(result: DataFrame) -> list[dict]:
     rows = sorted(result.toArrow().to_pylist(), key=lambda row: row["row"])
     assert all(row[name] == "mine" for row in rows for name in CLASHING)
     return rows
+
+
+def weaken_first_hashes(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make all words of one length collide under the first seed."""
+    sound = Words.hashes
+
+    def hashes(words: Words, seed: int = 0) -> np.ndarray:
+        return sound(words, seed) if seed else scramble(words.ends - words.starts)
+
+    monkeypatch.setattr(Words, "hashes", hashes)

@@ -1,4 +1,4 @@
-"""Bringing what was worked out on narrow rows back to the documents that it is about."""
+"""Telling documents apart, and bringing what was worked out on narrow rows back to the documents that it is about."""
 
 from __future__ import annotations
 
@@ -8,31 +8,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.ordered import running_before
+from waitwatch.storage import stage
 
+DIGEST_BYTES = 16
 
-def document_key(*content: str) -> Column:
-    """``doc_key``: a document's id, and a ``tag`` that tells apart rows that share an id but not their ``content``.
+
+def digest(text: Column, *labels: Column) -> Column:
+    """128 bits of the SHA-256 of a text and of short ``labels``. Null differs from empty."""
+    heading = F.to_json(F.array(*(value.cast("string") for value in (text.isNull(), *labels))))
+    return F.unhex(F.substring(F.sha2(F.concat_ws("", heading, text.cast("string")), 256), 1, 2 * DIGEST_BYTES))
+
+
+def _key(doc_id: str, tag: Column) -> Column:
+    return F.struct(F.col(doc_id).cast("long").alias("doc_id"), tag.alias("tag")).alias("doc_key")
+
+
+def document_key(*labels: str) -> Column:
+    """``doc_key``: a document's id, and as its ``tag`` the ``digest`` of its text and of the columns ``labels``.
 
     Being a struct, it equals itself in a join even where the id is null.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(*content).alias("tag")).alias("doc_key")
+    return _key("doc_id", digest(F.col("text"), *map(F.col, labels)))
+
+
+def keyed(docs: DataFrame, *labels: str) -> DataFrame:
+    """Each row's ``document_key``, and the row as the struct ``doc``, inside which no column can clash with another."""
+    return docs.select(document_key(*labels), F.struct("*").alias("doc"))
+
+
+def compactly_keyed(docs: DataFrame) -> DataFrame:
+    """Like ``keyed``, for work that repeats the key for every line or word: the ``tag`` is a small number.
+
+    It counts the different texts under one id, in the order of their digests. Rows without an id all get 0.
+    """
+    rows = docs.select(F.struct("*").alias("doc"))
+    shared_ids = stage(docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"))
+    if shared_ids.isEmpty():
+        return rows.select(_key("doc.doc_id", F.lit(0)), "doc")
+    versions = lookup_join(docs.select("doc_id", "text"), shared_ids, ["doc_id"]).select(document_key()).distinct()
+    numbered = running_before(versions.select("doc_key", "doc_key.*"), ["doc_id"], ["tag"], {"number": F.lit(1)})
+    rows = lookup_join(keyed(docs), stage(numbered.select("doc_key", "number")), ["doc_key"], "left")
+    return rows.select(_key("doc.doc_id", F.zeroifnull("number").cast("int")), "doc")
 
 
-def attach(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Each document as the struct ``doc``, beside the ``facts`` of its key, of which there is at most one row.
+def attach(rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """``keyed`` rows beside the ``facts`` of their key, of which there is at most one row.
 
-    Inside the struct no column of the caller's can clash with a working column. The texts are streamed past
-    a hash table of each partition's facts, so they are never sorted.
+    The texts are streamed past a hash table of each partition's facts, so they are never sorted.
     """
-    return lookup_join(docs.select(key, F.struct("*").alias("doc")), facts.hint("shuffle_hash"), ["doc_key"], how)
+    return lookup_join(rows, facts.hint("shuffle_hash"), ["doc_key"], how)
 
 
-def pick(docs: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
+def pick(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Like ``attach``, for just the documents that have ``facts``, and with one row of any that is repeated.
 
     Tasks drop repeats before the shuffle, and the join reuses that shuffle.
     """
-    return docs.select(key, F.struct("*").alias("doc")).dropDuplicates(["doc_key"]).join(facts, "doc_key")
+    return rows.dropDuplicates(["doc_key"]).join(facts, "doc_key")
 
 
 def detach(attached: DataFrame, changes: Mapping[str, Column] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waitwatch.llm.anchors import link_fingerprints
 from waitwatch.llm.arrays import offsets_of, owners, ranges
-from waitwatch.llm.corpus import detach, document_key, pick
+from waitwatch.llm.corpus import detach, document_key, keyed, pick
 from waitwatch.llm.words import Words, per_text
 from waitwatch.operators.graph import components
 from waitwatch.operators.joins import lookup_join
@@ -55,10 +55,11 @@ def near_duplicate_groups(
 
     A text without words has fingerprint 0, which links like any other. A row without an id links as well, but
     leads only a component that has no id, whose name is null. Repeated rows get the same answer, different
-    texts under one id are judged separately, and further columns are ignored.
+    texts under one id are judged separately, and further columns are ignored. A bit that just half the shingles
+    have is 0. A very long text is hashed whole, in a portion of its own, and an empty table gives no rows.
     """
     fingerprint = per_text(partial(_fingerprints, shingle_words=shingle_words), "long", F.col("text"))
-    rows = stage(docs.select(document_key("text"), fingerprint.alias("fingerprint")))
+    rows = stage(docs.select(document_key(), fingerprint.alias("fingerprint")))
     precedence = F.struct(F.col("doc_key.doc_id").isNull().alias("nameless"), "doc_key")
     distinct = stage(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     with interim_tables(docs.sparkSession) as keep:
@@ -79,4 +80,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of the document that leads each of the ``near_duplicate_groups``."""
     leaders = near_duplicate_groups(docs, shingle_words, max_distance).where("leads").select("doc_key").distinct()
-    return detach(pick(docs, document_key("text"), leaders))
+    return detach(pick(keyed(docs), leaders))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waitwatch.llm.arrays import combine, from_binary, offsets_of, portions, ranges
+from waitwatch.llm.arrays import combine, from_binary, offsets_of, portions, ranges, scramble
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Working arrays are some twenty times as large as the text, so a task takes this much of it at a time.
@@ -83,15 +83,17 @@ class Words:
         starts, ends, bounds = edges[0::2] + 1, edges[1::2] + 1, offsets_of(lengths)
         return cls(data, bounds, starts, ends, np.diff(np.searchsorted(starts, bounds)))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of all the bytes of each word, taken eight at a time."""
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of each word's bytes, taken eight at a time. Another ``seed`` parts words that collide."""
         lengths = self.ends - self.starts
-        hashes = self._eight_bytes(self.starts, lengths)
+        steps = np.arange(lengths.max(initial=0) // 8 + 1)
+        keys = combine(np.full_like(steps, seed + 1), steps)
+        hashes = scramble(keys[0] ^ self._eight_bytes(self.starts, lengths))
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) >> 3
-        word, skipped = np.repeat(long, further), 8 * ranges(1, further)
-        tails = combine(skipped, self._eight_bytes(self.starts[word] + skipped, lengths[word] - skipped))
-        np.add.at(hashes, word, tails)
+        word, step = np.repeat(long, further), ranges(1, further)
+        tails = self._eight_bytes(self.starts[word] + 8 * step, lengths[word] - 8 * step)
+        np.add.at(hashes, word, scramble(keys[step] ^ tails))
         return combine(lengths.view(np.uint64), hashes)
 
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
