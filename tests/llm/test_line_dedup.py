@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tests.llm import brute
-from tests.llm.corpus import corpus, document, in_order, odd_documents
+from tests.llm.corpus import corpus, document, in_order, odd_documents, weaken_first_hashes
 from waitwatch.llm.line_dedup import dedup_lines
 from waitwatch.llm.set_join import Layout
 
@@ -54,3 +54,10 @@ def test_texts_without_any_word_stay_as_they_are(spark):
     texts = [None, "", "\n \n \n"]
     found = in_order(dedup_lines(corpus(spark, [document(*numbered) for numbered in enumerate(texts)])))
     assert [(row["text"], row["n_lines"], row["n_removed_lines"]) for row in found] == [*zip(texts, (0, 1, 4), [0] * 3)]
+
+
+def test_lines_whose_hashes_collide_stay_and_their_copies_still_go(spark, monkeypatch):
+    weaken_first_hashes(monkeypatch)
+    texts = ["aswaaafuhmejaxje", "uaayyhaatvevicpz", "uaayyhaatvevicpz"]
+    found = in_order(dedup_lines(corpus(spark, [document(*numbered) for numbered in enumerate(texts)])))
+    assert [row["text"] for row in found] == [*texts[:2], ""]

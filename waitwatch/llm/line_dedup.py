@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.functions.binding import let
-from waitwatch.llm.corpus import attach, detach, document_key
+from waitwatch.llm.corpus import attach, compactly_keyed, detach
 from waitwatch.llm.set_join import Layout, later_matches
 from waitwatch.llm.words import SMALL_BATCHES
 from waitwatch.session import changed_settings
@@ -19,13 +19,13 @@ def _with_removed_lines(docs: DataFrame, threshold: float, layout: Layout) -> Da
     """Each document as ``doc``, with the numbers of the lines that are ``removed``; null if there are none."""
     if not 0.001 <= threshold <= 1:
         raise ValueError("the threshold must lie between 0.001 and 1")
-    known = docs.select("doc_id", F.col("text").cast("string")).where(F.col("doc_id").isNotNull())
-    texts = known.select(document_key("text"), "text").select("doc_key.*", "text")
+    rows = compactly_keyed(docs)
+    texts = rows.selectExpr("doc_key.*", "string(doc.text) AS text").where(F.col("doc_id").isNotNull())
     with interim_tables(docs.sparkSession) as keep, changed_settings(docs.sparkSession, SMALL_BATCHES):
         matched = later_matches(texts, Fraction(threshold).limit_denominator(10_000), keep, layout)
         per_document = matched.select("place.*").groupBy("doc_id", "tag").agg(F.collect_set("line_no").alias("removed"))
         marks = stage(per_document.select(F.struct("doc_id", "tag").alias("doc_key"), "removed"))
-    return attach(docs, document_key("text"), marks)
+    return attach(rows, marks)
 
 
 def _remaining_text() -> Column:
@@ -47,7 +47,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, layout: Layout = Layout
     Lines without a word stay. A null text stays null and has 0 lines, and a text that loses every line becomes
     empty. A row without an id has no place in the order, so it neither loses lines nor causes a loss. Rows that
     repeat an id and text are one document and all get its result; different texts under one id are ordered by
-    their hash. Other columns are kept; any named like the two counts are replaced.
+    their digest. Very long texts and lines are compared whole, and an empty table stays empty. Other columns are
+    kept; any named like the two counts are replaced.
     """
     line_feeds = F.octet_length("doc.text") - F.octet_length(F.replace("doc.text", F.lit("\n")))
     changes = {

@@ -7,8 +7,11 @@ The filters are those of PPJoin (Xiao et al., 2008). With the words of every lin
 - *position*: enough words must be left in both, from the one at which they meet, to reach the overlap needed.
 
 A posting also carries a parity bitmap of its line (Sandes et al., 2017), whose differing bits are a lower bound
-on the differing words. Pairs that pass all four are verified on their actual words. Only copies are settled where
-they meet: lines that agree in size, rarest word, bitmap and a 64-bit fingerprint of all their words.
+on the differing words. Pairs that pass all four are verified on their actual words.
+
+Lines that agree in size, bitmap and a fingerprint of all their words are taken for copies, and the earliest stands
+for them all. Each is then verified against that one alone. Should any prove to be no copy, hashes have collided, and
+the search starts over with other ones. So no line is ever removed for its hash.
 
 One verified match settles a line, so a group of near copies is never paired off in full. A line first tries only
 its most promising candidates. If these fail and it has others, it goes on to a further pass with a larger
@@ -17,6 +20,7 @@ allowance, until it has a match or no candidate is left.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +29,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +39,7 @@ from waitwatch.llm.arrays import SPREAD, combine, covered, offsets_of, owners, p
 from waitwatch.llm.exchange import Batches, exchange, histogram
 from waitwatch.llm.words import Words, in_portions
 from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.keyed import union_shapes
 from waitwatch.storage import Stager
 
 # Where a line stands. Lines are earlier or later in the order of these fields.
@@ -109,11 +115,11 @@ def _unrepeated(batches: Batches) -> Iterator[pa.RecordBatch]:
             seen.clear()
 
 
-def _lines(batches: Batches) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+def _lines(batches: Batches, seed: int) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
     """Portions of the lines that have a word: their fields, the hashes of their words, and how many each has."""
     for rows in in_portions(_unrepeated(batches), "text"):
         words = Words.of(rows["text"])
-        hashes, (per_text, counts) = words.hashes(), words.lines()
+        hashes, (per_text, counts) = words.hashes(seed), words.lines()
         worded = np.flatnonzero(counts)
         row, counts = owners(per_text)[worded], counts[worded]
         fields = {name: rows["place"].field(name).to_numpy()[row] for name, _ in _PLACE_FIELDS}
@@ -126,8 +132,8 @@ def _lines(batches: Batches) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray
             yield {name: column[part] for name, column in fields.items()}, own, counts[part]
 
 
-def _settle_copies(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Let the earliest of a list's copies stand for all. Returns the postings left, and one for each later copy."""
+def _collapse_copies(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Let the earliest of a list's copies lead all. Returns the postings left, each later copy, and its leader."""
     position_bits = len(postings).bit_length()
     kinds = (postings["fingerprint"] + postings["list"] * SPREAD) >> position_bits << position_bits
     ordered = np.sort(kinds | np.arange(len(postings), dtype=np.uint64))
@@ -150,7 +156,8 @@ def _settle_copies(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     left = np.ones(len(postings), bool)
     left[members[spare]] = False
-    return postings.compress(left), alike.compress(spare & ~earliest & (alike["left"] == alike["size"]))
+    reported = spare & ~earliest & (alike["left"] == alike["size"])
+    return postings.compress(left), alike.compress(reported), leaders.compress(reported)
 
 
 class _Bucket:
@@ -218,14 +225,15 @@ class _Pass:
     word_table: Broadcast
     buckets: int
     allowance: int
+    seed: int
 
     @classmethod
-    def over(cls, texts: DataFrame, threshold: Fraction, layout: Layout, allowance: int) -> _Pass:
+    def over(cls, texts: DataFrame, threshold: Fraction, layout: Layout, allowance: int, seed: int) -> _Pass:
         """A pass whose order of words, lists and buckets suit the words of ``texts``."""
-        counts, lines = _word_counts(texts, layout.count_bits)
+        counts, lines = _word_counts(texts, layout.count_bits, seed)
         word_table = texts.sparkSession.sparkContext.broadcast(_word_table(counts, layout.list_postings))
         buckets = math.ceil(((1 - threshold) * int(counts.sum()) + lines) / layout.bucket_postings)
-        return cls(threshold, layout.count_bits, word_table, max(1, buckets), allowance)
+        return cls(threshold, layout.count_bits, word_table, max(1, buckets), allowance, seed)
 
     @property
     def visits_all_parts(self) -> bool:
@@ -233,7 +241,7 @@ class _Pass:
 
     def post(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Postings with their buckets. A pair meets in the size class of its shorter line."""
-        for fields, hashes, counts in _lines(batches):
+        for fields, hashes, counts in _lines(batches, self.seed):
             tokens, sizes = self._ordered_tokens(hashes, counts)
             starts = offsets_of(sizes)
             highest = np.searchsorted(_CLASS_LIMITS, sizes)
@@ -249,9 +257,9 @@ class _Pass:
         """The pairs ``(place, earlier)`` to verify, and a row for every line that they or a next pass need.
 
         A line ``has_more`` if it may have other candidates, and is ``in_reserve`` if it may be one of those.
-        One that ``is_copy`` of an earlier line needs neither.
+        One that ``is_copy`` of its ``earlier`` line needs neither.
         """
-        distinct, copies = _settle_copies(raw.view(_posting_type(bucket_number % _CLASSES, self.threshold)))
+        distinct, copies, leaders = _collapse_copies(raw.view(_posting_type(bucket_number % _CLASSES, self.threshold)))
         bucket = _Bucket(distinct, self.threshold)
         postings, enough = bucket.postings, _CHOICE * self.allowance
         in_reserve = (postings["list"] & 1 == 1) & (not self.visits_all_parts)
@@ -270,15 +278,15 @@ class _Pass:
         in_reserve[bucket.index[covered(bucket.cursors[stopped], bucket.ends[stopped], len(bucket.index))]] = True
         later, earlier = np.concatenate(pairs, axis=1)
         rows = np.concatenate([later, np.union1d(earlier, np.flatnonzero(in_reserve | has_more))])
-        partners, unmarked = _places(postings.take(earlier)), np.zeros(len(copies), bool)
-        count = len(rows) + len(copies)
+        partners = _places(postings.take(earlier))
+        no_partners, unmarked = pa.nulls(len(rows) - len(later), partners.type), np.zeros(len(copies), bool)
         return pa.table(
             {
                 "place": pa.concat_arrays([_places(postings.take(rows)), _places(copies)]),
-                "earlier": pa.concat_arrays([partners, pa.nulls(count - len(later), partners.type)]),
+                "earlier": pa.concat_arrays([partners, no_partners, _places(leaders)]),
                 "has_more": np.append(has_more[rows], unmarked),
                 "in_reserve": np.append(in_reserve[rows], unmarked),
-                "is_copy": np.arange(count) >= len(rows),
+                "is_copy": np.append(np.zeros(len(rows), bool), ~unmarked),
             }
         )
 
@@ -323,13 +331,13 @@ class _Pass:
         return postings
 
 
-def _word_counts(texts: DataFrame, count_bits: int) -> tuple[np.ndarray, int]:
+def _word_counts(texts: DataFrame, count_bits: int, seed: int) -> tuple[np.ndarray, int]:
     """The number of words in each cell, and the number of lines, which are counted in one further cell."""
 
     def cells(batches: Batches) -> Iterator[np.ndarray]:
         for batch in in_portions(batches, "text"):
             words = Words.of(batch["text"])
-            yield words.hashes() >> (64 - count_bits)
+            yield words.hashes(seed) >> (64 - count_bits)
             yield np.full(np.count_nonzero(words.lines()[1]), 1 << count_bits)
 
     counts = histogram(texts.select("text"), cells, (1 << count_bits) + 1)
@@ -343,19 +351,28 @@ def _word_table(counts: np.ndarray, list_postings: int) -> tuple[np.ndarray, np.
     return levels.astype(np.uint8), (counts // list_postings + 1).astype(np.int32)
 
 
-def _is_similar(one: str, other: str, threshold: Fraction) -> Column:
-    """Whether the Jaccard similarity of two lines' sets of words reaches ``threshold``."""
+def _is_borne_out(one: str, other: str, threshold: Fraction) -> Column:
+    """Whether two lines' sets of words have a Jaccard similarity of ``threshold``, or of 1 if one ``is_copy``."""
 
-    def similar(first: bytes, second: bytes) -> bool:
-        mine, theirs = set(first.split()), set(second.split())
+    def similar(first: bytes, second: bytes, is_copy: bool) -> bool:
+        mine, theirs, least = set(first.split()), set(second.split()), 1 if is_copy else threshold
         shared = len(mine & theirs)
-        return shared * threshold.denominator >= threshold.numerator * (len(mine) + len(theirs) - shared)
+        return shared * least.denominator >= least.numerator * (len(mine) + len(theirs) - shared)
+
+    def verify(firsts: pa.Array, seconds: pa.Array, copies: pa.Array) -> pa.Array:
+        differing = pc.not_equal(firsts, seconds)
+        pairs = (column.filter(differing).to_pylist() for column in (firsts, seconds, copies))
+        return pc.replace_with_mask(pc.invert(differing), differing, pa.array(map(similar, *pairs), pa.bool_()))
+
+    return F.arrow_udf(verify, "boolean")(F.col(one).cast("binary"), F.col(other).cast("binary"), "is_copy")
 
-    def verify(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        raw = (lines.cast(pa.binary()).to_pylist() for lines in (firsts, seconds))
-        return pa.array(map(similar, *raw), pa.bool_())
 
-    return F.arrow_udf(verify, "boolean")(one, other)
+def _involved(proposals: DataFrame) -> DataFrame:
+    """Each line that is needed: the ``candidates`` to verify it against, and what a next pass wants to know of it."""
+    candidate = F.when(F.col("earlier").isNotNull(), F.struct(F.col("earlier").alias("place"), "is_copy"))
+    leaders = proposals.where("is_copy").select(F.col("earlier").alias("place"))
+    flags = (F.max(name).eqNullSafe(True).alias(name) for name in ("has_more", "in_reserve"))
+    return union_shapes(proposals, leaders).groupBy("place").agg(F.collect_set(candidate).alias("candidates"), *flags)
 
 
 def _cut_from(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -369,35 +386,41 @@ def _cut_from(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return holders.select(F.inline(let(F.split("text", "\n"), with_texts))).dropDuplicates(["place"])
 
 
-def _verified(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``place`` of each line that is similar to one of its ``candidates``, which are among the ``lines``."""
-    pairs = lines.select(F.col("place").alias("later"), F.explode("candidates").alias("place"))
-    pairs = lookup_join(pairs, lines, ["place"]).selectExpr("later AS place", "text AS earlier_text")
+def _verdicts(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each line's ``place`` and each of its ``candidates``, which are among the ``lines``, whether it ``holds``."""
+    pairs = lines.select(F.col("place").alias("later"), F.inline("candidates"))
+    pairs = lookup_join(pairs, lines, ["place"]).selectExpr("later AS place", "is_copy", "text AS earlier_text")
     pairs = lookup_join(pairs, lines.where(F.size("candidates") > 0), ["place"])
-    return pairs.where(_is_similar("text", "earlier_text", threshold)).select("place").distinct()
+    return pairs.select("place", "is_copy", _is_borne_out("text", "earlier_text", threshold).alias("holds"))
 
 
-def later_matches(docs: DataFrame, threshold: Fraction, keep: Stager, layout: Layout = Layout()) -> DataFrame:
-    """The ``place``, at least once, of each line that is similar to an earlier one.
-
-    ``docs`` have a ``text``, which their ``doc_id`` and ``tag`` determine. The first pass reads them whole. Later
-    ones read only the lines that are still needed, each as a text of its own.
-    """
+def _search(docs: DataFrame, threshold: Fraction, keep: Stager, layout: Layout, seed: int) -> DataFrame | None:
+    """``later_matches`` by the hashes of one ``seed``, or None if these have made different lines look like copies."""
     schema = f"place {PLACE}, earlier {PLACE}, has_more boolean, in_reserve boolean, is_copy boolean"
     texts = docs.selectExpr("struct(doc_id, tag, 0 AS line_no) AS place", "text", "true AS searching")
     matched, allowance = [], 1
     while True:
-        search = _Pass.over(texts, threshold, layout, allowance)
-        proposals = keep(exchange(texts, search.post, search.propose, schema))
-        flags = (F.max(name).alias(name) for name in ("has_more", "in_reserve"))
-        open_lines = proposals.where("NOT is_copy").groupBy("place")
-        involved = open_lines.agg(F.collect_set("earlier").alias("candidates"), *flags)
+        search = _Pass.over(texts, threshold, layout, allowance, seed)
+        involved = _involved(keep(exchange(texts, search.post, search.propose, schema)))
         lines = keep(texts.drop("searching").join(involved, "place") if matched else _cut_from(docs, involved))
-        verified = keep(_verified(lines, threshold))
-        matched += [proposals.where("is_copy").select("place"), verified]
-
-        settled = lines.where("has_more OR in_reserve").join(verified.withColumn("done", F.lit(1)), "place", "left")
-        texts = settled.selectExpr("place", "text", "has_more AND done IS NULL AS searching")
+        verdicts = keep(_verdicts(lines, threshold))
+        if not verdicts.where("is_copy AND NOT holds").isEmpty():
+            return None
+        matched.append(verdicts.where("holds").select("place"))
+
+        done = matched[-1].distinct().withColumn("done", F.lit(1))
+        settled = lines.where("has_more OR in_reserve").join(done, "place", "left")
+        texts = keep(settled.selectExpr("place", "text", "has_more AND done IS NULL AS searching"))
         if texts.where("searching").isEmpty():
             return reduce(lambda one, other: one.union(other), matched)
         allowance *= _ALLOWANCE_GROWTH
+
+
+def later_matches(docs: DataFrame, threshold: Fraction, keep: Stager, layout: Layout = Layout()) -> DataFrame:
+    """The ``place``, at least once, of each line that is similar to an earlier one.
+
+    ``docs`` have a ``text``, which their ``doc_id`` and ``tag`` determine. The first pass reads them whole. Later
+    ones read only the lines that are still needed, each as a text of its own.
+    """
+    searches = (_search(docs, threshold, keep, layout, seed) for seed in itertools.count())
+    return next(found for found in searches if found is not None)
