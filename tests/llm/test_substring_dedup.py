@@ -11,7 +11,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm import brute
-from tests.llm.corpus import corpus, document, in_order, odd_documents, prose
+from tests.llm.corpus import corpus, document, in_order, odd_documents, prose, weaken_first_hashes
 from waitwatch.llm.queries import DEDUPLICATED_SUBSTRINGS_SQL, deduplicated_substrings
 from waitwatch.llm.substring_dedup import dedup_substrings
 from waitwatch.llm.suffix_trees import GROUP_SUFFIXES
@@ -42,6 +42,13 @@ def test_just_the_words_in_windows_of_earlier_documents_go(spark, window, group_
         assert after["n_removed"] or after["text"] == before["text"]
 
 
+def test_passages_whose_hashes_collide_stay_and_their_copies_still_go(spark, monkeypatch):
+    weaken_first_hashes(monkeypatch)
+    texts = [f"{prose(0, 49)} {word}" for word in ("aswaaafuhmejaxje", "uaayyhaatvevicpz", "uaayyhaatvevicpz")]
+    found = in_order(dedup_substrings(corpus(spark, [document(*numbered) for numbered in enumerate(texts)])))
+    assert [row["n_removed"] for row in found] == [0, 0, 50]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert not dedup_substrings(corpus(spark, [])).collect()
 

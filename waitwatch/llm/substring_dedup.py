@@ -4,21 +4,26 @@ Repeats are the deep nodes of a suffix tree (see ``suffix_trees``). Most suffixe
 that depth, so these are ruled out first, by winnowing (Schleimer et al., 2003): a window is signed with the least
 fingerprint of the short spans in it. Equal windows have equal signatures, so a window whose signature no other
 document has cannot repeat. Neighbouring windows mostly share a signature, which makes this test cheap.
+
+The tree knows words only by their hashes, so each repeat that it reports is checked on the texts themselves. Should one
+fail, hashes have collided, and the search starts over with other ones.
 """
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.llm.arrays import covered, offsets_of, owners, ranges, run_heads, runs, sums, to_binary, to_lists
-from waitwatch.llm.corpus import attach, detach, document_key, pick
+from waitwatch.llm.corpus import attach, compactly_keyed, detach, pick
 from waitwatch.llm.exchange import Batches
 from waitwatch.llm.suffix_trees import GROUP_SUFFIXES, PASSAGES, repeated_windows, span_fingerprints
 from waitwatch.llm.words import Words, in_portions, per_text
@@ -36,14 +41,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _signed_runs(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
+def _signed_runs(batches: Batches, window: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one ``signature``, each as the words from ``start`` to ``end`` that it covers."""
     span = (window + 3) // 4
     for docs in in_portions(batches, "text"):
         words = Words.of(docs["text"])
         counts = np.maximum(words.counts - window + 1, 0)
         doc, start = owners(counts), ranges(0, counts)
-        least = _sliding_minimum(span_fingerprints(words.hashes(), span)[span], window - span + 1)
+        least = _sliding_minimum(span_fingerprints(words.hashes(seed), span)[span], window - span + 1)
         signatures = least[offsets_of(words.counts)[doc] + start].view(np.int64)
         heads, lengths = runs(run_heads(signatures) | (start == 0))
         keys = {name: docs[name].take(doc[heads]) for name in ("doc_id", "tag")}
@@ -66,25 +71,62 @@ def _merged(words: Words, lists: pa.Array, starts: np.ndarray, ends: np.ndarray)
     return np.searchsorted(offsets, firsts, "right") - 1, firsts, lengths
 
 
-def _passages(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Batches, seed: int) -> Iterator[pa.RecordBatch]:
     for docs in in_portions(batches, "text"):
         words, spans = Words.of(docs["text"]), docs["spans"].flatten()
         doc, firsts, lengths = _merged(words, docs["spans"], *(bound.to_numpy() for bound in spans.flatten()))
         keys = {name: docs[name].take(doc) for name in ("doc_id", "tag")}
-        hashes = to_binary(words.hashes()[ranges(firsts, lengths)], lengths)
+        hashes = to_binary(words.hashes(seed)[ranges(firsts, lengths)], lengths)
         yield pa.record_batch({**keys, "start": firsts - offsets_of(words.counts)[doc], "words": hashes})
 
 
-def _suspect_passages(docs: DataFrame, window: int, keep: Stager) -> DataFrame:
-    """The passages that hold every window whose signature occurs in more than one document."""
-    texts = docs.select(document_key("text"), "text").select("doc_key.*", "text")
-    schema = "signature long, doc_id long, tag int, start long, end long"
-    signed = keep(texts.mapInArrow(partial(_signed_runs, window=window), schema))
-    shared = signed.groupBy("signature").agg((F.min("doc_id") < F.max("doc_id")).alias("shared")).where("shared")
-    per_document = lookup_join(signed, shared.hint("shuffle_hash"), ["signature"]).groupBy("doc_id", "tag")
-    spans = per_document.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    suspects = pick(docs, document_key("text"), keep(spans.select(F.struct("doc_id", "tag").alias("doc_key"), "spans")))
-    return keep(suspects.select("doc_key.*", "doc.text", "spans").mapInArrow(_passages, PASSAGES))
+def _suspects(rows: DataFrame, window: int, seed: int, keep: Stager) -> DataFrame:
+    """The texts that have a window whose signature occurs in another document too, with ``spans`` that hold those."""
+    with interim_tables(rows.sparkSession) as keep_briefly:
+        sign = partial(_signed_runs, window=window, seed=seed)
+        schema = "signature long, doc_id long, tag int, start long, end long"
+        signed = keep_briefly(rows.select("doc_key.*", "text").mapInArrow(sign, schema))
+        shared = signed.groupBy("signature").agg((F.min("doc_id") < F.max("doc_id")).alias("shared")).where("shared")
+        per_document = lookup_join(signed, shared.hint("shuffle_hash"), ["signature"]).groupBy("doc_id", "tag")
+        spans = keep_briefly(per_document.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+        return keep(pick(rows, spans.select(_doc_key(), "spans")).select("doc_key.*", "text", "spans"))
+
+
+def _doc_key() -> Column:
+    return F.struct("doc_id", "tag").alias("doc_key")
+
+
+def _spelled_out(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 of the very words in each of the documents' repeated ``windows`` and of their ``originals``."""
+    for docs in in_portions(batches, "text"):
+        words = Words.of(docs["text"])
+        spaced, offsets = words.single_spaced()
+        for name in ("windows", "originals"):
+            doc = owners(docs[name].value_lengths().to_numpy())
+            firsts = offsets_of(words.counts)[doc] + docs[name].flatten().to_numpy()
+            bounds = zip(offsets[firsts].tolist(), offsets[firsts + window].tolist())
+            digests = pa.array([hashlib.sha256(spaced[start:end]).digest() for start, end in bounds], pa.binary())
+            is_repeat = np.full(len(doc), name == "windows")
+            yield pa.record_batch({"words": digests, "doc_id": docs["doc_id"].take(doc), "is_repeat": is_repeat})
+
+
+def _search(rows: DataFrame, window: int, group_suffixes: int, seed: int) -> DataFrame | None:
+    """Each ``doc_key`` with its repeated ``windows``, or None if no earlier document has the words of one of them."""
+    with interim_tables(rows.sparkSession) as keep:
+        suspects = _suspects(rows, window, seed, keep)
+        passages = keep(suspects.mapInArrow(partial(_passages, seed=seed), PASSAGES))
+        start, is_repeat = F.col("start"), F.col("is_repeat")
+        lists = {"windows": F.when(is_repeat, start), "originals": F.when(~is_repeat, start)}
+        per_document = keep(repeated_windows(passages, window, group_suffixes)).groupBy("doc_id", "tag")
+        marks = stage(per_document.agg(*(F.collect_list(starts).alias(name) for name, starts in lists.items())))
+
+        schema = "words binary, doc_id long, is_repeat boolean"
+        marked = suspects.drop("spans").join(marks, ["doc_id", "tag"])
+        spelled = marked.mapInArrow(partial(_spelled_out, window=window), schema)
+        is_false = F.min("doc_id") == F.min(F.when(is_repeat, F.col("doc_id")))
+        if keep(spelled.groupBy("words").agg(is_false.alias("is_false")).where("is_false")).isEmpty():
+            return marks.select(_doc_key(), "windows")
+    return None
 
 
 def _cut(texts: pa.Array, windows: pa.Array, window: int) -> pa.Array:
@@ -119,16 +161,16 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW_WORDS, group_suffixes
 
     A null text stays null, and a text that loses all its words is left without any. A row without an id neither
     loses words nor causes a loss. Rows that share an id do not count against each other, and repeated rows get
-    the same result. Other columns are kept; any named like the three new ones are replaced.
+    the same result. Very long texts are searched whole, and an empty table stays empty. Other columns are kept; any
+    named like the three new ones are replaced.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
-    known = docs.select("doc_id", F.col("text").cast("string")).where(F.col("doc_id").isNotNull())
-    with interim_tables(docs.sparkSession) as keep:
-        windows = keep(repeated_windows(_suspect_passages(known, window, keep), window, group_suffixes))
-        per_document = windows.groupBy("doc_id", "tag").agg(F.collect_list("start").alias("windows"))
-        marks = stage(per_document.select(F.struct("doc_id", "tag").alias("doc_key"), "windows"))
+    keyed = compactly_keyed(docs)
+    known = keyed.selectExpr("doc_key", "string(doc.text) AS text").where(F.col("doc_key.doc_id").isNotNull())
+    searches = (_search(known, window, group_suffixes, seed) for seed in itertools.count())
+    marks = next(found for found in searches if found is not None)
 
     cut = per_text(partial(_cut, window=window), _CUT, F.col("doc.text"), F.col("windows"))
-    rows = attach(docs, document_key("text"), marks).withColumn("cut", cut)
+    rows = attach(keyed, marks).withColumn("cut", cut)
     return detach(rows, {name: F.col("cut")[name] for name in rows.schema["cut"].dataType.names})

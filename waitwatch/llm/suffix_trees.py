@@ -135,7 +135,8 @@ def _repeats(leaves: np.ndarray, window: int, split_nodes: _Crowded | None) -> p
     """The windows that mark out the maximal repeats under a group's deep nodes, in all but their first document.
 
     A leaf with the same words before and after it as the node's first leaf is inside a longer repeat. The leaves at
-    that repeat's ends are reported, and of those inside just one per window's length, which covers it all.
+    that repeat's ends are reported, and of those inside just one per window's length, which covers it all. The node's
+    first leaf comes along as their original, marked as no repeat.
     """
     leaves, depths = build_subtrees(leaves, window)
     starts, sizes = runs(depths < window)
@@ -146,16 +147,22 @@ def _repeats(leaves: np.ndarray, window: int, split_nodes: _Crowded | None) -> p
     for side in (leaves["before"], leaves["after"]):
         inside &= (side == side[first]) & (side != 0)
 
+    shared = np.zeros(0, np.int64)
     if split_nodes is not None:
         shared = np.flatnonzero(split_nodes.holds(leaves["deepest"]))
         first_ids = split_nodes.first_ids[np.searchsorted(split_nodes.prefixes, leaves["deepest"][shared])]
         later[shared] = doc_ids[shared] > first_ids
-    return pa.table({name: leaves[name][later & ~inside] for name in ("doc_id", "tag", "start")})
+    repeats = np.flatnonzero(later & ~inside)
+    originals = np.setdiff1d(first[np.append(repeats, shared)], repeats)
+    chosen = np.append(repeats, originals)
+    return pa.table({name: leaves[name][chosen] for name in ("doc_id", "tag", "start")} | {"is_repeat": later[chosen]})
 
 
 def repeated_windows(passages: DataFrame, window: int, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """Windows ``(doc_id, tag, start)`` that together cover all windows which a document with a smaller id has too.
 
+    Each of these ``is_repeat``. The other rows are first occurrences, at least one for each of them.
+
     A prefix that is still crowded at full depth is itself a deep node. Its first document is known from the
     counting, so its leaves are dealt over all groups.
     """
@@ -176,4 +183,4 @@ def repeated_windows(passages: DataFrame, window: int, group_suffixes: int = GRO
     def receive(_: int, raw: np.ndarray) -> pa.Table:
         return _repeats(raw.view(_leaf_type(window)), window, crowded.value[-1] if reaches_window else None)
 
-    return exchange(passages, send, receive, "doc_id long, tag int, start int")
+    return exchange(passages, send, receive, "doc_id long, tag int, start int, is_repeat boolean")
