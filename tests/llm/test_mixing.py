@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import corpus, document
-from waitwatch.llm.mixing import cycling_weights, fit_budget, plan_mix
+from waitwatch.llm.knapsack import fit_budget
+from waitwatch.llm.mixing import cycling_weights, mix_sources, plan_mix
 
 
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 5), min_size=1, max_size=4), st.floats(0, 1))
@@ -25,6 +26,18 @@ def test_no_choice_of_documents_comes_nearer_to_a_budget(histogram, share):
     assert abs(lengths @ taken - budget) == min(abs(lengths @ choice - budget) for choice in choices)
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_large_budgets_of_few_long_documents_are_met_as_nearly_as_any_choice_can(seed):
+    random = np.random.default_rng(seed)
+    lengths = random.choice(range(4000, 21_000), 3, replace=False) if seed else np.array([6909, 17_940, 18_043])
+    counts = np.full(3, 30)
+    sums = np.unique(np.array(list(product(range(31), repeat=3))) @ lengths)
+    for budget in (min(1_005_894, sums[-1]), *random.choice(sums, 4), *random.integers(sums[-1], size=4)):
+        taken = fit_budget(lengths, counts, int(budget), seed)
+        assert ((0 <= taken) & (taken <= counts)).all()
+        assert lengths @ taken == sums[np.argmin(np.abs(sums - budget))]
+
+
 def test_a_budget_of_trillions_is_met_exactly_and_in_proportion():
     lengths, counts = np.arange(50, 3000), np.full(2950, 10**6)
     taken = fit_budget(lengths, counts, 1_234_567_890_123, seed=0)
@@ -49,3 +62,9 @@ def test_sources_reach_their_capped_targets_and_a_rerun_agrees(spark):
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
     assert (taken, len(plan)) == (Counter(targets), len(rows))
     assert Counter(plan_mix(docs.repartition(3), cycling_weights(docs)).collect()) == Counter(plan)
+
+
+def test_very_many_different_texts_without_ids_all_come_through(spark):
+    docs = spark.range(300_000).selectExpr("bigint(NULL) AS doc_id", "concat('text ', id) AS text", "'web' AS source")
+    mixed = mix_sources(docs, cycling_weights(docs))
+    assert mixed.selectExpr("count(*)", "count(DISTINCT text)").first() == (300_000, 300_000)

@@ -9,18 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.llm.corpus import detach, document_key, pick
+from waitwatch.llm.corpus import detach, document_key, keyed, pick
+from waitwatch.llm.knapsack import fit_budget
 from waitwatch.llm.words import Words, per_text
 from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.ordered import number_rows, running_before
 from waitwatch.storage import stage
 
-# How much of a budget is left to the knapsack. The rest is met in proportion, which keeps the source's spread of
-# lengths and keeps the knapsack's table small whatever the budget.
-KNAPSACK_BUDGET = 1 << 17
-
-_CONTENT = ("text", "source")
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -39,52 +34,6 @@ def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> Da
     return numbered.select("source", weight.alias("weight"))
 
 
-def bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
-    """How many of each positive length to take, at most ``counts``, for the sum nearest to ``budget``.
-
-    Of two sums that are equally near, it is the smaller. Each count is split into bundles of 1, 2, 4, ..., from
-    which any number can be made. The table holds, for each sum, the bundle that first reached it.
-    """
-    bundles = []
-    for index, available in enumerate(np.minimum(counts, 2 * budget // lengths).tolist()):
-        for power in range(available.bit_length()):
-            bundles.append((index, min(1 << power, available + 1 - (1 << power))))
-    random.shuffle(bundles)
-
-    reached, reached_by = np.zeros(2 * budget + 1, bool), np.zeros(2 * budget + 1, np.int32)
-    reached[0] = True
-    for number, (index, copies) in enumerate(bundles):
-        weight = copies * lengths[index]
-        fresh = np.flatnonzero(reached[:-weight] > reached[weight:]) + weight
-        reached[fresh], reached_by[fresh] = True, number
-        if reached[budget]:
-            break
-
-    possible, taken = np.flatnonzero(reached), np.zeros_like(counts)
-    total = possible[np.argmin(np.abs(possible - budget))]
-    while total:
-        index, copies = bundles[reached_by[total]]
-        taken[index] += copies
-        total -= copies * lengths[index]
-    return taken
-
-
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """How many documents of each length to take so that they sum to ``budget``, or as nearly as the knapsack can."""
-    random = np.random.default_rng(seed)
-    bulk = max(budget - KNAPSACK_BUDGET, 0)
-    fractions, whole = np.modf(counts * (bulk / (lengths @ counts)))
-    taken = whole.astype(np.int64)
-    room = bulk - lengths @ taken
-    # Round up at random, the larger fractions more often, so that rare lengths get their share too.
-    partial = np.flatnonzero(fractions)
-    for index in partial[np.argsort(random.random(len(partial)) / fractions[partial])]:
-        if lengths[index] <= room:
-            taken[index] += 1
-            room -= lengths[index]
-    return taken + bounded_knapsack(lengths, counts - taken, int(budget - lengths @ taken), random)
-
-
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Share the budget by weight. What a source cannot supply is shared again, until none is asked for too much."""
     cap, weight = mix.most_copies * F.col("source_size"), F.col("weight")
@@ -126,12 +75,14 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Column
     many of each size to take, and those with the smallest seeded hashes are taken. Reruns agree.
 
     A null source is a source like any other. Documents of size 0 or null are never taken. Each row counts as a
-    document, repeated or not and with or without an id. Further columns are ignored.
+    document, repeated or not and with or without an id. A very long document is taken whole or not at all, and of
+    two sums that are equally near a target the smaller is taken. An empty table gives no rows. Further columns are
+    ignored.
     """
     if size is None:
         size = per_text(lambda texts: pa.array(Words.of(texts).counts), "long", F.col("text"))
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
-    rows = stage(docs.select(document_key(*_CONTENT), origin, F.greatest(size.cast("long"), F.lit(0)).alias("size")))
+    rows = stage(docs.select(document_key("source"), origin, F.greatest(size.cast("long"), F.lit(0)).alias("size")))
     lengths = stage(rows.groupBy("origin", "size").count())
 
     sized = lengths.select("origin", (F.col("size") * F.col("count")).alias("tokens"), F.lit(0.0).alias("weight"))
@@ -151,7 +102,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Column
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Column | None = None) -> DataFrame:
     """The mix itself: each document, with all its columns, as often as ``plan_mix`` takes it, in a seeded shuffle."""
     taken = plan_mix(docs, weights, mix, size).where("copies > 0")
-    chosen = pick(docs, document_key(*_CONTENT), taken.groupBy("doc_key").agg(F.sum("copies").alias("copies")))
+    chosen = pick(keyed(docs, "source"), taken.groupBy("doc_key").agg(F.sum("copies").alias("copies")))
     copied = chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     drawn = copied.withColumn("draw", F.xxhash64(F.lit(mix.seed), "copy", "doc_key"))
     return detach(drawn.repartition("draw").sortWithinPartitions("draw"))
