@@ -18,15 +18,35 @@ def test_chi_square_quantiles_are_the_tabulated_ones():
     assert [chi_square_quantile(0.975, degrees) for degrees in (1, 5)] == pytest.approx([5.0239, 12.8325], abs=1e-4)
 
 
+def plain_mcd(points, support, random):
+    """The reweighted estimate in two dimensions, from the best of many random starts, sorting all points each step."""
+
+    def estimate(some, share):
+        widening = share / (share + (1 - share) * np.log(1 - share))
+        return some.mean(axis=0), widening * np.cov(some.T, bias=True) + np.eye(2)
+
+    def distances(mean, covariance):
+        return (((points - mean) @ np.linalg.inv(covariance)) * (points - mean)).sum(axis=1)
+
+    fits = [estimate(random.choice(points, 3), support) for _ in range(20)]
+    for _ in range(15):
+        fits = [estimate(points[np.argsort(distances(*fit))[: int(support * len(points))]], support) for fit in fits]
+    best = min(fits, key=lambda fit: np.linalg.det(fit[1]))
+    return estimate(points[distances(*best) <= -2 * np.log(0.025)], 0.975)
+
+
 def test_a_fit_ignores_a_third_of_outliers(spark):
     random, covariance = np.random.default_rng(0), np.array([[100.0, 60.0], [60.0, 100.0]])
     regular, outliers = random.multivariate_normal([50, -20], covariance, 4000), random.normal([120, -90], 3, (2000, 2))
     x0, x1 = np.rint(np.vstack([regular, outliers]).T * 16) / 16
-    points = spark.createDataFrame(pa.table({"cohort": ["tiny"] * 5 + ["large"] * 5995, "x0": x0, "x1": x1}))
-    (fit,) = fit_mcd(points, dimensions=2, support=0.6, least_points=30).collect()
+    points = spark.createDataFrame(pa.table({"x0": x0, "x1": x1})).selectExpr("*", "slice(array(''), 1, 0) AS cohort")
+    (fit,) = fit_mcd(points, dimensions=2, support=0.6).collect()
     factor = np.array([[fit.l0_0, 0], [fit.l1_0, fit.l1_1]])
     assert [fit.m0, fit.m1] == pytest.approx([50, -20], abs=1)
     assert factor @ factor.T == pytest.approx(covariance, rel=0.2)
+    mean, spread = plain_mcd(np.column_stack([x0, x1]), 0.6, random)
+    assert [fit.m0, fit.m1] == pytest.approx(mean, abs=0.05)
+    assert factor @ factor.T == pytest.approx(spread, rel=0.01)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +60,9 @@ def judged(spark, medium_dir):
         *(document(5000 + number, " ".join(words)) for number, words in enumerate(limits)),
         *(document(6000 + number, prose(number, 100 + number), "xx", "flooded") for number in range(40)),
         *(document(7000 + number, prose(1, 100).upper(), "xx", "flooded") for number in range(200)),
+        *(document(8000 + number, prose(number, 200 + number), "rare", f"site {number % 2}") for number in range(4)),
+        document(8004, prose(4, 200).replace(" ", "### "), "rare", "site 0"),
+        document(8005, prose(5, 200).upper(), "unique"),
     ]
     return rows, judge_quality(corpus(spark, rows)).collect()
 
@@ -67,6 +90,12 @@ def test_a_flood_of_copies_does_not_become_the_norm(judged):
     assert kept & set(range(6000, 8000)) == set(range(6000, 6040))
 
 
+def test_junk_is_rejected_even_in_a_language_of_five_documents_or_one(judged):
+    verdicts = {verdict.doc_id: verdict.kept for verdict in judged[1]}
+    assert [verdicts[number] for number in range(8000, 8006)] == [True] * 4 + [False] * 2
+    assert all(verdict.base_failed or verdict.distance is not None for verdict in judged[1])
+
+
 def test_duplicate_lines_and_repeated_words_each_reject_on_their_own(spark):
     # Made-up texts of equally long words, so that they differ in nothing but their repeats.
     words = [f"w{number:03}" for number in range(400)]

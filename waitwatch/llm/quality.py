@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.functions.binding import let
-from waitwatch.llm.corpus import attach, detach, document_key
+from waitwatch.llm.corpus import attach, detach, document_key, keyed
 from waitwatch.llm.robust import chi_square_quantile, fit_mcd, squared_distance
 from waitwatch.llm.words import has_word, split_words
 from waitwatch.operators.joins import lookup_join
@@ -26,7 +26,7 @@ FEATURES = {
 }
 _STEPS_PER_SPREAD = 64
 _SYMBOLS = "#*$%&|<>"
-_CONTENT = ("text", "lang", "source")
+_COHORT = ("lang", "source")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -34,15 +34,14 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup
 class QualityRules:
     """Two fixed limits, and how the outliers among the remaining documents are found.
 
-    ``support`` is the share of a cohort that is trusted to be ordinary, ``false_rejects`` the share of a normal
-    distribution that may be rejected, and ``least_cohort`` how many distinct documents an estimate needs.
+    ``support`` is the share of a cohort that is trusted to be ordinary, and ``false_rejects`` the share of a normal
+    distribution that may be rejected.
     """
 
     least_words: int = 50
     most_repeat_percent: int = 50
     support: float = 0.6
     false_rejects: float = 1e-6
-    least_cohort: int = 30
 
 
 def _window(words: Column, start: Column) -> list[Column]:
@@ -92,7 +91,7 @@ def _repeat_words(words: Column) -> Column:
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Each row's key, language and source, and the counts over its whole text; all 0 for a null text."""
     text, words, lines, marks = map(F.col, ("text", "words", "lines", "marks"))
-    known = docs.select(document_key(*_CONTENT), "lang", "source", F.coalesce(text, F.lit("")).alias("text"))
+    known = docs.select(document_key(*_COHORT), *_COHORT, F.coalesce(text, F.lit("")).alias("text"))
     parts = {
         "words": split_words(text),
         "lines": F.filter(F.split(text, "\n"), has_word),
@@ -112,23 +111,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return known.withColumns(parts).select("doc_key", "lang", "source", *columns)
 
 
-def _cohort(per_source: bool) -> Column:
-    """A language within one source, or across all of them."""
-    source = F.when(F.lit(per_source), F.col("source"))
-    return F.struct("lang", source.alias("source"), F.lit(per_source).alias("per_source"))
-
-
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For every row its ``doc_id``, ``doc_key``, counts, ``base_failed``, robust ``distance`` and verdict ``kept``.
 
     A text fails the base rules if it is too short, as null and empty ones are, or too repetitive. The others
     are measured by their Mahalanobis distance from the minimum covariance determinant estimate of their
-    language and source. Where these are too few, the estimate of the whole language serves; where those are too
-    few as well, the distance is null and the text is kept.
+    language and source, which leans on that of the language, and this on that of the corpus, the more the fewer
+    documents it has. A text at just the greatest allowed distance is kept.
 
     A null language or source is one like any other. Equal statistics count once in an estimate, so that a flood
     of copies cannot make itself the norm; repeated rows get the same verdict. The id, which may be null, and
-    further columns play no part.
+    further columns play no part. Very long texts are counted whole, and an empty table gives no rows.
     """
     too_short = F.col("n_words") < max(rules.least_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
@@ -139,21 +132,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     }
     rows = stage(text_statistics(docs)).withColumn("base_failed", too_short | repetitive).withColumns(coordinates)
 
-    cohorts = [_cohort(per_source=True), _cohort(per_source=False)]
-    points = rows.where(passed).select(F.explode(F.array(*cohorts)).alias("cohort"), *_COUNTS, *coordinates)
-    fits = fit_mcd(points.distinct().drop(*_COUNTS), len(FEATURES), rules.support, rules.least_cohort)
-
-    rows = rows.withColumn("distance", F.lit(None).cast("double"))
-    for cohort in cohorts:
-        fitted = lookup_join(rows.withColumn("cohort", cohort), fits, ["cohort"], "left")
-        distance = F.coalesce("distance", F.sqrt(squared_distance(len(FEATURES))))
-        rows = fitted.withColumn("distance", distance).select(rows.columns)
-    farthest = chi_square_quantile(1 - rules.false_rejects, len(FEATURES)) ** 0.5
-    kept = passed & (F.zeroifnull("distance") <= farthest)
+    rows = rows.withColumn("cohort", F.array(*(F.col(label).cast("string") for label in _COHORT)))
+    nested = F.explode(F.array(*(F.slice("cohort", 1, depth) for depth in range(len(_COHORT) + 1))))
+    points = rows.where(passed).select(nested.alias("cohort"), *_COUNTS, *coordinates)
+    fits = fit_mcd(points.distinct().drop(*_COUNTS), len(FEATURES), rules.support, len(_COHORT))
+
+    rows = lookup_join(rows, fits, ["cohort"], "left").withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
+    kept = passed & (F.col("distance") <= chi_square_quantile(1 - rules.false_rejects, len(FEATURES)) ** 0.5)
     return rows.select("doc_key.doc_id", "doc_key", *_COUNTS, "base_failed", "distance", kept.alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = judge_quality(docs, rules).where("NOT kept").select("doc_key").distinct()
-    return detach(attach(docs, document_key(*_CONTENT), rejected, "left_anti"))
+    return detach(attach(keyed(docs, *_COHORT), rejected, "left_anti"))

@@ -6,7 +6,11 @@ nearest to the last fit, which never raises the determinant.
 
 Points have a ``cohort`` and coordinates ``x0, x1, ...``, in units of the least spread that is to be assumed:
 the identity is added to every covariance, so a coordinate on which a group agrees cannot make it singular.
-A fit is a row with means ``m<i>`` and the Cholesky factor ``l<i>_<j>`` of its covariance.
+A fit is a row with means ``m<i>``, covariances ``c<i>_<j>`` and their Cholesky factor ``l<i>_<j>``.
+
+Cohorts are nested. Each is named by a path, such as ``[]``, ``[language]`` and ``[language, source]``, and its estimate
+is drawn toward that of the cohort around it, as by a normal-inverse-Wishart prior. One formula serves every size: a
+large cohort keeps its own estimate, and a single point is measured against its surroundings.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwatch.operators.joins import lookup_join
-from waitwatch.operators.keyed import top_per_key
+from waitwatch.operators.keyed import top_per_key, union_shapes
 from waitwatch.storage import interim_tables, stage
 
 # Points are ranked by rings of distance this fine, so that a cohort is summed by many tasks and never sorted.
@@ -26,6 +30,9 @@ RINGS_PER_LOG_UNIT = 32
 SETTLED = 0.02
 # The share of a normal distribution to which the raw estimate is refitted, to regain efficiency.
 REFIT_SHARE = 0.975
+# The surrounding cohort counts as this many points in a mean, and in a covariance, which takes more to estimate.
+PRIOR_MEAN_POINTS = 3
+PRIOR_COVARIANCE_POINTS = 30
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -61,31 +68,49 @@ def _moments(dimensions: int) -> dict[str, str]:
     return {"n": "1", **first, **{f"s{i}_{j}": f"x{i} * x{j}" for i, j in _triangle(dimensions)}}
 
 
-def _solved(totals: DataFrame, dimensions: int, share: float) -> DataFrame:
-    """Fits from the summed moments of the innermost ``share`` of points, widened to make up for the trimming."""
+def _estimated(totals: DataFrame, dimensions: int, share: float) -> DataFrame:
+    """Means and covariances from the moments of the innermost ``share`` of points, widened to undo the trimming."""
     widening = share / chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2)
-    fits = totals.selectExpr("*", *(f"s{i} / n AS m{i}" for i in range(dimensions)))
+    means = totals.selectExpr("*", *(f"s{i} / n AS m{i}" for i in range(dimensions)))
+    covariances = (f"{widening}D * (s{i}_{j} / n - m{i} * m{j}) AS c{i}_{j}" for i, j in _triangle(dimensions))
+    return means.selectExpr("*", *covariances).drop(*(name for name in _moments(dimensions) if name != "n"))
+
+
+def _factored(fits: DataFrame, dimensions: int) -> DataFrame:
+    """Add to estimates the Cholesky factor of their covariance plus the identity, and its ``log_determinant``."""
     for j in range(dimensions):
-        left = {
-            i: f"{widening}D * (s{i}_{j} / n - m{i} * m{j})" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-            for i in range(j, dimensions)
-        }
+        left = {i: f"c{i}_{j}" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j)) for i in range(j, dimensions)}
         pivot = f"sqrt(1 + {left.pop(j)})"
         fits = fits.selectExpr("*", f"{pivot} AS l{j}_{j}", *(f"({left[i]}) / {pivot} AS l{i}_{j}" for i in left))
-    log_determinant = F.expr(" + ".join(f"2 * ln(l{i}_{i})" for i in range(dimensions)))
-    return fits.withColumn("log_determinant", log_determinant).drop(*_moments(dimensions))
+    return fits.withColumn("log_determinant", F.expr(" + ".join(f"2 * ln(l{i}_{i})" for i in range(dimensions))))
 
 
-def _starts(points: DataFrame, dimensions: int, least_points: int) -> DataFrame:
-    """Two spheres to start from for each cohort that is large enough: around its median and around its mean."""
+def _shrunk(estimates: DataFrame, dimensions: int, depth: int) -> DataFrame:
+    """Fits in which each estimate is averaged with that of its surroundings. One without points becomes theirs."""
+    priors = {f"m{i}": PRIOR_MEAN_POINTS for i in range(dimensions)}
+    priors |= {f"c{i}_{j}": PRIOR_COVARIANCE_POINTS for i, j in _triangle(dimensions)}
+    averages = [
+        f"coalesce((n * {name} + {points} * around.{name}) / (n + {points}), around.{name}) AS {name}"
+        for name, points in priors.items()
+    ]
+    levels = [estimates.where(F.size("cohort") == 0).select("cohort", *priors)]
+    for outer in range(depth):
+        around = levels[-1].select(F.col("cohort").alias("parent"), F.struct(*priors).alias("around"))
+        inner = estimates.where(F.size("cohort") == outer + 1).withColumn("parent", F.slice("cohort", 1, outer))
+        levels.append(lookup_join(inner, around, ["parent"]).selectExpr("cohort", *averages))
+    return _factored(union_shapes(*levels), dimensions)
+
+
+def _starts(points: DataFrame, dimensions: int) -> DataFrame:
+    """Two spheres to start from for each cohort: around its median and around its mean."""
     centres = [
         F.struct(F.lit(name).alias("start"), *(average(f"x{i}").alias(f"m{i}") for i in range(dimensions)))
         for name, average in (("median", F.median), ("mean", F.mean))
     ]
-    cohorts = points.groupBy("cohort").agg(F.count("*").alias("n"), F.array(*centres).alias("centres"))
-    sphere = [F.lit(float(i == j)).alias(f"l{i}_{j}") for i, j in _triangle(dimensions)]
-    unsettled = [F.lit(math.inf).alias("log_determinant"), F.lit(False).alias("settled")]
-    return cohorts.where(F.col("n") >= least_points).select("cohort", F.inline("centres"), *sphere, *unsettled)
+    cohorts = points.groupBy("cohort").agg(F.array(*centres).alias("centres"))
+    no_spread = [F.lit(0.0).alias(name) for name in ("n", *(f"c{i}_{j}" for i, j in _triangle(dimensions)))]
+    spheres = _factored(cohorts.select("cohort", F.inline("centres"), *no_spread), dimensions)
+    return spheres.withColumns({"log_determinant": F.lit(math.inf), "settled": F.lit(False)})
 
 
 def _concentrated(points: DataFrame, fits: DataFrame, dimensions: int, support: float) -> DataFrame:
@@ -101,11 +126,14 @@ def _concentrated(points: DataFrame, fits: DataFrame, dimensions: int, support:
     inner = rings.withColumn("weight", F.least(room / F.col("n"), F.lit(1.0))).where("weight > 0")
     totals = inner.groupBy(*key).agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in moments))
     settled = F.col("log_determinant") > F.col("previous") - SETTLED
-    return _solved(totals, dimensions, support).withColumn("settled", settled).drop("previous")
+    refitted = _factored(_estimated(totals, dimensions, support), dimensions)
+    return refitted.withColumn("settled", settled).drop("previous")
+
 
+def fit_mcd(points: DataFrame, dimensions: int, support: float, depth: int = 0) -> DataFrame:
+    """The reweighted MCD fit of every cohort. All points take part in every step.
 
-def fit_mcd(points: DataFrame, dimensions: int, support: float, least_points: int) -> DataFrame:
-    """The reweighted MCD fit of every cohort that has ``least_points``. All points take part in every step.
+    Paths have up to ``depth`` labels, and a point must be listed under the cohorts around its own as well.
 
     Up to ``1 - support`` of a cohort may be outliers. Round the coordinates to a binary fraction first: the
     sums are then exact whatever their order, and a median needs memory only for the distinct values.
@@ -114,12 +142,13 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float, least_points: in
         raise ValueError("the support must be at least 0.5 and below 1")
     with interim_tables(points.sparkSession) as keep:
         points = keep(points)
-        fits = keep(_starts(points, dimensions, least_points))
+        fits = keep(_starts(points, dimensions))
         while not (moving := fits.where("NOT settled")).isEmpty():
-            fits = keep(fits.where("settled").unionByName(_concentrated(points, moving, dimensions, support)))
+            fits = keep(union_shapes(fits.where("settled"), _concentrated(points, moving, dimensions, support)))
 
-        best = top_per_key(fits, ["cohort"], [F.round("log_determinant", 9), "start"], 1, "rank")
+        best = keep(top_per_key(fits, ["cohort"], [F.round("log_determinant", 9), "start"], 1, "rank"))
         regular = squared_distance(dimensions) <= chi_square_quantile(REFIT_SHARE, dimensions)
-        sums = [F.expr(f"sum({term}) AS {name}") for name, term in _moments(dimensions).items()]
-        totals = lookup_join(points, best, ["cohort"]).where(regular).groupBy("cohort").agg(*sums)
-        return stage(_solved(totals, dimensions, REFIT_SHARE))
+        judged = lookup_join(points, keep(_shrunk(best, dimensions, depth)), ["cohort"]).withColumn("regular", regular)
+        sums = [F.expr(f"sum({term}) FILTER (WHERE regular) AS {name}") for name, term in _moments(dimensions).items()]
+        refitted = keep(_estimated(judged.groupBy("cohort").agg(*sums), dimensions, REFIT_SHARE))
+        return stage(_shrunk(refitted, dimensions, depth))
