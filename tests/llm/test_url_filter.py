@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import string
 from collections import Counter
 
 from tests.llm.corpus import corpus, document
+from waitwatch.llm import url_filter
 from waitwatch.llm.queries import LISTED_RULES
 from waitwatch.llm.url_filter import judge_urls, mine_rules
 
@@ -67,23 +69,41 @@ def test_a_rule_is_found_behind_fifty_tokens_that_each_look_more_telling(spark):
     assert rules_of(spark, known) == [(("host:free", "path:chips"), 12, 1.0)]
 
 
+def random_urls(count, words, planted, share):
+    """URLs that have each word with the chance ``share``. They are blocked at random, and if they have all planted."""
+    chance = random.Random(0)
+    baskets = [[word for word in words if chance.random() < share] for _ in range(count)]
+    return [("x://1/" + "/".join(own), set(planted) <= set(own) or chance.random() < 0.4) for own in baskets]
+
+
 def test_rules_of_long_urls_match_brute_force(spark):
-    def subsets(tokens, most):
-        return [subset for size in range(1, most + 1) for subset in itertools.combinations(tokens, size)]
-
-    chance, known, matched, blocked = random.Random(0), [], Counter(), Counter()
-    for _ in range(150):
-        words = [word for word in "abcdefghijklm" if chance.random() < 0.8]
-        is_blocked = set("abc") <= set(words) or chance.random() < 0.4
-        known.append(("x://1/" + "/".join(words), is_blocked))
-        contained = subsets([f"path:{word}" for word in words], len(words))
+    def subsets(tokens, least, most):
+        return [subset for size in range(least, most + 1) for subset in itertools.combinations(tokens, size)]
+
+    known, matched, blocked = random_urls(1500, "abcdefghijklm", "abc", 0.6), Counter(), Counter()
+    for url, is_blocked in known:
+        contained = subsets([f"path:{word}" for word in url.split("/")[3:]], 0, 13)
         matched.update(contained)
         blocked.update(contained if is_blocked else [])
+
+    def is_significant(tokens):
+        rate, share = blocked[tokens] / matched[tokens], blocked[()] / matched[()]
+        divergence = sum(p * math.log(p / q) for p, q in ((rate, share), (1 - rate, 1 - share)) if p)
+        return rate > share and math.comb(13, len(tokens)) * math.exp(-matched[tokens] * divergence) <= 0.05
+
     confident = {tokens for tokens, count in blocked.items() if count >= 10 and count / matched[tokens] >= 0.9}
-    widest = sorted(tokens for tokens in confident if confident.isdisjoint(subsets(tokens, len(tokens) - 1)))
-    found = rules_of(spark, known)
-    assert len(found) == len(widest)
-    assert found == [(tokens, blocked[tokens], blocked[tokens] / matched[tokens]) for tokens in widest]
+    widest = sorted(tokens for tokens in confident if confident.isdisjoint(subsets(tokens, 1, len(tokens) - 1)))
+    rules = [tokens for tokens in widest if all(map(is_significant, [tokens, *subsets(tokens, 2, len(tokens))]))]
+    assert ("path:a", "path:b", "path:c") in rules
+    assert rules_of(spark, known) == [(tokens, blocked[tokens], blocked[tokens] / matched[tokens]) for tokens in rules]
+
+
+def test_labels_that_no_token_explains_end_the_search_after_the_pairs(spark, monkeypatch):
+    levels, extended = [], url_filter._extended
+    monkeypatch.setattr(url_filter, "_extended", lambda *arguments: levels.append(1) or extended(*arguments))
+    words = [first + second for first in "abcde" for second in "uvwxyz"]
+    assert rules_of(spark, random_urls(300, words, ["absent"], 0.8)) == []
+    assert len(levels) == 1
 
 
 def test_no_labels_give_no_rules_and_no_pages_no_verdicts(spark):

@@ -39,11 +39,16 @@ class Mining:
 
     It must match at least ``support`` of the blocked URLs and ``least_urls`` of them, and at least ``confidence``
     of the labelled URLs that it matches must be blocked.
+
+    Among enough combinations, some achieve that by chance. So a rule, and each part of it with two or more tokens,
+    must also match more than its share of blocked URLs, at a level of ``significance`` that holds for all combinations
+    of its length together. This is also what ends the search where tokens vary independently of the labels.
     """
 
     support: float = 0.005
     least_urls: int = 10
     confidence: float = 0.9
+    significance: float = 0.05
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:
@@ -80,6 +85,16 @@ def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("blocked", "labelled")]
 
 
+def _surprise(share: float) -> Column:
+    """Minus the logarithm of the Chernoff bound on the chance of so many blocked URLs, if a ``share`` of all are."""
+
+    def term(count: Column, expected: float) -> Column:
+        return F.zeroifnull(count * F.ln(F.try_divide(count, F.col("labelled") * expected)))
+
+    blocked, labelled = F.col("blocked"), F.col("labelled")
+    return F.when(blocked > share * labelled, term(blocked, share) + term(labelled - blocked, 1 - share)).otherwise(0.0)
+
+
 def _baskets(token_sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """The totals per set of ``tokens``, reduced to the ``wanted`` ones and ordered from rare to common."""
     members = token_sets.withColumnRenamed("tokens", "whole").withColumn("token", F.explode("whole"))
@@ -123,15 +138,22 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     with interim_tables(labelled.sparkSession) as keep:
         known = labelled.select("url", F.col("blocked").cast("int")).where("blocked IS NOT NULL")
         token_sets = keep(_with_parts(known).withColumn("labelled", F.lit(1)).groupBy("tokens").agg(*_totals()))
-        blocked = token_sets.agg(F.sum("blocked")).first()[0] or 0
+        blocked, urls = (total or 0 for total in token_sets.agg(*_totals()).first())
         least = max(mining.least_urls, math.ceil(mining.support * blocked), 1)
         tokens = token_sets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*_totals())
         level = keep(tokens.where(F.col("blocked") >= least).withColumn("antecedent", F.array("token")))
 
+        frequent, length = level.count(), 1
+
+        def is_significant(length: int) -> Column:
+            trials = max(math.comb(frequent, length), 1)
+            return _surprise(blocked / max(urls, 1)) >= math.log(trials) - math.log(mining.significance)
+
         baskets = keep(_baskets(token_sets, level.where(~is_rule)))
-        rules = level.where(is_rule)
+        rules = level.where(is_rule & is_significant(length))
         while not (unconfident := level.where(~is_rule)).isEmpty():
-            level = keep(_extended(baskets, unconfident, least, mining.confidence))
+            length += 1
+            level = keep(_extended(baskets, unconfident, least, mining.confidence).where(is_significant(length)))
             rules = rules.unionByName(level.where(is_rule))
 
         scores = F.col("blocked").alias("support"), confidence.alias("confidence")
@@ -153,7 +175,7 @@ def judge_urls(pages: DataFrame, mined: DataFrame | None = None, listed: Sequenc
     A listed rule decides where one fits. Otherwise the URL is blocked if a rule from ``mine_rules`` matches; the
     most confident is named, and of those the last in the order of their tokens. A null or malformed URL has an
     empty host and path and is allowed. Every row is judged, repeated or not, and keeps its other columns; any
-    with the names above are replaced.
+    with the names above are replaced. A very long URL keeps all its tokens, and an empty table gives no rows.
     """
     rows = _with_parts(pages.select("url", F.struct("*").alias("doc"))).withColumn("listed", _listed(listed))
     if mined is None:
