@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 import string
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import xxhash
@@ -16,6 +19,12 @@ _SECRETS = [
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile("[0-9a-f]+"), 0, 24),
 ]
+_PERSONAL_DATA = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -96,3 +105,67 @@ def words_outside_repeats(docs: list[tuple[int | None, str | None]], width: int)
                 gone.update(range(start, start + width))
         result.append([word for position, word in enumerate(found) if position not in gone])
     return result
+
+
+def sha256(parts: Iterable) -> str:
+    return hashlib.sha256(",".join(map(str, parts)).encode()).hexdigest()
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[dict]:
+    """Every distinct sequence of first turns, found by listing all of them."""
+    members: dict[tuple, list[int]] = {}
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    children, leaves, saved = Counter(node[:-1] for node in members if node), Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1].encode()) if node else 0
+    return [
+        {
+            "conv_id": ids[0],
+            "depth": len(node),
+            "parent_conv_id": members[node[:-1]][0] if node else None,
+            "n_convs": len(ids),
+            "n_children": children[node],
+            "n_leaves": leaves[node],
+            "saved_tokens": saved[node],
+            "ends_sha256": sha256(conv_id for conv_id in ids if len(conversations[conv_id]) == len(node)),
+        }
+        for node, ids in members.items()
+    ]
+
+
+def product_codes(vectors: list[list[float]], entries: int, rounds: int) -> tuple[list[bytes], list[int], list[int]]:
+    """Plain k-means on four parts of vectors in the order of their ids: codes, errors and all codebook components."""
+    scaled = [[math.floor(1024 * value) for value in vector] + [0] * (-len(vector) % 4) for vector in vectors]
+    codes, errors, components = [], 0, []
+    for points in np.split(np.array(scaled), 4, axis=1):
+        codebook = points[:entries].copy()
+        for step in range(rounds + 1):
+            squared = ((points[:, None] - codebook) ** 2).sum(axis=2)
+            nearest = squared.argmin(axis=1)
+            for entry in set(nearest) if step < rounds else ():
+                codebook[entry] = points[nearest == entry].sum(axis=0) // (nearest == entry).sum()
+        codes.append(nearest.tolist())
+        errors += squared.min(axis=1)
+        components += codebook.ravel().tolist()
+    return [bytes(code) for code in zip(*codes)], errors.tolist(), components
+
+
+def personal_data(text: str | None) -> list[tuple[str, int, int]]:
+    def passes(kind: str, value: str) -> bool:
+        digits = [int(sign) for sign in value if sign in string.digits]
+        luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
+        if kind == "ip":
+            return all(float(part) <= 255 for part in value.split("."))
+        return {"card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}.get(kind, True)
+
+    return [
+        (kind, *match.span())
+        for kind, pattern in _PERSONAL_DATA.items()
+        if text and (kind != "email" or "@" in text)
+        for match in re.finditer(pattern, text)
+        if passes(kind, match[0])
+    ]
