@@ -149,7 +149,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     shuffle and write them first if they should be mixed.
 
     A null or empty text is just the end id. Each row is packed as a document of its own, repeated or not and with
-    or without an id. Further columns are ignored.
+    or without an id. A very long text is cut over as many sequences as it needs. Among equally long documents the
+    order of the rows decides. An empty table gives no sequences. Further columns are ignored.
     """
     encoder = Shared(docs.sparkSession, Encoder(tokenizer_file))
 

@@ -1,25 +1,35 @@
 """The operators with their usual settings, as functions of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``pages``, ``labels`` and ``embeddings`` as ``<name>.parquet``. Where an operator
-returns texts or token ids, its query mostly reports a digest of them.
+``data_dir`` holds ``documents``, ``pages``, ``labels``, ``embeddings`` and ``conversations`` as ``<name>.parquet``.
+Where an operator returns texts or token ids, its query mostly reports a digest of them.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwatch.llm.bpe import tokenizer_path
+from waitwatch.llm.exchange import Batches
 from waitwatch.llm.line_dedup import dedup_lines
 from waitwatch.llm.mixing import cycling_weights, plan_mix
 from waitwatch.llm.neighbours import nearest_neighbours
 from waitwatch.llm.packing import pack_documents, pieces_of
+from waitwatch.llm.pii import find_personal_data
+from waitwatch.llm.pii_candidates import BASE_KINDS
+from waitwatch.llm.prefix_trie import NODE, Trie, build_trie
 from waitwatch.llm.quality import judge_quality
 from waitwatch.llm.secret_scan import BASE_RULES, scan_history
 from waitwatch.llm.simhash import near_duplicate_groups
 from waitwatch.llm.substring_dedup import dedup_substrings
 from waitwatch.llm.token_counts import count_tokens
 from waitwatch.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, mine_rules
+from waitwatch.llm.vector_codes import compress_vectors
 from waitwatch.llm.words import split_words
 from waitwatch.operators.joins import lookup_join
 from waitwatch.sources.datasets import dataset_location
@@ -37,6 +47,7 @@ LISTED_RULES = (
     ListedRule(BLOCK, "net", "/es/"),
     ListedRule(BLOCK, "net", "/fr/"),
 )
+_DIGESTS_PER_BATCH = 10_000
 
 # What ``deduplicated_substrings`` returns, in DuckDB's dialect. It spells out every window, so it suits small tables.
 DEDUPLICATED_SUBSTRINGS_SQL = r"""
@@ -72,22 +83,24 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds, from a new ledger."""
-    kinds = [rule.kind for rule in BASE_RULES]
+def _span_report(spans: str, base: Column, kinds: Sequence[str]) -> list[Column]:
+    """The number of ``base`` spans of each kind, a digest of them, and all ``spans`` as ``kind:start:end``."""
 
-    def of_kind(*wanted: str) -> Column:
-        return F.filter("findings", lambda finding: finding["kind"].isin(*wanted))
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    def listing(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+    def listing(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
-    return scan_history(_table(spark, data_dir), new_workspace(spark, "ledger")).select(
-        "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listing(of_kind(*kinds)), 256).alias("base_sha256"),
-        listing(F.col("findings")).alias("spans"),
-    )
+    return [*map(count, kinds), F.sha2(listing(base), 256).alias("base_sha256"), listing(F.col(spans)).alias("spans")]
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds, from a new ledger."""
+    kinds = [rule.kind for rule in BASE_RULES]
+    base = F.filter("findings", lambda finding: finding["kind"].isin(kinds))
+    scanned = scan_history(_table(spark, data_dir), new_workspace(spark, "ledger"))
+    return scanned.select("doc_id", *_span_report("findings", base, kinds))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +110,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", distance)
 
 
-def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """URLs to learn from: those that the list decides, and those whose path names a labelled document by number."""
     bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
     judged = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(bad).alias("bad"))
@@ -110,7 +123,7 @@ def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which listed or mined rule."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
-    mined = mine_rules(_labelled_urls(pages, _table(spark, data_dir, "labels")))
+    mined = mine_rules(labelled_urls(pages, _table(spark, data_dir, "labels")))
     mined_rule = F.array_join("mined_rule", " ").alias("mined_rule")
     return judge_urls(pages, mined, LISTED_RULES).select("page_id", "host", "path", "rule", "verdict", mined_rule)
 
@@ -150,3 +163,54 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that an earlier one has, and a digest of the words left."""
     digest = F.sha2(F.concat_ws(" ", split_words(F.col("text"))), 256).alias("kept_sha256")
     return dedup_substrings(_table(spark, data_dir)).select("doc_id", "n_words", "n_removed", digest)
+
+
+def _digest_endings(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """One SHA-256 per node over its sorted rows of ``ids``, which are streamed and so need not fit in memory."""
+
+    def digests() -> Iterator[tuple[int, int, str]]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for node, parts in groupby(rows, lambda row: row[:2]):
+            sha256 = hashlib.sha256(next(parts)[2])
+            for *_, ids in parts:
+                sha256.update(b"," + ids)
+            yield *node, sha256.hexdigest()
+
+    pending = digests()
+    while some := list(islice(pending, _DIGESTS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), [*NODE, "ends_sha256"])
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """Each node with its counts, and a digest of the ids of the conversations that end there."""
+    ids = F.array_join(F.col("ends").cast("array<string>"), ",").cast("binary").alias("ids")
+    in_order = trie.endings.repartition(*NODE).sortWithinPartitions(*NODE, F.get("ends", 0)).select(*NODE, ids)
+    digests = in_order.mapInArrow(_digest_endings, "conv_id long, depth long, ends_sha256 string")
+    nodes = trie.nodes.select(*NODE, "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    return nodes.join(digests, NODE, "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations: who shares it, and what storing it and all below it once saves."""
+    return trie_report(build_trie(_table(spark, data_dir, "conversations")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and its error, with the error of its label and a digest of the codebooks."""
+    compression = compress_vectors(_table(spark, data_dir, "embeddings"), carried=["vec_id", "label"])
+    codes = compression.codes.withColumn("group", F.struct("label"))
+    per_label = codes.groupBy("group").agg(F.try_sum("error").alias("label_error"))
+    spelled = ",".join(map(str, compression.codebooks.ravel().tolist()))
+    return lookup_join(codes, per_label, ["group"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(spelled.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the base spans."""
+    base = F.filter("spans", lambda span: span["is_base"])
+    return find_personal_data(_table(spark, data_dir)).select("doc_id", *_span_report("spans", base, BASE_KINDS))

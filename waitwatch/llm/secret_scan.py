@@ -129,7 +129,8 @@ def scan_history(versions: DataFrame, ledger_location: str, rules: Sequence[Rule
     those of retired rule versions are left out.
 
     A null text is the empty blob, which has no findings. Every row is answered, repeated or not, and keeps its
-    other columns, null or not; any named ``blob_id`` or ``findings`` are replaced.
+    other columns, null or not; any named ``blob_id`` or ``findings`` are replaced. Very long texts are scanned whole,
+    and an empty table gives no rows and records nothing.
     """
     update_ledger(versions, ledger_location, rules)
     ledger = read_ledger(versions.sparkSession, ledger_location)

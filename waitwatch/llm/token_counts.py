@@ -19,7 +19,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     only the vocabulary is broadcast.
 
     Null and empty texts have 0 tokens. Every row is counted on its own, repeated or not, and keeps its other
-    columns; one named ``n_tokens`` is replaced.
+    columns; one named ``n_tokens`` is replaced. A very long text is counted whole, in a batch of its own; an unbroken
+    word costs one step over its length for each rank that merges in it. An empty table gives no rows.
     """
     encoder = Shared(docs.sparkSession, Encoder(tokenizer_file))
 
