@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import MAY_1, NOON, body, dicts, frame, labels, observation, option, write
@@ -114,7 +115,12 @@ def test_every_saved_file_has_an_outcome_and_lands_once(spark, tmp_path):
     assert [row.time_val for row in history_table(spark, history).read().orderBy("id").collect()] == [2.0, None, None]
 
 
-def test_small_saved_files_are_each_read_once_and_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_small_saved_files_are_each_read_once_and_by_several_tasks(spark, tmp_path, monkeypatch, arrow_can_open):
+    if arrow_can_open:
+        monkeypatch.delattr("waitwatch.sources.whole_files._indexed")
+    else:
+        monkeypatch.setattr("waitwatch.sources.whole_files.quote", lambda folder, safe: "unknown://scheme")
     saved = {f"2024-05-01_1_{seq}.json": "x" * (seq % 5) for seq in range(200)}
     saved |= {"a b+c%20#.json": "x", "empty b+c%20#.json": "", "year=2023/old.json": "x"}
     folder = tmp_path / "saved 100%"

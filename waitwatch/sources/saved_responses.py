@@ -10,36 +10,19 @@ from pyspark.sql import functions as F
 from waitwatch.functions.text import utf8_text
 from waitwatch.operators.keyed import latest_per_key
 from waitwatch.schemas import PAYLOADS
+from waitwatch.sources.whole_files import read_whole_files
 
 _NAME = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_(-?[0-9]+)_(-?[0-9]+)\.json\z"
 _NAME_PARTS = {"rundate": (1, "date"), "option_id": (2, "long"), "seq": (3, "long")}
 
 
-def _listing(scan: DataFrame) -> DataFrame:
-    """Every ``file`` that a scan has listed, empty or not, spelled like its ``path`` rather than as a URI."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    # The names stay in the JVM, since Python would fetch them one call at a time.
-    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    uris = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
-    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
-    return DataFrame(uris, spark).select(F.regexp_replace(decoded, "^([^/]+:)///", "$1/").alias("file"))
-
-
-def _contents(spark: SparkSession, location: str, pattern: str) -> DataFrame:
-    """Each ``file`` below a folder whose name fits a glob ``pattern``, with its ``content``, spread over tasks."""
-    scan = spark.read.load(location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    filled = scan.selectExpr("path AS file", "content")
-    # Spark's DataFrame readers pass over empty files, and an empty response is a response too.
-    return filled.union(_listing(scan).join(filled, "file", "left_anti").withColumn("content", F.lit(b"")))
-
-
 def read_saved_responses(spark: SparkSession, location: str, run_date: datetime.date | None = None) -> DataFrame:
     """One row per ``file``, with what its name tells, its ``size_bytes`` and its whole content as ``body``.
 
     The body is null if it is not UTF-8, and the parts of a name that does not fit are null. Subfolders are read too,
     and hidden files are not. With a ``run_date``, only the files named for that day are.
     """
-    files = _contents(spark, location, "[!._]*" if run_date is None else f"{run_date}_*")
+    files = read_whole_files(spark, location, "[!._]*" if run_date is None else f"{run_date}_*")
     parts = [
         F.regexp_extract("file", _NAME, group).try_cast(kind).alias(name) for name, (group, kind) in _NAME_PARTS.items()
     ]
