@@ -198,6 +198,19 @@ def test_causes_come_from_the_messages_and_cues_join_languages(spark, cued):
         assert row.cause_rejects == sum(expected[message] == row.cause for message in said)
 
 
+def test_messages_that_alternate_with_each_other_share_a_cause_without_any_cue(spark):
+    # Made-up messages: two causes in two languages each, and four unrelated ones that follow each other at random.
+    translated = [["closed for repairs"] * 2 + ["wegen umbau zu"], ["too few cases"] * 2 + ["dossiers insuffisants"]]
+    chance, unrelated = random.Random(0), ["loading", "see below", "ask a clerk", "moved"]
+    rejects = [
+        observation(MAY_1 + datetime.timedelta(day), number, None, form_result_msg=chance.choice(messages))
+        for number, messages in enumerate([*translated, unrelated] * 3)
+        for day in range(30)
+    ]
+    found = dict(row[:2] for row in causes.message_causes(frame(spark, OBSERVATIONS, rejects)).collect())
+    assert found == {message: own[0] for own in translated for message in own} | dict(zip(unrelated, unrelated))
+
+
 def causes_by_brute_force(wordings):
     """For wordings of equal weight, the first in the alphabet to which a chain of alike ones leads."""
     wordings = sorted(wordings)

@@ -2,8 +2,11 @@
 
 Messages are first folded to *wordings*, without case, accents, numbers or punctuation. Wordings that are alike,
 by the cosine of their TF-IDF vectors of character trigrams, form a cause, named after its commonest wording.
-No cause is built in. Spelling cannot tell that two languages say the same, so the caller may give *cues* that
-name causes and join groups.
+No cause is built in.
+
+Spelling cannot tell that two languages say the same, but the history can: while a series is rejected for one cause, its
+message alternates between that cause's wordings. So two groups are joined if each mostly alternates with the other.
+The caller may also give *cues* that name causes and join groups.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from waitwatch.operators.graph import components
 from waitwatch.operators.joins import fan_out_join, lookup_join
 from waitwatch.operators.keyed import top_per_key
 from waitwatch.plans.quality import rejects
+from waitwatch.schemas import SERIES
 from waitwatch.storage import stage
 
 NO_TEXT = "no text"
@@ -25,6 +29,9 @@ LEAST_COSINE = 0.5
 _LEAST_BOUND = LEAST_COSINE - 1e-6
 # A first pass compares each wording with the commonest few of each block. This affects the work, not the groups.
 LEADERS_PER_BLOCK = 3
+# Two groups alternate if there are this many changes of message between them, and this share of those of each.
+LEAST_SWITCHES = 10
+LEAST_SWITCH_SHARE = 2 / 3
 # Cues meet words by this many first letters, so a shorter cue matches only a whole word.
 _CUE_KEY_LETTERS = 3
 
@@ -113,6 +120,28 @@ def _groups(wordings: DataFrame) -> DataFrame:
     return _merged(groups, remaining.select("group", "other_group"))
 
 
+def _switches(observations: DataFrame) -> DataFrame:
+    """How often the wordings ``id`` and ``other`` follow each other, in either order, in a series' run of rejects."""
+    said = F.md5(F.nullif(wording(F.max_by("form_result_msg", "id")), F.lit("")))
+    daily = observations.groupBy(*SERIES, "rundate").agg(said.alias("id"))
+    pairs = daily.withColumn("other", F.lag("id").over(Window.partitionBy(*SERIES).orderBy("rundate")))
+    both_ways = F.expr("inline(array(struct(id, other), struct(other AS id, id AS other)))")
+    return pairs.where("id != other").select(both_ways).groupBy("id", "other").count()
+
+
+def _joined_by_alternation(groups: DataFrame, switches: DataFrame) -> DataFrame:
+    """The ``groups``, once those that alternate have become one."""
+    placed = lookup_join(lookup_join(switches, groups, ["id"]), groups.toDF("other", "other_group"), ["other"])
+    between = placed.where("group != other_group").groupBy("group", "other_group").agg(F.sum("count").alias("count"))
+    partners = between.groupBy("group").agg(
+        F.max_by("other_group", "count").alias("partner"), F.max("count").alias("most"), F.sum("count").alias("total")
+    )
+    faithful = partners.where(F.col("most") >= F.greatest(F.lit(LEAST_SWITCHES), LEAST_SWITCH_SHARE * F.col("total")))
+    couples = faithful.groupBy(F.greatest("group", "partner").alias("group"), F.least("group", "partner").alias("into"))
+    joined = lookup_join(groups, couples.count().where("count = 2"), ["group"], "left")
+    return stage(joined.select("id", F.coalesce("into", "group").alias("group")))
+
+
 def _cued(wordings: DataFrame, cues: DataFrame) -> DataFrame:
     """Per ``id`` that has a cue, the cause of its earliest, since messages lead with their point."""
     words = wordings.select("id", F.posexplode(F.split("wording", " ")).alias("position", "word"))
@@ -124,9 +153,9 @@ def _cued(wordings: DataFrame, cues: DataFrame) -> DataFrame:
     return found.groupBy("id").agg(F.min(F.struct("position", "cause"))["cause"].alias("cued"))
 
 
-def _causes(wordings: DataFrame, cues: DataFrame | None) -> DataFrame:
+def _causes(wordings: DataFrame, switches: DataFrame, cues: DataFrame | None) -> DataFrame:
     """Add to each wording its own cued ``cause``, or else that of its group's leading wording."""
-    grouped = wordings.join(_groups(wordings), "id")
+    grouped = wordings.join(_joined_by_alternation(_groups(wordings), switches), "id")
     if cues is None:
         grouped = grouped.withColumn("cued", F.lit(None).cast("string"))
     else:
@@ -146,7 +175,7 @@ def message_causes(observations: DataFrame, cues: DataFrame | None = None) -> Da
     per_message = rejects(observations).groupBy("form_result_msg").agg(*seen)
     messages = stage(per_message.withColumn("wording", wording("form_result_msg")))
     wordings = messages.groupBy("wording").agg(F.sum("rejects").alias("weight")).withColumn("id", F.md5("wording"))
-    causes = stage(_causes(stage(wordings), cues))
+    causes = stage(_causes(stage(wordings), _switches(observations), cues))
     sized = lookup_join(causes, causes.groupBy("cause").agg(F.sum("weight").alias("cause_rejects")), ["cause"])
     return lookup_join(messages, sized, ["wording"]).select(
         "form_result_msg", "cause", "rejects", "cause_rejects", "first_date", "last_date"
