@@ -1,6 +1,6 @@
 """Joins that spread a hot key over many tasks.
 
-Neither forces a broadcast. Spark broadcasts a side only when its size is under the session's limit,
+None forces a broadcast. Spark broadcasts a side only when its size is under the session's limit,
 and shuffles both sides otherwise.
 """
 
@@ -12,6 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 64
+# As Parquet. In a hash table the same rows take some tens of times as much.
+HASHED_BYTES_PER_PARTITION = 2 << 20
+
+
+def hashed_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a side of a join to be held in hash tables, which spares the other side a sort, if each surely fits.
+
+    A hash table cannot spill, so a larger side is left to Spark's sort-merge join. The size is that of the files read.
+    """
+    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lookup.hint("shuffle_hash") if size <= partitions * HASHED_BYTES_PER_PARTITION else lookup
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
