@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.rows import body, landed, write
 from waitwatch import cli
 from waitwatch.queries import equivalent_sql
 from waitwatch.queries.dashboard import FORM
+from waitwatch.schemas import PAYLOADS
 
 
 @pytest.fixture
@@ -79,8 +83,9 @@ def test_from_dumps_to_a_repaired_and_charted_day(waitwatch, tmp_path):
         "take-over --referer https://times.example/ --catalog-dump {tmp}/options --dump {tmp}/rows "
         "--unreadable {tmp}/unreadable --responses {tmp}/responses --rate 5 --attempts 2 " + tables
     )
-    waitwatch("repair-day --payloads {data}/api_payloads.parquet " + tables)
+    write(tmp_path / "copy", PAYLOADS, [landed(1, 1, datetime.date(2024, 5, 2), body=body(60, "Days"))])
+    waitwatch("repair-day --payloads {tmp}/copy " + tables)
     waitwatch("refresh-charts --history {tmp}/history --charts {tmp}/charts")
     shown = waitwatch("chart --charts {tmp}/charts --form F")
-    assert '["2024-05-01","2024-05-02"]' in shown and "null" not in shown
+    assert '"x":["2024-05-01","2024-05-02"],"y":[1.0,2.0]' in shown
     assert "source.page" in waitwatch("flatten --documents {tmp}/options --flat {tmp}/flat --quarantine {tmp}/rest")

@@ -51,9 +51,13 @@ class Journal:
 
     def unfolded(self, buckets: Collection[str] | None = None) -> DataFrame:
         """The answered requests that a replay has to go through."""
-        return folding.ahead(self.outcomes.read(buckets), self.folds.read(buckets))
+        answered = self.outcomes.read(buckets)
+        return folding.ahead(answered, self.folds.read(buckets)) if self.folds.partitions() else answered
 
     def starting_points(self, buckets: Collection[str] | None = None) -> DataFrame:
+        """The snapshots from which a replay may start, each with the ``request_count`` that is folded into it."""
+        if not self.folds.partitions():
+            return self.snapshots.read(buckets).withColumn("request_count", F.lit(None).cast("long"))
         return folding.starting_points(self.snapshots.read(buckets), self.folds.read(buckets))
 
     def all_answered(self) -> DataFrame:
@@ -104,8 +108,10 @@ def compact_journal(spark: SparkSession, journal_location: str, horizon: datetim
         if seen["count"]:
             journal.archive.upsert(due)
             journal.folds.upsert(folding.new_folds(due, journal.starting_points(), keep))
-        absorbed = folding.behind(journal.outcomes.read(), journal.folds.read())
-        journal.outcomes.delete(keep(absorbed.select("seq", *ORDER_KEY)))
+        folds = journal.folds.read()
+        journal.outcomes.delete(keep(folding.behind(journal.outcomes.read(), folds).select("seq", *ORDER_KEY)))
+        spent = folding.with_fold(journal.snapshots.read(), folds).where(folding.is_spent())
+        journal.snapshots.update(spent, lambda rows: folding.with_fold(rows, folds).where(~folding.is_spent()))
     report = Compaction(seen["count"], journal.outcomes.read().count(), journal.folds.read().count())
     log.info("folded %d requests and kept %d; there are %d snapshots", report.folded, report.kept, report.snapshots)
     return report

@@ -70,7 +70,7 @@ def read_orders(orders: Table, account: str, order_id: str | None = None) -> Dat
 def look_up_orders(orders: Table, keys: DataFrame) -> DataFrame:
     """Each row of ``keys`` with its whole document, and whether that was ``found``. Few keys read few row groups."""
     orders.require()
-    return documents.look_up(keys, orders.read_keys(keys.select(*ORDER_KEY).distinct()))
+    return documents.look_up(keys, orders.read_near(keys.select(*ORDER_KEY).distinct()))
 
 
 def apply_requests(orders: Table, requests: DataFrame, journal_location: str, expiring: bool = False) -> dict[str, int]:
@@ -111,7 +111,9 @@ def apply_requests(orders: Table, requests: DataFrame, journal_location: str, ex
     effects = pin(plans.net_effects(answered, bases))
     orders.upsert(plans.resulting_orders(bases.where("found"), effects, answered), displaced=effects)
 
-    journal.outcomes.upsert(answered.where("NOT outcome <=> earlier_outcome"))
+    is_revised = any(earlier not in (None, outcome) for outcome, earlier in tally.counts())
+    write = journal.outcomes.upsert if is_revised else journal.outcomes.append
+    write(answered.where("NOT outcome <=> earlier_outcome"))
     counts = {outcome: count for (outcome, earlier), count in tally.counts().items() if earlier is None}
     log.info("requests by outcome: %s", counts)
     return counts

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.functions.dates import zoneless
@@ -42,6 +42,11 @@ def starting_points(snapshots: DataFrame, folds: DataFrame) -> DataFrame:
     return union_shapes(later, folds.selectExpr("*", "-1L AS answered", "true AS overrides"))
 
 
+def is_spent() -> Column:
+    """Whether a snapshot ``with_fold`` merely confirmed a state that the fold has passed, and so is of no more use."""
+    return F.expr("NOT overrides AND after_seq < folded_to").eqNullSafe(True)
+
+
 def due(answered: DataFrame, horizon: datetime.datetime) -> DataFrame:
     """Each key's requests before its first one at or after ``horizon``. Those without a whole key are never due."""
     recent = answered.where(F.col("requested_at") >= zoneless(horizon))

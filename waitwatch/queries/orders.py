@@ -105,7 +105,7 @@ def ttl_retention(spark: SparkSession, data_dir: str, clock: datetime.datetime =
 def point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every read request, from the store as it stands."""
     reads = order_requests.of_kind(_requests(spark, data_dir), order_requests.READ).select("seq", *ORDER_KEY).distinct()
-    return plans.look_up(reads, _store(spark, data_dir)).select("seq", *ORDER_KEY, "found", "subtotal")
+    return jobs.look_up_orders(_store_copy(spark, data_dir), reads).select("seq", *ORDER_KEY, "found", "subtotal")
 
 
 def partition_filter(spark: SparkSession, data_dir: str, account: str = ACCOUNT) -> DataFrame:

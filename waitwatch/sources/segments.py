@@ -82,7 +82,8 @@ class SegmentedTable(Table):
         def overwrite(folder: str) -> None:
             rows = self.spark.read.load(f"{copy}/{folder}", self.format, schema).repartition(SEGMENT)
             writer = rows.sortWithinPartitions(SEGMENT, *self.sort_by).write.partitionBy(SEGMENT)
-            writer.options(**self.skipping.options).save(f"{self.location}/{folder}", self.format, "overwrite")
+            options = self.skipping.options | {"partitionOverwriteMode": "static"}
+            writer.save(f"{self.location}/{folder}", self.format, "overwrite", **options)
 
         side_by_side(overwrite, Location(self.spark, copy).names())
 

@@ -177,11 +177,10 @@ class Table:
         """The stored rows of the partitions to which ``rows`` belong."""
         return self.read(self.partitions_of(rows)) if self.partitions() else self._no_rows()
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows with these keys, which must determine their partition. Row groups without any are mostly skipped."""
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """Like ``read_alongside``, but of these partitions only the rows that Parquet cannot tell from the ``keys``."""
         batch = self._described(self._no_rows(), keys)
-        rows = self.read(batch.partitions).where(self._narrowing(batch))
-        return rows.join(batch.keys, list(self.key), "left_semi").select(*self.schema.names)
+        return self.read(batch.partitions).where(self._narrowing(batch))
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows without looking at keys. Columns that they lack are null.

@@ -43,9 +43,13 @@ class Location:
 
     def names(self) -> Iterator[str]:
         """The entries of a folder that Spark would read, so not those that start with a dot or an underscore."""
-        entries = self._fs.listStatus(self._path) if self.exists() else ()
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith((".", "_")))
+        if not self.exists():
+            return iter(())
+        # The paths are joined in the JVM, since Python would fetch each with several calls.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return (name for name in names if name and not name.startswith((".", "_")))
 
     def newest_first(self, pattern: str) -> list[str]:
         """The entries of a folder whose names match a glob ``pattern``, hidden ones included."""
