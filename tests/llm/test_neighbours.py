@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from waitwatch.llm.neighbours import Hashing, ShardIndex, nearest_neighbours
+from waitwatch.llm.bucket_search import Cell
+from waitwatch.llm.neighbours import Hashing, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, shard string, score string"
 
@@ -17,21 +18,42 @@ def exact(vectors: np.ndarray, query: int, k: int) -> list[int]:
     return [row for row in np.argsort(-vectors @ vectors[query]).tolist() if row != query][:k]
 
 
-def test_on_clustered_vectors_a_query_checks_few_and_finds_nearly_all():
-    random = np.random.default_rng(0)
-    vectors = np.repeat(random.normal(size=(100, 32)), 50, axis=0) + random.normal(0, 0.3, (5000, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index = ShardIndex(np.arange(5000), vectors, Hashing())
-    answers = {query: index.search(query, vectors[query], 10) for query in range(0, 5000, 100)}
-    assert np.mean([np.isin(exact(vectors, query, 10), ids) for query, (ids, _, _) in answers.items()]) >= 0.95
-    assert np.mean([checked for _, _, checked in answers.values()]) < 0.4 * len(vectors)
+def test_on_clustered_vectors_a_querys_work_hardly_grows_with_the_table(spark, monkeypatch):
+    candidates, sent = (spark.sparkContext.accumulator(0) for _ in range(2))
+    contenders, answer = Cell._contenders, Cell.answer
+    monkeypatch.setattr(Cell, "_contenders", lambda *given: candidates.add(len(given[1])) or contenders(*given))
+    monkeypatch.setattr(Cell, "answer", lambda *given: sent.add(given[1].nbytes) or answer(*given))
 
+    def work(clusters):
+        random, candidates.value, sent.value = np.random.default_rng(0), 0, 0
+        vectors = np.repeat(random.normal(size=(clusters, 32)), 40, axis=0) + random.normal(0, 0.2, (40 * clusters, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+        hashing = Hashing(sample_queries=2, cell_values=1 << 19)
+        found = nearest_neighbours(table, table.where("vec_id < 1000"), 10, hashing).collect()
+        best = {query: exact(vectors[:2000], query, 10) for query in range(1000)}
+        assert len(found) == 10_000 and np.mean([row.vec_id in best[row.query_id] for row in found]) >= 0.95
+        return np.array([candidates.value, sent.value]) / 1000
 
-def test_recall_holds_across_shards_for_vectors_of_any_length(spark):
+    small, large = work(50), work(1000)
+    assert large[0] < 0.01 * 40_000 and (large < 5 * small).all()
+
+
+def test_a_crowded_bucket_is_split_and_its_visitors_meet_all_of_it(spark):
+    random = np.random.default_rng(2)
+    vectors = np.vstack([np.ones((300, 8)), 1 + random.normal(0, 1e-6, (600, 8)), random.normal(0, 0.5, (300, 8))])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(1200), "embedding": list(vectors)}))
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0 AND vec_id < 900"), 5, Hashing(cell_values=3000))
+    assert [row.vec_id for row in sorted(found.collect())] == [
+        row for query in range(0, 900, 100) for row in exact(vectors, query, 5)
+    ]
+
+
+def test_recall_holds_across_cells_for_vectors_of_any_length(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 24)) * random.lognormal(0, 0.3, (3000, 1))
     table = spark.createDataFrame(pa.table({"vec_id": np.arange(3000), "embedding": list(vectors)}))
-    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 20, Hashing(shard_values=80_000)).collect()
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 20, Hashing(cell_values=80_000)).collect()
     assert len(found) == 60 * 20
     assert [row.score for row in found] == pytest.approx([vectors[row.query_id] @ vectors[row.vec_id] for row in found])
     best = {query: exact(vectors, query, 20) for query in range(0, 3000, 50)}

@@ -1,170 +1,68 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
-Vectors are lifted onto a sphere, where a larger inner product is a smaller distance (Neyshabur and Srebro, 2015).
-Each table hashes them by the slots in which several Gaussian projections fall (Datar et al., 2004). A query
-visits its own bucket and those one slot away, likeliest first (Lv et al., 2007).
+Every vector is filed in one bucket per table (see ``probing``), and a query is sent only to the buckets that it probes
+(see ``bucket_search``). The slots are sized by how near neighbours turn out to be. So where vectors form clusters, a
+query's work depends on its cluster and hardly on the size of the table.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.llm.arrays import ranges, run_heads, runs
-from waitwatch.operators.keyed import top_per_key
-from waitwatch.storage import stage
+from waitwatch.llm.arrays import scramble, to_binary
+from waitwatch.llm.bucket_search import MATCHES, Routing, Space, search_buckets
+from waitwatch.llm.probing import HashTables, lifted_distance
+from waitwatch.operators.keyed import top_per_key, union_shapes
+from waitwatch.storage import Stager, interim_tables, stage
 
-_NORMAL_POINTS = np.linspace(-8, 8, 801)
-_NORMAL_CDF = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _NORMAL_POINTS])
-_RERANK_ROWS = 1024
+# The slots suit this share of the sampled queries. Below this distance, neighbours are as good as copies.
+_SUITED_SHARE = 0.9
+_LEAST_DISTANCE = 0.02
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """The index: ``tables`` of ``projections`` each, cut into slots of ``width`` on the unit sphere.
+    """The index: ``tables`` of ``projections`` each, with slots ``width`` times as wide as a k-th neighbour is far.
+
+    That distance is measured for ``sample_queries`` of the queries, by comparing them with all vectors.
 
     A query may visit ``probes`` buckets per table. It stops once a vector as near as its k-th best would have
-    been found with probability ``recall``; if all its probes cannot promise that, it checks the remaining vectors
-    too. A task holds a shard of about ``shard_values`` numbers, and as many of queries.
+    been found with probability ``recall``; if all its probes cannot promise that, it is compared with all vectors.
+    A task holds about ``cell_values`` numbers.
     """
 
-    tables: int = 32
+    tables: int = 8
     projections: int = 12
-    width: float = 3.5
-    probes: int = 128
+    width: float = 3.0
+    probes: int = 512
     recall: float = 0.96
-    shard_values: int = 1 << 22
+    sample_queries: int = 32
+    cell_values: int = 1 << 22
     seed: int = 0
 
 
-def perturbation_sets(projections: int, count: int) -> np.ndarray:
-    """The ``count`` likeliest sets of slot boundaries to cross, as rows of 0 and 1, beginning with the empty set.
+@dataclass(frozen=True)
+class _Probes:
+    """Which buckets rows have in ``tables``. A query visits those of its sequence from ``done`` up to its ``goal``."""
 
-    Boundaries are numbered by their distance from the query, so that the sets are the same for all queries.
-    Numbers i and ``2 * projections - 1 - i`` are the two sides of one slot, and are never crossed together.
-    """
-    sides = 2 * projections
-    expected = (np.arange(1, sides + 1) / (sides + 1)) ** 2
-    chosen, heap = [()], [(expected[0], (0,))]
-    while heap and len(chosen) < count:
-        _, crossed = heapq.heappop(heap)
-        if not any(sides - 1 - side in crossed for side in crossed):
-            chosen.append(crossed)
-        if (following := crossed[-1] + 1) < sides:
-            for successor in ((*crossed[:-1], following), (*crossed, following)):
-                heapq.heappush(heap, (expected[list(successor)].sum(), successor))
-    return np.array([np.isin(range(sides), crossed) for crossed in chosen], float)
-
-
-class _ProbeSequence:
-    """The buckets of all tables that one query may visit, by the squared distance of the boundaries crossed."""
-
-    def __init__(self, positions: np.ndarray, multipliers: np.ndarray, perturbations: np.ndarray):
-        slots, inside = np.divmod(positions, 1)
-        gaps = np.hstack([inside, 1 - inside])
-        nearest_first = np.argsort(gaps, axis=1)
-        self._gaps = np.take_along_axis(gaps, nearest_first, 1)
-        self._key_changes = np.take_along_axis(np.hstack([-multipliers, multipliers]), nearest_first, 1)
-        self._home_keys = (slots.astype(np.int64) * multipliers).sum(axis=1) + np.arange(len(slots))
-        self._perturbations = perturbations
-        scores = self._gaps**2 @ perturbations.T
-        self._by_table = np.argsort(scores, axis=1) + len(perturbations) * np.arange(len(slots))[:, None]
-        self._merged = np.argsort(scores.take(self._by_table), axis=None, kind="stable")
-        self._tables, self._sets = np.divmod(self._by_table.take(self._merged), len(perturbations))
-
-    def __len__(self) -> int:
-        return len(self._tables)
-
-    def keys(self, start: int, stop: int) -> np.ndarray:
-        tables, crossed = self._tables[start:stop], self._perturbations[self._sets[start:stop]].astype(np.int64)
-        return self._home_keys[tables] + (self._key_changes[tables] * crossed).sum(axis=1)
-
-    def needed(self, distance: float, recall: float) -> int:
-        """How many probes find a vector ``distance`` slot widths away with probability ``recall``; may exceed all."""
-
-        def beyond(gaps: np.ndarray) -> np.ndarray:
-            return np.interp(-gaps / max(distance, 1e-9), _NORMAL_POINTS, _NORMAL_CDF)
-
-        leaves = beyond(self._gaps)
-        stays = np.log(np.maximum(1 - leaves - leaves[:, ::-1], 1e-300))
-        crosses = np.log(np.maximum(leaves - beyond(self._gaps + 1), 1e-300))
-        chances = np.exp(stays.sum(axis=1, keepdims=True) / 2 + (crosses - stays) @ self._perturbations.T)
-        # Within a table the chances of its buckets add up, and the tables miss independently.
-        misses = np.log(np.maximum(1 - chances.take(self._by_table).cumsum(axis=1), 1e-300))
-        gains = -np.diff(misses, axis=1, prepend=0).take(self._merged)
-        return int(np.searchsorted(gains.cumsum(), -math.log(max(1 - recall, 1e-300)))) + 1
-
-
-class ShardIndex:
-    """The hash tables over one shard of vectors, held as one sorted array of bucket keys."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing):
-        self._ids, self._vectors, self._hashing = ids, vectors, hashing
-        random, shape = np.random.default_rng(hashing.seed), (hashing.tables, hashing.projections)
-        self._directions = random.standard_normal((*shape, vectors.shape[1])) / hashing.width
-        self._shifts = random.random(shape)
-        self._multipliers = random.integers(1 << 62, size=shape)
-        self._perturbations = perturbation_sets(hashing.projections, hashing.probes)
-
-        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        self._scale = norms.max()
-        height = np.sqrt(1 - (norms / self._scale) ** 2)[:, None]
-        keys = np.empty((hashing.tables, len(ids)), np.int64)
-        for table, upward in enumerate(random.standard_normal(shape) / hashing.width):
-            positions = vectors @ self._directions[table].T / self._scale + height * upward + self._shifts[table]
-            keys[table] = np.floor(positions).astype(np.int64) @ self._multipliers[table] + table
-        order = np.argsort(keys, axis=None)
-        keys, self._members = keys.ravel()[order], order % len(ids)
-        self._starts, self._sizes = runs(run_heads(keys))
-        self._keys, self._rough = keys[self._starts], (vectors / self._scale).astype(np.float32)
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and exact scores of the ``k`` best candidates, and how many candidates there were."""
-        norm = np.linalg.norm(query)
-        positions = self._directions @ (query / norm) + self._shifts
-        sequence = _ProbeSequence(positions, self._multipliers, self._perturbations)
-        unseen = self._ids != query_id
-        best, scores, checked = np.zeros(0, np.int64), np.zeros(0), 0
-        done, goal = 0, self._hashing.tables
-        while done < goal:
-            found = self._in_buckets(sequence.keys(done, goal)) if goal <= len(sequence) else unseen
-            fresh = np.flatnonzero(found & unseen)
-            unseen[fresh] = False
-            best, scores = self._rerank(np.concatenate([best, self._contenders(fresh, query / norm, k)]), query, k)
-            checked, done, needed = checked + len(fresh), goal, len(sequence) + 1
-            if len(best) == k:
-                distance = math.sqrt(max(2 - 2 * scores[-1] / norm / self._scale, 0))
-                needed = sequence.needed(distance / self._hashing.width, self._hashing.recall)
-            # Better neighbours turn up on the way, which shortens the rest of it.
-            goal = min(needed, 4 * done)
-        return self._ids[best], scores, checked
-
-    def _in_buckets(self, keys: np.ndarray) -> np.ndarray:
-        buckets = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        buckets, found = buckets[self._keys[buckets] == keys], np.zeros(len(self._ids), bool)
-        found[self._members[ranges(self._starts[buckets], self._sizes[buckets])]] = True
-        return found
-
-    def _contenders(self, rows: np.ndarray, direction: np.ndarray, k: int) -> np.ndarray:
-        """The ``rows`` that may be among their ``k`` best, by single precision with room for its rounding errors."""
-        if len(rows) <= k:
-            return rows
-        direction, blocks = direction.astype(np.float32), np.array_split(rows, len(rows) // _RERANK_ROWS + 1)
-        rough = np.concatenate([self._rough.take(block, axis=0) @ direction for block in blocks])
-        return rows[rough >= np.partition(rough, -k)[-k] - 2 * (len(direction) + 2) * np.finfo(np.float32).eps]
-
-    def _rerank(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-        order = np.lexsort((self._ids[rows], -scores))[:k]
-        return rows[order], scores[order]
+    tables: HashTables
+    space: Space
+
+    def filed(self, vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        keys = self.tables.keys(self.space.matrix(vectors["values"]))
+        return keys.ravel(), np.full(len(keys), keys.shape[1])
+
+    def visited(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        stretches = zip(self.space.matrix(queries["values"]), queries["done"].to_numpy(), queries["goal"].to_numpy())
+        keys = [self.tables.sequence(query).keys(done, goal) for query, done, goal in stretches]
+        return np.concatenate(keys), np.array([len(own) for own in keys])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -173,53 +71,105 @@ def _usable(vectors: DataFrame) -> DataFrame:
     squared = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value * value)
     valid = typed.where(F.col("vec_id").isNotNull() & squared.between(sys.float_info.min, sys.float_info.max))
     single = valid.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    return single.withColumn("dimensions", F.size("embedding"))
+    return single.withColumns({"dimensions": F.size("embedding"), "length": F.sqrt(squared)})
+
+
+def _packed(vectors: DataFrame, precision: str) -> DataFrame:
+    def pack(embeddings: pa.Array) -> pa.Array:
+        return to_binary(embeddings.flatten().to_numpy().astype(precision), embeddings.value_lengths().to_numpy())
+
+    return vectors.withColumn("values", F.arrow_udf(pack, "binary")("embedding")).drop("embedding")
+
+
+def _ranked(k: int, *matches: DataFrame) -> DataFrame:
+    """Merge the candidates of all tables and cells."""
+    distinct = union_shapes(*matches).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return top_per_key(distinct, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+
+
+def _with_kth_score(queries: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """Add the ``score`` of each query's k-th best so far; null if it has found fewer."""
+    return queries.join(ranked.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score"), "vec_id", "left")
+
+
+def _compared_with_all(vectors: DataFrame, queries: DataFrame, blocks: int, space: Space, k: int) -> DataFrame:
+    """The exact way: the vectors are dealt into ``blocks`` by their ids, and the queries visit them all."""
+
+    def filed(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return scramble(rows["vec_id"].to_numpy()).view(np.int64) % blocks, np.ones(len(rows), np.int64)
+
+    def visited(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return np.tile(np.arange(blocks), len(rows)), np.full(len(rows), blocks)
+
+    return search_buckets(vectors, filed, queries, visited, Routing(blocks, *np.zeros((2, 0), np.int64)), space, k)
+
+
+def _search(vectors: DataFrame, queries: DataFrame, space: Space, k: int, hashing: Hashing, keep: Stager) -> DataFrame:
+    """Matches in one space. Queries first probe as far as a typical one must, then as far as they must themselves."""
+    count, scale = vectors.agg(F.count("*"), F.max("length")).first()
+    cell_entries = max(hashing.cell_values // space.dimensions, 1)
+    blocks = 2 * count // cell_entries + 1
+
+    sample = keep(queries.orderBy(F.xxhash64("vec_id")).limit(hashing.sample_queries))
+    measured = _with_kth_score(sample, _ranked(k, _compared_with_all(vectors, sample, blocks, space, k)), k).toArrow()
+    if measured["score"].null_count:
+        return _compared_with_all(vectors, queries, blocks, space, k)
+    sampled = zip(measured["score"].to_numpy(), space.matrix(measured["values"].combine_chunks()))
+    typical, far = np.quantile([lifted_distance(*pair, scale) for pair in sampled], [0.5, _SUITED_SHARE])
+    width, shape = hashing.width * max(far, _LEAST_DISTANCE), (hashing.tables, hashing.projections, space.dimensions)
+    probes = _Probes(HashTables(shape, hashing.probes, scale, width, hashing.seed), space)
+    routing = Routing.over(vectors, probes.filed, count * hashing.tables, cell_entries)
+
+    def goal(unknown: float) -> Column:
+        """How many probes a query needs, or null if all are too few. Without a score its distance is ``unknown``."""
+
+        def needed(values: pa.Array, scores: pa.Array) -> pa.Array:
+            goals = []
+            for query, score in zip(space.matrix(values), scores.to_pylist()):
+                distance = unknown if score is None else lifted_distance(score, query, scale)
+                sequence = probes.tables.sequence(query)
+                enough = sequence.needed(distance / width, hashing.recall)
+                goals.append(enough if enough <= len(sequence) else None)
+            return pa.array(goals, pa.int64())
+
+        return F.arrow_udf(needed, "long")("values", "score")
 
+    def probed(asking: DataFrame) -> DataFrame:
+        return search_buckets(vectors, probes.filed, asking, probes.visited, routing, space, k)
 
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = table["embedding"].combine_chunks().flatten().to_numpy()
-    return table["vec_id"].to_numpy(), values.reshape(len(table), -1)
+    unscored = queries.withColumns({"score": F.lit(None).cast("double"), "done": F.lit(0)})
+    first = keep(unscored.withColumn("goal", F.zeroifnull(goal(typical))).drop("score"))
+    found = [keep(_ranked(k, probed(first)))]
+    second = keep(_with_kth_score(first, found[0], k).withColumns({"done": F.col("goal"), "goal": goal(math.inf)}))
+    further, hopeless = second.where("goal > done"), second.where("goal IS NULL")
+    if not further.isEmpty():
+        found.append(keep(probed(further)))
+    if not hopeless.isEmpty():
+        found.append(_compared_with_all(vectors, hopeless, blocks, space, k))
+    return union_shapes(*found)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, hashing: Hashing = Hashing()) -> DataFrame:
     """For each query, the ``k`` found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both inputs have a ``vec_id`` and an ``embedding``. Every vector is indexed, in shards that are dealt by id, so
-    a crowded bucket is spread over all of them. Blocks of queries visit each shard, where the candidates of all
-    tables are merged and scored exactly, in double precision; a shard hands on only its ``k`` best.
+    Both inputs have a ``vec_id`` and an ``embedding``. Candidates are scored exactly, in double precision. Of equal
+    vectors just the ``k + 1`` with the smallest ids are filed, since no other can be anyone's neighbour.
 
     A query never finds its own id, ties go to the smaller id, and with fewer than ``k`` candidates it finds all.
-    Only vectors of the same length are compared. A row takes no part if its id or vector is null, or if the
-    vector is zero or holds a null or non-finite value. Of rows that share an id the greatest vector counts,
-    once. Further columns are ignored.
+    Only vectors of the same length are compared, however long. A row takes no part if its id or vector is null, or if
+    the vector is zero or holds a null or non-finite value. Of rows that share an id the greatest vector counts,
+    once. An empty table gives no rows. Further columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors, queries = stage(_usable(vectors)), stage(_usable(queries))
-
-    def parts(rows: DataFrame, overhead: int) -> int:
-        return (rows.agg(F.sum(F.col("dimensions") + overhead)).first()[0] or 0) // hashing.shard_values + 1
-
-    shards = parts(vectors, hashing.tables)
-    blocks = max(parts(queries, 3 * k), math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / shards))
-    counts = {"shard": shards, "block": blocks}
-
-    def in_grid(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-        # The rows are few beside the work on them, so their partitions must not be merged by size.
-        return copied.repartition(4 * shards * blocks, "dimensions", *counts).groupBy("dimensions", *counts)
-
-    def search(shard, block):
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(shard) and len(block):
-            index = ShardIndex(*_matrix(shard), hashing)
-            for query_id, query in zip(*_matrix(block)):
-                ids, scores, _ = index.search(query_id, query, k)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    cells = in_grid(vectors, "shard", "block").cogroup(in_grid(queries, "block", "shard"))
-    candidates = cells.applyInArrow(search, "query_id long, vec_id long, score double")
-    ranked = top_per_key(candidates, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    spark, types = vectors.sparkSession, {dict(rows.dtypes)["embedding"] for rows in (vectors, queries)}
+    precision = "<f4" if types == {"array<float>"} else "<f8"
+    with interim_tables(spark) as keep:
+        vectors = keep(_packed(top_per_key(_usable(vectors), ["embedding"], ["vec_id"], k + 1, "copy"), precision))
+        queries = keep(_packed(_usable(queries), precision))
+        matches = [spark.createDataFrame([], MATCHES).limit(0)]
+        offered, asked = (rows.select("dimensions").distinct() for rows in (vectors, queries))
+        for (dimensions,) in offered.intersect(asked).collect():
+            alike = (rows.where(F.col("dimensions") == dimensions) for rows in (vectors, queries))
+            matches.append(_search(*alike, Space(dimensions, precision), k, hashing, keep))
+        return stage(_ranked(k, *matches).select("query_id", "rank", "vec_id", "score"))
