@@ -18,7 +18,8 @@ def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark):
     shouting = document(100, prose(100, 100).upper())
     with_old_line = document(101, prose(101, 100) + "\n" + prose(3, 20))
     rewrapped = document(102, clean[5]["text"].replace("\n", " "))
-    docs = corpus(spark, [*clean, shouting, with_old_line, rewrapped, *odd_documents()])
+    mostly_old = document(103, prose(103, 40) + "\n" + prose(7, 100))
+    docs = corpus(spark, [*clean, shouting, with_old_line, rewrapped, mostly_old, *odd_documents()])
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
 
     columns, results = docs.columns, []
@@ -29,7 +30,7 @@ def test_every_stage_takes_effect_and_keeps_the_clean_documents(spark):
     filtered, trimmed, distinct, mixed = (Counter(row["doc_id"] for row in rows) for rows in results)
 
     assert not filtered.keys() & {100, 9001, 9002, 9003, 9008}
-    assert trimmed == filtered and filtered[9005] == 2
+    assert trimmed + Counter([103]) == filtered and filtered[9005] == 2
     assert [row["text"] for row in results[1] if row["doc_id"] == 101] == [prose(101, 100)]
     assert all(row["n_chars"] == len(row["text"]) for row in results[1])
     assert distinct.keys() >= set(range(60)) and (trimmed[102], distinct[102], distinct[9005]) == (1, 0, 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waitwatch.functions.binding import let
 from waitwatch.llm.corpus import attach, compactly_keyed, detach
 from waitwatch.llm.set_join import Layout, later_matches
-from waitwatch.llm.words import SMALL_BATCHES
+from waitwatch.llm.words import SMALL_BATCHES, has_word
 from waitwatch.session import changed_settings
 from waitwatch.storage import interim_tables, stage
 
@@ -59,6 +59,18 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, layout: Layout = Layout
     return detach(_with_removed_lines(docs, threshold, layout), changes)
 
 
-def strip_repeated_lines(docs: DataFrame, threshold: float = 0.8, layout: Layout = Layout()) -> DataFrame:
-    """Like ``dedup_lines``, but only ``text`` changes and no column is added."""
-    return detach(_with_removed_lines(docs, threshold, layout), {"text": _remaining_text()})
+def strip_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, layout: Layout = Layout(), least_words: int = 1
+) -> DataFrame:
+    """Like ``dedup_lines``, but only ``text`` changes and no column is added.
+
+    A document that had ``least_words`` and is left with a scrap of fewer is dropped. One that is left with none at all
+    was a copy of others, and keeps its row like any copy.
+    """
+
+    def is_long_enough(text: Column) -> Column:
+        return text.rlike(rf"\A\s*+(?:\S++\s*+){{{least_words}}}")
+
+    is_scrap = let(_remaining_text(), lambda left: ~is_long_enough(left) & has_word(left))
+    was_cut_short = F.col("removed").isNotNull() & is_scrap & is_long_enough(F.col("doc.text").cast("string"))
+    return detach(_with_removed_lines(docs, threshold, layout).where(~was_cut_short), {"text": _remaining_text()})
