@@ -146,4 +146,4 @@ def link_fingerprints(
     def receive(_: int, raw: np.ndarray) -> pa.Table:
         return _spanning_links(raw.view(_REPLICA), max_distance)
 
-    return exchange(fingerprints, send, receive, "one long, other long")
+    return exchange(fingerprints, send, receive, "one long, other long", full_buckets=int(shares.prod(axis=1).sum()))

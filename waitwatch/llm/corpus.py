@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.joins import hashed_if_small, lookup_join
 from waitwatch.operators.ordered import running_before
 from waitwatch.storage import stage
 
@@ -55,9 +55,9 @@ def compactly_keyed(docs: DataFrame) -> DataFrame:
 def attach(rows: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     """``keyed`` rows beside the ``facts`` of their key, of which there is at most one row.
 
-    The texts are streamed past a hash table of each partition's facts, so they are never sorted.
+    Where a partition's facts fit in memory, the texts are streamed past them and need not be sorted.
     """
-    return lookup_join(rows, facts.hint("shuffle_hash"), ["doc_key"], how)
+    return lookup_join(rows, hashed_if_small(facts), ["doc_key"], how)
 
 
 def pick(rows: DataFrame, facts: DataFrame) -> DataFrame:

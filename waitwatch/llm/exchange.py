@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch.llm.arrays import from_binary, run_heads, runs, to_binary
+from waitwatch.session import MOST_PARTITIONS
 
 Batches = Iterable[pa.RecordBatch]
 Value = TypeVar("Value")
@@ -75,11 +76,13 @@ def exchange(
     receive: Callable[[int, np.ndarray], pa.Table],
     schema: str,
     gathered_bytes: int = GATHERED_BYTES,
+    full_buckets: int = 0,
 ) -> DataFrame:
     """The rows that ``receive(bucket, raw bytes)`` gives for each bucket of the records made from ``rows``.
 
     ``send`` yields arrays of records together with the bucket of each. A bucket is received whole and in no
-    particular order, so it is for ``send`` to keep every bucket small enough for memory.
+    particular order, so it is for ``send`` to keep every bucket small enough for memory. If the records fill more
+    ``full_buckets`` than the session has shuffle partitions, the shuffle gets that many, so that no task grows.
     """
 
     def pack(batches):
@@ -88,7 +91,10 @@ def exchange(
     def unpack(key, table):
         return receive(key[0].as_py(), np.concatenate([from_binary(part)[0] for part in table["records"].chunks]))
 
-    return rows.mapInArrow(pack, "bucket long, records binary").groupBy("bucket").applyInArrow(unpack, schema)
+    packed = rows.mapInArrow(pack, "bucket long, records binary")
+    if full_buckets > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        packed = packed.repartition(min(full_buckets, MOST_PARTITIONS), "bucket")
+    return packed.groupBy("bucket").applyInArrow(unpack, schema)
 
 
 def histogram(rows: DataFrame, cells_of: Callable[[Batches], Iterator[np.ndarray]], size: int) -> np.ndarray:

@@ -186,5 +186,5 @@ def redact_personal_data(docs: DataFrame, classifier: Classifier | None = None,
         return pa.array(map(_masked, texts.to_pylist(), spans.to_pylist()), pa.string())
 
     found = find_personal_data(docs, classifier, threshold).where(F.size("spans") > 0)
-    marked = attach(keyed(docs), found.select("doc_key", "spans").dropDuplicates(["doc_key"]))
+    marked = attach(keyed(docs), stage(found.select("doc_key", "spans").dropDuplicates(["doc_key"])))
     return detach(marked, {"text": per_text(mask, "string", F.col("doc.text"), F.col("spans"))})

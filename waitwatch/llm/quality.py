@@ -144,5 +144,5 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = judge_quality(docs, rules).where("NOT kept").select("doc_key").distinct()
+    rejected = stage(judge_quality(docs, rules).where("NOT kept").select("doc_key").distinct())
     return detach(attach(keyed(docs, *_COHORT), rejected, "left_anti"))

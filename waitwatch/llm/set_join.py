@@ -38,7 +38,7 @@ from waitwatch.functions.binding import let
 from waitwatch.llm.arrays import SPREAD, combine, covered, offsets_of, owners, portions, ranges, run_heads, runs
 from waitwatch.llm.exchange import Batches, exchange, histogram
 from waitwatch.llm.words import Words, in_portions
-from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.joins import hashed_if_small, lookup_join
 from waitwatch.operators.keyed import union_shapes
 from waitwatch.storage import Stager
 
@@ -382,7 +382,7 @@ def _cut_from(docs: DataFrame, lines: DataFrame) -> DataFrame:
     def with_texts(texts: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", F.get(texts, line["place"]["line_no"])))
 
-    holders = lookup_join(docs, wanted.hint("shuffle_hash"), ["doc_id", "tag"])
+    holders = lookup_join(docs, hashed_if_small(wanted), ["doc_id", "tag"])
     return holders.select(F.inline(let(F.split("text", "\n"), with_texts))).dropDuplicates(["place"])
 
 
@@ -401,7 +401,7 @@ def _search(docs: DataFrame, threshold: Fraction, keep: Stager, layout: Layout,
     matched, allowance = [], 1
     while True:
         search = _Pass.over(texts, threshold, layout, allowance, seed)
-        involved = _involved(keep(exchange(texts, search.post, search.propose, schema)))
+        involved = _involved(keep(exchange(texts, search.post, search.propose, schema, full_buckets=search.buckets)))
         lines = keep(texts.drop("searching").join(involved, "place") if matched else _cut_from(docs, involved))
         verdicts = keep(_verdicts(lines, threshold))
         if not verdicts.where("is_copy AND NOT holds").isEmpty():

@@ -27,7 +27,7 @@ from waitwatch.llm.corpus import attach, compactly_keyed, detach, pick
 from waitwatch.llm.exchange import Batches
 from waitwatch.llm.suffix_trees import GROUP_SUFFIXES, PASSAGES, repeated_windows, span_fingerprints
 from waitwatch.llm.words import Words, in_portions, per_text
-from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.joins import hashed_if_small, lookup_join
 from waitwatch.storage import Stager, interim_tables, stage
 
 WINDOW_WORDS = 50
@@ -87,7 +87,8 @@ def _suspects(rows: DataFrame, window: int, seed: int, keep: Stager) -> DataFram
         schema = "signature long, doc_id long, tag int, start long, end long"
         signed = keep_briefly(rows.select("doc_key.*", "text").mapInArrow(sign, schema))
         shared = signed.groupBy("signature").agg((F.min("doc_id") < F.max("doc_id")).alias("shared")).where("shared")
-        per_document = lookup_join(signed, shared.hint("shuffle_hash"), ["signature"]).groupBy("doc_id", "tag")
+        suspicious = lookup_join(signed, hashed_if_small(keep_briefly(shared)), ["signature"])
+        per_document = suspicious.groupBy("doc_id", "tag")
         spans = keep_briefly(per_document.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
         return keep(pick(rows, spans.select(_doc_key(), "spans")).select("doc_key.*", "text", "spans"))
 

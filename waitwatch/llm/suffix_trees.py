@@ -183,4 +183,4 @@ def repeated_windows(passages: DataFrame, window: int, group_suffixes: int = GRO
     def receive(_: int, raw: np.ndarray) -> pa.Table:
         return _repeats(raw.view(_leaf_type(window)), window, crowded.value[-1] if reaches_window else None)
 
-    return exchange(passages, send, receive, "doc_id long, tag int, start int, is_repeat boolean")
+    return exchange(passages, send, receive, "doc_id long, tag int, start int, is_repeat boolean", full_buckets=groups)
