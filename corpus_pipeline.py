@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, remove repeats, mix and pack.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, and all but the last return the columns that they were given.
-What a stage does with nulls, repeated rows and further columns is told by the operator that it calls.
+Each takes whole texts, however long, and gives no rows for an empty table. What a stage does with nulls, ties, repeated
+rows and further columns is told by the operator that it calls.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from waitwatch.llm.bpe import tokenizer_path
 from waitwatch.llm.line_dedup import strip_repeated_lines
 from waitwatch.llm.mixing import cycling_weights, mix_sources
 from waitwatch.llm.packing import pack_documents, pieces_of
-from waitwatch.llm.quality import drop_low_quality
+from waitwatch.llm.quality import QualityRules, drop_low_quality
 from waitwatch.llm.queries import PACKING_TOKENIZER
 from waitwatch.llm.simhash import drop_near_duplicates
 from waitwatch.session import get_session
@@ -29,8 +30,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that match an earlier one, and bring ``n_chars`` up to date."""
-    return strip_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove lines that match an earlier one, and the documents that this makes too short. Updates any ``n_chars``."""
+    stripped = strip_repeated_lines(docs, least_words=QualityRules.least_words)
+    if "n_chars" not in docs.columns:
+        return stripped
+    return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
