@@ -10,8 +10,8 @@ A posting also carries a parity bitmap of its line (Sandes et al., 2017), whose
 on the differing words. Pairs that pass all four are verified on their actual words.
 
 Lines that agree in size, bitmap and a fingerprint of all their words are taken for copies, and the earliest stands
-for them all. Each is then verified against that one alone. Should any prove to be no copy, hashes have collided, and
-the search starts over with other ones. So no line is ever removed for its hash.
+for them all. They are verified in a chain that starts from it, one pair per line. Should any prove to be no copy,
+hashes have collided, and the search starts over with other ones. So no line is ever removed for its hash.
 
 One verified match settles a line, so a group of near copies is never paired off in full. A line first tries only
 its most promising candidates. If these fail and it has others, it goes on to a further pass with a larger
@@ -20,12 +20,11 @@ allowance, until it has a match or no candidate is left.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,7 @@ from pyspark.sql import functions as F
 from waitwatch.functions.binding import let
 from waitwatch.llm.arrays import SPREAD, combine, covered, offsets_of, owners, portions, ranges, run_heads, runs
 from waitwatch.llm.exchange import Batches, exchange, histogram
-from waitwatch.llm.words import Words, in_portions
+from waitwatch.llm.words import Words, in_portions, without_collisions
 from waitwatch.operators.joins import hashed_if_small, lookup_join
 from waitwatch.operators.keyed import union_shapes
 from waitwatch.storage import Stager
@@ -133,7 +132,10 @@ def _lines(batches: Batches, seed: int) -> Iterator[tuple[dict[str, np.ndarray],
 
 
 def _collapse_copies(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Let the earliest of a list's copies lead all. Returns the postings left, each later copy, and its leader."""
+    """Let the earliest of a list's copies stand for all. Returns the postings left, the later copies and their models.
+
+    A copy's model is the one before it in a chain from the earliest, so no line is the model of many.
+    """
     position_bits = len(postings).bit_length()
     kinds = (postings["fingerprint"] + postings["list"] * SPREAD) >> position_bits << position_bits
     ordered = np.sort(kinds | np.arange(len(postings), dtype=np.uint64))
@@ -156,8 +158,9 @@ def _collapse_copies(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
 
     left = np.ones(len(postings), bool)
     left[members[spare]] = False
-    reported = spare & ~earliest & (alike["left"] == alike["size"])
-    return postings.compress(left), alike.compress(reported), leaders.compress(reported)
+    copies = np.flatnonzero(spare & ~earliest & (alike["left"] == alike["size"]))
+    models = np.where(run_heads(group[copies]), leader[copies], np.roll(copies, 1))
+    return postings.compress(left), alike.take(copies), alike.take(models)
 
 
 class _Bucket:
@@ -259,7 +262,7 @@ class _Pass:
         A line ``has_more`` if it may have other candidates, and is ``in_reserve`` if it may be one of those.
         One that ``is_copy`` of its ``earlier`` line needs neither.
         """
-        distinct, copies, leaders = _collapse_copies(raw.view(_posting_type(bucket_number % _CLASSES, self.threshold)))
+        distinct, copies, models = _collapse_copies(raw.view(_posting_type(bucket_number % _CLASSES, self.threshold)))
         bucket = _Bucket(distinct, self.threshold)
         postings, enough = bucket.postings, _CHOICE * self.allowance
         in_reserve = (postings["list"] & 1 == 1) & (not self.visits_all_parts)
@@ -283,7 +286,7 @@ class _Pass:
         return pa.table(
             {
                 "place": pa.concat_arrays([_places(postings.take(rows)), _places(copies)]),
-                "earlier": pa.concat_arrays([partners, no_partners, _places(leaders)]),
+                "earlier": pa.concat_arrays([partners, no_partners, _places(models)]),
                 "has_more": np.append(has_more[rows], unmarked),
                 "in_reserve": np.append(in_reserve[rows], unmarked),
                 "is_copy": np.append(np.zeros(len(rows), bool), ~unmarked),
@@ -370,9 +373,9 @@ def _is_borne_out(one: str, other: str, threshold: Fraction) -> Column:
 def _involved(proposals: DataFrame) -> DataFrame:
     """Each line that is needed: the ``candidates`` to verify it against, and what a next pass wants to know of it."""
     candidate = F.when(F.col("earlier").isNotNull(), F.struct(F.col("earlier").alias("place"), "is_copy"))
-    leaders = proposals.where("is_copy").select(F.col("earlier").alias("place"))
+    models = proposals.where("is_copy").select(F.col("earlier").alias("place"))
     flags = (F.max(name).eqNullSafe(True).alias(name) for name in ("has_more", "in_reserve"))
-    return union_shapes(proposals, leaders).groupBy("place").agg(F.collect_set(candidate).alias("candidates"), *flags)
+    return union_shapes(proposals, models).groupBy("place").agg(F.collect_set(candidate).alias("candidates"), *flags)
 
 
 def _cut_from(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -422,5 +425,4 @@ def later_matches(docs: DataFrame, threshold: Fraction, keep: Stager, layout: La
     ``docs`` have a ``text``, which their ``doc_id`` and ``tag`` determine. The first pass reads them whole. Later
     ones read only the lines that are still needed, each as a text of its own.
     """
-    searches = (_search(docs, threshold, keep, layout, seed) for seed in itertools.count())
-    return next(found for found in searches if found is not None)
+    return without_collisions(partial(_search, docs, threshold, keep, layout))

@@ -12,7 +12,6 @@ fail, hashes have collided, and the search starts over with other ones.
 from __future__ import annotations
 
 import hashlib
-import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,7 +25,7 @@ from waitwatch.llm.arrays import covered, offsets_of, owners, ranges, run_heads,
 from waitwatch.llm.corpus import attach, compactly_keyed, detach, pick
 from waitwatch.llm.exchange import Batches
 from waitwatch.llm.suffix_trees import GROUP_SUFFIXES, PASSAGES, repeated_windows, span_fingerprints
-from waitwatch.llm.words import Words, in_portions, per_text
+from waitwatch.llm.words import Words, in_portions, per_text, without_collisions
 from waitwatch.operators.joins import hashed_if_small, lookup_join
 from waitwatch.storage import Stager, interim_tables, stage
 
@@ -169,8 +168,7 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW_WORDS, group_suffixes
         raise ValueError("a window must have at least one word")
     keyed = compactly_keyed(docs)
     known = keyed.selectExpr("doc_key", "string(doc.text) AS text").where(F.col("doc_key.doc_id").isNotNull())
-    searches = (_search(known, window, group_suffixes, seed) for seed in itertools.count())
-    marks = next(found for found in searches if found is not None)
+    marks = without_collisions(partial(_search, known, window, group_suffixes))
 
     cut = per_text(partial(_cut, window=window), _CUT, F.col("doc.text"), F.col("windows"))
     rows = attach(keyed, marks).withColumn("cut", cut)

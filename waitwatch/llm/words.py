@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwatch.llm.arrays import combine, from_binary, offsets_of, portions, ranges, scramble
@@ -24,6 +24,7 @@ SMALL_BATCHES = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
+_MOST_SEEDS = 8
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -59,6 +60,14 @@ def per_text(
     return F.arrow_udf(apply, kind)(text.cast("string"), *more)
 
 
+def without_collisions(search: Callable[[int], DataFrame | None]) -> DataFrame:
+    """What ``search`` finds with the first seed of ``Words.hashes`` for which it does not give up with None."""
+    for seed in range(_MOST_SEEDS):
+        if (found := search(seed)) is not None:
+            return found
+    raise RuntimeError(f"hashes misled the search under {_MOST_SEEDS} seeds; does the input change between reads?")
+
+
 def _is_blank(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
 
