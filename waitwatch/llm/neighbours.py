@@ -20,6 +20,7 @@ from waitwatch.llm.arrays import scramble, to_binary
 from waitwatch.llm.bucket_search import MATCHES, Routing, Space, search_buckets
 from waitwatch.llm.probing import HashTables, lifted_distance
 from waitwatch.operators.keyed import top_per_key, union_shapes
+from waitwatch.operators.observed import observed
 from waitwatch.storage import Stager, interim_tables, stage
 
 # The slots suit this share of the sampled queries. Below this distance, neighbours are as good as copies.
@@ -34,8 +35,8 @@ class Hashing:
     That distance is measured for ``sample_queries`` of the queries, by comparing them with all vectors.
 
     A query may visit ``probes`` buckets per table. It stops once a vector as near as its k-th best would have
-    been found with probability ``recall``; if all its probes cannot promise that, it is compared with all vectors.
-    A task holds about ``cell_values`` numbers.
+    been found with probability ``recall``. Queries whose probes cannot promise that are searched again with slots that
+    are sized for them, and the last few are compared with all vectors. A task holds about ``cell_values`` numbers.
     """
 
     tables: int = 8
@@ -140,12 +141,16 @@ def _search(vectors: DataFrame, queries: DataFrame, space: Space, k: int, hashin
     unscored = queries.withColumns({"score": F.lit(None).cast("double"), "done": F.lit(0)})
     first = keep(unscored.withColumn("goal", F.zeroifnull(goal(typical))).drop("score"))
     found = [keep(_ranked(k, probed(first)))]
-    second = keep(_with_kth_score(first, found[0], k).withColumns({"done": F.col("goal"), "goal": goal(math.inf)}))
-    further, hopeless = second.where("goal > done"), second.where("goal IS NULL")
-    if not further.isEmpty():
-        found.append(keep(probed(further)))
-    if not hopeless.isEmpty():
-        found.append(_compared_with_all(vectors, hopeless, blocks, space, k))
+    second = _with_kth_score(first, found[0], k).withColumns({"done": F.col("goal"), "goal": goal(math.inf)})
+    goes_on, is_unsuited = F.col("goal") > F.col("done"), F.col("goal").isNull()
+    second, seen = observed(keep, second, all=F.count("*"), going=F.count_if(goes_on), unsuited=F.count_if(is_unsuited))
+    if seen["going"]:
+        found.append(keep(probed(second.where(goes_on))))
+    unsuited = second.where(is_unsuited).select(queries.columns)
+    if hashing.sample_queries < seen["unsuited"] <= seen["all"] // 2:
+        found.append(_search(vectors, unsuited, space, k, hashing, keep))
+    elif seen["unsuited"]:
+        found.append(_compared_with_all(vectors, unsuited, blocks, space, k))
     return union_shapes(*found)
 
 
