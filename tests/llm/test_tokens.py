@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import Counter
 from functools import cache
 
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import corpus, document, in_order, odd_documents, prose
+from waitwatch.llm import bpe
 from waitwatch.llm.bpe import Encoder, tokenizer_path
 from waitwatch.llm.packing import Packing, balance_steps, fill_windows, pack_documents, pieces_of
 from waitwatch.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
@@ -41,6 +43,20 @@ def test_merging_by_rank_gives_the_ids_of_the_library(name, texts):
     assert found == [library_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters + "éß", "語言文字的一是不了人"])
+def test_a_long_unbroken_word_merges_in_short_parts_to_the_same_ids(name, letters, monkeypatch):
+    word, longest, merge = "".join(random.Random(0).choices(letters, k=100_000)), [], bpe.merge_by_rank
+
+    def watched(symbols, lengths, *table):
+        longest.append(lengths.max())
+        return merge(symbols, lengths, *table)
+
+    monkeypatch.setattr(bpe, "merge_by_rank", watched)
+    assert both(name)[0].encode(pa.array([word]))[0].tolist() == library_ids(name, word)
+    assert max(longest) < len(word) / 20
+
+
 def test_odd_rows_are_counted(spark):
     rows = odd_documents()
     counted = in_order(count_tokens(corpus(spark, rows), tokenizer_path(COUNTING_TOKENIZER)))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from waitwatch.llm.arrays import from_binary, offsets_of, ranges, sums, to_binary
+from waitwatch.llm.arrays import from_binary, offsets_of, ranges, runs, sums, to_binary
 
 # The larger a batch, the more of its words are repeats, which are merged only once.
 BATCH_BYTES = 6 << 20
@@ -75,6 +75,27 @@ def merge_by_rank(
     return result[ranges(homes, counts)], counts
 
 
+def seams_of(merges: np.ndarray) -> pd.Index:
+    """Each ``left << 32 | right`` of unmerged symbols that some merge joins. Its rows are two parts and a product."""
+    first, last, seams = {}, {}, set()
+    for left, right, product in merges.tolist():
+        first[product], last[product] = first.get(left, left), last.get(right, right)
+        seams.add(last.get(left, left) << 32 | first.get(right, right))
+    return pd.Index(sorted(seams))
+
+
+def independent_parts(symbols: np.ndarray, lengths: np.ndarray, seams: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """Cut sequences wherever no merge can join two neighbours. Returns the parts' lengths, and how many each has.
+
+    The parts give the same tokens as the whole. But they merge side by side, whereas a long unbroken word would take
+    a step over all its symbols for every rank that occurs in it.
+    """
+    heads = np.ones(len(symbols), bool)
+    heads[1:] = seams.get_indexer(symbols[:-1].astype(np.int64) << 32 | symbols[1:]) < 0
+    heads[offsets_of(lengths)[:-1]] = True
+    return runs(heads)[1], sums(heads, lengths)
+
+
 class Encoder:
     """A byte-level BPE tokenizer that gives the ids of the ``tokenizers`` library, without added special tokens.
 
@@ -101,6 +122,7 @@ class Encoder:
         self._final_ids = {letter: vocabulary[letter + word_end] for letter in _SPELLING}
         merges = np.array([[vocabulary[part] for part in (a, b, a + b)] for a, b in model["merges"]])
         self._pairs, self._products = pd.Index(merges[:, 0] << 32 | merges[:, 1]), merges[:, 2].astype(np.int32)
+        self._seams = seams_of(merges)
         self._folds_case = self._pre_tokens("A") == self._pre_tokens("a")
         self._drops_space = self._pre_tokens(" a") == self._pre_tokens("a")
 
@@ -152,13 +174,12 @@ class Encoder:
         others = [self._pre_tokens(chunk.decode(errors="replace")) for chunk in chunks.filter(~plain).to_pylist()]
         pre_tokens = pa.array([pre_token for chunk in others for pre_token in chunk], pa.list_(pa.int32()))
 
-        ids, survivors = merge_by_rank(
-            np.concatenate([symbols, pre_tokens.flatten().to_numpy()]),
-            np.concatenate([lengths, pre_tokens.value_lengths().to_numpy()]),
-            self._pairs,
-            self._products,
-        )
-        counts = sums(survivors, np.concatenate([np.ones_like(lengths), np.fromiter(map(len, others), np.int64)]))
+        symbols = np.concatenate([symbols, pre_tokens.flatten().to_numpy()])
+        sizes = np.concatenate([lengths, pre_tokens.value_lengths().to_numpy()])
+        part_sizes, parts = independent_parts(symbols, sizes, self._seams)
+        ids, survivors = merge_by_rank(symbols, part_sizes, self._pairs, self._products)
+        per_chunk = np.concatenate([np.ones_like(lengths), np.fromiter(map(len, others), np.int64)])
+        counts = sums(survivors, sums(parts, per_chunk))
         place = np.where(plain, np.cumsum(plain), len(lengths) + np.cumsum(~plain)) - 1
         return ids, offsets_of(counts)[place], counts[place]
 
