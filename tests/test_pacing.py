@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ssl
+import threading
 import time
-from urllib.error import HTTPError
+from concurrent.futures import ThreadPoolExecutor
+from http.client import InvalidURL
+from urllib.error import HTTPError, URLError
 
 import numpy as np
 import pytest
@@ -51,7 +55,11 @@ def test_waits_double_up_to_the_longest():
 
 
 @pytest.mark.parametrize(
-    ("error", "tries"), [(status(404), 1), (ValueError(), 1), (status(429), 2), (status(503), 2), (OSError(), 2)]
+    ("error", "tries"),
+    [
+        *((error, 1) for error in (status(404), ValueError(), InvalidURL(), URLError(ssl.SSLCertVerificationError()))),
+        *((error, 2) for error in (status(429), status(503), OSError(), URLError(ConnectionRefusedError()))),
+    ],
 )
 def test_only_passing_failures_are_tried_again(error, tries):
     clock = Clock()
@@ -65,6 +73,46 @@ def test_a_host_that_asks_for_a_pause_gets_it_and_others_do_not():
     assert (clock.tries(pacer, "b"), clock.tries(pacer, "a")) == ([refused], [refused + 20])
 
 
+@pytest.mark.parametrize(
+    ("headers", "pause"),
+    [
+        ({"Retry-After": "Thu, 01 Jan 1970 00:17:00 GMT"}, 20),
+        ({"Retry-After": "Wed, 01 May 2024 12:00:30 GMT", "Date": "Wed, 01 May 2024 12:00:00 GMT"}, 30),
+        ({"Retry-After": "Wed, 01 May 2024 12:00:30 GMT"}, Retry().longest_wait),
+        ({"Retry-After": "Thu, 01 Jan 1970 00:00:01 GMT"}, 0),
+        ({"Retry-After": "Thu, 01 Jan 99999 00:00:01 GMT"}, 0),
+        ({"Retry-After": "soon"}, 0),
+    ],
+)
+def test_a_pause_may_be_given_as_a_date(headers, pause):
+    clock = Clock()
+    pacer = clock.pacer(Retry(attempts=1))
+    (refused,) = clock.tries(pacer, "a", status(503, **headers))
+    assert clock.tries(pacer, "a") == [refused + pause]
+
+
+def test_a_request_that_is_already_waiting_for_its_slot_obeys_a_new_pause():
+    clock, refused, waiting = Clock(), threading.Event(), threading.Event()
+
+    def sleep(seconds):
+        waiting.set()
+        assert refused.wait(10)
+        clock.sleep(seconds)
+
+    pacer = Pacer(Retry(attempts=1), rate=1, clock=lambda: clock.now, sleep=sleep)
+    with ThreadPoolExecutor(1) as pool:
+        queued = []
+
+        def refuse():
+            queued.append(pool.submit(clock.tries, pacer, "a"))
+            assert waiting.wait(10)
+            raise status(429, **{"Retry-After": "20"})
+
+        pacer.call("a", refuse)
+        refused.set()
+        assert queued[0].result() == [1020.0]
+
+
 def test_a_host_that_is_down_is_tried_once_until_it_answers_again():
     clock, failing = Clock(), [OSError()] * 3
     pacer = clock.pacer(Retry(outage_after=2))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import email.utils
+import http.client
 import math
 import random
 import sys
@@ -53,16 +55,32 @@ class Outcome:
 
 
 def is_passing(error: Exception) -> bool:
-    """Whether trying again can help. It cannot with a malformed address or answer, or with a refused request."""
+    """Whether trying again can help. It cannot with a bad address, certificate or answer, or a refused request."""
     if isinstance(error, urllib.error.HTTPError):
         return error.code >= 500 or error.code in PASSING_CLIENT_ERRORS
-    return not isinstance(error, ValueError)
+    cause = error.reason if isinstance(error, urllib.error.URLError) else error
+    return not isinstance(cause, ValueError | http.client.InvalidURL)
 
 
-def _requested_pause(error: Exception) -> float:
-    """The seconds for which the server's ``Retry-After`` header asks to be left alone."""
-    asked = (error.headers or {}).get("Retry-After", "") if isinstance(error, urllib.error.HTTPError) else ""
-    return float(asked) if asked.isdecimal() else 0.0
+def _moment(http_date: str) -> float | None:
+    try:
+        parts = email.utils.parsedate_tz(http_date)
+        return None if parts is None else email.utils.mktime_tz(parts)
+    except (ValueError, OverflowError):
+        return None
+
+
+def _requested_pause(error: Exception, now: float) -> float:
+    """The seconds for which the server's ``Retry-After`` header asks to be left alone.
+
+    A date is held against the server's own ``Date`` where there is one, since the two clocks may differ.
+    """
+    headers = (error.headers or {}) if isinstance(error, urllib.error.HTTPError) else {}
+    asked = headers.get("Retry-After", "").strip()
+    if asked.isdecimal():
+        return float(asked)
+    until = _moment(asked)
+    return 0.0 if until is None else max(until - (_moment(headers.get("Date", "")) or now), 0.0)
 
 
 class Pacer:
@@ -86,6 +104,7 @@ class Pacer:
         self._phase, self._period = (task / rate, tasks / rate) if rate else (0.0, 0.0)
         self._lock = threading.Lock()
         self._free_at: dict[str, float] = {}
+        self._paused_until: dict[str, float] = {}
         self._given_up: Counter[str] = Counter()
 
     def call(self, host: str, request: Callable[[], object]) -> Outcome:
@@ -106,22 +125,28 @@ class Pacer:
                 return Outcome(attempts, answer)
 
     def _wait_turn(self, host: str) -> None:
-        with self._lock:
-            now = self._clock()
-            start = max(now, self._free_at.get(host, now))
-            if self._period:
-                start = self._phase + self._period * math.ceil((start - self._phase) / self._period)
-            self._free_at[host] = start + self._period / 2
-        if start > now:
-            self._sleep(start - now)
+        """Wait for a slot, and for a later one if meanwhile the host has asked another thread for a pause."""
+        while True:
+            with self._lock:
+                now = self._clock()
+                start = max(now, self._free_at.get(host, now), self._paused_until.get(host, now))
+                paused_until = self._paused_until.get(host)
+                if self._period:
+                    start = self._phase + self._period * math.ceil((start - self._phase) / self._period)
+                self._free_at[host] = start + self._period / 2
+            if start > now:
+                self._sleep(start - now)
+            if self._paused_until.get(host) == paused_until:
+                return
 
     def _goes_on(self, host: str, error: Exception, attempts: int) -> bool:
         """Note a failure, and tell whether its request gets another try."""
         if not is_passing(error):
             return False
         with self._lock:
-            pause = min(_requested_pause(error), self._retry.longest_wait)
-            self._free_at[host] = max(self._free_at[host], self._clock() + pause)
+            now = self._clock()
+            if pause := min(_requested_pause(error, now), self._retry.longest_wait):
+                self._paused_until[host] = max(self._paused_until.get(host, now), now + pause)
             goes_on = attempts < self._retry.attempts and self._given_up[host] < self._retry.outage_after
             self._given_up[host] += not goes_on
         return goes_on
