@@ -36,9 +36,7 @@ def build_catalog(spark: SparkSession, pages_location: str, catalog_location: st
     """
     catalog = catalog_table(spark, catalog_location, buckets)
     catalog.ensure()
-    options = plans.numbered_options(_crawled(spark, pages_location))
-    catalog.upsert(options)
-    found = options.count()
+    found = catalog.upsert(plans.numbered_options(_crawled(spark, pages_location)))
     log.info("found %d options", found)
     return found
 
@@ -63,8 +61,6 @@ def enrich_urls(spark: SparkSession, capture_location: str, catalog_location: st
     catalog.require()
     catalog.recover()
     captured = read_parquet(spark, capture_location, schemas.CAPTURED_REQUESTS)
-    enriched = pin(plans.options_with_captured_urls(catalog.read(), captured))
-    catalog.upsert(enriched)
-    count = enriched.count()
+    count = catalog.upsert(plans.options_with_captured_urls(catalog.read(), captured))
     log.info("set the URL of %d options", count)
     return count

@@ -193,11 +193,11 @@ class Table:
             self._note_strays(self.partitions_of(rows.where(self._is_stray)))
         self._add(self._conform(rows), regroup)
 
-    def upsert(self, rows: DataFrame, displaced: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, displaced: DataFrame | None = None) -> int:
         """Add ``rows``, one per key, or let them replace stored rows whole. A partition that loses none only grows.
 
         The stored rows of any keys in ``displaced`` go as well. Both are evaluated just once, before anything is
-        written, so they may be costly, be observed, or come from this table.
+        written, so they may be costly, be observed, or come from this table. Returns how many rows the two have.
         """
         self.recover()
         self._checked_folders()
@@ -206,6 +206,7 @@ class Table:
         if batch.count:
             self._note_strays(batch.strays)
             self._merge(batch)
+        return batch.count
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of the partitions to which ``keys`` belong by ``change`` of these rows.
