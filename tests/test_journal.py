@@ -73,6 +73,22 @@ def test_repeated_and_late_requests_give_what_their_order_defines(shop):
     assert folds == {key: one_at_a_time(log)[0].get(key, (None, None)) for key in keys}
 
 
+def test_folding_a_late_request_rewrites_only_the_archive_files_of_its_order(shop):
+    own = in_time([request(seq, kind, "acct-1", "ord-1") for seq, kind in enumerate(["read", "delete", "replace"])])
+    others = in_time([request(seq, "read", "acct-9", f"ord-{seq}") for seq in range(10, 40)])
+    shop.apply([own[0], own[2], *others])
+    shop.compact(5)
+    of_the_order = files(shop.journal.archive.location)
+    shop.compact(50)
+    of_the_others = files(shop.journal.archive.location) - of_the_order
+    assert len(of_the_others) == 2
+
+    shop.apply(own)
+    shop.compact(50)
+    assert of_the_others < files(shop.journal.archive.location)
+    assert shop.outcome() == one_at_a_time([*own, *others])
+
+
 def test_a_stop_after_any_step_loses_and_doubles_no_request(shop, monkeypatch):
     log, upsert = in_time(random_log(40)), Table.upsert
     shop.apply(log[:30])

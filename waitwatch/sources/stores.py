@@ -31,6 +31,11 @@ def hashed(
     return Partitioning.by_hash(label, columns, buckets or stored_buckets(spark, location) or default)
 
 
+def _by_file(spark: SparkSession, location: str) -> type[Table]:
+    """The layout in which changes go file by file, unless the table is already stored without it."""
+    return Table if has_bare_files(spark, location) else SegmentedTable
+
+
 def catalog_table(spark: SparkSession, location: str, buckets: int | None = None) -> Table:
     """One row per option."""
     partitioning = hashed(spark, location, "option_id", ["option_id"], buckets, CATALOG_BUCKETS)
@@ -76,7 +81,7 @@ def order_table(spark: SparkSession, location: str, buckets: int | None = None)
     """
     partitioning = hashed(spark, location, "partition_key", ["partition_key"], buckets)
     skipping = Skipping(bloom="id", derived={"expiry_second": EXPIRY_SECOND})
-    layout = Table if has_bare_files(spark, location) else SegmentedTable
+    layout = _by_file(spark, location)
     return layout(spark, location, schemas.STORED_ORDERS, partitioning, ORDER_KEY, ORDER_KEY, skipping=skipping)
 
 
@@ -101,10 +106,14 @@ def folds_table(spark: SparkSession, journal_location: str, buckets: int | None
 
 
 def archive_table(spark: SparkSession, journal_location: str, buckets: int | None = None) -> Table:
-    """Of a journal, the folded requests with their answers."""
+    """Of a journal, the folded requests with their answers.
+
+    It grows without end, so the answers that a late request has revised are replaced file by file.
+    """
     location = f"{journal_location}/archive"
     partitioning = hashed(spark, location, "archived", ORDER_KEY, buckets)
-    return Table(spark, location, schemas.REQUEST_OUTCOMES, partitioning, key=["seq"], sort_by=["seq"])
+    layout = _by_file(spark, location)
+    return layout(spark, location, schemas.REQUEST_OUTCOMES, partitioning, key=["seq"], sort_by=["seq"])
 
 
 def quarantine_table(spark: SparkSession, location: str) -> Table:
