@@ -28,6 +28,7 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
 
 def test_no_text_makes_the_search_quadratic():
     units = ["a", "1", "1.", "1 ", "a@", "a@b", "+1", "+1 (", "A", "Aa ", "[at]", "a [at] b", "0000.", "2001:"]
+    units += ["1 rue de ", "Calle de ", "Aastraße "]
     started = time.process_time()
     propose(pa.array([unit * (100_000 // len(unit)) + ending for unit in units for ending in ("", ".1.1.1@x.y")]))
     assert time.process_time() - started < 20
@@ -82,6 +83,15 @@ def test_held_out_spans_are_found_even_where_no_labeler_votes_and_look_alikes_ar
     assert all(0.6 <= estimate <= 0.99 for estimate in classifier.reliabilities("name").values())
 
 
+def test_street_addresses_are_found_in_four_languages_and_numbered_things_are_not(spark):
+    streets = ["12 Baker Street", "7, rue de la Paix", "3 avenue d’Italie", "Calle del Prado, 21", "Lindenstraße 5a"]
+    streets += ["Avenida Santa Clara 4", "Berliner Strasse 110"]
+    texts = [f"so at {value} and on" for value in (*streets, "Chapter 12", "Calle sin fin", "3 rue the day")]
+    found = find_personal_data(corpus(spark, [document(*row) for row in enumerate(texts)])).orderBy("doc_id").collect()
+    spans = [[(span.kind, texts[row.doc_id][span.start : span.end]) for span in row.spans] for row in found]
+    assert spans == [*([("address", street)] for street in streets), [], [], []]
+
+
 def test_redaction_replaces_spans_by_code_points_and_leaves_odd_rows_alone(spark):
     text = "😀 é mail a.b@c.example, or call +1 (202) 555-0142; Dear Maria Lopez, IBAN GB82 WEST 1234 5698 7654 32."
     masked = "😀 é mail <EMAIL>, or call <PHONE>; Dear <NAME>, IBAN <IBAN>."

@@ -41,6 +41,7 @@ GIVEN_NAMES = """
     sophie stefan susan sylvie thomas ursula william wolfgang yuki
 """.split()
 STREET_WORDS = "avenida avenue boulevard calle court drive lane place road rue square strasse straße street way".split()
+STREET_ENDING = "stra(?:ß|ss)e "
 IMPERSONAL_WORDS = """
     agreement airport association bank center church city college company conditions contact corporation county dear
     department foundation group hello hospital hotel inc institute library license limited ltd museum office park
@@ -93,7 +94,7 @@ def labelers() -> list[Labeler]:
     is_embedded = F.col("before").rlike(r"(?:[\p{L}\d_]|\d[.,])\z") | F.col("after").rlike(r"^(?:[\p{L}\d_]|[.,]\d)")
     listed = {
         "name": _has_any(F.slice(inner, 1, 1), GIVEN_NAMES),
-        "address": _has_any(inner, STREET_WORDS),
+        "address": _has_any(inner, STREET_WORDS) | value.rlike(STREET_ENDING),
         "card": value.rlike(CARD_ISSUERS),
     }
     is_impersonal = _by_kind({"name": _has_any(inner, IMPERSONAL_WORDS + STREET_WORDS)})

@@ -37,6 +37,14 @@ _NOT_DIGITS = re.compile("[^0-9]+")
 
 _CAPITALIZED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}+"
 _NAME = re.compile(rf"{_CAPITALIZED}(?= ({_CAPITALIZED}(?:-{_CAPITALIZED})?))")
+_STREET_NAME = rf"(?: (?:de|del|des|du|la|las|los)){{0,2}} (?:[dl]['’])?{_CAPITALIZED}(?:[ -]{_CAPITALIZED})?"
+# Street addresses as they are written in French, English, Spanish and German.
+_STREET_ADDRESSES = (
+    rf"[0-9]{{1,4}},? (?:rue|avenue|boulevard){_STREET_NAME}",
+    rf"[0-9]{{1,5}}(?: {_CAPITALIZED}){{2,4}}",
+    rf"(?:Calle|Avenida){_STREET_NAME},? [0-9]{{1,4}}",
+    rf"{_CAPITALIZED}(?: Stra(?:ß|ss)e|(?<=straße)|(?<=strasse)) [0-9]{{1,4}}(?:[a-z]\b)?",
+)
 _SPELLED_DOMAIN = re.compile(r"[\[(]at[\])] ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[A-Za-z0-9-]++)++")
 # Where several of these start at one place, the first wins.
 _LOOSE_NUMBERS = {
@@ -48,7 +56,7 @@ _LOOSE_NUMBERS = {
     "account": r"[0-9]{9,19}|[0-9]{4}(?:[ -][0-9]{4}){2,3}",
     "phone": r"(?:\+[0-9]{1,3} ?)?(?:\([0-9]{2,5}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}"
     r"|0[0-9](?:[ .][0-9]{2}){4}|0[0-9]{2,4}[ /-][0-9]{3,4} ?[0-9]{3,4}",
-    "address": rf"[0-9]{{1,5}}(?: {_CAPITALIZED}){{2,4}}",
+    "address": "|".join(_STREET_ADDRESSES),
 }
 _LOOSE_NUMBER = re.compile(
     "(?=[0-9A-Z(+])(?<![0-9])(?:{})(?![0-9])".format("|".join(f"(?P<{k}>{p})" for k, p in _LOOSE_NUMBERS.items()))
