@@ -73,3 +73,17 @@ def test_odd_vectors_are_left_out_or_padded_and_a_code_decodes_to_its_entries(sp
     lossless = compressed(spark, rows, Quantizer(rounds=1))
     decoded = [vector for (vector,) in lossless.codes.orderBy("row").select(lossless.decoded()).collect()]
     assert decoded == (np.floor(np.array(vectors) * 1024) / 1024).tolist()
+
+
+def test_later_vectors_get_their_nearest_entries_and_a_missing_code_decodes_to_null(spark):
+    known, later = np.random.default_rng(0).normal(size=(2, 50, 8))
+    compression = compressed(spark, enumerate(known.tolist()), Quantizer(entries=8, rounds=1))
+    table = spark.createDataFrame(enumerate([*later.tolist(), None, [1.0]]), "vec_id long, embedding array<double>")
+    coded = table.join(compression.encode(table), "vec_id", "left")
+    rows = coded.withColumn("decoded", compression.decoded()).orderBy("vec_id").collect()
+
+    squared = ((np.floor(later * 1024).reshape(50, 4, 1, 2) - compression.codebooks) ** 2).sum(axis=3)
+    nearest = squared.argmin(axis=2)
+    entries = compression.codebooks[np.arange(4), nearest].reshape(50, 8) / 1024
+    expected = zip(map(bytes, nearest.tolist()), squared.min(axis=2).sum(axis=1), entries.tolist())
+    assert [(row.code, row.error, row.decoded) for row in rows] == [*expected, *[(None, None, None)] * 2]

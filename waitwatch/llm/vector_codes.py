@@ -9,12 +9,14 @@ the result depend on how the vectors are partitioned.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from waitwatch.storage import interim_tables, stage
 # A full search holds 256 distances for each of these.
 _VECTORS_AT_ONCE = 2048
 _STATE = {"near": "binary", "lower": "binary", "code": "binary", "error": "long", "tally": "array<long>"}
+_IS_VECTOR = "error IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -71,16 +74,26 @@ class Compression:
     scale: int
 
     def decoded(self, code: Column | str = "code") -> Column:
-        """The vector that a code stands for."""
+        """The vector that a code stands for; null for a null code."""
         codebooks, dimensions = self.codebooks / self.scale, self.dimensions
 
         def decode(codes: pa.Array) -> pa.Array:
-            parts = codebooks[np.arange(len(codebooks)), from_binary(codes)[0].reshape(-1, len(codebooks))]
-            components = parts.reshape(len(codes), -1)[:, :dimensions]
-            return to_lists(pa.array(components.ravel()), np.full(len(codes), dimensions))
+            count, _, size = codebooks.shape
+            parts = codebooks[np.arange(count), from_binary(codes)[0].reshape(-1, count)]
+            components = parts.reshape(len(parts), count * size)[:, :dimensions]
+            lengths = dimensions * codes.is_valid().to_numpy(zero_copy_only=False)
+            return pc.if_else(codes.is_null(), None, to_lists(pa.array(components.ravel()), lengths))
 
         return F.arrow_udf(decode, "array<double>")(code)
 
+    def encode(self, vectors: DataFrame, carried: Sequence[str] = ("vec_id",)) -> DataFrame:
+        """``codes`` for further vectors, in one pass without a shuffle. The codebooks stay as they are.
+
+        Vectors are left out as in ``compress_vectors``, and so are those whose length is not ``dimensions``.
+        """
+        rows = _scaled(vectors, carried, self.dimensions, Quantizer(parts=len(self.codebooks), scale=self.scale))
+        return _Pass(self.codebooks, width=1).codes(_unassigned(rows))
+
 
 @dataclass(frozen=True)
 class _Pass:
@@ -94,6 +107,10 @@ class _Pass:
         """The next state. Each task's last row is no vector, but the ``tally`` of all that it assigned."""
         return state.mapInArrow(self._assign, state.schema.toNullable())
 
+    def codes(self, state: DataFrame) -> DataFrame:
+        """Each vector's carried columns, with its ``code`` and ``error`` under these codebooks."""
+        return detach(self.over(state).where(_IS_VECTOR), {name: F.col(name) for name in ("code", "error")})
+
     def outcome(self, state: DataFrame, most_bounds: int) -> tuple[_Pass, Round]:
         """The pass that follows from the tallies in the ``state`` that this one gave, and how this one went."""
         cells = state.select(F.posexplode("tally")).groupBy("pos").agg(F.sum("col").alias("total"))
@@ -147,19 +164,32 @@ def _per_row(values: np.ndarray) -> pa.Array:
     return to_binary(values.ravel(), np.full(len(values), values[0].size))
 
 
-def _scaled(vectors: DataFrame, carried: Sequence[str], quantizer: Quantizer) -> tuple[DataFrame, int]:
-    """The vectors that take part, ``scaled`` and padded to whole parts, and their number of components."""
-    embedding = F.col("embedding").cast("array<double>")
-    magnitude = F.greatest(F.array_max(embedding), -F.array_min(embedding)) * quantizer.scale
-    finite = vectors.where((magnitude < math.inf) & ~F.exists(embedding, lambda component: component.isNull()))
-    lengths = finite.groupBy(F.size(embedding).alias("length")).count()
-    dimensions = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
+def _embedding() -> Column:
+    return F.col("embedding").cast("array<double>")
+
+
+def _within(vectors: DataFrame, scale: int, largest: float) -> DataFrame:
+    """The vectors whose components are all there, and no larger than ``largest`` once they are scaled."""
+    magnitude = F.greatest(F.array_max(_embedding()), -F.array_min(_embedding())) * scale
+    return vectors.where((magnitude <= largest) & ~F.exists(_embedding(), lambda component: component.isNull()))
 
+
+def _commonest_length(vectors: DataFrame, scale: int) -> int:
+    lengths = _within(vectors, scale, sys.float_info.max).groupBy(F.size(_embedding()).alias("length")).count()
+    return lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
+
+
+def _scaled(vectors: DataFrame, carried: Sequence[str], dimensions: int, quantizer: Quantizer) -> DataFrame:
+    """The vectors that take part, ``scaled`` and padded to whole parts."""
     largest = math.isqrt((1 << 61) // max(dimensions, 1)) - 1
-    scaled = F.transform(embedding, lambda component: F.floor(component * quantizer.scale).cast("int"))
+    scaled = F.transform(_embedding(), lambda component: F.floor(component * quantizer.scale).cast("int"))
     padded = F.concat(scaled, F.array_repeat(F.lit(0), -dimensions % quantizer.parts))
-    usable = finite.where((F.size(embedding) == dimensions) & (magnitude <= largest))
-    return usable.select("vec_id", F.struct(*carried).alias("doc"), padded.alias("scaled")), dimensions
+    usable = _within(vectors, quantizer.scale, largest).where(F.size(_embedding()) == dimensions)
+    return usable.select("vec_id", F.struct(*carried).alias("doc"), padded.alias("scaled"))
+
+
+def _unassigned(rows: DataFrame) -> DataFrame:
+    return rows.select("doc", "scaled", *(F.lit(None).cast(kind).alias(name) for name, kind in _STATE.items()))
 
 
 def compress_vectors(
@@ -177,21 +207,21 @@ def compress_vectors(
     zeros. Null ids come last, equal ids are ordered by their vectors, and a repeated row counts each time. Without
     vectors there are no codes and the codebooks are empty. Carried columns named ``code`` or ``error`` are replaced.
     """
-    rows, dimensions = _scaled(vectors, carried, quantizer)
+    dimensions = _commonest_length(vectors, quantizer.scale)
+    rows = _scaled(vectors, carried, dimensions, quantizer)
     seeds = rows.orderBy(F.asc_nulls_last("vec_id"), "scaled").select("scaled").limit(quantizer.entries).toArrow()
     shape = len(seeds), quantizer.parts, math.ceil(dimensions / quantizer.parts)
     most_bounds = min(quantizer.most_bounds, len(seeds))
     step = _Pass(np.array(seeds["scaled"].to_pylist(), np.int64).reshape(shape).swapaxes(0, 1), most_bounds)
 
-    state = rows.select("doc", "scaled", *(F.lit(None).cast(kind).alias(name) for name, kind in _STATE.items()))
-    is_vector, reports = F.col("error").isNotNull(), []
+    state, reports = _unassigned(rows), []
     with ExitStack() as newest:
         for _ in range(quantizer.rounds if len(seeds) else 0):
             # A round's state is given up as soon as the next one is written.
             with newest.pop_all():
                 written = newest.enter_context(interim_tables(vectors.sparkSession))(step.over(state))
             step, report = step.outcome(written, most_bounds)
-            state = written.where(is_vector)
+            state = written.where(_IS_VECTOR)
             reports.append(report)
-        codes = stage(detach(step.over(state).where(is_vector), {name: F.col(name) for name in ("code", "error")}))
+        codes = stage(step.codes(state))
     return Compression(codes, step.codebooks, reports, dimensions, quantizer.scale)
