@@ -78,6 +78,39 @@ def test_an_upsert_finds_ids_that_are_filed_under_another_day(spark, history):
     assert [value for _, value in values(history)] == [7.0, 9.0, 1.0, 1.0]
 
 
+def test_an_append_evaluates_its_rows_once_and_still_notes_those_filed_under_another_day(spark, history):
+    evaluations = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: evaluations.add(1) or key, "string").asNondeterministic()
+    misfiled = frame(spark, OBSERVATIONS, [observation(MAY_1, 3, 9.0, rundate=MAY_3)])
+    history.append(misfiled.withColumn("id", counted("id")))
+    assert evaluations.value == 1
+    history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 3, 7.0)]))
+    assert [value for _, value in values(history)] == [1.0, 1.0, 7.0, 1.0, 1.0]
+
+
+def test_an_append_of_no_rows_changes_nothing(history):
+    before = files(history.location)
+    history.append(history.read().limit(0))
+    history.append(history.read().where("time_val * 2 < 0"))
+    assert files(history.location) == before
+
+
+def test_misfiled_rows_are_found_after_an_append_that_stopped_before_noting_them(spark, history):
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(history), "_note_strays", stop)
+        history.append(frame(spark, OBSERVATIONS, [observation(MAY_1, 3, 9.0, rundate=MAY_3)]))
+    history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 3, 7.0)]))
+    assert [value for _, value in values(history)] == [1.0, 1.0, 7.0, 1.0, 1.0]
+
+    # Only the first writer after the stop searches the whole table.
+    for file in files(f"{history.location}/rundate={MAY_2}"):
+        file.write_bytes(b"made-up bytes that no reader accepts")
+    assert history.upsert(frame(spark, OBSERVATIONS, [observation(MAY_1, 3, 8.0)])) == 1
+
+
 def test_an_upsert_opens_no_other_day(spark, history):
     for file in files(f"{history.location}/rundate={MAY_2}"):
         file.write_bytes(b"made-up bytes that no reader accepts")

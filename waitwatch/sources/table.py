@@ -16,7 +16,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, S
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ FEW_KEYS = 200
 _ROW_OVERHEAD_BYTES = 48
 _JOBS_AT_ONCE = 8
 _SETTLED_MARK = "_SETTLED"
+_APPEND = ".append"
 
 
 @dataclass(frozen=True)
@@ -137,11 +138,15 @@ class Table:
         """Put back any folder that a killed writer had removed and not yet replaced. Only for writers to call.
 
         Spark marks its staging folder as complete before it begins to swap, and the new files are still there.
+        An append that stopped may have left strays without a note, so the table is then searched for them.
         """
         for staging in self._abandoned(".spark-staging-*"):
             for folder in list(self._units(staging)):
                 if not Location(self.spark, f"{self.location}/{folder}").exists():
                     Location(self.spark, f"{staging}/{folder}").move_to(f"{self.location}/{folder}")
+        if self.partitioning.home is not None:
+            for _ in self._abandoned(f"{_APPEND}-*", complete=False):
+                self._note_strays(self.partitions_of(self.read().where(self._is_stray)))
 
     def require(self) -> None:
         """Fail unless the table exists, for jobs to which a mistyped location would look like an empty table."""
@@ -183,15 +188,21 @@ class Table:
         return self.read(batch.partitions).where(self._narrowing(batch))
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Add rows without looking at keys. Columns that they lack are null.
+        """Add rows without looking at keys. They are evaluated just once, and columns that they lack are null.
 
         Rows that already lie roughly by partition, as those of a log do, need no ``regroup`` and so no shuffle.
         """
         self.recover()
         self._checked_folders()
-        if self.partitioning.home is not None:
-            self._note_strays(self.partitions_of(rows.where(self._is_stray)))
-        self._add(self._conform(rows), regroup)
+        if self.partitioning.home is None:
+            self._add(self._conform(rows), regroup)
+            return
+        placed, folders = self._placed(self._conform(rows), regroup)
+        watch = Observation()
+        with Location(self.spark, self.location).safeguard(_APPEND):
+            watched = placed.observe(watch, self._stray_partitions.alias("strays"))
+            self._placed_writer(watched, folders).save(self.location, self.format, "append")
+            self._note_strays(watch.get["strays"])
 
     def upsert(self, rows: DataFrame, displaced: DataFrame | None = None) -> int:
         """Add ``rows``, one per key, or let them replace stored rows whole. A partition that loses none only grows.
@@ -265,12 +276,12 @@ class Table:
         """The folders below ``root`` that an overwrite swaps as a whole."""
         return Location(self.spark, root).names()
 
-    def _abandoned(self, pattern: str) -> Iterator[str]:
-        """The complete working folders that stopped writers left. Each is marked as settled once it has been used."""
+    def _abandoned(self, pattern: str, complete: bool = True) -> Iterator[str]:
+        """The working folders of stopped writers, or just the ``complete`` ones. Each is marked as settled once used."""
         for name in Location(self.spark, self.location).newest_first(pattern):
             folder = f"{self.location}/{name}"
             marks = Location(self.spark, folder).newest_first("_S*")
-            if "_SUCCESS" in marks and _SETTLED_MARK not in marks:
+            if ("_SUCCESS" in marks or not complete) and _SETTLED_MARK not in marks:
                 yield folder
                 self._settle(folder)
 
@@ -310,7 +321,7 @@ class Table:
             highest=F.max(self.key[0]),
             partitions=F.collect_set(self.partition_text),
             homes=F.collect_set(self._home_text),
-            strays=F.collect_set(F.when(self._is_stray, self.partition_text)),
+            strays=self._stray_partitions,
         )
         keys, is_small = changes.select(*self.key), (seen["key_bytes"] or 0) <= BROADCAST_KEY_BYTES
         return Batch(
@@ -366,7 +377,7 @@ class Table:
         side_by_side(overwrite, folders)
 
     def _note_strays(self, partitions: Iterable[str]) -> None:
-        """Before rows are written, note the partitions in which any will lie away from home."""
+        """Note the partitions in which rows lie, or are about to lie, away from home."""
         for partition in partitions:
             Location(self.spark, f"{self._stray_notes}/{partition}").create_folder()
 
@@ -382,6 +393,10 @@ class Table:
     def _is_stray(self) -> Column:
         return ~self._home_text.eqNullSafe(self.partition_text)
 
+    @property
+    def _stray_partitions(self) -> Column:
+        return F.collect_set(F.when(self._is_stray, self.partition_text))
+
     def _folder_of(self, partition: str) -> str:
         return f"{self.partitioning.name}={partition}"
 
@@ -410,7 +425,9 @@ class Table:
         return placed.hint("rebalance", column) if regroup else placed, [column]
 
     def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
-        placed, folders = self._placed(rows, regroup)
+        return self._placed_writer(*self._placed(rows, regroup))
+
+    def _placed_writer(self, placed: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
         ordered = self._with_derived(placed).sortWithinPartitions(*folders, *self.sort_by)
         writer = ordered.write.partitionBy(*folders).options(**self.skipping.options)
         # Hadoop publishes all finished tasks that it finds under an attempt id, which is normally always 0.
