@@ -20,6 +20,7 @@ from waitwatch.queries import models
 from waitwatch.queries.models import CUTOFF, PROFILE_MONTHS
 from waitwatch.schemas import OBSERVATIONS, OPTIONS
 from waitwatch.sources.datasets import dataset
+from waitwatch.storage import stage
 
 DAY = datetime.timedelta(days=1)
 
@@ -211,9 +212,8 @@ def test_messages_that_alternate_with_each_other_share_a_cause_without_any_cue(s
     assert found == {message: own[0] for own in translated for message in own} | dict(zip(unrelated, unrelated))
 
 
-def causes_by_brute_force(wordings):
-    """For wordings of equal weight, the first in the alphabet to which a chain of alike ones leads."""
-    wordings = sorted(wordings)
+def alike_by_brute_force(wordings):
+    """A matrix that tells for every two wordings whether they are alike."""
     counts = [Counter(f" {wording} "[at : at + 3] for at in range(len(wording))) for wording in wordings]
     spread = Counter(trigram for count in counts for trigram in count)
     column = {trigram: index for index, trigram in enumerate(spread)}
@@ -223,7 +223,13 @@ def causes_by_brute_force(wordings):
             rarity = 1 + math.log((1 + len(wordings)) / (1 + spread[trigram]))
             vector[column[trigram]] = (1 + math.log(times)) * rarity
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    alike = np.round(vectors @ vectors.T, 9) >= causes.LEAST_COSINE
+    return np.round(vectors @ vectors.T, 9) >= causes.LEAST_COSINE
+
+
+def causes_by_brute_force(wordings):
+    """For wordings of equal weight, the first in the alphabet to which a chain of alike ones leads."""
+    wordings = sorted(wordings)
+    alike = alike_by_brute_force(wordings)
     first = np.arange(len(wordings))
     while ((lower := np.where(alike, first, len(wordings)).min(axis=1)) != first).any():
         first = lower
@@ -246,6 +252,25 @@ def test_causes_of_thousands_of_wordings_match_brute_force(spark):
     assert all(row.cause_rejects == sizes[row.cause] for row in found)
 
 
+def test_dividing_crowded_blocks_spares_most_pairs_and_loses_no_alike_one(spark):
+    # Made-up tokens of random letters, some with a copy that lies near the limit, and two that share a single trigram.
+    chance = random.Random(0)
+    tokens = ["".join(chance.choices("abcdefghijkl", k=16)) for _ in range(3000)]
+    copies = [token[:cut] + token[cut:][::-1] for token, cut in zip(tokens, [8, 9, 10, 11] * 150)]
+    said = sorted({*tokens, *copies, f"x{'a' * 500}y", f"z{'a' * 500}w"})
+    wordings = spark.createDataFrame(list(enumerate(said)), "id int, wording string").withColumn("weight", F.lit(1))
+    vectors = stage(causes._vectors(wordings))
+    placed = causes._in_mixed_blocks(causes._members(vectors).withColumn("group", F.col("id")))
+    divided = causes._divided(placed, vectors)
+    candidates = causes._unconnected_pairs(divided).select("id", "similar").collect()
+
+    alike = set(map(tuple, np.argwhere(np.triu(alike_by_brute_force(said), 1)).tolist()))
+    assert len(alike) > 300 and (len(said) - 2, len(said) - 1) in alike
+    assert not divided.where("block LIKE 'aaa___'").isEmpty()
+    assert alike <= {tuple(sorted(pair)) for pair in candidates}
+    assert 5 * len(candidates) < causes._unconnected_pairs(placed).count()
+
+
 def test_causes_account_for_every_reject(spark, small_dir):
     expected = connect(small_dir).sql(
         "SELECT form_result_msg, count(*) FROM observations WHERE form_result_msg IS NOT NULL GROUP BY 1"

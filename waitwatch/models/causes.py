@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from waitwatch.operators.graph import components
 from waitwatch.operators.joins import fan_out_join, lookup_join
-from waitwatch.operators.keyed import top_per_key
+from waitwatch.operators.keyed import top_per_key, union_shapes
 from waitwatch.plans.quality import rejects
 from waitwatch.schemas import SERIES
 from waitwatch.storage import stage
@@ -47,7 +47,7 @@ def wording(message: Column | str) -> Column:
 
 
 def _vectors(wordings: DataFrame) -> DataFrame:
-    """Each wording's trigrams as a map to their TF-IDF weights, its ``length``, and the ``blocks`` that it enters.
+    """Each wording's trigrams as a map to their TF-IDF weights, its ``length``, and those that are ``shared``.
 
     With trigrams ordered from rare to common, a trigram's ``reach`` is the length of the unit vector from there on.
     The cosine of two wordings is at most the product of their reaches at the first trigram that they share. So a
@@ -60,15 +60,22 @@ def _vectors(wordings: DataFrame) -> DataFrame:
     scored = lookup_join(counts, spread, ["trigram"]).withColumn("score", score)
     from_commonest = Window.partitionBy("id").orderBy(F.desc("wordings"), "trigram")
     scored = scored.withColumn("rest", F.sqrt(F.sum(F.col("score") ** 2).over(from_commonest)))
-    scored = scored.withColumn("reach", F.col("rest") / F.max("rest").over(Window.partitionBy("id")))
-    enters = (F.col("wordings") > 1) & (F.col("reach") >= _LEAST_BOUND)
+    length = F.max("rest").over(Window.partitionBy("id"))
+    scored = scored.withColumns({"reach": F.col("rest") / length, "part": F.col("score") / length})
+    scored = scored.withColumn("left", F.row_number().over(from_commonest))
+    entry = F.struct(F.col("trigram").alias("block"), "reach", "part", "left")
     return scored.groupBy("id", "weight").agg(
         F.map_from_entries(F.collect_list(F.struct("trigram", "score"))).alias("scores"),
         F.max("rest").alias("length"),
-        F.collect_list(F.when(enters, F.struct(F.col("trigram").alias("block"), "reach"))).alias("blocks"),
+        F.collect_list(F.when(F.col("wordings") > 1, entry)).alias("shared"),
     )
 
 
+def _members(vectors: DataFrame) -> DataFrame:
+    """Each wording in each of its blocks, with that trigram's ``part`` of its unit vector and how many are ``left``."""
+    return vectors.select("id", "weight", F.inline("shared")).where(F.col("reach") >= _LEAST_BOUND)
+
+
 def _may_be_alike() -> Column:
     return F.col("reach") * F.col("other_reach") >= _LEAST_BOUND
 
@@ -90,14 +97,51 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
     return pairs.where("id != similar").select("id", "similar")
 
 
-def _unconnected_pairs(members: DataFrame) -> DataFrame:
-    """All members of a block that may be alike although one is in a ``group`` and one in an ``other_group``.
+def _in_mixed_blocks(members: DataFrame) -> DataFrame:
+    """The members of blocks that hold several groups, with the ``largest`` and how many members lie ``outside`` it."""
+    sizes = members.groupBy("block", "group").count()
+    mixed = sizes.groupBy("block").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"), (F.sum("count") - F.max("count")).alias("outside")
+    )
+    return stage(lookup_join(members, mixed.where("outside > 0"), ["block"]))
+
+
+def _by_second_trigram(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The members in smaller blocks, named by their block's trigram and a later one, or by the first alone.
+
+    Two wordings have nothing in common between the first and the second trigram that they share. So the bound on their
+    cosine still holds for a ``reach`` of just the first one's part and all from the second on, if there is a second.
+    """
+    later = "transform(filter(shared, it -> it.left < left), it -> struct(it.block AS second, it.reach AS rest))"
+    seconds = F.expr(f"inline(array_append({later}, struct('' AS second, 0D AS rest)))")
+    parts = lookup_join(members, vectors.select("id", "shared"), ["id"]).select("id", "group", "block", "part", seconds)
+    named = parts.selectExpr("id", "group", "concat(block, second) AS block", "hypot(part, rest) AS reach")
+    return named.where(F.col("reach") >= _LEAST_BOUND)
+
+
+def _divided(placed: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Divide the mixed blocks ``_by_second_trigram`` wherever that leaves fewer pairs. No alike pair is lost.
+
+    It does where many unlike wordings happen to share a trigram, but not where they share a whole word. A division is
+    tried only if it makes fewer rows than the block has pairs.
+    """
+    loads = placed.groupBy("block").agg(F.sum("outside").alias("pairs"), F.sum("left").alias("rows"))
+    crowded = stage(loads.where("pairs > rows"))
+    if crowded.isEmpty():
+        return placed
+    parts = _in_mixed_blocks(_by_second_trigram(lookup_join(placed, crowded, ["block"]), vectors))
+    parts = parts.withColumn("whole", F.substring("block", 1, 3))
+    after = parts.groupBy(F.col("whole").alias("block")).agg(F.sum("outside").alias("pairs_after"))
+    eased = stage(crowded.join(after, "block", "left").where("zeroifnull(pairs_after) < pairs").select("block"))
+    kept = lookup_join(placed, eased, ["block"], "left_anti")
+    return union_shapes(kept, lookup_join(parts, eased.toDF("whole"), ["whole"]))
+
+
+def _unconnected_pairs(placed: DataFrame) -> DataFrame:
+    """All members of a mixed block that may be alike although one is in a ``group`` and one in an ``other_group``.
 
     Such a pair has a member outside the block's largest group, so that group is never joined to itself.
     """
-    sizes = members.groupBy("block", "group").count()
-    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    placed = stage(lookup_join(members, largest, ["block"]))
     outside = placed.where(F.col("group") != F.col("largest"))
     others = outside.selectExpr("block", "id AS similar", "group AS other_group", "reach AS other_reach")
     apart = (F.col("group") == F.col("largest")) | (F.col("group") < F.col("other_group"))
@@ -114,9 +158,10 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 def _groups(wordings: DataFrame) -> DataFrame:
     """Each wording's ``id`` with its ``group``: the smallest id to which a chain of alike wordings leads."""
     vectors = stage(_vectors(wordings))
-    members = vectors.select("id", "weight", F.inline("blocks"))
+    members = _members(vectors)
     groups = _merged(wordings.selectExpr("id", "id AS group"), _alike(_leader_pairs(members), vectors))
-    remaining = _alike(_unconnected_pairs(lookup_join(members, groups, ["id"])), vectors)
+    placed = _divided(_in_mixed_blocks(lookup_join(members, groups, ["id"])), vectors)
+    remaining = _alike(_unconnected_pairs(placed), vectors)
     return _merged(groups, remaining.select("group", "other_group"))
 
 
