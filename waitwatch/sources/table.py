@@ -277,7 +277,7 @@ class Table:
         return Location(self.spark, root).names()
 
     def _abandoned(self, pattern: str, complete: bool = True) -> Iterator[str]:
-        """The working folders of stopped writers, or just the ``complete`` ones. Each is marked as settled once used."""
+        """The working folders of stopped writers, or just the ``complete`` ones. Each is settled once used."""
         for name in Location(self.spark, self.location).newest_first(pattern):
             folder = f"{self.location}/{name}"
             marks = Location(self.spark, folder).newest_first("_S*")
