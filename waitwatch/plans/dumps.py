@@ -13,6 +13,7 @@ from waitwatch.functions.json_values import as_number, as_text, as_whole, member
 from waitwatch.functions.numbers import UNSIGNED_DECIMAL, finite_or_null
 from waitwatch.operators.documents import with_json_object
 from waitwatch.operators.joins import lookup_join
+from waitwatch.operators.keyed import union_shapes
 from waitwatch.plans.collect import is_reject
 from waitwatch.schemas import OBSERVATIONS, OPTIONS, SERIES
 
@@ -66,10 +67,11 @@ def series_carried_on(history: DataFrame, options: DataFrame, run_date: datetime
     series has ``started`` with the run, or has ``continued``. Of several rows of the run, the greatest id counts.
     """
     is_new = F.col("source").isNotNull() & (F.col("rundate") == run_date)
-    per_series = history.groupBy(*SERIES).agg(
-        F.count_if(~is_new).alias("kept_rows"),
-        F.max(F.when(~is_new, F.col("rundate"))).alias("last_kept_date"),
-        F.max(F.when(is_new, F.struct("id", "time_val", "time_units", is_reject().alias("is_reject")))).alias("new"),
+    # Spark sorts rows to find the greatest struct, so the earlier days are counted apart, which needs no sort.
+    kept = history.where(~is_new).groupBy(*SERIES).agg(F.count("*").alias("rows"), F.max("rundate").alias("last"))
+    new = F.struct("id", "time_val", "time_units", is_reject().alias("is_reject")).alias("new")
+    per_series = union_shapes(kept, history.where(is_new).select(*SERIES, new)).groupBy(*SERIES).agg(
+        F.zeroifnull(F.sum("rows")).alias("kept_rows"), F.max("last").alias("last_kept_date"), F.max("new").alias("new")
     )
     status = (
         F.when(F.col("new").isNull(), "ended")

@@ -22,12 +22,16 @@ from pyspark.sql import types as T
 
 from waitwatch.operators import keyed
 from waitwatch.operators.observed import observed
-from waitwatch.storage import Location, pin
+from waitwatch.operators.sizing import small_splits, task_loads, tasks_for
+from waitwatch.storage import Location, Stager, pin
 
 BROADCAST_KEY_BYTES = 8 * 1024 * 1024
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 # Up to this many keys are named to Parquet one by one, which lets it consult its Bloom filters.
 FEW_KEYS = 200
+# Stored rows are written as they lie unless a task would sort more than this, or the extra files would be smaller.
+MOST_LOADS_IN_PLACE = 3
+LEAST_ROWS_PER_FILE = 8192
 _ROW_OVERHEAD_BYTES = 48
 _JOBS_AT_ONCE = 8
 _SETTLED_MARK = "_SETTLED"
@@ -99,6 +103,7 @@ class Batch:
     rows: DataFrame
     keys: DataFrame
     count: int
+    row_count: int
     is_small: bool
     key_range: Column
     partitions: set[str]
@@ -204,15 +209,16 @@ class Table:
             self._placed_writer(watched, folders).save(self.location, self.format, "append")
             self._note_strays(watch.get["strays"])
 
-    def upsert(self, rows: DataFrame, displaced: DataFrame | None = None) -> int:
+    def upsert(self, rows: DataFrame, displaced: DataFrame | None = None, keep: Stager = pin) -> int:
         """Add ``rows``, one per key, or let them replace stored rows whole. A partition that loses none only grows.
 
         The stored rows of any keys in ``displaced`` go as well. Both are evaluated just once, before anything is
         written, so they may be costly, be observed, or come from this table. Returns how many rows the two have.
+        They are held by ``keep`` meanwhile; for a large change, ``interim_tables`` take far less room than a pin.
         """
         self.recover()
         self._checked_folders()
-        batch = self._described(rows, displaced)
+        batch = self._described(rows, displaced, keep)
         Location(self.spark, self.location).create_folder()
         if batch.count:
             self._note_strays(batch.strays)
@@ -303,7 +309,7 @@ class Table:
         paths = [f"{self.location}/{folder}" for folder in sorted(folders)]
         return self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.location)
 
-    def _described(self, rows: DataFrame, displaced: DataFrame | None) -> Batch:
+    def _described(self, rows: DataFrame, displaced: DataFrame | None, keep: Stager = pin) -> Batch:
         """Pin a change, and learn all that is needed about it from the same job.
 
         Spark would learn that its keys are few only after it had begun to shuffle the stored rows as
@@ -313,9 +319,10 @@ class Table:
         if displaced is not None:
             changes = changes.union(self._conform(displaced).withColumn("_is_row", F.lit(False)))
         changes, seen = observed(
-            pin,
+            keep,
             changes,
             count=F.count("*"),
+            row_count=F.count_if("_is_row"),
             key_bytes=F.sum(F.octet_length(F.concat_ws("", *self.key)) + _ROW_OVERHEAD_BYTES),
             lowest=F.min(self.key[0]),
             highest=F.max(self.key[0]),
@@ -328,6 +335,7 @@ class Table:
             changes.where("_is_row").drop("_is_row"),
             F.broadcast(keys) if is_small else keys,
             seen["count"],
+            seen["row_count"],
             is_small,
             F.col(self.key[0]).between(seen["lowest"], seen["highest"]),
             *(set(seen[name]) for name in ("partitions", "homes", "strays")),
@@ -343,14 +351,14 @@ class Table:
     def _merge(self, batch: Batch) -> None:
         stored = self.partitions()
         if not (losing := self._partitions_holding(batch, stored)):
-            self._add(batch.rows)
+            self._grow(batch.rows, batch.row_count)
             return
         only_growing = (stored & batch.partitions) - losing
         appended = self.partition_text.isin(only_growing)
         merged = keyed.upsert(self.read(losing), batch.rows.where(~appended), self.key, batch.keys)
         self.replace_partitions(losing, merged)
         if only_growing:
-            self._add(batch.rows.where(appended))
+            self._grow(batch.rows.where(appended), batch.row_count)
 
     def _partitions_holding(self, batch: Batch, stored: set[str]) -> set[str]:
         """The partitions that hold one of a batch's keys. Only its homes and those with strays are opened."""
@@ -362,6 +370,24 @@ class Table:
     def _add(self, rows: DataFrame, regroup: bool = True) -> None:
         self._writer(rows, regroup).save(self.location, self.format, "append")
 
+    def _grow(self, rows: DataFrame, at_most: int) -> None:
+        """Add ``at_most`` this many rows of a batch."""
+        if task_loads(at_most) <= 1:
+            self._add(rows)
+            return
+        with small_splits(rows.sparkSession):
+            self._add(self._arranged(rows), regroup=False)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Stored ``rows`` in tasks that can sort theirs in memory and write few files. Shuffled only if need be."""
+        pieces = rows.groupBy(F.spark_partition_id().alias("_task"), F.expr(self.partitioning.rule)).count()
+        tasks = pieces.groupBy("_task").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+        count, largest, files, widest = tasks.agg(F.sum("rows"), F.max("rows"), F.sum("files"), F.max("files")).first()
+        if not count or (task_loads(largest) <= MOST_LOADS_IN_PLACE and files - widest <= count / LEAST_ROWS_PER_FILE):
+            return rows
+        order = dict.fromkeys([self.partitioning.rule, *self.sort_by, *self.key])
+        return rows.repartitionByRange(tasks_for(self.spark, count), *map(F.expr, order))
+
     def _rewrite(self, folders: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their own folders and of ``folders``."""
         old_files = {folder: self._some_file_of(folder) for folder in folders}
