@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 import re
 from collections.abc import Iterator
 
@@ -11,6 +12,7 @@ import pytest
 
 from tests.rows import MAY_1, files, labels, observation, option, write
 from waitwatch import schemas
+from waitwatch.jobs.imports import DumpCount, import_history_dump
 from waitwatch.operators import sizing
 from waitwatch.plans.dumps import series_carried_on
 from waitwatch.sources.datasets import dataset
@@ -101,3 +103,18 @@ def test_a_takeover_counts_the_rows_that_it_kept_without_sorting_them(spark, dat
     steps = list(steps_while_scanning(plans[-1:]))
     assert "Sort" not in steps[: steps.index("Exchange")]
     assert series.select("kept_rows", "last_kept_date", "status").collect() == [(len(DAYS), DAYS[0], "ended")] * OFFICES
+
+
+@pytest.mark.parametrize("repeats", [[], [("1", 9.0), ("1", 0.5), ("2", 1.0)]])
+def test_an_import_compares_only_the_documents_of_repeated_ids(spark, tmp_path, monkeypatch, plans, repeats):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    times = [(str(number), 1.0) for number in range(20)] + repeats
+    common = {"rundate": "2024-05-01", "formKey": "Form", "categoryKey": "Category", "officeKey": "Office"}
+    (tmp_path / "dump").write_text("\n".join(json.dumps(common | {"id": key, "time_val": time}) for key, time in times))
+    dump, history, unreadable = (str(tmp_path / name) for name in ("dump", "history", "unreadable"))
+
+    assert import_history_dump(spark, dump, history, unreadable) == DumpCount(len(times), 20, 0)
+    stored = history_table(spark, history).read().select("id", "time_val")
+    assert sorted(stored.collect()) == sorted(dict(sorted(times)).items())
+    assert all("LeftSemi" in plan for plan in plans if "max_by" in plan)
+    assert any("max_by" in plan for plan in plans) == bool(repeats)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from waitwatch.functions.labels import observation_id
 from waitwatch.jobs.collect import Delivery, log_name, read_options, record
 from waitwatch.operators.joins import lookup_join
-from waitwatch.operators.keyed import latest_per_key, without_keys
+from waitwatch.operators.keyed import latest_per_key, union_shapes, without_keys
 from waitwatch.operators.observed import Tally, observed
+from waitwatch.operators.sizing import small_splits
 from waitwatch.plans.collect import API, is_reject
 from waitwatch.plans.dumps import dumped_observations, dumped_options
 from waitwatch.plans.precedence import Intent
 from waitwatch.sources.saved_responses import as_payloads, is_named, read_saved_responses
 from waitwatch.sources.stores import catalog_table, history_table, payloads_table, unreadable_table
 from waitwatch.sources.table import Table
-from waitwatch.storage import interim_tables, stage
+from waitwatch.storage import Stager, interim_tables, stage
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,15 @@ class DumpCount:
     set_aside: int
 
 
+def _greatest_per_key(rows: DataFrame, key: Sequence[str], keep: Stager) -> DataFrame:
+    """The greatest of the stored ``rows`` for each key, which is never null. Only repeated keys' rows are compared."""
+    repeated = keep(rows.groupBy(*key).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return rows
+    greatest = latest_per_key(lookup_join(rows, repeated, key, "left_semi"), key, F.struct(*rows.columns))
+    return union_shapes(lookup_join(rows, repeated, key, "left_anti"), greatest)
+
+
 def _import_dump(
     dump_location: str, parse: Callable[[DataFrame], DataFrame], table: Table, unreadable_location: str
 ) -> DumpCount:
@@ -39,14 +49,14 @@ def _import_dump(
     spark, readable = table.spark, F.col("readable")
     table.ensure()
     lines = spark.read.text(dump_location).select(F.col("value").alias("line")).where(F.trim("line") != "")
-    with interim_tables(spark) as keep:
+    with small_splits(spark), interim_tables(spark) as keep:
         parsed = parse(lines).withColumn("line", F.when(~readable, F.col("line")))
         documents, seen = observed(keep, parsed, read=F.count("*"), set_aside=F.count_if(~readable))
         if seen["set_aside"]:
             unreadable_table(spark, unreadable_location).upsert(documents.where(~readable).select("line").distinct())
         rows = documents.where(readable).drop("line", "readable")
-        tally = Tally(latest_per_key(rows, table.key, F.struct(*rows.columns)))
-        table.upsert(tally.rows)
+        tally = Tally(_greatest_per_key(rows, table.key, keep))
+        table.upsert(tally.rows, keep=keep)
     count = DumpCount(imported=tally.counts().total(), **seen)
     log.info("read %d documents, imported %d and set %d aside", count.read, count.imported, count.set_aside)
     return count
