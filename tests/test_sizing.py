@@ -17,6 +17,7 @@ from waitwatch.operators import sizing
 from waitwatch.plans.dumps import series_carried_on
 from waitwatch.sources.datasets import dataset
 from waitwatch.sources.stores import history_table
+from waitwatch.streaming.alerts import watch_changes
 
 DAYS = [MAY_1 - datetime.timedelta(back) for back in range(3, 150, 7)]
 OFFICES = 30
@@ -75,6 +76,11 @@ def steps_while_scanning(plans: list[str]) -> Iterator[str]:
                         break
 
 
+def sized_shuffles(plans: list[str]) -> list[int]:
+    """The number of tasks after each shuffle that Spark may not merge by its compressed size."""
+    return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", "".join(plans))]
+
+
 def rows_per_file(location: str) -> list[int]:
     return [pq.read_metadata(file).num_rows for file in files(location)]
 
@@ -118,3 +124,14 @@ def test_an_import_compares_only_the_documents_of_repeated_ids(spark, tmp_path,
     assert sorted(stored.collect()) == sorted(dict(sorted(times)).items())
     assert all("LeftSemi" in plan for plan in plans if "max_by" in plan)
     assert any("max_by" in plan for plan in plans) == bool(repeats)
+
+
+def test_a_large_first_batch_of_alerts_is_compared_and_stored_in_small_tasks(
+    spark, data_dir, tmp_path, monkeypatch, plans
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 40)
+    watch_changes(spark, f"{data_dir}/observations.parquet", str(tmp_path), buckets=1)
+    sizes = rows_per_file(f"{tmp_path}/points")
+    assert sum(sizes) == ROWS
+    assert max(sizes) <= 3 * sizing.ROWS_PER_TASK
+    assert min(sized_shuffles(plans[:1])) >= ROWS / sizing.ROWS_PER_TASK

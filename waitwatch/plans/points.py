@@ -21,6 +21,11 @@ def readings(observations: DataFrame) -> DataFrame:
     return observations.where(usable).select(*SERIES, "rundate", "id", "time_val", "time_units")
 
 
+def series_weeks(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` with their ``week``, dealt to ``tasks`` so that each week of a series lies in one."""
+    return rows.withColumn("week", F.trunc("rundate", "week")).repartition(tasks, *SERIES, "week")
+
+
 def daily_points(observations: DataFrame) -> DataFrame:
     """Per series and day, the reading with the greatest id."""
     points = readings(observations).groupBy("rundate", *SERIES).agg(F.max_by("time_val", "id").alias("time_val"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwatch.operators.keyed import latest_per_key, union_shapes
-from waitwatch.plans.points import along_series, readings
+from waitwatch.operators.sizing import tasks_for
+from waitwatch.plans.points import along_series, readings, series_weeks
 from waitwatch.schemas import DATE, LABELS, NUMBER, OBSERVATIONS, SERIES, TEXT, record
 from waitwatch.sources.datasets import stream_parquet
 from waitwatch.sources.stores import hashed
@@ -28,9 +29,11 @@ def steps(arrived: DataFrame, points: DataFrame) -> DataFrame:
     """
     known = points.join(arrived.select(*SERIES).distinct(), SERIES, "left_semi")
     contenders = union_shapes(arrived.select(*_POINTS.names, F.lit(True).alias("is_new")), known)
+    tasks = tasks_for(arrived.sparkSession, arrived.count() + points.count())
+    winners = latest_per_key(series_weeks(contenders, tasks), [*_DAY, "week"], F.struct("id", F.col("is_new").isNull()))
     value, previous, days = F.col("time_val"), F.col("previous_val"), along_series()
     earlier = {"previous_date": "rundate", "previous_val": "time_val", "follows_new": "is_new"}
-    compared = latest_per_key(contenders, _DAY, F.struct("id", F.col("is_new").isNull())).withColumns(
+    compared = winners.drop("week").repartition(tasks, *SERIES).withColumns(
         {name: F.lag(column).over(days) for name, column in earlier.items()}
     )
     direction = F.when(value > (1 + ALERT_SHARE) * previous, "up").when(value < (1 - ALERT_SHARE) * previous, "down")
@@ -58,8 +61,8 @@ def watch_changes(
         with interim_tables(spark) as keep:
             redone = keep(steps(batch, points.read_alongside(batch)))
             # A stored point is no longer new, so its alerts must be safe before it is written.
-            alerts.upsert(redone.where(F.col("direction").isNotNull()), displaced=redone)
-            points.upsert(redone.where("is_new"))
+            alerts.upsert(redone.where(F.col("direction").isNotNull()), displaced=redone, keep=keep)
+            points.upsert(redone.where("is_new"), keep=keep)
 
     observations = stream_parquet(spark, observations_location, OBSERVATIONS, files_per_batch)
     drain(readings(observations), state_location, refresh)
