@@ -15,6 +15,7 @@ from waitwatch import schemas
 from waitwatch.jobs.imports import DumpCount, import_history_dump
 from waitwatch.operators import sizing
 from waitwatch.plans.dumps import series_carried_on
+from waitwatch.queries import all_queries
 from waitwatch.sources.datasets import dataset
 from waitwatch.sources.stores import history_table
 from waitwatch.streaming.alerts import watch_changes
@@ -135,3 +136,10 @@ def test_a_large_first_batch_of_alerts_is_compared_and_stored_in_small_tasks(
     assert sum(sizes) == ROWS
     assert max(sizes) <= 3 * sizing.ROWS_PER_TASK
     assert min(sized_shuffles(plans[:1])) >= ROWS / sizing.ROWS_PER_TASK
+
+
+def test_the_steps_of_the_slowdown_fit_send_nothing_through_the_driver(spark, data_dir, plans):
+    assert all_queries()["office_slowdown_factors"](spark, data_dir).count() == OFFICES
+    steps = [plan for plan in plans if "residual" in plan]
+    assert steps
+    assert "Broadcast" not in "".join(steps)

@@ -41,14 +41,17 @@ def chebyshev_weights(penalty: float) -> Iterator[tuple[float, float]]:
 
 
 def _step(links: DataFrame, state: DataFrame, penalty: float, momentum: float, gain: float) -> DataFrame:
-    """Average ``b`` over each category and back over each office, and move ``b`` along its residual."""
+    """Average ``b`` over each category and back over each office, and move ``b`` along its residual.
+
+    The joins are never broadcasts, which would take every office and category through the driver at every step.
+    """
     averages = (F.avg(name).alias(name) for name in _STATE)
-    means = lookup_join(links, state, ["office"]).groupBy("category").agg(*averages)
+    means = lookup_join(links, state.hint("merge"), ["office"]).groupBy("category").agg(*averages)
     b, last_move = (F.max(F.when(F.col("excess").isNull(), F.col(name))) for name in _STATE)
     residual = F.avg(F.col("excess") + F.col("b")) - (1 + penalty) * b
     move = momentum * last_move + gain * residual
     moved = ((b + move).alias("b"), move.alias("move"), residual.alias("residual"))
-    return lookup_join(links, means, ["category"]).groupBy("office").agg(*moved)
+    return lookup_join(links, means.hint("merge"), ["category"]).groupBy("office").agg(*moved)
 
 
 def slowdown_factors(observations: DataFrame, penalty: float = 0.1, tolerance: float = 1e-9) -> DataFrame:
