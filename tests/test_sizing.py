@@ -143,3 +143,18 @@ def test_the_steps_of_the_slowdown_fit_send_nothing_through_the_driver(spark, da
     steps = [plan for plan in plans if "residual" in plan]
     assert steps
     assert "Broadcast" not in "".join(steps)
+
+
+WHOLE_HISTORY_QUERIES = [
+    "duration_forecast",
+]
+
+
+@pytest.mark.parametrize("name", WHOLE_HISTORY_QUERIES)
+def test_the_history_is_dealt_out_by_its_rows_before_it_is_sorted_or_grouped(spark, data_dir, small_tasks, plans, name):
+    run(all_queries()[name](spark, data_dir))
+    steps = set(steps_while_scanning(plans))
+    assert "Exchange" in steps
+    assert not steps & {"Sort", "HashAggregate", "ObjectHashAggregate"}
+    assert max(sized_shuffles(plans)) >= ROWS / sizing.ROWS_PER_TASK
+    assert not re.search(r"hashpartitioning\(form_key.*REPARTITION_BY_COL", "".join(plans))

@@ -33,7 +33,7 @@ def weekly_levels(observations: DataFrame, cutoff: datetime.date) -> DataFrame:
     last, median = F.max_by("time_val", "rundate"), F.median("time_val")
     level = F.when(last.between(median / SPIKE_FACTOR, median * SPIKE_FACTOR), last).otherwise(median)
     week = F.floor(F.datediff(F.lit(cutoff), "rundate") / 7).cast("int").alias("week")
-    per_week = points.repartition(*SERIES).groupBy(*SERIES, week).agg(level.alias("level"), last.alias("last_val"))
+    per_week = points.groupBy(*SERIES, week).agg(level.alias("level"), last.alias("last_val"))
     return per_week.groupBy(*SERIES).agg(
         F.map_from_entries(F.collect_list(F.struct("week", "level"))).alias("levels"),
         F.max(F.when(F.col("week") == 0, F.col("last_val"))).alias("last_val"),

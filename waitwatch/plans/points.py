@@ -1,8 +1,11 @@
 """The points of a series: at most one usable time per day.
 
-Analyses of single series start from here. The reduction is an aggregation, so it is spread over the
+Analyses of single series start from here. The reduction goes week by week, so it is spread over the
 cluster even if one series holds most of the rows. After it a series has no more rows than the calendar
 has days, and a window or a list per series is safe.
+
+Rows are dealt out before they are reduced. Most are alone on their day, so a task that reduced what it
+reads would hold its whole share of the files in memory for nothing.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waitwatch.functions.durations import MONTHS
 from waitwatch.functions.numbers import is_finite
+from waitwatch.operators.sizing import task_count
 from waitwatch.schemas import SERIES
 
 
@@ -26,10 +30,16 @@ def series_weeks(rows: DataFrame, tasks: int) -> DataFrame:
     return rows.withColumn("week", F.trunc("rundate", "week")).repartition(tasks, *SERIES, "week")
 
 
+def per_series_day(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """``aggregates`` per series and day. Each series ends up in one task, so work along it needs no further shuffle."""
+    tasks = task_count(rows)
+    days = series_weeks(rows, tasks).groupBy(*SERIES, "rundate", "week").agg(*aggregates)
+    return days.drop("week").repartition(tasks, *SERIES)
+
+
 def daily_points(observations: DataFrame) -> DataFrame:
     """Per series and day, the reading with the greatest id."""
-    points = readings(observations).groupBy("rundate", *SERIES).agg(F.max_by("time_val", "id").alias("time_val"))
-    return points.select(*SERIES, "rundate", "time_val")
+    return per_series_day(readings(observations), F.max_by("time_val", "id").alias("time_val"))
 
 
 def latest_point(among: Column | None = None) -> Column:
