@@ -145,8 +145,17 @@ def test_the_steps_of_the_slowdown_fit_send_nothing_through_the_driver(spark, da
     assert "Broadcast" not in "".join(steps)
 
 
+def test_stored_rows_that_lie_well_are_loaded_without_a_shuffle(spark, data_dir, tmp_path, plans):
+    history, observations = history_table(spark, str(tmp_path)), dataset(spark, data_dir, "observations")
+    history.load(observations.where("id IS NULL"))
+    history.load(observations)
+    assert sorted(history.read().select(*observations.columns).collect()) == sorted(observations.collect())
+    assert "Exchange" not in "".join(plans)
+
+
 WHOLE_HISTORY_QUERIES = [
     "duration_forecast",
+    "series_by_key",
 ]
 
 

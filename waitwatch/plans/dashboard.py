@@ -15,6 +15,7 @@ from waitwatch.functions.numbers import finite_or_null, is_finite
 from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import latest_per_key, union_shapes
 from waitwatch.operators.ordered import running_before
+from waitwatch.operators.sizing import task_count
 from waitwatch.schemas import SERIES
 
 HISTORY_ROUTE = "/results"
@@ -52,13 +53,15 @@ def daily_table(observations: DataFrame) -> DataFrame:
     return daily.orderBy("form_key", "rundate", "category_key", "office_key")
 
 
-def history_lines(observations: DataFrame) -> DataFrame:
+def history_lines(observations: DataFrame, tasks: int | None = None) -> DataFrame:
     """One chart line per form and ``name``: dates in ``x``, and values or nulls at the same places in ``y``.
 
     Each month of a line is sorted on its own and sheds its ids, so a line's last task only joins sorted pieces.
+    The months are dealt out first, so that no sort spills. Name the ``tasks`` if the rows are costly to count.
     """
     point = F.struct("rundate", "id", finite_or_null(F.col("time_val")).alias("value"))
-    months = observations.groupBy("form_key", series_label().alias("name"), month_start("rundate").alias("month"))
+    piece = {"form_key": F.col("form_key"), "name": series_label(), "month": month_start("rundate")}
+    months = observations.withColumns(piece).repartition(tasks or task_count(observations), *piece).groupBy(*piece)
     points = F.sort_array(F.collect_list(point))
     pieces = months.agg(points["rundate"].alias("x"), points["value"].alias("y"))
     in_order = F.sort_array(F.collect_list(F.struct("month", "x", "y")))
@@ -99,7 +102,8 @@ def history_requests(requests: DataFrame) -> DataFrame:
 def requested_lines(asked: DataFrame, observations: DataFrame) -> DataFrame:
     """The ``history_lines`` that ``history_requests``, one per form, saw, numbered within each by their first date."""
     seen = lookup_join(observations, asked, ["form_key"]).where(first_shown() <= F.col("moment"))
-    lines = lookup_join(history_lines(seen), asked, ["form_key"]).withColumn("first_date", F.get("x", 0))
+    drawn = history_lines(seen, task_count(observations))
+    lines = lookup_join(drawn, asked, ["form_key"]).withColumn("first_date", F.get("x", 0))
     numbered = running_before(lines, ["form_key"], ["first_date", "name"], sums={"earlier": F.lit(1)})
     return numbered.selectExpr("form_key", "name", "request_id", "int(earlier + 1) AS line_no", "x", "y")
 

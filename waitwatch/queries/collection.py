@@ -34,7 +34,7 @@ def _new_history(spark: SparkSession) -> Table:
 
 def _history_copy(spark: SparkSession, data_dir: str) -> Table:
     history = _new_history(spark)
-    history.append(dataset(spark, data_dir, "observations"))
+    history.load(dataset(spark, data_dir, "observations"))
     return history
 
 

@@ -209,6 +209,11 @@ class Table:
             self._placed_writer(watched, folders).save(self.location, self.format, "append")
             self._note_strays(watch.get["strays"])
 
+    def load(self, rows: DataFrame) -> None:
+        """Like ``append``, for rows that come straight from files. A first look at these tells whether to shuffle."""
+        with small_splits(rows.sparkSession):
+            self.append(self._arranged(self._conform(rows)), regroup=False)
+
     def upsert(self, rows: DataFrame, displaced: DataFrame | None = None, keep: Stager = pin) -> int:
         """Add ``rows``, one per key, or let them replace stored rows whole. A partition that loses none only grows.
 
@@ -456,6 +461,8 @@ class Table:
     def _placed_writer(self, placed: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
         ordered = self._with_derived(placed).sortWithinPartitions(*folders, *self.sort_by)
         writer = ordered.write.partitionBy(*folders).options(**self.skipping.options)
+        if self.format == "parquet":
+            writer = writer.option("compression", "zstd")
         # Hadoop publishes all finished tasks that it finds under an attempt id, which is normally always 0.
         # With an id of its own, a write cannot pick up what a killed one left behind and so double its rows.
         return writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
