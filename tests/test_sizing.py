@@ -156,6 +156,7 @@ def test_stored_rows_that_lie_well_are_loaded_without_a_shuffle(spark, data_dir,
 WHOLE_HISTORY_QUERIES = [
     "duration_forecast",
     "series_by_key",
+    "reject_message_causes",
 ]
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from waitwatch.operators.graph import components
 from waitwatch.operators.joins import fan_out_join, lookup_join
 from waitwatch.operators.keyed import top_per_key, union_shapes
+from waitwatch.plans.points import per_series_day
 from waitwatch.plans.quality import rejects
 from waitwatch.schemas import SERIES
 from waitwatch.storage import stage
@@ -168,7 +169,7 @@ def _groups(wordings: DataFrame) -> DataFrame:
 def _switches(observations: DataFrame) -> DataFrame:
     """How often the wordings ``id`` and ``other`` follow each other, in either order, in a series' run of rejects."""
     said = F.md5(F.nullif(wording(F.max_by("form_result_msg", "id")), F.lit("")))
-    daily = observations.groupBy(*SERIES, "rundate").agg(said.alias("id"))
+    daily = per_series_day(observations, said.alias("id"))
     pairs = daily.withColumn("other", F.lag("id").over(Window.partitionBy(*SERIES).orderBy("rundate")))
     both_ways = F.expr("inline(array(struct(id, other), struct(other AS id, id AS other)))")
     return pairs.where("id != other").select(both_ways).groupBy("id", "other").count()
