@@ -157,6 +157,7 @@ WHOLE_HISTORY_QUERIES = [
     "duration_forecast",
     "series_by_key",
     "reject_message_causes",
+    "reject_risk_scores",
 ]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from waitwatch.operators.joins import lookup_join
 from waitwatch.plans.collect import is_reject
-from waitwatch.plans.points import along_series
+from waitwatch.plans.points import along_series, per_series_day
 from waitwatch.schemas import SERIES
 from waitwatch.storage import pin
 
@@ -26,9 +26,8 @@ PRIOR_ROWS = 2
 
 def situations(observations: DataFrame) -> DataFrame:
     """Per series and day: its ``rows`` and ``rejects``, and a ``situation`` that depends only on earlier days."""
-    days = observations.groupBy("rundate", *SERIES).agg(
-        F.count("*").alias("rows"), F.count_if(is_reject()).alias("rejects")
-    )
+    outcomes = observations.select(*SERIES, "rundate", is_reject().alias("is_reject"))
+    days = per_series_day(outcomes, F.count("*").alias("rows"), F.count_if("is_reject").alias("rejects"))
     failed = (2 * F.col("rejects") >= F.col("rows")).cast("int")
     share = F.avg(failed).over(along_series().rowsBetween(Window.unboundedPreceding, -1))
     recent = (F.lag(failed, back).over(along_series()) for back in range(1, RECENT_DAYS + 1))
