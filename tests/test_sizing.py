@@ -158,6 +158,7 @@ WHOLE_HISTORY_QUERIES = [
     "series_by_key",
     "reject_message_causes",
     "reject_risk_scores",
+    "duration_verdicts",
 ]
 
 

@@ -30,6 +30,11 @@ def series_weeks(rows: DataFrame, tasks: int) -> DataFrame:
     return rows.withColumn("week", F.trunc("rundate", "week")).repartition(tasks, *SERIES, "week")
 
 
+def spread_readings(observations: DataFrame) -> DataFrame:
+    """The ``readings``, in tasks that can sort theirs in memory."""
+    return series_weeks(readings(observations), task_count(observations)).drop("week")
+
+
 def per_series_day(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """``aggregates`` per series and day. Each series ends up in one task, so work along it needs no further shuffle."""
     tasks = task_count(rows)
