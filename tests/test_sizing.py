@@ -159,6 +159,7 @@ WHOLE_HISTORY_QUERIES = [
     "reject_message_causes",
     "reject_risk_scores",
     "duration_verdicts",
+    "daily_grouped",
 ]
 
 

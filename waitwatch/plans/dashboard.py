@@ -47,10 +47,14 @@ def form_history(observations: DataFrame, form: str) -> DataFrame:
 
 
 def daily_table(observations: DataFrame) -> DataFrame:
-    """One row per day and series, with the value and unit of its greatest id."""
+    """One row per day and series, with the value and unit of its greatest id.
+
+    The rows are cut into ranges of the final order first, so one shuffle and one sort serve to choose and to order.
+    """
+    order = ["form_key", "rundate", "category_key", "office_key"]
     rows = observations.select("id", "rundate", *SERIES, "time_val", "time_units")
-    daily = latest_per_key(rows, ["rundate", *SERIES], "id").drop("id")
-    return daily.orderBy("form_key", "rundate", "category_key", "office_key")
+    daily = latest_per_key(rows.repartitionByRange(task_count(rows), *order), order, "id").drop("id")
+    return daily.orderBy(*order)
 
 
 def history_lines(observations: DataFrame, tasks: int | None = None) -> DataFrame:
