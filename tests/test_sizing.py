@@ -160,6 +160,7 @@ WHOLE_HISTORY_QUERIES = [
     "reject_risk_scores",
     "duration_verdicts",
     "daily_grouped",
+    "duration_spikes",
 ]
 
 
