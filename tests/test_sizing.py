@@ -161,6 +161,7 @@ WHOLE_HISTORY_QUERIES = [
     "duration_verdicts",
     "daily_grouped",
     "duration_spikes",
+    "office_ranking",
 ]
 
 

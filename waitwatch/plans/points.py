@@ -55,7 +55,7 @@ def latest_point(among: Column | None = None) -> Column:
 
 def latest_points(observations: DataFrame) -> DataFrame:
     """The latest point of every series that has one."""
-    latest = readings(observations).groupBy(*SERIES).agg(latest_point().alias("latest"))
+    latest = spread_readings(observations).groupBy(*SERIES).agg(latest_point().alias("latest"))
     return latest.select(*SERIES, "latest.rundate", "latest.time_val")
 
 
