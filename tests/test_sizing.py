@@ -162,6 +162,7 @@ WHOLE_HISTORY_QUERIES = [
     "daily_grouped",
     "duration_spikes",
     "office_ranking",
+    "filled_daily_series",
 ]
 
 
