@@ -163,6 +163,7 @@ WHOLE_HISTORY_QUERIES = [
     "duration_spikes",
     "office_ranking",
     "filled_daily_series",
+    "latest_times",
 ]
 
 
