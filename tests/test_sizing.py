@@ -164,6 +164,7 @@ WHOLE_HISTORY_QUERIES = [
     "office_ranking",
     "filled_daily_series",
     "latest_times",
+    "missing_time_estimates",
 ]
 
 
