@@ -165,6 +165,7 @@ WHOLE_HISTORY_QUERIES = [
     "filled_daily_series",
     "latest_times",
     "missing_time_estimates",
+    "monthly_rollup",
 ]
 
 
