@@ -166,6 +166,7 @@ WHOLE_HISTORY_QUERIES = [
     "latest_times",
     "missing_time_estimates",
     "monthly_rollup",
+    "value_periods",
 ]
 
 
