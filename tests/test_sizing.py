@@ -167,6 +167,7 @@ WHOLE_HISTORY_QUERIES = [
     "missing_time_estimates",
     "monthly_rollup",
     "value_periods",
+    "rolling_average",
 ]
 
 
