@@ -168,6 +168,7 @@ WHOLE_HISTORY_QUERIES = [
     "monthly_rollup",
     "value_periods",
     "rolling_average",
+    "series_linear_trend",
 ]
 
 
