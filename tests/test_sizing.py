@@ -169,6 +169,7 @@ WHOLE_HISTORY_QUERIES = [
     "value_periods",
     "rolling_average",
     "series_linear_trend",
+    "series_shape_clusters",
 ]
 
 

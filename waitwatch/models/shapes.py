@@ -26,8 +26,7 @@ def profiles(observations: DataFrame, months: Sequence[datetime.date]) -> DataFr
     month = month_start("rundate")
     points = daily_points(observations.where((F.col("rundate") >= min(months)) & month.isin(*months)))
     complete = (
-        points.repartition(*SERIES)
-        .groupBy(*SERIES, month.alias("month"))
+        points.groupBy(*SERIES, month.alias("month"))
         .agg(F.median("time_val").alias("median"))
         .where(F.col("median") > 0)
         .groupBy(*SERIES)
