@@ -18,11 +18,13 @@ from waitwatch.plans.dumps import series_carried_on
 from waitwatch.queries import all_queries
 from waitwatch.sources.datasets import dataset
 from waitwatch.sources.stores import history_table
+from waitwatch.storage import stage
 from waitwatch.streaming.alerts import watch_changes
 
 DAYS = [MAY_1 - datetime.timedelta(back) for back in range(3, 150, 7)]
 OFFICES = 30
 ROWS = len(DAYS) * OFFICES
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,21 @@ def data_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def daily_dir(tmp_path_factory) -> str:
+    """As many rows, as two readings a day for three offices. The reading that counts has a spike on every 10th."""
+    folder = tmp_path_factory.mktemp("daily")
+    rows = (
+        observation(day, 2 * office + later, time, **labels(office=f"Office {office}"))
+        for day in (MAY_1 - datetime.timedelta(back) for back in range(ROWS // 6))
+        for office in range(3)
+        for later, time in enumerate((0.5, 90.0 if day.day == 10 else float(day.month + office)))
+    )
+    write(folder / "observations.parquet", schemas.OBSERVATIONS, rows)
+    write(folder / "form_options.parquet", schemas.OPTIONS, map(option, range(OFFICES)))
+    return str(folder)
+
+
 @pytest.fixture
 def small_tasks(monkeypatch) -> None:
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 80)
@@ -60,6 +77,25 @@ def plans(spark, monkeypatch) -> list[str]:
     return noted
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> list[tuple[int, str]]:
+    """For everything that is pinned or written from a history's labelled rows: its most tasks, and the split size."""
+    frames, noted = type(spark.range(0)), []
+
+    def noting(action):
+        def act(rows):
+            plan = [rows._jdf.queryExecution().executedPlan().toString()]
+            if any(steps_while_scanning(plan)):
+                noted.append((max(sized_shuffles(plan)), spark.conf.get(SPLIT_SIZE)))
+            return action(rows)
+
+        return act
+
+    monkeypatch.setattr(frames, "checkpoint", noting(frames.checkpoint))
+    monkeypatch.setattr(frames, "write", property(noting(frames.write.fget)))
+    return noted
+
+
 def run(rows) -> None:
     rows.write.save(format="noop", mode="overwrite")
 
@@ -181,3 +217,22 @@ def test_the_history_is_dealt_out_by_its_rows_before_it_is_sorted_or_grouped(spa
     assert not steps & {"Sort", "HashAggregate", "ObjectHashAggregate"}
     assert max(sized_shuffles(plans)) >= ROWS / sizing.ROWS_PER_TASK
     assert not re.search(r"hashpartitioning\(form_key.*REPARTITION_BY_COL", "".join(plans))
+
+
+SERIES_QUERIES = [
+    "latest_times",
+]
+
+
+@pytest.mark.parametrize("name", SERIES_QUERIES)
+def test_a_history_that_fills_hundreds_of_tasks_is_read_in_small_splits(spark, daily_dir, monkeypatch, scans, name):
+    query = all_queries()[name]
+    expected = sorted(query(spark, daily_dir).collect())
+    assert expected
+    scans.clear()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 3)
+    result = sorted(stage(query(spark, daily_dir)).collect())
+    assert scans == [(sizing.tasks_for(spark, ROWS), "16m")]
+    assert spark.conf.get(SPLIT_SIZE, None) is None
+    for row, wanted in zip(result, expected, strict=True):
+        assert list(row) == [pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in wanted]

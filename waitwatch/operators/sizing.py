@@ -12,6 +12,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from waitwatch.session import changed_settings
+from waitwatch.storage import pin
 
 ROWS_PER_TASK = 500_000
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
@@ -36,3 +37,16 @@ def task_count(rows: DataFrame) -> int:
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, read files in pieces that a task can sort without spilling."""
     return changed_settings(spark, _SMALL_SPLITS)
+
+
+def with_bounded_scan(result: DataFrame, tasks: int) -> DataFrame:
+    """A ``result`` whose input is dealt from files to ``tasks``, computed so that no reading task holds much of it.
+
+    Up to a threshold of tasks, Spark streams a shuffle's rows to disk. Beyond it, each reading task first gathers all
+    rows of its split. The split size is looked up only when a plan runs, so in that case the result is pinned at once.
+    """
+    spark = result.sparkSession
+    if tasks <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")):
+        return result
+    with small_splits(spark):
+        return pin(result)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from waitwatch.functions.durations import MONTHS
 from waitwatch.functions.numbers import is_finite
-from waitwatch.operators.sizing import task_count
+from waitwatch.operators.sizing import task_count, with_bounded_scan
 from waitwatch.schemas import SERIES
 
 
@@ -39,7 +39,7 @@ def per_series_day(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """``aggregates`` per series and day. Each series ends up in one task, so work along it needs no further shuffle."""
     tasks = task_count(rows)
     days = series_weeks(rows, tasks).groupBy(*SERIES, "rundate", "week").agg(*aggregates)
-    return days.drop("week").repartition(tasks, *SERIES)
+    return with_bounded_scan(days.drop("week"), tasks).repartition(tasks, *SERIES)
 
 
 def daily_points(observations: DataFrame) -> DataFrame:
