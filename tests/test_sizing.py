@@ -221,17 +221,19 @@ def test_the_history_is_dealt_out_by_its_rows_before_it_is_sorted_or_grouped(spa
 
 SERIES_QUERIES = [
     "latest_times",
+    "missing_time_estimates",
+    "duration_verdicts",
 ]
 
 
 @pytest.mark.parametrize("name", SERIES_QUERIES)
 def test_a_history_that_fills_hundreds_of_tasks_is_read_in_small_splits(spark, daily_dir, monkeypatch, scans, name):
     query = all_queries()[name]
-    expected = sorted(query(spark, daily_dir).collect())
+    expected = sorted(query(spark, daily_dir).collect(), key=str)
     assert expected
     scans.clear()
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 3)
-    result = sorted(stage(query(spark, daily_dir)).collect())
+    result = sorted(stage(query(spark, daily_dir)).collect(), key=str)
     assert scans == [(sizing.tasks_for(spark, ROWS), "16m")]
     assert spark.conf.get(SPLIT_SIZE, None) is None
     for row, wanted in zip(result, expected, strict=True):

@@ -30,11 +30,6 @@ def series_weeks(rows: DataFrame, tasks: int) -> DataFrame:
     return rows.withColumn("week", F.trunc("rundate", "week")).repartition(tasks, *SERIES, "week")
 
 
-def spread_readings(observations: DataFrame) -> DataFrame:
-    """The ``readings``, in tasks that can sort theirs in memory."""
-    return series_weeks(readings(observations), task_count(observations)).drop("week")
-
-
 def per_series_day(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """``aggregates`` per series and day. Each series ends up in one task, so work along it needs no further shuffle."""
     tasks = task_count(rows)
@@ -53,10 +48,12 @@ def latest_point(among: Column | None = None) -> Column:
     return F.max(reading if among is None else F.when(among, reading))
 
 
-def latest_points(observations: DataFrame) -> DataFrame:
-    """The latest point of every series that has one."""
-    latest = spread_readings(observations).groupBy(*SERIES).agg(latest_point().alias("latest"))
-    return latest.select(*SERIES, "latest.rundate", "latest.time_val")
+def latest_points(observations: DataFrame, **periods: Column) -> DataFrame:
+    """The latest point of every series that has one or, given named ``periods``, its latest in each of them."""
+    tasks = task_count(observations)
+    spread = series_weeks(readings(observations), tasks).withColumns(periods)
+    latest = spread.groupBy(*SERIES, *periods).agg(latest_point().alias("latest"))
+    return with_bounded_scan(latest.select(*SERIES, *periods, "latest.rundate", "latest.time_val"), tasks)
 
 
 def last_run_date(observations: DataFrame) -> Column:
