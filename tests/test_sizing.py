@@ -223,6 +223,7 @@ SERIES_QUERIES = [
     "latest_times",
     "missing_time_estimates",
     "duration_verdicts",
+    "duration_spikes",
 ]
 
 
