@@ -225,6 +225,7 @@ SERIES_QUERIES = [
     "duration_verdicts",
     "duration_spikes",
     "filled_daily_series",
+    "monthly_rollup",
 ]
 
 
