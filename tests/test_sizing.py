@@ -226,6 +226,7 @@ SERIES_QUERIES = [
     "duration_spikes",
     "filled_daily_series",
     "monthly_rollup",
+    "value_periods",
 ]
 
 
