@@ -227,6 +227,7 @@ SERIES_QUERIES = [
     "filled_daily_series",
     "monthly_rollup",
     "value_periods",
+    "rolling_average",
 ]
 
 
