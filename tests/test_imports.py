@@ -36,6 +36,27 @@ def dumped(office, **fields):
     return json.dumps({"formKey": "F", "categoryKey": " C ", "officeKey": office} | fields)
 
 
+@pytest.mark.parametrize("bad", [[], ["{", dumped("A", id=None, rundate="2024-05-01"), dumped(None, id="a")]])
+def test_a_dump_without_a_readable_document_leaves_an_empty_history(spark, tmp_path, bad):
+    (tmp_path / "dump").write_text("\n".join(["", *bad, " "]))
+    locations = [str(tmp_path / name) for name in ("dump", "history", "unreadable")]
+    assert import_history_dump(spark, *locations) == DumpCount(read=len(bad), imported=0, set_aside=len(bad))
+    assert history_table(spark, locations[1]).read().isEmpty()
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_later_dump_replaces_its_ids_on_whichever_day_they_are_stored(spark, tmp_path, copies):
+    first = {"202405010001": 1, "202405010002": 2, "": 3, "202405040001": 4}
+    second = {"202405010001": 5, "202405010002": 1, "": 5, "202405040002": 4}
+    history, unreadable = str(tmp_path / "history"), str(tmp_path / "unreadable")
+    for name, days in {"first": first, "second": second}.items():
+        lines = [dumped(name, id=key, rundate=f"2024-05-0{day}") for key, day in days.items()] * copies
+        (tmp_path / name).write_text("\n".join([*lines, dumped(None, id="202405040001", rundate="2024-05-04")]))
+        assert import_history_dump(spark, str(tmp_path / name), history, unreadable) == DumpCount(len(lines) + 1, 4, 1)
+    stored = history_table(spark, history).read().select("id", F.day("rundate"), "office_key").collect()
+    assert sorted(stored) == sorted([("202405040001", 4, "first"), *((*row, "second") for row in second.items())])
+
+
 def test_a_catalog_keeps_its_ids_and_urls_and_documents_without_id_or_label_are_set_aside(spark, tmp_path):
     good = [
         dumped("é", id="7", gather_date="2024-02-02T09:30:00", api_url="https://a.example/7", _ts=1),

@@ -163,6 +163,24 @@ def test_an_import_compares_only_the_documents_of_repeated_ids(spark, tmp_path,
     assert any("max_by" in plan for plan in plans) == bool(repeats)
 
 
+def imported(spark, folder, keys: list[tuple[datetime.date, int]]) -> str:
+    """The location of the history that a made-up dump gives, with a document for each day and option number."""
+    common = {"formKey": "Form", "categoryKey": "Category", "officeKey": "Office"}
+    documents = (common | {"id": f"{day:%Y%m%d}{number:04d}", "rundate": str(day)} for day, number in keys)
+    (folder / "dump").write_text("\n".join(map(json.dumps, documents)))
+    dump, history, unreadable = (str(folder / name) for name in ("dump", "history", "unreadable"))
+    assert import_history_dump(spark, dump, history, unreadable) == DumpCount(len(keys), len(keys), 0)
+    return history
+
+
+def test_an_import_stores_its_documents_once_on_their_way_to_the_table(spark, tmp_path, plans):
+    history = imported(spark, tmp_path, [(day, number) for day in DAYS for number in range(OFFICES)])
+    assert sum(rows_per_file(history)) == ROWS
+    assert sum("FileScan text" in plan for plan in plans) == 1
+    scanned = re.findall(r"FileScan parquet \[([^]]*)", "".join(plans))
+    assert ["office_key" in columns for columns in scanned] == [False, True]
+
+
 def test_a_large_first_batch_of_alerts_is_compared_and_stored_in_small_tasks(
     spark, data_dir, tmp_path, monkeypatch, plans
 ):

@@ -33,15 +33,27 @@ class DumpCount:
     set_aside: int
 
 
-def _greatest_per_key(rows: DataFrame, key: Sequence[str], keep: Stager) -> DataFrame:
-    """The greatest of the stored ``rows`` for each key, which is never null. Only repeated keys' rows are compared."""
-    repeated = keep(rows.groupBy(*key).count().where("count > 1").drop("count"))
-    if repeated.isEmpty():
-        return rows
+def _greatest_per_key(rows: DataFrame, key: Sequence[str], repeated: DataFrame) -> DataFrame:
+    """The greatest of the stored ``rows`` for each key, which is never null. Only ``repeated`` keys are compared."""
     greatest = latest_per_key(lookup_join(rows, repeated, key, "left_semi"), key, F.struct(*rows.columns))
     return union_shapes(lookup_join(rows, repeated, key, "left_anti"), greatest)
 
 
+def _upsert_greatest(rows: DataFrame, count: int, table: Table, keep: Stager) -> int:
+    """Upsert the greatest of ``count`` stored ``rows`` for each key, and return the number of keys.
+
+    The search for repeated keys also describes the rows, so if it finds none they need not be stored a second time.
+    """
+    if not count:
+        return table.upsert(rows, keep=keep)
+    watched, batch = table.watch(rows)
+    keys = Tally(watched.groupBy(*table.key).count())
+    repeated = keep(keys.rows.where("count > 1").drop("count"))
+    distinct = keys.counts().total()
+    table.upsert(batch() if distinct == count else _greatest_per_key(rows, table.key, repeated), keep=keep)
+    return distinct
+
+
 def _import_dump(
     dump_location: str, parse: Callable[[DataFrame], DataFrame], table: Table, unreadable_location: str
 ) -> DumpCount:
@@ -55,9 +67,8 @@ def _import_dump(
         if seen["set_aside"]:
             unreadable_table(spark, unreadable_location).upsert(documents.where(~readable).select("line").distinct())
         rows = documents.where(readable).drop("line", "readable")
-        tally = Tally(_greatest_per_key(rows, table.key, keep))
-        table.upsert(tally.rows, keep=keep)
-    count = DumpCount(imported=tally.counts().total(), **seen)
+        imported = _upsert_greatest(rows, seen["read"] - seen["set_aside"], table, keep)
+    count = DumpCount(imported=imported, **seen)
     log.info("read %d documents, imported %d and set %d aside", count.read, count.imported, count.set_aside)
     return count
 

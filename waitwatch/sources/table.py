@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -214,16 +215,27 @@ class Table:
         with small_splits(rows.sparkSession):
             self.append(self._arranged(self._conform(rows)), regroup=False)
 
-    def upsert(self, rows: DataFrame, displaced: DataFrame | None = None, keep: Stager = pin) -> int:
+    def watch(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], Batch]]:
+        """Describe ``rows`` that lie in files outside the table during a scan that the caller makes of them anyway.
+
+        Returns the rows to scan, which must not be empty, and a function that gives their batch once all were read.
+        A task that is run again before a shuffle counts twice, so the batch's sizes are upper bounds.
+        """
+        changes, seen = self._conform(rows).withColumn("_is_row", F.lit(True)), Observation()
+        watched = changes.observe(seen, *(metric.alias(name) for name, metric in self._batch_metrics.items()))
+        return watched.drop("_is_row"), lambda: self._batch(changes, seen.get)
+
+    def upsert(self, rows: DataFrame | Batch, displaced: DataFrame | None = None, keep: Stager = pin) -> int:
         """Add ``rows``, one per key, or let them replace stored rows whole. A partition that loses none only grows.
 
         The stored rows of any keys in ``displaced`` go as well. Both are evaluated just once, before anything is
         written, so they may be costly, be observed, or come from this table. Returns how many rows the two have.
         They are held by ``keep`` meanwhile; for a large change, ``interim_tables`` take far less room than a pin.
+        A batch from ``watch`` is the whole change, and is read from where it lies.
         """
         self.recover()
         self._checked_folders()
-        batch = self._described(rows, displaced, keep)
+        batch = rows if isinstance(rows, Batch) else self._described(rows, displaced, keep)
         Location(self.spark, self.location).create_folder()
         if batch.count:
             self._note_strays(batch.strays)
@@ -315,26 +327,31 @@ class Table:
         return self.spark.read.load(paths, self.format, self.stored_schema, basePath=self.location)
 
     def _described(self, rows: DataFrame, displaced: DataFrame | None, keep: Stager = pin) -> Batch:
-        """Pin a change, and learn all that is needed about it from the same job.
+        """Pin a change, and learn all that is needed about it from the same job."""
+        changes = self._conform(rows).withColumn("_is_row", F.lit(True))
+        if displaced is not None:
+            changes = changes.union(self._conform(displaced).withColumn("_is_row", F.lit(False)))
+        return self._batch(*observed(keep, changes, **self._batch_metrics))
+
+    @property
+    def _batch_metrics(self) -> dict[str, Column]:
+        return {
+            "count": F.count("*"),
+            "row_count": F.count_if("_is_row"),
+            "key_bytes": F.sum(F.octet_length(F.concat_ws("", *self.key)) + _ROW_OVERHEAD_BYTES),
+            "lowest": F.min(self.key[0]),
+            "highest": F.max(self.key[0]),
+            "partitions": F.collect_set(self.partition_text),
+            "homes": F.collect_set(self._home_text),
+            "strays": self._stray_partitions,
+        }
+
+    def _batch(self, changes: DataFrame, seen: Mapping[str, Any]) -> Batch:
+        """The batch of stored ``changes`` whose metrics were ``seen``.
 
         Spark would learn that its keys are few only after it had begun to shuffle the stored rows as
         well, so keys that measure under ``BROADCAST_KEY_BYTES`` are marked for broadcast here.
         """
-        changes = self._conform(rows).withColumn("_is_row", F.lit(True))
-        if displaced is not None:
-            changes = changes.union(self._conform(displaced).withColumn("_is_row", F.lit(False)))
-        changes, seen = observed(
-            keep,
-            changes,
-            count=F.count("*"),
-            row_count=F.count_if("_is_row"),
-            key_bytes=F.sum(F.octet_length(F.concat_ws("", *self.key)) + _ROW_OVERHEAD_BYTES),
-            lowest=F.min(self.key[0]),
-            highest=F.max(self.key[0]),
-            partitions=F.collect_set(self.partition_text),
-            homes=F.collect_set(self._home_text),
-            strays=self._stray_partitions,
-        )
         keys, is_small = changes.select(*self.key), (seen["key_bytes"] or 0) <= BROADCAST_KEY_BYTES
         return Batch(
             changes.where("_is_row").drop("_is_row"),
