@@ -181,6 +181,32 @@ def test_an_import_stores_its_documents_once_on_their_way_to_the_table(spark, tm
     assert ["office_key" in columns for columns in scanned] == [False, True]
 
 
+def test_a_large_import_takes_no_more_jobs_than_a_small_one(spark, tmp_path_factory, monkeypatch):
+    context, jobs = spark.sparkContext, []
+    for rows_per_task in (ROWS, ROWS // 2):
+        monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows_per_task)
+        folder = tmp_path_factory.mktemp("import")
+        context.setLocalProperty("spark.jobGroup.id", folder.name)
+        try:
+            history = imported(spark, folder, [(day, number) for day in DAYS for number in range(OFFICES)])
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert rows_per_file(history) == [OFFICES] * len(DAYS)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(folder.name)))
+    assert 0 < jobs[1] <= jobs[0]
+
+
+@pytest.mark.parametrize(("split", "days"), [("8k", DAYS), ("16m", DAYS[:1])], ids=["scattered", "in one task"])
+def test_a_large_dump_that_lies_badly_is_still_regrouped(spark, tmp_path, monkeypatch, small_tasks, split, days):
+    monkeypatch.setitem(sizing._SMALL_SPLITS, SPLIT_SIZE, split)
+    keys = [(day, number) for number in range(ROWS // len(days)) for day in days]
+    sizes = rows_per_file(imported(spark, tmp_path, keys))
+    assert sum(sizes) == ROWS
+    assert len(sizes) < len(days) + sizing.tasks_for(spark, ROWS)
+    assert max(sizes) <= 3 * sizing.ROWS_PER_TASK
+
+
 def test_a_large_first_batch_of_alerts_is_compared_and_stored_in_small_tasks(
     spark, data_dir, tmp_path, monkeypatch, plans
 ):

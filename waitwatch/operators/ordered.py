@@ -19,6 +19,11 @@ from waitwatch.storage import pin
 _POSITION_BITS = 33
 
 
+def number_in_task() -> Column:
+    """A row's number among those of its task, from 1."""
+    return F.monotonically_increasing_id() % (1 << _POSITION_BITS) + 1
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Sort ``rows`` and number them consecutively from ``first``. ``order`` should leave no ties."""
     ordered = rows.orderBy(*order)

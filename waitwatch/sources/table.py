@@ -14,7 +14,7 @@ import secrets
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from waitwatch.operators import keyed
 from waitwatch.operators.observed import observed
+from waitwatch.operators.ordered import number_in_task
 from waitwatch.operators.sizing import small_splits, task_loads, tasks_for
 from waitwatch.storage import Location, Stager, pin
 
@@ -97,6 +98,15 @@ class Skipping:
         return {f"parquet.bloom.filter.{name}": value for name, value in chosen.items()}
 
 
+@dataclass(frozen=True)
+class Spread:
+    """Of ``count`` stored rows, the ``largest`` share of a reading task, and the ``extra_files`` if none is moved."""
+
+    count: int
+    largest: int
+    extra_files: int
+
+
 @dataclass(frozen=True)
 class Batch:
     """A pinned change to a table: its new ``rows``, all the ``keys`` that it concerns, and what is known of them."""
@@ -110,6 +120,7 @@ class Batch:
     partitions: set[str]
     homes: set[str]
     strays: set[str]
+    spread: Spread | None = None
 
 
 @dataclass(frozen=True)
@@ -220,10 +231,23 @@ class Table:
 
         Returns the rows to scan, which must not be empty, and a function that gives their batch once all were read.
         A task that is run again before a shuffle counts twice, so the batch's sizes are upper bounds.
+        Scan in ``small_splits``, as the write does: the same look then tells whether the rows need a shuffle.
         """
-        changes, seen = self._conform(rows).withColumn("_is_row", F.lit(True)), Observation()
-        watched = changes.observe(seen, *(metric.alias(name) for name, metric in self._batch_metrics.items()))
-        return watched.drop("_is_row"), lambda: self._batch(changes, seen.get)
+        changes, observation = self._conform(rows).withColumn("_is_row", F.lit(True)), Observation()
+        placed = changes.withColumns({"_task": F.spark_partition_id(), "_number": number_in_task()})
+        metrics = self._batch_metrics | {
+            "tasks": F.max("_task") + 1,
+            "largest": F.max("_number"),
+            "files": F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("_task", F.expr(self.partitioning.rule)))),
+        }
+        watched = placed.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+
+        def batch() -> Batch:
+            seen = observation.get
+            extra_files = seen["files"] - seen["files"] // seen["tasks"]
+            return replace(self._batch(changes, seen), spread=Spread(seen["count"], seen["largest"], extra_files))
+
+        return watched.select(*self.schema.names), batch
 
     def upsert(self, rows: DataFrame | Batch, displaced: DataFrame | None = None, keep: Stager = pin) -> int:
         """Add ``rows``, one per key, or let them replace stored rows whole. A partition that loses none only grows.
@@ -373,7 +397,7 @@ class Table:
     def _merge(self, batch: Batch) -> None:
         stored = self.partitions()
         if not (losing := self._partitions_holding(batch, stored)):
-            self._grow(batch.rows, batch.row_count)
+            self._grow(batch.rows, batch.row_count, batch.spread)
             return
         only_growing = (stored & batch.partitions) - losing
         appended = self.partition_text.isin(only_growing)
@@ -392,23 +416,28 @@ class Table:
     def _add(self, rows: DataFrame, regroup: bool = True) -> None:
         self._writer(rows, regroup).save(self.location, self.format, "append")
 
-    def _grow(self, rows: DataFrame, at_most: int) -> None:
-        """Add ``at_most`` this many rows of a batch."""
+    def _grow(self, rows: DataFrame, at_most: int, spread: Spread | None = None) -> None:
+        """Add ``at_most`` this many rows of a batch, whose ``spread`` may be known already."""
         if task_loads(at_most) <= 1:
             self._add(rows)
             return
         with small_splits(rows.sparkSession):
-            self._add(self._arranged(rows), regroup=False)
+            self._add(self._arranged(rows, spread), regroup=False)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, spread: Spread | None = None) -> DataFrame:
         """Stored ``rows`` in tasks that can sort theirs in memory and write few files. Shuffled only if need be."""
+        spread = spread or self._spread_of(rows)
+        fits = task_loads(spread.largest) <= MOST_LOADS_IN_PLACE
+        if fits and spread.extra_files <= spread.count / LEAST_ROWS_PER_FILE:
+            return rows
+        order = dict.fromkeys([self.partitioning.rule, *self.sort_by, *self.key])
+        return rows.repartitionByRange(tasks_for(self.spark, spread.count), *map(F.expr, order))
+
+    def _spread_of(self, rows: DataFrame) -> Spread:
         pieces = rows.groupBy(F.spark_partition_id().alias("_task"), F.expr(self.partitioning.rule)).count()
         tasks = pieces.groupBy("_task").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
         count, largest, files, widest = tasks.agg(F.sum("rows"), F.max("rows"), F.sum("files"), F.max("files")).first()
-        if not count or (task_loads(largest) <= MOST_LOADS_IN_PLACE and files - widest <= count / LEAST_ROWS_PER_FILE):
-            return rows
-        order = dict.fromkeys([self.partitioning.rule, *self.sort_by, *self.key])
-        return rows.repartitionByRange(tasks_for(self.spark, count), *map(F.expr, order))
+        return Spread(count, largest, files - widest) if count else Spread(0, 0, 0)
 
     def _rewrite(self, folders: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their own folders and of ``folders``."""
