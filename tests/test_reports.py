@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from itertools import groupby
 
 import pytest
 
@@ -87,6 +88,35 @@ def test_runs_of_a_hot_option_number_are_joined_across_tasks(history, as_if_larg
     ]
 
 
+ORDERLY_LABELS = {
+    "0001": [(1, "A"), (31, "A"), (32, "A"), (40, "B"), (41, "C"), (100, "C"), (101, "A")],
+    "1": [(None, "A"), (1, "A"), (2, None), (35, None), (36, "")],
+    "": [(5, "A"), (5, "A"), (6, "B")],
+}
+MIXED_LABELS = {
+    "0002": [(-3, "A"), (1, "A"), (2, "B"), (3, "C"), (4, "A"), (32, "A"), (70, "B")],
+    "0003": [(1, "B"), (2, "A"), (2, "B"), (3, "A"), (40, "B"), (40, "A"), (41, "A")],
+    "0004": [(None, "B"), (None, None), (None, "B"), (1, "B")],
+    None: [(1, "A"), (2, None), (3, "A"), (70, "A")],
+}
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+@pytest.mark.parametrize("offices", [{}, ORDERLY_LABELS, ORDERLY_LABELS | MIXED_LABELS], ids=len)
+def test_runs_of_labels_match_a_walk_over_nulls_ties_and_repeated_rows(history, as_if_large, offices, copies):
+    rows, expected = [], []
+    for number, given in offices.items():
+        dated = [(None if n is None else day(n), office) for n, office in given]
+        for place, (rundate, office) in enumerate(dated):
+            key = None if number is None else f"{place:08d}{number}"
+            rows.append({"id": key, "rundate": rundate} | labels(office=office))
+        for version, (office, run) in enumerate(groupby(dated, lambda row: row[1]), 1):
+            days = [rundate for rundate, _ in run]
+            expected.append((number, version, *labels(office=office).values(), days[0], days[-1], len(days) * copies))
+    versions = lineage.option_id_history(history(*reversed(rows * copies)))
+    assert sorted(map(tuple, versions.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_any_unit_but_months_is_unconverted(history):
     units = [(1, 1.0, "Years"), (2, 2.0, "Years"), (3, 3.0, "Months"), (4, 4.0, "months"), (5, float("nan"), "weeks")]
     rows = history(*(observation(day(number), 1, value, time_units=unit) for number, value, unit in units))

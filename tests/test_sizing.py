@@ -207,6 +207,12 @@ def test_a_large_dump_that_lies_badly_is_still_regrouped(spark, tmp_path, monkey
     assert max(sizes) <= 3 * sizing.ROWS_PER_TASK
 
 
+def test_the_labels_of_an_option_number_are_reduced_in_one_scan_before_they_are_shuffled(spark, daily_dir, plans):
+    versions = stage(all_queries()["option_id_history"](spark, daily_dir))
+    assert versions.select("version_no", "last_date", "row_count").collect() == [(1, MAY_1, ROWS // 6)] * 6
+    assert [step for step in steps_while_scanning(plans) if step != "Project"] == ["HashAggregate", "Exchange"]
+
+
 def test_a_large_first_batch_of_alerts_is_compared_and_stored_in_small_tasks(
     spark, data_dir, tmp_path, monkeypatch, plans
 ):

option_id_history: reduce rows to monthly spans first

Symptom: Finding the runs of labels shuffled twelve times the size of the input and read back eighteen times its size.
Evidence: Every row crossed two shuffles with its three labels, and the second shuffle was read twice. On 4.03 million observations (49 MB) these two made 565 of the 581 MB written.
Fix: Rows are grouped by option number, month and labels while they are scanned, and the running passes work on those spans. Only where spans overlap are single rows read again and ordered. No new broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1154 -> 519 s, shuffle 4.68 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.35 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 604 -> 105 MB; at 6 GB of input CPU 4998 -> 1175 s, shuffle 32.92 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.40 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 1392 -> 1778 s, shuffle 6.65 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 2.08 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,44 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitwatch.functions.dates import month_start
 from waitwatch.functions.labels import option_number
 from waitwatch.operators.graph import chain_ends, components
 from waitwatch.operators.joins import lookup_join
 from waitwatch.operators.keyed import union_shapes
+from waitwatch.operators.observed import observed
 from waitwatch.operators.ordered import running_before
+from waitwatch.operators.sizing import small_splits
 from waitwatch.schemas import CATEGORY, SERIES
 from waitwatch.storage import stage
 
+_OPTION_MONTH = ["option_number", "month"]
+
+
+def _overlapping(spans: DataFrame) -> DataFrame:
+    """The option numbers and months in which two spans share a day. The window has at most one row per day."""
+    starts = spans.groupBy(*_OPTION_MONTH, "first_date").agg(
+        F.count("*").alias("spans"), F.max("last_date").alias("last_date")
+    )
+    next_date = F.lead("first_date").over(Window.partitionBy(*_OPTION_MONTH).orderBy("first_date"))
+    overlaps = starts.withColumn("next_date", next_date).where("spans > 1 OR next_date <= last_date")
+    return overlaps.select(*_OPTION_MONTH).distinct()
+
+
+def _unbroken_spans(rows: DataFrame) -> DataFrame:
+    """Numbered ``rows`` reduced to spans: rows of one number and labels, with none of other labels between them.
+
+    A number's rows with the same labels make one span a month. Only where such spans overlap does the order of the
+    rows matter, so just those are read again, and each is a span of its own that keeps its ``id``.
+    """
+    dated = rows.withColumn("month", F.unix_date(month_start("rundate")))
+    monthly = dated.groupBy(*_OPTION_MONTH, *SERIES).agg(
+        F.min("rundate").alias("first_date"), F.max("rundate").alias("last_date"), F.count("*").alias("row_count")
+    )
+    with small_splits(rows.sparkSession):
+        spans = stage(monthly)
+    # Within a struct, null is a key like any other.
+    key = F.struct(*_OPTION_MONTH).alias("key")
+    mixed, seen = observed(
+        stage, _overlapping(spans).select(key), count=F.count("*"), months=F.collect_set("key.month")
+    )
+    if not seen["count"]:
+        return spans.withColumn("id", F.lit(None).cast("string"))
+    candidates = dated.where(F.col("month").isin(seen["months"]) | F.col("month").isNull())
+    single = lookup_join(candidates.select("*", key), mixed, ["key"], "left_semi").withColumns(
+        {"first_date": F.col("rundate"), "last_date": F.col("rundate"), "row_count": F.lit(1)}
+    )
+    whole = lookup_join(spans.select("*", key), mixed, ["key"], "left_anti")
+    return stage(union_shapes(whole, single).drop("key", "rundate"))
+
 
 def option_id_history(observations: DataFrame) -> DataFrame:
     """For each option number, the successive runs of rows in which it stood for the same labels.
 
-    Both passes work on slices of the sorted rows, so a number with most of the rows is shared among the tasks.
+    Both passes work on slices of the sorted spans, so a number with most of them is shared among the tasks.
     """
-    number, labels = ["option_number"], F.struct(*SERIES)
-    rows = observations.select(option_number("id").alias("option_number"), "rundate", "id", labels.alias("labels"))
-    # A row without labels after each number's last ends its last run.
-    closed = union_shapes(rows, rows.select(*number).distinct().withColumn("is_end", F.lit(True)))
+    number = ["option_number"]
+    rows = observations.select(option_number("id").alias("option_number"), "rundate", "id", *SERIES)
+    spans = _unbroken_spans(rows).select(
+        *number, "first_date", "last_date", "id", "row_count", F.struct(*SERIES).alias("labels")
+    )
+    # A span without labels after each number's last ends its last run.
+    closed = union_shapes(spans, spans.select(*number).distinct().withColumn("is_end", F.lit(True)))
     stepped = running_before(
         closed,
         number,
-        ["is_end", "rundate", "id"],
-        sums={"position": F.lit(1)},
-        maxima={"previous": F.struct("rundate", "id", "labels")},
-    )
-    changes = stepped.where("NOT labels <=> previous.labels").select(*number, "position", "rundate", "previous")
-    ends = running_before(
-        changes, number, ["position"], sums={"version_no": F.lit(1)}, maxima={"start": F.struct("position", "rundate")}
+        ["is_end", "first_date", "id"],
+        sums={"position": F.col("row_count")},
+        maxima={"previous": F.struct("last_date", "id", "labels")},
     )
+    changes = stepped.where("NOT labels <=> previous.labels").select(*number, "position", "first_date", "previous")
+    start = F.struct("position", "first_date")
+    ends = running_before(changes, number, ["position"], sums={"version_no": F.lit(1)}, maxima={"start": start})
     return ends.where("version_no > 0").select(
         *number,
         F.col("version_no").cast("int"),
         "previous.labels.*",
-        F.col("start.rundate").alias("first_date"),
-        F.col("previous.rundate").alias("last_date"),
+        "start.first_date",
+        "previous.last_date",
         (F.col("position") - F.col("start.position")).alias("row_count"),
     )
 
